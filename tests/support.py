@@ -1,10 +1,11 @@
 """Comparing Spark results with expected rows or with SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import table_path
@@ -12,6 +13,21 @@ from tillwise.sources.tables import table_path
 NAN = float("nan")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """The result of SQL over the raw tables in a folder."""
     connection = duckdb.connect()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -172,17 +172,18 @@ def fit_logistic(examples: DataFrame, settings: ModelSettings, total_weight: flo
     return Linear(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def fit_ridge(examples: DataFrame, settings: ModelSettings, rows: int, deviation: float) -> Linear:
-    """MLlib also divides the target by its `deviation`, which the penalty has to make up for."""
-    fitted = LinearRegression(
-        featuresCol="_features",
-        regParam=settings.penalty * deviation / rows,
-        standardization=False,
-        solver="normal",
-        maxIter=settings.max_iterations,
-        tol=1e-15,
-    ).fit(examples)
-    return Linear(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, False)
+def fit_ridge(examples: DataFrame, penalty: float, width: int, varying: Sequence[int]) -> Linear:
+    """Solve the normal equations in one pass. `penalty` is per row and unit of target deviation.
+
+    Constant inputs get a weight of 0 up front; they would make MLlib fall back to iterating.
+    """
+    slicer = VectorSlicer(inputCol="_features", outputCol="_varying", indices=varying or [0])
+    regression = LinearRegression(
+        featuresCol="_varying", regParam=penalty, standardization=False, solver="normal"
+    )
+    fitted = regression.fit(slicer.transform(examples))
+    weights = dict(zip(varying, fitted.coefficients.toArray().tolist()))
+    return Linear(tuple(weights.get(i, 0.0) for i in range(width)), fitted.intercept, False)
 
 
 def fit_boosted(examples: DataFrame, settings: ModelSettings, is_classifier: bool) -> Boosted:

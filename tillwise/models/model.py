@@ -145,7 +145,9 @@ class TrainingSet:
             total_weight = self.rows * (self.mean * positive + (1 - self.mean) * negative)
             estimator = estimators.fit_logistic(examples, settings, total_weight)
         elif settings.type == "ridge":
-            estimator = estimators.fit_ridge(examples, settings, self.rows, self._deviation)
+            penalty = settings.penalty * self._deviation / self.rows
+            width, varying = len(self.preprocessor.names()), self.preprocessor.varying()
+            estimator = estimators.fit_ridge(examples, penalty, width, varying)
         else:
             estimator = estimators.fit_boosted(examples, settings, is_binary)
         return Model(self.preprocessor, estimator)

@@ -30,6 +30,7 @@ class Numeric:
     median: float | None = None
     mean: float | None = 0.0
     scale: float = 1.0
+    varies: bool = True
 
     def column(self) -> Column:
         median, mean = (f"{x!r}D" if x is not None else "NULL" for x in (self.median, self.mean))
@@ -96,6 +97,12 @@ class Preprocessor:
             for value in feature.values
         ]
 
+    def varying(self) -> list[int]:
+        """Positions of the model inputs that were not constant in training."""
+        flags = [feature.varies for feature in self.numeric]
+        flags += [len(feature.values) > 1 for feature in self.categorical for _ in feature.values]
+        return [position for position, varies in enumerate(flags) if varies]
+
     def columns(self) -> list[Column]:
         """The model inputs as doubles, in the order of `names`."""
         numeric = [f.column() if f.mean is not None else F.lit(0.0) for f in self.numeric]
@@ -134,10 +141,10 @@ def _fit_numeric(train: DataFrame, names: Sequence[str]) -> tuple[Numeric, ...]:
 
     def fit(name: str) -> Numeric:
         if name not in medians:
-            return Numeric(name, None, None)
+            return Numeric(name, None, None, varies=False)
         median, summary = medians[name], summaries[name]
         if summary.is_constant:
-            return Numeric(name, median, median)
+            return Numeric(name, median, median, varies=False)
         # The filled column is a mixture of the present values and copies of the median.
         present, gap = summary.present / summary.size, summary.mean - median
         variance = present * (summary.variance + (1 - present) * gap**2)
