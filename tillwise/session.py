@@ -1,7 +1,8 @@
 """Session defaults, and the one setting that decides when a large group is split."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,10 +46,24 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    When one fails, or the caller is interrupted, the Spark jobs of the others are cancelled.
+    """
+    context, tag = spark.sparkContext, f"tillwise-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
         try:
-            return [step.result() for step in running]
-        finally:
-            pool.shutdown(cancel_futures=True)
+            for finished in as_completed(running):
+                finished.result()
+        except BaseException:
+            started = [step for step in running if not step.cancel()]
+            while wait(started, timeout=0.05).not_done:
+                context.cancelJobsWithTag(tag)
+            raise
+    return [step.result() for step in running]
