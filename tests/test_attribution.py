@@ -10,7 +10,9 @@ from tests.brute_force import estimates_percentile
 from tests.support import assert_rows, keyed
 from tillwise.jobs.attribution import EDGE_SCHEMA, attribute_journeys
 from tillwise.operators import attribution, journeys
+from tillwise.plans.attribution import posterior_share_density
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.tables import table_path
 
 # A worked example: moves of 25,000 journeys from each state to the states in TARGETS.
 TARGETS = ("Social", "Display", "Search", "Email", "Direct", "Conv", "Null")
@@ -95,7 +97,8 @@ def test_segments_without_conversions_channels_or_credit(edges_of):
 def test_intervals_and_dominance_match_a_large_independent_sample(edges_of):
     rows, by = random_journeys(), ["segment"]
     edges = edges_of(rows, *by)
-    intervals = keyed(attribution.share_intervals(attribution.posterior_draws(edges, by=by), by), *by, "channel")
+    draws = attribution.posterior_draws(edges, by=by)
+    intervals = keyed(attribution.share_intervals(draws, by), *by, "channel")
     dominance = keyed(attribution.channel_dominance(edges, by=by), *by, "channel_a", "channel_b")
     assert len(dominance) == 2 * 4 * 3
     for segment in ("x", None):
@@ -145,5 +148,18 @@ def test_the_report_job_writes_counts_without_identifiers(spark, table, folder):
     rate = np.mean([row[4] for row in rows])
     assert version.facts["observed_conversion_probability"] == pytest.approx(rate)
     assert version.facts["posterior_conversion_probability"] == pytest.approx(rate, abs=0.02)
-    shifts = [(row.channel, row.post_median - row.last_touch) for row in version.read("attribution").collect()]
+    report = version.read("attribution").collect()
+    shifts = [(row.channel, row.post_median - row.last_touch) for row in report]
     assert_rows(version.read("credit_shift"), shifts)
+
+
+def test_share_densities_integrate_to_one_around_the_posterior_mean(spark, table, folder):
+    rows = random_journeys()
+    table(SCHEMAS["journeys"], rows).write.parquet(table_path(folder, "journeys"))
+    bins = posterior_share_density(spark, folder).toPandas()
+    channels, shares, _ = posterior_shares(counts_of(rows))
+    for channel, sample in zip(channels, shares.T):
+        own = bins[bins.channel == channel]
+        mass = own.density * (own.bin_high - own.bin_low)
+        assert (len(own), mass.sum()) == pytest.approx((60, 1))
+        assert (mass * (own.bin_low + own.bin_high) / 2).sum() == pytest.approx(sample.mean(), abs=0.003)

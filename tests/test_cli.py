@@ -34,11 +34,14 @@ def test_from_the_ledger_to_scores(spark, run, data_root, folder):
         f" --split-store {folder}/splits --target churn_label_180d"
         " --train-end 2011-01-01 --validation-end 2011-04-01"
     )
-    assert_matches_sql(read_dataset(spark, f"{folder}/datasets/churn").rows, data_dir, retail_sql.CHURN_DATASET)
+    dataset = read_dataset(spark, f"{folder}/datasets/churn")
+    assert_matches_sql(dataset.rows, data_dir, retail_sql.CHURN_DATASET)
     run(f"train-classifier --config churn_logistic --workspace {folder}")
     run(f"register-run --run {folder}/runs/churn/logistic --registry {folder}/registry")
     run(f"build-features --ledger {ledger} --output {folder}/features --day 2011-11-15")
-    report = run(f"batch-score --customers {folder}/features --output {folder}/scores --registry {folder}/registry")
+    report = run(
+        f"batch-score --customers {folder}/features --output {folder}/scores --registry {folder}/registry"
+    )
     assert json.loads(report) == {"path": f"{folder}/scores/v1", "model_version": "model_v1", "set_aside": 0}
     assert "churn_score" in run(f"show --output {folder}/scores")
 
@@ -46,12 +49,13 @@ def test_from_the_ledger_to_scores(spark, run, data_root, folder):
 def test_functions_and_lists_can_be_given_as_options(run, data_root, folder):
     data_dir = f"{data_root}/sf0.001"
     labeller = "tillwise.operators.reviews:keyword_labeller"
-    run(f"label-reviews --reviews {table_path(data_dir, 'reviews')} --output {folder}/a --labeller {labeller}")
+    reviews, query = table_path(data_dir, "reviews"), "tillwise.plans.retail:transaction_summary"
+    run(f"label-reviews --reviews {reviews} --output {folder}/a --labeller {labeller}")
     run(f"export-reviews --reviews {folder}/a --output {folder}/b --sentiments Negative Error")
     shown = run(f"show --output {folder}/b --rows 1000")
     assert "Negative" in shown
     assert "Positive" not in shown
-    run(f"run-query --query tillwise.plans.retail:transaction_summary --data-dir {data_dir} --output {folder}/c")
+    run(f"run-query --query {query} --data-dir {data_dir} --output {folder}/c")
     assert "kept_lines" in run(f"show --output {folder}/c")
     run(f"stream-latency-budget --requests {table_path(data_dir, 'score_requests')} --output {folder}/d")
     assert "breached" in run(f"show --output {folder}/d")

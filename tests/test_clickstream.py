@@ -48,10 +48,12 @@ def split_into_sessions(events) -> list[list[tuple]]:
 
 
 def expected_sessions(events) -> list[tuple]:
-    return [
-        (s[0][2], s[0][1], s[-1][1], len(s), *map([e[3] for e in s].count, ("view", "addtocart", "transaction")))
-        for s in split_into_sessions(events)
-    ]
+    rows = []
+    for session in split_into_sessions(events):
+        (_, start, visitor, *_), kinds = session[0], Counter(event[3] for event in session)
+        counts = len(session), kinds["view"], kinds["addtocart"], kinds["transaction"]
+        rows.append((visitor, start, session[-1][1], *counts))
+    return rows
 
 
 def state_of(event, earlier) -> str | None:
@@ -144,6 +146,25 @@ def test_behaviour_effects_use_the_suppressed_counts(spark, data_root):
     assert found["Browse"].visits == sum(n for (_, dst), n in counts.items() if dst == "Browse")
 
 
+def test_behaviour_dominance_follows_the_same_posterior(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    edges = run_sql(data_dir, clickstream_sql.BEHAVIOR_TRANSITION_COUNTS).fetchall()
+    states, matrix = brute_force.count_matrix(Counter({(a, b): n * (n >= 50) for a, b, n in edges}))
+    effects = dict(zip(states, brute_force.posterior_effects(matrix).T))
+    expected = [(a, b, (effects[a] > effects[b]).mean()) for a in states for b in states if a != b]
+    assert_rows(clickstream.behavior_dominance(spark, data_dir), expected, rel=0.035)
+
+
+def test_privacy_costs_nothing_until_the_noise_rivals_the_counts(table):
+    counts = Counter({("Start", "Browse"): 9_000, ("Start", "Conv"): 900, ("Browse", "Conv"): 900})
+    counts["Browse", "Null"] = 8_100
+    edges = table(EDGE_SCHEMA, [(*move, n) for move, n in counts.items()])
+    found = keyed(privacy.privacy_cost(edges, seed=1, epsilons=[100, 0.001]), "epsilon", "state")
+    assert len(found) == 10
+    assert found[100, "Browse"][2:] == pytest.approx((0.5, 0.5, 0), abs=0.005)
+    assert max(abs(found[0.001, state].shift) for state in behavior.BEHAVIORS) > 0.1
+
+
 def test_noise_covers_every_possible_move_at_the_promised_scale(table):
     busy = [(src, dst, 100_000) for src in behavior.BEHAVIORS for dst in (*behavior.BEHAVIORS, "Null")]
     released = keyed(privacy.release_counts(table(EDGE_SCHEMA, busy), seed=1), "epsilon", "src", "dst")

@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.support import NAN, assert_rows, keyed, run_sql
 from tillwise.errors import DataError
-from tillwise.jobs.experiments import COVARIATES, build_analysis_table, read_out_experiments
+from tillwise.jobs import experiments as jobs
 from tillwise.operators import experiments
 from tillwise.plans import experiments as plans
 from tillwise.plans.experiments_sql import PRE_POST_OUTCOMES
@@ -27,13 +27,14 @@ def test_the_analysis_table_includes_both_ends_and_takes_other_column_names(spar
     assignments = table("id string, arm int", [("a", 1), ("b", 0)])
     amounts = {(2025, 12, 31): 1.0, (2026, 1, 1): 2.0, (2026, 1, 31, 23): -4.0, (2026, 2, 1): NAN}
     amounts |= {(2026, 2, 28, 23): 8.0, (2026, 3, 1): 16.0}
-    rows = [(who, datetime(*time), amount) for time, amount in amounts.items() for who in ("a", "a", None, "z")]
+    rows = [(who, datetime(*at), spend) for at, spend in amounts.items() for who in ("a", "a", None, "z")]
     outcomes = table("id string, at timestamp_ntz, spend double", rows)
-    version = build_analysis_table(spark, assignments, outcomes, folder, *PERIODS, "id", "arm", "at", "spend")
+    names = "id", "arm", "at", "spend"
+    version = jobs.build_analysis_table(spark, assignments, outcomes, folder, *PERIODS, *names)
     assert_rows(version.read("customers"), [("a", 1, -4.0, 16.0), ("b", 0, 0.0, 0.0)])
     with pytest.raises(DataError, match="repeated_key"):
         twice = assignments.union(assignments)
-        build_analysis_table(spark, twice, outcomes, folder, *PERIODS, "id", "arm", "at", "spend")
+        jobs.build_analysis_table(spark, twice, outcomes, folder, *PERIODS, *names)
 
 
 def test_detectable_effect_with_absent_single_and_silent_arms(table):
@@ -105,7 +106,7 @@ def test_segment_readout_matches_each_group_on_its_own(spark, data_root):
             continue
         x, y = group[["pre_outcome", "treatment"]].to_numpy(), group.observed_post_outcome.to_numpy()
         (*_, effect), (*_, error) = brute_force.robust_least_squares(x, y)
-        a, b = test[list(COVARIATES)], control[list(COVARIATES)]
+        a, b = test[list(jobs.COVARIATES)], control[list(jobs.COVARIATES)]
         smd = ((a.mean() - b.mean()) / np.sqrt((a.var() + b.var()) / 2)).abs().max()
         assert (row.adjusted_effect, row.std_error, row.max_abs_smd) == pytest.approx((effect, error, smd))
         assert row.significant == (abs(effect) > 1.959964 * error)
@@ -116,7 +117,7 @@ def test_segment_readout_matches_each_group_on_its_own(spark, data_root):
 
 def test_the_readout_job_writes_all_four_reports(spark, table, folder):
     customers = table(CUSTOMERS, planted_effect("a", 40))
-    version = read_out_experiments(spark, customers, folder, by=["g"], covariates=["pre_outcome"])
+    version = jobs.read_out_experiments(spark, customers, folder, by=["g"], covariates=["pre_outcome"])
     sizes = {name: version.read(name).count() for name in version.tables}
     assert sizes == {"balance": 1, "detectable_effect": 1, "ancova": 3, "counterfactuals": 40}
 
@@ -126,3 +127,13 @@ def test_sample_sizes_for_a_textbook_case_and_impossible_rates(table):
     found = experiments.sample_sizes(rates, [100]).select("baseline_rate", "per_arm", "total")
     assert_rows(found, [(0.3, 50, 100), (0.0, None, None), (0.6, None, None)])
     assert experiments.sample_sizes(rates, [100], dropout=0).first().per_arm == 42
+
+
+def test_sample_sizes_start_from_each_segments_buyers(spark, table, folder):
+    customers = table("customer_id int, segment string", [(i, None) for i in range(10)] + [(10, "new")])
+    orders = [(i, PERIODS[0], 5.0) for i in (0, 0, 1, 2, 99)]
+    others = [(3, PERIODS[0], NAN), (4, PERIODS[0], -5.0), (5, PERIODS[2], 5.0)]
+    outcomes = table("customer_id int, event_date date, revenue double", orders + others)
+    version = jobs.plan_sample_sizes(spark, customers, outcomes, folder, *PERIODS[:2], lifts_pct=[100])
+    expected = [(None, 10, 0.3, 100, 0.6, 50, 100), ("new", 1, 0.0, 100, 0.0, None, None)]
+    assert_rows(version.read("sample_sizes"), expected)

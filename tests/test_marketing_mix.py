@@ -56,7 +56,7 @@ def assert_least_squares(found: dict, market: int, spend: np.ndarray, sales: np.
         assert row[-2:] == pytest.approx((r_squared, r_squared / (1 - r_squared) * freedom / 4), rel=1e-6)
 
 
-def assert_lasso(found: dict, market: int, spend: np.ndarray, sales: np.ndarray) -> None:
+def assert_lasso(found: dict, market: int | None, spend: np.ndarray, sales: np.ndarray) -> None:
     alpha, coefficients = brute_force.cross_validated_lasso(spend, sales)
     for channel, coefficient in zip(SPEND_CHANNELS, coefficients):
         row = found[market, channel]
@@ -78,7 +78,8 @@ def test_lasso_matches_an_exhaustive_search(fitted):
         if market != FOUR_WEEKS:
             assert_lasso(found, market, spend, sales)
     assert found[TWINS, "social_spend"].coefficient == found[NO_TV, "tv_spend"].coefficient == 0
-    assert sum(found[USUAL, channel].allocation for channel in SPEND_CHANNELS) == pytest.approx(5_000, abs=0.02)
+    allocated = sum(found[USUAL, channel].allocation for channel in SPEND_CHANNELS)
+    assert allocated == pytest.approx(5_000, abs=0.02)
     assert_rows(fitted.read("unfitted_markets"), [(FOUR_WEEKS,), (99,)])
 
 
@@ -97,6 +98,10 @@ def test_both_models_on_the_sample_markets(spark, data_root):
         if len(own) >= 5:
             assert_lasso(lasso, market, spend, sales)
 
+    average = weeks.groupby("week_start").mean()
+    national = {(None, row.channel): row for row in plans.mmm_national_allocation(spark, data_dir).collect()}
+    assert_lasso(national, None, average[list(SPEND_CHANNELS)].to_numpy(), average.sales.to_numpy())
+
 
 def test_budgets_follow_the_positive_coefficients(table):
     markets = {"a": [2.0, 1.0, 1.0, 0.0], "b": [3.0, -5.0, 1.0, 0.0], "c": [0.0, -1.0], "d": [1.0] * 3}

@@ -50,8 +50,9 @@ def test_tied_scores_and_single_classes(table):
 
 
 def test_unknown_labels_and_missing_scores_are_left_out(table):
-    rows = table("y int, a double, b double", [(1, 0.5, NAN), (-1, 0.5, 0.5), (None, 0.5, 0.5), (0, None, 0.1)])
-    scored = metrics.labelled_scores(rows, {"first": "a", "second": "b"}, "y")
+    rows = [(1, 0.5, NAN), (-1, 0.5, 0.5), (None, 0.5, 0.5), (0, None, 0.1)]
+    df = table("y int, a double, b double", rows)
+    scored = metrics.labelled_scores(df, {"first": "a", "second": "b"}, "y")
     assert_rows(scored, [(1, "first", 0.5), (0, "second", 0.1)])
 
 

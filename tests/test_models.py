@@ -1,10 +1,12 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.support import NAN, assert_rows
+from tillwise.configs import load_config
 from tillwise.errors import DataError
 from tillwise.models import explain, preprocessing, tuning
 from tillwise.models.contract import FeatureContract
@@ -83,13 +85,15 @@ def test_boosted_classifier_generalises_reloads_and_is_explained_exactly(spark,
     model = fit_model(df.where("id < 300"), CLASSES, SMALL_BOOST)
     predicted = scores(model, df)
     assert brute_force.roc_auc(y[300:], predicted[300:]) > 0.85
-    assert (scores(fit_model(df.where("id < 300").repartition(5), CLASSES, SMALL_BOOST), df) == predicted).all()
+    refitted = fit_model(df.where("id < 300").repartition(5), CLASSES, SMALL_BOOST)
+    assert (scores(refitted, df) == predicted).all()
     model.save(spark, folder)
     reloaded = Model.load(spark, folder)
     assert (scores(reloaded, df) == predicted).all()
 
     importance = reloaded.feature_importance(spark).collect()
-    assert (importance[0].feature, sum(row.importance for row in importance)) == ("numeric__a", pytest.approx(1))
+    assert importance[0].feature == "numeric__a"
+    assert sum(row.importance for row in importance) == pytest.approx(1)
     explained = explain.shapley_values(reloaded, df).orderBy("id").collect()
     totals = [row.base_value + sum(row.contributions) for row in explained]
     assert totals == pytest.approx(np.log(predicted / (1 - predicted)))
@@ -115,6 +119,18 @@ def test_impossible_requests_are_refused(sample):
         class_weights("balanced", rows=5, positives=5)
 
 
+def test_settings_may_use_the_names_of_other_libraries(spark, folder):
+    pytest.importorskip("yaml")
+    Path(folder, "model.yaml").write_text(
+        "model: {type: xgboost, n_estimators: 12, max_depth: 3, learning_rate: 0.2, subsample: 0.8,"
+        " reg_lambda: 1.0, balance_classes: true}"
+    )
+    settings = ModelSettings.from_config(load_config(spark, f"{folder}/model.yaml")["model"])
+    assert settings == replace(SMALL_BOOST, class_weight="scale_positives")
+    linear = ModelSettings.from_config({"type": "logistic_regression", "C": 0.1, "class_weight": None})
+    assert linear == ModelSettings("logistic", penalty=10)
+
+
 def test_leaf_limits_become_depths():
     limits = [(7, -1), (15, -1), (63, 4), (-1, 3)]
     depths = [ModelSettings("boosted", leaves=leaves, max_depth=depth).depth for leaves, depth in limits]
@@ -180,5 +196,5 @@ def test_a_shared_fit_scores_like_separate_fits_on_the_same_folds(sample):
 
 def test_search_over_the_penalty_rejects_a_crushing_one(sample):
     candidates = tuning.draw_settings(ModelSettings("logistic"), {"penalty": [1.0, 1e6]}, 20)
-    trials = tuning.cross_validate(sample[0], CLASSES, candidates, folds=2, scoring="f1")
+    trials = tuning.cross_validate(sample[0], CLASSES, candidates, folds=2, scoring="f1", group="id")
     assert [trial.settings.penalty for trial in trials] == [1.0, 1e6]

@@ -3,9 +3,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import NAN, assert_rows, keyed
-from tillwise.jobs.monitoring import decide_promotion, monitor_model
+from tests.support import NAN, assert_matches_sql, assert_rows, keyed
+from tillwise.jobs.monitoring import decide_promotion, evaluate_scores, monitor_model
 from tillwise.operators import monitoring
+from tillwise.plans import monitoring_sql
 from tillwise.sources.tables import load_table
 
 MONTHS = [date(2026, month, 1) for month in range(1, 7)]
@@ -67,6 +68,13 @@ def extract(spark, data_root):
     return load_table(spark, f"{data_root}/sf0.001", "customer_months")
 
 
+def test_logged_scores_are_evaluated_in_one_job(spark, data_root, extract, folder):
+    renamed = extract.withColumnsRenamed({"live_score": "live", "shadow_score": "shadow"})
+    version = evaluate_scores(spark, renamed, folder, ["live", "shadow"])
+    assert set(version.tables) == {"metrics", "curves", "calibration", "thresholds", "deciles"}
+    assert_matches_sql(version.read("deciles"), f"{data_root}/sf0.001", monitoring_sql.DECILE_LIFT_TABLE)
+
+
 def test_the_promotion_decision_is_recorded_with_its_limits(spark, extract, folder):
     version = decide_promotion(spark, extract, folder, MONTHS[0], min_auc=1.1)
     assert version.facts == {"min_auc": 1.1, "max_calibration_error": 0.05, "promote": False}
@@ -74,7 +82,8 @@ def test_the_promotion_decision_is_recorded_with_its_limits(spark, extract, fold
 
 def test_a_monitoring_rerun_replaces_only_its_own_months(spark, extract, folder):
     first = keyed(monitor_model(spark, extract, folder, MONTHS[0]).read(), "snapshot_date")
-    unscored = extract.where(f"snapshot_date <= '{MONTHS[0]}'").withColumn("live_score", extract.live_score * NAN)
+    until_january = extract.where(extract.snapshot_date <= MONTHS[0])
+    unscored = until_january.withColumn("live_score", extract.live_score * NAN)
     second = keyed(monitor_model(spark, unscored, folder, MONTHS[0]).read(), "snapshot_date")
     assert first.pop(MONTHS[0]).calibration_decayed
     assert not second.pop(MONTHS[0]).calibration_decayed

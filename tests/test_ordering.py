@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, session_settings
 from tillwise.operators import ordering, skew
+from tillwise.operators.ordering import Quantile
 from tillwise.session import ROWS_PER_TASK
 from tillwise.sources.scratch import materialize
 
@@ -50,13 +51,15 @@ def test_ranges_stay_even_when_one_value_holds_a_third_of_the_rows(spark):
 
 
 @pytest.mark.usefixtures("any_group_size")
-@pytest.mark.parametrize("size", [1, 2, 91])
+@pytest.mark.parametrize("size", [1, 2, 91, 600])
 def test_quantiles_are_exact(table, size):
-    values = np.random.default_rng(size).integers(-20, 20, size).astype(float)
-    counts = ordering.value_counts(table("x double", zip([*values, None, NAN])), "x")
-    found = counts.agg(*map(ordering.quantile, (0.0, 0.25, 0.5, 1.0)), ordering.quantile_edges(10))
-    edges = [sorted(values)[k * (size - 1) // 10] for k in range(1, 10)]
-    assert_rows(found, [(*np.quantile(values, (0, 0.25, 0.5, 1)), edges)])
+    values = np.random.default_rng(size).integers(-20, 20 + size // 3, size).astype(float)
+    wanted = [Quantile.interpolated(fraction) for fraction in (0.0, 0.25, 0.5, 1.0)]
+    wanted += [Quantile.edge(9, 10), Quantile.percentile(50)]
+    df = table("x double", zip([*values, None, NAN]))
+    found = ordering.exact_quantiles(df, "x", {f"q{i}": quantile for i, quantile in enumerate(wanted)})
+    observed = np.sort(values)[[9 * (size - 1) // 10, size // 2]]
+    assert_rows(found, [(size, values.mean(), *np.quantile(values, (0, 0.25, 0.5, 1)), *observed)])
 
 
 @pytest.mark.usefixtures("any_group_size")

@@ -91,7 +91,8 @@ def test_retraining_on_the_same_rows_registers_an_equal_version(spark, data_root
     x = brute_force.standardised(x, x)
     overall = brute_force.roc_auc(y, x @ brute_force.logistic(x, y, np.ones(len(y)))[1:])
     held_out = math.ceil(len(y) / 4)
-    expected = (list(FEATURES), len(y) - held_out, held_out, round(y.mean(), 4), pytest.approx(overall, abs=0.05))
+    figures = round(y.mean(), 4), pytest.approx(overall, abs=0.05)
+    expected = (list(FEATURES), len(y) - held_out, held_out, *figures)
     assert versions["model_v1"][1:] == versions["model_v2"][1:] == expected
 
 

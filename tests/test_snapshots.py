@@ -6,7 +6,7 @@ import pytest
 from tests.support import NAN, assert_rows, keyed, run_sql
 from tillwise.errors import DataError
 from tillwise.operators import snapshots
-from tillwise.operators.ledger import clean_transactions, transaction_summary
+from tillwise.operators.ledger import clean_transactions, transaction_summary, with_text_ids
 from tillwise.plans import retail, retail_sql
 
 LINES = """
@@ -70,7 +70,7 @@ def test_cleaning_keeps_attributable_priced_lines(table):
     kept = [line(111, NEW_YEAR), line(111, NEW_YEAR, "C4", -1), line(10**15, NEW_YEAR, "c5", 0)]
     dropped = [line(None, NEW_YEAR), *(line(2, NEW_YEAR, price=p) for p in (0.0, -1.0, NAN, None))]
     ledger = table(LINES, kept + dropped)
-    cleaned = clean_transactions(ledger).select("customer_id", "is_return", "line_revenue")
+    cleaned = with_text_ids(clean_transactions(ledger)).select("customer_id", "is_return", "line_revenue")
     assert_rows(cleaned, [("111", False, 10.0), ("111", True, -10.0), (str(10**15), False, 0.0)])
     assert_rows(transaction_summary(ledger), [(8, 1, 4, 3, 2, NEW_YEAR.date(), NEW_YEAR.date())])
     assert_rows(transaction_summary(ledger.limit(0)), [(0, 0, 0, 0, 0, None, None)])

@@ -83,7 +83,7 @@ def test_keyed_table_follows_a_dictionary_through_upserts_and_compaction(spark,
     steps = [([1, 2, 3], []), ([2, 4], [2, 3]), ([3], [1]), ([], [4]), ([1, 4], []), ([5], [9])]
     for step, (written, replaced) in enumerate(steps):
         rows = {key: f"step {step}" for key in written}
-        stored = KeyedTable(spark, folder, ["k"], schema, max_layers=3)
+        stored = KeyedTable(spark, folder, ["k"], schema, max_layers=3, cluster_by="v")
         stored.upsert(table(schema, rows.items()), table("k int", zip(replaced)), step=step)
         expected = {k: v for k, v in expected.items() if k not in replaced} | rows
         reopened = KeyedTable.open(spark, folder)

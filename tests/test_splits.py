@@ -129,3 +129,16 @@ def test_folds_are_balanced_and_depend_only_on_the_seed(spark):
         assert max(sizes.values()) - min(sizes.values()) <= 1
     assert set(splits.stratified_folds(rows.repartition(3), "y", ["id"]).collect()) == set(dealt)
     assert set(splits.stratified_folds(rows, "y", ["id"], seed=1).collect()) != set(dealt)
+
+
+def test_grouped_folds_keep_customers_together_and_classes_even(spark):
+    rows = spark.range(1_500).selectExpr("id % 300 AS customer", "int(id % 300 < 100 OR id % 7 = 0) AS y")
+    dealt = splits.grouped_folds(rows, "y", "customer").toPandas()
+    assert set(dealt.groupby("customer").fold.nunique()) == {1}
+    assert list(dealt.groupby("fold").size()) == [300] * 5
+    assert list(dealt.groupby("fold").y.mean()) == pytest.approx([dealt.y.mean()] * 5, abs=0.01)
+
+
+def test_a_gap_shortens_only_the_training_set(panel):
+    kept = splits.without_training_gap(splits.assign_time_split(panel, CUTOFFS), CUTOFFS, gap_days=30)
+    assert_rows(kept.groupBy("split").count(), [("train", 1), ("validation", 3), ("test", 4)])

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, keyed
+from tests.support import assert_rows, keyed, run_sql
 from tillwise.configs import load_config
 from tillwise.jobs import training
 from tillwise.jobs.datasets import read_dataset
 from tillwise.jobs.scoring import batch_score, register_run
 from tillwise.models.settings import ModelSettings
 from tillwise.operators.snapshots import KEYS, STANDARD
+from tillwise.plans import retail_sql
 from tillwise.plans import training as plans
 from tillwise.plans.customers import FEATURES, IN_SERVICE_FROM
 from tillwise.plans.retail import prepared_workspace
@@ -97,8 +98,30 @@ def test_only_the_validation_winner_shows_its_test_result(comparison, runs):
     assert rows[winner].test_roc_auc == long_form[f"churn/{winner}", "test", "roc_auc"].value > 0.7
 
 
+def test_runs_are_listed_with_their_settings_and_metrics(spark, workspace, runs, folder):
+    listing = training.list_runs(spark, [f"{workspace}/runs/churn/{family}" for family in MODELS], folder)
+    assert keyed(listing.read("settings"), "run", "setting")[runs["trees"].path, "leaves"].value == "7"
+    measured = keyed(listing.read("metrics"), "run", "split", "metric")
+    assert measured[runs["linear"].path, "test", "threshold"].value == runs["linear"].facts["threshold"]
+
+
+def test_ledger_scores_come_from_the_optimum_over_all_snapshots(spark, data_root):
+    data_dir, features = f"{data_root}/sf0.001", list(STANDARD.features)
+    train = run_sql(data_dir, retail_sql.TRAINING_SNAPSHOTS).df()
+    today = run_sql(data_dir, retail_sql.CUSTOMER_FEATURES_AS_OF).df()
+    x, y = train[features].to_numpy(float), train.churn_label_180d.to_numpy()
+    beta = brute_force.logistic(brute_force.standardised(x, x), y, (len(y) / 2 / np.bincount(y))[y])
+    log_odds = beta[0] + brute_force.standardised(x, today[features].to_numpy(float)) @ beta[1:]
+    expected = zip(today.customer_id, 1 / (1 + np.exp(-log_odds)))
+    assert_rows(plans.ledger_churn_scores(spark, data_dir), expected, rel=1e-3)
+
+
 def test_routing_selects_between_the_saved_models(spark, workspace, dataset, runs):
-    routing = {"cold_start_model": "runs/churn/linear", "primary_model": "runs/churn/trees", "cutoff_days": 90}
+    routing = {
+        "cold_start_model": "runs/churn/linear",
+        "primary_model": "runs/churn/trees",
+        "cutoff_days": 90,
+    }
     config = {"dataset": "datasets/churn", "output": "runs/churn/routed", "routing": routing}
     version = training.evaluate_routed(spark, config, workspace)
     assert_evaluated(version)
@@ -123,7 +146,8 @@ def test_every_test_prediction_is_explained(spark, workspace, dataset, runs):
 
 def test_a_trained_run_can_be_registered_and_scored_with(spark, workspace, dataset, runs, folder):
     register_run(spark, f"{workspace}/runs/churn/trees", f"{folder}/registry")
-    scores = batch_score(spark, dataset.split("test"), f"{folder}/scores", f"{folder}/registry").read("scores")
+    version = batch_score(spark, dataset.split("test"), f"{folder}/scores", f"{folder}/registry")
+    scores = version.read("scores")
     expected = runs["trees"].read("predictions").where("split = 'test'").select(*KEYS, "probability")
     assert_rows(scores.select(*KEYS, "churn_score"), expected.collect(), rel=1e-4)
 

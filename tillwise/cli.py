@@ -45,6 +45,7 @@ JOBS = (
     training.tune_classifier,
     training.evaluate_routed,
     training.compare_families,
+    training.list_runs,
     training.explain_predictions,
     training.train_regressor,
     scoring.register_model,
@@ -52,6 +53,7 @@ JOBS = (
     scoring.batch_score,
     scoring.update_current_scores,
     scoring.export_target_list,
+    monitoring.evaluate_scores,
     monitoring.monitor_model,
     monitoring.decide_promotion,
     monitoring.report_latency,
@@ -61,6 +63,7 @@ JOBS = (
     attribution.attribute_privately,
     experiments.build_analysis_table,
     experiments.read_out_experiments,
+    experiments.plan_sample_sizes,
     marketing.report_channels,
     marketing.add_ctr_cpc,
     marketing.profile_campaigns,

@@ -13,16 +13,23 @@ Config = Mapping | str
 
 
 def load_config(spark: SparkSession, config: Config) -> Mapping:
-    """A mapping as it is, a `.toml` or `.json` file, or a bundled file such as `churn_logistic`."""
+    """A mapping as it is, a TOML, JSON or YAML file, or a bundled file such as `churn_logistic`."""
     if isinstance(config, Mapping):
         return config
-    if config.endswith(".json"):
-        return json.loads(Location(spark, config).read_text())
-    if config.endswith(".toml"):
-        return tomllib.loads(Location(spark, config).read_text())
+    parsers = {"toml": tomllib.loads, "json": json.loads, "yaml": _parse_yaml, "yml": _parse_yaml}
+    if parse := parsers.get(config.rpartition(".")[2]):
+        return parse(Location(spark, config).read_text())
     return tomllib.loads(files(__name__).joinpath(f"{config}.toml").read_text())
 
 
 def in_workspace(workspace: str, path: str) -> str:
     """Relative paths in a configuration start at the workspace folder."""
     return path if path.startswith("/") or ":/" in path else f"{workspace}/{path}"
+
+
+def _parse_yaml(text: str) -> Mapping:
+    try:
+        import yaml
+    except ImportError as error:
+        raise ImportError("YAML configurations need PyYAML; TOML and JSON work without it") from error
+    return yaml.safe_load(text)

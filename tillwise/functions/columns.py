@@ -2,10 +2,10 @@
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,16 @@ def formulas(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in expressions.items()}
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns` for new columns, but each is computed once per row whatever follows.
+
+    The optimizer copies an ordinary column's expression into every later filter that mentions it.
+    It does not look through a generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that costs one call to build, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

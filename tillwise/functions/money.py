@@ -18,7 +18,9 @@ def money_sum(amount: Column | str) -> Column:
 def round_cents(amount: Column) -> Column:
     """Round to two places, decimal halves going to the even digit.
 
-    A double holds 15 reliable digits. Cutting off the rest first lets 1.15 * 2.5, which is
-    2.8749999999999996 in binary, be seen as the half that it is.
+    1.15 * 2.5 is 2.8749999999999996 in binary. Dropping the last four of the 53 bits, by Veltkamp's
+    splitting, lets it be seen as the half that it is.
     """
-    return F.bround(F.format_string("%.14e", amount.cast("double")).try_cast("double"), 2)
+    cents = amount.cast("double") * 100
+    spread = cents * (2**4 + 1)
+    return F.rint(spread - (spread - cents)) / 100 + 0.0

@@ -68,8 +68,12 @@ def prepare_dataset(
     train_end: date,
     validation_end: date,
     rebuild_split: bool = False,
+    gap_days: int = 0,
 ) -> Version:
-    """Write one target's chronological train, validation and test sets and their feature contract."""
+    """Write one target's chronological train, validation and test sets and their feature contract.
+
+    `gap_days` leaves out the end of the training set, whose labels overlap the later sets in time.
+    """
     if target not in STANDARD.labels:
         raise ValueError(f"Unknown target {target!r}; expected one of {STANDARD.labels}")
     cutoffs = splits.Cutoffs(train_end, validation_end)
@@ -77,7 +81,8 @@ def prepare_dataset(
     table = read_result(spark, snapshots, "snapshots", STANDARD.schema)
     require_valid_snapshots(table)
     stored, reused = shared_split(table, cutoffs, split_store, rebuild_split)
-    rows = contract.select(splits.apply_split(table, stored.read("assignment")), "split")
+    assigned = splits.apply_split(table, stored.read("assignment"))
+    rows = contract.select(splits.without_training_gap(assigned, cutoffs, gap_days), "split")
 
     with Output(spark, output).publish() as version:
         sets = version.write("sets", rows, partition_by=["split"])

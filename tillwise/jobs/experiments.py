@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import experiments
 from tillwise.operators.quality import require_valid, validation_report
@@ -12,6 +12,8 @@ from tillwise.sources.outputs import Output, Version
 from tillwise.sources.tables import Source, read_result, read_source
 
 COVARIATES = ("pre_revenue", "pre_orders", "pre_sessions", "customer_tenure")
+OUTCOME_COLUMNS = ("customer_id", "event_date", "revenue")
+OUTCOME_SCHEMA = "event_date date, revenue double"
 
 
 def build_analysis_table(
@@ -40,11 +42,11 @@ def build_analysis_table(
         outcome_column: "revenue",
     }
 
-    def read(source: Source, schema: str, *required: str):
+    def read(source: Source, schema: str, *required: str) -> DataFrame:
         return read_source(spark, source, schema, required, lambda name: names.get(name, name))
 
     assigned = read(assignments, "treatment int", "customer_id", "treatment")
-    dated = read(outcomes, "event_date date, revenue double", "customer_id", "event_date", "revenue")
+    dated = read(outcomes, OUTCOME_SCHEMA, *OUTCOME_COLUMNS)
     require_valid(validation_report(assigned, ["customer_id"], ["treatment"], ["treatment"]))
     with Output(spark, output).publish() as version:
         version.write("customers", experiments.pre_post_outcomes(assigned, dated, pre, post))
@@ -72,3 +74,29 @@ def read_out_experiments(
         ]
         concurrently(spark, steps)
     return version
+
+
+def plan_sample_sizes(
+    spark: SparkSession,
+    customers: Source,
+    outcomes: Source,
+    output: str,
+    start: date,
+    end: date,
+    by: Sequence[str] = ("segment",),
+    lifts_pct: Sequence[int] = (5, 10, 20),
+    alpha: float = 0.05,
+    power: float = 0.8,
+    dropout: float = 0.15,
+) -> Version:
+    """Size a future conversion test for each segment from its purchase rate between two days."""
+    rates = experiments.purchase_rates(
+        read_source(spark, customers, required=["customer_id", *by]),
+        read_source(spark, outcomes, OUTCOME_SCHEMA, OUTCOME_COLUMNS),
+        experiments.Period(start, end),
+        by,
+    )
+    sizes = experiments.sample_sizes(rates, lifts_pct, alpha, power, dropout)
+    with Output(spark, output).publish() as version:
+        version.write("sample_sizes", sizes, "csv")
+    return version

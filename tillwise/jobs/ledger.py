@@ -17,6 +17,7 @@ from tillwise.operators.ledger import (
     transaction_summary,
 )
 from tillwise.operators.quality import require_valid, validation_report
+from tillwise.operators.skew import attach
 from tillwise.operators.snapshots import KEYS, STANDARD
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
@@ -125,14 +126,11 @@ def _corrections(
     """Rows on stored dates that the arrived lines add or change; new ones lack `added_in`."""
     labels_end = max(dates) + timedelta(days=STANDARD.churn)
     late = arrived.where(f"invoice_date < TIMESTAMP_NTZ '{labels_end}'")
-    affected = materialize(late.select("customer_id").distinct())
+    affected = late.select("customer_id").distinct()
     values = F.struct(*STANDARD.features, *STANDARD.labels)
-    before = stored.join(affected, "customer_id", "left_semi").select(
-        *KEYS, values.alias("stored_values"), "added_in"
-    )
     return (
-        snapshots.build_snapshots(history.join(affected, "customer_id", "left_semi"), dates)
-        .join(before, list(KEYS), "left")
+        snapshots.build_snapshots(attach(history, affected, ["customer_id"], "left_semi"), dates)
+        .join(stored.select(*KEYS, values.alias("stored_values"), "added_in"), list(KEYS), "left")
         .where(~values.eqNullSafe(F.col("stored_values")))
         .drop("stored_values")
     )

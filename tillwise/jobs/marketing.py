@@ -1,12 +1,9 @@
 """Reports on advertising channels, campaigns, media plans and the marketing mix."""
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
 from tillwise.operators import campaigns, marketing_mix, media_plans
 from tillwise.operators.quality import histogram, profile_table
-from tillwise.session import concurrently
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.scratch import materialize
@@ -73,7 +70,7 @@ def project_media_plans(spark: SparkSession, market_weeks: Source, output: str)
         "invalid_plans": media_plans.invalid_plans(plans),
     }
     with Output(spark, output).publish() as version:
-        concurrently(spark, [partial(version.write, *table) for table in tables.items()])
+        version.write_all(tables)
     return version
 
 
@@ -85,14 +82,12 @@ def allocate_budgets(spark: SparkSession, market_weeks: Source, output: str, bud
     model = {"channels": SPEND_CHANNELS, "target": "sales", "by": by}
     weeks = materialize(marketing_mix.complete_periods(panel, period="week_start", **model))
     lasso = marketing_mix.mmm_lasso(weeks, period="week_start", **model)
+    tables = {
+        "allocation": marketing_mix.allocate_budget(lasso, budget, by),
+        "least_squares": marketing_mix.mmm_ols(weeks, **model),
+    }
     with Output(spark, output).publish() as version:
-        allocation, _ = concurrently(
-            spark,
-            [
-                partial(version.write, "allocation", marketing_mix.allocate_budget(lasso, budget, by)),
-                partial(version.write, "least_squares", marketing_mix.mmm_ols(weeks, **model)),
-            ],
-        )
-        unfitted = panel.select(*by).distinct().join(allocation, by, "left_anti")
+        version.write_all(tables)
+        unfitted = panel.select(*by).distinct().join(version.read("allocation"), by, "left_anti")
         version.write("unfitted_markets", unfitted, "csv")
     return version

@@ -1,5 +1,6 @@
 """Scheduled checks on the model in service and on the candidate that shadows it."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -7,8 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs.scoring import CUSTOMER_EXTRACT
-from tillwise.operators import latency, monitoring
-from tillwise.operators.metrics import labelled_scores, model_scores
+from tillwise.operators import latency, metrics, monitoring
 from tillwise.session import concurrently
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
@@ -19,6 +19,34 @@ from tillwise.sources.tables import Source, read_source
 PERIOD = "snapshot_date"
 
 
+def evaluate_scores(
+    spark: SparkSession,
+    scores: Source,
+    output: str,
+    models: Sequence[str],
+    label: str = CUSTOMER_EXTRACT.target,
+    keys: Sequence[str] = (PERIOD, "customer_id"),
+    by: Sequence[str] = (),
+    threshold: float = 0.5,
+) -> Version:
+    """Write metrics, curves, calibration, deciles and a threshold sweep for logged score columns."""
+    kept, groups = list(dict.fromkeys([*keys, *by])), ["model", *by]
+    columns = [*kept, label, *models]
+    rows = read_source(spark, scores, f"{label} int", columns).select(*columns).distinct()
+    scored = materialize(metrics.labelled_scores(rows, {name: name for name in models}, label, kept))
+    levels = metrics.ScoreLevels(scored, groups)
+    tables = {
+        "metrics": levels.classification_metrics(threshold),
+        "curves": levels.curves(),
+        "calibration": levels.calibration_table(),
+        "thresholds": metrics.threshold_sweep(scored, by=groups),
+        "deciles": metrics.decile_table(scored, [key for key in keys if key not in by], groups),
+    }
+    with Output(spark, output).publish() as version:
+        version.write_all(tables)
+    return version
+
+
 def monitor_model(
     spark: SparkSession,
     customers: Source,
@@ -32,8 +60,8 @@ def monitor_model(
     rows = materialize(contract.select(table, score).distinct())
     numeric, categorical = contract.numeric_features, contract.categorical_features
     monitored = rows.where(F.col(PERIOD) >= monitored_from)
-    labelled = labelled_scores(monitored, models, contract.target, [PERIOD])
-    scores = model_scores(rows, models, [PERIOD])
+    labelled = metrics.labelled_scores(monitored, models, contract.target, [PERIOD])
+    scores = metrics.model_scores(rows, models, [PERIOD])
     reports = concurrently(
         spark,
         [

@@ -47,7 +47,7 @@ def register_model(
     )
     keys = contract.identifier_columns
     rows = materialize(stratified_holdout(usable, contract.target, keys, holdout, seed))
-    training = TrainingSet(rows.where("split = 'train'"), contract)
+    training = TrainingSet(rows.where("split = 'train'"), contract, impute=False)
     model = training.fit(ModelSettings("logistic"))
     scored = model.predict(rows.where("split = 'test'")).withColumn("label", label)
     test = ScoreLevels(scored).classification_metrics().first()

@@ -16,7 +16,7 @@ from tillwise.jobs.datasets import Dataset, read_dataset
 from tillwise.models import explain, tuning
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
-from tillwise.models.settings import ModelSettings
+from tillwise.models.settings import ModelSettings, standard_name
 from tillwise.operators import metrics
 from tillwise.operators.scoring import route_scores
 from tillwise.session import concurrently
@@ -47,15 +47,12 @@ def train_classifier(spark: SparkSession, config: Config, workspace: str) -> Ver
 def tune_classifier(spark: SparkSession, config: Config, workspace: str) -> Version:
     """Search settings by cross-validation inside the training set, then train the winner."""
     config = load_config(spark, config)
-    search, space = config["tuning"], config["tuning"]["space"]
+    search = dict(config["tuning"])
+    space = {standard_name(name): values for name, values in search.pop("space").items()}
     base = ModelSettings.from_config(config["model"])
     dataset = read_dataset(spark, in_workspace(workspace, config["dataset"]))
-    trials = tuning.cross_validate(
-        dataset.split("train"),
-        dataset.contract,
-        tuning.draw_settings(base, space, search.get("trials", 20)),
-        **{name: search[name] for name in ("folds", "scoring", "parallel_fits") if name in search},
-    )
+    candidates = tuning.draw_settings(base, space, search.pop("trials", 20))
+    trials = tuning.cross_validate(dataset.split("train"), dataset.contract, candidates, **search)
     types = {int: "int", float: "double", str: "string"}
     columns = ", ".join(f"{name} {types[type(getattr(base, name))]}" for name in space)
     table = literal_table(
@@ -124,7 +121,6 @@ def compare_families(
             for model, table, order in named
         ]
     results = stack(tables)
-    measures = [name for name in runs[0].read("metrics").columns if name != "split"]
     best_first = Window.partitionBy("target").orderBy(F.desc("roc_auc"), "position")
     test_auc = F.expr("max(IF(split = 'test', roc_auc, NULL)) OVER (PARTITION BY target, model)")
     comparison = (
@@ -143,12 +139,31 @@ def compare_families(
         )
     )
     by_run = results.withColumn("run", F.concat_ws("/", "target", "model"))
+    long_form = metrics.metrics_table(by_run.drop("target", "model", "position"), ["run", "split"])
     with Output(spark, in_workspace(workspace, "runs/comparison")).publish() as version:
-        version.write("metrics", by_run.unpivot(["run", "split"], measures, "metric", "value"), "json")
+        version.write("metrics", long_form, "json")
         version.write("comparison", comparison)
     return version
 
 
+def list_runs(spark: SparkSession, runs: Sequence[str], output: str) -> Version:
+    """Write the settings and metrics of every version under the given training outputs."""
+    versions = [version for run in runs for version in Output(spark, run).versions()]
+    if not versions:
+        raise FileNotFoundError(f"No finished training run in {', '.join(runs)}")
+    settings = [
+        (version.path, name, str(value))
+        for version in versions
+        for name, value in version.facts.get("settings", {}).items()
+    ]
+    measured = stack(version.read("metrics").withColumn("run", F.lit(version.path)) for version in versions)
+    keys = [name for name in ("run", "split", "model") if name in measured.columns]
+    with Output(spark, output).publish() as listing:
+        listing.write("settings", literal_table(spark, settings, "run string, setting string, value string"))
+        listing.write("metrics", metrics.metrics_table(measured, keys))
+    return listing
+
+
 def explain_predictions(spark: SparkSession, config: Config, workspace: str) -> Version:
     """Explain every test prediction of a trained model, and rank its features by the explanations."""
     config = load_config(spark, config)

@@ -94,7 +94,7 @@ def class_weights(scheme: str, rows: int, positives: int) -> tuple[float, float]
 class TrainingSet:
     """Training rows that are preprocessed and checkpointed once, for any number of fits."""
 
-    def __init__(self, train: DataFrame, contract: FeatureContract):
+    def __init__(self, train: DataFrame, contract: FeatureContract, impute: bool = True):
         spark = train.sparkSession
         numeric, categorical = contract.numeric_features, contract.categorical_features
         require_columns(train, [*numeric, *categorical, contract.target])
@@ -105,7 +105,7 @@ class TrainingSet:
         )
         self.contract = contract
         self.preprocessor, (self.rows, self.mean, self._deviation, not_binary) = concurrently(
-            spark, [lambda: Preprocessor.fit(train, numeric, categorical), labels.first]
+            spark, [lambda: Preprocessor.fit(train, numeric, categorical, impute), labels.first]
         )
         if not self.rows:
             raise DataError("There are no training rows")

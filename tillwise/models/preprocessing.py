@@ -6,12 +6,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.functions.columns import as_column, constant_array, quoted
-from tillwise.operators.ordering import quantile, value_counts
+from tillwise.functions.columns import as_column, constant_array, nan_to_null, quoted
+from tillwise.operators.ordering import Quantile, exact_quantiles
 from tillwise.operators.quality import long_form
 from tillwise.session import concurrently
 
@@ -61,13 +61,18 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+        cls,
+        train: DataFrame,
+        numeric: Sequence[str] = (),
+        categorical: Sequence[str] = (),
+        impute: bool = True,
     ) -> Preprocessor:
         """Learn exact medians, population deviations and vocabularies.
 
-        MLlib's own stages would use an approximate median and the sample deviation.
+        MLlib's own stages would use an approximate median and the sample deviation. Without
+        `impute` no medians are sought, which saves a shuffle when rows are always complete.
         """
-        steps = [lambda: _fit_numeric(train, numeric), lambda: _fit_categorical(train, categorical)]
+        steps = [lambda: _fit_numeric(train, numeric, impute), lambda: _fit_categorical(train, categorical)]
         return cls(*concurrently(train.sparkSession, steps))
 
     @classmethod
@@ -120,37 +125,40 @@ class Preprocessor:
         return df.withColumns(prepared)
 
 
-def _fit_numeric(train: DataFrame, names: Sequence[str]) -> tuple[Numeric, ...]:
+def _fit_numeric(train: DataFrame, names: Sequence[str], impute: bool) -> tuple[Numeric, ...]:
     if not names:
         return ()
-    cells = long_form(train, names, "feature")
-    described = cells.groupBy("feature").agg(
-        F.count("*").alias("size"),
-        F.count("value").alias("present"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        (F.min("value") == F.max("value")).alias("is_constant"),
-    )
 
-    def exact_medians() -> list:
-        counts = value_counts(cells, "value", ["feature"])
-        return counts.groupBy("feature").agg(quantile(0.5)).collect()
+    def describe(name: str) -> Column:
+        value = nan_to_null(name)
+        return F.struct(
+            F.avg(value.isNotNull().cast("int")).alias("present"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.when(F.min(value) == F.max(value), F.min(value)).alias("only_value"),
+        )
+
+    def exact_medians() -> dict[str, float]:
+        if not impute:
+            return {}
+        wanted = {"median": Quantile.interpolated(0.5)}
+        found = exact_quantiles(long_form(train, names, "feature"), "value", wanted, ["feature"])
+        return dict(found.select("feature", "median").collect())
 
-    rows, medians = concurrently(train.sparkSession, [described.collect, exact_medians])
-    summaries, medians = {row.feature: row for row in rows}, dict(medians)
+    summaries, medians = concurrently(
+        train.sparkSession, [lambda: train.agg(*map(describe, names)).first(), exact_medians]
+    )
 
-    def fit(name: str) -> Numeric:
-        if name not in medians:
-            return Numeric(name, None, None, varies=False)
-        median, summary = medians[name], summaries[name]
-        if summary.is_constant:
-            return Numeric(name, median, median, varies=False)
+    def fit(name: str, summary: Row) -> Numeric:
+        median = medians.get(name)
+        if summary.mean is None or summary.only_value is not None:
+            return Numeric(name, median, summary.only_value, varies=False)
         # The filled column is a mixture of the present values and copies of the median.
-        present, gap = summary.present / summary.size, summary.mean - median
+        present, gap = (summary.present, summary.mean - median) if impute else (1.0, 0.0)
         variance = present * (summary.variance + (1 - present) * gap**2)
         return Numeric(name, median, summary.mean - (1 - present) * gap, math.sqrt(variance) or 1.0)
 
-    return tuple(map(fit, names))
+    return tuple(map(fit, names, summaries))
 
 
 def _fit_categorical(train: DataFrame, names: Sequence[str]) -> tuple[Categorical, ...]:

@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
+log = logging.getLogger(__name__)
+
 MODEL_TYPES = ("prior", "logistic", "ridge", "boosted")
 CLASS_WEIGHTS = ("none", "balanced", "scale_positives")
 
+# Names used by scikit-learn, XGBoost and LightGBM, and the nearest type or setting here.
+TYPE_ALIASES = {"logistic_regression": "logistic", "xgboost": "boosted", "lightgbm": "boosted"}
+SETTING_ALIASES = {
+    "random_state": "seed",
+    "alpha": "penalty",
+    "max_iter": "max_iterations",
+    "n_estimators": "trees",
+    "num_leaves": "leaves",
+    "min_child_samples": "min_leaf_rows",
+    "min_child_weight": "min_leaf_rows",
+    "subsample": "row_fraction",
+    "colsample_bytree": "feature_fraction",
+}
+
 _DEEPEST_TREE = 30
 
 
+def standard_name(setting: str) -> str:
+    return SETTING_ALIASES.get(setting, setting)
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """`prior` is the baseline that always predicts the training mean or positive rate.
@@ -45,9 +66,19 @@ class ModelSettings:
 
     @classmethod
     def from_config(cls, section: Mapping) -> ModelSettings:
-        if unknown := sorted(set(section) - {field.name for field in fields(cls)}):
+        """Read a `model` section, in this class's terms or in those of other libraries."""
+        values = {standard_name(name): value for name, value in section.items()}
+        if values.get("type") in TYPE_ALIASES:
+            values["type"] = TYPE_ALIASES[values["type"]]
+        if "C" in values:
+            values["penalty"] = 1 / values.pop("C")
+        if values.pop("balance_classes", False):
+            values["class_weight"] = "scale_positives"
+        if values.pop("reg_lambda", None):
+            log.warning("MLlib's trees have no penalty on leaf values; reg_lambda is ignored")
+        if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
             raise ValueError(f"Unknown model settings: {', '.join(unknown)}")
-        return cls(**section)
+        return cls(**{name: value for name, value in values.items() if value is not None})
 
     @property
     def depth(self) -> int:

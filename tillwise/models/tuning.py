@@ -21,7 +21,7 @@ from tillwise.models.model import Model, TrainingSet
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import tree_values
 from tillwise.operators.metrics import ScoreLevels
-from tillwise.operators.splits import stratified_folds
+from tillwise.operators.splits import grouped_folds, stratified_folds
 from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize
 
@@ -61,18 +61,23 @@ def cross_validate(
     candidates: Sequence[ModelSettings],
     folds: int = 5,
     scoring: str = "roc_auc",
+    group: str | None = None,
     parallel_fits: int = 8,
 ) -> list[Trial]:
     """Score every candidate on the same folds, best first. Preprocessing is refitted per fold.
 
     A boosted model's first trees are the model with fewer trees, so candidates that differ only in
-    that number share one fit.
+    that number share one fit. With a `group` column, each of its values stays within one fold.
     """
     if scoring not in SCORINGS:
         raise ValueError(f"Unknown scoring {scoring!r}; expected one of {SCORINGS}")
     spark = train.sparkSession
     keys, seed = contract.identifier_columns, candidates[0].seed
-    dealt = materialize(stratified_folds(contract.select(train), contract.target, keys, folds, seed))
+    rows = contract.select(train)
+    if group:
+        dealt = materialize(grouped_folds(rows, contract.target, group, folds, seed))
+    else:
+        dealt = materialize(stratified_folds(rows, contract.target, keys, folds, seed))
     training_sets = concurrently(
         spark, [partial(TrainingSet, dealt.where(f"fold <> {k}"), contract) for k in range(folds)]
     )

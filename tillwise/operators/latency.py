@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_present
 from tillwise.functions.times import hour_start
-from tillwise.operators.ordering import value_at, value_counts
+from tillwise.operators.ordering import Quantile, exact_quantiles
 
 PERCENTILES = (50, 95, 99)
 BUDGET_MS = 50.0
@@ -24,15 +24,10 @@ def _timed(requests: DataFrame, *keep: Column | str) -> DataFrame:
 
 def latency_summary(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, exact percentiles, maximum, and the rate that one caller in a loop would reach."""
+    wanted = {f"p{p}_ms": Quantile.percentile(p) for p in PERCENTILES} | {"max_ms": Quantile.percentile(100)}
     return (
-        value_counts(_timed(requests, *by), "latency_ms", by)
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(value * n) / sum(n) AS mean_ms"),
-            *(value_at(f"n_total * {p} div 100").alias(f"p{p}_ms") for p in PERCENTILES),
-            F.expr("max(value) AS max_ms"),
-        )
+        exact_quantiles(_timed(requests, *by), "latency_ms", wanted, by)
+        .withColumnRenamed("mean", "mean_ms")
         .withColumn("throughput_rps", F.expr("try_divide(1000D, mean_ms)"))
     )
 

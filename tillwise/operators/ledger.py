@@ -46,17 +46,17 @@ def clean_transactions(ledger: DataFrame) -> DataFrame:
     ledger has no line id, and quantities are taken as they are.
     """
     return ledger.where(_is_kept()).selectExpr(
-        "invoice",
-        "stock_code",
-        "quantity",
-        "invoice_date",
-        "unit_price",
-        "string(bigint(customer_id)) AS customer_id",
+        *LEDGER_COLUMNS,
         "startswith(invoice, 'C') AS is_return",
         "quantity * unit_price AS line_revenue",
     )
 
 
+def with_text_ids(df: DataFrame) -> DataFrame:
+    """Customer ids as the digits that reports show. Numbers group faster, so this comes last."""
+    return df.withColumn("customer_id", F.col("customer_id").cast("string"))
+
+
 def transaction_summary(ledger: DataFrame) -> DataFrame:
     """One row that accounts for the lines that cleaning drops and describes those it keeps."""
     per_customer = (
@@ -108,7 +108,7 @@ def approximate_monthly_summary(transactions: DataFrame) -> DataFrame:
 
 def lifetime_facts(transactions: DataFrame) -> DataFrame:
     """Per customer: first and last activity, line counts and revenue. Works on a stream too."""
-    return transactions.groupBy("customer_id").agg(
+    facts = transactions.groupBy("customer_id").agg(
         F.expr("min(invoice_date) AS first_seen"),
         F.expr("max(invoice_date) AS last_seen"),
         F.expr("max(IF(is_return, NULL, invoice_date)) AS last_purchase"),
@@ -116,3 +116,4 @@ def lifetime_facts(transactions: DataFrame) -> DataFrame:
         F.expr("count_if(is_return) AS return_lines"),
         money_sum(F.expr("IF(is_return, NULL, line_revenue)")).alias("purchase_revenue"),
     )
+    return with_text_ids(facts)

@@ -226,3 +226,8 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
             F.expr("try_divide(sum(abs(error)), sum(abs(actual))) AS wape"),
         )
     )
+
+
+def metrics_table(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and `metric` with its `value`, so that any runs can share one table."""
+    return measures.unpivot(list(keys), None, "metric", "value")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_present, as_column, constant_array, formulas, quoted
 from tillwise.operators.metrics import ScoreLevels, labelled_scores
-from tillwise.operators.ordering import quantile_edges, value_counts
+from tillwise.operators.ordering import Quantile, exact_quantiles
 from tillwise.operators.quality import is_missing, long_form
 from tillwise.operators.scoring import route_scores
 from tillwise.session import concurrently
@@ -37,31 +37,30 @@ def feature_drift(
     Bins are the baseline's exact quantiles, plus one for missing values.
     """
     baseline = long_form(df.where(F.col(period) < monitored_from), features, "feature")
-    edges = dict(
-        value_counts(baseline, "value", ["feature"])
-        .groupBy("feature")
-        .agg(quantile_edges(bins))
-        .collect()
-    )
+    wanted = {f"edge_{k}": Quantile.edge(k, bins) for k in range(1, bins)}
+    quantiles = exact_quantiles(baseline, "value", wanted, ["feature"])
+    edges = dict(quantiles.select("feature", F.array(*wanted)).collect())
 
-    def cell(feature: str) -> Column:
+    def bin_of(feature: str) -> str:
         value = quoted(feature)
         edges_below = "".join(f" + int({edge!r}D < {value})" for edge in edges.get(feature, []))
-        number = f"IF({value} IS NULL OR isnan({value}), {bins}, 0{edges_below}) AS bin"
-        return F.struct(F.lit(feature).alias("feature"), F.expr(number))
-
-    shares = ", ".join(f"count_if(bin = {number}) / count(*)" for number in range(bins + 1))
-    terms = []
-    for number in range(bins + 1):
-        now, then = (f"greatest({side}[{number}], {SHARE_FLOOR}D)" for side in ("shares", "usual"))
-        terms.append(f"({now} - {then}) * ln({now} / {then})")
+        return f"IF({value} IS NULL OR isnan({value}), {bins}, 0{edges_below})"
+
+    cells = F.expr(f"posexplode(array({', '.join(map(bin_of, features))})) AS (position, bin)")
+    now, then = (f"greatest({side}[bin], {SHARE_FLOOR}D)" for side in ("shares", "usual"))
+    psi = f"aggregate(sequence(0, {bins}), 0D, (psi, bin) -> psi + ({now} - {then}) * ln({now} / {then}))"
     return (
-        df.select(_monitored(period, monitored_from), F.inline(F.array(*map(cell, features))))
+        df.select(_monitored(period, monitored_from), cells)
+        .groupBy(period, "position", "bin")
+        .agg(F.count("*").alias("n"))
+        .withColumn("feature", F.get(constant_array(features, "string"), "position"))
+        .repartition("feature")
+        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("feature", period)))
         .groupBy(period, "feature")
-        .agg(F.expr(f"array({shares}) AS shares"))
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, share))) AS shares"))
         .withColumn("usual", _of_baseline("shares", period))
         .where(F.col(period).isNotNull())
-        .select(period, "feature", F.expr(" + ".join(terms)).alias("psi"))
+        .select(period, "feature", F.expr(psi).alias("psi"))
         .withColumn("drifted", F.col("psi") > limit)
     )
 

@@ -4,8 +4,11 @@ Rows are cut into consecutive ranges of about equal size. Each range is ordered
 then given the totals of the ranges before it.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,11 +40,13 @@ def with_ranges(stored: DataFrame, order: Sequence[Column | str], size: int) ->
     chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % stride == 0)
     text, count = probes.agg(F.to_json(chosen), F.size(chosen)).first()
     boundaries = F.from_json(F.lit(text), ArrayType(probes.schema["key"].dataType))
+    # A binary search, one projection per step.
+    ranged = ranged.withColumn("_key", key)
     for bit in reversed(range(count.bit_length())):
         further = F.col(RANGE) + (1 << bit)
-        passed = F.get(boundaries, further - 1) < key
+        passed = F.get(boundaries, further - 1) < F.col("_key")
         ranged = ranged.withColumn(RANGE, F.when(passed, further).otherwise(F.col(RANGE)))
-    return ranged
+    return ranged.drop("_key")
 
 
 def running_totals(
@@ -49,80 +54,111 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column | str],
     by: Sequence[str] = (),
+    needed: Sequence[tuple[float, float]] = (),
 ) -> DataFrame:
     """Add `<name>_so_far`, this row included, and `<name>_total` for each named amount.
 
-    `order` is ascending and must tell the rows of a group apart. Amounts must not be null.
+    `order` is ascending and must tell the rows of a group apart. Amounts must not be null. A caller
+    that only uses some stretches of the order lists them in `needed`, as fractions of the first
+    amount's total; ranges that lie outside all of them are then neither sorted nor returned.
     """
     stored = materialize(df)
     size = stored.count()
-
-    def sums(suffix: str, window, of: Mapping[str, Column | str] = amounts) -> dict[str, Column]:
-        return {f"{name}_{suffix}": F.sum(amount).over(window) for name, amount in of.items()}
-
-    def up_to(end: int, keys: Sequence[str], ordering: Sequence[Column | str]):
-        window = Window.partitionBy(*keys).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, end)
-
     if size <= rows_per_task(df.sparkSession):
-        whole = up_to(Window.unboundedFollowing, by, order)
-        return stored.withColumns(sums("so_far", up_to(0, by, order)) | sums("total", whole))
+        return stored.withColumns(_sums(amounts, by, order, so_far=0, total=Window.unboundedFollowing))
 
     piece = [*by, RANGE]
     ranged = with_ranges(stored, [*by, *order], size)
-    subtotals = {name: f"_{name}" for name in amounts}
+    subtotals = {name: f"{name}_within" for name in amounts}
     offsets = (
         ranged.groupBy(*piece)
         .agg(*(F.sum(amount).alias(subtotals[name]) for name, amount in amounts.items()))
-        .withColumns(
-            sums("before", up_to(-1, by, [RANGE]), subtotals)
-            | sums("total", up_to(Window.unboundedFollowing, by, [RANGE]), subtotals)
-        )
-        .drop(*subtotals.values())
+        .withColumns(_sums(subtotals, by, [RANGE], before=-1, total=Window.unboundedFollowing))
+        .fillna(0, [f"{name}_before" for name in amounts])
     )
-    within_range = ranged.withColumns(sums("so_far", up_to(0, piece, order)))
-    carried = {
-        f"{name}_so_far": F.expr(f"{name}_so_far + coalesce({name}_before, 0)") for name in amounts
-    }
+    rows = attach(ranged, offsets, piece)
+    if needed:
+        n = next(iter(amounts))
+        overlaps = (
+            f"{n}_before - 2 <= {high}D * {n}_total AND {n}_before + {n}_within + 2 >= {low}D * {n}_total"
+            for low, high in needed
+        )
+        rows = rows.where(" OR ".join(overlaps))
+    carried = {f"{name}_so_far": F.expr(f"{name}_so_far + {name}_before") for name in amounts}
     return (
-        attach(within_range, offsets, piece)
+        rows.withColumns(_sums(amounts, piece, order, so_far=0))
         .withColumns(carried)
-        .drop(RANGE, *(f"{name}_before" for name in amounts))
+        .select(*map(as_column, df.columns), *carried, *(f"{name}_total" for name in amounts))
     )
 
 
-def with_rank(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    needed: Sequence[tuple[float, float]] = (),
+) -> DataFrame:
     """Add `rank`, numbering each group's rows from 1 along `order`, and `group_size`."""
-    ranked = running_totals(df, order, {"ones": F.lit(1)}, by)
+    ranked = running_totals(df, order, {"ones": F.lit(1)}, by, needed)
     return ranked.withColumnsRenamed({"ones_so_far": "rank", "ones_total": "group_size"})
 
 
-def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct non-missing `value`s with `n`, `n_so_far` and `n_total`.
+@dataclass(frozen=True)
+class Quantile:
+    """The sorted value at a zero-based `position`, given as SQL in terms of the count `n_total`.
 
-    Aggregate the result with `value_at`, `quantile` or `quantile_edges`.
+    A position between two values is interpolated linearly. It lies within one of `fraction * n`.
     """
+
+    fraction: float
+    position: str
+
+    @classmethod
+    def interpolated(cls, fraction: float) -> Quantile:
+        return cls(fraction, f"(n_total - 1) * {float(fraction)!r}D")
+
+    @classmethod
+    def edge(cls, k: int, bins: int) -> Quantile:
+        """The observed value that ends the k-th of `bins` equally large parts."""
+        return cls(k / bins, f"{k} * (n_total - 1) div {bins}")
+
+    @classmethod
+    def percentile(cls, percent: int) -> Quantile:
+        """The smallest observed value with more than this share of the rows at or below it."""
+        return cls(percent / 100, f"least({percent} * n_total div 100, n_total - 1)")
+
+
+def exact_quantiles(
+    df: DataFrame, value: Column | str, quantiles: Mapping[str, Quantile], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group with non-missing values: their number `n`, their `mean`, and the named quantiles."""
     counts = (
         df.select(*by, nan_to_null(value).alias("value"))
         .where("value IS NOT NULL")
         .groupBy(*by, "value")
         .agg(F.count("*").alias("n"))
     )
-    return running_totals(counts, ["value"], {"n": "n"}, by)
-
-
-def value_at(index: str) -> Column:
-    """Aggregate: the sorted value at a zero-based index, given as SQL in terms of `n_total`."""
-    return F.expr(f"min(CASE WHEN n_so_far > {index} THEN value END)")
+    needed = [(quantile.fraction, quantile.fraction) for quantile in quantiles.values()]
+    ranked = running_totals(counts, ["value"], {"n": "n", "sum": F.expr("value * n")}, by, needed)
 
+    def pick(name: str, position: str) -> Column:
+        below, above = (f"min(IF(n_so_far > {end}({position}), value, NULL))" for end in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * max(({position}) % 1)").alias(name)
 
-def quantile(fraction: float) -> Column:
-    """Aggregate: the exact quantile, interpolated linearly between its two neighbours."""
-    position = f"(n_total - 1) * {fraction!r}D"
-    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    return below + (above - below) * F.expr(f"max({position} - floor({position}))")
+    return ranked.groupBy(*by).agg(
+        F.expr("max(n_total) AS n"),
+        F.expr("max(sum_total / n_total) AS mean"),
+        *(pick(name, quantile.position) for name, quantile in quantiles.items()),
+    )
 
 
-def quantile_edges(bins: int) -> Column:
-    """Aggregate: the observed values that divide the rows into `bins` parts of equal size."""
-    return F.array(*(value_at(f"{k} * (n_total - 1) div {bins}") for k in range(1, bins)))
+def _sums(
+    amounts: Mapping[str, Column | str], keys: Sequence[str], order: Sequence[Column | str], **ends: int
+) -> dict[str, Column]:
+    """Window sums from a group's first row to each named end, as `<amount>_<end>`."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return {
+        f"{name}_{suffix}": F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, end))
+        for suffix, end in ends.items()
+        for name, amount in amounts.items()
+    }

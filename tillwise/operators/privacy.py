@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import constant_array
 from tillwise.functions.randomness import hash_uniform, laplace_noise
+from tillwise.operators.attribution import effect_intervals, posterior_draws
 from tillwise.operators.behavior import BEHAVIORS, MAX_TRANSITIONS
 from tillwise.operators.journeys import CONV, NULL, START
-from tillwise.sources.tables import literal_table
+from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import literal_table, stack
 
 MIN_COUNT = 50
 EPSILONS = (0.5, 0.05)
@@ -62,3 +64,26 @@ def release_counts(
     return suppress_rare_edges(noised, min_count).selectExpr(
         "epsilon", "src", "dst", "n AS released"
     )
+
+
+def privacy_cost(
+    edges: DataFrame, seed: int | str, epsilons: Sequence[float] = EPSILONS, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Per `epsilon` and `state`: the median removal effect with noise, without it, and the `shift`.
+
+    This helps to choose an epsilon. It uses the true counts, so it is not for publication.
+    """
+    edges = materialize(edges)
+    versions = stack(
+        [
+            release_counts(edges, seed, epsilons, min_count).withColumnRenamed("released", "n"),
+            suppress_rare_edges(with_unseen_moves(edges), min_count),
+        ]
+    )
+    noiseless = "max(IF(epsilon IS NULL, removal_effect_med, NULL)) OVER (PARTITION BY channel)"
+    return (
+        effect_intervals(posterior_draws(versions, by=["epsilon"]), ["epsilon"])
+        .selectExpr("epsilon", "channel AS state", "removal_effect_med", f"{noiseless} AS without_noise")
+        .where("epsilon IS NOT NULL")
+        .withColumn("shift", F.expr("removal_effect_med - without_noise"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import as_column, formulas, nan_to_null
-from tillwise.operators.ordering import quantile, value_counts
+from tillwise.operators.ordering import Quantile, exact_quantiles
 from tillwise.operators.skew import attach
 from tillwise.sources.tables import require_columns
 
@@ -73,11 +73,8 @@ def profile_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, gaps, mean, sample deviation, extremes and exact quartiles of numeric columns."""
     require_columns(df, columns)
     cells = long_form(df, columns, "column_name")
-    quartiles = (
-        value_counts(cells, "value", ["column_name"])
-        .groupBy("column_name")
-        .agg(*(quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)))
-    )
+    wanted = {f"p{percent}": Quantile.interpolated(percent / 100) for percent in (25, 50, 75)}
+    quartiles = exact_quantiles(cells, "value", wanted, ["column_name"]).drop("n", "mean")
 
     def describe(name: str) -> Column:
         value = nan_to_null(name)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import constant_array, nan_to_null
+from tillwise.functions.columns import constant_array, nan_to_null, with_costly_columns
 from tillwise.functions.strict_json import json_fields, json_number, json_string, with_json_object
 from tillwise.operators.ordering import with_rank
 
@@ -34,7 +34,7 @@ def riskiest_customers(scores: DataFrame, score: str, fraction: float = 0.1) ->
     """The highest-scoring `fraction`, rounded up, with their `rank`; the smaller id wins a tie."""
     part, whole = Fraction(fraction).limit_denominator(10_000).as_integer_ratio()
     return (
-        with_rank(scores, [-F.col(score), "customer_id"])
+        with_rank(scores, [-F.col(score), "customer_id"], needed=[(0.0, fraction)])
         .where(f"(rank - 1) * {whole} < group_size * {part}")
         .drop("group_size")
     )
@@ -48,29 +48,48 @@ def validate_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame
     the model's) and `ok`. The last two list `missing_names` and `unexpected_names`, and `ok` has the
     `feature_values` in model order. Nothing is imputed: a silent default would hide a broken caller.
     """
-    expected = constant_array(features, "string")
-    fields, values, status = F.col("_fields"), F.col("_values"), F.col("status")
-    missing = F.sort_array(F.array_except(expected, F.map_keys(values)))
-    unexpected = F.sort_array(F.array_except(F.map_keys(values), expected))
-    is_readable = status.isin("mismatch", "ok")
-    numbers = F.transform_values(json_fields(fields["features"]), lambda _, v: json_number(v))
-    return (
+    fields, numbers, values = F.col("_fields"), F.col("_numbers"), F.col("_values")
+    customer = json_string(fields["customer_id"])
+    is_match = (F.size(numbers) == len(features)) & ~F.exists(values, F.isnull)
+    parsed = (
         with_json_object(requests, "body", "_fields")
-        .withColumns({"customer_id": json_string(fields["customer_id"]), "_values": numbers})
         .withColumn(
-            "status",
-            F.when(fields.isNull(), "malformed")
-            .when(F.expr("coalesce(customer_id, '') = ''"), "bad_id")
-            .when(values.isNull() | F.exists(F.map_values(values), F.isnull), "bad_features")
-            .when(F.size(missing) + F.size(unexpected) > 0, "mismatch")
-            .otherwise("ok"),
+            "_numbers", F.transform_values(json_fields(fields["features"]), lambda _, v: json_number(v))
         )
+        .withColumns({"customer_id": customer, "_values": F.array(*(numbers[f] for f in features))})
+    )
+    verdict = (
+        F.when(fields.isNull(), "malformed")
+        .when(F.expr("coalesce(customer_id, '') = ''"), "bad_id")
+        .when(is_match, "ok")
+        .when(~F.exists(F.map_values(numbers), F.isnull), "mismatch")
+        .otherwise("bad_features")
+    )
+    status, expected, found = F.col("status"), constant_array(features, "string"), F.map_keys(numbers)
+
+    def only_in(names: Column, others: Column) -> Column:
+        listed = F.when(status == "mismatch", F.sort_array(F.array_except(names, others)))
+        return listed.when(status == "ok", F.array())
+
+    return (
+        with_costly_columns(parsed, {"status": verdict})
         .withColumns(
             {
-                "missing_names": F.when(is_readable, missing),
-                "unexpected_names": F.when(is_readable, unexpected),
-                "feature_values": F.when(status == "ok", F.array(*(values[f] for f in features))),
+                "missing_names": only_in(expected, found),
+                "unexpected_names": only_in(found, expected),
+                "feature_values": F.when(status == "ok", values),
             }
         )
-        .drop("_fields", "_values")
+        .drop("_fields", "_numbers", "_values")
+    )
+
+
+def rejection_summary(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How often each `status` of `validate_requests` occurs, and its share of the group's requests."""
+    return (
+        checked.select("request_id", *by, "status")
+        .distinct()
+        .groupBy(*by, "status")
+        .agg(F.count("*").alias("requests"))
+        .withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy(*by)))
     )

@@ -15,8 +15,8 @@ BROADCAST_BYTES = "spark.tillwise.broadcastBytes"
 MAX_LISTED_KEYS = 2_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a lookup with one row per key; a null key matches a null key.
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a lookup with one row per key; a null key matches a null key.
 
     The lookup is stored first and broadcast only if its measured size is small, which spares `rows`
     a shuffle. A larger one meets `rows` in a join of two plain shuffles, the shape in which
@@ -34,7 +34,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     if Location(spark, path).size() <= int(spark.conf.get(BROADCAST_BYTES, str(16 << 20))):
         stored = F.broadcast(stored)
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(theirs[key])) for key in on))
-    return rows.join(stored, same_key, "left").drop(*theirs.values())
+    return rows.join(stored, same_key, how).drop(*theirs.values())
 
 
 def hot_key_test(df: DataFrame, key: str) -> Column | None:

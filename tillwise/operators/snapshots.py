@@ -17,6 +17,7 @@ from tillwise.errors import DataError
 from tillwise.functions.columns import constant_array, formulas
 from tillwise.functions.money import money_sum
 from tillwise.functions.times import whole_days_until
+from tillwise.operators.ledger import with_text_ids
 from tillwise.sources.tables import literal_table, stack
 
 KEYS = ("customer_id", "snapshot_date")
@@ -199,7 +200,7 @@ def _snapshots(transactions: DataFrame, dates: Sequence[date], horizons: Horizon
         )
     )
     return (
-        per_date.where("first_seen IS NOT NULL")
+        with_text_ids(per_date.where("first_seen IS NOT NULL"))
         .select(
             *KEYS,
             whole_days_until("last_seen", "snapshot_date"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.ordering import with_rank
+from tillwise.operators.skew import attach
 from tillwise.operators.snapshots import KEYS
 from tillwise.sources.tables import stack
 
@@ -41,6 +42,12 @@ def assign_time_split(df: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     )
 
 
+def without_training_gap(df: DataFrame, cutoffs: Cutoffs, gap_days: int) -> DataFrame:
+    """Drop the training set's last `gap_days`, whose labels look ahead into the later sets."""
+    last_kept = cutoffs.train_end - timedelta(days=gap_days)
+    return df.where((F.col("snapshot_date") <= last_kept) | (F.col("split") != "train"))
+
+
 def key_fingerprint(df: DataFrame, keys: Sequence[str] = KEYS) -> tuple[str, int]:
     """A digest of the keys that does not depend on their order, and the number of rows."""
     hashes = F.xxhash64(*(F.col(key).cast("string") for key in keys)).cast("decimal(28, 0)")
@@ -141,6 +148,15 @@ def stratified_folds(
     return _deal(df, label, keys, seed, "fold", f"int((rank - 1) % {folds})")
 
 
+def grouped_folds(df: DataFrame, label: str, group: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add a random `fold` that all rows of a group share, so that no customer is on both sides.
+
+    Groups are stratified by their rate of the label, which balances the classes approximately.
+    """
+    rates = df.groupBy(group).agg(F.avg(label).alias("_rate"))
+    return attach(df, stratified_folds(rates, "_rate", [group], folds, seed).drop("_rate"), [group])
+
+
 def _deal(
     df: DataFrame, label: str, keys: Sequence[str], seed: int, name: str, rule: str
 ) -> DataFrame:

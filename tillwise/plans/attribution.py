@@ -1,10 +1,11 @@
 """Queries that credit conversions to the marketing channels of finished journeys."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.jobs.attribution import attribute_journeys
-from tillwise.operators import attribution, journeys
-from tillwise.sources.scratch import scratch_path
+from tillwise.operators import attribution, journeys, quality
+from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table, table_path
 from tillwise.streaming.attribution import stream_attribution
 
@@ -38,12 +39,20 @@ def removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posterior_attribution_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment's channel credit with 94% credible intervals."""
-    edges = _edges(spark, data_dir, *SEGMENT)
+    edges = materialize(_edges(spark, data_dir, *SEGMENT))
     traffic = journeys.channel_traffic(edges, SEGMENT).select(*SEGMENT, "channel", "touches")
     intervals = attribution.share_intervals(attribution.posterior_draws(edges, by=SEGMENT), SEGMENT)
     return attribution.side_by_side([traffic, intervals], SEGMENT)
 
 
+def posterior_share_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of each channel's posterior share over all journeys, as a density in 60 bins."""
+    posterior = attribution.Posterior()
+    draws = materialize(attribution.posterior_draws(_edges(spark, data_dir), posterior))
+    density = F.expr(f"row_count / {posterior.draws} / (bin_high - bin_low)")
+    return quality.histogram(draws, "share", 60, ["channel"]).withColumn("density", density)
+
+
 def channel_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that one channel deserves more credit than another, per segment."""
     return attribution.channel_dominance(_edges(spark, data_dir, *SEGMENT), by=SEGMENT)

@@ -62,6 +62,13 @@ def behavior_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.side_by_side([visits, effects]).withColumnRenamed("channel", "state")
 
 
+def behavior_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that one behaviour carries more purchases than another."""
+    return attribution.channel_dominance(_suppressed_edges(spark, data_dir)).toDF(
+        "state_a", "state_b", "probability"
+    )
+
+
 def private_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour counts with session-level noise and small cells suppressed, at two privacy levels."""
     return privacy.release_counts(_edges(spark, data_dir), REHEARSAL_SEED)
@@ -74,6 +81,11 @@ def private_behavior_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return run.read("removal_effects")
 
 
+def privacy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far noise moves each behaviour's removal effect, over a range of privacy levels."""
+    return privacy.privacy_cost(_edges(spark, data_dir), REHEARSAL_SEED, (2.0, 1.0, 0.5, 0.1, 0.05))
+
+
 def item_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the chance that a shopper who views it goes on to buy."""
     events = sessions.session_events(load_table(spark, data_dir, "web_events"))

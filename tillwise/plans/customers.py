@@ -73,6 +73,12 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_folds(train, LABEL, KEYS, folds=5, seed=42)
 
 
+def customer_grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five folds that keep each customer's months together, for validation on unseen customers."""
+    train = _labelled(spark, data_dir).where(F.col("snapshot_date") < IN_SERVICE_FROM)
+    return splits.grouped_folds(train, LABEL, "customer_id", folds=5, seed=42)
+
+
 def numeric_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features filled and standardised with statistics of the training period."""
     return _preprocessed(spark, data_dir, categorical_features=())

@@ -20,7 +20,8 @@ def each_feature(template: str, separator: str = ", ") -> str:
 
 _WITHOUT_NAN = f"""
 SELECT * REPLACE ({each_feature("IF(isnan({f}), NULL, {f}) AS {f}")},
-    IF(isnan(live_score), NULL, live_score) AS live_score, IF(isnan(shadow_score), NULL, shadow_score) AS shadow_score)
+    IF(isnan(live_score), NULL, live_score) AS live_score,
+    IF(isnan(shadow_score), NULL, shadow_score) AS shadow_score)
 FROM customer_months
 """
 

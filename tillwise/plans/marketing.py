@@ -1,6 +1,7 @@
 """Queries on advertising channels, campaigns, media plans and the marketing mix."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.jobs import marketing as jobs
 from tillwise.jobs.marketing import PLAN_KEYS, SPEND_CHANNELS
@@ -60,6 +61,11 @@ def media_plan_blended_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return media_plans.blended_roas(_plans(spark, data_dir), PLAN_KEYS)
 
 
+def invalid_media_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans that cannot be projected, each with the reason, to be sent back to their markets."""
+    return media_plans.invalid_plans(_plans(spark, data_dir)).select(*PLAN_KEYS, "reason")
+
+
 def mmm_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline regression of sales on channel spend in every market."""
     return marketing_mix.mmm_ols(_weeks(spark, data_dir), SPEND_CHANNELS, "sales", MARKET)
@@ -78,6 +84,14 @@ def mmm_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.drop("alpha")
 
 
+def mmm_national_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lasso model and budget split for the whole business, from its average market per week."""
+    measures = [*SPEND_CHANNELS, "sales"]
+    weeks = _weeks(spark, data_dir).groupBy("week_start").agg(*(F.avg(m).alias(m) for m in measures))
+    lasso = marketing_mix.mmm_lasso(weeks, SPEND_CHANNELS, "sales", "week_start")
+    return marketing_mix.allocate_budget(lasso, BUDGET)
+
+
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return media_plans.checked_plans(load_table(spark, data_dir, "market_weeks"), PLAN_KEYS)
 

@@ -75,6 +75,8 @@ FROM (SELECT DISTINCT market_id, week_start, media_plan.* FROM market_weeks
       WHERE media_plan IS NOT NULL)
 """
 
+INVALID_PLANS = f"SELECT market_id, week_start, reason FROM ({_PLANS}) WHERE reason IS NOT NULL"
+
 _PLAN_CHANNELS = f"""
 SELECT market_id, week_start, total_budget, channel, budget_pct,
        {_cents("total_budget * budget_pct / 100")} AS budget, target_roas,

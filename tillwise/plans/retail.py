@@ -13,6 +13,7 @@ from tillwise.streaming.totals import stream_customer_lifetimes
 
 FIRST_SNAPSHOT, LAST_SNAPSHOT = date(2010, 3, 1), date(2011, 6, 1)
 CUTOFFS = splits.Cutoffs(train_end=date(2011, 1, 1), validation_end=date(2011, 4, 1))
+SCORING_DAY = date(2011, 11, 15)
 TARGETS = dict(zip(("churn", "propensity"), snapshots.STANDARD.labels))
 
 
@@ -22,7 +23,7 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that have a customer and a price, with a return flag and their revenue."""
-    return ledger.clean_transactions(raw_ledger(spark, data_dir))
+    return ledger.with_text_ids(_transactions(spark, data_dir))
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers, invoices and products per month and overall."""
-    return ledger.approximate_monthly_summary(clean_transactions(spark, data_dir))
+    return ledger.approximate_monthly_summary(_transactions(spark, data_dir))
 
 
 def customer_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features on 15 November 2011, for which no labels exist yet."""
-    return snapshots.features_as_of(clean_transactions(spark, data_dir), date(2011, 11, 15))
+    return snapshots.features_as_of(_transactions(spark, data_dir), SCORING_DAY)
 
 
 def customer_lifetime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def retail_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months up to the ledger's end have complete labels, with their sizes and label rates."""
-    transactions = clean_transactions(spark, data_dir)
+    transactions = _transactions(spark, data_dir)
     _, last_day = snapshots.ledger_span(transactions)
     calendar = snapshots.snapshot_calendar(date(2010, 2, 15), date(2011, 12, 1), last_day)
     return snapshots.snapshot_summary(snapshots.build_snapshots(transactions, calendar.dates), calendar)
@@ -88,7 +89,7 @@ def retail_propensity_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    transactions = clean_transactions(spark, data_dir)
+    transactions = _transactions(spark, data_dir)
     return snapshots.monthly_snapshots(transactions, FIRST_SNAPSHOT, LAST_SNAPSHOT)
 
 
@@ -107,3 +108,7 @@ def prepared_workspace(spark: SparkSession, data_dir: str, *targets: str) -> str
             validation_end=CUTOFFS.validation_end,
         )
     return workspace
+
+
+def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.clean_transactions(raw_ledger(spark, data_dir))

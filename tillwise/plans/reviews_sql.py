@@ -1,5 +1,9 @@
 """DuckDB SQL for the results of `tillwise.plans.reviews`."""
 
+from tillwise.plans.marketing_sql import histogram_sql
+
+RATING_HISTOGRAM = histogram_sql("SELECT DISTINCT review_id, rating AS x FROM reviews", 10)
+
 KEYWORD_LABELS = """
 SELECT review_id,
        CASE WHEN failed THEN 'Error'

@@ -39,6 +39,12 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(*columns).distinct()
 
 
+def request_status_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which applications send requests that break the feature contract, how, and how often."""
+    checked = scoring.validate_requests(load_table(spark, data_dir, "score_requests"), FEATURES)
+    return scoring.rejection_summary(checked, ["caller"])
+
+
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all valid requests, answered from the request log as a stream."""
     requests = table_path(data_dir, "score_requests")

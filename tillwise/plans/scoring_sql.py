@@ -22,7 +22,8 @@ QUALIFY rank <= ceil(count(*) OVER () / 10)
 
 _CHECKED_REQUESTS = f"""
 WITH documents AS (
-    SELECT DISTINCT request_id, IF(json_valid(body), body, 'null')::JSON AS doc FROM score_requests),
+    SELECT DISTINCT request_id, caller, IF(json_valid(body), body, 'null')::JSON AS doc
+    FROM score_requests),
 named AS (
     SELECT *, [{each_feature("'{f}'")}] AS expected, json_keys(doc, '$.features') AS found,
            list_sort([name FOR name IN expected IF NOT list_contains(found, name)]) AS missing,
@@ -48,6 +49,12 @@ SELECT request_id, status,
 FROM ({_CHECKED_REQUESTS})
 """
 
+REQUEST_STATUS_BY_CALLER = f"""
+SELECT caller, status, count(*) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY caller) AS share
+FROM ({_CHECKED_REQUESTS}) GROUP BY caller, status
+"""
+
 SCORED_REQUESTS = f"""
 SELECT request_id, doc ->> '$.customer_id' AS customer_id, {_CHURN_SCORE},
        'model_v1' AS model_version

@@ -9,15 +9,16 @@ from tillwise.configs import load_config
 from tillwise.jobs import training
 from tillwise.jobs.datasets import read_dataset
 from tillwise.jobs.scoring import register_model
+from tillwise.models.contract import FeatureContract
 from tillwise.models.model import TrainingSet
 from tillwise.models.registry import Registry
 from tillwise.models.settings import ModelSettings
 from tillwise.operators.skew import attach
 from tillwise.operators.snapshots import KEYS, STANDARD
-from tillwise.plans.retail import prepared_workspace
+from tillwise.plans import retail
 from tillwise.session import concurrently
 from tillwise.sources.outputs import Version
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table, stack
 
 CHURN_MODELS = {"logistic": "churn_logistic", "boosted": "churn_boosted_leaves"}
@@ -45,14 +46,14 @@ def train_propensity_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_churn_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty boosted-tree settings for churn, ranked by cross-validated ROC-AUC."""
-    workspace = prepared_workspace(spark, data_dir, "churn")
+    workspace = retail.prepared_workspace(spark, data_dir, "churn")
     trials = training.tune_classifier(spark, "churn_boosted_tuned", workspace).read("trials")
     return trials.withColumnsRenamed({"fold_scores": "fold_auc", "mean_score": "mean_auc"})
 
 
 def evaluate_routed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the logistic model for new customers and of the trees for established ones."""
-    workspace = prepared_workspace(spark, data_dir, "churn")
+    workspace = retail.prepared_workspace(spark, data_dir, "churn")
     concurrently(
         spark, [partial(training.train_classifier, spark, c, workspace) for c in CHURN_MODELS.values()]
     )
@@ -61,13 +62,13 @@ def evaluate_routed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model family against the baseline for both targets, with each winner's test result."""
-    workspace = prepared_workspace(spark, data_dir, *training.TARGETS)
+    workspace = retail.prepared_workspace(spark, data_dir, *training.TARGETS)
     return training.compare_families(spark, workspace).read("comparison")
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the logistic and the boosted churn model rely on, ranked."""
-    dataset = read_dataset(spark, f"{prepared_workspace(spark, data_dir, 'churn')}/datasets/churn")
+    dataset = read_dataset(spark, f"{retail.prepared_workspace(spark, data_dir, 'churn')}/datasets/churn")
     rows = TrainingSet(dataset.split("train"), dataset.contract)
 
     def importance(name: str, config: str) -> DataFrame:
@@ -83,7 +84,7 @@ def boosted_churn_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     `base_value` plus a prediction's contributions is the log-odds of its `probability`. Every row
     also carries its feature's `mean_abs_contribution` and `rank` over the whole test set.
     """
-    workspace = prepared_workspace(spark, data_dir, "churn")
+    workspace = retail.prepared_workspace(spark, data_dir, "churn")
     training.train_classifier(spark, CHURN_MODELS["boosted"], workspace)
     explained = training.explain_predictions(spark, CHURN_MODELS["boosted"], workspace)
     contributions = explained.read("contributions").unpivot(
@@ -92,6 +93,16 @@ def boosted_churn_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(contributions, explained.read("importance"), ["feature"])
 
 
+def ledger_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's churn risk of every ledger customer, from a logistic model of all labelled snapshots."""
+    contract = FeatureContract(retail.TARGETS["churn"], STANDARD.features)
+    settings = ModelSettings.from_config(load_config(spark, CHURN_MODELS["logistic"])["model"])
+    snapshots = materialize(retail.monthly_snapshots(spark, data_dir))
+    model = TrainingSet(snapshots, contract, impute=False).fit(settings)
+    scored = model.predict(retail.customer_features_as_of(spark, data_dir), "churn_score")
+    return scored.select("customer_id", "churn_score")
+
+
 def train_revenue_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's next 180 days of revenue, predicted by ridge regression."""
     return _revenue_run(spark, data_dir, "revenue_ridge").read("predictions")
@@ -116,7 +127,7 @@ def register_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, target: str, family: str) -> DataFrame:
-    workspace = prepared_workspace(spark, data_dir, target)
+    workspace = retail.prepared_workspace(spark, data_dir, target)
     return training.train_classifier(spark, f"{target}_{family}", workspace).read("predictions")
 
 

@@ -54,6 +54,8 @@ class Location:
         return path
 
     def read_text(self) -> str:
+        if not self.exists():
+            raise FileNotFoundError(self._path.toString())
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

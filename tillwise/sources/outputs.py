@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import quoted
+from tillwise.session import concurrently
 from tillwise.sources.delimited import read_csv_table, write_csv_table
 from tillwise.sources.files import Location
 
@@ -53,6 +55,10 @@ class Version:
         self.tables[name] = {"format": format, "schema": df.schema.jsonValue()}
         return self.read(name)
 
+    def write_all(self, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:
+        """Store independent tables side by side."""
+        concurrently(self.spark, [partial(self.write, name, df, format) for name, df in tables.items()])
+
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise FileNotFoundError(f"{self.path} holds {sorted(self.tables)}, not {name!r}")

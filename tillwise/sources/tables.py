@@ -18,6 +18,8 @@ from tillwise.sources.schemas import SCHEMAS
 Source = DataFrame | str
 
 CATALOG_PREFIX = "table:"
+# A backlog is worked off in batches of bounded size, each of which is committed on its own.
+FILES_PER_BATCH = 1_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,14 +71,12 @@ def read_result(
 
 
 def read_arrivals(
-    spark: SparkSession, source: Source, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that arrive at a path. A streaming DataFrame passes through."""
     if isinstance(source, DataFrame):
         return source
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, source).is_file():
         # The file source takes folders and patterns only, so name the one file by a pattern.
         source = f"{source[:-1]}[{source[-1]}]"

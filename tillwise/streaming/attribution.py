@@ -7,7 +7,7 @@ from tillwise.operators.attribution import removal_effects
 from tillwise.operators.journeys import transition_counts
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import Source, read_arrivals
+from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import keep_current
 
 MONTH = "month_start"
@@ -18,7 +18,7 @@ def stream_attribution(
     journeys: Source,
     output: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Keep each month's removal effects current.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.models.registry import Registry
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import Source, read_arrivals
+from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import run_stream
 
 
@@ -16,7 +16,7 @@ def stream_scores(
     registry: str,
     version: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each request exactly once, with a score or with the reason for its rejection.
 

@@ -10,7 +10,7 @@ from tillwise.operators import sessions
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Source, read_arrivals
+from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import run_stream
 
 
@@ -20,7 +20,7 @@ def stream_sessions(
     output: str,
     timeout_minutes: int = 30,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Keep a table of all sessions, open ones included, despite late and re-sent events.
 
@@ -31,7 +31,7 @@ def stream_sessions(
     arriving = read_arrivals(spark, events, SCHEMAS["web_events"], files_per_batch)
     fresh = sessions.identified_events(arriving).dropDuplicates(["event_id"])
     schema = sessions.activity_spans(fresh, timeout).schema
-    table = KeyedTable(spark, output, sessions.SESSION_KEYS, schema)
+    table = KeyedTable(spark, output, sessions.SESSION_KEYS, schema, cluster_by="session_end")
 
     def merge(new_events: DataFrame, batch: int) -> None:
         # A replayed batch is read all the same, because that is what commits its event ids.
@@ -44,6 +44,7 @@ def stream_sessions(
         )
         touched = (
             table.read()
+            .where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
             .join(reach, "visitor_id")
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")

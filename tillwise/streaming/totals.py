@@ -9,7 +9,7 @@ from tillwise.operators.latency import BUDGET_MS, hourly_latency_budget
 from tillwise.operators.ledger import clean_transactions, lifetime_facts
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import Source, read_arrivals
+from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import keep_current
 
 
@@ -18,7 +18,7 @@ def stream_customer_lifetimes(
     ledger: Source,
     output: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Keep each customer's first and last activity, line counts and revenue current."""
     lines = read_arrivals(spark, ledger, SCHEMAS["invoice_lines"], files_per_batch)
@@ -31,7 +31,7 @@ def stream_channel_conversions(
     clicks: Source,
     output: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Keep clicks, conversions and revenue per channel and day current."""
     log = read_arrivals(spark, clicks, SCHEMAS["ad_clicks"], files_per_batch)
@@ -45,7 +45,7 @@ def stream_latency_budget(
     output: str,
     budget_ms: float = BUDGET_MS,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Watch for hours whose 99th-percentile latency breaks the budget."""
     log = read_arrivals(spark, requests, SCHEMAS["score_requests"], files_per_batch)
