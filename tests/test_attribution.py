@@ -149,8 +149,8 @@ def test_the_report_job_writes_counts_without_identifiers(spark, table, folder):
     assert version.facts["observed_conversion_probability"] == pytest.approx(rate)
     assert version.facts["posterior_conversion_probability"] == pytest.approx(rate, abs=0.02)
     report = version.read("attribution").collect()
-    shifts = [(row.channel, row.post_median - row.last_touch) for row in report]
-    assert_rows(version.read("credit_shift"), shifts)
+    shifts = [(*row, row.post_median - row.last_touch) for row in report]
+    assert_rows(version.read("report"), shifts)
 
 
 def test_share_densities_integrate_to_one_around_the_posterior_mean(spark, table, folder):

@@ -26,10 +26,11 @@ def test_csv_round_trip_keeps_awkward_text_and_microseconds(spark, table, folder
 
 
 def test_csv_columns_are_matched_by_header_and_typed(spark, folder):
-    Path(folder, "in.csv").write_bytes(b"\xef\xbb\xbfx,id,note\r\nNaN,9007199254740993.0,kept\r\n1.5,,\r\n")
+    text = "\ufeffx,id,note\r\nNaN,9007199254740993.0,kept\r\n1.5,,\r\n,1.0E7,\r\n"
+    Path(folder, "in.csv").write_bytes(text.encode())
     rows = read_source(spark, f"{folder}/in.csv", "id bigint, x double, unused int", ["id"])
     assert rows.dtypes == [("x", "double"), ("id", "bigint"), ("note", "string")]
-    assert_rows(rows, [(None, 9007199254740993, "kept"), (1.5, None, None)])
+    assert_rows(rows, [(None, 9007199254740993, "kept"), (1.5, None, None), (None, 10**7, None)])
     with pytest.raises(DataError, match="absent: a, b"):
         read_source(spark, f"{folder}/in.csv", required=["a", "id", "b"])
 
@@ -76,11 +77,12 @@ def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, table, fo
         output.open("v3")
 
 
-def test_keyed_table_follows_a_dictionary_through_upserts_and_compaction(spark, table, folder):
+@pytest.mark.parametrize(("first_keys", "layers"), [(4, 3), (30_000, 2)])
+def test_keyed_table_follows_a_dictionary_through_upserts(spark, table, folder, first_keys, layers):
     schema = "k int, v string"
     expected = {}
     assert_rows(KeyedTable(spark, folder, ["k"], schema).read(), [])
-    steps = [([1, 2, 3], []), ([2, 4], [2, 3]), ([3], [1]), ([], [4]), ([1, 4], []), ([5], [9])]
+    steps = [(range(first_keys), []), ([2, 4], [2, 3]), ([3], [1]), ([], [4]), ([1, 4], []), ([5], [9])]
     for step, (written, replaced) in enumerate(steps):
         rows = {key: f"step {step}" for key in written}
         stored = KeyedTable(spark, folder, ["k"], schema, max_layers=3, cluster_by="v")
@@ -89,6 +91,9 @@ def test_keyed_table_follows_a_dictionary_through_upserts_and_compaction(spark,
         reopened = KeyedTable.open(spark, folder)
         assert_rows(reopened.read(), expected.items())
         assert reopened.facts == {"step": step}
+    in_use = Output(spark, folder).open().facts["layers"]
+    assert len(in_use) == layers
+    assert (in_use[0] == "v1") == (first_keys > 4), "only a small base should have been rewritten"
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):

@@ -12,7 +12,6 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillwise.errors import DataError
 from tillwise.jobs import (
     attribution,
     datasets,
@@ -108,7 +107,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         result = options.pop("job")(SparkSession.getActiveSession() or build_session(), **options)
-    except (DataError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"tillwise: {error}", file=sys.stderr)
         return 1
     if isinstance(result, Version | KeyedTable):

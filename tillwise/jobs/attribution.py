@@ -4,12 +4,12 @@ import secrets
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import attribution, behavior, privacy
 from tillwise.operators.attribution import Posterior
-from tillwise.operators.journeys import CONV, START, transition_counts
+from tillwise.operators.journeys import journey_totals, transition_counts
 from tillwise.operators.sessions import session_events
 from tillwise.session import concurrently
 from tillwise.sources.outputs import Output, Version
@@ -34,14 +34,14 @@ def attribute_journeys(
     with Output(spark, output).publish() as version:
 
         def write_report() -> None:
-            report = version.write("attribution", attribution.attribution_report(edges, sample), "csv")
-            shift = F.expr("post_median - last_touch AS median_minus_last_touch")
-            version.write("credit_shift", report.select("channel", shift), "csv")
+            credit = version.write("attribution", attribution.attribution_report(edges, sample))
+            shift = F.expr("post_median - last_touch")
+            version.write("report", credit.withColumn("median_minus_last_touch", shift), "csv")
 
         (started, converted), (posterior_mean,), *_ = concurrently(
             spark,
             [
-                partial(_journey_totals, edges),
+                journey_totals(edges).first,
                 sample.agg(F.avg("p_conversion")).first,
                 write_report,
                 partial(version.write, "transition_counts", edges, "csv"),
@@ -105,10 +105,3 @@ def attribute_privately(
         version.write("removal_effects", effects.withColumnRenamed("channel", "state"), "csv")
         version.facts.update(epsilons=list(epsilons), min_count=min_count)
     return version
-
-
-def _journey_totals(edges: DataFrame) -> tuple[int, int]:
-    """The numbers of journeys and of conversions behind the counts."""
-    return edges.selectExpr(
-        f"coalesce(sum(IF(src = '{START}', n, 0)), 0)", f"coalesce(sum(IF(dst = '{CONV}', n, 0)), 0)"
-    ).first()

@@ -104,7 +104,7 @@ def refresh_snapshots(
     history = stack([arrived, *(deliveries.open(name).read("lines") for name in loads.values())])
 
     previous_end = table.facts.get("last_day") and date.fromisoformat(table.facts["last_day"])
-    last_day = max(filter(None, [previous_end, snapshots.ledger_span(arrived)[1]]), default=None)
+    last_day = max(filter(None, [previous_end, snapshots.ledger_end(arrived)]), default=None)
     stored_dates = list(map(date.fromisoformat, table.facts.get("dates", [])))
     new_dates = set(snapshots.snapshot_calendar(start, end, last_day).dates) - set(stored_dates)
 

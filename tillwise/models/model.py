@@ -17,7 +17,7 @@ from tillwise.models.contract import FeatureContract
 from tillwise.models.preprocessing import Numeric, Preprocessor
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import Tree
-from tillwise.session import concurrently, rows_per_task
+from tillwise.session import concurrently
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import checkpoint_root
 from tillwise.sources.tables import literal_table, require_columns
@@ -112,8 +112,7 @@ class TrainingSet:
         if contract.is_binary and not_binary:
             raise DataError(f"{contract.target} is neither 0 nor 1 in {not_binary} rows")
 
-        # Fitting takes many short passes, so partitions are sized by rows rather than by cores.
-        # Their content and order depend on the rows alone, which makes seeded fits repeatable.
+        # Partitions and their order depend on the rows alone, which makes seeded fits repeatable.
         checkpoint_root(spark)
         self._examples = (
             train.select(
@@ -121,7 +120,7 @@ class TrainingSet:
                 label.alias("label"),
                 F.xxhash64(*contract.identifier_columns).alias("position"),
             )
-            .repartition(math.ceil(self.rows / rows_per_task(spark)), "position")
+            .repartition(_fitting_partitions(self.rows), "position")
             .sortWithinPartitions("position")
             .select(array_to_vector(F.col("inputs")).alias("_features"), "label")
             .checkpoint()
@@ -156,3 +155,8 @@ class TrainingSet:
 def fit_model(train: DataFrame, contract: FeatureContract, settings: ModelSettings) -> Model:
     """Fit preprocessing and estimator on the rows that have a target."""
     return TrainingSet(train, contract).fit(settings)
+
+
+def _fitting_partitions(rows: int) -> int:
+    """Fitting takes hundreds of short passes, so partitions grow in size as well as in number."""
+    return math.ceil(max(math.sqrt(rows / 10_000), rows / 2_000_000))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_present
@@ -49,7 +49,7 @@ class RegisteredModel:
             .drop(*features, "feature_values")
         )
 
-    def _is_complete(self):
+    def _is_complete(self) -> Column:
         preprocessor = self.model.preprocessor
         is_complete = all_present(feature.name for feature in preprocessor.numeric)
         for feature in preprocessor.categorical:

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.functions.columns import formulas
+from tillwise.functions.columns import constant_array, formulas
 from tillwise.functions.randomness import shuffle_key
-from tillwise.operators.journeys import CONV, NULL, START, channel_traffic, transition_counts
+from tillwise.operators.journeys import CONV, NULL, START, channel_traffic, journey_totals, transition_counts
 from tillwise.operators.ordering import with_rank
 from tillwise.session import rows_per_task
 from tillwise.sources.scratch import materialize
@@ -43,17 +44,20 @@ class Posterior:
     prior: float = 1.0
     seed: int = 42
 
+    @property
+    def block_starts(self) -> range:
+        return range(0, self.draws, _DRAWS_PER_TASK)
+
 
 def removal_effects(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per channel, under the observed frequencies: `p_conversion`, `p_without`, effect and share."""
 
     def solve(graph: pa.Table) -> dict:
         channels, counts = _count_matrix(graph)
-        leaving = counts.sum(axis=1, keepdims=True)
-        converting, through = _absorb(counts / np.where(leaving > 0, leaving, 1.0))
+        converting, through = _absorb(counts)
         return {
             "channel": channels,
-            "touches": np.rint(leaving[1:, 0]),
+            "touches": np.rint(counts[1:].sum(axis=1)),
             "p_conversion": np.full(len(channels), converting),
             "p_through": through,
         }
@@ -79,8 +83,7 @@ def conversion_probability(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     def solve(graph: pa.Table) -> dict:
         _, counts = _count_matrix(graph)
-        leaving = counts.sum(axis=1, keepdims=True)
-        converting, _ = _absorb(counts / np.where(leaving > 0, leaving, 1.0))
+        converting, _ = _absorb(counts)
         return {"p_conversion": [float(converting)]}
 
     return _per_graph(edges, by, solve, "p_conversion double")
@@ -216,13 +219,9 @@ def interval_by_volume(
         for size, name in zip(sizes, names)
     )
     edges = materialize(stack([whole_table, *beginnings]))
-    totals = edges.groupBy("volume").agg(
-        F.expr(f"sum(IF(src = '{START}', n, 0)) AS journeys"),
-        F.expr(f"sum(IF(dst = '{CONV}', n, 0)) AS conversions"),
-    )
     return (
         share_intervals(posterior_draws(edges, posterior, ["volume"]), ["volume"])
-        .join(totals, "volume")
+        .join(journey_totals(edges, ["volume"]), "volume")
         .selectExpr(
             "volume",
             "channel",
@@ -236,12 +235,12 @@ def interval_by_volume(
     )
 
 
-def _sorted_draws(measure: str):
+def _sorted_draws(measure: str) -> Column:
     """Aggregate: one channel's draws in order. The array is as long as the number of draws."""
     return F.sort_array(F.collect_list(measure)).alias(measure)
 
 
-def _percentile(values: str, percent: int):
+def _percentile(values: str, percent: int) -> Column:
     position = f"(size({values}) - 1) * {percent} / 100D"
     below, above = f"{values}[int(floor({position}))]", f"{values}[int(ceil({position}))]"
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
@@ -252,27 +251,28 @@ def _per_graph(
     by: Sequence[str],
     solve: Callable[[pa.Table], dict],
     schema: str,
-    posterior: Posterior = Posterior(draws=1),
+    posterior: Posterior | None = None,
 ) -> DataFrame:
-    """Run `solve` on each group's edges, once for every block of draws."""
-    by = list(by)
-    result = StructType([edges.schema[key] for key in by] + StructType.fromDDL(schema).fields)
-    whole_numbers = {"int": pa.int32(), "bigint": pa.int64()}
-    types = {"string": pa.string(), "double": pa.float64()} | whole_numbers
-    declared = {field.name: types.get(field.dataType.simpleString()) for field in result}
+    """Run `solve` on each group's edges; with a posterior, once for every block of its draws."""
+    solved = StructType.fromDDL(schema)
+    arrow_types = to_arrow_schema(solved)
 
     def run(graph: pa.Table) -> pa.Table:
-        solved = {name: pa.array(values).cast(declared[name]) for name, values in solve(graph).items()}
-        first_row = np.zeros(len(next(iter(solved.values()))), np.int64)
-        return pa.table({key: graph[key].take(first_row) for key in by} | solved)
-
-    blocks = F.expr(f"explode(sequence(0, {posterior.draws - 1}, {_DRAWS_PER_TASK})) AS first_draw")
-    return (
-        edges.select(*by, "src", "dst", F.col("n").cast("double"), blocks)
-        .withColumn("seed", shuffle_key(posterior.seed, "first_draw", *by))
-        .groupBy(*by, "first_draw")
-        .applyInArrow(run, result.toNullable())
-    )
+        rows = pa.table(solve(graph)).cast(arrow_types)
+        keys = [graph[key].take(np.zeros(len(rows), np.int64)) for key in by]
+        return pa.table(keys + rows.columns, [*by, *rows.column_names])
+
+    graphs, tasks = edges.select(*by, "src", "dst", F.col("n").cast("double")), list(by)
+    if posterior:
+        tasks.append("first_draw")
+        # Few bytes stand for much work here, so Spark must not merge these partitions by size.
+        graphs = (
+            graphs.withColumn("first_draw", F.explode(constant_array(posterior.block_starts, "int")))
+            .withColumn("seed", shuffle_key(posterior.seed, *tasks))
+            .repartition(edges.sparkSession.sparkContext.defaultParallelism, *tasks)
+        )
+    result = StructType([edges.schema[key] for key in by] + solved.fields).toNullable()
+    return graphs.groupBy(*tasks).applyInArrow(run, result)
 
 
 def _count_matrix(graph: pa.Table) -> tuple[list[str], np.ndarray]:
@@ -286,13 +286,14 @@ def _count_matrix(graph: pa.Table) -> tuple[list[str], np.ndarray]:
     return channels, counts
 
 
-def _absorb(chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _absorb(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chance of converting, and per channel that of converting after having entered it.
 
     The second is the chance of ever reaching the channel times that of converting from there. Both
     follow from the fundamental matrix, so one inversion replaces a solve per removed channel.
     """
-    states = chains.shape[-2]
+    leaving = weights.sum(axis=-1, keepdims=True)
+    chains, states = weights / np.where(leaving > 0, leaving, 1.0), weights.shape[-2]
     visits = np.linalg.inv(np.eye(states) - chains[..., :states])
     converts_from = np.einsum("...ij,...j->...i", visits, chains[..., states])
     reaches = visits[..., 0, :] / np.diagonal(visits, axis1=-2, axis2=-1)
@@ -311,8 +312,7 @@ def _draw_block(
         size = max(1, _MATRIX_CELLS_IN_MEMORY // counts.size)
         for done in range(0, len(numbers), size):
             shape = (min(size, len(numbers) - done), *counts.shape)
-            weights = generator.standard_gamma(counts + posterior.prior, shape)
-            yield _absorb(weights / weights.sum(axis=-1, keepdims=True))
+            yield _absorb(generator.standard_gamma(counts + posterior.prior, shape))
 
     converting, through = map(np.concatenate, zip(*batches()))
     return numbers, converting, np.clip(through / converting[:, None], 0.0, 1.0)

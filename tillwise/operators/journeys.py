@@ -37,6 +37,14 @@ def transition_counts(journeys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def journey_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The numbers of `journeys` and of `conversions` behind the counts."""
+    return edges.groupBy(*by).agg(
+        F.expr(f"coalesce(sum(IF(src = '{START}', n, 0)), 0) AS journeys"),
+        F.expr(f"coalesce(sum(IF(dst = '{CONV}', n, 0)), 0) AS conversions"),
+    )
+
+
 def transition_probabilities(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `probability`: an edge's share of all moves that leave its source."""
     leaving = F.sum("n").over(Window.partitionBy(*by, "src"))

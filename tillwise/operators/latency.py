@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import all_present
 from tillwise.functions.times import hour_start
 from tillwise.operators.ordering import Quantile, exact_quantiles
+from tillwise.sources.tables import stack
 
 PERCENTILES = (50, 95, 99)
 BUDGET_MS = 50.0
@@ -41,15 +42,11 @@ def approximate_daily_latency(requests: DataFrame, accuracy: int = 10_000) -> Da
         F.max("latency_ms").alias("max_ms"),
     ]
     timed = _timed(requests, F.expr("date(requested_at) AS day"))
-    return (
-        timed.rollup("day")
-        .agg(*measures)
-        .selectExpr(
-            "coalesce(string(day), 'all') AS period",
-            "n",
-            *(f"percentiles[{i}] AS p{p}_ms" for i, p in enumerate(PERCENTILES)),
-            "max_ms",
-        )
+    return stack([timed.groupBy("day").agg(*measures), timed.agg(*measures)]).selectExpr(
+        "coalesce(string(day), 'all') AS period",
+        "n",
+        *(f"percentiles[{i}] AS p{p}_ms" for i, p in enumerate(PERCENTILES)),
+        "max_ms",
     )
 
 

@@ -79,16 +79,25 @@ class ScoreLevels:
             *self.by, "tn", "fp", "fn", "tp", *rates, "roc_auc", "pr_auc"
         )
 
-    def curves(self) -> DataFrame:
-        """Every point of the ROC and precision-recall curves, from point 0 that flags nothing."""
-        level = """struct(
-            point, score AS threshold, tp, fp, try_divide(fp, neg_total) AS false_positive_rate,
-            try_divide(tp, pos_total) AS recall, tp / (tp + fp) AS precision)"""
-        origin = """struct(
-            0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp, 0D AS false_positive_rate,
-            0D AS recall, 1D AS precision)"""
-        points = F.expr(f"IF(point = 1, array({origin}, {level}), array({level}))")
-        return self._levels.select(*self.by, F.inline(points))
+    def curves(self, groups: DataFrame | None = None) -> DataFrame:
+        """Every point of the ROC and precision-recall curves, from point 0 that flags nothing.
+
+        `groups` lists all groups, if those without rows should have their point 0 as well.
+        """
+        groups = self._levels.where("point = 1") if groups is None else groups
+        points = formulas(
+            point="point",
+            threshold="score",
+            tp="tp",
+            fp="fp",
+            false_positive_rate="try_divide(fp, neg_total)",
+            recall="try_divide(tp, pos_total)",
+            precision="tp / (tp + fp)",
+        )
+        origin = dict.fromkeys(points, 0) | {"threshold": None, "precision": 1}
+        return self._levels.select(*self.by, *(points[name].alias(name) for name in points)).unionByName(
+            groups.select(*self.by, *(F.lit(origin[name]).alias(name) for name in points))
+        )
 
     def calibration_table(self, bins: int = 10) -> DataFrame:
         """Mean score against the actual rate in quantile bins. Equal scores share the lower bin."""
@@ -142,12 +151,18 @@ class ThresholdGrid:
 
 
 def threshold_sweep(
-    scored: DataFrame, grid: ThresholdGrid = ThresholdGrid(), by: Sequence[str] = ()
+    scored: DataFrame,
+    grid: ThresholdGrid = ThresholdGrid(),
+    by: Sequence[str] = (),
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Confusion counts and F1 at every threshold, from one pass over the rows.
 
-    `is_best` marks the highest F1 of a group, and the lowest threshold on a tie.
+    `is_best` marks the highest F1 of a group, and the lowest threshold on a tie. Any `groups` that are
+    listed get their rows even if nothing was scored for them.
     """
+    if groups is not None:
+        scored = scored.unionByName(groups, allowMissingColumns=True)
     values = grid.values()
     thresholds = constant_array(values, "double")
     nearest = F.expr(

@@ -73,10 +73,9 @@ class Calendar:
             raise DataError(f"The ledger has no line before the snapshot date {self.dates[0]}")
 
 
-def ledger_span(transactions: DataFrame) -> tuple[date | None, date | None]:
-    """The first and last day with a line."""
-    span = transactions.selectExpr("date(min(invoice_date))", "date(max(invoice_date))")
-    return tuple(span.first())
+def ledger_end(transactions: DataFrame) -> date | None:
+    """The last day with a line."""
+    return transactions.selectExpr("date(max(invoice_date))").first()[0]
 
 
 def snapshot_calendar(
@@ -119,9 +118,7 @@ def monthly_snapshots(
     transactions: DataFrame, start: date, end: date, horizons: Horizons = STANDARD
 ) -> DataFrame:
     """Snapshots for every month start from `start` through `end` whose labels are complete."""
-    first_day, last_day = ledger_span(transactions)
-    calendar = snapshot_calendar(start, end, last_day, horizons)
-    calendar.require_history(first_day)
+    calendar = snapshot_calendar(start, end, ledger_end(transactions), horizons)
     return build_snapshots(transactions, calendar.dates, horizons)
 
 

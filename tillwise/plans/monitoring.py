@@ -10,7 +10,7 @@ from tillwise.jobs.scoring import CUSTOMER_EXTRACT
 from tillwise.operators import metrics, monitoring
 from tillwise.plans.customers import FEATURES, IN_SERVICE_FROM, KEYS, LABEL, customer_months
 from tillwise.sources.scratch import scratch_path
-from tillwise.sources.tables import load_table
+from tillwise.sources.tables import literal_table, load_table
 
 MODELS = {"live": "live_score", "shadow": "shadow_score"}
 TENURE_CUTOFFS = (0, 30, 60, 90, 120, 180, 365)
@@ -23,14 +23,15 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 at every decision threshold from 5% to 95%, the best one marked."""
-    return metrics.threshold_sweep(_scored(spark, data_dir), by=["model"]).selectExpr(
+    sweep = metrics.threshold_sweep(_scored(spark, data_dir), by=["model"], groups=_models(spark))
+    return sweep.selectExpr(
         "model", "int(rint(threshold * 100)) AS threshold_pct", "tp", "fp", "fn", "f1", "is_best"
     )
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of both models' ROC and precision-recall curves."""
-    return metrics.ScoreLevels(_scored(spark, data_dir), ["model"]).curves()
+    return metrics.ScoreLevels(_scored(spark, data_dir), ["model"]).curves(_models(spark))
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,10 @@ def retraining_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_model(spark, table, scratch_path(spark), IN_SERVICE_FROM).read()
 
 
+def _models(spark: SparkSession) -> DataFrame:
+    return literal_table(spark, zip(MODELS), "model string")
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = customer_months(spark, data_dir, LABEL, *MODELS.values())
     return metrics.labelled_scores(rows, MODELS, LABEL, KEYS)

@@ -57,7 +57,7 @@ def retail_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months up to the ledger's end have complete labels, with their sizes and label rates."""
     transactions = _transactions(spark, data_dir)
-    _, last_day = snapshots.ledger_span(transactions)
+    last_day = snapshots.ledger_end(transactions)
     calendar = snapshots.snapshot_calendar(date(2010, 2, 15), date(2011, 12, 1), last_day)
     return snapshots.snapshot_summary(snapshots.build_snapshots(transactions, calendar.dates), calendar)
 

@@ -12,15 +12,16 @@ T = TypeVar("T")
 
 ROWS_PER_TASK = "spark.tillwise.rowsPerTask"
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,12 +31,15 @@ DEFAULTS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session with the recommended defaults. Any other session works as well."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the SQL defaults that the cluster leaves unset. Any other works as well."""
+    builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -70,13 +70,14 @@ class Version:
         return stored.selectExpr(*map(quoted, schema.names))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Output:
     """A folder of versions."""
 
     spark: SparkSession
     root: str
     prefix: str = "v"
+    _last_claimed: int = field(default=0, init=False)
 
     def versions(self) -> Iterator[Version]:
         """Complete versions, newest first."""
@@ -97,9 +98,10 @@ class Output:
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Start the next version. It becomes visible when the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        number = (self._last_claimed or max(self._numbers(), default=0)) + 1
         while not Location(self.spark, f"{self.root}/{self.prefix}{number}/_started").claim():
             number += 1
+        self._last_claimed = number
         version = Version(self.spark, f"{self.root}/{self.prefix}{number}")
         yield version
         version.file(MANIFEST).write_json({"facts": version.facts, "tables": version.tables})

@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
@@ -114,6 +115,7 @@ def _convert(column: Column, actual: DataType, declared: DataType) -> Column:
     if isinstance(declared, DoubleType):
         return nan_to_null(column)
     if isinstance(declared, IntegralType) and isinstance(actual, StringType):
-        # Spreadsheets export whole numbers as 123.0; a decimal keeps every digit of a long id.
-        column = column.cast("decimal(38, 9)")
+        # Spreadsheets export whole numbers as 123.0 or 1.23E2. A double would lose digits of long ids.
+        in_full = column.cast("decimal(38, 0)").cast("string")
+        column = F.when(F.upper(column).contains("E"), in_full).otherwise(F.substring_index(column, ".", 1))
     return column.cast(declared)
