@@ -111,6 +111,14 @@ def test_batch_scoring_names_absent_columns(spark, table, registry, folder):
         jobs.batch_score(spark, table("a double", []), f"{folder}/out", registry)
 
 
+def test_a_registered_model_explains_each_complete_row_once(spark, table, registry, folder):
+    rows = [(0.0, 1, JANUARY, 1.0, "x"), (2.0, 2, JANUARY, 3.0, None), (NAN, 3, JANUARY, 9.0, "x")]
+    customers = table(CUSTOMERS, rows + rows[:1])
+    version = jobs.explain_scores(spark, customers, f"{folder}/out", registry, by=["segment"])
+    assert_rows(version.read("contributions"), [(1, JANUARY, 0.0, -1.0, 2.0), (2, JANUARY, 0.0, 1.0, -2.0)])
+    assert_rows(version.read("importance").where("rank = 1"), [("x", "b", 2.0, 1), (None, "b", 2.0, 1)])
+
+
 def test_only_a_later_snapshot_replaces_a_current_score(spark, table, registry, folder):
     runs = [
         [(0.0, 1, FEBRUARY, 0.0, None), (0.0, 2, JANUARY, 0.0, None), (0.0, 3, JANUARY, 0.0, None)],

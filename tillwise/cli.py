@@ -50,6 +50,7 @@ JOBS = (
     scoring.register_model,
     scoring.register_run,
     scoring.batch_score,
+    scoring.explain_scores,
     scoring.update_current_scores,
     scoring.export_target_list,
     monitoring.evaluate_scores,

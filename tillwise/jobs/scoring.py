@@ -1,11 +1,13 @@
 """Publishing churn models and scoring the customer extract with them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_present
+from tillwise.models import explain
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
 from tillwise.models.registry import SCORE_PLACES, Registry
@@ -103,6 +105,30 @@ def batch_score(
     return result
 
 
+def explain_scores(
+    spark: SparkSession,
+    customers: Source,
+    output: str,
+    registry: str,
+    version: str | None = None,
+    by: Sequence[str] = (),
+) -> Version:
+    """Explain every score of a registered model, and rank its features for each group."""
+    registered = Registry(spark, registry).load(version)
+    model, keys = registered.model, CUSTOMER_EXTRACT.identifier_columns
+    columns = list(dict.fromkeys([*keys, *by, *model.features]))
+    rows, _ = registered.scorable(read_result(spark, customers, "features", model.schema, columns))
+    explained = materialize(explain.shapley_values(model, rows.select(*columns).distinct()))
+    tables = {
+        "contributions": explain.contribution_table(explained, model, keys),
+        "importance": explain.shapley_importance(explained, model, by),
+    }
+    with Output(spark, output).publish() as result:
+        result.write_all(tables)
+        result.facts["model_version"] = registered.version
+    return result
+
+
 def update_current_scores(
     spark: SparkSession,
     customers: Source,

@@ -167,7 +167,6 @@ def fit_logistic(examples: DataFrame, settings: ModelSettings, total_weight: flo
         regParam=settings.penalty / total_weight,
         standardization=False,
         maxIter=settings.max_iterations,
-        tol=1e-7,
     ).fit(examples)
     return Linear(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.operators.sessions import PURCHASE, VIEW
-from tillwise.operators.skew import attach
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import stack
 
 _MOVES_PER_PASS = 8
 _MAX_TRAPPED_ITEMS = 2_000
@@ -38,63 +38,89 @@ def item_conversion_probability(
     moves: DataFrame, tolerance: float = 1e-3, max_passes: int = 1_000
 ) -> DataFrame:
     """Per item: its `visits`, and the chance of eventually buying, within a relative `tolerance`."""
-    moves = materialize(moves)
-    ends = """inline(array(
-        struct(dst AS item_id, n AS visits, 0L AS loops, 0L AS bought),
-        struct(src AS item_id, 0L AS visits, IF(src = dst, n, 0) AS loops,
-            IF(dst IS NULL, n, 0) AS bought)))"""
-    items = materialize(
-        moves.selectExpr(ends)
-        .where("item_id IS NOT NULL")
-        .groupBy("item_id")
-        .agg(
-            F.expr("sum(visits) AS visits"),
-            F.expr("sum(visits - loops) AS exits"),
-            F.expr("sum(bought) AS bought"),
-        )
-    )
-    # A self-loop only delays the outcome, so it is left out and the other moves are scaled up. Each
-    # item gets one weightless edge to itself instead, which carries its direct purchases.
-    onward = attach(
-        moves.where("src <> dst"), items.selectExpr("item_id AS src", "exits"), ["src"]
-    ).selectExpr("src", "dst", "n / exits AS p", "0D AS direct")
-    own = items.selectExpr("item_id AS src", "item_id AS dst", "0D AS p", "bought / exits AS direct")
-    edges = materialize(onward.unionByName(own))
-
-    values = items.selectExpr("item_id", "0D AS converted", "1D AS pending")
-    before = Row(reached=0, pending=1.0)
+    edges = materialize(_edges(materialize(moves)))
+    values = edges.where("src = dst").selectExpr("src AS item_id", "0D AS converted", "1D AS pending")
+    # Items are set aside at half the tolerance, which leaves the other half to those that follow them.
+    is_final = f"pending <= {tolerance / 2}D * converted"
+    finished, before = [], Row(unreached=None, pending=1.0)
     for _ in range(max_passes):
         for _ in range(_MOVES_PER_PASS):
             values = _advance(edges, values)
         values = materialize(values)
         progress = values.selectExpr(
-            "count_if(converted > 0) AS reached",
+            "count_if(converted = 0 AND pending > 0) AS unreached",
             f"count_if(converted > 0 AND pending > {tolerance}D * converted) AS unsettled",
+            f"avg(int({is_final})) AS final_share",
             "max(pending) AS pending",
         ).first()
-        if progress.reached == before.reached and not progress.unsettled:
-            # The shoppers still under way are taken to convert at the rate of those who finished.
-            return items.join(values, "item_id").selectExpr(
-                "item_id",
-                "visits",
-                "IF(converted > 0, least(converted / (1 - pending), 1D), 0D) AS p_conversion",
-            )
+        if progress.unreached in (0, before.unreached):
+            # No further item has found a way to a purchase, so those without one have none.
+            values = values.withColumn("pending", F.expr("IF(converted = 0, 0D, pending)"))
+            if not progress.unsettled:
+                # The shoppers still under way are taken to convert at the rate of those who finished.
+                estimate = "least(converted / (1 - pending), 1D) AS p_conversion"
+                return stack([values, *finished]).selectExpr("item_id", "visits", estimate)
+        if progress.final_share > 0.5:
+            finished.append(values.where(is_final))
+            edges = materialize(_subgraph(edges, values, f"NOT {is_final}"))
+            values = values.where(f"NOT {is_final}")
         if progress.pending > before.pending / 2:
             values = materialize(_release_trapped(edges, values))
         before = progress
     raise RuntimeError(f"Item probabilities did not settle within {max_passes} passes")
 
 
+def _edges(moves: DataFrame) -> DataFrame:
+    """The moves between different items, plus a weightless edge from each item to itself.
+
+    That edge carries the item's `visits`, the purchases that directly followed it, and its `exits`.
+    These leave out repeated views, which only delay the outcome.
+    """
+    arrivals = moves.selectExpr("dst AS item", "n AS visits", "IF(src <=> dst, 0, n) AS exits")
+    purchases = moves.where("dst IS NULL").selectExpr("src AS item", "n AS bought")
+    items = (
+        stack([arrivals.where("item IS NOT NULL"), purchases])
+        .groupBy("item")
+        .agg(*(F.sum(total).alias(total) for total in ("visits", "exits", "bought")))
+        .selectExpr("item AS src", "item AS dst", "visits", "exits", "bought")
+    )
+    return stack([moves.where("src <> dst"), items]).fillna(0).withColumn("undecided", F.lit(0.0))
+
+
 def _with_targets(edges: DataFrame, values: DataFrame) -> DataFrame:
     # The null-safe key gives both sides a plain shuffle, so that best sellers can be split.
-    return edges.join(values, F.expr("dst <=> item_id"))
+    return edges.join(values.drop("visits"), F.expr("dst <=> item_id"))
 
 
 def _advance(edges: DataFrame, values: DataFrame) -> DataFrame:
     return (
         _with_targets(edges, values)
         .groupBy(F.expr("src AS item_id"))
-        .agg(F.expr("sum(direct + p * converted) AS converted"), F.expr("sum(p * pending) AS pending"))
+        .agg(
+            F.expr("sum(visits) AS visits"),
+            F.expr("sum(bought + n * converted) / sum(exits) AS converted"),
+            F.expr("sum(undecided + n * pending) / sum(exits) AS pending"),
+        )
+    )
+
+
+def _subgraph(edges: DataFrame, values: DataFrame, condition: str) -> DataFrame:
+    """The edges among the items that meet the condition.
+
+    A move to any other item ends there: it counts as `bought` or `undecided` by that item's values.
+    """
+    members = values.where(condition).selectExpr("item_id AS member")
+    leaving = edges.join(members, F.expr("src <=> member"), "left_semi")
+    return (
+        _with_targets(leaving, values.withColumn("inside", F.expr(condition)))
+        .groupBy("src", F.expr("IF(inside, dst, src) AS dst"))
+        .agg(
+            F.expr("sum(IF(inside, n, 0)) AS n"),
+            F.expr("sum(visits) AS visits"),
+            F.expr("sum(exits) AS exits"),
+            F.expr("sum(bought + IF(inside, 0, n * converted)) AS bought"),
+            F.expr("sum(undecided + IF(inside, 0, n * pending)) AS undecided"),
+        )
     )
 
 
@@ -105,31 +131,20 @@ def _release_trapped(edges: DataFrame, values: DataFrame) -> DataFrame:
     every few of its moves.
     """
 
-    def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        leaving = moves[~moves["inside"]].set_index("src")
-        inner = moves[moves["inside"]]
-        system = np.eye(len(leaving))
-        cells = leaving.index.get_indexer(inner["src"]), leaving.index.get_indexer(inner["target"])
-        system[cells] -= inner["p"].to_numpy()
-        known = leaving[["converted", "pending"]].to_numpy()
+    def solve(graph: pd.DataFrame) -> pd.DataFrame:
+        items = graph[graph["src"] == graph["dst"]].set_index("src")
+        system = np.diag(items["exits"].to_numpy(float))
+        cells = items.index.get_indexer(graph["src"]), items.index.get_indexer(graph["dst"])
+        system[cells] -= graph["n"].to_numpy()
         # The transpose is diagonally dominant by columns and so inverts without pivoting, which
         # keeps the probability of an item that cannot convert at exactly 0.
-        converted, pending = (np.linalg.inv(system.T).T @ known).T
-        return pd.DataFrame({"item_id": leaving.index, "converted": converted, "pending": pending})
-
-    slowest = values.orderBy(F.desc("pending"), "item_id").limit(_MAX_TRAPPED_ITEMS)
-    trapped = [row.item_id for row in slowest.select("item_id").collect()]
-    listed = ", ".join(f"{item}L" for item in trapped)
-    solved = (
-        _with_targets(edges.where(f"src IN ({listed})"), values)
-        .withColumn("inside", F.expr(f"dst <> src AND dst IN ({listed})"))
-        .groupBy("src", "inside", F.expr("IF(inside, dst, src) AS target"))
-        .agg(
-            F.expr("sum(p) AS p"),
-            F.expr("sum(direct + p * converted) AS converted"),
-            F.expr("sum(p * pending) AS pending"),
-        )
-        .groupBy()
-        .applyInPandas(solve, "item_id bigint, converted double, pending double")
-    )
-    return values.where(f"item_id NOT IN ({listed})").unionByName(solved)
+        converted, pending = (np.linalg.inv(system.T).T @ items[["bought", "undecided"]].to_numpy()).T
+        return pd.DataFrame({"item_id": items.index, "converted": converted, "pending": pending})
+
+    slowest = values.orderBy(F.desc("pending"), "item_id").select("item_id", "pending")
+    candidates = slowest.take(_MAX_TRAPPED_ITEMS)
+    trapped = (row.item_id for row in candidates if row.pending >= candidates[0].pending / 4)
+    is_trapped = f"item_id IN ({', '.join(map(str, trapped))})"
+    graph = _subgraph(edges, values, is_trapped).groupBy()
+    solved = graph.applyInPandas(solve, "item_id bigint, converted double, pending double")
+    return stack([values.where(f"NOT {is_trapped}"), solved])
