@@ -1,5 +1,8 @@
 """Each stream is fed shuffled files over several restarts, with its last batch replayed every time."""
 
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +21,15 @@ from tillwise.streaming.sessions import stream_sessions
 
 
 def feed(rows, stream, folder: str):
-    """Deliver the rows as four files in three runs, and return the last run's result."""
+    """Deliver the rows in three runs, as four ever older files, and return the last run's result."""
     arrivals = Path(folder, "arrivals")
     arrivals.mkdir()
     parts = np.array_split(np.random.default_rng(0).permutation(len(rows)), 4)
     for numbers in ([0, 1], [2], [3]):
         for number in numbers:
             pq.write_table(rows.take(parts[number]), arrivals / f"{number}.parquet")
+            written = time.time() - number * timedelta(days=30).total_seconds()
+            os.utime(arrivals / f"{number}.parquet", (written, written))
         forget_last_commit(folder)
         result = stream(str(arrivals), f"{folder}/out")
     return result

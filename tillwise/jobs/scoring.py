@@ -15,6 +15,7 @@ from tillwise.models.settings import ModelSettings
 from tillwise.operators.metrics import ScoreLevels
 from tillwise.operators.scoring import riskiest_customers
 from tillwise.operators.splits import stratified_holdout
+from tillwise.session import concurrently
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.schemas import SCHEMAS
@@ -99,8 +100,13 @@ def batch_score(
         F.lit(datetime.now(UTC)).alias("scored_at"),
     )
     with Output(spark, output).publish() as result:
-        result.write("scores", scores, "csv")
-        set_aside = result.write("set_aside", incomplete).count()
+        _, set_aside = concurrently(
+            spark,
+            [
+                lambda: result.write("scores", scores, "csv"),
+                lambda: result.write("set_aside", incomplete).count(),
+            ],
+        )
         result.facts.update(model_version=registered.version, set_aside=set_aside)
     return result
 

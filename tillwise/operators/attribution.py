@@ -28,6 +28,8 @@ from tillwise.sources.tables import stack
 
 # Smaller effects are numerical noise and count as 0.
 NEGLIGIBLE_EFFECT = 1e-12
+# A group with more channels is refused: its matrix would not fit into a task.
+MAX_CHANNELS = 10_000
 
 _DRAWS_PER_TASK = 1_000
 _MATRIX_CELLS_IN_MEMORY = 4_000_000
@@ -279,6 +281,8 @@ def _count_matrix(graph: pa.Table) -> tuple[list[str], np.ndarray]:
     """Rows are Start and the channels; columns are the same states, then Conv and Null."""
     sources, targets = graph["src"].to_pylist(), graph["dst"].to_pylist()
     channels = sorted({*sources, *targets} - {START, CONV, NULL})
+    if len(channels) > MAX_CHANNELS:
+        raise ValueError(f"{len(channels)} channels in one graph; at most {MAX_CHANNELS} can be solved")
     position = {state: i for i, state in enumerate([START, *channels, CONV, NULL])}
     counts = np.zeros((len(channels) + 1, len(position)))
     cells = [position[state] for state in sources], [position[state] for state in targets]

@@ -178,7 +178,7 @@ def experiment_readout(
 ) -> DataFrame:
     """Balance, detectable effect and adjusted effect in one row per group.
 
-    `significant` is judged at the 5% level, without a correction for reading many groups.
+    `significant` uses the 5% level, without a correction for reading many groups.
     """
     measures = {
         "n_test": "coalesce(max(n_test), 0)",

@@ -30,7 +30,9 @@ def with_ranges(stored: DataFrame, order: Sequence[Column | str], size: int) ->
     The boundaries come from a bounded number of probed keys and are fixed in the plan. They decide
     only how evenly work is spread, and a task that is run again assigns the same numbers.
     """
-    ranges = min(math.ceil(size / rows_per_task(stored.sparkSession)), MAX_RANGES)
+    limit = rows_per_task(stored.sparkSession)
+    # Ranges are hashed to tasks, and several small ones per task even out better than one large one.
+    ranges = min(math.ceil(size / max(limit // 8, min(limit, 1_000))), MAX_RANGES)
     ranged = stored.withColumn(RANGE, F.lit(0))
     if ranges <= 1:
         return ranged
@@ -79,6 +81,7 @@ def running_totals(
     rows = attach(ranged, offsets, piece)
     if needed:
         n = next(iter(amounts))
+        # The margin of 2 keeps both neighbours of a position that falls between two ranges.
         overlaps = (
             f"{n}_before - 2 <= {high}D * {n}_total AND {n}_before + {n}_within + 2 >= {low}D * {n}_total"
             for low, high in needed

@@ -94,8 +94,7 @@ def session_events(
         return attach(rows, categories.select("item_id", "category"), ["item_id"])
 
     def per_visitor(rows: DataFrame) -> DataFrame:
-        once = categorised(rows).repartition("visitor_id").distinct()
-        return _with_history(once, ["visitor_id"], timeout)
+        return _with_history(categorised(rows), ["visitor_id"], timeout)
 
     is_hot = hot_key_test(events, "visitor_id")
     if is_hot is None:
@@ -133,7 +132,10 @@ def _with_history(events: DataFrame, scope: Sequence[str], timeout: timedelta) -
     session = _earlier(Window.partitionBy(*scope, "session_start").orderBy(*_EVENT_ORDER))
     same_item = Window.partitionBy(*scope, "session_start", "item_id").orderBy(*_EVENT_ORDER)
     is_item_view = F.expr(_REMEMBERED["previous_item"]).isNotNull()
-    return _with_session_start(events, "event_time", "event_time", in_order, timeout).withColumns(
+    # A re-sent event sorts next to its original.
+    marked = events.withColumn("_is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
+    once = _with_session_start(marked, "event_time", "event_time", in_order, timeout).where("NOT _is_copy")
+    return once.drop("_is_copy").withColumns(
         {name: _count_of(kind).over(session) for name, kind in _TYPE_COUNTS.items()}
         | {name: F.last(F.expr(value), True).over(session) for name, value in _REMEMBERED.items()}
         | {"revisit": is_item_view & (_count_of(VIEW).over(_earlier(same_item)) > 0)}

@@ -76,24 +76,13 @@ def apply_split(df: DataFrame, assignment: DataFrame, keys: Sequence[str] = KEYS
 
 def split_summary(df: DataFrame, rates: dict[str, str]) -> DataFrame:
     """Rows, customers and dates per split, and each label's mean under its name in `rates`."""
-    per_customer = df.groupBy("split", "customer_id").agg(
+    return df.groupBy("split").agg(
         F.count("*").alias("row_count"),
-        F.collect_set("snapshot_date").alias("dates"),
-        *(F.sum(label).alias(name) for name, label in rates.items()),
-    )
-    # Each customer's totals are counted once, beside the first of their dates.
-    return (
-        per_customer.select("*", F.posexplode("dates").alias("position", "snapshot_date"))
-        .groupBy("split")
-        .agg(
-            F.expr("sum(IF(position = 0, row_count, 0)) AS row_count"),
-            F.expr("count_if(position = 0) AS customers"),
-            F.expr("bigint(size(collect_set(snapshot_date))) AS snapshot_dates"),
-            F.expr("min(snapshot_date) AS first_date"),
-            F.expr("max(snapshot_date) AS last_date"),
-            *(F.expr(f"sum(IF(position = 0, {name}, 0)) AS {name}") for name in rates),
-        )
-        .withColumns({name: F.expr(f"{name} / row_count") for name in rates})
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("snapshot_date").alias("snapshot_dates"),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        *(F.avg(label).alias(name) for name, label in rates.items()),
     )
 
 

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the default of 100, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 SQL_DEFAULTS = {

@@ -2,7 +2,7 @@
 
 Quotes, backslashes, line breaks and outer white space survive a round trip; empty text becomes
 null. Because a value may span lines, Spark reads each file in one task: deliver large extracts as
-many files.
+many files, or set `spark.tillwise.csvLineBreaks` to false if no value holds a line break.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import nan_to_null
 
+LINE_BREAKS = "spark.tillwise.csvLineBreaks"
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
@@ -18,7 +20,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
 
     A file with other headers, or a value that does not fit its type, fails the read.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    multi_line = spark.conf.get(LINE_BREAKS, "true")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema)
 
 

@@ -77,7 +77,8 @@ def read_arrivals(
     """A stream of the Parquet files that arrive at a path. A streaming DataFrame passes through."""
     if isinstance(source, DataFrame):
         return source
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would silently skip a file that was written over a week before the newest one.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if Location(spark, source).is_file():
         # The file source takes folders and patterns only, so name the one file by a pattern.
         source = f"{source[:-1]}[{source[-1]}]"
