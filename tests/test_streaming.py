@@ -11,9 +11,10 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, run_sql
 from tests.test_clickstream import EVENTS, expected_sessions, random_events
+from tillwise.operators.skew import drop_copies
 from tillwise.plans import attribution_sql, marketing_sql, retail_sql, scoring_sql
 from tillwise.plans.scoring import scorecard_registry
-from tillwise.sources.tables import table_path
+from tillwise.sources.tables import read_arrivals, table_path
 from tillwise.streaming import totals
 from tillwise.streaming.attribution import stream_attribution
 from tillwise.streaming.scoring import stream_scores
@@ -77,6 +78,17 @@ def test_every_request_is_answered_exactly_once(spark, data_root, folder):
     assert_matches_sql(scored.select(*columns), data_dir, scoring_sql.SCORED_REQUESTS)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark, folder):
+    spark.range(0, 30_000, 1, 2).selectExpr("IF(id % 3 = 0, 0, id) AS id").write.parquet(f"{folder}/in")
+    once = drop_copies(read_arrivals(spark, f"{folder}/in", "id bigint"), "id")
+    writer = once.writeStream.format("noop").option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 20_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, folder):
     Path(folder, "arrivals").mkdir()
     assert_rows(totals.stream_latency_budget(spark, f"{folder}/arrivals", f"{folder}/out").read(), [])

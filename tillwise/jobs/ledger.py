@@ -101,7 +101,9 @@ def refresh_snapshots(
     deliveries = Output(spark, f"{output}/transactions")
     with deliveries.publish() as version:
         arrived = version.write("lines", clean_transactions(read_ledger(spark, delivery)))
-    history = stack([arrived, *(deliveries.open(name).read("lines") for name in loads.values())])
+    loads = {**loads, str(load): version.name}
+    folders = (f"{deliveries.root}/{name}/lines" for name in loads.values())
+    history = spark.read.schema(arrived.schema).parquet(*folders)
 
     previous_end = table.facts.get("last_day") and date.fromisoformat(table.facts["last_day"])
     last_day = max(filter(None, [previous_end, snapshots.ledger_end(arrived)]), default=None)
@@ -113,7 +115,7 @@ def refresh_snapshots(
         changes.append(_corrections(table.read(), history, arrived, stored_dates))
     table.upsert(
         stack(changes).fillna(load, ["added_in"]),
-        loads={**loads, str(load): version.name},
+        loads=loads,
         last_day=last_day and str(last_day),
         dates=sorted(map(str, [*stored_dates, *new_dates])),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import all_present
 from tillwise.functions.times import hour_start
 from tillwise.operators.ordering import Quantile, exact_quantiles
+from tillwise.operators.skew import drop_copies
 from tillwise.sources.tables import stack
 
 PERCENTILES = (50, 95, 99)
@@ -20,7 +21,7 @@ BUDGET_MS = 50.0
 
 def _timed(requests: DataFrame, *keep: Column | str) -> DataFrame:
     timed = requests.where(all_present(["latency_ms"]))
-    return timed.select("request_id", "latency_ms", *keep).distinct()
+    return drop_copies(timed.select("request_id", "latency_ms", *keep), "request_id")
 
 
 def latency_summary(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:

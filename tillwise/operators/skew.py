@@ -1,9 +1,11 @@
-"""Joins and key checks for tables in which one key may hold a large share of the rows."""
+"""Joins, de-duplication and key checks for tables in which one key may hold a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,22 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(stored, same_key, how).drop(*theirs.values())
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows with the same key are copies. On a stream, however late they come.
+
+    A batch `distinct` drops copies before it shuffles, but a stream's de-duplication sends them all to
+    one task. So on a stream they are first thinned out where they are read.
+    """
+    if not df.isStreaming:
+        return df.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])
+
+
 def hot_key_test(df: DataFrame, key: str) -> Column | None:
     """A condition that holds for every key with more rows than one task should take.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.registry import Registry
+from tillwise.operators.skew import drop_copies
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import run_stream
@@ -26,12 +27,9 @@ def stream_scores(
     registered = Registry(spark, registry).load(version)
     arriving = read_arrivals(spark, requests, SCHEMAS["score_requests"], files_per_batch)
     # Repeats are dropped after scoring, so that short answers are shuffled instead of whole bodies.
-    answers = (
-        registered.answer(arriving.select("request_id", "body"))
-        .drop("body")
-        .dropDuplicates(["request_id"])
-        .withColumn("outcome", F.expr("IF(status = 'ok', 'scored', 'rejected')"))
-    )
+    answered = registered.answer(arriving.select("request_id", "body")).drop("body")
+    outcome = F.expr("IF(status = 'ok', 'scored', 'rejected')")
+    answers = drop_copies(answered, "request_id").withColumn("outcome", outcome)
     path = f"{output}/answers"
     writer = answers.writeStream.format("parquet").partitionBy("outcome").option("path", path)
     run_stream(writer, output, every)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import interval
 from tillwise.operators import sessions
+from tillwise.operators.skew import drop_copies
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.scratch import materialize
@@ -29,7 +30,7 @@ def stream_sessions(
     """
     timeout = timedelta(minutes=timeout_minutes)
     arriving = read_arrivals(spark, events, SCHEMAS["web_events"], files_per_batch)
-    fresh = sessions.identified_events(arriving).dropDuplicates(["event_id"])
+    fresh = drop_copies(sessions.identified_events(arriving), "event_id")
     schema = sessions.activity_spans(fresh, timeout).schema
     table = KeyedTable(spark, output, sessions.SESSION_KEYS, schema, cluster_by="session_end")
 
