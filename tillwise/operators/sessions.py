@@ -94,7 +94,7 @@ def session_events(
         return attach(rows, categories.select("item_id", "category"), ["item_id"])
 
     def per_visitor(rows: DataFrame) -> DataFrame:
-        return _with_history(categorised(rows), ["visitor_id"], timeout)
+        return _with_history(categorised(rows), ["visitor_id"], timeout).drop("_is_last")
 
     is_hot = hot_key_test(events, "visitor_id")
     if is_hot is None:
@@ -127,18 +127,21 @@ def _with_session_start(
 
 
 def _with_history(events: DataFrame, scope: Sequence[str], timeout: timedelta) -> DataFrame:
-    """The columns of `session_events`, as far as they can be seen within each `scope`."""
+    """The columns of `session_events` as far as each `scope` shows them, and the last event marked."""
     in_order = Window.partitionBy(*scope).orderBy(*_EVENT_ORDER)
-    session = _earlier(Window.partitionBy(*scope, "session_start").orderBy(*_EVENT_ORDER))
+    session = Window.partitionBy(*scope, "session_start").orderBy(*_EVENT_ORDER)
     same_item = Window.partitionBy(*scope, "session_start", "item_id").orderBy(*_EVENT_ORDER)
     is_item_view = F.expr(_REMEMBERED["previous_item"]).isNotNull()
     # A re-sent event sorts next to its original.
     marked = events.withColumn("_is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
     once = _with_session_start(marked, "event_time", "event_time", in_order, timeout).where("NOT _is_copy")
     return once.drop("_is_copy").withColumns(
-        {name: _count_of(kind).over(session) for name, kind in _TYPE_COUNTS.items()}
-        | {name: F.last(F.expr(value), True).over(session) for name, value in _REMEMBERED.items()}
-        | {"revisit": is_item_view & (_count_of(VIEW).over(_earlier(same_item)) > 0)}
+        {name: _count_of(kind).over(_earlier(session)) for name, kind in _TYPE_COUNTS.items()}
+        | {name: F.last(F.expr(value), True).over(_earlier(session)) for name, value in _REMEMBERED.items()}
+        | {
+            "revisit": is_item_view & (_count_of(VIEW).over(_earlier(same_item)) > 0),
+            "_is_last": F.lead("event_id").over(session).isNull(),
+        }
     )
 
 
@@ -146,13 +149,11 @@ def _stitch(pieces: DataFrame, timeout: timedelta) -> DataFrame:
     """Complete histories that were computed range by range with what earlier ranges saw."""
     piece = ["visitor_id", RANGE, "piece_start"]
     events = pieces.withColumnRenamed("session_start", "piece_start")
-    summaries = events.groupBy(*piece).agg(
-        F.max("event_time").alias("piece_end"),
-        *(_count_of(kind).alias(name) for name, kind in _TYPE_COUNTS.items()),
-        *(
-            F.max_by(F.expr(f"coalesce({value}, {name})"), F.struct(*_EVENT_ORDER)).alias(name)
-            for name, value in _REMEMBERED.items()
-        ),
+    summaries = events.where("_is_last").selectExpr(
+        *piece,
+        "event_time AS piece_end",
+        *(f"{name} + int(event_type = '{kind}') AS {name}" for name, kind in _TYPE_COUNTS.items()),
+        *(f"coalesce({value}, {name}) AS {name}" for name, value in _REMEMBERED.items()),
     )
     in_order = Window.partitionBy("visitor_id").orderBy(RANGE, "piece_start")
     session = _earlier(Window.partitionBy(*SESSION_KEYS).orderBy(RANGE))
@@ -178,5 +179,5 @@ def _stitch(pieces: DataFrame, timeout: timedelta) -> DataFrame:
             | {name: F.coalesce(name, f"carried.{name}") for name in _REMEMBERED}
             | {"revisit": F.col("revisit") | seen_in_earlier_range}
         )
-        .drop(RANGE, "piece_start", "carried")
+        .drop(RANGE, "piece_start", "carried", "_is_last")
     )
