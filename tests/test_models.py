@@ -129,6 +129,7 @@ def test_settings_may_use_the_names_of_other_libraries(spark, folder):
     assert settings == replace(SMALL_BOOST, class_weight="scale_positives")
     linear = ModelSettings.from_config({"type": "logistic_regression", "C": 0.1, "class_weight": None})
     assert linear == ModelSettings("logistic", penalty=10)
+    assert tuning.search_space({"C": [0.1, 2], "n_estimators": [5]}) == {"penalty": [10, 0.5], "trees": [5]}
 
 
 def test_leaf_limits_become_depths():

@@ -35,6 +35,11 @@ def test_csv_columns_are_matched_by_header_and_typed(spark, folder):
         read_source(spark, f"{folder}/in.csv", required=["a", "id", "b"])
 
 
+def test_ids_stored_as_doubles_become_whole_numbers(spark, table):
+    ids = read_source(spark, table("id double", [(111.0,), (NAN,)]), "id bigint")
+    assert [row.id for row in ids.collect()] == [111, None]
+
+
 def test_csv_files_with_different_headers_are_not_misread(spark, folder):
     Path(folder, "1.csv").write_text("a,b\n1,2\n")
     Path(folder, "2.csv").write_text("b,a\n2,1\n")

@@ -16,7 +16,7 @@ from tillwise.jobs.datasets import Dataset, read_dataset
 from tillwise.models import explain, tuning
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
-from tillwise.models.settings import ModelSettings, standard_name
+from tillwise.models.settings import ModelSettings
 from tillwise.operators import metrics
 from tillwise.operators.scoring import route_scores
 from tillwise.session import concurrently
@@ -48,23 +48,13 @@ def tune_classifier(spark: SparkSession, config: Config, workspace: str) -> Vers
     """Search settings by cross-validation inside the training set, then train the winner."""
     config = load_config(spark, config)
     search = dict(config["tuning"])
-    space = {standard_name(name): values for name, values in search.pop("space").items()}
+    space = tuning.search_space(search.pop("space"))
     base = ModelSettings.from_config(config["model"])
     dataset = read_dataset(spark, in_workspace(workspace, config["dataset"]))
     candidates = tuning.draw_settings(base, space, search.pop("trials", 20))
     trials = tuning.cross_validate(dataset.split("train"), dataset.contract, candidates, **search)
-    types = {int: "int", float: "double", str: "string"}
-    columns = ", ".join(f"{name} {types[type(getattr(base, name))]}" for name in space)
-    table = literal_table(
-        spark,
-        [
-            (rank, *(getattr(t.settings, name) for name in space), t.fold_scores, t.mean_score)
-            for rank, t in enumerate(trials, 1)
-        ],
-        f"rank int, {columns}, fold_scores array<double>, mean_score double",
-    )
     with Output(spark, in_workspace(workspace, config["output"])).publish() as version:
-        version.write("trials", table)
+        version.write("trials", tuning.trial_table(spark, trials, list(space)))
         version.file("best_settings.json").write_json(asdict(trials[0].settings))
         _train_and_report(version, dataset, trials[0].settings, config)
     return version

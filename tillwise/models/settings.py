@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from typing import Any
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,15 @@ SETTING_ALIASES = {
 _DEEPEST_TREE = 30
 
 
-def standard_name(setting: str) -> str:
-    return SETTING_ALIASES.get(setting, setting)
+def in_standard_terms(setting: str, value: Any) -> tuple[str, Any]:
+    """A setting and its value as `ModelSettings` has them, whichever library's terms they came in."""
+    if setting == "C":
+        return "penalty", 1 / value
+    if setting == "balance_classes":
+        return "class_weight", "scale_positives" if value else "none"
+    if setting == "type":
+        return setting, TYPE_ALIASES.get(value, value)
+    return SETTING_ALIASES.get(setting, setting), value
 
 
 @dataclass(frozen=True)
@@ -67,13 +75,7 @@ class ModelSettings:
     @classmethod
     def from_config(cls, section: Mapping) -> ModelSettings:
         """Read a `model` section, in this class's terms or in those of other libraries."""
-        values = {standard_name(name): value for name, value in section.items()}
-        if values.get("type") in TYPE_ALIASES:
-            values["type"] = TYPE_ALIASES[values["type"]]
-        if "C" in values:
-            values["penalty"] = 1 / values.pop("C")
-        if values.pop("balance_classes", False):
-            values["class_weight"] = "scale_positives"
+        values = dict(in_standard_terms(*entry) for entry in section.items())
         if values.pop("reg_lambda", None):
             log.warning("MLlib's trees have no penalty on leaf values; reg_lambda is ignored")
         if unknown := sorted(set(values) - {field.name for field in fields(cls)}):

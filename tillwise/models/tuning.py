@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
+from typing import get_type_hints
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
@@ -18,12 +19,13 @@ from tillwise.functions.probability import sigmoid
 from tillwise.models.contract import FeatureContract
 from tillwise.models.explain import input_matrix, row_arrays
 from tillwise.models.model import Model, TrainingSet
-from tillwise.models.settings import ModelSettings
+from tillwise.models.settings import ModelSettings, in_standard_terms
 from tillwise.models.trees import tree_values
 from tillwise.operators.metrics import ScoreLevels
 from tillwise.operators.splits import grouped_folds, stratified_folds
 from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import literal_table
 
 SCORINGS = ("roc_auc", "pr_auc", "f1", "precision", "recall")
 
@@ -38,6 +40,26 @@ class Trial:
         return fmean(self.fold_scores)
 
 
+def search_space(section: Mapping[str, Sequence]) -> dict[str, list]:
+    """The values to try per setting, from a configuration that may use other libraries' terms."""
+    space = defaultdict(list)
+    for given, values in section.items():
+        for name, value in (in_standard_terms(given, value) for value in values):
+            space[name].append(value)
+    return dict(space)
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial], searched: Sequence[str]) -> DataFrame:
+    """Ranked trials with the settings that were searched, their fold scores and the mean."""
+    types = {int: "int", float: "double", str: "string"}
+    columns = ", ".join(f"{name} {types[get_type_hints(ModelSettings)[name]]}" for name in searched)
+    rows = [
+        (rank, *(getattr(trial.settings, name) for name in searched), trial.fold_scores, trial.mean_score)
+        for rank, trial in enumerate(trials, 1)
+    ]
+    return literal_table(spark, rows, f"rank int, {columns}, fold_scores array<double>, mean_score double")
+
+
 def draw_settings(
     base: ModelSettings, space: Mapping[str, Sequence], trials: int
 ) -> list[ModelSettings]:

@@ -113,8 +113,8 @@ def _open(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _convert(column: Column, actual: DataType, declared: DataType) -> Column:
-    if isinstance(declared, DoubleType):
-        return nan_to_null(column)
+    if DoubleType() in (actual, declared):
+        column = nan_to_null(column)
     if isinstance(declared, IntegralType) and isinstance(actual, StringType):
         # Spreadsheets export whole numbers as 123.0 or 1.23E2. A double would lose digits of long ids.
         in_full = column.cast("decimal(38, 0)").cast("string")
