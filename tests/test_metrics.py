@@ -91,3 +91,15 @@ def test_regression_metrics_with_zero_and_constant_actuals(table):
     found = metrics.regression_metrics(table("g string, actual double, prediction double", rows), ["g"])
     expected = [("a", 3, 75**0.5, 25 / 3, 1 - 225 / (20_000 / 3), 0.25), ("zero", 1, 2.0, 2.0, None, None)]
     assert_rows(found, expected)
+
+
+def test_selection_ignores_the_test_set_and_prefers_the_simpler_model_on_a_tie(table):
+    areas = {"simple": (0.8, 0.6), "complex": (0.8, 0.9), "lucky": (0.7, 0.99)}
+    rows = [
+        (model, split, 1, 1, 1, 1, area, 0.5)
+        for model, both in areas.items()
+        for split, area in zip(("validation", "test"), both)
+    ]
+    schema = "model string, split string, tn int, fp int, fn int, tp int, roc_auc double, pr_auc double"
+    found = metrics.select_model(table(schema, rows), list(areas)).select("model", "selected", "test_roc_auc")
+    assert_rows(found, [("simple", True, 0.6), ("complex", False, None), ("lucky", False, None)])

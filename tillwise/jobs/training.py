@@ -6,6 +6,7 @@ Models and thresholds are chosen on the training and validation sets. The test s
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,48 +92,20 @@ def compare_families(
     `configs` is a pattern for the configuration of each pair. Only the winner's test result is
     shown, so that the test set cannot steer the choice.
     """
-    pairs = [(target, family) for target in targets for family in families]
-    runs = concurrently(
-        spark,
-        [
-            partial(train_classifier, spark, configs.format(target=t, family=f), workspace)
-            for t, f in pairs
-        ],
+    pairs = list(product(targets, families))
+    names = [configs.format(target=target, family=family) for target, family in pairs]
+    steps = [partial(train_classifier, spark, name, workspace) for name in names]
+    runs = dict(zip(pairs, concurrently(spark, steps)))
+    tables = {pair: run.read("metrics") for pair, run in runs.items()}
+    tables |= {(t, BASELINE.type): runs[t, families[0]].read("baseline_metrics") for t in targets}
+    results = stack(
+        table.withColumns({"target": F.lit(target), "model": F.lit(model)})
+        for (target, model), table in tables.items()
     )
-    tables = []
-    for position, ((target, family), run) in enumerate(zip(pairs, runs)):
-        named = [(family, "metrics", position)]
-        if family == families[0]:
-            named.append((BASELINE.type, "baseline_metrics", -1))
-        tables += [
-            run.read(table).withColumns(
-                {"target": F.lit(target), "model": F.lit(model), "position": F.lit(order)}
-            )
-            for model, table, order in named
-        ]
-    results = stack(tables)
-    best_first = Window.partitionBy("target").orderBy(F.desc("roc_auc"), "position")
-    test_auc = F.expr("max(IF(split = 'test', roc_auc, NULL)) OVER (PARTITION BY target, model)")
-    comparison = (
-        results.withColumn("test_roc_auc", test_auc)
-        .where("split = 'validation'")
-        .withColumn("selected", F.row_number().over(best_first) == 1)
-        .selectExpr(
-            "target",
-            "model",
-            "tn + fp + fn + tp AS validation_rows",
-            "(fn + tp) / (tn + fp + fn + tp) AS positive_rate",
-            "roc_auc",
-            "pr_auc",
-            "selected",
-            "IF(selected, test_roc_auc, NULL) AS test_roc_auc",
-        )
-    )
-    by_run = results.withColumn("run", F.concat_ws("/", "target", "model"))
-    long_form = metrics.metrics_table(by_run.drop("target", "model", "position"), ["run", "split"])
+    by_run = results.withColumn("run", F.concat_ws("/", "target", "model")).drop("target", "model")
     with Output(spark, in_workspace(workspace, "runs/comparison")).publish() as version:
-        version.write("metrics", long_form, "json")
-        version.write("comparison", comparison)
+        version.write("metrics", metrics.metrics_table(by_run, ["run", "split"]), "json")
+        version.write("comparison", metrics.select_model(results, [BASELINE.type, *families], ["target"]))
     return version
 
 

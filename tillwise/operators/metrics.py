@@ -246,3 +246,28 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
 def metrics_table(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and `metric` with its `value`, so that any runs can share one table."""
     return measures.unpivot(list(keys), None, "metric", "value")
+
+
+def select_model(results: DataFrame, preference: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Compare `classification_metrics` per `model` and `split`, and mark the best on validation.
+
+    The earlier model in `preference` wins a tie. Only the winner's test result is shown.
+    """
+    position = F.array_position(constant_array(preference, "string"), F.col("model"))
+    best_first = Window.partitionBy(*by).orderBy(F.desc("roc_auc"), position)
+    on_test = F.expr("max(IF(split = 'test', roc_auc, NULL))").over(Window.partitionBy(*by, "model"))
+    return (
+        results.withColumn("test_roc_auc", on_test)
+        .where("split = 'validation'")
+        .withColumn("selected", F.row_number().over(best_first) == 1)
+        .selectExpr(
+            *by,
+            "model",
+            "tn + fp + fn + tp AS validation_rows",
+            "(fn + tp) / (tn + fp + fn + tp) AS positive_rate",
+            "roc_auc",
+            "pr_auc",
+            "selected",
+            "IF(selected, test_roc_auc, NULL) AS test_roc_auc",
+        )
+    )
