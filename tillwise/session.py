@@ -1,8 +1,10 @@
 """Session defaults, and the one setting that decides when a large group is split."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +46,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and leave the caller's session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """Rows of one group that a single task may put in order; larger groups are cut into ranges.
 
@@ -64,7 +82,9 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: i
         return step()
 
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), step) for step in steps
+        ]
         try:
             for finished in as_completed(running):
                 finished.result()

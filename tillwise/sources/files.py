@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,6 +55,17 @@ class Location:
         self._fs.deleteOnExit(folder)
         return path
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in this one. It is removed when the block ends."""
+        path = self.new_temporary_folder(prefix)
+        try:
+            yield path
+        finally:
+            folder = Location(self._spark, path)._path
+            self._fs.delete(folder, True)
+            self._fs.cancelDeleteOnExit(folder)
+
     def read_text(self) -> str:
         if not self.exists():
             raise FileNotFoundError(self._path.toString())

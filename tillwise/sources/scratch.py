@@ -4,6 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,13 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    with _lock:
-        root = checkpoint_root(spark)
-        key = (spark.sparkContext.applicationId, root)
-        if key not in _application_folders:
-            _application_folders[key] = Location(spark, root).new_temporary_folder("tillwise")
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path on shared storage that lasts as long as the `scratch_scope`, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder, and remove that folder when the block ends."""
+    with Location(spark, _application_folder(spark)).temporary_folder("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -50,3 +60,12 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    with _lock:
+        root = checkpoint_root(spark)
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _application_folders:
+            _application_folders[key] = Location(spark, root).new_temporary_folder("tillwise")
+        return _application_folders[key]
