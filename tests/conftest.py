@@ -4,9 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_settings
 from tillwise.operators.skew import BROADCAST_BYTES
-from tillwise.session import ROWS_PER_TASK, build_session
+from tillwise.session import ROWS_PER_TASK, build_session, session_settings
 from tillwise.sources.tables import literal_table
 
 
@@ -25,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import NAN, assert_rows, session_settings
+from tests.support import NAN, assert_rows
 from tillwise.functions import regression
 from tillwise.functions.columns import all_present, nan_to_null
 from tillwise.functions.money import money_sum, round_cents
 from tillwise.functions.probability import sigmoid, two_sided_normal_p
 from tillwise.functions.randomness import hash_uniform, laplace_noise
 from tillwise.functions.times import hour_start, time_slot, whole_days_until
+from tillwise.session import session_settings
 
 
 def test_nan_counts_as_missing(table):

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, session_settings
+from tests.support import NAN, assert_rows
 from tillwise.operators import ordering, skew
 from tillwise.operators.ordering import Quantile
-from tillwise.session import ROWS_PER_TASK
+from tillwise.session import ROWS_PER_TASK, session_settings
 from tillwise.sources.scratch import materialize
 
 

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
 from tillwise.operators import ordering, skew
 from tillwise.plans import attribution, clickstream, experiments, retail, reviews, scoring
-from tillwise.session import ROWS_PER_TASK, concurrently
+from tillwise.session import ROWS_PER_TASK, concurrently, session_settings
 
 
 @pytest.fixture
