@@ -20,7 +20,8 @@ _RANK_BITS = 32
 _LCP_BITS = 16
 # The bucket of the final 0, which counts as rising but is induced by nothing.
 _LAST_SUFFIX = 1
-MAX_SYMBOLS = 1 << 30
+_NOWHERE = (1 << 31) - 1
+MAX_SYMBOLS = (1 << 30) - 1
 MAX_LCP = (1 << _LCP_BITS) - 2
 
 Sorted = tuple[np.ndarray, np.ndarray]
@@ -104,7 +105,7 @@ class _Level:
 
         Going downwards all bucket bits are flipped, which reverses the order and swaps even with odd.
         """
-        flip = (2 * MAX_SYMBOLS - 1) * downwards
+        flip = _NOWHERE * downwards
         size = len(self._text)
         queue, seeded = SpillQueue(self._space, size), 0
         for positions, shared in seeds:
@@ -115,18 +116,23 @@ class _Level:
         minima = _RangeMinima(self._space, int(self._text.max()) + 1) if with_lcp else None
         done = count = 0
         while len(rows := queue.front(2 * count + 1_024)):
-            positions = rows[:, 1] >> _LCP_BITS
-            targets = self._buckets[positions - 1] ^ flip
-            inducing = (targets & 1 == 0) & (positions > 0)
-            count = _safe_to_pop(rows[:, 0] >> _RANK_BITS, np.where(inducing, targets, 2 * MAX_SYMBOLS - 1))
-            queue.pop(count)
-            order[done : done + count] = positions[:count]
-
-            sources = np.flatnonzero(inducing[:count])
+            buckets = rows[:, 0] >> _RANK_BITS
+            targets = self._targets(rows, flip)
+            count = _safe_to_pop(buckets, targets)
+            whole_bucket = queue.pop(count) >> _RANK_BITS > buckets[0]
+            rows, targets = rows[:count], targets[:count]
+            if whole_bucket and targets[0] == buckets[count - 1] and (targets == buckets[0]).all():
+                rows, targets = self._through_runs(rows, flip)
+                if with_lcp and len(rows) > count:
+                    minima.since[(buckets[0] ^ flip) >> 1] = done + len(rows) - count
+                count = len(rows)
+            positions = order[done : done + count] = rows[:, 1] >> _LCP_BITS
+
+            sources = np.flatnonzero(targets < _NOWHERE)
             keys = np.sort(targets[sources].astype(np.int64) << _RANK_BITS | sources)
             buckets, sources, shared = keys >> _RANK_BITS, keys & ((1 << _RANK_BITS) - 1), 0
             if with_lcp:
-                lcp[done : done + count] = self._settled_lcp(rows[:count], order[max(done - 1, 0) : done + count])
+                lcp[done : done + count] = self._settled_lcp(rows, order[done - 1] if done else positions[0])
                 between = minima.advance(lcp[done : done + count], (buckets ^ flip) >> 1, sources)
                 shared = np.minimum(between + 1, self._max_lcp)
             queue.push(_tuples(buckets, done + sources, positions[sources] - 1, shared))
@@ -134,17 +140,43 @@ class _Level:
         lcp[done] = 0
         return order[:done], lcp[: done + 1]
 
-    def _settled_lcp(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The popped rows' LCP values. `positions` are theirs, after that of the row before if there is one.
+    def _targets(self, rows: np.ndarray, flip: int) -> np.ndarray:
+        """The bucket that each row pushes to."""
+        positions = rows[:, 1] >> _LCP_BITS
+        earlier = self._buckets[positions - 1] ^ flip
+        return np.where((earlier & 1 == 0) & (positions > 0), earlier, _NOWHERE)
+
+    def _through_runs(self, rows: np.ndarray, flip: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the rows that would follow one by one while a whole bucket walks back through runs of its symbol.
+
+        They keep their order at every step, and only the last step pushes anything.
+        """
+        positions = rows[:, 1] >> _LCP_BITS
+        run = int(self._repeats[positions[0]])
+        reach = min(self._space.block // len(rows), positions.min(), 1_024) * (run == self._repeats[positions[-1]])
+        same = self._text[positions - np.arange(1, reach + 1)[:, None]] == self._text[positions[0]]
+        steps = np.arange(np.logical_and.accumulate(same.all(axis=1)).sum() + 1)[:, None]
+        lcp = rows[:, 1].astype(np.uint16) + steps
+        lcp[1:, :1] = run + steps[:-1]
+        walked = np.tile(rows, (len(steps), 1))
+        walked[:, 1] = ((positions - steps) << _LCP_BITS | np.minimum(lcp, self._max_lcp)).ravel()
+        targets = np.full(len(walked), _NOWHERE)
+        targets[-len(rows) :] = self._targets(walked[-len(rows) :], flip)
+        return walked, targets
+
+    def _settled_lcp(self, rows: np.ndarray, previous: int) -> np.ndarray:
+        """The LCP values of popped rows, the first of which follows the suffix at `previous`.
 
         A row carries its value within the bucket. Across buckets, suffixes share only a run of their
         first symbol, and only if one then falls and the other rises.
         """
-        lcp = rows[:, 1].astype(np.uint16)
-        buckets = self._buckets[positions]
-        borders = np.flatnonzero(buckets[:-1] != buckets[1:])
-        run = np.minimum(self._repeats[positions[borders]], self._repeats[positions[borders + 1]])
-        lcp[borders + 1 + len(rows) - len(positions)] = run * (buckets[borders] ^ buckets[borders + 1] == 1)
+        lcp, queued = rows[:, 1].astype(np.uint16), rows[:, 0] >> _RANK_BITS
+        firsts = np.concatenate([[0], np.flatnonzero(queued[:-1] != queued[1:]) + 1])
+        here, before = rows[firsts, 1] >> _LCP_BITS, rows[firsts - 1, 1] >> _LCP_BITS
+        before[0] = previous
+        change = self._buckets[before] ^ self._buckets[here]
+        run = np.minimum(self._repeats[before], self._repeats[here])
+        lcp[firsts] = np.where(change, run * (change == 1), lcp[firsts])
         return lcp
 
     def _classify(self) -> tuple[np.ndarray, np.ndarray]:
@@ -179,26 +211,27 @@ class _Level:
 class _RangeMinima:
     """The least LCP value that was popped since a symbol's bucket was last pushed to.
 
-    Of the past it keeps only values that nothing later undercuts, which is at most one for each length.
+    `since` has that rank for each symbol. Of the past values only those are kept that nothing later
+    undercuts, which is at most one for each length.
     """
 
     def __init__(self, space: Workspace, symbols: int):
-        self._since = space.empty(symbols, np.int32)
-        self._since[:] = 0
+        self.since = space.empty(symbols, np.int32)
+        self.since[:] = 0
         self._ranks, self._values, self._popped = np.empty(0, np.int64), np.empty(0, np.uint16), 0
 
     def advance(self, lcp: np.ndarray, symbols: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Take in popped values, and answer for the pushes that they cause, ordered by symbol and source."""
         values, past = np.concatenate([self._values, lcp]), len(self._values)
+        ranks = np.concatenate([self._ranks, np.arange(self._popped, self._popped + len(lcp))])
         ends = sources + (past + 1)
         starts = np.concatenate([ends[:1], ends[:-1]])
         if len(sources):
             lasts = np.append(np.flatnonzero(symbols[:-1] != symbols[1:]), len(sources) - 1)
             firsts, distinct = np.append(0, lasts[:-1] + 1), symbols[lasts]
-            starts[firsts] = self._ranks.searchsorted(self._since[distinct])
-            self._since[distinct] = sources[lasts] + (self._popped + 1)
+            starts[firsts] = ranks.searchsorted(self.since[distinct])
+            self.since[distinct] = sources[lasts] + (self._popped + 1)
 
-        ranks = np.concatenate([self._ranks, np.arange(self._popped, self._popped + len(lcp))])
         standing = np.append(values[:-1] < np.minimum.accumulate(values[:0:-1])[::-1], True)
         self._ranks, self._values, self._popped = ranks[standing], values[standing], self._popped + len(lcp)
         return _minima(values, starts, ends)

@@ -80,9 +80,10 @@ class SpillQueue:
             self._advance()
         return self._head[:limit]
 
-    def pop(self, count: int) -> None:
-        """Remove the first `count` rows that `front` gave."""
+    def pop(self, count: int) -> int:
+        """Remove the first `count` rows that `front` gave, and tell a key that none of the rest is below."""
         self._head = self._head[count:]
+        return self._head[0, 0] if len(self._head) else self._horizon
 
     def _advance(self) -> None:
         if self._waiting and self._least_waiting <= self._next_horizon():

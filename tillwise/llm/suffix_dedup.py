@@ -5,7 +5,8 @@ A suffix array only finds repeats within its shard, so equal strings must be bro
 1. Every window of `min_bytes` has an anchor, the smallest hash among its substrings of a fixed
    length. Consecutive windows with one anchor form a segment. Equal windows have equal anchors.
 2. Segments whose anchor occurs nowhere else hold no repeat. The others are sent to the shard of
-   their anchor, identical ones once with a count.
+   their anchor, identical ones once with a count. That shard follows from where the anchor first
+   stands, so the overlapping segments of a copied passage travel together, as one stretch.
 3. Each shard sorts its suffixes. Neighbours with a common prefix of `min_bytes` are the repeats.
 4. An anchor with very many different segments would overload its shard. Those segments are cut
    again by longer anchors, in the end by whole windows, for which no two can differ.
@@ -13,6 +14,7 @@ A suffix array only finds repeats within its shard, so equal strings must be bro
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import per_text, row_key, store, stored_step, whole_text
-from tillwise.llm.expressions import covered, merged_spans, span
+from tillwise.llm.expressions import covered, let, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima
 from tillwise.llm.induced_sort import suffix_array
 from tillwise.llm.spill import Workspace
@@ -35,8 +37,10 @@ from tillwise.sources.scratch import scratch_path
 _SEGMENTS = "array<struct<start: long, length: long, anchor: long, recurs: boolean, segment: binary>>"
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
-# The symbols of a shard: 0 ends it, 1 ends a segment, and bytes count from 2.
-_SEGMENT_END, _FIRST_BYTE = 1, 2
+# Anchors that first stand in the same so many bytes of a text share a shard.
+_HOME_BYTES = 4_096
+# The symbols of a shard: 0 ends it, 1 ends a stretch, and bytes count from 2.
+_STRETCH_END, _FIRST_BYTE = 1, 2
 
 
 @dataclass(frozen=True)
@@ -109,16 +113,17 @@ def _repeated_spans(sources: DataFrame, window: int, anchor_lengths: Sequence[in
             F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("origin")
         )
     )
-    crowds = store(distinct.groupBy("anchor").count().where(F.col("count") > sharding.anchor_segments))
-    segments = _with_bytes(distinct.join(crowds, "anchor", "left"), sources)
-    found = _sort_shards(segments.where("NOT crowded"), window, sharding)
-    if not crowds.isEmpty():
-        crowded = segments.where("crowded")
-        if longer := anchor_lengths[1:]:
-            again = _repeated_spans(crowded.withColumnRenamed("segment", "source"), window, longer, sharding)
-            found = found.union(again.select("source", F.inline("spans")))
-        else:
-            found = found.union(_sort_shards(crowded, window, sharding))
+    home = F.xxhash64(F.min("origin")["source"], F.floor(F.min("origin")["start"] / _HOME_BYTES))
+    crowded = (F.count("*") > sharding.anchor_segments) & F.lit(len(anchor_lengths) > 1)
+    anchors = store(distinct.groupBy("anchor").agg(home.alias("home"), crowded.alias("crowded")))
+    parcels = _parcels(distinct.join(anchors, "anchor"), sources, window)
+    found = _sort_shards(parcels.where("NOT crowded"), window, sharding)
+    if not anchors.where("crowded").isEmpty():
+        again = parcels.where("crowded").selectExpr(
+            "segments[0].segment AS source", "stretches[0] AS text", "segments[0].copies AS copies"
+        )
+        finer = _repeated_spans(again, window, anchor_lengths[1:], sharding)
+        found = found.union(finer.select("source", F.inline("spans")))
     shifted = span(F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
     spans = suspects.join(found, "segment").groupBy("source").agg(F.collect_set(shifted).alias("spans"))
     return spans.withColumn("spans", merged_spans(F.col("spans")))
@@ -135,30 +140,41 @@ def _suspects(sources: DataFrame, window: int, anchor_length: int) -> DataFrame:
 
 
 @stored_step
-def _with_bytes(distinct: DataFrame, sources: DataFrame) -> DataFrame:
-    """Fetch each distinct segment's bytes from one text that holds it."""
-    order = F.struct("anchor", "segment", "copies", F.col("count").isNotNull().alias("crowded"), "origin.start", "length")
-    orders = distinct.groupBy(F.col("origin.source").alias("source")).agg(F.collect_list(order).alias("orders"))
-    content = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    return (
-        sources.select("source", "text")
-        .dropDuplicates(["source"])
-        .join(orders, "source")
-        .select("text", F.inline("orders"))
-        .select("anchor", "segment", "copies", "crowded", "length", content.alias("text"))
+def _parcels(distinct: DataFrame, sources: DataFrame, window: int) -> DataFrame:
+    """The `segments` that go from one text to one home, in order, and the `stretches` of bytes they fill.
+
+    A crowded segment is a parcel of its own.
+    """
+    end = F.col("origin.start") + F.col("length") - window + 1
+    entry = F.struct("origin.start", end.alias("end"), "segment", "copies")
+    orders = (
+        distinct.groupBy("origin.source", "home", "crowded", F.when(F.col("crowded"), F.col("segment")))
+        .agg(F.sort_array(F.collect_list(entry)).alias("segments"))
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("home", "crowded", "segments")).alias("orders"))
     )
 
+    def filled(order: Column, text: Column) -> Column:
+        runs = merged_spans(order["segments"])
+        stretches = F.transform(runs, lambda run: _bytes(text, run["start"], run["end"] + window - 1))
+        return order.withField("stretches", stretches)
 
-def _sort_shards(segments: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    size = F.aggregate("stretches", F.lit(0).cast("long"), lambda total, one: total + F.length(one))
+    texts = sources.select("source", "text").dropDuplicates(["source"])
+    parcels = let(F.col("text"), lambda text: F.transform("orders", lambda order: filled(order, text)))
+    return texts.join(orders, "source").select(F.inline(parcels)).withColumn("size", size)
+
+
+def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """For each run of repeated windows: its `segment`, and the bytes from `first` to `stop` there."""
-    spark = segments.sparkSession
-    size = segments.agg(F.sum("length")).first()[0] or 1
+    spark = parcels.sparkSession
+    size = parcels.agg(F.sum("size")).first()[0] or 1
     busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_SHARD_BYTES)
     shards = max(math.ceil(size / sharding.shard_bytes), busy)
     space = Workspace(sharding.spill_dir or _mounted_scratch(spark), sharding.memory_bytes)
     return store(
-        segments.repartitionById(shards, F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
-        .select("segment", "copies", "length", "text")
+        parcels.repartitionById(shards, F.pmod("home", F.lit(shards)).cast("int"))
+        .select("segments", "stretches")
         .mapInArrow(partial(_find_repeats, window=window, space=space), "segment binary, first long, stop long")
     )
 
@@ -168,28 +184,35 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, space: Workspa
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
-            catalogue.append(batch.drop_columns("text").take(np.arange(len(batch))))
-            content = np.frombuffer(b"".join(batch["text"].to_pylist()), np.uint8) + np.uint16(_FIRST_BYTE)
-            yield np.insert(content, np.cumsum(batch["length"]), _SEGMENT_END)
-
-    text = space.concatenate(chain(symbols(), [[0]]), np.uint16)
+            catalogue.append(batch["segments"].take(np.arange(len(batch))))
+            stretches = batch["stretches"].flatten().to_pylist()
+            content = np.frombuffer(b"".join(stretches), np.uint8) + np.uint16(_FIRST_BYTE)
+            yield np.insert(content, np.cumsum([*map(len, stretches)]), _STRETCH_END)
+
+    repeated = _repeated_windows(space.concatenate(chain(symbols(), [[0]]), np.uint16), window, space)
+    offset = -window
+    for parcels in catalogue:
+        runs = []
+        for segments in parcels.to_pylist():
+            for before, segment in zip([None, *segments], segments):
+                if not before or before["end"] != segment["start"]:
+                    offset += window
+                marks = repeated[offset : (offset := offset + segment["end"] - segment["start"])]
+                marks = b"\1" * len(marks) if segment["copies"] > 1 else marks.tobytes()
+                runs += [(segment["segment"], run.start(), run.end() + window - 1) for run in re.finditer(b"\1+", marks)]
+        if runs:
+            yield pa.record_batch(list(map(pa.array, zip(*runs))), ["segment", "first", "stop"])
+
+
+def _repeated_windows(text: np.ndarray, window: int, space: Workspace) -> np.ndarray:
+    """Whether the window at each position of a shard also starts at another."""
     order, lcp = suffix_array(text, window, space)
     repeated = space.empty(len(text), bool)
     repeated[:] = False
     for start, end in space.blocks(1, len(text)):
         ranks = start + np.flatnonzero(lcp[start:end] == window)
         repeated[order[ranks]] = repeated[order[ranks - 1]] = True
-
-    offset = 0
-    for batch in catalogue:
-        runs = []
-        for row, (length, copies) in enumerate(zip(batch["length"].to_pylist(), batch["copies"].to_pylist())):
-            starts = np.concatenate([[False], repeated[offset : offset + length - window + 1] | (copies > 1), [False]])
-            edges = np.flatnonzero(starts[:-1] != starts[1:]).tolist()
-            runs += [(row, first, stop + window - 1) for first, stop in zip(edges[::2], edges[1::2])]
-            offset += length + 1
-        rows, firsts, stops = np.array(runs, np.int64).reshape(-1, 3).T
-        yield pa.record_batch({"segment": batch["segment"].take(rows), "first": firsts, "stop": stops})
+    return repeated
 
 
 def _mounted_scratch(spark: SparkSession) -> str | None:
@@ -201,10 +224,11 @@ def _mounted_scratch(spark: SparkSession) -> str | None:
 
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes between the spans, end to end. Casts between bytes and strings change no byte."""
-
-    def part(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
-
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))
-    return F.array_join(F.zip_with(starts, ends, part), "").cast("binary")
+    parts = let(text, lambda whole: F.zip_with(starts, ends, lambda a, b: _bytes(whole, a, b).cast("string")))
+    return F.array_join(parts, "").cast("binary")
+
+
+def _bytes(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
