@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.sources.tables import literal_table
 
 # Names that the operators use for columns of their own.
-CLASHING = (
-    "row", "row_key", "node", "host", "hash", "chunk", "removed", "remaining", "spans", "start", "length", "kept",
-    "group", "copies", "found", "matches", "value", "features", "probability", "tokens", "score", "a.b",
-)
+CLASHING = """row row_key node host hash chunk removed remaining spans start length kept group copies found
+matches value features probability tokens score counts n_words a.b""".split()
 
 
 def prose(seed: int, words: int, per_line: int = 12) -> str:

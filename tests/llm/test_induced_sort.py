@@ -11,7 +11,9 @@ from tests.llm.samples import prose
 from tillwise.llm.induced_sort import suffix_array
 from tillwise.llm.spill import SpillQueue, Workspace
 
-repetitive_texts = st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=7), st.integers(1, 14)), max_size=8)
+repetitive_texts = st.lists(
+    st.tuples(st.lists(st.integers(1, 4), max_size=7), st.integers(1, 14)), max_size=8
+)
 
 
 def sorted_suffixes(text: bytes, max_lcp: int) -> tuple[list[int], list[int]]:
@@ -21,7 +23,12 @@ def sorted_suffixes(text: bytes, max_lcp: int) -> tuple[list[int], list[int]]:
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(repetitive_texts, st.sampled_from([1, 5, 400]), st.sampled_from([64, 1 << 20]), st.sampled_from([3, 50, 999]))
+@given(
+    repetitive_texts,
+    st.sampled_from([1, 5, 400]),
+    st.sampled_from([64, 1 << 20]),
+    st.sampled_from([3, 50, 999]),
+)
 def test_order_and_prefixes_match_a_plain_sort(tmp_path_factory, parts, max_lcp, memory_bytes, block):
     text = b"".join(bytes(symbols) * times for symbols, times in parts) + b"\0"
     space = Workspace(str(tmp_path_factory.getbasetemp()), memory_bytes, block)

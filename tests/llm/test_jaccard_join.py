@@ -63,7 +63,9 @@ def test_bands_agree_as_often_as_the_similarity_predicts():
     signer, agreeing = BandSigner(5, 31, 6), []
     for seed in range(300):
         words = prose(seed, 104).encode().split()
-        agreeing.append((signer.band_hashes(b" ".join(words)) == signer.band_hashes(b" ".join(words[:84]))).mean())
+        agreeing.append(
+            (signer.band_hashes(b" ".join(words)) == signer.band_hashes(b" ".join(words[:84]))).mean()
+        )
     assert min(agreeing) > 0
     assert sum(agreeing) / len(agreeing) == pytest.approx(0.8**6, abs=0.02)
 

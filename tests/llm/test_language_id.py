@@ -23,7 +23,9 @@ SYLLABLES = {
 
 def written_in(lang: str, seed: int, words: int = 40) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang].split(), k=draw.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang].split(), k=draw.randint(1, 3))) for _ in range(words)
+    )
 
 
 def labelled(ids: range) -> list[tuple]:
@@ -39,12 +41,16 @@ def model(spark) -> LanguageModel:
 def test_relatives_have_contests_of_their_own(model):
     assert model.families[0] == ["germanic", "other", "romance"]
     contests = {family: (langs, weights.shape[1]) for family, (langs, weights) in model.languages.items()}
-    assert contests == {"germanic": (["da", "nb", "sv"], 3), "other": (["xx"], 0), "romance": (["es", "pt"], 1)}
+    assert contests == {
+        "germanic": (["da", "nb", "sv"], 3), "other": (["xx"], 0), "romance": (["es", "pt"], 1)
+    }
 
 
 def test_close_relatives_are_told_apart_in_unseen_texts(spark, model):
     unseen = labelled(range(1_000, 1_300))
-    predicted = keyed(model.predict(documents(spark, unseen, SCHEMA).withColumn("lang", F.lit("xx"))), "doc_id")
+    predicted = keyed(
+        model.predict(documents(spark, unseen, SCHEMA).withColumn("lang", F.lit("xx"))), "doc_id"
+    )
     assert sum(predicted[doc_id].lang == lang for doc_id, _, lang in unseen) >= 297
     assert all(0 < row.score <= 1 for row in predicted.values())
 

@@ -48,7 +48,9 @@ def test_odd_rows_have_no_license(spark):
 
 def test_documents_or_templates_may_be_empty(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
-    assert_rows(scan_licenses(documents(spark, [(1, MIT)]), [("X", None), ("Y", "word")]), [(1, None, None, [])])
+    assert_rows(
+        scan_licenses(documents(spark, [(1, MIT)]), [("X", None), ("Y", "word")]), [(1, None, None, [])]
+    )
 
 
 def test_the_scan_has_no_shuffle(table):

@@ -34,7 +34,9 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(loaded, texts):
 
 
 def test_other_kinds_of_tokenizer_encode_whole_texts(tokenizer_file):
-    tokenizer, token_bytes = load_tokenizer(os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json"))
+    tokenizer, token_bytes = load_tokenizer(
+        os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json")
+    )
     ids, offsets = BatchTokenizer(tokenizer, token_bytes).encode(pa.array(["Two  Words.", ""]))
     assert ids.tolist() == tokenizer.encode("Two  Words.", add_special_tokens=False).ids
     assert offsets.tolist() == [0, len(ids), len(ids)]

@@ -30,7 +30,9 @@ def test_each_rule_is_named_and_a_figure_at_its_limit_passes(spark):
         "\nmenu\nmenu x\nmenu\n".join(prose(5, 600, 60).split("\n")): ["duplicate_lines"],
         prose(6, 60).upper(): ["shouting"],
     }
-    judged = keyed(judge_documents(documents(spark, [(*row, "a") for row in enumerate(texts)], SCHEMA)), "doc_id")
+    judged = keyed(
+        judge_documents(documents(spark, [(*row, "a") for row in enumerate(texts)], SCHEMA)), "doc_id"
+    )
     assert [judged[k].failed_rules for k in range(len(texts))] == list(texts.values())
     assert all(row.kept == (not row.failed_rules) for row in judged.values())
 

@@ -22,7 +22,9 @@ def data_dir(data_root) -> str:
 
 
 def rows_of(data_dir: str, table: str = "documents", columns: tuple = ("doc_id", "text")) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def sha256(content: bytes) -> str:
@@ -112,8 +114,12 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, data_
     assert len(rows_of(data_dir)) > len(kept["quality_rules"]) > len(kept["line_dedup"])
 
     classes = brute_force.jaccard_classes(kept["line_dedup"])
-    assert kept["jaccard_join"] == [row for row, found in zip(kept["line_dedup"], classes) if found[0] == found[1]]
-    hits = brute_force.contamination(kept["jaccard_join"], rows_of(data_dir, "benchmark", ("item_id", "text")))
+    assert kept["jaccard_join"] == [
+        row for row, found in zip(kept["line_dedup"], classes) if found[0] == found[1]
+    ]
+    hits = brute_force.contamination(
+        kept["jaccard_join"], rows_of(data_dir, "benchmark", ("item_id", "text"))
+    )
     assert kept["decontamination"] == [row for row, found in zip(kept["jaccard_join"], hits) if not found[2]]
     pieces = [piece[:5] for piece in corpus_pipeline.run(spark, data_dir).collect()]
     assert_rows(pieces, expected_pieces(kept["decontamination"], tokenizer_file))

@@ -49,8 +49,13 @@ def test_mined_rules_are_the_shortest_confident_token_sets(mined):
 
 
 def test_unseen_urls_need_all_tokens_of_a_rule_and_the_list_comes_first(spark, table, mined, any_group_size):
-    urls = ["http://FREE-stuff.io/a/spins", "http://free.io/cars", "http://a.io/spins", "http://scam.org/fr/1"]
-    judged = keyed(judge_urls(documents(spark, list(enumerate(urls)), PAGES), table(LIST_SCHEMA, URL_LIST), mined), "page_id")
+    urls = [
+        "http://FREE-stuff.io/a/spins", "http://free.io/cars", "http://a.io/spins", "http://scam.org/fr/1"
+    ]
+    judged = keyed(
+        judge_urls(documents(spark, list(enumerate(urls)), PAGES), table(LIST_SCHEMA, URL_LIST), mined),
+        "page_id",
+    )
     assert [judged[k].verdict for k in range(4)] == ["block", "allow", "allow", "allow"]
     assert judged[0].rule_tokens == ["host:free", "path:spins"]
 
@@ -80,7 +85,9 @@ def test_the_longest_entry_decides_for_odd_urls_too(spark, table, mined):
 
 def test_block_wins_a_tie(spark, table, mined):
     listed = table(LIST_SCHEMA, [("a.io", "/", "allow"), ("A.io", "/", "block"), (None, None, "allow")])
-    assert judge_urls(documents(spark, [(1, "http://a.io/")], PAGES), listed, mined).first().verdict == "block"
+    assert judge_urls(
+        documents(spark, [(1, "http://a.io/")], PAGES), listed, mined
+    ).first().verdict == "block"
 
 
 def test_long_equal_urls_do_not_explode_the_mining(spark):

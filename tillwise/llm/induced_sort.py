@@ -75,7 +75,8 @@ class _Level:
             comparable = np.where(length == lengths[before >> 1], length, 0)
             numbered = name + np.cumsum(self._common_prefix(before, here, comparable) < length)
             names[here >> 1], name = numbered, numbered[-1]
-        return space.concatenate((names[valleys[start:end] >> 1] for start, end in blocks), np.int32), name + 1
+        in_text_order = (names[valleys[start:end] >> 1] for start, end in blocks)
+        return space.concatenate(in_text_order, np.int32), name + 1
 
     def sorted_valleys(self, order: np.ndarray, shared_names: np.ndarray) -> Iterator[Sorted]:
         """Turn the order and common prefixes of the text of names into those of the valleys."""
@@ -101,7 +102,7 @@ class _Level:
         return everything[::-1], shared[:0:-1]
 
     def _sweep(self, seeds: Iterable[Sorted], downwards: bool, with_lcp: bool) -> Sorted:
-        """Pop suffixes in order, and for each push the one that starts a symbol earlier if its bucket is even.
+        """Pop suffixes in order, each pushing the one that starts a symbol earlier if its bucket is even.
 
         Going downwards all bucket bits are flipped, which reverses the order and swaps even with odd.
         """
@@ -147,13 +148,14 @@ class _Level:
         return np.where((earlier & 1 == 0) & (positions > 0), earlier, _NOWHERE)
 
     def _through_runs(self, rows: np.ndarray, flip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Add the rows that would follow one by one while a whole bucket walks back through runs of its symbol.
+        """Add the rows that would follow while a whole bucket walks back through runs of its symbol.
 
         They keep their order at every step, and only the last step pushes anything.
         """
         positions = rows[:, 1] >> _LCP_BITS
         run = int(self._repeats[positions[0]])
-        reach = min(self._space.block // len(rows), positions.min(), 1_024) * (run == self._repeats[positions[-1]])
+        in_step = run == self._repeats[positions[-1]]
+        reach = min(self._space.block // len(rows), positions.min(), 1_024) if in_step else 0
         same = self._text[positions - np.arange(1, reach + 1)[:, None]] == self._text[positions[0]]
         steps = np.arange(np.logical_and.accumulate(same.all(axis=1)).sum() + 1)[:, None]
         lcp = rows[:, 1].astype(np.uint16) + steps
@@ -255,7 +257,9 @@ def _safe_to_pop(buckets: np.ndarray, targets: np.ndarray) -> int:
     return int(overtaken.searchsorted(True)) + 1
 
 
-def _tuples(buckets: np.ndarray, ranks: np.ndarray, positions: np.ndarray, lcp: np.ndarray | int) -> np.ndarray:
+def _tuples(
+    buckets: np.ndarray, ranks: np.ndarray, positions: np.ndarray, lcp: np.ndarray | int
+) -> np.ndarray:
     rows = np.empty((len(buckets), 2), np.int64)
     rows[:, 0] = buckets.astype(np.int64, copy=False) << _RANK_BITS | ranks
     rows[:, 1] = positions.astype(np.int64, copy=False) << _LCP_BITS | lcp

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.corpus import digest, keyed_rows, per_text, row_key, seniority, store, stored_step, whole_text
+from tillwise.llm.corpus import (
+    digest,
+    keyed_rows,
+    per_text,
+    row_key,
+    seniority,
+    store,
+    stored_step,
+    whole_text,
+)
 from tillwise.llm.hashing import scramble, window_hashes, word_hashes
 
 # A text weighs its bytes but at least this much, which bounds the number of texts in a block too.
@@ -94,7 +103,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         )
         .where("n_links > 0")
     )
-    classes = store(members.groupBy("root").agg(F.min("seniority").alias("senior"), F.sum("copies").alias("size")))
+    classes = store(
+        members.groupBy("root").agg(F.min("seniority").alias("senior"), F.sum("copies").alias("size"))
+    )
     return rows.join(members.join(classes, "root"), "node", "left").selectExpr(
         "doc_id",
         "row_key",
@@ -141,12 +152,13 @@ def _routes(texts: DataFrame, block_bytes: int) -> DataFrame:
         .where("texts > 1")
     )
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.load") / block_bytes))
+    block = F.xxhash64("home.band", salt).alias("block")
     homes = store(
         entries.join(buckets, "band")
         .groupBy("node")
         .agg(F.max(F.struct("load", "band")).alias("home"), F.collect_list("band").alias("shared"))
         .join(texts.select("node", "copies"), "node")
-        .select("node", "copies", F.xxhash64("home.band", salt).alias("block"), F.explode("shared").alias("band"))
+        .select("node", "copies", block, F.explode("shared").alias("band"))
     )
     blocks = store(homes.groupBy("band").agg(F.collect_set("block").alias("blocks")))
     return (
@@ -161,8 +173,8 @@ def _verify(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataF
     schema = pa.schema({"node": pa.binary(), "leader": pa.binary(), "links": pa.int64()})
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("low", "high"))
-        found = chain.from_iterable(_link_tile(list(tile), low == high, similarity) for (low, high), tile in tiles)
+        tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("low", "high"))
+        found = (link for _, tile in tiles for link in _link_tile(list(tile), similarity))
         for some in batched(found, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
@@ -178,10 +190,11 @@ def _verify(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataF
     )
 
 
-def _link_tile(tile: Sequence[dict], one_block: bool, similarity: Similarity) -> Iterator[dict]:
+def _link_tile(tile: Sequence[dict], similarity: Similarity) -> Iterator[dict]:
     if len(tile) < 2:
         return
     linked = jaccard_matrix([row["text"] for row in tile], similarity.n) >= similarity.threshold
+    one_block = tile[0]["low"] == tile[0]["high"]
     side = np.arange(len(tile)) if one_block else np.array([row["block"] for row in tile])
     linked &= side[:, None] != side
     links = linked @ np.array([row["copies"] for row in tile])

@@ -116,13 +116,16 @@ def ngram_features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         twos = part[:-3] << 8 | part[1:-2]
         threes = twos << 8 | part[2:-1]
         grams = np.concatenate([twos, threes, threes << 8 | part[3:]])
-        counts += np.bincount(grams * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS), minlength=1 << FEATURE_BITS)
+        hashed = grams * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
+        counts += np.bincount(hashed, minlength=1 << FEATURE_BITS)
     present = np.flatnonzero(counts > 0)
     shares = counts[present].astype(np.float32)
     return present, np.sqrt(shares / shares.sum())
 
 
-def fit_svm(examples: Sequence[tuple[np.ndarray, np.ndarray, int]], cost: float, passes: int = 20) -> np.ndarray:
+def fit_svm(
+    examples: Sequence[tuple[np.ndarray, np.ndarray, int]], cost: float, passes: int = 20
+) -> np.ndarray:
     """Weights for (indices, values, sign) under the squared hinge loss, by dual coordinate descent.
 
     After Hsieh et al. (2008). Every example must be a unit vector.
@@ -170,17 +173,18 @@ def _fit_tournaments(
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("lang", "ascending"), ("place", "ascending")])
         examples = [
-            (np.frombuffer(one["indices"], np.uint16).astype(np.intp), np.frombuffer(one["values"], np.float32), sign)
+            (np.frombuffer(indices, np.uint16).astype(np.intp), np.frombuffer(values, np.float32), sign)
             for several, sign in zip(rows["examples"].to_pylist(), rows["sign"].to_pylist())
-            for one in several
+            for indices, values in map(dict.values, several)
         ]
         weights = pa.array([fit_svm(examples, cost).tobytes()])
         return rows.select(["name", "contest"]).slice(0, 1).append_column("weights", weights)
 
     examples = per_text(_examples, "array<struct<indices: binary, values: binary>>").alias("examples")
+    entries = constant_table(sample.sparkSession, sides, "lang string, name string, contest int, sign int")
     fitted = (
         sample.select("lang", "place", examples)
-        .join(F.broadcast(constant_table(sample.sparkSession, sides, "lang string, name string, contest int, sign int")), "lang")
+        .join(F.broadcast(entries), "lang")
         .groupBy("name", "contest")
         .applyInArrow(fit, "name string, contest int, weights binary")
     )

@@ -47,7 +47,9 @@ def scan_licenses(
 
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
-    closest = F.transform(F.filter(passages, has_cue), lambda passage: _closest(passage, catalogue, threshold))
+    closest = F.transform(
+        F.filter(passages, has_cue), lambda passage: _closest(passage, catalogue, threshold)
+    )
     found = let(F.sort_array(F.array_compact(closest)), _best_of_each)
     matches = F.when(has_cue(text), found).otherwise(F.array().cast(_MATCHES))
     scanned = with_costly_columns(docs.select("doc_id", whole_text().alias("text")), {"matches": matches})
@@ -93,7 +95,9 @@ def _closest(passage: Column, catalogue: Column, threshold: float) -> Column:
         def compared(template: Column) -> Column:
             shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
             dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            match = F.struct(template["license"].alias("license"), dice.alias("dice"), passage.alias("passage"))
+            match = F.struct(
+                template["license"].alias("license"), dice.alias("dice"), passage.alias("passage")
+            )
             return let(match, lambda one: F.struct((-one["dice"]).alias("order"), one.alias("match")))
 
         scored = F.transform(F.filter(catalogue, within_reach), compared)

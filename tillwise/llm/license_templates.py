@@ -22,8 +22,12 @@ _NAMES = {
     "CC0-1.0": ("CC0 1.0 Universal",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-NC-4.0": (
+        "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"
+    ),
+    "CC-BY-ND-4.0": (
+        "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    ),
     "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
 }
@@ -64,7 +68,8 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 See the License for the specific language governing permissions and limitations under the License."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+is hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
@@ -96,7 +101,9 @@ _TEXTS = (
 
 def standard_templates() -> Iterator[tuple[str, str]]:
     """Pairs of licence and wording. A text of several paragraphs is also known by its first one."""
-    names = _NAMES | {spdx: (f"the {name}, version {version}",) for spdx, (name, version) in _GNU_LICENSES.items()}
+    names = _NAMES | {
+        spdx: (f"the {name}, version {version}",) for spdx, (name, version) in _GNU_LICENSES.items()
+    }
     for spdx, spellings in names.items():
         yield spdx, f"SPDX-License-Identifier: {spdx}"
         yield from ((spdx, notice.format(name)) for name in spellings for notice in _NOTICES)

@@ -68,7 +68,8 @@ def line_chunks(text: Column, window: int = 2) -> Column:
             return F.array_join(F.slice(lines, firsts[k] + 1, end - firsts[k]), "\n")
 
         rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-        return let(let(rolled, first_lines), lambda firsts: F.transform(firsts, lambda _, k: joined(firsts, k)))
+        cuts = let(rolled, first_lines)
+        return let(cuts, lambda firsts: F.transform(firsts, lambda _, k: joined(firsts, k)))
 
     return let(F.split(text, _LINE_BREAK), chunks)
 

@@ -52,7 +52,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """What a trainer reads: per sequence its padded `ids`, `n_tokens`, and its pieces' `doc_ids` and `offsets`.
+    """For a trainer, each sequence's padded `ids`, `n_tokens`, and its pieces' `doc_ids` and `offsets`.
 
     A sequence is padded to `capacity`, unless its length is a power of two.
     """

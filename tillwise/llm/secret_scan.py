@@ -56,7 +56,9 @@ class SecretForest:
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_findings: int = 20_000, trees: int = 40, depth: int = 10) -> SecretForest:
+    def fit(
+        cls, labelled: DataFrame, max_findings: int = 20_000, trees: int = 40, depth: int = 10
+    ) -> SecretForest:
         """Learn from reviewed candidates: `path`, `before`, `value`, `after` and the label `is_secret`.
 
         At most `max_findings` distinct ones are used, chosen by their hash. Rows without a value or a
@@ -66,7 +68,9 @@ class SecretForest:
         label = F.col("is_secret").cast("boolean").cast("double").alias("label")
         lot = F.xxhash64(*_FINDING, "label") / 2.0**64 + 0.5
         with scratch_scope(labelled.sparkSession):
-            usable = store(labelled.select(*texts, label).where("value != '' AND label IS NOT NULL").distinct())
+            usable = store(
+                labelled.select(*texts, label).where("value != '' AND label IS NOT NULL").distinct()
+            )
             thinned = usable.where(lot * usable.count() <= 1.25 * max_findings + 20)
             chosen = thinned.orderBy(lot).limit(max_findings)
             sample = store(with_features(chosen).select("features", "label"))

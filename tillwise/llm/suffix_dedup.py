@@ -35,6 +35,7 @@ from tillwise.sources.files import Location
 from tillwise.sources.scratch import scratch_path
 
 _SEGMENTS = "array<struct<start: long, length: long, anchor: long, recurs: boolean, segment: binary>>"
+_RUNS = "segment binary, first long, stop long"
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
 # Anchors that first stand in the same so many bytes of a text share a shard.
@@ -105,7 +106,9 @@ def cut_segments(text: bytes, window: int, anchor_length: int) -> list[tuple]:
 
 
 @stored_step
-def _repeated_spans(sources: DataFrame, window: int, anchor_lengths: Sequence[int], sharding: Sharding) -> DataFrame:
+def _repeated_spans(
+    sources: DataFrame, window: int, anchor_lengths: Sequence[int], sharding: Sharding
+) -> DataFrame:
     """From `source`, `text` and its number of `copies`: each source with repeats, and their `spans`."""
     suspects = _suspects(sources, window, anchor_lengths[0])
     distinct = store(
@@ -175,11 +178,13 @@ def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFra
     return store(
         parcels.repartitionById(shards, F.pmod("home", F.lit(shards)).cast("int"))
         .select("segments", "stretches")
-        .mapInArrow(partial(_find_repeats, window=window, space=space), "segment binary, first long, stop long")
+        .mapInArrow(partial(_find_repeats, window=window, space=space), _RUNS)
     )
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+def _find_repeats(
+    batches: Iterator[pa.RecordBatch], window: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
     catalogue = []
 
     def symbols() -> Iterator[np.ndarray]:
@@ -199,7 +204,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, space: Workspa
                     offset += window
                 marks = repeated[offset : (offset := offset + segment["end"] - segment["start"])]
                 marks = b"\1" * len(marks) if segment["copies"] > 1 else marks.tobytes()
-                runs += [(segment["segment"], run.start(), run.end() + window - 1) for run in re.finditer(b"\1+", marks)]
+                for run in re.finditer(b"\1+", marks):
+                    runs.append((segment["segment"], run.start(), run.end() + window - 1))
         if runs:
             yield pa.record_batch(list(map(pa.array, zip(*runs))), ["segment", "first", "stop"])
 

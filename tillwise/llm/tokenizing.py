@@ -51,7 +51,8 @@ class BatchTokenizer:
         ends_call = ~_token_borders(data)[offsets]
         ends_call[::_WORDS_PER_CALL] = True
         ids = np.concatenate([np.empty(0, np.uint32), *self._encode_parts(data, offsets[ends_call])])
-        return pa.LargeListArray.from_arrays(np.cumsum(self._token_bytes[ids]).searchsorted(offsets, "right"), ids)
+        token_ends = np.cumsum(self._token_bytes[ids])
+        return pa.LargeListArray.from_arrays(token_ends.searchsorted(offsets, "right"), ids)
 
     def _encode_parts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         for start, end in zip(offsets, offsets[1:]):
@@ -81,7 +82,8 @@ def _splits_into_words(settings: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         content = np.frombuffer(token["content"].encode(), np.uint8)
-        return not (token["lstrip"] or token["rstrip"] or token["single_word"] or _token_borders(content).any())
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (looks_around or _token_borders(content).any())
 
     return (
         not settings.get("normalizer")

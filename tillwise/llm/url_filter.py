@@ -89,12 +89,12 @@ def mine_rules(
         .agg((F.count_if("bad") / max(bad_urls, 1)).alias("support"), bad_share.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
-    longer = _matches(strong.select(F.col("rule_tokens").alias("tokens")), strong).where("tokens != rule_tokens")
+    longer = _matches(strong.selectExpr("rule_tokens AS tokens"), strong).where("tokens != rule_tokens")
     return strong.join(longer.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """One row per row of `pages`: `page_id`, `host`, `path`, the list's `rule`, `verdict`, and the mined rule.
+    """One row per row of `pages`: `page_id`, `host`, `path`, the list's `rule`, and the `verdict`.
 
     `listed` has `host`, `path` and `verdict`. An entry fits its host and all subdomains if the URL's
     path starts with its own. The longest entry decides, and of equally long ones `block` does. Without
@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     url = F.col("url").cast("string")
     addresses = pages.select("page_id", url, url_host(url).alias("host"), url_path(url).alias("path"))
     best = F.max(F.struct("confidence", "support", "rule_tokens")).alias("mined")
-    suspects = store(_matches(addresses.select("url", url_tokens(url).alias("tokens")), mined).groupBy("url").agg(best))
+    tokenised = addresses.select("url", url_tokens(url).alias("tokens"))
+    suspects = store(_matches(tokenised, mined).groupBy("url").agg(best))
     decided = store(_list_decisions(addresses, listed))
     return (
         addresses.join(store(decided.join(suspects, "url", "full")), "url", "left")
