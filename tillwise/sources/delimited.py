@@ -1,27 +1,39 @@
 """Headed UTF-8 CSV as spreadsheets write it (RFC 4180).
 
 Quotes, backslashes, line breaks and outer white space survive a round trip; empty text becomes
-null. Because a value may span lines, Spark reads each file in one task: deliver large extracts as
-many files, or set `spark.tillwise.csvLineBreaks` to false if no value holds a line break.
+null. A file in which a value spans lines has to be read by one task. Any other is read in splits.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import nan_to_null
+from tillwise.sources.files import Location
+
+log = logging.getLogger(__name__)
 
-LINE_BREAKS = "spark.tillwise.csvLineBreaks"
+# Spark does not split less than this, so there is nothing to find out about it.
+SPLITTABLE_BYTES = 4 << 20
+# A file of more that cannot be split holds up its job.
+OVERSIZED_BYTES = 1 << 30
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool | None = None
+) -> DataFrame:
     """Read CSV files that share one header; every column is text unless a schema is given.
 
-    A file with other headers, or a value that does not fit its type, fails the read.
+    A file with other headers, or a value that does not fit its type, fails the read. `line_breaks`
+    says whether a value may span lines. If it is not given, a parallel scan of the raw lines finds out.
     """
-    multi_line = spark.conf.get(LINE_BREAKS, "true")
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    if line_breaks is None:
+        line_breaks = Location(spark, path).size() <= SPLITTABLE_BYTES or _values_span_lines(spark, path)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema)
 
 
@@ -36,3 +48,13 @@ def write_csv_table(df: DataFrame, path: str) -> None:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).csv(path)
+
+
+def _values_span_lines(spark: SparkSession, path: str) -> bool:
+    """A line ends inside a value exactly if it opens a quote that it does not close."""
+    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return False
+    files = spark.read.load(path, "binaryFile")
+    for file in files.where(F.col("length") > OVERSIZED_BYTES).select("path", "length").take(10):
+        log.warning("One task reads all %d bytes of %s, because values span lines", file.length, file.path)
+    return True

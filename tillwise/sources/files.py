@@ -40,8 +40,9 @@ class Location:
         return None
 
     def size(self) -> int:
-        """Bytes stored at or below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """Bytes stored at or below this path or pattern."""
+        matches = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def claim(self) -> bool:
         """Create this file, empty. False if it exists already."""

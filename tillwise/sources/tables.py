@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegralType, StringType, StructType
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import as_column, nan_to_null
@@ -42,7 +42,7 @@ def read_source(
     """A job's input: a DataFrame, `table:<name>`, or a path to Parquet or headed CSV files.
 
     Columns are matched by name, after `rename`. Those that `schema` declares get its types, others
-    pass through, and absent `required` ones are an error.
+    pass through, and absent `required` ones are an error. So is a fraction where a whole number belongs.
     """
     df = source if isinstance(source, DataFrame) else _open(spark, str(source))
     if rename:
@@ -50,7 +50,7 @@ def read_source(
     require_columns(df, required)
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     casts = {
-        field.name: _convert(as_column(field.name), field.dataType, declared[field.name])
+        field.name: _convert(field.name, field.dataType, declared[field.name])
         for field in df.schema
         if declared.get(field.name, field.dataType) != field.dataType
     }
@@ -112,11 +112,17 @@ def _open(spark: SparkSession, source: str) -> DataFrame:
     return read_csv_table(spark, source) if ".csv" in name.lower() else spark.read.parquet(source)
 
 
-def _convert(column: Column, actual: DataType, declared: DataType) -> Column:
-    if DoubleType() in (actual, declared):
-        column = nan_to_null(column)
-    if isinstance(declared, IntegralType) and isinstance(actual, StringType):
+def _convert(name: str, actual: DataType, declared: DataType) -> Column:
+    column = nan_to_null(name) if DoubleType() in (actual, declared) else as_column(name)
+    if not (isinstance(declared, IntegralType) and isinstance(actual, StringType | FractionalType)):
+        return column.cast(declared)
+    whole, has_fraction = column, column % 1 != 0
+    if isinstance(actual, StringType):
         # Spreadsheets export whole numbers as 123.0 or 1.23E2. A double would lose digits of long ids.
+        has_exponent = F.upper(column).contains("E")
         in_full = column.cast("decimal(38, 0)").cast("string")
-        column = F.when(F.upper(column).contains("E"), in_full).otherwise(F.substring_index(column, ".", 1))
-    return column.cast(declared)
+        whole = F.when(has_exponent, in_full).otherwise(F.substring_index(column, ".", 1))
+        decimals = column.rlike(r"\.0*[1-9]")
+        has_fraction = F.when(has_exponent, column.cast("double") % 1 != 0).otherwise(decimals)
+    complaint = F.concat(F.lit(f"{name} must be a whole number, not "), column.cast("string"))
+    return F.when(has_fraction, F.raise_error(complaint)).otherwise(whole.cast(declared))
