@@ -20,7 +20,7 @@ from tillwise.session import rows_per_task
 from tillwise.sources.scratch import materialize
 
 RANGE = "_range"
-MAX_RANGES = 16_384
+_ENOUGH_SMALL_RANGES = 16_384
 _PROBES_PER_RANGE = 20
 
 
@@ -32,7 +32,8 @@ def with_ranges(stored: DataFrame, order: Sequence[Column | str], size: int) ->
     """
     limit = rows_per_task(stored.sparkSession)
     # Ranges are hashed to tasks, and several small ones per task even out better than one large one.
-    ranges = min(math.ceil(size / max(limit // 8, min(limit, 1_000))), MAX_RANGES)
+    small_ranges = math.ceil(size / max(limit // 8, min(limit, 1_000)))
+    ranges = max(min(small_ranges, _ENOUGH_SMALL_RANGES), math.ceil(size / limit))
     ranged = stored.withColumn(RANGE, F.lit(0))
     if ranges <= 1:
         return ranged

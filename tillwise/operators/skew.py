@@ -15,6 +15,8 @@ from tillwise.sources.scratch import materialize, scratch_path
 
 BROADCAST_BYTES = "spark.tillwise.broadcastBytes"
 MAX_LISTED_KEYS = 2_000
+# Keys in a row compress to almost nothing, so a broadcast is bounded in rows as well as in bytes.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,7 +35,10 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     theirs = {key: f"_lookup_{key}" for key in on}
     path = scratch_path(spark, "lookup")
     stored = materialize(lookup.withColumnsRenamed(theirs), path)
-    if Location(spark, path).size() <= int(spark.conf.get(BROADCAST_BYTES, str(16 << 20))):
+    size = Location(spark, path).size()
+    is_small = size <= int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
+    # Distinct keys take a byte each at the least, so the smallest tables need not be counted.
+    if is_small and (size <= MAX_BROADCAST_ROWS or stored.count() <= MAX_BROADCAST_ROWS):
         stored = F.broadcast(stored)
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(theirs[key])) for key in on))
     return rows.join(stored, same_key, how).drop(*theirs.values())
