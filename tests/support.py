@@ -1,10 +1,10 @@
 """Comparing Spark results with expected rows or with SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import table_path
@@ -20,6 +20,22 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's scans deliver during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    before = last_stage()
+    action()
+    stages = range(before + 1, last_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def keyed(df: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = df.collect()

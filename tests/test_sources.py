@@ -6,10 +6,12 @@ import pytest
 
 from tests.support import NAN, assert_rows
 from tillwise.errors import DataError
+from tillwise.session import concurrently
+from tillwise.sources import delimited
 from tillwise.sources.delimited import read_csv_table, write_csv_table
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output
-from tillwise.sources.scratch import checkpoint_root, materialize
+from tillwise.sources.scratch import checkpoint_root, materialize, scratch_scope
 from tillwise.sources.tables import read_result, read_source, stack
 
 # Made up for the test: text that breaks careless CSV handling.
@@ -40,6 +42,27 @@ def test_ids_stored_as_doubles_become_whole_numbers(spark, table):
     assert [row.id for row in ids.collect()] == [111, None]
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"), [("double", 0.7), ("string", "0.5"), ("string", "2.09"), ("string", "29E-1")]
+)
+def test_a_fraction_is_never_cut_off(spark, table, kind, value):
+    with pytest.raises(Exception, match=f"quantity must be a whole number, not {value}"):
+        read_source(spark, table(f"quantity {kind}", [(value,)]), "quantity bigint").collect()
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('"say ""hi"", 9"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_read_in_splits_unless_a_value_spans_lines(
+    spark, folder, caplog, monkeypatch, last, is_split
+):
+    monkeypatch.setattr(delimited, "OVERSIZED_BYTES", 1 << 20)
+    Path(folder, "big.csv").write_text("id,text\n" + f"1,{'x' * 100}\n" * 100_000 + f"2,{last}\n")
+    rows = read_source(spark, f"{folder}/*.csv", "id int")
+    total, tasks = rows.selectExpr(
+        "id", "spark_partition_id() AS task"
+    ).selectExpr("sum(id)", "max(task)").first()
+    assert (total, tasks > 0, "big.csv" not in caplog.text) == (100_002, is_split, is_split)
+
+
 def test_csv_files_with_different_headers_are_not_misread(spark, folder):
     Path(folder, "1.csv").write_text("a,b\n1,2\n")
     Path(folder, "2.csv").write_text("b,a\n2,1\n")
@@ -90,7 +113,7 @@ def test_keyed_table_follows_a_dictionary_through_upserts(spark, table, folder,
     steps = [(range(first_keys), []), ([2, 4], [2, 3]), ([3], [1]), ([], [4]), ([1, 4], []), ([5], [9])]
     for step, (written, replaced) in enumerate(steps):
         rows = {key: f"step {step}" for key in written}
-        stored = KeyedTable(spark, folder, ["k"], schema, max_layers=3, cluster_by="v")
+        stored = KeyedTable(spark, folder, ["k"], schema, max_layers=3, cluster_by=["v"])
         stored.upsert(table(schema, rows.items()), table("k int", zip(replaced)), step=step)
         expected = {k: v for k, v in expected.items() if k not in replaced} | rows
         reopened = KeyedTable.open(spark, folder)
@@ -106,6 +129,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        files = [Path(file.removeprefix("file:")) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

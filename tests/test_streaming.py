@@ -2,23 +2,27 @@
 
 import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, rows_read, run_sql
 from tests.test_clickstream import EVENTS, expected_sessions, random_events
 from tillwise.operators.skew import drop_copies
 from tillwise.plans import attribution_sql, marketing_sql, retail_sql, scoring_sql
 from tillwise.plans.scoring import scorecard_registry
+from tillwise.session import session_settings
+from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.scratch import checkpoint_root
 from tillwise.sources.tables import read_arrivals, table_path
 from tillwise.streaming import totals
 from tillwise.streaming.attribution import stream_attribution
 from tillwise.streaming.scoring import stream_scores
-from tillwise.streaming.sessions import stream_sessions
+from tillwise.streaming.sessions import SESSION_DAYS, stream_sessions
 
 
 def feed(rows, stream, folder: str):
@@ -64,7 +68,40 @@ def test_late_events_extend_and_join_stored_sessions(spark, table, folder):
     events = random_events()
     rows = table(EVENTS, events).toArrow()
     stored = feed(rows, lambda *paths: stream_sessions(spark, *paths, files_per_batch=1), folder)
-    assert_rows(stored.read(), expected_sessions(events))
+    assert_rows(stored.read().drop(*SESSION_DAYS), expected_sessions(events))
+
+
+def test_a_late_event_reads_only_nearby_sessions_and_leaves_no_scratch_tables(spark, table, folder):
+    def deliver(events) -> None:
+        events.write.mode("append").parquet(f"{folder}/arrivals")
+
+    def scratch_files() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    noon = "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(id % 100, 12) AS event_time"
+    events = spark.range(100_000).selectExpr(
+        "id AS event_id", noon, "id div 10 AS visitor_id", "'view' AS event_type"
+    )
+    deliver(events)
+    stream = partial(stream_sessions, spark, f"{folder}/arrivals", f"{folder}/out")
+    stream()
+    late, current = datetime(2026, 1, 3, 12, 10), datetime(2026, 4, 10, 12, 10)
+    deliver(table(EVENTS, [(-1, late, 5_000, "view", None, None), (-2, current, 9, "view", None, None)]))
+    before = scratch_files()
+    assert 0 < rows_read(spark, stream) < 20_000
+    assert scratch_files() == before
+    stored = KeyedTable.open(spark, f"{folder}/out").read()
+    assert_rows(stored.groupBy("event_count").count(), [(1, 99_998), (2, 2)])
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_in_rocksdb_unless_the_caller_chose_a_provider(spark, data_root, folder, chosen):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    settings = {setting: f"org.apache.spark.sql.execution.streaming.state.{chosen}"} if chosen else {}
+    with session_settings(spark, settings):
+        totals.stream_channel_conversions(spark, table_path(f"{data_root}/sf0.001", "ad_clicks"), folder)
+        assert spark.conf.get(setting, None) == settings.get(setting)
+    assert any(Path(folder).rglob("*.changelog")) == (chosen is None)
 
 
 def test_every_request_is_answered_exactly_once(spark, data_root, folder):

@@ -7,7 +7,7 @@ from tillwise.jobs.attribution import attribute_privately, count_behaviors, map_
 from tillwise.operators import attribution, behavior, item_graph, journeys, privacy, sessions
 from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table, table_path
-from tillwise.streaming.sessions import stream_sessions
+from tillwise.streaming.sessions import SESSION_DAYS, stream_sessions
 
 # A known seed makes these reports repeatable, and so protects nobody. Real releases use a secret one.
 REHEARSAL_SEED = "42"
@@ -26,7 +26,8 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same sessions, kept from the clickstream as a stream."""
-    return stream_sessions(spark, table_path(data_dir, "web_events"), scratch_path(spark)).read()
+    stored = stream_sessions(spark, table_path(data_dir, "web_events"), scratch_path(spark))
+    return stored.read().drop(*SESSION_DAYS)
 
 
 def behavior_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import quoted
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
+
 
 @dataclass
 class Version:
@@ -45,13 +47,24 @@ class Version:
         return Location(self.spark, f"{self.path}/{name}")
 
     def write(
-        self, name: str, df: DataFrame, format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[Column | str] = (),
     ) -> DataFrame:
-        """Store a table as `parquet`, `csv` or `json`, and return it as stored."""
+        """Store a table as `parquet`, `csv` or `json`, and return it as stored.
+
+        With `sort_by`, Parquet files are ordered and cut into small pages, which a lookup can skip.
+        """
         if format == "csv":
             write_csv_table(df, f"{self.path}/{name}")
         else:
-            df.write.save(f"{self.path}/{name}", format, partitionBy=list(partition_by) or None)
+            writer = df.write
+            if sort_by:
+                writer = df.sortWithinPartitions(*partition_by, *sort_by).write.options(**_SMALL_PAGES)
+            writer.save(f"{self.path}/{name}", format, partitionBy=list(partition_by) or None)
         self.tables[name] = {"format": format, "schema": df.schema.jsonValue()}
         return self.read(name)
 

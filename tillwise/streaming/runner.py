@@ -2,15 +2,33 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwise.session import session_settings
 from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.scratch import scratch_scope
 
+# Streams accept rows however late they are, so their state belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def run_stream(writer: DataStreamWriter, output: str, every: str | None) -> None:
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+    """Work off what has arrived, or go on at intervals of `every`, with state in RocksDB.
+
+    Settings that the caller has made for the state store are respected.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    unset = {name: value for name, value in STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    # A stream keeps a copy of the settings that it starts with.
+    with session_settings(spark, unset):
+        query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -28,12 +46,14 @@ def keep_current(
 
     Each changed row carries its full totals, so a batch that is replayed after a stop is harmless.
     """
-    table = KeyedTable(totals.sparkSession, output, keys, totals.schema)
+    spark = totals.sparkSession
+    table = KeyedTable(spark, output, keys, totals.schema)
 
     def apply(changed: DataFrame, batch: int) -> None:
         stored = table.upsert(changed, batch=batch)
         if after_change:
-            after_change(table, stored)
+            with scratch_scope(spark):
+                after_change(table, stored)
 
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(apply), output, every)
+    run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(apply), output, every)
     return table

@@ -32,5 +32,5 @@ def stream_scores(
     answers = drop_copies(answered, "request_id").withColumn("outcome", outcome)
     path = f"{output}/answers"
     writer = answers.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run_stream(writer, output, every)
+    run_stream(spark, writer, output, every)
     return spark.read.schema(answers.schema).parquet(path)

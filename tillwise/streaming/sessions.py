@@ -5,15 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import formulas
 from tillwise.functions.times import interval
 from tillwise.operators import sessions
 from tillwise.operators.skew import drop_copies
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
 from tillwise.streaming.runner import run_stream
 
+# Stored with each session and as part of its key: Spark skips Parquet pages by dates but not by
+# zone-free times, and only a condition on keys reaches every layer of a keyed table.
+SESSION_DAYS = {"first_day": "date(session_start)", "last_day": "date(session_end)"}
+# A batch that reaches more days is a backfill, for which the whole table is read.
+_MAX_LISTED_DAYS = 200
+
 
 def stream_sessions(
     spark: SparkSession,
@@ -31,27 +38,49 @@ def stream_sessions(
     timeout = timedelta(minutes=timeout_minutes)
     arriving = read_arrivals(spark, events, SCHEMAS["web_events"], files_per_batch)
     fresh = drop_copies(sessions.identified_events(arriving), "event_id")
-    schema = sessions.activity_spans(fresh, timeout).schema
-    table = KeyedTable(spark, output, sessions.SESSION_KEYS, schema, cluster_by="session_end")
+    days = formulas(**SESSION_DAYS)
+    schema = sessions.activity_spans(fresh, timeout).withColumns(days).schema
+    keys = [*sessions.SESSION_KEYS, *days]
+    table = KeyedTable(spark, output, keys, schema, cluster_by=["last_day", "visitor_id"])
 
     def merge(new_events: DataFrame, batch: int) -> None:
-        # A replayed batch is read all the same, because that is what commits its event ids.
-        spans = materialize(sessions.activity_spans(new_events, timeout))
-        if batch <= table.facts.get("batch", -1):
-            return
-        reach = spans.groupBy("visitor_id").agg(
-            (F.min("session_start") - interval(timeout)).alias("earliest"),
-            (F.max("session_end") + interval(timeout)).alias("latest"),
-        )
-        touched = (
-            table.read()
-            .where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
-            .join(reach, "visitor_id")
-            .where("session_end >= earliest AND session_start <= latest")
-            .drop("earliest", "latest")
-        )
-        merged = sessions.merge_spans(spans.unionByName(touched), timeout)
-        table.upsert(merged, replacing=touched, batch=batch)
+        with scratch_scope(spark):
+            # A replayed batch is read all the same, because that is what commits its event ids.
+            spans = materialize(sessions.activity_spans(new_events, timeout))
+            if batch > table.facts.get("batch", -1):
+                touched = materialize(_within_reach(table.read(), spans, timeout))
+                merged = sessions.merge_spans(spans.unionByName(touched.drop(*days)), timeout)
+                table.upsert(merged.withColumns(days), replacing=touched, batch=batch)
 
-    run_stream(fresh.writeStream.foreachBatch(merge), output, every)
+    run_stream(spark, fresh.writeStream.foreachBatch(merge), output, every)
     return table
+
+
+def _within_reach(stored: DataFrame, spans: DataFrame, timeout: timedelta) -> DataFrame:
+    """The stored sessions that the spans may join.
+
+    They are looked for only on the days that the spans reach, each with its own range of visitors. So
+    one late event adds a few pages of one day to what a batch reads, not all days since.
+    """
+    reaches = spans.select(
+        "visitor_id",
+        (F.col("session_start") - interval(timeout)).alias("earliest"),
+        (F.col("session_end") + interval(timeout)).alias("latest"),
+    )
+    days = (
+        reaches.selectExpr("visitor_id", "explode(sequence(date(earliest), date(latest))) AS day")
+        .groupBy("day")
+        .agg(F.min("visitor_id"), F.max("visitor_id"))
+        .take(_MAX_LISTED_DAYS + 1)
+    )
+    if len(days) <= _MAX_LISTED_DAYS:
+        overlapping = (
+            f"visitor_id BETWEEN {lowest} AND {highest} AND DATE '{day}' BETWEEN first_day AND last_day"
+            for day, lowest, highest in days
+        )
+        stored = stored.where(" OR ".join(overlapping) or "false")
+    reach = reaches.groupBy("visitor_id").agg(
+        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+    )
+    touched = stored.join(reach, "visitor_id").where("session_end >= earliest AND session_start <= latest")
+    return touched.drop("earliest", "latest")
