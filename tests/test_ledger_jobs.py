@@ -1,13 +1,15 @@
 import csv
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_read
 from tests.test_snapshots import LINES, expected_snapshots, line, random_ledger
 from tillwise.jobs import ledger
 from tillwise.operators.snapshots import snapshot_calendar
+from tillwise.plans.retail import raw_ledger
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output
 
@@ -59,7 +61,8 @@ def test_snapshot_job_writes_ordered_csv_and_reports(spark, table, folder):
     assert order == sorted(order)
 
 
-def test_refresh_equals_a_full_build_after_every_load(spark, table, folder):
+def test_refresh_equals_a_full_build_after_every_load(spark, table, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_LISTED_KEYS", 2)
     lines = sorted(random_ledger(2), key=lambda row: row[3])
     late = [*lines[10:300:9], line(77, datetime(2010, 1, 5))]
     on_time = [row for i, row in enumerate(lines) if i not in range(10, 300, 9)]
@@ -74,6 +77,24 @@ def test_refresh_equals_a_full_build_after_every_load(spark, table, folder):
     assert_rows(ledger.refresh_snapshots(spark, table(LINES, late), 4, folder, START, END).read(), expected)
 
 
+def test_refresh_month_by_month_goes_on_from_the_stored_snapshots(spark, table, folder):
+    lines = [*random_ledger(4), line(88, datetime(2010, 1, 1)), line(88, datetime(2010, 2, 1, 0, 0, 1))]
+    cuts = [datetime.min, datetime(2010, 12, 20), datetime(2011, 2, 3), datetime(2011, 7, 1), datetime.max]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        load = [row for row in lines if start <= row[3] < end]
+        stored = ledger.refresh_snapshots(spark, table(LINES, load), number, folder, START, END)
+        assert_rows(stored.read().drop("added_in"), snapshots_so_far([row for row in lines if row[3] < end]))
+
+
+def test_one_late_line_reads_a_small_part_of_the_history(spark, table, data_root, folder):
+    history = raw_ledger(spark, f"{data_root}/sf0.1")
+    ledger.refresh_snapshots(spark, history, 1, folder, START, END)
+    customer = history.agg({"customer_id": "median"}).first()[0]
+    late = table(LINES, [line(int(customer), datetime(2009, 12, 2))])
+    read = rows_read(spark, lambda: ledger.refresh_snapshots(spark, late, 2, folder, START, END))
+    assert 0 < read < history.count() / 10
+
+
 def test_a_load_that_stopped_is_applied_exactly_once(spark, table, folder, monkeypatch):
     lines = random_ledger(3)
 

@@ -1,12 +1,12 @@
 """From ledger extracts to the customer snapshot table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillwise.operators import snapshots
 from tillwise.operators.ledger import (
@@ -17,15 +17,17 @@ from tillwise.operators.ledger import (
     transaction_summary,
 )
 from tillwise.operators.quality import require_valid, validation_report
-from tillwise.operators.skew import attach
+from tillwise.operators.skew import MAX_LISTED_KEYS
 from tillwise.operators.snapshots import KEYS, STANDARD
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.tables import Source, read_result, read_source, stack
 
 log = logging.getLogger(__name__)
 
+_LABEL_WINDOW = timedelta(days=max(STANDARD.churn, STANDARD.propensity))
+
 
 def read_ledger(spark: SparkSession, ledger: Source) -> DataFrame:
     """Ledger lines under their standard names, from files or from the output of `ingest_extracts`."""
@@ -88,51 +90,77 @@ def refresh_snapshots(
     """Merge one numbered delivery of ledger lines into the stored snapshot table.
 
     Dates are added once their labels are complete. On the dates already stored, only customers whom
-    the delivery's late lines can affect are computed again. `added_in` keeps the load that first
-    produced a row. A load counts as finished in the same step that stores its rows, so it is never
-    half applied and is skipped when offered again.
+    the delivery's late lines can affect are computed again. Either way the work goes on from the last
+    snapshots that stay as they are, and reads the history only for its own months and customers.
+
+    `added_in` keeps the load that first produced a row. A load counts as finished in the same step that
+    stores its rows, so it is never half applied and is skipped when offered again.
     """
-    table = KeyedTable(spark, f"{output}/snapshots", KEYS, f"{STANDARD.schema}, added_in int")
+    schema = f"{STANDARD.schema}, added_in int"
+    table = KeyedTable(spark, f"{output}/snapshots", KEYS, schema, cluster_by=KEYS[::-1])
     loads: dict[str, str] = table.facts.get("loads", {})
     if str(load) in loads:
         log.info("Load %s is finished already", load)
         return table
 
     deliveries = Output(spark, f"{output}/transactions")
+    lines = clean_transactions(read_ledger(spark, delivery))
+    lines = lines.withColumn("month", F.trunc("invoice_date", "month"))
     with deliveries.publish() as version:
-        arrived = version.write("lines", clean_transactions(read_ledger(spark, delivery)))
-    loads = {**loads, str(load): version.name}
-    folders = (f"{deliveries.root}/{name}/lines" for name in loads.values())
-    history = spark.read.schema(arrived.schema).parquet(*folders)
+        arrived = version.write("lines", lines, partition_by=["month"], sort_by=["customer_id"])
+    before = stack([arrived.limit(0), *(deliveries.open(name).read("lines") for name in loads.values())])
 
     previous_end = table.facts.get("last_day") and date.fromisoformat(table.facts["last_day"])
-    last_day = max(filter(None, [previous_end, snapshots.ledger_end(arrived)]), default=None)
+    first_arrived, last_arrived = arrived.selectExpr(
+        "date(min(invoice_date))", "date(max(invoice_date))"
+    ).first()
+    last_day = max(filter(None, [previous_end, last_arrived]), default=None)
     stored_dates = list(map(date.fromisoformat, table.facts.get("dates", [])))
-    new_dates = set(snapshots.snapshot_calendar(start, end, last_day).dates) - set(stored_dates)
-
-    changes = [snapshots.build_snapshots(history, new_dates).withColumn("added_in", F.lit(load))]
-    if stored_dates:
-        changes.append(_corrections(table.read(), history, arrived, stored_dates))
-    table.upsert(
-        stack(changes).fillna(load, ["added_in"]),
-        loads=loads,
-        last_day=last_day and str(last_day),
-        dates=sorted(map(str, [*stored_dates, *new_dates])),
-    )
+    new_dates = sorted(set(snapshots.snapshot_calendar(start, end, last_day).dates) - set(stored_dates))
+    stale_dates = [day for day in stored_dates if first_arrived and first_arrived < day + _LABEL_WINDOW]
+
+    def recomputed(
+        stored: DataFrame, history: DataFrame, fresh: DataFrame, dates: Sequence[date]
+    ) -> DataFrame:
+        settled = max((day for day in stored_dates if day < dates[0]), default=None)
+        if settled:
+            since = min(settled, dates[0] - timedelta(days=STANDARD.lookback))
+            history = history.where(F.col("month") >= since.replace(day=1))
+        needed = history.unionByName(fresh).where(F.col("month") < dates[-1] + _LABEL_WINDOW)
+        return snapshots.continue_snapshots(stored.where(F.col("snapshot_date") == settled), needed, dates)
+
+    with scratch_scope(spark):
+        changes = [table.read().limit(0)]
+        if new_dates:
+            changes.append(recomputed(table.read(), before, arrived, new_dates))
+        if stale_dates:
+            late = arrived.where(f"invoice_date < TIMESTAMP_NTZ '{stale_dates[-1] + _LABEL_WINDOW}'")
+            stored, history, fresh = _of_customers(late, table.read(), before, arrived)
+            changes.append(_differing(recomputed(stored, history, fresh, stale_dates), stored, stale_dates))
+        table.upsert(
+            stack(changes).fillna(load, ["added_in"]),
+            loads={**loads, str(load): version.name},
+            last_day=last_day and str(last_day),
+            dates=sorted(map(str, [*stored_dates, *new_dates])),
+        )
     return table
 
 
-def _corrections(
-    stored: DataFrame, history: DataFrame, arrived: DataFrame, dates: Sequence[date]
-) -> DataFrame:
-    """Rows on stored dates that the arrived lines add or change; new ones lack `added_in`."""
-    labels_end = max(dates) + timedelta(days=STANDARD.churn)
-    late = arrived.where(f"invoice_date < TIMESTAMP_NTZ '{labels_end}'")
-    affected = late.select("customer_id").distinct()
+def _of_customers(lines: DataFrame, *tables: DataFrame) -> Iterator[DataFrame]:
+    """Each table's rows for the customers of `lines`. A short list of them lets the scan skip pages."""
+    customers = materialize(lines.select("customer_id").distinct())
+    listed = [row.customer_id for row in customers.take(MAX_LISTED_KEYS + 1)]
+    for table in tables:
+        kind = table.schema["customer_id"].dataType
+        if len(listed) <= MAX_LISTED_KEYS:
+            ids = (f"'{number}'" if kind == StringType() else f"{number}L" for number in listed)
+            yield table.where(f"customer_id IN ({', '.join(ids)})")
+        else:
+            yield table.join(customers.select(F.col("customer_id").cast(kind)), "customer_id", "left_semi")
+
+
+def _differing(fresh: DataFrame, stored: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The fresh rows that are not stored just so, with the stored `added_in`; new ones lack it."""
     values = F.struct(*STANDARD.features, *STANDARD.labels)
-    return (
-        snapshots.build_snapshots(attach(history, affected, ["customer_id"], "left_semi"), dates)
-        .join(stored.select(*KEYS, values.alias("stored_values"), "added_in"), list(KEYS), "left")
-        .where(~values.eqNullSafe(F.col("stored_values")))
-        .drop("stored_values")
-    )
+    known = stored.where(F.col("snapshot_date").isin(dates)).select(*KEYS, values.alias("stored"), "added_in")
+    return fresh.join(known, list(KEYS), "left").where(~values.eqNullSafe(F.col("stored"))).drop("stored")

@@ -114,6 +114,26 @@ def build_snapshots(
     )
 
 
+def continue_snapshots(
+    earlier: DataFrame, transactions: DataFrame, dates: Sequence[date], horizons: Horizons = STANDARD
+) -> DataFrame:
+    """`build_snapshots` without the whole history, from the snapshots of one earlier date.
+
+    `transactions` must hold every line from that date on, every line in a look-back window of `dates`,
+    and every line that `earlier` has not seen. Of all other lines only each customer's first and last
+    matter. Tenure and recency tell their days, so two lines stand in for them.
+    """
+    days_ago = F.explode(F.array("tenure_days", "recency_days")).alias("days_ago")
+    moment = "CAST(snapshot_date AS timestamp_ntz) - make_dt_interval(days_ago, 0, 0, 1)"
+    customer = F.col("customer_id").cast(transactions.schema["customer_id"].dataType)
+    stand_ins = (
+        earlier.select(customer, "snapshot_date", days_ago)
+        .selectExpr("customer_id", f"{moment} AS invoice_date", "true AS is_return")
+        .where(f"invoice_date < {_midnight(min(dates), -horizons.lookback)}")
+    )
+    return build_snapshots(stack([transactions, stand_ins]), dates, horizons)
+
+
 def monthly_snapshots(
     transactions: DataFrame, start: date, end: date, horizons: Horizons = STANDARD
 ) -> DataFrame:
