@@ -232,6 +232,34 @@ def test_long_chains_and_tight_loops_of_bots_are_solved_too(table):
     assert_item_probabilities(table, events)
 
 
+def test_folding_items_into_their_neighbours_changes_no_probability(table, monkeypatch):
+    monkeypatch.setattr(item_graph, "_BLOCK_ITEMS", 60)
+    generator, events = random.Random(1), []
+    for visitor in range(3):
+        item = generator.randrange(100)
+        for _ in range(3_000):
+            item = (item + generator.choice([-1, 0, 1, 1, 2])) % 100
+            events.append((len(events), START, visitor, "view", item, None))
+        events.append((len(events), START, visitor, "transaction" if visitor else "wishlist", None, None))
+    assert_item_probabilities(table, events)
+
+
+def test_rings_and_chains_of_twenty_thousand_items_settle_in_a_few_passes(table):
+    moves, expected = [], {}
+    for first, size, laps in [
+        (0, 2_500, 200), (10**5, 20_000, 200), (2 * 10**5, 2_500, 1), (3 * 10**5, 20_000, 1)
+    ]:
+        # Four sessions walk the items so many times, and one of them then buys.
+        last = first + size - 1
+        moves += [
+            (None, first, 4), *((item, item + 1, 4 * laps) for item in range(first, last)), (last, None, 1)
+        ]
+        moves += [(last, first, 4 * (laps - 1))] * (laps > 1)
+        expected |= dict.fromkeys(range(first, last + 1), 4 * laps)
+    found = item_graph.item_conversion_probability(table("src long, dst long, n long", moves), max_passes=6)
+    assert_rows(found, [(item, visits, 0.25) for item, visits in expected.items()], rel=2.5e-4)
+
+
 def test_no_events_give_no_items(table):
     moves = item_graph.item_moves(sessions.session_events(table(EVENTS, [])))
     assert_rows(item_graph.item_conversion_probability(moves), [])

@@ -3,19 +3,32 @@
 Two numbers per item are pushed along the edges with joins: the chance of having converted within
 the moves followed so far, and the chance of being still under way. The true conversion probability
 lies between the first and their sum, which tells exactly when to stop.
+
+A bot that walks a long chain, or circles among some pages, would need a pass for every few of its
+moves. Items on which shoppers linger like that get two exact short cuts. Those with few edges are
+folded into their neighbours, which shrinks chains and rings by a third each time. The rest are solved
+in blocks, side by side.
 """
 
+from functools import partial
+from itertools import count, islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.operators.ordering import with_rank
 from tillwise.operators.sessions import PURCHASE, VIEW
-from tillwise.sources.scratch import materialize
+from tillwise.session import concurrently
+from tillwise.sources.scratch import materialize, scratch_path, scratch_scope
 from tillwise.sources.tables import stack
 
 _MOVES_PER_PASS = 8
-_MAX_TRAPPED_ITEMS = 2_000
+# Items whose equations one task solves as a dense matrix.
+_BLOCK_ITEMS = 2_000
+# Folding an item joins each of its sources to each of its targets. It may make this many edges.
+_MAX_FOLDED_EDGES = 36
 
 
 def item_moves(events: DataFrame) -> DataFrame:
@@ -35,15 +48,26 @@ def item_moves(events: DataFrame) -> DataFrame:
 
 
 def item_conversion_probability(
-    moves: DataFrame, tolerance: float = 1e-3, max_passes: int = 1_000
+    moves: DataFrame, tolerance: float = 1e-3, max_passes: int | None = None
 ) -> DataFrame:
-    """Per item: its `visits`, and the chance of eventually buying, within a relative `tolerance`."""
-    edges = materialize(_edges(materialize(moves)))
+    """Per item: its `visits`, and the chance of eventually buying, within a relative `tolerance`.
+
+    With `max_passes`, a graph that needs more is an error.
+    """
+    path = scratch_path(moves.sparkSession)
+    with scratch_scope(moves.sparkSession):
+        values = _settle(materialize(_edges(materialize(moves))), tolerance, max_passes)
+        # The shoppers still under way are taken to convert at the rate of those who finished.
+        estimate = "least(converted / (1 - pending), 1D) AS p_conversion"
+        return materialize(values.selectExpr("item_id", "visits", estimate), path)
+
+
+def _settle(edges: DataFrame, tolerance: float, max_passes: int | None) -> DataFrame:
     values = edges.where("src = dst").selectExpr("src AS item_id", "0D AS converted", "1D AS pending")
     # Items are set aside at half the tolerance, which leaves the other half to those that follow them.
     is_final = f"pending <= {tolerance / 2}D * converted"
-    finished, before = [], Row(unreached=None, pending=1.0)
-    for _ in range(max_passes):
+    finished, folded, before = [], [], Row(unreached=None, pending=1.0)
+    for _ in islice(count(), max_passes):
         for _ in range(_MOVES_PER_PASS):
             values = _advance(edges, values)
         values = materialize(values)
@@ -57,15 +81,17 @@ def item_conversion_probability(
             # No further item has found a way to a purchase, so those without one have none.
             values = values.withColumn("pending", F.expr("IF(converted = 0, 0D, pending)"))
             if not progress.unsettled:
-                # The shoppers still under way are taken to convert at the rate of those who finished.
-                estimate = "least(converted / (1 - pending), 1D) AS p_conversion"
-                return stack([values, *finished]).selectExpr("item_id", "visits", estimate)
+                return _unfold(folded, stack([values, *finished]))
         if progress.final_share > 0.5:
             finished.append(values.where(is_final))
-            edges = materialize(_subgraph(edges, values, f"NOT {is_final}"))
+            going_on = values.withColumn("block", F.expr(f"IF({is_final}, NULL, 0)"))
+            edges = materialize(_within_blocks(edges, going_on).drop("block"))
             values = values.where(f"NOT {is_final}")
         if progress.pending > before.pending / 2:
-            values = materialize(_release_trapped(edges, values))
+            is_slow = f"pending >= {progress.pending / 4}D"
+            edges, values, rounds = _fold_sparse_items(edges, values, is_slow, len(folded))
+            folded += rounds
+            values = materialize(_solve_in_blocks(edges, values, is_slow))
         before = progress
     raise RuntimeError(f"Item probabilities did not settle within {max_passes} passes")
 
@@ -84,12 +110,14 @@ def _edges(moves: DataFrame) -> DataFrame:
         .agg(*(F.sum(total).alias(total) for total in ("visits", "exits", "bought")))
         .selectExpr("item AS src", "item AS dst", "visits", "exits", "bought")
     )
-    return stack([moves.where("src <> dst"), items]).fillna(0).withColumn("undecided", F.lit(0.0))
+    weights = {name: F.col(name).cast("double") for name in ("n", "exits", "bought")}
+    edges = stack([moves.where("src <> dst"), items]).fillna(0)
+    return edges.withColumns(weights | {"undecided": F.lit(0.0)})
 
 
 def _with_targets(edges: DataFrame, values: DataFrame) -> DataFrame:
     # The null-safe key gives both sides a plain shuffle, so that best sellers can be split.
-    return edges.join(values.drop("visits"), F.expr("dst <=> item_id"))
+    return edges.join(values.drop("visits"), F.expr("dst <=> item_id"), "left")
 
 
 def _advance(edges: DataFrame, values: DataFrame) -> DataFrame:
@@ -98,22 +126,22 @@ def _advance(edges: DataFrame, values: DataFrame) -> DataFrame:
         .groupBy(F.expr("src AS item_id"))
         .agg(
             F.expr("sum(visits) AS visits"),
-            F.expr("sum(bought + n * converted) / sum(exits) AS converted"),
-            F.expr("sum(undecided + n * pending) / sum(exits) AS pending"),
+            F.expr("sum(bought + n * coalesce(converted, 0)) / sum(exits) AS converted"),
+            F.expr("sum(undecided + n * coalesce(pending, 0)) / sum(exits) AS pending"),
         )
     )
 
 
-def _subgraph(edges: DataFrame, values: DataFrame, condition: str) -> DataFrame:
-    """The edges among the items that meet the condition.
+def _within_blocks(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges among items of the same `block`, for items that have one.
 
     A move to any other item ends there: it counts as `bought` or `undecided` by that item's values.
     """
-    members = values.where(condition).selectExpr("item_id AS member")
-    leaving = edges.join(members, F.expr("src <=> member"), "left_semi")
+    members = values.where("block IS NOT NULL").selectExpr("item_id AS member", "block AS own_block")
     return (
-        _with_targets(leaving, values.withColumn("inside", F.expr(condition)))
-        .groupBy("src", F.expr("IF(inside, dst, src) AS dst"))
+        _with_targets(edges.join(members, F.expr("src <=> member")), values)
+        .withColumn("inside", F.expr("block <=> own_block"))
+        .groupBy(F.expr("own_block AS block"), "src", F.expr("IF(inside, dst, src) AS dst"))
         .agg(
             F.expr("sum(IF(inside, n, 0)) AS n"),
             F.expr("sum(visits) AS visits"),
@@ -124,12 +152,79 @@ def _subgraph(edges: DataFrame, values: DataFrame, condition: str) -> DataFrame:
     )
 
 
-def _release_trapped(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Follow any number of moves at once among a bounded set of the slowest items.
+def _fold_sparse_items(
+    edges: DataFrame, values: DataFrame, is_slow: str, seed: int
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Take slow items out of the graph until they fit one block, or few more of them can go.
 
-    A bot that walks a long chain, or bounces between a few pages, would otherwise need a pass for
-    every few of its moves.
+    Gives the remaining edges and values, and for each round the outgoing edges of the items that went.
     """
+    spark, rounds = edges.sparkSession, []
+    slow, before = values.where(is_slow).count(), np.inf
+    while _BLOCK_ITEMS < slow < 0.97 * before:
+        chosen = materialize(_independent_items(edges, values.where(is_slow), seed + len(rounds)))
+        onward = materialize(edges.join(chosen, F.expr("src = item_id"), "left_semi"))
+        rest = [_bypassed(edges, onward), values.join(chosen, "item_id", "left_anti")]
+        edges, values = concurrently(spark, [partial(materialize, table) for table in rest])
+        rounds.append(onward)
+        slow, before = values.where(is_slow).count(), slow
+    return edges, values, rounds
+
+
+def _independent_items(edges: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+    """Some of the items that have few edges, no two of them neighbours: those that draw the lowest lot."""
+    moves = edges.where("src <> dst")
+    candidates = materialize(
+        moves.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (item_id, outgoing, incoming)")
+        .groupBy("item_id")
+        .agg(F.expr("sum(outgoing) * sum(incoming) AS new_edges"))
+        .where(F.col("new_edges") <= _MAX_FOLDED_EDGES)
+        .join(items, "item_id", "left_semi")
+        .select("item_id")
+    )
+    outdrawn = (
+        moves.join(candidates, F.expr("src = item_id"), "left_semi")
+        .join(candidates, F.expr("dst = item_id"), "left_semi")
+        .selectExpr(f"IF(xxhash64({seed}, src) > xxhash64({seed}, dst), src, dst) AS item_id")
+    )
+    return candidates.join(outdrawn, "item_id", "left_anti")
+
+
+def _bypassed(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """The graph without the sources of `onward`: a move to one of them goes straight on, in proportion."""
+    totals = onward.where("src = dst").selectExpr("src AS via", "exits AS total")
+    shares = onward.join(totals, F.expr("src = via")).selectExpr(
+        "via",
+        "dst AS next",
+        "n / total AS moving",
+        "bought / total AS buying",
+        "undecided / total AS waiting",
+    )
+    return (
+        edges.join(totals, F.expr("src = via"), "left_anti")
+        .join(shares, F.expr("dst = via"), "left")
+        .groupBy(
+            "src", F.expr("CASE WHEN via IS NULL THEN dst WHEN next = via THEN src ELSE next END AS dst")
+        )
+        .agg(
+            F.expr("sum(IF(next = src, 0, n * coalesce(moving, 1))) AS n"),
+            F.expr("sum(visits) AS visits"),
+            F.expr("sum(exits - IF(next = src, n * moving, 0)) AS exits"),
+            F.expr("sum(bought + n * coalesce(buying, 0)) AS bought"),
+            F.expr("sum(undecided + n * coalesce(waiting, 0)) AS undecided"),
+        )
+    )
+
+
+def _unfold(rounds: list[DataFrame], values: DataFrame) -> DataFrame:
+    """Add the folded items, last first. Each one's values follow from those of its targets."""
+    for onward in reversed(rounds):
+        values = stack([values, materialize(_advance(onward, values))])
+    return values
+
+
+def _solve_in_blocks(edges: DataFrame, values: DataFrame, is_slow: str) -> DataFrame:
+    """Follow any number of moves at once among slow items. Items of one trap are about equally slow."""
 
     def solve(graph: pd.DataFrame) -> pd.DataFrame:
         items = graph[graph["src"] == graph["dst"]].set_index("src")
@@ -141,10 +236,8 @@ def _release_trapped(edges: DataFrame, values: DataFrame) -> DataFrame:
         converted, pending = (np.linalg.inv(system.T).T @ items[["bought", "undecided"]].to_numpy()).T
         return pd.DataFrame({"item_id": items.index, "converted": converted, "pending": pending})
 
-    slowest = values.orderBy(F.desc("pending"), "item_id").select("item_id", "pending")
-    candidates = slowest.take(_MAX_TRAPPED_ITEMS)
-    trapped = (row.item_id for row in candidates if row.pending >= candidates[0].pending / 4)
-    is_trapped = f"item_id IN ({', '.join(map(str, trapped))})"
-    graph = _subgraph(edges, values, is_trapped).groupBy()
-    solved = graph.applyInPandas(solve, "item_id bigint, converted double, pending double")
-    return stack([values.where(f"NOT {is_trapped}"), solved])
+    quick = values.where(f"NOT {is_slow}")
+    ranked = with_rank(values.where(is_slow), [-F.col("pending"), "item_id"])
+    slow = ranked.selectExpr(*values.columns, f"(rank - 1) div {_BLOCK_ITEMS} AS block")
+    blocks = _within_blocks(edges, stack([quick, slow])).groupBy("block")
+    return stack([quick, blocks.applyInPandas(solve, "item_id bigint, converted double, pending double")])
