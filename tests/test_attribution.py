@@ -163,3 +163,26 @@ def test_share_densities_integrate_to_one_around_the_posterior_mean(spark, table
         mass = own.density * (own.bin_high - own.bin_low)
         assert (len(own), mass.sum()) == pytest.approx((60, 1))
         assert (mass * (own.bin_low + own.bin_high) / 2).sum() == pytest.approx(sample.mean(), abs=0.003)
+
+
+def test_a_graph_solved_on_its_edges_in_blocks_equals_the_dense_solution(table, monkeypatch):
+    edges = journeys.transition_counts(table(SCHEMAS["journeys"], random_journeys()), ["segment"])
+    dense = attribution.removal_effects(edges, ["segment"]).collect()
+    monkeypatch.setattr(attribution, "_DENSE_STATES", 1)
+    monkeypatch.setattr(attribution, "_MATRIX_CELLS_IN_MEMORY", 50)
+    assert_rows(attribution.removal_effects(edges, ["segment"]), dense)
+
+
+def test_there_is_no_limit_on_channels(table):
+    channels = [f"keyword {number}" for number in range(12_000)]
+    moves = [move for name in channels for move in (("Start", name, 2), (name, "Conv", 1), (name, "Null", 1))]
+    effects = attribution.removal_effects(table(EDGE_SCHEMA, moves))
+    assert_rows(effects.selectExpr("channel", "12000 * removal_effect"), [(name, 1.0) for name in channels])
+
+
+def test_smaller_blocks_of_draws_still_make_every_draw_once(table, monkeypatch):
+    monkeypatch.setattr(attribution, "_WORK_PER_TASK", 50)
+    edges = table(EDGE_SCHEMA, [("Start", "a", 2), ("a", "Conv", 1), ("a", "Null", 1)])
+    draws = keyed(attribution.posterior_draws(edges, attribution.Posterior(draws=30)), "draw")
+    assert sorted(draws) == list(range(30))
+    assert len({row.p_conversion for row in draws.values()}) == 30

@@ -4,12 +4,14 @@ A channel's removal effect is 1 - q / p, where p is the chance of reaching Conv
 of doing so without entering the channel; its share is its effect over the sum of all effects.
 
 Spark reduces journeys to edge counts, whose number depends on the channels and not on the traffic.
-Each group's graph, and each block of its posterior draws, is then solved by its own task. For graphs
-whose states grow with the data, see `item_graph`.
+Each group's graph is then solved by its own tasks: one per block of posterior draws, or per block of
+channels if it is too large for a dense matrix. Blocks shrink as the graph grows. For graphs whose
+states grow with the data, see `item_graph`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.functions.columns import constant_array, formulas
+from tillwise.functions.columns import formulas
 from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.journeys import CONV, NULL, START, channel_traffic, journey_totals, transition_counts
 from tillwise.operators.ordering import with_rank
@@ -28,10 +30,12 @@ from tillwise.sources.tables import stack
 
 # Smaller effects are numerical noise and count as 0.
 NEGLIGIBLE_EFFECT = 1e-12
-# A group with more channels is refused: its matrix would not fit into a task.
-MAX_CHANNELS = 10_000
 
 _DRAWS_PER_TASK = 1_000
+# About how many multiplications one task's draws may take, at the cube of the states for each.
+_WORK_PER_TASK = 1e10
+# A graph with more states is solved on its edges alone.
+_DENSE_STATES = 2_000
 _MATRIX_CELLS_IN_MEMORY = 4_000_000
 
 
@@ -46,29 +50,28 @@ class Posterior:
     prior: float = 1.0
     seed: int = 42
 
-    @property
-    def block_starts(self) -> range:
-        return range(0, self.draws, _DRAWS_PER_TASK)
-
 
 def removal_effects(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per channel, under the observed frequencies: `p_conversion`, `p_without`, effect and share."""
 
     def solve(graph: pa.Table) -> dict:
-        channels, counts = _count_matrix(graph)
-        converting, through = _absorb(counts)
+        moves = _Moves.of(graph)
+        block = np.arange(graph["first"][0].as_py(), len(moves.channels), graph["step"][0].as_py())
+        converting, through = moves.absorb(block)
         return {
-            "channel": channels,
-            "touches": np.rint(counts[1:].sum(axis=1)),
-            "p_conversion": np.full(len(channels), converting),
+            "channel": [moves.channels[i] for i in block],
+            "touches": np.rint(moves.leaving[block + 1]),
+            "p_conversion": np.full(len(block), converting),
             "p_through": through,
         }
 
     schema = "channel string, touches bigint, p_conversion double, p_through double"
     effect = "try_divide(least(p_through, p_conversion), p_conversion)"
     all_effects = F.sum("removal_effect").over(Window.partitionBy(*by))
+    blocks = f"least(ceil(states * edges / {_MATRIX_CELLS_IN_MEMORY}), states)"
+    tasks = f"IF(states <= {_DENSE_STATES}, 1, {blocks})"
     return (
-        _per_graph(edges, by, solve, schema)
+        _per_graph(_in_blocks(edges, by, tasks, "sequence(0, step - 1)"), by, solve, schema, "first")
         .withColumns(
             formulas(
                 p_without="greatest(p_conversion - p_through, 0D)",
@@ -84,8 +87,7 @@ def conversion_probability(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
     """The chance of reaching Conv from Start under the observed frequencies."""
 
     def solve(graph: pa.Table) -> dict:
-        _, counts = _count_matrix(graph)
-        converting, _ = _absorb(counts)
+        converting, _ = _Moves.of(graph).absorb(np.arange(0))
         return {"p_conversion": [float(converting)]}
 
     return _per_graph(edges, by, solve, "p_conversion double")
@@ -100,8 +102,7 @@ def posterior_draws(
     """
 
     def solve(graph: pa.Table) -> dict:
-        channels, counts = _count_matrix(graph)
-        numbers, converting, effects = _draw_block(graph, counts, posterior)
+        channels, numbers, converting, effects = _draw_block(graph, posterior)
         positions = np.tile(np.arange(len(channels)), len(numbers))
         return {
             "draw": np.repeat(numbers, len(channels)),
@@ -112,7 +113,7 @@ def posterior_draws(
         }
 
     schema = "draw int, channel string, p_conversion double, effect double, share double"
-    return _per_graph(edges, by, solve, schema, posterior)
+    return _per_graph(_in_draw_blocks(edges, by, posterior), by, solve, schema, "first")
 
 
 def channel_dominance(
@@ -124,8 +125,7 @@ def channel_dominance(
     """
 
     def solve(graph: pa.Table) -> dict:
-        channels, counts = _count_matrix(graph)
-        *_, effects = _draw_block(graph, counts, posterior)
+        channels, *_, effects = _draw_block(graph, posterior)
         wins = np.zeros((len(channels), len(channels)), np.int64)
         for position in range(len(channels)):
             wins[position] = (effects[:, [position]] > effects).sum(axis=0)
@@ -133,8 +133,9 @@ def channel_dominance(
         names = pa.array(channels, pa.string())
         return {"channel_a": names.take(a), "channel_b": names.take(b), "wins": wins[a, b]}
 
+    schema = "channel_a string, channel_b string, wins bigint"
     return (
-        _per_graph(edges, by, solve, "channel_a string, channel_b string, wins bigint", posterior)
+        _per_graph(_in_draw_blocks(edges, by, posterior), by, solve, schema, "first")
         .groupBy(*by, "channel_a", "channel_b")
         .agg((F.sum("wins") / posterior.draws).alias("probability"))
     )
@@ -248,14 +249,29 @@ def _percentile(values: str, percent: int) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
 
 
+def _in_blocks(edges: DataFrame, by: Sequence[str], step: str, firsts: str) -> DataFrame:
+    """Each group's edges once per task, with the task's `first` piece of work and the `step` between them.
+
+    `step` is SQL over the group's numbers of `states` and `edges`, and `firsts` an array made from it.
+    """
+    group = Window.partitionBy(*by)
+    sizes = {"states": F.approx_count_distinct("src").over(group), "edges": F.count("*").over(group)}
+    blocks = edges.withColumns(sizes).selectExpr(*by, "src", "dst", "n", f"int({step}) AS step")
+    # Few bytes stand for much work here, so Spark must not merge these partitions by size.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    return blocks.withColumn("first", F.expr(f"explode({firsts})")).repartition(tasks, *by, "first")
+
+
+def _in_draw_blocks(edges: DataFrame, by: Sequence[str], posterior: Posterior) -> DataFrame:
+    draws = f"least(ceil({_WORK_PER_TASK} / pow(states, 3)), {_DRAWS_PER_TASK})"
+    blocks = _in_blocks(edges, by, draws, f"sequence(0, {posterior.draws - 1}, step)")
+    return blocks.withColumn("seed", shuffle_key(posterior.seed, *by, "first"))
+
+
 def _per_graph(
-    edges: DataFrame,
-    by: Sequence[str],
-    solve: Callable[[pa.Table], dict],
-    schema: str,
-    posterior: Posterior | None = None,
+    edges: DataFrame, by: Sequence[str], solve: Callable[[pa.Table], dict], schema: str, *block: str
 ) -> DataFrame:
-    """Run `solve` on each group's edges; with a posterior, once for every block of its draws."""
+    """Run `solve` on each group's edges, or on each `block` of them."""
     solved = StructType.fromDDL(schema)
     arrow_types = to_arrow_schema(solved)
 
@@ -264,30 +280,59 @@ def _per_graph(
         keys = [graph[key].take(np.zeros(len(rows), np.int64)) for key in by]
         return pa.table(keys + rows.columns, [*by, *rows.column_names])
 
-    graphs, tasks = edges.select(*by, "src", "dst", F.col("n").cast("double")), list(by)
-    if posterior:
-        tasks.append("first_draw")
-        # Few bytes stand for much work here, so Spark must not merge these partitions by size.
-        graphs = (
-            graphs.withColumn("first_draw", F.explode(constant_array(posterior.block_starts, "int")))
-            .withColumn("seed", shuffle_key(posterior.seed, *tasks))
-            .repartition(edges.sparkSession.sparkContext.defaultParallelism, *tasks)
-        )
     result = StructType([edges.schema[key] for key in by] + solved.fields).toNullable()
-    return graphs.groupBy(*tasks).applyInArrow(run, result)
+    return edges.groupBy(*by, *block).applyInArrow(run, result)
 
 
-def _count_matrix(graph: pa.Table) -> tuple[list[str], np.ndarray]:
-    """Rows are Start and the channels; columns are the same states, then Conv and Null."""
-    sources, targets = graph["src"].to_pylist(), graph["dst"].to_pylist()
-    channels = sorted({*sources, *targets} - {START, CONV, NULL})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"{len(channels)} channels in one graph; at most {MAX_CHANNELS} can be solved")
-    position = {state: i for i, state in enumerate([START, *channels, CONV, NULL])}
-    counts = np.zeros((len(channels) + 1, len(position)))
-    cells = [position[state] for state in sources], [position[state] for state in targets]
-    np.add.at(counts, cells, graph["n"].to_numpy())
-    return channels, counts
+@dataclass(frozen=True)
+class _Moves:
+    """One graph's edges between numbered states: Start, the channels, Conv and Null."""
+
+    channels: list[str]
+    sources: np.ndarray
+    targets: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, graph: pa.Table) -> Self:
+        sources, targets = graph["src"].to_pylist(), graph["dst"].to_pylist()
+        channels = sorted({*sources, *targets} - {START, CONV, NULL})
+        position = {state: i for i, state in enumerate([START, *channels, CONV, NULL])}
+        numbered = (np.array([position[state] for state in states]) for states in (sources, targets))
+        return cls(channels, *numbered, graph["n"].to_numpy().astype(float))
+
+    @property
+    def leaving(self) -> np.ndarray:
+        return np.bincount(self.sources, self.counts, len(self.channels) + 1)
+
+    def matrix(self) -> np.ndarray:
+        """The counts, with a row for Start and each channel and a column for every state."""
+        counts = np.zeros((len(self.channels) + 1, len(self.channels) + 3))
+        np.add.at(counts, (self.sources, self.targets), self.counts)
+        return counts
+
+    def absorb(self, block: np.ndarray) -> tuple[float, np.ndarray]:
+        """What `_absorb` gives, for the channels at the positions in `block`."""
+        states = len(self.channels) + 1
+        if states <= _DENSE_STATES:
+            converting, through = _absorb(self.matrix())
+            return converting, through[block]
+        # Staying in a channel changes no outcome, and without it far fewer moves have to be followed.
+        moving = (self.sources != self.targets) & (self.counts > 0)
+        sources, targets, counts = self.sources[moving], self.targets[moving], self.counts[moving]
+        chances = counts / np.bincount(sources, counts)[sources]
+
+        def expected_visits(state: int) -> np.ndarray:
+            total, arriving = 0.0, np.eye(1, states + 2, state)[0]
+            while (arriving > np.finfo(float).eps * total).any():
+                total = total + arriving
+                arriving = np.bincount(sources, chances * arriving[targets], states + 2)
+            return total
+
+        converts_from = expected_visits(states)
+        visits = ((state, expected_visits(state)) for state in block + 1)
+        reaches = np.array([column[0] / column[state] for state, column in visits])
+        return converts_from[0], reaches * converts_from[block + 1]
 
 
 def _absorb(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -304,12 +349,12 @@ def _absorb(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return converts_from[..., 0], (reaches * converts_from)[..., 1:]
 
 
-def _draw_block(
-    graph: pa.Table, counts: np.ndarray, posterior: Posterior
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """This block's draw numbers, with each draw's conversion probability and removal effects."""
-    first = graph["first_draw"][0].as_py()
-    numbers = np.arange(first, min(first + _DRAWS_PER_TASK, posterior.draws))
+def _draw_block(graph: pa.Table, posterior: Posterior) -> tuple[
+    list[str], np.ndarray, np.ndarray, np.ndarray
+]:
+    """The channels and this block's draw numbers, with each draw's conversion probability and effects."""
+    moves, first, step = _Moves.of(graph), graph["first"][0].as_py(), graph["step"][0].as_py()
+    counts, numbers = moves.matrix(), np.arange(first, min(first + step, posterior.draws))
     generator = np.random.default_rng(graph["seed"][0].as_py() % 2**64)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -319,4 +364,4 @@ def _draw_block(
             yield _absorb(generator.standard_gamma(counts + posterior.prior, shape))
 
     converting, through = map(np.concatenate, zip(*batches()))
-    return numbers, converting, np.clip(through / converting[:, None], 0.0, 1.0)
+    return moves.channels, numbers, converting, np.clip(through / converting[:, None], 0.0, 1.0)
