@@ -6,11 +6,11 @@ import pytest
 from tests import brute_force
 from tests.support import NAN, assert_rows, keyed
 from tillwise.errors import DataError
-from tillwise.jobs.marketing import SPEND_CHANNELS, allocate_budgets
+from tillwise.jobs.marketing import SPEND_CHANNELS, allocate_budgets, fit_marketing_mix
 from tillwise.operators import marketing_mix
 from tillwise.plans import marketing as plans
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import load_table
+from tillwise.sources.tables import load_table, table_path
 
 USUAL, FOUR_WEEKS, FIVE_WEEKS, SIX_WEEKS, NO_TV, TWINS, NO_EFFECT, FLAT_SALES, PERFECT = range(9)
 
@@ -98,9 +98,41 @@ def test_both_models_on_the_sample_markets(spark, data_root):
         if len(own) >= 5:
             assert_lasso(lasso, market, spend, sales)
 
-    average = weeks.groupby("week_start").mean()
-    national = {(None, row.channel): row for row in plans.mmm_national_allocation(spark, data_dir).collect()}
-    assert_lasso(national, None, average[list(SPEND_CHANNELS)].to_numpy(), average.sales.to_numpy())
+    measures = [*SPEND_CHANNELS, "sales"]
+    weeks = weeks.sort_values(["week_start", "market_id"])
+    series = (weeks[measures] - weeks.groupby("market_id")[measures].transform("mean")).to_numpy()
+    pooled = plans.mmm_single_series(spark, data_dir).withColumnRenamed("lasso_coefficient", "coefficient")
+    found = {(None, row.channel): row for row in pooled.collect()}
+    assert_lasso(found, None, series[:, :4], series[:, 4])
+    slopes = np.linalg.lstsq(brute_force.with_intercept(series[:, :4]), series[:, 4])[0][1:]
+    assert_rows([row[:3] for row in found.values()], zip(SPEND_CHANNELS, [len(series)] * 4, slopes))
+
+
+@pytest.mark.parametrize("tv_effect", [0, 2])
+def test_markets_that_join_late_are_not_read_as_an_effect(spark, table, folder, tv_effect):
+    generator, rows = np.random.default_rng(1), []
+    for market in range(3):
+        for week in range(20 * market, 80):
+            spend = generator.uniform(100, 200, 4) * (market + 1)
+            sales = 1_000.1 * 10**market + tv_effect * spend[0]
+            rows.append((market, date(2025, 1, 6) + timedelta(weeks=week), *spend, sales, None))
+    table(SCHEMAS["market_weeks"], rows).write.parquet(table_path(folder, "market_weeks"))
+    found = keyed(plans.mmm_national_allocation(spark, folder), "channel")
+    assert [found[channel].allocation for channel in SPEND_CHANNELS] == [2_500 * tv_effect, 0, 0, 0]
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_a_plain_file_is_fitted_in_the_order_of_its_lines(spark, folder):
+    spend, sales = made_up_markets()[USUAL]
+    header = ",".join([*SPEND_CHANNELS, "Net Sales"])
+    np.savetxt(f"{folder}/in.csv", np.column_stack([spend, sales]), delimiter=",", header=header, comments="")
+    fitted = fit_marketing_mix(spark, f"{folder}/in.csv", f"{folder}/out", 100, target="Net Sales")
+    assert_lasso(
+        {(None, row.channel): row for row in fitted.read("allocation").collect()}, None, spend, sales
+    )
+    assert (fitted.read("least_squares").count(), fitted.facts) == (5, {"rows": 53})
+    with pytest.raises(DataError, match="absent: radio, sales"):
+        fit_marketing_mix(spark, f"{folder}/in.csv", f"{folder}/out", 100, channels=["radio"])
 
 
 def test_budgets_follow_the_positive_coefficients(table):

@@ -1,7 +1,11 @@
 """Reports on advertising channels, campaigns, media plans and the marketing mix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.columns import all_present, as_column, quoted
 from tillwise.operators import campaigns, marketing_mix, media_plans
 from tillwise.operators.quality import histogram, profile_table
 from tillwise.sources.outputs import Output, Version
@@ -74,12 +78,51 @@ def project_media_plans(spark: SparkSession, market_weeks: Source, output: str)
     return version
 
 
-def allocate_budgets(spark: SparkSession, market_weeks: Source, output: str, budget: float) -> Version:
+def fit_marketing_mix(
+    spark: SparkSession,
+    series: Source,
+    output: str,
+    budget: float,
+    channels: Sequence[str] = SPEND_CHANNELS,
+    target: str = "sales",
+    order: Sequence[str] = (),
+) -> Version:
+    """Fit the marketing-mix models on one series of spends and sales, and split a budget.
+
+    Every complete row counts, equal ones too. The lasso's folds follow the `order` columns, or else the
+    order in which the rows are read, which for one file is that of its lines.
+    """
+    measures = [*channels, target]
+    schema = ", ".join(f"{quoted(name)} double" for name in measures)
+    rows = read_source(spark, series, schema, [*measures, *order]).where(all_present(measures))
+    place = F.struct(*map(as_column, [*order, *measures])) if order else F.monotonically_increasing_id()
+    rows = materialize(rows.select(*map(as_column, measures), place.alias("_place")))
+    lasso = marketing_mix.mmm_lasso(rows, channels, target, "_place")
+    tables = {
+        "allocation": marketing_mix.allocate_budget(lasso, budget),
+        "least_squares": marketing_mix.mmm_ols(rows, channels, target),
+    }
+    with Output(spark, output).publish() as version:
+        version.write_all(tables)
+        version.facts["rows"] = rows.count()
+    return version
+
+
+def allocate_budgets(
+    spark: SparkSession,
+    market_weeks: Source,
+    output: str,
+    budget: float,
+    channels: Sequence[str] = SPEND_CHANNELS,
+    target: str = "sales",
+) -> Version:
     """Fit each market's marketing-mix models and suggest how to split a budget across channels."""
-    by = ["market_id"]
-    required = [*by, "week_start", *SPEND_CHANNELS, "sales"]
-    panel = read_source(spark, market_weeks, SCHEMAS["market_weeks"], required, str.lower)
-    model = {"channels": SPEND_CHANNELS, "target": "sales", "by": by}
+    by, measures = ["market_id"], [name.lower() for name in (*channels, target)]
+    schema = ", ".join(
+        ["market_id bigint, week_start date", *(f"{quoted(name)} double" for name in measures)]
+    )
+    panel = read_source(spark, market_weeks, schema, [*by, "week_start", *measures], str.lower)
+    model = {"channels": measures[:-1], "target": measures[-1], "by": by}
     weeks = materialize(marketing_mix.complete_periods(panel, period="week_start", **model))
     lasso = marketing_mix.mmm_lasso(weeks, period="week_start", **model)
     tables = {

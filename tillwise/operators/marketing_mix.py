@@ -6,17 +6,18 @@ period's own spend, with no carry-over or saturation.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions import regression
-from tillwise.functions.columns import all_present, constant_array, quoted
+from tillwise.functions.columns import all_present, as_column, constant_array
 from tillwise.functions.money import round_cents
+from tillwise.operators.moments import moments, read_moments
+from tillwise.operators.ordering import with_rank
 from tillwise.sources.tables import require_columns
 
 
@@ -29,16 +30,19 @@ def complete_periods(
     return panel.where(all_present([*channels, target])).select(*columns).distinct()
 
 
-def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group: `n`, the columns' `means`, and the upper triangle of their `covariances`."""
-    names = [quoted(name) for name in columns]
-    means = (f"avg({name})" for name in names)
-    covariances = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
-    return df.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.expr(f"array({', '.join(means)}) AS means"),
-        F.expr(f"array({', '.join(covariances)}) AS covariances"),
-    )
+def within_markets(periods: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each measure minus its market's mean, so that markets can be pooled into one series.
+
+    Otherwise a large market's high spend and high sales would be read as an effect.
+    """
+    market = Window.partitionBy(*by)
+
+    def centred(value: Column) -> Column:
+        # The mean of equal values may be off by a rounding error, which a lasso would go on to fit.
+        varies = F.min(value).over(market) < F.max(value).over(market)
+        return F.when(varies, value - F.avg(value).over(market)).otherwise(0.0)
+
+    return periods.withColumns({name: centred(as_column(name)) for name in measures})
 
 
 def mmm_ols(
@@ -51,7 +55,7 @@ def mmm_ols(
     terms = ["intercept", *channels]
 
     def solve(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return regression.least_squares(_read_moments(batch.to_struct_array(), len(terms)))
+        return regression.least_squares(read_moments(batch.to_struct_array(), len(terms)))
 
     summaries = moments(periods, [*channels, target], by).where(F.col("n") > len(terms))
     measures = regression.LEAST_SQUARES_MEASURES
@@ -78,7 +82,7 @@ def mmm_lasso(
     width = len(channels) + 1
 
     def solve(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        n, means, covariance = _read_moments(batch["folds"].flatten(), width)
+        n, means, covariance = read_moments(batch["folds"].flatten(), width)
         per_fold = regression.Moments(
             n.reshape(-1, folds),
             means.reshape(-1, folds, width),
@@ -87,10 +91,15 @@ def mmm_lasso(
         alpha, coefficients = regression.cross_validated_lasso(per_fold)
         return {"alpha": alpha[:, None], "coefficient": coefficients}
 
-    # A market holds each period once, so the calendar bounds the size of this window.
-    fold = F.ntile(folds).over(Window.partitionBy(*by).orderBy(period))
+    if by:
+        # A market holds each period once, so the calendar bounds the size of this window.
+        dealt = periods.withColumn("fold", F.ntile(folds).over(Window.partitionBy(*by).orderBy(period)))
+    else:
+        size, extra = f"group_size div {folds}", f"group_size % {folds}"
+        fold = f"greatest((rank - 1) div ({size} + 1), (rank - 1 - {extra}) div nullif({size}, 0))"
+        dealt = with_rank(periods, [period]).withColumn("fold", F.expr(fold))
     summaries = (
-        moments(periods.withColumn("fold", fold), [*channels, target], [*by, "fold"])
+        moments(dealt, [*channels, target], [*by, "fold"])
         .groupBy(*by)
         .agg(F.expr("sort_array(collect_list(struct(fold, n, means, covariances))) AS folds"))
         .where(F.size("folds") == folds)
@@ -109,15 +118,6 @@ def allocate_budget(coefficients: DataFrame, budget: float, by: Sequence[str] =
     return coefficients.withColumn("allocation", round_cents(budget * F.coalesce(share, F.lit(0.0))))
 
 
-def _read_moments(rows: pa.StructArray, width: int) -> regression.Moments:
-    first, second = np.triu_indices(width)
-    covariance = np.empty((len(rows), width, width))
-    triangle = rows.field("covariances").flatten().to_numpy().reshape(len(rows), len(first))
-    covariance[:, first, second] = covariance[:, second, first] = triangle
-    means = rows.field("means").flatten().to_numpy().reshape(len(rows), width)
-    return regression.Moments(rows.field("n").to_numpy().astype(float), means, covariance)
-
-
 def _solve_markets(
     summaries: DataFrame,
     keep: Sequence[str],

@@ -1,11 +1,11 @@
 """Queries on advertising channels, campaigns, media plans and the marketing mix."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.jobs import marketing as jobs
 from tillwise.jobs.marketing import PLAN_KEYS, SPEND_CHANNELS
 from tillwise.operators import campaigns, marketing_mix, media_plans, quality
+from tillwise.sources.outputs import Version
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import load_table, table_path
 from tillwise.streaming.totals import stream_channel_conversions
@@ -85,11 +85,36 @@ def mmm_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mmm_national_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lasso model and budget split for the whole business, from its average market per week."""
-    measures = [*SPEND_CHANNELS, "sales"]
-    weeks = _weeks(spark, data_dir).groupBy("week_start").agg(*(F.avg(m).alias(m) for m in measures))
-    lasso = marketing_mix.mmm_lasso(weeks, SPEND_CHANNELS, "sales", "week_start")
-    return marketing_mix.allocate_budget(lasso, BUDGET)
+    """One lasso model and budget split for the whole business, from the swings within each market."""
+    return _pooled_fit(spark, data_dir).read("allocation")
+
+
+def mmm_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares, the lasso and the budget split side by side, for all markets pooled into one series."""
+    fitted = _pooled_fit(spark, data_dir)
+    baseline = fitted.read("least_squares").withColumnsRenamed(
+        {"term": "channel", "coefficient": "ols_coefficient"}
+    )
+    return (
+        fitted.read("allocation")
+        .join(baseline, "channel", "left")
+        .selectExpr(
+            "channel",
+            f"{fitted.facts['rows']}L AS row_count",
+            "ols_coefficient",
+            "std_error",
+            "p_value",
+            "r_squared",
+            "alpha",
+            "coefficient AS lasso_coefficient",
+            "allocation",
+        )
+    )
+
+
+def _pooled_fit(spark: SparkSession, data_dir: str) -> Version:
+    series = marketing_mix.within_markets(_weeks(spark, data_dir), [*SPEND_CHANNELS, "sales"], MARKET)
+    return jobs.fit_marketing_mix(spark, series, scratch_path(spark), BUDGET, order=["week_start", *MARKET])
 
 
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
