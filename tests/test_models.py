@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.support import NAN, assert_rows
 from tillwise.configs import load_config
 from tillwise.errors import DataError
-from tillwise.models import explain, preprocessing, tuning
+from tillwise.models import explain, tuning
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, class_weights, fit_model
 from tillwise.models.preprocessing import Preprocessor
@@ -52,10 +52,21 @@ def test_preprocessing_learns_from_training_rows_only(table):
     assert Preprocessor.from_json(fitted.to_json()) == fitted
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    ids = spark.range(preprocessing.MAX_CATEGORIES + 1)
-    with pytest.raises(DataError, match="categories"):
-        Preprocessor.fit(ids, categorical=["id"])
+@pytest.mark.parametrize("kind", ["logistic", "ridge"])
+def test_five_thousand_categories_are_encoded_fitted_and_explained(spark, kind):
+    rows = spark.range(20_000).selectExpr("id", "concat('é', id % 5000) AS c", "int(id % 5000 % 3 = 0) AS y")
+    contract = FeatureContract("y", (), ("c",), (), ("id",), "binary" if kind == "logistic" else "continuous")
+    model = fit_model(rows, contract, ModelSettings(kind, penalty=0.01))
+    assert len(model.estimator.weights) == 5_000
+    assert model.predict(rows).where("abs(score - y) > 0.1").isEmpty()
+
+    few = rows.where("id < 3").selectExpr("id", "IF(id = 0, 'unseen', c) AS c")
+    encoded = model.preprocessor.transform(few).orderBy("id").collect()
+    assert [sum(row.indicators) for row in encoded] == [0, 1, 1]
+    assert model.preprocessor.names()[encoded[2].indicators.index(1)] == "c_é2"
+    for row in explain.shapley_values(model, model.predict(few), rows).collect():
+        output = np.log(row.score / (1 - row.score)) if kind == "logistic" else row.score
+        assert row.base_value + sum(row.contributions) == pytest.approx(output)
 
 
 @pytest.mark.parametrize("scheme", ["none", "balanced", "scale_positives"])
@@ -183,6 +194,40 @@ def test_drawn_settings_are_distinct_repeatable_and_from_the_space():
     assert len(tuning.draw_settings(SMALL_BOOST, space, 100)) == 18
 
 
+def test_the_bundled_search_tries_every_listed_value(spark):
+    config = load_config(spark, "churn_boosted_tuned")
+    space = tuning.search_space(config["tuning"]["space"])
+    drawn = tuning.draw_settings(ModelSettings.from_config(config["model"]), space, 20)
+    assert len(set(drawn)) == 20
+    assert all({getattr(settings, name) for settings in drawn} == set(space[name]) for name in space)
+
+
+def test_independent_draws_follow_their_distributions():
+    space = tuning.search_space(
+        {
+            "C": {"distribution": "log_uniform", "low": 0.01, "high": 10},
+            "subsample": {"distribution": "uniform", "low": 0.5, "high": 1},
+            "max_depth": {"distribution": "integers", "low": 2, "high": 4},
+            "trees": [10, 20],
+        }
+    )
+    drawn = tuning.draw_settings(SMALL_BOOST, space, 2_000, "independent")
+    assert len({settings.penalty for settings in drawn}) == 2_000
+    exponents = np.log10([1 / settings.penalty for settings in drawn])
+    assert np.quantile(exponents, [0, 0.5, 1]) == pytest.approx([-2, -0.5, 1], abs=0.1)
+    assert np.mean([settings.row_fraction for settings in drawn]) == pytest.approx(0.75, abs=0.02)
+    assert len({(settings.max_depth, settings.trees) for settings in drawn}) == 6
+
+
+def test_unknown_settings_distributions_and_scorers_fail(sample):
+    with pytest.raises(ValueError, match="Unknown model settings: depht"):
+        tuning.search_space({"depht": [1]})
+    with pytest.raises(ValueError, match="Unknown distribution"):
+        tuning.search_space({"C": {"distribution": "normal", "low": 0, "high": 1}})
+    with pytest.raises(ValueError, match="Unknown scoring"):
+        tuning.cross_validate(sample[0], CLASSES, [SMALL_BOOST], scoring="luck")
+
+
 def test_a_shared_fit_scores_like_separate_fits_on_the_same_folds(sample):
     df, _, y, _ = sample
     candidates = tuning.draw_settings(SMALL_BOOST, {"trees": [2, 5]}, 2)

@@ -81,7 +81,11 @@ def prepare_dataset(
     table = read_result(spark, snapshots, "snapshots", STANDARD.schema)
     require_valid_snapshots(table)
     stored, reused = shared_split(table, cutoffs, split_store, rebuild_split)
-    assigned = splits.apply_split(table, stored.read("assignment"))
+    if reused:
+        assigned = splits.apply_split(table, stored.read("assignment"))
+    else:
+        # The assignment was just made from these rows, so matching and joining it would tell nothing new.
+        assigned = splits.assign_time_split(table, cutoffs)
     rows = contract.select(splits.without_training_gap(assigned, cutoffs, gap_days), "split")
 
     with Output(spark, output).publish() as version:

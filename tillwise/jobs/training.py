@@ -52,7 +52,7 @@ def tune_classifier(spark: SparkSession, config: Config, workspace: str) -> Vers
     space = tuning.search_space(search.pop("space"))
     base = ModelSettings.from_config(config["model"])
     dataset = read_dataset(spark, in_workspace(workspace, config["dataset"]))
-    candidates = tuning.draw_settings(base, space, search.pop("trials", 20))
+    candidates = tuning.draw_settings(base, space, search.pop("trials", 20), search.pop("draws", "covering"))
     trials = tuning.cross_validate(dataset.split("train"), dataset.contract, candidates, **search)
     with Output(spark, in_workspace(workspace, config["output"])).publish() as version:
         version.write("trials", tuning.trial_table(spark, trials, list(space)))
@@ -163,7 +163,9 @@ def train_regressor(spark: SparkSession, customers: Source, config: Config, work
             " AS (model, prediction)",
         )
         version.write("metrics", metrics.regression_metrics(both, ["model"]), "json")
-        version.facts.update(settings=asdict(settings), training_rows=training.rows)
+        version.facts.update(
+            contract=asdict(contract), settings=asdict(settings), training_rows=training.rows
+        )
     return version
 
 
@@ -175,7 +177,8 @@ def _train_and_report(
     gaps, training = concurrently(
         spark, [partial(contract.warn_of_gaps, dataset.rows), partial(TrainingSet, train, contract)]
     )
-    version.facts.update(target=contract.target, settings=asdict(settings), warnings=gaps)
+    version.facts.update(target=contract.target, contract=asdict(contract))
+    version.facts.update(settings=asdict(settings), warnings=gaps)
 
     def write_baseline() -> None:
         rows = dataset.split("validation").withColumn("label", F.col(contract.target))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import add_up
 from tillwise.functions.probability import sigmoid
+from tillwise.models.preprocessing import Preprocessor
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import Split, Tree, splits, tree_column, tree_from_json
 from tillwise.sources.scratch import checkpoint_root, scratch_path
@@ -27,7 +28,7 @@ class Constant:
 
     value: float
 
-    def predict(self, df: DataFrame, inputs: Sequence[Column], output: str) -> DataFrame:
+    def predict(self, df: DataFrame, inputs: Preprocessor, output: str) -> DataFrame:
         return df.withColumn(output, F.lit(self.value))
 
     def importances(self, width: int) -> list[float]:
@@ -45,9 +46,8 @@ class Linear:
     intercept: float
     is_classifier: bool = True
 
-    def predict(self, df: DataFrame, inputs: Sequence[Column], output: str) -> DataFrame:
-        terms = [value * weight for value, weight in zip(inputs, self.weights, strict=True)]
-        total = add_up([*terms, F.lit(self.intercept)])
+    def predict(self, df: DataFrame, inputs: Preprocessor, output: str) -> DataFrame:
+        total = inputs.weighted_sum(self.weights) + self.intercept
         return df.withColumn(output, sigmoid(total) if self.is_classifier else total)
 
     def importances(self, width: int) -> list[float]:
@@ -65,8 +65,9 @@ class GivenTrees:
     trees: tuple[Tree, ...]
     is_classifier: bool = True
 
-    def predict(self, df: DataFrame, inputs: Sequence[Column], output: str) -> DataFrame:
-        total = add_up([tree_column(tree, inputs) for tree in self.trees])
+    def predict(self, df: DataFrame, inputs: Preprocessor, output: str) -> DataFrame:
+        column = cache(inputs.column)
+        total = add_up([tree_column(tree, column) for tree in self.trees])
         return df.withColumn(output, sigmoid(total) if self.is_classifier else total)
 
     def importances(self, width: int) -> list[float]:
@@ -89,8 +90,8 @@ class Boosted:
     def is_classifier(self) -> bool:
         return isinstance(self.fitted, GBTClassificationModel)
 
-    def predict(self, df: DataFrame, inputs: Sequence[Column], output: str) -> DataFrame:
-        scored = self.fitted.transform(df.withColumn("_features", feature_vector(inputs)))
+    def predict(self, df: DataFrame, inputs: Preprocessor, output: str) -> DataFrame:
+        scored = self.fitted.transform(inputs.with_vector(df, "_features"))
         if self.is_classifier:
             result = vector_to_array(F.col("_probability"))[1]
         else:
@@ -155,10 +156,6 @@ def load_estimator(spark: SparkSession, folder: str, saved: dict) -> Estimator:
     raise ValueError(f"{folder} holds an unknown kind of model: {saved['kind']}")
 
 
-def feature_vector(inputs: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*inputs))
-
-
 def fit_logistic(examples: DataFrame, settings: ModelSettings, total_weight: float) -> Linear:
     """MLlib averages its loss, so the penalty on the summed loss is divided by the total weight."""
     fitted = LogisticRegression(
@@ -174,11 +171,12 @@ def fit_logistic(examples: DataFrame, settings: ModelSettings, total_weight: flo
 def fit_ridge(examples: DataFrame, penalty: float, width: int, varying: Sequence[int]) -> Linear:
     """Solve the normal equations in one pass. `penalty` is per row and unit of target deviation.
 
-    Constant inputs get a weight of 0 up front; they would make MLlib fall back to iterating.
+    MLlib iterates instead if there are thousands of inputs, or constant ones, so those get a weight of 0
+    up front.
     """
     slicer = VectorSlicer(inputCol="_features", outputCol="_varying", indices=varying or [0])
     regression = LinearRegression(
-        featuresCol="_varying", regParam=penalty, standardization=False, solver="normal"
+        featuresCol="_varying", regParam=penalty, standardization=False, maxIter=2_000, tol=1e-10
     )
     fitted = regression.fit(slicer.transform(examples))
     weights = dict(zip(varying, fitted.coefficients.toArray().tolist()))
@@ -186,7 +184,10 @@ def fit_ridge(examples: DataFrame, penalty: float, width: int, varying: Sequence
 
 
 def fit_boosted(examples: DataFrame, settings: ModelSettings, is_classifier: bool) -> Boosted:
-    """Boosting checkpoints to the shared folder, so a lost executor costs a few trees at most."""
+    """Boosting checkpoints to the shared folder, so a lost executor costs a few trees at most.
+
+    MLlib gives the first tree a weight of 1, in place of a constant to start from.
+    """
     spark = examples.sparkSession
     checkpoint_root(spark)
     if is_classifier:
@@ -200,6 +201,7 @@ def fit_boosted(examples: DataFrame, settings: ModelSettings, is_classifier: boo
         maxIter=settings.trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
+        maxBins=settings.bins,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),

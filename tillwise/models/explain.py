@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import constant_array, quoted
 from tillwise.models.estimators import Boosted, GivenTrees, Linear
 from tillwise.models.model import Model
+from tillwise.models.preprocessing import Preprocessor
 from tillwise.models.trees import Split, Tree, splits
 from tillwise.sources.tables import require_columns
 
@@ -27,11 +28,11 @@ def shapley_values(model: Model, df: DataFrame, background: DataFrame | None = N
     """
     require_columns(df, model.features)
     background = df if background is None else background
-    inputs, estimator = model.preprocessor.columns(), model.estimator
+    inputs, estimator = model.preprocessor, model.estimator
     if isinstance(estimator, Linear):
         base, contributions = _explain_linear(estimator, inputs, background)
     elif isinstance(estimator, Boosted | GivenTrees):
-        base, contributions = _explain_trees(estimator.trees, F.array(*inputs), background)
+        base, contributions = _explain_trees(estimator.trees, inputs.array(), background)
     else:
         raise TypeError(f"Only linear and tree models can be explained, not {estimator}")
     return df.withColumns({"base_value": F.lit(float(base)), "contributions": contributions})
@@ -69,13 +70,16 @@ def row_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.T.ravel())
 
 
-def _explain_linear(
-    linear: Linear, inputs: Sequence[Column], background: DataFrame
-) -> tuple[float, Column]:
-    means = [mean or 0.0 for mean in background.agg(*map(F.avg, inputs)).first()]
-    terms = list(zip(linear.weights, inputs, means, strict=True))
-    base = linear.intercept + sum(weight * mean for weight, _, mean in terms)
-    return base, F.array(*((value - mean) * weight for weight, value, mean in terms))
+def _explain_linear(linear: Linear, inputs: Preprocessor, background: DataFrame) -> tuple[float, Column]:
+    means = inputs.means(background)
+    base = linear.intercept + float(np.dot(linear.weights, means))
+    count = len(inputs.numeric)
+    numeric = F.array(*((inputs.column(i) - means[i]) * linear.weights[i] for i in range(count)))
+    if not inputs.categorical:
+        return base, numeric
+    shares, weights = (constant_array(values[count:], "double") for values in (means, linear.weights))
+    indicators = F.concat(*(feature.indicators() for feature in inputs.categorical))
+    return base, F.concat(numeric, F.transform(indicators, lambda value, i: (value - shares[i]) * weights[i]))
 
 
 def _explain_trees(

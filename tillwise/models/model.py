@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,7 @@ class Model:
     def predict(self, df: DataFrame, output: str = "score") -> DataFrame:
         """Add the probability of label 1, or a regression's value. No shuffle; works on a stream."""
         require_columns(df, self.features)
-        return self.estimator.predict(df, self.preprocessor.columns(), output)
+        return self.estimator.predict(df, self.preprocessor, output)
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Signed coefficients, or the trees' shares of gain, ranked by magnitude."""
@@ -114,17 +113,14 @@ class TrainingSet:
 
         # Partitions and their order depend on the rows alone, which makes seeded fits repeatable.
         checkpoint_root(spark)
-        self._examples = (
-            train.select(
-                F.array(*self.preprocessor.columns()).alias("inputs"),
-                label.alias("label"),
-                F.xxhash64(*contract.identifier_columns).alias("position"),
-            )
-            .repartition(_fitting_partitions(self.rows), "position")
-            .sortWithinPartitions("position")
-            .select(array_to_vector(F.col("inputs")).alias("_features"), "label")
-            .checkpoint()
+        position = F.xxhash64(*contract.identifier_columns).alias("_position")
+        ordered = (
+            train.select(*map(as_column, self.preprocessor.inputs), label.alias("_label"), position)
+            .repartition(fitting_partitions(self.rows), "_position")
+            .sortWithinPartitions("_position")
         )
+        examples = self.preprocessor.with_vector(ordered, "_features")
+        self._examples = examples.selectExpr("_features", "_label AS label").checkpoint()
 
     def fit(self, settings: ModelSettings) -> Model:
         is_binary = self.contract.is_binary
@@ -157,6 +153,6 @@ def fit_model(train: DataFrame, contract: FeatureContract, settings: ModelSettin
     return TrainingSet(train, contract).fit(settings)
 
 
-def _fitting_partitions(rows: int) -> int:
+def fitting_partitions(rows: int) -> int:
     """Fitting takes hundreds of short passes, so partitions grow in size as well as in number."""
     return math.ceil(max(math.sqrt(rows / 10_000), rows / 2_000_000))

@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.errors import DataError
-from tillwise.functions.columns import as_column, constant_array, nan_to_null, quoted
+from tillwise.functions.columns import add_up, as_column, constant_array, nan_to_null, quoted
 from tillwise.operators.ordering import Quantile, exact_quantiles
 from tillwise.operators.quality import long_form
 from tillwise.session import concurrently
 
-MAX_CATEGORIES = 2_000
-
 
 @dataclass(frozen=True)
 class Numeric:
@@ -49,6 +49,17 @@ class Categorical:
     def column(self) -> Column:
         return F.coalesce(as_column(self.name).cast("string"), F.lit(self.fill))
 
+    def position(self) -> Column:
+        """Where the value stands in `values`, found by binary search; their number if it is not there."""
+        values, wanted = constant_array(self.values, "string"), self.column()
+        steps = constant_array((1 << bit for bit in reversed(range(len(self.values).bit_length()))), "int")
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda at, step: F.when(F.get(values, at + step) <= wanted, at + step).otherwise(at),
+            lambda at: F.when(F.get(values, at) == wanted, at).otherwise(len(self.values)),
+        )
+
     def indicators(self) -> Column:
         values = constant_array(self.values, "string")
         return F.transform(values, lambda value: value.eqNullSafe(self.column()).cast("int"))
@@ -108,14 +119,56 @@ class Preprocessor:
         flags += [len(feature.values) > 1 for feature in self.categorical for _ in feature.values]
         return [position for position, varies in enumerate(flags) if varies]
 
-    def columns(self) -> list[Column]:
-        """The model inputs as doubles, in the order of `names`."""
-        numeric = [f.column() if f.mean is not None else F.lit(0.0) for f in self.numeric]
-        return numeric + [
-            feature.column().eqNullSafe(value).cast("double")
-            for feature in self.categorical
-            for value in feature.values
-        ]
+    def column(self, position: int) -> Column:
+        """The model input at a position of `names`, as a double."""
+        if position < len(self.numeric):
+            feature = self.numeric[position]
+            return feature.column() if feature.mean is not None else F.lit(0.0)
+        return self.array()[position]
+
+    def array(self) -> Column:
+        """All model inputs as doubles, in the order of `names`."""
+        numeric = F.array(*map(self.column, range(len(self.numeric))))
+        indicators = (feature.indicators() for feature in self.categorical)
+        return F.concat(numeric, *indicators).cast("array<double>")
+
+    def means(self, df: DataFrame) -> list[float]:
+        """Each model input's mean over the rows; 0 without any."""
+        averages = (F.avg(self.column(position)) for position in range(len(self.numeric)))
+        rows, *means = df.agg(F.count("*"), *averages).first()
+        for feature in self.categorical:
+            counts = dict(df.groupBy(feature.position().alias("position")).count().collect())
+            means += [counts.get(position, 0) / (rows or 1) for position in range(len(feature.values))]
+        return [mean or 0.0 for mean in means]
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The inputs times their weights, with one lookup per categorical feature."""
+        remaining = iter(weights)
+        terms = [self.column(position) * next(remaining) for position in range(len(self.numeric))]
+        for feature in self.categorical:
+            own = constant_array([*islice(remaining, len(feature.values)), 0.0], "double")
+            terms.append(own[feature.position()])
+        return add_up(terms)
+
+    def with_vector(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the inputs as an MLlib vector. It is sparse, so categories cost nothing where they are 0."""
+        if not any(feature.values for feature in self.categorical):
+            return df.withColumn(name, array_to_vector(self.array()))
+        numbers = {f"{name}_{position}": self.column(position) for position in range(len(self.numeric))}
+        features = {f"{name}_position_{k}": f for k, f in enumerate(self.categorical) if f.values}
+        indicators = [f"{key}_indicators" for key in features]
+        # The encoder drops the last level, which here stands for any unknown value.
+        positions = (
+            feature.position().alias(
+                key, metadata={"ml_attr": {"type": "nominal", "num_vals": len(feature.values) + 1}}
+            )
+            for key, feature in features.items()
+        )
+        parts = df.withColumns(numbers).select("*", *positions)
+        encoded = OneHotEncoder(inputCols=list(features), outputCols=indicators).fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name, handleInvalid="keep")
+        # Without the assembler's notes, trees split on an indicator as on any other number.
+        return assembler.transform(encoded).drop(*numbers, *features, *indicators).withMetadata(name, {})
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the features by their prepared values, and add the categories' `indicators`."""
@@ -162,6 +215,7 @@ def _fit_numeric(train: DataFrame, names: Sequence[str], impute: bool) -> tuple[
 
 
 def _fit_categorical(train: DataFrame, names: Sequence[str]) -> tuple[Categorical, ...]:
+    """The vocabularies are collected because they are part of the model: it has a weight for each entry."""
     if not names:
         return ()
     values = F.posexplode(F.array(*(as_column(name).cast("string") for name in names)))
@@ -170,10 +224,8 @@ def _fit_categorical(train: DataFrame, names: Sequence[str]) -> tuple[Categorica
         .where("value IS NOT NULL")
         .groupBy("position", "value")
         .count()
-        .take(MAX_CATEGORIES + 1)
+        .collect()
     )
-    if len(counts) > MAX_CATEGORIES:
-        raise DataError(f"More than {MAX_CATEGORIES} categories to one-hot encode in {list(names)}")
 
     def fit(position: int, name: str) -> Categorical:
         own = dict(sorted((row.value, row["count"]) for row in counts if row.position == position))

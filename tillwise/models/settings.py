@@ -23,6 +23,7 @@ SETTING_ALIASES = {
     "num_leaves": "leaves",
     "min_child_samples": "min_leaf_rows",
     "min_child_weight": "min_leaf_rows",
+    "max_bin": "bins",
     "subsample": "row_fraction",
     "colsample_bytree": "feature_fraction",
 }
@@ -48,7 +49,7 @@ class ModelSettings:
     Linear models minimise their summed loss plus `penalty` times the sum of squared coefficients,
     halved for `logistic`. `balanced` classes weigh n / (2 * rows of the class); `scale_positives`
     weighs positives by negatives / positives. For `boosted`, a `leaves` or `max_depth` of -1 sets no
-    limit, and `feature_fraction` is drawn at each split.
+    limit, `feature_fraction` is drawn at each split, and splits lie between `bins` quantiles of an input.
     """
 
     type: str
@@ -63,6 +64,7 @@ class ModelSettings:
     min_leaf_rows: int = 1
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
+    bins: int = 32
 
     def __post_init__(self):
         if self.type not in MODEL_TYPES:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +38,11 @@ def splits(tree: Tree) -> Iterator[Split]:
         yield from splits(tree.no)
 
 
-def tree_column(tree: Tree, inputs: Sequence[Column]) -> Column:
+def tree_column(tree: Tree, input_at: Callable[[int], Column]) -> Column:
     if not isinstance(tree, Split):
         return F.lit(float(tree))
-    return F.when(inputs[tree.feature] <= tree.threshold, tree_column(tree.yes, inputs)).otherwise(
-        tree_column(tree.no, inputs)
-    )
+    goes_yes = input_at(tree.feature) <= tree.threshold
+    return F.when(goes_yes, tree_column(tree.yes, input_at)).otherwise(tree_column(tree.no, input_at))
 
 
 def tree_values(tree: Tree, inputs: np.ndarray) -> np.ndarray | float:

@@ -1,9 +1,8 @@
 """Random search over model settings, scored by stratified cross-validation."""
 
-import itertools
 import random
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
+from tillwise.functions.columns import all_present
 from tillwise.functions.probability import sigmoid
 from tillwise.models.contract import FeatureContract
 from tillwise.models.explain import input_matrix, row_arrays
@@ -27,7 +27,17 @@ from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import literal_table
 
-SCORINGS = ("roc_auc", "pr_auc", "f1", "precision", "recall")
+# The best trial has the highest score, or the lowest loss.
+SCORES = ("roc_auc", "pr_auc", "f1", "precision", "recall")
+LOSSES = {
+    "log_loss": "-ln(least(greatest(IF(label = 1, score, 1 - score), 1e-15), 1 - 1e-15))",
+    "brier": "pow(score - label, 2)",
+}
+DISTRIBUTIONS = {
+    "uniform": random.Random.uniform,
+    "log_uniform": lambda generator, low, high: low * (high / low) ** generator.random(),
+    "integers": random.Random.randint,
+}
 
 
 @dataclass(frozen=True)
@@ -40,13 +50,41 @@ class Trial:
         return fmean(self.fold_scores)
 
 
-def search_space(section: Mapping[str, Sequence]) -> dict[str, list]:
-    """The values to try per setting, from a configuration that may use other libraries' terms."""
-    space = defaultdict(list)
+@dataclass(frozen=True)
+class Distribution:
+    """Values from `low` to `high` for a setting, both in the terms of the configuration."""
+
+    setting: str
+    distribution: str
+    low: float
+    high: float
+
+    def __post_init__(self):
+        if self.distribution not in DISTRIBUTIONS:
+            raise ValueError(
+                f"Unknown distribution {self.distribution!r}; expected one of {list(DISTRIBUTIONS)}"
+            )
+
+    def draw(self, generator: random.Random) -> float:
+        value = DISTRIBUTIONS[self.distribution](generator, self.low, self.high)
+        return in_standard_terms(self.setting, value)[1]
+
+
+Space = Mapping[str, Sequence | Distribution]
+
+
+def search_space(section: Mapping[str, Sequence | Mapping]) -> Space:
+    """A list or distribution per setting, from a configuration that may use other libraries' terms."""
+    space = {}
     for given, values in section.items():
-        for name, value in (in_standard_terms(given, value) for value in values):
-            space[name].append(value)
-    return dict(space)
+        name, _ = in_standard_terms(given, 1)
+        if name not in get_type_hints(ModelSettings):
+            raise ValueError(f"Unknown model settings: {given}")
+        if isinstance(values, Mapping):
+            space[name] = Distribution(given, **values)
+        else:
+            space[name] = list(dict.fromkeys(in_standard_terms(given, value)[1] for value in values))
+    return space
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial], searched: Sequence[str]) -> DataFrame:
@@ -61,20 +99,36 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial], searched: Sequence
 
 
 def draw_settings(
-    base: ModelSettings, space: Mapping[str, Sequence], trials: int
+    base: ModelSettings, space: Space, trials: int, draws: str = "covering"
 ) -> list[ModelSettings]:
-    """Up to `trials` distinct settings from the space, drawn with the base settings' seed.
+    """`trials` distinct settings from the space, or all that it has, drawn with the base settings' seed.
 
-    Each drawn combination is tried with every number of trees, because one fit yields them all.
+    `independent` draws every value of every trial afresh. `covering` goes through each list in random
+    order before it repeats a value, so that few trials see them all, and tries each combination with
+    every listed number of trees, because one fit yields them all.
     """
-    others = {name: list(dict.fromkeys(values)) for name, values in space.items()}
-    tree_counts = others.pop("trees", [base.trees])
-    combinations = [dict(zip(others, values)) for values in itertools.product(*others.values())]
+    if draws not in ("independent", "covering"):
+        raise ValueError(f"Unknown draws {draws!r}; expected independent or covering")
     generator = random.Random(base.seed)
-    generator.shuffle(combinations)
-    generator.shuffle(tree_counts)
-    drawn = (replace(base, **chosen, trees=n) for chosen in combinations for n in tree_counts)
-    return list(itertools.islice(drawn, trials))
+
+    def endless(values: Sequence | Distribution) -> Iterator:
+        while True:
+            if isinstance(values, Distribution):
+                yield values.draw(generator)
+            else:
+                yield from generator.sample(values, len(values) if draws == "covering" else 1)
+
+    streams = {name: endless(values) for name, values in space.items()}
+    shares_fits = draws == "covering" and isinstance(space.get("trees"), Sequence)
+    drawn: dict[ModelSettings, None] = {}
+    # Whatever has not come up in so many draws is not in the space.
+    for _ in range(100 * trials):
+        chosen = replace(base, **{name: next(stream) for name, stream in streams.items()})
+        counts = generator.sample(space["trees"], len(space["trees"])) if shares_fits else [chosen.trees]
+        drawn |= {replace(chosen, trees=count): None for count in counts}
+        if len(drawn) >= trials:
+            break
+    return list(drawn)[:trials]
 
 
 def cross_validate(
@@ -91,11 +145,11 @@ def cross_validate(
     A boosted model's first trees are the model with fewer trees, so candidates that differ only in
     that number share one fit. With a `group` column, each of its values stays within one fold.
     """
-    if scoring not in SCORINGS:
-        raise ValueError(f"Unknown scoring {scoring!r}; expected one of {SCORINGS}")
+    if scoring not in (*SCORES, *LOSSES):
+        raise ValueError(f"Unknown scoring {scoring!r}; expected one of {(*SCORES, *LOSSES)}")
     spark = train.sparkSession
     keys, seed = contract.identifier_columns, candidates[0].seed
-    rows = contract.select(train)
+    rows = contract.select(train).where(all_present([contract.target]))
     if group:
         dealt = materialize(grouped_folds(rows, contract.target, group, folds, seed))
     else:
@@ -111,16 +165,19 @@ def cross_validate(
         counts = [settings.trees for settings in family]
         model = training_sets[fold].fit(replace(family[0], trees=max(counts)))
         held_out = dealt.where(f"fold = {fold}").withColumn("label", F.col(contract.target))
-        metrics = ScoreLevels(_staged_scores(model, held_out, counts), ["stage"])
-        rows = metrics.classification_metrics().collect()
-        return {(family[row.stage], fold): row[scoring] for row in rows}
+        scored = _staged_scores(model, held_out, counts)
+        if scoring in LOSSES:
+            measured = scored.groupBy("stage").agg(F.avg(F.expr(LOSSES[scoring])).alias(scoring))
+        else:
+            measured = ScoreLevels(scored, ["stage"]).classification_metrics()
+        return {(family[row.stage], fold): row[scoring] for row in measured.collect()}
 
     fits = [partial(evaluate, family, fold) for family in families.values() for fold in range(folds)]
     scores = {k: v for result in concurrently(spark, fits, parallel_fits) for k, v in result.items()}
     trials = [Trial(c, tuple(scores.get((c, fold)) for fold in range(folds))) for c in candidates]
     if any(None in trial.fold_scores for trial in trials):
         raise DataError(f"The training rows are too few for {folds} folds with both classes")
-    return sorted(trials, key=lambda trial: -trial.mean_score)
+    return sorted(trials, key=lambda trial: trial.mean_score, reverse=scoring in SCORES)
 
 
 def _staged_scores(model: Model, df: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
@@ -136,5 +193,5 @@ def _staged_scores(model: Model, df: DataFrame, tree_counts: Sequence[int]) -> D
         values = [np.broadcast_to(tree_values(tree, matrix), len(rows)) for tree in trees]
         return row_arrays(np.cumsum(values, axis=0)[stages])
 
-    staged = F.posexplode(log_odds(F.array(*model.preprocessor.columns()))).alias("stage", "score")
+    staged = F.posexplode(log_odds(model.preprocessor.array())).alias("stage", "score")
     return df.select("label", staged).withColumn("score", sigmoid(F.col("score")))
