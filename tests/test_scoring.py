@@ -132,10 +132,11 @@ def test_only_a_later_snapshot_replaces_a_current_score(spark, table, registry,
 
 @pytest.mark.usefixtures("any_group_size")
 def test_target_list_takes_a_tenth_of_the_newest_extract(spark, table, registry, folder):
-    rows = [(0.0, i, FEBRUARY, float(i >= 15) + i * 1e-7, "s") for i in range(21)] * 2
+    rows = [(0.0, i, FEBRUARY, float(i >= 15) + i * 1e-7, ["s", "", None][i % 3]) for i in range(21)] * 2
     rows += [(0.0, 50, JANUARY, 9.0, "s"), (None, 51, FEBRUARY, 9.0, "s")]
     version = jobs.export_target_list(spark, table(CUSTOMERS, rows), f"{folder}/out", registry)
-    assert_rows(version.read("targets"), [(14 + rank, rank, 0.7311, "s") for rank in (1, 2, 3)])
+    assert_rows(version.read("targets"), [(15, 1, 0.7311, "s"), (16, 2, 0.7311, ""), (17, 3, 0.7311, None)])
+    assert_rows(version.read("export").drop("segment"), version.read("targets").drop("segment").collect())
 
 
 @pytest.fixture

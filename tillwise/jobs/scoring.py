@@ -1,6 +1,7 @@
 """Publishing churn models and scoring the customer extract with them."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,7 @@ def register_model(
     return Registry(spark, registry).register(
         model,
         target=contract.target,
+        contract=asdict(contract),
         n_train=training.rows,
         n_test=test_rows,
         base_churn_rate=round(churners / (training.rows + test_rows), SCORE_PLACES),
@@ -73,6 +75,7 @@ def register_run(spark: SparkSession, run: str, registry: str) -> Version:
     return Registry(spark, registry).register(
         Model.load(spark, trained.path),
         target=trained.facts["target"],
+        contract=trained.facts.get("contract"),
         run=trained.path,
         n_test=test.tn + test.fp + test.fn + test.tp,
         auc_test=test.roc_auc and round(test.roc_auc, SCORE_PLACES),
@@ -87,7 +90,7 @@ def batch_score(
     version: str | None = None,
     id_column: str = "customer_id",
 ) -> Version:
-    """Score a customer file with the named or latest model. Rows lacking a feature are set aside."""
+    """Score a customer file with the latest, `live` or named model. Incomplete rows are set aside."""
     registered = Registry(spark, registry).load(version)
     required = [id_column, *registered.model.features]
     rows = read_result(spark, customers, "features", registered.model.schema, required)
@@ -171,15 +174,18 @@ def export_target_list(
     version: str | None = None,
     fraction: float = 0.1,
 ) -> Version:
-    """Write the riskiest customers of the newest extract as CSV in rank order, for campaign tools."""
+    """Write the riskiest customers of the newest extract, and `export` them as CSV in rank order.
+
+    Campaign tools read the CSV, which cannot tell an empty segment from a missing one. `targets` can.
+    """
     rows = read_source(spark, customers, "snapshot_date date", ["snapshot_date", "segment"])
     newest = rows.agg(F.max("snapshot_date")).first()[0]
     scored = _scored_extract(spark, rows.where(F.col("snapshot_date") == newest), registry, version)
     candidates = scored.select("customer_id", "churn_score", "segment").distinct()
     targets = riskiest_customers(candidates, "churn_score", fraction)
     with Output(spark, output).publish() as result:
-        columns = ["customer_id", "rank", "churn_score", "segment"]
-        result.write("targets", targets.select(*columns).orderBy("rank"), "csv")
+        stored = result.write("targets", targets.select("customer_id", "rank", "churn_score", "segment"))
+        result.write("export", stored.orderBy("rank"), "csv")
         result.facts["snapshot_date"] = newest
     return result
 
