@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.configs import Config, load_config
+from tillwise.functions.columns import quoted
 from tillwise.jobs.scoring import CUSTOMER_EXTRACT
+from tillwise.models.contract import FeatureContract
+from tillwise.models.model import Model
+from tillwise.models.registry import Registry
 from tillwise.operators import latency, metrics, monitoring
 from tillwise.session import concurrently
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Source, read_source
+from tillwise.sources.tables import Source, read_result, read_source
 
 PERIOD = "snapshot_date"
 
@@ -53,30 +58,46 @@ def monitor_model(
     output: str,
     monitored_from: date,
     score: str = "live_score",
+    contract: Config | None = None,
 ) -> KeyedTable:
-    """Decide for each monitored month whether to retrain. A rerun replaces the months it covers."""
-    contract, models = CUSTOMER_EXTRACT, {"model": score}
-    table = read_source(spark, customers, SCHEMAS["customer_months"])
-    rows = materialize(contract.select(table, score).distinct())
-    numeric, categorical = contract.numeric_features, contract.categorical_features
-    monitored = rows.where(F.col(PERIOD) >= monitored_from)
-    labelled = metrics.labelled_scores(monitored, models, contract.target, [PERIOD])
-    scores = metrics.model_scores(rows, models, [PERIOD])
-    reports = concurrently(
-        spark,
-        [
-            lambda: monitoring.feature_drift(rows, numeric, PERIOD, monitored_from),
-            lambda: monitoring.feature_health(rows, numeric, categorical, PERIOD, monitored_from),
-            lambda: monitoring.score_shift(scores, PERIOD, monitored_from),
-            lambda: monitoring.calibration_decay(labelled, [PERIOD]),
-        ],
-    )
+    """Decide from a model's logged scores, for each monitored month, whether to retrain.
+
+    `contract` names the features and the target, by default those of the customer extract. The figures
+    behind the decisions go to `<output>/figures`. A rerun replaces the months it covers.
+    """
+    rules = _contract(spark, contract)
+    table = read_source(spark, customers, f"{PERIOD} date, {quoted(score)} double, {rules.numeric_schema}")
+    reports = _reports(rules.select(table, score).distinct(), rules, score, monitored_from)
+    _store_figures(reports, score, f"{output}/figures")
     decisions = monitoring.retraining_triggers(*reports, PERIOD)
     stored = KeyedTable(spark, output, [PERIOD], decisions.schema)
     stored.upsert(decisions)
     return stored
 
 
+def monitor_saved_model(
+    spark: SparkSession,
+    model: str,
+    features: Source,
+    baseline_end: date,
+    output: str,
+    version: str | None = None,
+) -> KeyedTable:
+    """Monitor a saved classifier by its own feature contract, on each month after `baseline_end`.
+
+    `model` is a training run's output or a registry, and `features` a table or a prepared dataset. Drift,
+    feature health, score shift and calibration are stored with their flags, by model, month and feature.
+    A rerun replaces the months it covers.
+    """
+    runs = Output(spark, model)
+    saved = runs.open(version) if runs.latest() else Registry(spark, model).open(version)
+    contract = FeatureContract.from_json(saved.facts["contract"])
+    table = read_result(spark, features, "sets", f"{PERIOD} date, {contract.numeric_schema}")
+    scored = Model.load(spark, saved.path).predict(contract.select(table).distinct(), "_score")
+    reports = _reports(scored, contract, "_score", baseline_end + timedelta(days=1))
+    return _store_figures(reports, saved.path, output)
+
+
 def decide_promotion(
     spark: SparkSession,
     customers: Source,
@@ -86,14 +107,21 @@ def decide_promotion(
     incumbent: str = "live_score",
     min_auc: float = monitoring.PromotionLimits.min_auc,
     max_calibration_error: float = monitoring.PromotionLimits.max_calibration_error,
+    contract: Config | None = None,
+    segment: str = "segment",
 ) -> Version:
-    """Record whether the candidate may replace the incumbent, with the figures behind the decision."""
-    limits = monitoring.PromotionLimits(min_auc, max_calibration_error)
-    label = CUSTOMER_EXTRACT.target
-    columns = [*CUSTOMER_EXTRACT.identifier_columns, "segment", label, candidate, incumbent]
-    table = read_source(spark, customers, SCHEMAS["customer_months"], columns)
-    rows = table.where(F.col(PERIOD) >= evaluated_from).select(*columns).distinct()
-    gate = monitoring.promotion_gate(rows, candidate, incumbent, label, "segment", limits)
+    """Record whether the candidate may replace the incumbent, with the figures behind the decision.
+
+    `contract` names the keys and the target, by default those of the customer extract.
+    """
+    limits, rules = monitoring.PromotionLimits(min_auc, max_calibration_error), _contract(spark, contract)
+    numbers = [rules.target, candidate, incumbent]
+    columns = [*rules.identifier_columns, segment, *numbers]
+    schema = ", ".join([f"{PERIOD} date", *(f"{quoted(name)} double" for name in numbers)])
+    rows = read_source(spark, customers, schema, columns).where(F.col(PERIOD) >= evaluated_from)
+    gate = monitoring.promotion_gate(
+        rows.select(*columns).distinct(), candidate, incumbent, rules.target, segment, limits
+    )
     with Output(spark, output).publish() as version:
         version.facts.update(asdict(limits), promote=version.write("criteria", gate).first().promote)
     return version
@@ -108,3 +136,36 @@ def report_latency(spark: SparkSession, requests: Source, output: str) -> Versio
         hours = version.write("by_hour", latency.hourly_latency_budget(log), "csv")
         version.facts["breached_hours"] = hours.where("breached").count()
     return version
+
+
+def _contract(spark: SparkSession, contract: Config | None) -> FeatureContract:
+    return FeatureContract.from_json(load_config(spark, contract)) if contract else CUSTOMER_EXTRACT
+
+
+def _reports(
+    scored: DataFrame, contract: FeatureContract, score: str, monitored_from: date
+) -> list[DataFrame]:
+    """The stored reports on drift, feature health, score shift and calibration."""
+    rows, models = materialize(scored), {"model": score}
+    numeric, categorical = contract.numeric_features, contract.categorical_features
+    monitored = rows.where(F.col(PERIOD) >= monitored_from)
+    labelled = metrics.labelled_scores(monitored, models, contract.target, [PERIOD])
+    scores = metrics.model_scores(rows, models, [PERIOD])
+    return concurrently(
+        rows.sparkSession,
+        [
+            lambda: materialize(monitoring.feature_drift(rows, numeric, PERIOD, monitored_from)),
+            lambda: materialize(
+                monitoring.feature_health(rows, numeric, categorical, PERIOD, monitored_from)
+            ),
+            lambda: materialize(monitoring.score_shift(scores, PERIOD, monitored_from)),
+            lambda: materialize(monitoring.calibration_decay(labelled, [PERIOD])),
+        ],
+    )
+
+
+def _store_figures(reports: list[DataFrame], model: str, output: str) -> KeyedTable:
+    figures = monitoring.monitoring_figures(*reports, PERIOD).select(F.lit(model).alias("model"), "*")
+    table = KeyedTable(figures.sparkSession, output, ["model", PERIOD, "feature"], figures.schema)
+    table.upsert(figures, replacing=table.read().join(figures, ["model", PERIOD], "left_semi"))
+    return table

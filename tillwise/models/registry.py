@@ -1,7 +1,7 @@
 """Immutable model versions, `model_v1`, `model_v2` and so on, and scoring with one of them."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tillwise.sources.outputs import Output, Version
 from tillwise.sources.tables import literal_table, require_columns
 
 SCORE_PLACES = 4
+# Stands for the version that the latest decision left in service.
+LIVE = "live"
 
 # Larger request values are cut to this, so that opposite infinities cannot add up to NaN.
 _LARGEST_VALUE = 1e300
@@ -61,6 +63,7 @@ class Registry:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._output = Output(spark, root, prefix="model_v")
+        self._decisions = Output(spark, f"{root}/decisions")
 
     def register(self, model: Model, **facts) -> Version:
         """Store the model as the next version, with facts such as its target and metrics."""
@@ -71,10 +74,31 @@ class Registry:
         return version
 
     def load(self, version: str | None = None) -> RegisteredModel:
-        """The named version, or else the one with the highest number."""
-        stored = self._output.open(version)
+        """The named version, the `LIVE` one, or else the one with the highest number."""
+        stored = self.open(version)
         return RegisteredModel(stored.name, Model.load(self._spark, stored.path))
 
+    def open(self, version: str | None = None) -> Version:
+        """What `load` loads, as it is stored."""
+        return self._output.open(self.live_version() or "live version" if version == LIVE else version)
+
+    def record_decision(self, day: date, live_version: str, **figures) -> Version:
+        """Record which version is in service from a day on, with the figures that led to it."""
+        name = self.open(live_version).name
+        with self._decisions.publish() as decision:
+            decision.facts.update(day=str(day), live_version=name, **figures)
+        return decision
+
+    def decisions(self) -> list[dict]:
+        """All decisions by their day; those of one day in the order in which they were made."""
+        made = [decision.facts for decision in self._decisions.versions()]
+        return sorted(reversed(made), key=lambda facts: facts["day"])
+
+    def live_version(self, on: date = date.max) -> str | None:
+        """The version that was in service on a day, by default after all decisions."""
+        so_far = [facts["live_version"] for facts in self.decisions() if facts["day"] <= str(on)]
+        return so_far[-1] if so_far else None
+
     def describe(self) -> DataFrame:
         """One row per version, with its features and holdout figures."""
         names = ("feature_names", "n_train", "n_test", "base_churn_rate", "auc_test")

@@ -172,6 +172,19 @@ def retraining_triggers(
     )
 
 
+def monitoring_figures(
+    drift: DataFrame, health: DataFrame, shift: DataFrame, decay: DataFrame, period: str
+) -> DataFrame:
+    """The four reports side by side, one row per period and feature, with the decision to `retrain`."""
+    scores = shift.select(period, "mean_score", "baseline_mean", "baseline_sd", "shifted")
+    return (
+        drift.join(health, [period, "feature"], "right")
+        .join(scores, period, "left")
+        .join(decay.select(period, "calibration_error", "decayed"), period, "left")
+        .join(retraining_triggers(drift, health, shift, decay, period).select(period, "retrain"), period)
+    )
+
+
 def cold_start_metrics(scored: DataFrame, training: DataFrame, models: Sequence[str]) -> DataFrame:
     """ROC-AUC per `model` for customers `seen` in the training rows, `new` ones, and `all`."""
     seen = training.select("customer_id", F.lit("seen").alias("own_cohort")).distinct()

@@ -1,13 +1,15 @@
 """Queries that train models with the bundled configurations."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.configs import load_config
-from tillwise.jobs import training
+from tillwise.configs import in_workspace, load_config
+from tillwise.jobs import retraining, training
 from tillwise.jobs.datasets import read_dataset
+from tillwise.jobs.monitoring import monitor_saved_model
 from tillwise.jobs.scoring import register_model
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import TrainingSet
@@ -51,6 +53,39 @@ def tune_churn_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.withColumnsRenamed({"fold_scores": "fold_auc", "mean_score": "mean_auc"})
 
 
+def general_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty independent draws of the logistic purchase model's settings, ranked by held-out log-loss."""
+    workspace = retail.prepared_workspace(spark, data_dir, "propensity")
+    trials = training.tune_classifier(spark, "propensity_logistic_tuned", workspace).read("trials")
+    return trials.selectExpr(
+        "rank",
+        "1 / penalty AS c",
+        "class_weight",
+        "fold_scores AS fold_log_loss",
+        "mean_score AS mean_log_loss",
+    )
+
+
+def monitor_ledger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved logistic churn model's drift, feature health, score shift and calibration after training."""
+    workspace = retail.prepared_workspace(spark, data_dir, "churn")
+    config = load_config(spark, CHURN_MODELS["logistic"])
+    training.train_classifier(spark, config, workspace)
+    run, dataset = (in_workspace(workspace, config[name]) for name in ("output", "dataset"))
+    figures = monitor_saved_model(spark, run, dataset, retail.CUTOFFS.train_end, f"{workspace}/monitoring")
+    return figures.read().drop("model", "new_categories")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retraining of the logistic churn model, replayed: each candidate's figures and who is live."""
+    snapshots, registry = retail.monthly_snapshots(spark, data_dir), scratch_path(spark, "registry")
+    contract = asdict(FeatureContract(retail.TARGETS["churn"], STANDARD.features))
+    retraining.retrain_monthly(
+        spark, snapshots, CHURN_MODELS["logistic"], contract, registry, retail.CUTOFFS.train_end
+    )
+    return retraining.decision_table(spark, registry)
+
+
 def evaluate_routed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the logistic model for new customers and of the trees for established ones."""
     workspace = retail.prepared_workspace(spark, data_dir, "churn")
