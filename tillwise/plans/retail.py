@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import datasets
 from tillwise.jobs import ledger as ledger_jobs
+from tillwise.jobs.segments import segment_customers
 from tillwise.operators import ledger, snapshots, splits
 from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table, table_path
@@ -41,6 +42,12 @@ def customer_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.features_as_of(_transactions(spark, data_dir), SCORING_DAY)
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer in one of five segments by recency, frequency and spend on 15 November 2011."""
+    run = segment_customers(spark, raw_ledger(spark, data_dir), scratch_path(spark), SCORING_DAY)
+    return run.read("customers")
+
+
 def customer_lifetime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime facts, kept from the ledger as a stream."""
     source = table_path(data_dir, "invoice_lines")
