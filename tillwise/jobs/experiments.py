@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.columns import quoted
 from tillwise.operators import experiments
 from tillwise.operators.quality import require_valid, validation_report
+from tillwise.operators.uplift import uplift_scores
 from tillwise.session import concurrently
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.tables import Source, read_result, read_source
@@ -53,6 +56,30 @@ def build_analysis_table(
     return version
 
 
+def score_uplift(
+    spark: SparkSession,
+    assignments: Source,
+    outcomes: Source,
+    output: str,
+    pre_start: date,
+    pre_end: date,
+    post_start: date,
+    post_end: date,
+    inputs: Sequence[str] = ("pre_outcome", *COVARIATES),
+) -> Version:
+    """Estimate each customer's uplift, and list the experiments that lack an arm to estimate it from."""
+    periods = pre_start, pre_end, post_start, post_end
+    analysis = build_analysis_table(spark, assignments, outcomes, f"{output}/analysis", *periods)
+    schema = ", ".join(f"{quoted(name)} double" for name in inputs)
+    customers = read_source(spark, analysis.read("customers"), schema, ["experiment", *inputs])
+    scores = uplift_scores(customers, inputs, "observed_post_outcome", ["experiment"])
+    columns = ["customer_id", "experiment", "treatment", "expected_without_treatment", "uplift"]
+    arms = customers.groupBy("experiment").agg(F.count_distinct("treatment").alias("arms"))
+    with Output(spark, output).publish() as version:
+        version.write_all({"scores": scores.select(*columns), "unfitted_experiments": arms.where("arms < 2")})
+    return version
+
+
 def read_out_experiments(
     spark: SparkSession,
     analysis_table: Source,

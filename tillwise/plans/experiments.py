@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.experiments import COVARIATES, build_analysis_table
+from tillwise.jobs.experiments import COVARIATES, build_analysis_table, score_uplift
 from tillwise.operators import experiments
 from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table
@@ -23,6 +23,12 @@ def experiment_pre_post_outcomes(spark: SparkSession, data_dir: str) -> DataFram
     return run.read("customers").select(*_ANALYSIS_COLUMNS)
 
 
+def customer_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much its experiment's treatment changes each customer's revenue."""
+    periods = BEFORE.first, BEFORE.last, AFTER.first, AFTER.last
+    return score_uplift(spark, *_tables(spark, data_dir), scratch_path(spark), *periods).read("scores")
+
+
 def experiment_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's minimum detectable effect beside its observed difference and lift."""
     return experiments.minimum_detectable_effect(_customers(spark, data_dir), EXPERIMENT)
