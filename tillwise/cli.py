@@ -20,8 +20,10 @@ from tillwise.jobs import (
     marketing,
     monitoring,
     results,
+    retraining,
     reviews,
     scoring,
+    segments,
     training,
 )
 from tillwise.session import build_session
@@ -37,6 +39,7 @@ JOBS = (
     ledger.build_snapshots,
     ledger.refresh_snapshots,
     ledger.build_features,
+    segments.segment_customers,
     datasets.prepare_dataset,
     datasets.validate_features,
     datasets.preprocess_features,
@@ -55,7 +58,10 @@ JOBS = (
     scoring.export_target_list,
     monitoring.evaluate_scores,
     monitoring.monitor_model,
+    monitoring.monitor_saved_model,
     monitoring.decide_promotion,
+    retraining.retrain_monthly,
+    retraining.roll_back,
     monitoring.report_latency,
     attribution.attribute_journeys,
     attribution.map_categories,
@@ -63,12 +69,14 @@ JOBS = (
     attribution.attribute_privately,
     experiments.build_analysis_table,
     experiments.read_out_experiments,
+    experiments.score_uplift,
     experiments.plan_sample_sizes,
     marketing.report_channels,
     marketing.add_ctr_cpc,
     marketing.profile_campaigns,
     marketing.report_campaign_returns,
     marketing.project_media_plans,
+    marketing.fit_marketing_mix,
     marketing.allocate_budgets,
     reviews.label_reviews,
     reviews.export_reviews,
