@@ -11,6 +11,7 @@ def corpus() -> list[tuple]:
     sliding, words = prose(3, 400).split(), prose(4, 104).split()
     return [
         *((k, edited(prose(1, 200), k, 1 + k % 4)) for k in range(40)),
+        *((50 + k, edited(prose(5, 700), k, 1 if k % 5 else 14)) for k in range(25)),
         *((100 + k, prose(2, 80)) for k in range(30)),
         (130, prose(2, 80).replace("a", "A").replace(" ", "  ")),
         (None, prose(2, 80)),
@@ -37,12 +38,21 @@ def test_classes_and_links_match_brute_force_in_blocks_of_any_size(spark, block_
 
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, corpus())
-    left = drop_near_duplicates(docs)
+    left = drop_near_duplicates(docs, Similarity(block_bytes=9_000))
     classes = zip(corpus(), brute_force.jaccard_classes(corpus()))
     assert left.columns == docs.columns
     assert_rows(left.select("doc_id", "text"), {row for row, found in classes if found[0] == found[1]})
 
 
+def test_a_flood_of_close_copies_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    def no_tiles(tile, similarity):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr("tillwise.llm.jaccard_join._link_tile", no_tiles)
+    flood = documents(spark, [(k, f"{prose(6, 100)} visitor{k}") for k in range(2_000)])
+    assert_rows(jaccard_join(flood).select("class_id", "n_links"), [(0, 1_999)] * 2_000)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

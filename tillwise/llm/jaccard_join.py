@@ -2,17 +2,20 @@
 
 1. Exact copies become one text with a count.
 2. Texts that agree on a band of their MinHash signatures share a bucket.
-3. Every text joins one block of bounded weight, a salted part of its heaviest bucket. Two blocks
-   with a bucket in common form a tile, and a text is sent to the tiles that its buckets call for.
-   So each candidate pair meets exactly once, and the largest bucket is spread over many tasks.
-4. A tile compares full n-gram sets and reports link counts and local groups, never pairs.
-5. Connected components of the local groups are the classes.
+3. The texts of a crowded bucket are first compared with one pivot. Those very close to it form a
+   core, in which the triangle inequality settles every link, so a flood of near copies costs one
+   comparison each.
+4. Every text joins one block of bounded weight, a salted part of its heaviest bucket. Two blocks
+   with a bucket in common, unless both lie in one core, form a tile. So each remaining candidate
+   pair meets exactly once, and the largest bucket is spread over many tasks.
+5. A tile compares full n-gram sets and reports link counts and local groups, never pairs.
+6. Connected components of the cores and local groups are the classes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -65,7 +68,6 @@ class Similarity:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
 
-@stored_step
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: `doc_id`, `class_id`, `class_size`, `n_links` and `is_representative`.
 
@@ -74,6 +76,20 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     one with the lowest id. Words lie between ASCII white space, with A-Z lower-cased. A text of fewer
     than `n` words is one n-gram. One without words, or null, is similar to nothing.
     """
+    # Two texts that are each within half the allowed distance of a pivot are linked to each other.
+    return _classes(docs, similarity, core_threshold=(1 + similarity.threshold) / 2)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The representative of each class, with all its columns, and once even if its row is repeated."""
+    # Links are not counted here, and all texts that are linked to a pivot are in one class anyway.
+    classes = _classes(docs, similarity, core_threshold=similarity.threshold)
+    chosen = classes.where("is_representative").select("row_key").distinct()
+    return keyed_rows(docs).dropDuplicates(["row_key"]).join(chosen, "row_key").select("row.*")
+
+
+@stored_step
+def _classes(docs: DataFrame, similarity: Similarity, core_threshold: float) -> DataFrame:
     signer = BandSigner(similarity.n, *similarity.banding())
     rows = store(
         docs.select(
@@ -89,7 +105,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         .groupBy("node", "weight", "bands")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     )
-    links = store(_verify(docs, _routes(texts, similarity.block_bytes), similarity))
+    links = _links(_candidates(texts, docs, similarity.block_bytes), similarity, core_threshold)
     roots = connected_components(links.where("node != leader").selectExpr("node AS a", "leader AS b"))
     members = store(
         texts.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -116,12 +132,6 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The representative of each class, with all its columns, and once even if its row is repeated."""
-    chosen = jaccard_join(docs, similarity).where("is_representative").select("row_key").distinct()
-    return keyed_rows(docs).dropDuplicates(["row_key"]).join(chosen, "row_key").select("row.*")
-
-
 class BandSigner:
     """Computes a text's MinHash signature and reduces each band of it to one number."""
 
@@ -143,33 +153,75 @@ class BandSigner:
 
 
 @stored_step
-def _routes(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """For each text that shares a bucket: its own `block`, and the `partners` that it has to meet."""
-    entries = texts.select("node", "weight", F.explode("bands").alias("band"))
+def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Each `text` that shares a bucket: its `shared` bands, its `block`, and in a crowd its `pivot`."""
+    entries = texts.select("node", "weight", "copies", F.explode("bands").alias("band"))
     buckets = store(
         entries.groupBy("band")
         .agg(F.count("*").alias("texts"), F.sum("weight").alias("load"))
         .where("texts > 1")
     )
-    salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.load") / block_bytes))
-    block = F.xxhash64("home.band", salt).alias("block")
+    shared = store(entries.join(buckets, "band"))
+    pivots = store(
+        shared.where(F.col("load") > block_bytes).groupBy("band").agg(F.min("node").alias("pivot"))
+    )
+    salt = F.pmod(F.xxhash64("node"), F.ceil(F.max("load") / block_bytes))
+    described = (
+        shared.join(pivots, "band", "left")
+        .groupBy("node", "copies")
+        .agg(
+            F.collect_list("band").alias("shared"),
+            F.xxhash64(F.max(F.struct("load", "band")), salt).alias("block"),
+            F.min("pivot").alias("pivot"),
+        )
+    )
+    contents = docs.select(digest(whole_text()).alias("node"), whole_text().cast("binary").alias("text"))
+    return contents.dropDuplicates(["node"]).join(described, "node")
+
+
+@stored_step
+def _links(candidates: DataFrame, similarity: Similarity, core_threshold: float) -> DataFrame:
+    """Per core or tile, and text that is linked there: its `links` to rows, and its group's `leader`."""
+    cores = store(_cores(candidates, similarity.n, core_threshold))
+    sizes = store(cores.groupBy("core").agg(F.sum("copies").alias("size")))
+    settled = cores.join(sizes, "core").selectExpr("node", "core AS leader", "size - copies AS links")
+    routed = candidates.select("node", "text", "copies").join(_routes(candidates, cores), "node")
+    return _verify(routed, similarity).unionByName(settled)
+
+
+def _cores(candidates: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The texts that are at least so similar to their pivot, which names their `core`."""
+
+    @F.arrow_udf("double")
+    def jaccard(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array([jaccard_matrix([a.as_py(), b.as_py()], n)[0, 1] for a, b in zip(ours, theirs)])
+
+    crowded = candidates.where("pivot IS NOT NULL")
+    compared = crowded.join(crowded.selectExpr("node AS pivot", "text AS pivot_text"), "pivot")
+    return compared.where(
+        jaccard("text", "pivot_text") >= threshold
+    ).selectExpr("node", "copies", "pivot AS core")
+
+
+def _routes(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """For each text with comparisons left to make: its `block`, and the `partners` that it has to meet."""
     homes = store(
-        entries.join(buckets, "band")
-        .groupBy("node")
-        .agg(F.max(F.struct("load", "band")).alias("home"), F.collect_list("band").alias("shared"))
-        .join(texts.select("node", "copies"), "node")
-        .select("node", "copies", block, F.explode("shared").alias("band"))
+        candidates.join(cores, "node", "left").select(
+            "node", "core", F.xxhash64("block", "core").alias("block"), F.explode("shared").alias("band")
+        )
+    )
+    blocks = store(
+        homes.groupBy("band", F.col("core").alias("their_core")).agg(F.collect_set("block").alias("blocks"))
     )
-    blocks = store(homes.groupBy("band").agg(F.collect_set("block").alias("blocks")))
     return (
         homes.join(blocks, "band")
-        .groupBy("node", "copies", "block")
+        .where("core IS NULL OR NOT core <=> their_core")
+        .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     )
 
 
-def _verify(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked text: the rows it is linked to there, and the `leader` of its group there."""
+def _verify(routed: DataFrame, similarity: Similarity) -> DataFrame:
     schema = pa.schema({"node": pa.binary(), "leader": pa.binary(), "links": pa.int64()})
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +231,7 @@ def _verify(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataF
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return (
-        docs.select(digest(whole_text()).alias("node"), whole_text().cast("binary").alias("text"))
-        .dropDuplicates(["node"])
-        .join(routes, "node")
-        .select("node", "text", "copies", "block", F.explode("partners").alias("partner"))
+        routed.select("node", "text", "copies", "block", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .repartition("low", "high")
         .sortWithinPartitions("low", "high", "node")
@@ -208,7 +257,7 @@ def _link_tile(tile: Sequence[dict], similarity: Similarity) -> Iterator[dict]:
 
 
 def jaccard_matrix(texts: Sequence[bytes], n: int) -> np.ndarray:
-    """The exact Jaccard index of every two different texts of a tile. The diagonal is undefined."""
+    """The exact Jaccard index of every two of a few texts. The diagonal is undefined."""
     numbers, fresh, sets = {}, count(), []
     for text in texts:
         words = text.lower().split()
