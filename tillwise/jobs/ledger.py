@@ -1,7 +1,8 @@
 """From ledger extracts to the customer snapshot table."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,65 +99,85 @@ def refresh_snapshots(
     """
     schema = f"{STANDARD.schema}, added_in int"
     table = KeyedTable(spark, f"{output}/snapshots", KEYS, schema, cluster_by=KEYS[::-1])
-    loads: dict[str, str] = table.facts.get("loads", {})
+    loads: dict[str, dict] = table.facts.get("loads", {})
     if str(load) in loads:
         log.info("Load %s is finished already", load)
         return table
 
-    deliveries = Output(spark, f"{output}/transactions")
-    lines = clean_transactions(read_ledger(spark, delivery))
-    lines = lines.withColumn("month", F.trunc("invoice_date", "month"))
-    with deliveries.publish() as version:
-        arrived = version.write("lines", lines, partition_by=["month"], sort_by=["customer_id"])
-    before = stack([arrived.limit(0), *(deliveries.open(name).read("lines") for name in loads.values())])
-
-    previous_end = table.facts.get("last_day") and date.fromisoformat(table.facts["last_day"])
-    first_arrived, last_arrived = arrived.selectExpr(
-        "date(min(invoice_date))", "date(max(invoice_date))"
-    ).first()
-    last_day = max(filter(None, [previous_end, last_arrived]), default=None)
+    history = _History(Output(spark, f"{output}/transactions"), list(loads.values()))
+    arrived, receipt = history.store(clean_transactions(read_ledger(spark, delivery)))
+    loads = {**loads, str(load): receipt}
+    last_day = max(
+        (date.fromisoformat(day) for one in loads.values() for _, day in one["months"]), default=None
+    )
+    first_arrived = min((date.fromisoformat(day) for day, _ in receipt["months"]), default=date.max)
     stored_dates = list(map(date.fromisoformat, table.facts.get("dates", [])))
     new_dates = sorted(set(snapshots.snapshot_calendar(start, end, last_day).dates) - set(stored_dates))
-    stale_dates = [day for day in stored_dates if first_arrived and first_arrived < day + _LABEL_WINDOW]
-
-    def recomputed(
-        stored: DataFrame, history: DataFrame, fresh: DataFrame, dates: Sequence[date]
-    ) -> DataFrame:
-        settled = max((day for day in stored_dates if day < dates[0]), default=None)
-        if settled:
-            since = min(settled, dates[0] - timedelta(days=STANDARD.lookback))
-            history = history.where(F.col("month") >= since.replace(day=1))
-        needed = history.unionByName(fresh).where(F.col("month") < dates[-1] + _LABEL_WINDOW)
-        return snapshots.continue_snapshots(stored.where(F.col("snapshot_date") == settled), needed, dates)
+    stale_dates = [day for day in stored_dates if first_arrived < day + _LABEL_WINDOW]
+
+    def recomputed(dates: Sequence[date], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        settled = max((day for day in stored_dates if day < dates[0]), default=date.min)
+        since = min(settled, dates[0] - timedelta(days=STANDARD.lookback))
+        lines = history.read(arrived.schema, since, dates[-1] + _LABEL_WINDOW).unionByName(arrived)
+        earlier = table.read().where(f"snapshot_date = DATE '{settled}'")
+        return snapshots.continue_snapshots(narrow(earlier), narrow(lines), dates)
 
     with scratch_scope(spark):
         changes = [table.read().limit(0)]
         if new_dates:
-            changes.append(recomputed(table.read(), before, arrived, new_dates))
+            changes.append(recomputed(new_dates, lambda rows: rows))
         if stale_dates:
             late = arrived.where(f"invoice_date < TIMESTAMP_NTZ '{stale_dates[-1] + _LABEL_WINDOW}'")
-            stored, history, fresh = _of_customers(late, table.read(), before, arrived)
-            changes.append(_differing(recomputed(stored, history, fresh, stale_dates), stored, stale_dates))
-        table.upsert(
-            stack(changes).fillna(load, ["added_in"]),
-            loads={**loads, str(load): version.name},
-            last_day=last_day and str(last_day),
-            dates=sorted(map(str, [*stored_dates, *new_dates])),
-        )
+            affected = _customer_filter(late)
+            changes.append(_differing(recomputed(stale_dates, affected), affected(table.read()), stale_dates))
+        dates = sorted(map(str, [*stored_dates, *new_dates]))
+        table.upsert(stack(changes).fillna(load, ["added_in"]), loads=loads, dates=dates)
     return table
 
 
-def _of_customers(lines: DataFrame, *tables: DataFrame) -> Iterator[DataFrame]:
-    """Each table's rows for the customers of `lines`. A short list of them lets the scan skip pages."""
+@dataclass(frozen=True)
+class _History:
+    """The lines of finished loads, in a folder per load and month and there in order of customer.
+
+    A load's receipt names its version, and the first and last day of each of its months.
+    """
+
+    deliveries: Output
+    receipts: list[dict]
+
+    def store(self, lines: DataFrame) -> tuple[DataFrame, dict]:
+        by_month = lines.withColumn("month", F.trunc("invoice_date", "month"))
+        with self.deliveries.publish() as version:
+            stored = version.write("lines", by_month, partition_by=["month"], sort_by=["customer_id"])
+        day = F.col("invoice_date").cast("date")
+        months = stored.where("month IS NOT NULL").groupBy("month").agg(F.min(day), F.max(day)).collect()
+        days = [[str(first), str(last)] for _, first, last in months]
+        return stored.drop("month"), {"version": version.name, "months": days}
+
+    def read(self, schema: StructType, since: date, until: date) -> DataFrame:
+        """At least the lines from one day up to another, in one scan of only their folders."""
+        folders = [
+            f"{self.deliveries.root}/{receipt['version']}/lines/month={first[:7]}-01"
+            for receipt in self.receipts
+            for first, last in receipt["months"]
+            if str(since) <= last and first < str(until)
+        ]
+        return self.deliveries.spark.read.schema(schema).parquet(*folders)
+
+
+def _customer_filter(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows any table to the customers of `lines`. A short list of them lets the scan skip pages."""
     customers = materialize(lines.select("customer_id").distinct())
     listed = [row.customer_id for row in customers.take(MAX_LISTED_KEYS + 1)]
-    for table in tables:
+
+    def narrow(table: DataFrame) -> DataFrame:
         kind = table.schema["customer_id"].dataType
-        if len(listed) <= MAX_LISTED_KEYS:
-            ids = (f"'{number}'" if kind == StringType() else f"{number}L" for number in listed)
-            yield table.where(f"customer_id IN ({', '.join(ids)})")
-        else:
-            yield table.join(customers.select(F.col("customer_id").cast(kind)), "customer_id", "left_semi")
+        if len(listed) > MAX_LISTED_KEYS:
+            return table.join(customers.select(F.col("customer_id").cast(kind)), "customer_id", "left_semi")
+        ids = (f"'{number}'" if kind == StringType() else f"{number}L" for number in listed)
+        return table.where(f"customer_id IN ({', '.join(ids)})")
+
+    return narrow
 
 
 def _differing(fresh: DataFrame, stored: DataFrame, dates: Sequence[date]) -> DataFrame:
