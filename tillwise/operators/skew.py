@@ -18,6 +18,8 @@ MAX_LISTED_KEYS = 2_000
 # Keys in a row compress to almost nothing, so a broadcast is bounded in rows as well as in bytes.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_SAMPLED_ROWS_OF_A_HOT_KEY = 2_500
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup with one row per key; a null key matches a null key.
@@ -63,10 +65,13 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
 def hot_key_test(df: DataFrame, key: str) -> Column | None:
     """A condition that holds for every key with more rows than one task should take.
 
-    None if there is no such key. If there are too many to list, the condition holds for all rows.
+    None if there is no such key. If there are too many to list, the condition holds for all rows. Sizes
+    are estimated from a sample, so use the condition only to choose between equivalent plans.
     """
-    sizes = df.groupBy(key).count()
-    hot = sizes.where(F.col("count") > rows_per_task(df.sparkSession)).take(MAX_LISTED_KEYS + 1)
+    limit = rows_per_task(df.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
+    sizes = df.select(key).sample(fraction, 0).groupBy(key).count()
+    hot = sizes.where(F.col("count") > fraction * limit).take(MAX_LISTED_KEYS + 1)
     if not hot:
         return None
     return F.col(key).isin([row[key] for row in hot]) if len(hot) <= MAX_LISTED_KEYS else F.lit(True)

@@ -9,7 +9,7 @@ from tillwise.jobs.monitoring import PERIOD, decide_promotion, monitor_model
 from tillwise.jobs.scoring import CUSTOMER_EXTRACT
 from tillwise.operators import metrics, monitoring
 from tillwise.plans.customers import FEATURES, IN_SERVICE_FROM, KEYS, LABEL, customer_months
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import literal_table, load_table
 
 MODELS = {"live": "live_score", "shadow": "shadow_score"}
@@ -46,7 +46,7 @@ def decile_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's drift of every feature from the training period."""
-    rows = customer_months(spark, data_dir, *FEATURES)
+    rows = materialize(customer_months(spark, data_dir, *FEATURES))
     return monitoring.feature_drift(rows, FEATURES, PERIOD, IN_SERVICE_FROM)
 
 
