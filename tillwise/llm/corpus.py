@@ -42,10 +42,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
-def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `row_key` is not in `rejected`."""
-    keys = store(rejected.select("row_key").distinct())
-    return keyed_rows(docs).join(keys, "row_key", "left_anti").select("row.*")
+def corpus_sized(results: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    It is never broadcast, so the plan is the same at every size, and the texts are not sorted for it.
+    """
+    return results.hint("shuffle_hash")
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import per_text, row_key, store, stored_step, without_rows
+from tillwise.llm.corpus import corpus_sized, keyed_rows, per_text, row_key, store, stored_step
 from tillwise.llm.expressions import covered, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima, word_hashes
 
@@ -54,7 +54,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     scanned = store(docs.select("doc_id", row_key(), found.alias("found")))
     hits = store(_extended_hits(scanned.select("row_key", F.inline("found.fingerprints")), wanted))
     spans = F.coalesce("spans", F.array())
-    return scanned.join(hits, "row_key", "left").select(
+    return scanned.join(corpus_sized(hits), "row_key", "left").select(
         "doc_id",
         "row_key",
         "found.n_words",
@@ -66,7 +66,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    return without_rows(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
+    hit = store(find_contamination(docs, benchmark, window).where("n_hit > 0").select("row_key").distinct())
+    return keyed_rows(docs).join(corpus_sized(hit), "row_key", "left_anti").select("row.*")
 
 
 def split_words(text: bytes) -> list[bytes]:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
 from tillwise.llm.corpus import (
+    corpus_sized,
     digest,
     keyed_rows,
     per_text,
@@ -161,7 +162,7 @@ def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFram
         .agg(F.count("*").alias("texts"), F.sum("weight").alias("load"))
         .where("texts > 1")
     )
-    shared = store(entries.join(buckets, "band"))
+    shared = store(entries.join(corpus_sized(buckets), "band"))
     pivots = store(
         shared.where(F.col("load") > block_bytes).groupBy("band").agg(F.min("node").alias("pivot"))
     )

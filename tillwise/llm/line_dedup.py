@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import keyed_rows, row_key, seniority, store, stored_step, whole_text
+from tillwise.llm.corpus import corpus_sized, keyed_rows, row_key, seniority, store, stored_step, whole_text
 from tillwise.llm.expressions import let, positions
 
 # Blank lines stay attached to the line above them.
@@ -87,7 +87,7 @@ def _rewritten(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     text = F.col("row.text").cast("string")
     remaining = F.when(F.col("removed").isNull(), text).otherwise(let(line_chunks(text, window), rest))
     removals = _removals(docs, window, keep_first)
-    return keyed_rows(docs).join(removals, "row_key", "left").withColumn("remaining", remaining)
+    return keyed_rows(docs).join(corpus_sized(removals), "row_key", "left").withColumn("remaining", remaining)
 
 
 @stored_step
@@ -105,7 +105,7 @@ def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
         .withColumn("hash", chunk_hash(F.col("chunk")))
     )
     repeated_hashes = store(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = store(chunks.join(repeated_hashes, "hash", "left_semi").drop("hash"))
+    suspects = store(chunks.join(corpus_sized(repeated_hashes), "hash", "left_semi").drop("hash"))
 
     place = seniority("row_key", "number")
     repeated = store(
@@ -113,7 +113,7 @@ def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
         .agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
         .where("earliest != latest")
     )
-    removed = suspects.join(repeated, "chunk")
+    removed = suspects.join(corpus_sized(repeated), "chunk")
     if keep_first:
         removed = removed.where(place != F.col("earliest"))
     return removed.groupBy("row_key", "n_chunks").agg(F.collect_set("number").alias("removed"))

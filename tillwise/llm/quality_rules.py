@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_column
-from tillwise.llm.corpus import per_text, row_key, store, without_rows
+from tillwise.llm.corpus import per_text, store
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words")
@@ -61,28 +61,27 @@ def judge_documents(
     words and is too short. A null host is no host: only the document's own rules apply. Every
     repeated row counts towards its host. A figure that is exactly at its limit passes.
     """
-    counts = per_text(text_counts, ", ".join(f"{name} long" for name in COUNTS))
-    failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.failures().items())))
-    measured = store(
-        docs.select("doc_id", row_key(), as_column(host).cast("string").alias("host"), counts.alias("counts"))
-        .select("doc_id", "row_key", "host", "counts.*")
-        .withColumn("failed_rules", failed)
-    )
-    hosts = host_verdicts(measured.select("host", (F.size("failed_rules") > 0).alias("failed")), rules)
+    measured = _measured(docs, host, rules, F.col("doc_id"))
+    hosts = host_verdicts(measured, rules).select("host", "host_rate", "host_rejected")
     rejected = F.coalesce("host_rejected", F.lit(False))
     return measured.join(hosts, "host", "left").select(
-        *measured.columns,
+        *measured.drop("failed").columns,
         "host_rate",
         rejected.alias("host_rejected"),
-        ((F.size("failed_rules") == 0) & ~rejected).alias("kept"),
+        (~F.col("failed") & ~rejected).alias("kept"),
     )
 
 
 def drop_poor_documents(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns."""
-    return without_rows(docs, judge_documents(docs, host, rules).where("NOT kept"))
+    """The rows that `judge_documents` keeps, with all their columns.
+
+    The rows are stored beside their counts, so the texts need not be shuffled to meet their verdicts.
+    """
+    measured = _measured(docs, host, rules, F.struct("*").alias("row"))
+    rejected = host_verdicts(measured, rules).where("host_rejected").select("host")
+    return measured.where("NOT failed").join(store(rejected), "host", "left_anti").select("row.*")
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -132,3 +131,14 @@ def text_counts(text: bytes) -> dict[str, int]:
         "n_lines": len(lines),
         "n_upper_words": sum(map(bytes.isupper, words)),
     }
+
+
+def _measured(docs: DataFrame, host: Column | str, rules: QualityRules, carried: Column) -> DataFrame:
+    counts = per_text(text_counts, ", ".join(f"{name} long" for name in COUNTS))
+    failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.failures().items())))
+    return store(
+        docs.select(carried, as_column(host).cast("string").alias("host"), counts.alias("counts"))
+        .select("*", "counts.*")
+        .drop("counts")
+        .withColumns({"failed_rules": failed, "failed": F.size(failed) > 0})
+    )
