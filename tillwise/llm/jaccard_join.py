@@ -199,9 +199,8 @@ def _cores(candidates: DataFrame, n: int, threshold: float) -> DataFrame:
 
     crowded = candidates.where("pivot IS NOT NULL")
     compared = crowded.join(crowded.selectExpr("node AS pivot", "text AS pivot_text"), "pivot")
-    return compared.where(
-        jaccard("text", "pivot_text") >= threshold
-    ).selectExpr("node", "copies", "pivot AS core")
+    close = compared.where(jaccard("text", "pivot_text") >= threshold)
+    return close.selectExpr("node", "copies", "pivot AS core")
 
 
 def _routes(candidates: DataFrame, cores: DataFrame) -> DataFrame:
@@ -223,6 +222,7 @@ def _routes(candidates: DataFrame, cores: DataFrame) -> DataFrame:
 
 
 def _verify(routed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each text to its tiles, which a task then takes one at a time."""
     schema = pa.schema({"node": pa.binary(), "leader": pa.binary(), "links": pa.int64()})
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
