@@ -168,6 +168,7 @@ def feature_columns() -> dict[str, Column]:
         "settings_path": among(_words("path"), SETTINGS_PATHS),
         "sample_path": among(_words("path"), SAMPLE_PATHS),
         "secret_word_adjacent": among(F.slice(before, 1, 1), SECRET_WORDS),
+        "harmless_name": among(F.slice(before, 1, 2), HARMLESS_WORDS),
         "secret_words_before": among(before, SECRET_WORDS),
         "harmless_words_before": among(before, HARMLESS_WORDS),
         "secret_words_after": among(after, SECRET_WORDS),
