@@ -94,9 +94,9 @@ class _Level:
 
         def placed_from_the_top() -> Iterator[Sorted]:
             for start, end in reversed(list(self._space.blocks(0, len(order)))):
-                buckets = self._buckets[order[start:end]]
-                placed = (buckets & 1 == 0) | (buckets == _LAST_SUFFIX)
-                yield order[start:end][placed][::-1], lcp[start + 1 : end + 1][placed][::-1]
+                buckets = self._buckets.take(order[start:end])
+                ranks = start + np.flatnonzero((buckets & 1 == 0) | (buckets == _LAST_SUFFIX))[::-1]
+                yield order.take(ranks), lcp.take(ranks + 1)
 
         everything, shared = self._sweep(placed_from_the_top(), True, with_lcp)
         return everything[::-1], shared[:0:-1]
@@ -111,12 +111,14 @@ class _Level:
         queue, seeded = SpillQueue(self._space, size), 0
         for positions, shared in seeds:
             numbers = np.arange(seeded, seeded := seeded + len(positions))
-            queue.push(in_key_order([_tuples(self._buckets[positions] ^ flip, numbers, positions, shared)]))
+            queue.push(
+                in_key_order([_tuples(self._buckets.take(positions) ^ flip, numbers, positions, shared)])
+            )
 
         order, lcp = self._space.empty(size, np.int32), self._space.empty(size + 1, np.uint16)
         minima = _RangeMinima(self._space, int(self._text.max()) + 1) if with_lcp else None
         done = count = 0
-        while len(rows := queue.front(2 * count + 1_024)):
+        while len(rows := queue.front(2 * count + 512)):
             buckets = rows[:, 0] >> _RANK_BITS
             targets = self._targets(rows, flip)
             count = _safe_to_pop(buckets, targets)
@@ -130,13 +132,13 @@ class _Level:
             positions = order[done : done + count] = rows[:, 1] >> _LCP_BITS
 
             sources = np.flatnonzero(targets < _NOWHERE)
-            keys = np.sort(targets[sources].astype(np.int64) << _RANK_BITS | sources)
+            keys = np.sort(targets.take(sources).astype(np.int64) << _RANK_BITS | sources)
             buckets, sources, shared = keys >> _RANK_BITS, keys & ((1 << _RANK_BITS) - 1), 0
             if with_lcp:
                 lcp[done : done + count] = self._settled_lcp(rows, order[done - 1] if done else positions[0])
                 between = minima.advance(lcp[done : done + count], (buckets ^ flip) >> 1, sources)
                 shared = np.minimum(between + 1, self._max_lcp)
-            queue.push(_tuples(buckets, done + sources, positions[sources] - 1, shared))
+            queue.push(_tuples(buckets, done + sources, positions.take(sources) - 1, shared))
             done += count
         lcp[done] = 0
         return order[:done], lcp[: done + 1]
@@ -144,8 +146,8 @@ class _Level:
     def _targets(self, rows: np.ndarray, flip: int) -> np.ndarray:
         """The bucket that each row pushes to."""
         positions = rows[:, 1] >> _LCP_BITS
-        earlier = self._buckets[positions - 1] ^ flip
-        return np.where((earlier & 1 == 0) & (positions > 0), earlier, _NOWHERE)
+        earlier = self._buckets.take(positions - 1) ^ flip
+        return earlier | (earlier & 1 | (positions == 0)) * _NOWHERE
 
     def _through_runs(self, rows: np.ndarray, flip: int) -> tuple[np.ndarray, np.ndarray]:
         """Add the rows that would follow while a whole bucket walks back through runs of its symbol.
@@ -189,14 +191,15 @@ class _Level:
         for start, end in reversed(list(self._space.blocks(0, len(text) - 1))):
             here, following, at = text[start:end], text[start + 1 : end + 1], np.arange(end - start)
             run_end = np.minimum.accumulate(np.where(here != following, at, len(at))[::-1])[::-1]
-            rising = np.append(here < following, bool(buckets[end] & 1))[run_end]
+            rising = np.append(here < following, bool(buckets[end] & 1)).take(run_end)
             buckets[start:end] = 2 * here.astype(np.int32) + rising
             run = run_end - at + np.where(run_end < len(at), 1, repeats[end])
             repeats[start:end] = np.minimum(run, self._max_lcp)
         return buckets, repeats
 
     def _only_valleys(self, parts: Iterable[np.ndarray]) -> np.ndarray:
-        found = (part[self._buckets[part] & ~self._buckets[part - 1] & 1 == 1] for part in parts)
+        bucket = self._buckets.take
+        found = (part.compress(bucket(part) & ~bucket(part - 1) & 1 == 1) for part in parts)
         return self._space.concatenate(found, np.int32)
 
     def _common_prefix(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:

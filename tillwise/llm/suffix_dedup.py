@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import per_text, row_key, store, stored_step, whole_text
+from tillwise.llm.corpus import corpus_sized, per_text, row_key, store, stored_step, whole_text
 from tillwise.llm.expressions import covered, let, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima
 from tillwise.llm.induced_sort import suffix_array
@@ -36,6 +36,8 @@ from tillwise.sources.scratch import scratch_path
 
 _SEGMENTS = "array<struct<start: long, length: long, anchor: long, recurs: boolean, segment: binary>>"
 _RUNS = "segment binary, first long, stop long"
+# Anchor lengths as shares of the window. Longer anchors make more segments, but fewer suspects.
+_ANCHOR_SHARES = (0.44, 0.9, 1)
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
 # Anchors that first stand in the same so many bytes of a text share a shard.
@@ -69,11 +71,11 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, sharding: Sharding =
     inside a character.
     """
     texts = docs.select("doc_id", row_key(), whole_text().cast("binary").alias("text"))
-    anchor_lengths = sorted({math.ceil(min_bytes * share) for share in (0.16, 0.875, 1)})
+    anchor_lengths = sorted({math.ceil(min_bytes * share) for share in _ANCHOR_SHARES})
     sources = texts.select(F.col("row_key").alias("source"), "text", F.lit(1).alias("copies"))
     repeats = _repeated_spans(sources, min_bytes, anchor_lengths, sharding).toDF("row_key", "spans")
     return (
-        texts.join(repeats, "row_key", "left")
+        texts.join(corpus_sized(repeats), "row_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select(
             "doc_id",
@@ -139,7 +141,7 @@ def _suspects(sources: DataFrame, window: int, anchor_length: int) -> DataFrame:
     segments = store(sources.select("source", "copies", F.inline(cut)))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = store(segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor"))
-    return segments.drop("recurs").join(shared, "anchor", "left_semi")
+    return segments.drop("recurs").join(corpus_sized(shared), "anchor", "left_semi")
 
 
 @stored_step
