@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.functions.randomness import shuffle_key
 from tillwise.llm.corpus import whole_text
@@ -23,7 +22,7 @@ from tillwise.llm.tokenizing import BatchTokenizer, load_tokenizer
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 6 << 20
 # What a row is taken to weigh besides its text, so that tiny documents cannot overfill a group.
 _ROW_BYTES = 128
 
@@ -113,17 +112,21 @@ def _cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def _pack_groups(pieces: DataFrame, capacity: int, groups: int, seed: int) -> DataFrame:
-    def pack(group: pa.Table) -> pa.Table:
+    """Each group is a partition of its own. Hashed into partitions, several would land in one task."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
         order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids"))]
-        group = group.sort_by(order)
+        group = pa.Table.from_batches(batches).sort_by(order)
         bins, offsets = first_fit(group["length"].to_pylist(), capacity)
         sequences = (group["group"][0].as_py() << 32) + np.array(bins, np.int64)
         placed = group.drop_columns(["copy", "group"]).append_column("sequence_id", pa.array(sequences))
-        return placed.append_column("offset", pa.array(offsets, pa.int64()))
+        yield from placed.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
 
-    lot = shuffle_key(seed, "doc_id", "copy", "start", "ids")
-    schema = StructType.fromDDL(f"{_PIECES}, sequence_id long, offset long")
-    return pieces.withColumn("group", F.pmod(lot, F.lit(groups))).groupBy("group").applyInArrow(pack, schema)
+    group = F.pmod(shuffle_key(seed, "doc_id", "copy", "start", "ids"), F.lit(groups)).cast("int")
+    dealt = pieces.withColumn("group", group).repartitionById(groups, F.col("group"))
+    return dealt.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
 def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
