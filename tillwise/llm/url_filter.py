@@ -83,11 +83,15 @@ def mine_rules(
         .groupBy("rule_tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
     )
+    # Few bytes stand for much work here. Grouping by a struct gives the counts a shuffle of their own,
+    # without which adaptive execution could not split the join's common tokens.
+    spread = urls.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "url")
     strong = store(
-        _matches(urls.select("bad", "tokens"), proposed)
-        .groupBy("rule_tokens", "key")
+        _matches(spread.select("bad", "tokens"), proposed)
+        .groupBy(F.struct("rule_tokens", "key").alias("rule"))
         .agg((F.count_if("bad") / max(bad_urls, 1)).alias("support"), bad_share.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
+        .select("rule.*", "support", "confidence")
     )
     longer = _matches(strong.selectExpr("rule_tokens AS tokens"), strong).where("tokens != rule_tokens")
     return strong.join(longer.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti")
