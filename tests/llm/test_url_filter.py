@@ -12,6 +12,7 @@ from tillwise.llm.url_filter import judge_urls, mine_rules
 
 LIST_SCHEMA = "host string, path string, verdict string"
 PAGES = "page_id long, url string"
+LONG_PATH = "/".join(first + second for first in "abcdefgh" for second in "abcde")
 
 
 def labelled_urls() -> list[tuple]:
@@ -91,9 +92,24 @@ def test_block_wins_a_tie(spark, table, mined):
 
 
 def test_long_equal_urls_do_not_explode_the_mining(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcde")
-    rows = [(f"http://farm.test/{path}/{k}", True) for k in range(20)]
-    assert mine_rules(documents(spark, rows, "url string, bad boolean")).count() == 10
+    rows = [(f"http://farm.test/{LONG_PATH}/{k}", True) for k in range(20)]
+    rules = mine_rules(documents(spark, rows, "url string, bad boolean"))
+    tokens = ["host:farm", "host:test", *(f"path:{word}" for word in LONG_PATH.split("/"))]
+    assert_rows(rules.select("rule_tokens"), [([token],) for token in tokens])
+
+
+@pytest.mark.parametrize("n_long", [2, 3, 5])
+def test_a_rule_is_found_however_its_support_is_split_between_long_and_short_urls(spark, n_long):
+    # Made-up URLs, in which `free` and `spins` each say less than any word of the long path.
+    rows = [
+        *((f"http://free.test/spins/{LONG_PATH * (k < n_long)}/{k}", True) for k in range(5)),
+        *((f"http://farm.test/{LONG_PATH}/{k}", k % 2 == 0) for k in range(20)),
+        *((f"http://free.test/{LONG_PATH * (k < 2)}/{k}", False) for k in range(50)),
+        *((f"http://news.test/spins/{LONG_PATH * (k < 2)}/{k}", False) for k in range(50)),
+    ]
+    rules = mine_rules(documents(spark, rows, "url string, bad boolean"))
+    expected = [(["host:free", "path:spins"], 5 / 15, 1.0)]
+    assert_rows(rules.select("rule_tokens", "support", "confidence"), expected)
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark, table):

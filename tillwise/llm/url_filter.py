@@ -4,17 +4,20 @@ A mined rule is a set of URL tokens, such as `host:free` with `path:spins`, that
 URLs. FP-growth proposes the sets; support and confidence prune them. Everything runs in the JVM.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import store, stored_step
+from tillwise.llm.corpus import digest, store, stored_step
 from tillwise.llm.expressions import let, positions
 
 _PARTS = r"://([^/?#]*+)([^?#]*+)(?:\?([^#]*+))?"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# FP-growth cannot stop at a length, so a basket of n tokens may cost it 2 ** n sets.
+_SHORT_BASKET = 10
 
 
 def url_host(url: Column) -> Column:
@@ -48,50 +51,48 @@ def mine_rules(
     min_support: float = 0.001,
     min_urls: int = 5,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
+    max_tokens: int = 3,
 ) -> DataFrame:
     """From `url` and `bad`: the shortest token sets that predict a bad URL, with `support` and `confidence`.
 
-    A rule must fit at least `min_urls` and the share `min_support` of the bad URLs. A URL counts once,
-    as bad if any of its labels says so; null URLs and labels are ignored. Only a bad URL's
-    `tokens_per_url` most telling tokens are proposed in sets, which keeps FP-growth to at most
-    2 ** tokens_per_url / min_support of them. Support and confidence are counted on all tokens.
-    `key`, a rule's rarest token, is where the inverted index files it.
+    Every set of up to `max_tokens` tokens is found that fits at least `min_urls` and the share
+    `min_support` of the bad URLs, reaches `min_confidence`, and holds no shorter rule. A URL counts
+    once, with all its tokens, and as bad if any of its labels says so; null URLs and labels are
+    ignored. `key`, a rule's rarest token, is where the inverted index files it.
     """
     urls = store(
         labelled.where("url IS NOT NULL AND bad IS NOT NULL")
         .groupBy("url")
         .agg(F.max(F.col("bad").cast("boolean")).alias("bad"))
-        .withColumn("tokens", url_tokens(F.col("url")))
+        .select(digest(F.col("url")).alias("url"), "bad", url_tokens(F.col("url")).alias("tokens"))
     )
+    all_bad = urls.where("bad").count()
+    least = max(min_urls, math.ceil(min_support * all_bad), 1)
+    tallies = (F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls"))
+    support, confidence = F.col("bad_urls") / max(all_bad, 1), F.col("bad_urls") / F.col("urls")
+    supported, confident = F.col("bad_urls") >= least, confidence >= min_confidence
+
     occurrences = urls.select("url", "bad", F.explode("tokens").alias("token"))
-    bad_share = F.avg(F.col("bad").cast("int"))
-    vocabulary = store(occurrences.groupBy("token").agg(F.count("*").alias("urls"), bad_share.alias("share")))
-    telling = F.sort_array(F.collect_list(F.struct("share", "urls", "token")), asc=False)["token"]
-    bad_urls = urls.where("bad").count()
-    least = max(min_urls, min_support * bad_urls)
+    vocabulary = store(occurrences.groupBy("token").agg(*tallies).where(supported))
+    # A token that is a rule by itself stands in no longer one.
     baskets = store(
-        occurrences.where("bad")
-        .join(vocabulary.where(F.round(F.col("urls") * F.col("share")) >= least), "token")
-        .groupBy("url")
-        .agg(F.slice(telling, 1, tokens_per_url).alias("items"))
+        occurrences.join(vocabulary.where(~confident), "token", "left_semi")
+        .groupBy("url", "bad")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
-    frequent = FPGrowth(minSupport=min((least - 0.5) / max(bad_urls, 1), 1.0)).fit(baskets).freqItemsets
     proposed = store(
-        frequent.select(F.sort_array("items").alias("rule_tokens"), F.explode("items").alias("token"))
+        _frequent_sets(baskets.where("bad"), least, max_tokens)
+        .withColumn("token", F.explode("rule_tokens"))
         .join(vocabulary, "token")
         .groupBy("rule_tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
     )
-    # Few bytes stand for much work here. Grouping by a struct gives the counts a shuffle of their own,
-    # without which adaptive execution could not split the join's common tokens.
-    spread = urls.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "url")
+    single = vocabulary.selectExpr("array(token) AS rule_tokens", "token AS key", "urls", "bad_urls")
     strong = store(
-        _matches(spread.select("bad", "tokens"), proposed)
-        .groupBy(F.struct("rule_tokens", "key").alias("rule"))
-        .agg((F.count_if("bad") / max(bad_urls, 1)).alias("support"), bad_share.alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-        .select("rule.*", "support", "confidence")
+        _counted(proposed, baskets.groupBy("tokens").agg(*tallies))
+        .unionByName(single)
+        .where(supported & confident)
+        .select("rule_tokens", "key", support.alias("support"), confidence.alias("confidence"))
     )
     longer = _matches(strong.selectExpr("rule_tokens AS tokens"), strong).where("tokens != rule_tokens")
     return strong.join(longer.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti")
@@ -126,6 +127,40 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
+def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """Sets of two to `max_tokens` tokens, among them all that `least` baskets hold.
+
+    FP-growth mines the short baskets. The rare long ones go to PrefixSpan, which stops at a length.
+    A set that has under half of its support in those must have the rest in the short ones.
+    """
+    is_short = F.size("tokens") <= _SHORT_BASKET
+    n_short, n_long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    in_long = math.ceil(least / 2)
+    in_short = least - min(in_long - 1, n_long)
+
+    growth = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / max(n_short, in_short))
+    found = growth.fit(baskets.where(is_short)).freqItemsets.select("items")
+    if n_long >= in_long:
+        sequences = baskets.where(~is_short).select(F.array("tokens").alias("sequence"))
+        bounded = PrefixSpan(minSupport=(in_long - 0.5) / n_long, maxPatternLength=max_tokens)
+        found = found.union(bounded.findFrequentSequentialPatterns(sequences).select(F.flatten("sequence")))
+    wanted = found.where(F.size("items").between(2, max_tokens))
+    return wanted.select(F.sort_array("items").alias("rule_tokens"))
+
+
+def _counted(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each rule with the `urls` and `bad_urls` of the distinct baskets that hold it."""
+    # Few bytes stand for much work here. Grouping by a struct gives the counts a shuffle of their own,
+    # without which adaptive execution could not split the join's common tokens.
+    spread = baskets.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    return (
+        _matches(spread, rules)
+        .groupBy(F.struct("rule_tokens", "key").alias("rule"))
+        .agg(F.sum("urls").alias("urls"), F.sum("bad_urls").alias("bad_urls"))
+        .select("rule.*", "urls", "bad_urls")
+    )
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule that its `tokens` contain, looked up by the rules' keys."""
     fits = F.forall("rule_tokens", lambda token: F.array_contains("tokens", token))
