@@ -4,7 +4,7 @@ from tests.llm import brute_force
 from tests.llm.samples import documents, edited, odd_rows, prose
 from tests.support import assert_rows
 from tillwise.llm.components import connected_components
-from tillwise.llm.jaccard_join import BandSigner, Similarity, drop_near_duplicates, jaccard_join
+from tillwise.llm.jaccard_join import BandSigner, Similarity, _link_tile, drop_near_duplicates, jaccard_join
 
 
 def corpus() -> list[tuple]:
@@ -53,6 +53,40 @@ def test_a_flood_of_close_copies_is_settled_without_comparing_its_pairs(spark, m
     assert_rows(jaccard_join(flood).select("class_id", "n_links"), [(0, 1_999)] * 2_000)
 
 
+def test_unlike_texts_that_quote_one_passage_are_not_compared(spark, monkeypatch):
+    link_tile = _link_tile
+
+    def only_the_close_pair(tile, similarity):
+        if len(tile) > 2:
+            raise AssertionError("unlike texts were verified")
+        return link_tile(tile, similarity)
+
+    monkeypatch.setattr("tillwise.llm.jaccard_join._link_tile", only_the_close_pair)
+    rows = [(k, " ".join([prose(7, 150), *(f"own{k}word{i}" for i in range(50))])) for k in range(1_500)]
+    docs = documents(spark, [*rows, (1_500, f"{rows[0][1]} more")])
+    joined = jaccard_join(docs, Similarity(block_bytes=3_000))
+    assert_rows(joined.where("n_links > 0").select("doc_id", "class_id"), [(0, 0), (1_500, 0)])
+
+
+def test_a_text_exactly_at_the_threshold_stays_in_its_crowd(spark):
+    words = [f"word{k}" for k in range(104)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[:84]))])
+    joined = jaccard_join(docs, Similarity(block_bytes=3_000))
+    assert_rows(joined.select("doc_id", "class_id", "n_links"), [(1, 1, 1), (2, 1, 1)])
+
+
+def test_the_original_of_many_edited_copies_becomes_their_pivot(spark, monkeypatch):
+    def no_tiles(tile, similarity):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr("tillwise.llm.jaccard_join._link_tile", no_tiles)
+    # Each copy is close enough to the original for a core, but not to most other copies.
+    words = [f"word{k}" for k in range(120)]
+    rows = [(k, " ".join([*words[: 9 + k % 99], f"edit{k}", *words[10 + k % 99 :]])) for k in range(900)]
+    joined = jaccard_join(documents(spark, [*rows, (900, " ".join(words))]), Similarity(block_bytes=500_000))
+    assert_rows(joined.select("class_id", "n_links"), [(0, 900)] * 901)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

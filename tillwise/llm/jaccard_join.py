@@ -2,9 +2,10 @@
 
 1. Exact copies become one text with a count.
 2. Texts that agree on a band of their MinHash signatures share a bucket.
-3. The texts of a crowded bucket are first compared with one pivot. Those very close to it form a
-   core, in which the triangle inequality settles every link, so a flood of near copies costs one
-   comparison each.
+3. The texts of a crowded bucket are first compared with its most typical one, the pivot. Those very
+   close to it form a core, in which the triangle inequality settles every link, so a flood of near
+   copies costs one comparison each. Texts with too many n-grams of their own to be linked leave the
+   crowd, so a passage that many unlike texts quote costs no comparisons between them.
 4. Every text joins one block of bounded weight, a salted part of its heaviest bucket. Two blocks
    with a bucket in common, unless both lie in one core, form a tile. So each remaining candidate
    pair meets exactly once, and the largest bucket is spread over many tasks.
@@ -41,6 +42,7 @@ from tillwise.llm.hashing import scramble, window_hashes, word_hashes
 _LEAST_WEIGHT = 2_000
 _COLUMNS_AT_ONCE = 4_096
 _ROWS_PER_BATCH = 10_000
+_NO_CORE = b""
 
 
 @dataclass(frozen=True)
@@ -133,6 +135,12 @@ def _classes(docs: DataFrame, similarity: Similarity, core_threshold: float) ->
     )
 
 
+def gram_hashes(text: bytes, n: int) -> np.ndarray:
+    """A hash of each of a text's n-grams, in order."""
+    words = text.lower().split()
+    return window_hashes(word_hashes(words), min(n, len(words))) if words else np.empty(0, np.uint64)
+
+
 class BandSigner:
     """Computes a text's MinHash signature and reduces each band of it to one number."""
 
@@ -143,10 +151,9 @@ class BandSigner:
         self._band_weights = random.integers(1 << 64, size=(bands, rows), dtype=np.uint64) | 1
 
     def band_hashes(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        if not words:
+        grams = gram_hashes(text, self._n).astype(np.uint32)
+        if not len(grams):
             return np.empty(0, np.int64)
-        grams = window_hashes(word_hashes(words), min(self._n, len(words))).astype(np.uint32)
         parts = range(0, len(grams), _COLUMNS_AT_ONCE)
         minima = [(self._permutations * grams[at : at + _COLUMNS_AT_ONCE]).min(axis=1) for at in parts]
         signature = np.minimum.reduce(minima).reshape(self._band_weights.shape)
@@ -155,7 +162,7 @@ class BandSigner:
 
 @stored_step
 def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each `text` that shares a bucket: its `shared` bands, its `block`, and in a crowd its `pivot`."""
+    """Each `text` that shares a bucket: its `crowded` and `quiet` bands, its `block`, and any `pivot`."""
     entries = texts.select("node", "weight", "copies", F.explode("bands").alias("band"))
     buckets = store(
         entries.groupBy("band")
@@ -163,30 +170,41 @@ def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFram
         .where("texts > 1")
     )
     shared = store(entries.join(corpus_sized(buckets), "band"))
-    pivots = store(
-        shared.where(F.col("load") > block_bytes).groupBy("band").agg(F.min("node").alias("pivot"))
-    )
+    pivots = store(_pivots(shared.where(F.col("load") > block_bytes)))
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.max("load") / block_bytes))
     described = (
         shared.join(pivots, "band", "left")
         .groupBy("node", "copies")
         .agg(
-            F.collect_list("band").alias("shared"),
+            F.expr("collect_list(band) FILTER (WHERE pivot IS NOT NULL) AS crowded"),
+            F.expr("collect_list(band) FILTER (WHERE pivot IS NULL) AS quiet"),
             F.xxhash64(F.max(F.struct("load", "band")), salt).alias("block"),
-            F.min("pivot").alias("pivot"),
+            F.unhex(F.mode(F.hex("pivot"), deterministic=True)).alias("pivot"),
         )
     )
     contents = docs.select(digest(whole_text()).alias("node"), whole_text().cast("binary").alias("text"))
     return contents.dropDuplicates(["node"]).join(described, "node")
 
 
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """For each `band`, the text that agrees most often with others, and so lies in the middle of them."""
+    return (
+        crowded.groupBy("node")
+        .agg(F.sum("texts").alias("agreements"), F.collect_list("band").alias("bands"))
+        .select("node", "agreements", F.explode("bands").alias("band"))
+        .groupBy("band")
+        .agg(F.max(F.struct("agreements", "node"))["node"].alias("pivot"))
+    )
+
+
 @stored_step
 def _links(candidates: DataFrame, similarity: Similarity, core_threshold: float) -> DataFrame:
     """Per core or tile, and text that is linked there: its `links` to rows, and its group's `leader`."""
     cores = store(_cores(candidates, similarity.n, core_threshold))
     sizes = store(cores.groupBy("core").agg(F.sum("copies").alias("size")))
     settled = cores.join(sizes, "core").selectExpr("node", "core AS leader", "size - copies AS links")
-    routed = candidates.select("node", "text", "copies").join(_routes(candidates, cores), "node")
+    routes = _routes(candidates, cores, store(_loners(candidates, similarity)))
+    routed = candidates.select("node", "text", "copies").join(routes, "node")
     return _verify(routed, similarity).unionByName(settled)
 
 
@@ -203,21 +221,52 @@ def _cores(candidates: DataFrame, n: int, threshold: float) -> DataFrame:
     return close.selectExpr("node", "copies", "pivot AS core")
 
 
-def _routes(candidates: DataFrame, cores: DataFrame) -> DataFrame:
-    """For each text with comparisons left to make: its `block`, and the `partners` that it has to meet."""
+def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts in crowds that cannot be linked there, as too many of their n-grams are theirs alone.
+
+    Where hashes of n-grams or of texts collide, that can only keep a text in its crowds.
+    """
+
+    def hashed_grams(text: bytes) -> np.ndarray:
+        return gram_hashes(text, similarity.n).view(np.int64)
+
+    # Texts go by a number here, because Spark would have to sort the n-grams to aggregate bytes.
+    crowded = candidates.where("pivot IS NOT NULL").withColumn("number", F.xxhash64("node"))
+    numbers = (
+        crowded.select("number", per_text(hashed_grams, "array<long>").alias("grams"))
+        .select("number", F.size("grams").alias("length"), F.explode_outer("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.min("number").alias("number"), F.max("number").alias("last"), F.max("length").alias("length"))
+        .where("number = last")
+        .groupBy("number", "length")
+        .count()
+        .where((F.col("length") - F.col("count")) / F.col("length") < similarity.threshold)
+    )
+    owners = crowded.groupBy("number").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+    return owners.where("owners = 1").join(numbers, "number", "left_semi").select("node")
+
+
+def _routes(candidates: DataFrame, cores: DataFrame, loners: DataFrame) -> DataFrame:
+    """For each text with comparisons left to make: its `block`, beside each `partner` that it has to meet."""
+    bands = F.when(F.col("is_loner"), F.col("quiet")).otherwise(F.concat("quiet", "crowded"))
     homes = store(
-        candidates.join(cores, "node", "left").select(
-            "node", "core", F.xxhash64("block", "core").alias("block"), F.explode("shared").alias("band")
+        candidates.join(cores, "node", "left")
+        .join(loners.withColumn("is_loner", F.lit(True)), "node", "left")
+        .select(
+            "node",
+            F.coalesce("core", F.lit(_NO_CORE)).alias("core"),
+            F.xxhash64("block", "core").alias("block"),
+            F.explode(bands).alias("band"),
         )
     )
-    blocks = store(
-        homes.groupBy("band", F.col("core").alias("their_core")).agg(F.collect_set("block").alias("blocks"))
-    )
+    partners = store(homes.selectExpr("band", "core AS their_core", "block AS partner").distinct())
+    # Cores are matched before blocks, so that a text is not even joined with the blocks of its own core.
     return (
-        homes.join(blocks, "band")
-        .where("core IS NULL OR NOT core <=> their_core")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        homes.join(store(partners.drop("partner").distinct()), "band")
+        .where((F.col("core") == F.lit(_NO_CORE)) | (F.col("core") != F.col("their_core")))
+        .join(partners, ["band", "their_core"])
+        .select("node", "block", "partner")
+        .distinct()
     )
 
 
@@ -232,8 +281,7 @@ def _verify(routed: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return (
-        routed.select("node", "text", "copies", "block", F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        routed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .repartition("low", "high")
         .sortWithinPartitions("low", "high", "node")
         .mapInArrow(verify_tiles, "node binary, leader binary, links long")
