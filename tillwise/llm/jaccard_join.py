@@ -6,9 +6,9 @@
    close to it form a core, in which the triangle inequality settles every link, so a flood of near
    copies costs one comparison each. Texts with too many n-grams of their own to be linked leave the
    crowd, so a passage that many unlike texts quote costs no comparisons between them.
-4. Every text joins one block of bounded weight, a salted part of its heaviest bucket. Two blocks
-   with a bucket in common, unless both lie in one core, form a tile. So each remaining candidate
-   pair meets exactly once, and the largest bucket is spread over many tasks.
+4. Every text joins one block of bounded weight: its heaviest bucket, or a salted part of its crowd.
+   Two blocks with a bucket in common, unless both lie in one core, form a tile. So each remaining
+   candidate pair meets exactly once, and the largest bucket is spread over many tasks.
 5. A tile compares full n-gram sets and reports link counts and local groups, never pairs.
 6. Connected components of the cores and local groups are the classes.
 """
@@ -42,7 +42,6 @@ from tillwise.llm.hashing import scramble, window_hashes, word_hashes
 _LEAST_WEIGHT = 2_000
 _COLUMNS_AT_ONCE = 4_096
 _ROWS_PER_BATCH = 10_000
-_NO_CORE = b""
 
 
 @dataclass(frozen=True)
@@ -162,7 +161,10 @@ class BandSigner:
 
 @stored_step
 def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each `text` that shares a bucket: its `crowded` and `quiet` bands, its `block`, and any `pivot`."""
+    """Each `text` that shares a bucket: its `crowded` and `quiet` bands, and in a crowd its `pivot`.
+
+    Its `home` is the heaviest of the quiet ones, whose buckets fit a block.
+    """
     entries = texts.select("node", "weight", "copies", F.explode("bands").alias("band"))
     buckets = store(
         entries.groupBy("band")
@@ -171,14 +173,13 @@ def _candidates(texts: DataFrame, docs: DataFrame, block_bytes: int) -> DataFram
     )
     shared = store(entries.join(corpus_sized(buckets), "band"))
     pivots = store(_pivots(shared.where(F.col("load") > block_bytes)))
-    salt = F.pmod(F.xxhash64("node"), F.ceil(F.max("load") / block_bytes))
     described = (
         shared.join(pivots, "band", "left")
-        .groupBy("node", "copies")
+        .groupBy("node", "copies", "weight")
         .agg(
             F.expr("collect_list(band) FILTER (WHERE pivot IS NOT NULL) AS crowded"),
             F.expr("collect_list(band) FILTER (WHERE pivot IS NULL) AS quiet"),
-            F.xxhash64(F.max(F.struct("load", "band")), salt).alias("block"),
+            F.expr("max(struct(load, band)) FILTER (WHERE pivot IS NULL)")["band"].alias("home"),
             F.unhex(F.mode(F.hex("pivot"), deterministic=True)).alias("pivot"),
         )
     )
@@ -203,7 +204,7 @@ def _links(candidates: DataFrame, similarity: Similarity, core_threshold: float)
     cores = store(_cores(candidates, similarity.n, core_threshold))
     sizes = store(cores.groupBy("core").agg(F.sum("copies").alias("size")))
     settled = cores.join(sizes, "core").selectExpr("node", "core AS leader", "size - copies AS links")
-    routes = _routes(candidates, cores, store(_loners(candidates, similarity)))
+    routes = _routes(candidates, cores, store(_loners(candidates, similarity)), similarity.block_bytes)
     routed = candidates.select("node", "text", "copies").join(routes, "node")
     return _verify(routed, similarity).unionByName(settled)
 
@@ -246,27 +247,52 @@ def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return owners.where("owners = 1").join(numbers, "number", "left_semi").select("node")
 
 
-def _routes(candidates: DataFrame, cores: DataFrame, loners: DataFrame) -> DataFrame:
-    """For each text with comparisons left to make: its `block`, beside each `partner` that it has to meet."""
-    bands = F.when(F.col("is_loner"), F.col("quiet")).otherwise(F.concat("quiet", "crowded"))
-    homes = store(
+def _routes(candidates: DataFrame, cores: DataFrame, loners: DataFrame, block_bytes: int) -> DataFrame:
+    """For each text with comparisons left to make: its `block`, beside each `partner` that it has to meet.
+
+    A pivot's core is one crowd and its other texts are another. Each is cut into blocks by its own
+    weight, so a few outsiders share a block, and the flood beside them travels once.
+    """
+    crowd = F.expr("IF(pivot IS NULL OR is_loner, NULL, xxhash64(pivot, core)) AS crowd")
+    texts = store(
         candidates.join(cores, "node", "left")
         .join(loners.withColumn("is_loner", F.lit(True)), "node", "left")
-        .select(
-            "node",
-            F.coalesce("core", F.lit(_NO_CORE)).alias("core"),
-            F.xxhash64("block", "core").alias("block"),
-            F.explode(bands).alias("band"),
-        )
+        .select("node", "weight", "core", "home", "quiet", "crowded", crowd)
+    )
+    parts = F.ceil(F.sum("weight") / block_bytes).alias("parts")
+    crowds = store(texts.where("crowd IS NOT NULL").groupBy("crowd").agg(parts))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "parts"))
+    members = store(texts.join(crowds, "crowd").withColumn("block", block))
+    others = texts.where("crowd IS NULL").withColumn("block", F.col("home"))
+    placed = members.unionByName(others, allowMissingColumns=True)
+    return _crowded_routes(members).union(_quiet_routes(placed)).distinct()
+
+
+def _crowded_routes(members: DataFrame) -> DataFrame:
+    """A text meets all blocks of each crowd that is in one of its crowded buckets."""
+    seats = store(members.select("crowd", "core", "parts", F.explode("crowded").alias("band")).distinct())
+    meetings = store(
+        seats.join(seats.selectExpr("band", "crowd AS their_crowd", "parts AS their_parts"), "band")
+        .where("core IS NULL OR crowd != their_crowd")
+        .groupBy("crowd", "their_crowd", "their_parts")
+        .agg(F.collect_list("band").alias("common"))
+    )
+    return (
+        members.join(meetings, "crowd")
+        .where(F.arrays_overlap("crowded", "common"))
+        .withColumn("part", F.explode(F.expr("sequence(0L, their_parts - 1)")))
+        .select("node", "block", F.xxhash64("their_crowd", "part").alias("partner"))
     )
-    partners = store(homes.selectExpr("band", "core AS their_core", "block AS partner").distinct())
-    # Cores are matched before blocks, so that a text is not even joined with the blocks of its own core.
+
+
+def _quiet_routes(texts: DataFrame) -> DataFrame:
+    """A text meets the block of each text in its quiet buckets, which hold a bounded number of them."""
+    entries = texts.select("node", "core", "block", F.explode("quiet").alias("band"))
+    blocks = F.collect_set("block").alias("blocks")
     return (
-        homes.join(store(partners.drop("partner").distinct()), "band")
-        .where((F.col("core") == F.lit(_NO_CORE)) | (F.col("core") != F.col("their_core")))
-        .join(partners, ["band", "their_core"])
-        .select("node", "block", "partner")
-        .distinct()
+        entries.join(store(entries.groupBy("band", F.col("core").alias("their_core")).agg(blocks)), "band")
+        .where("core IS NULL OR NOT core <=> their_core")
+        .select("node", "block", F.explode("blocks").alias("partner"))
     )
 
 
