@@ -1,30 +1,28 @@
 """Removing runs of lines that repeat across a corpus, such as menus, footers and quoted blocks.
 
-Texts are cut into chunks wherever a rolling hash of their line hashes has a local minimum. A cut
-depends only on the lines around it, so a block is cut alike wherever it stands. Chunks are three
-lines long on average; those that straddle a block's edge differ from text to text, and stay.
+A window rolls over each text line by line, and whatever it shows is a chunk. Chunks overlap and depend
+on nothing around them, so a repeated block is covered by repeated chunks from its first line to its
+last, wherever it stands. They are counted by hash, and the suspects are compared byte by byte.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import corpus_sized, keyed_rows, row_key, seniority, store, stored_step, whole_text
-from tillwise.llm.expressions import let, positions
+from tillwise.llm.expressions import let, merged_spans, positions, span
 
 # Blank lines stay attached to the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
-_TWO_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
 def dedup_lines(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `n_removed_chunks` and `n_removed_bytes`.
 
-    A chunk of two or more lines goes if the very same bytes are a chunk elsewhere, in any document.
-    With `keep_first`, the earliest one in the document with the lowest id stays. `window` is the
-    number of lines in the rolling hash. Null, empty and one-line texts come back unchanged, and a
-    text that loses every chunk becomes empty. Rows that agree in id and text are one document.
+    Any `window` lines in a row, and two at the least, go if the very same bytes are lines elsewhere, in
+    any document. With `keep_first` they go only if they stand earlier, in the same document or one with
+    a lower id, so every line stays somewhere. Removed chunks that overlap or touch count as one. Null,
+    empty and one-line texts come back unchanged, and a text that loses every line becomes empty. Rows
+    that agree in id and text are one document.
     """
     removed_bytes = F.octet_length("row.text") - F.octet_length("remaining")
     return _rewritten(docs.select("doc_id", "text"), window, keep_first).select(
@@ -39,37 +37,22 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, keep_first: bool = Tru
     """The rows with all their columns and the text that `dedup_lines` leaves, except those it empties."""
     return (
         _rewritten(docs, window, keep_first)
-        .where("removed IS NULL OR size(removed) < n_chunks")
+        .where("removed IS NULL OR remaining != ''")
         .select(F.col("row").withField("text", F.col("remaining")).alias("row"))
         .select("row.*")
     )
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
-    """The content-defined chunks of a text, which give it back when joined by line breaks."""
-
-    def rolling(hashes: Column) -> Column:
-        def at(line: Column) -> Column:
-            terms = (_rotated(F.coalesce(F.get(hashes, line - age), F.lit(0)), age) for age in range(window))
-            return reduce(lambda left, right: left.bitwiseXOR(right), terms)
-
-        return F.transform(hashes, lambda _, line: at(line))
-
-    def first_lines(rolled: Column) -> Column:
-        def follows_minimum(line: Column) -> Column:
-            before, last, after = (F.get(rolled, line + shift) for shift in (-2, -1, 0))
-            return (last < before) & (last <= after) & (line < F.size(rolled) - 1)
-
-        return F.filter(positions(F.size(rolled)), lambda line: (line == 0) | follows_minimum(line))
+    """The `window` lines from each line on, without what ends the last. Null where a text opens blank."""
 
     def chunks(lines: Column) -> Column:
-        def joined(firsts: Column, k: Column) -> Column:
-            end = F.coalesce(F.get(firsts, k + 1), F.size(lines))
-            return F.array_join(F.slice(lines, firsts[k] + 1, end - firsts[k]), "\n")
+        def starting_at(first: Column) -> Column:
+            last = F.rtrim(F.substring_index(lines[first + window - 1], "\n", 1), F.lit("\r"))
+            chunk = F.concat_ws("\n", *(lines[first + k] for k in range(window - 1)), last)
+            return F.when((first > 0) | lines[0].rlike(r"\S"), chunk)
 
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-        cuts = let(rolled, first_lines)
-        return let(cuts, lambda firsts: F.transform(firsts, lambda _, k: joined(firsts, k)))
+        return F.transform(positions(F.size(lines) - window + 1), starting_at)
 
     return let(F.split(text, _LINE_BREAK), chunks)
 
@@ -80,34 +63,26 @@ def chunk_hash(chunk: Column) -> Column:
 
 
 def _rewritten(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
-    def rest(chunks: Column) -> Column:
-        kept = F.array_except(positions(F.size(chunks)), "removed")
-        return F.array_join(F.transform(kept, lambda k: chunks[k]), "\n")
+    text, removed = F.col("row.text").cast("string"), F.col("removed")
+
+    def rest(lines: Column) -> Column:
+        between = F.zip_with(
+            F.concat(F.array(F.lit(0)), removed["end"]),
+            F.concat(removed["start"], F.array(F.size(lines))),
+            lambda start, end: F.slice(lines, (start + 1).cast("int"), (end - start).cast("int")),
+        )
+        kept = F.array_join(F.flatten(between), "\n")
+        return let(kept, lambda left: F.when(left.rlike(r"\S"), left).otherwise(""))
 
-    text = F.col("row.text").cast("string")
-    remaining = F.when(F.col("removed").isNull(), text).otherwise(let(line_chunks(text, window), rest))
-    removals = _removals(docs, window, keep_first)
+    remaining = F.when(removed.isNull(), text).otherwise(let(F.split(text, _LINE_BREAK), rest))
+    removals = _removals(docs, max(window, 2), keep_first)
     return keyed_rows(docs).join(corpus_sized(removals), "row_key", "left").withColumn("remaining", remaining)
 
 
 @stored_step
 def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
-    """For each document that loses chunks: their numbers, and how many chunks it has."""
-    chunks = (
-        docs.select("doc_id", row_key(), line_chunks(whole_text(), window).alias("chunks"))
-        .select(
-            "doc_id",
-            "row_key",
-            F.size("chunks").alias("n_chunks"),
-            F.posexplode_outer("chunks").alias("number", "chunk"),
-        )
-        .where(F.col("chunk").rlike(_TWO_LINES))
-        .withColumn("hash", chunk_hash(F.col("chunk")))
-    )
-    repeated_hashes = store(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = store(chunks.join(corpus_sized(repeated_hashes), "hash", "left_semi").drop("hash"))
-
-    place = seniority("row_key", "number")
+    """For each document that loses lines: the spans of their numbers."""
+    suspects, place = _suspects(docs, window), seniority("row_key", "number")
     repeated = store(
         suspects.groupBy("chunk")
         .agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
@@ -116,8 +91,31 @@ def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     removed = suspects.join(corpus_sized(repeated), "chunk")
     if keep_first:
         removed = removed.where(place != F.col("earliest"))
-    return removed.groupBy("row_key", "n_chunks").agg(F.collect_set("number").alias("removed"))
+    numbers = removed.groupBy("row_key").agg(F.collect_set("number").alias("numbers"))
+    spans = F.transform("numbers", lambda number: span(number, number + window))
+    return numbers.select("row_key", let(spans, merged_spans).alias("removed"))
+
+
+@stored_step
+def _suspects(docs: DataFrame, window: int) -> DataFrame:
+    """The chunks whose hash repeats. Since chunks overlap, the others travel as hashes only."""
+    texts = docs.select("doc_id", row_key(), whole_text().alias("text"))
+    chunks = line_chunks(F.col("text"), window)
+    hashed = F.transform(chunks, lambda chunk: F.when(chunk.isNotNull(), chunk_hash(chunk)))
+    hashes = store(
+        texts.select("row_key", "text")
+        .select("row_key", F.posexplode_outer(hashed).alias("number", "hash"))
+        .where("hash IS NOT NULL")
+    )
+    repeated = store(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    wanted = store(
+        hashes.join(corpus_sized(repeated), "hash", "left_semi")
+        .groupBy("row_key")
+        .agg(F.collect_set("number").alias("numbers"))
+    )
 
+    def picked(own: Column) -> Column:
+        return F.transform("numbers", lambda k: F.struct(k.alias("number"), own[k].alias("chunk")))
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    found = texts.join(corpus_sized(wanted), "row_key")
+    return found.select("doc_id", "row_key", F.inline_outer(let(chunks, picked)))
