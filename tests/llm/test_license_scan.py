@@ -1,10 +1,13 @@
+import re
+import textwrap
+
 import pytest
 
 from tests.llm.brute_force import dice
 from tests.llm.samples import documents, edited, odd_rows, prose
 from tests.support import assert_rows, keyed
 from tillwise.llm.license_scan import scan_licenses
-from tillwise.llm.license_templates import APACHE_HEADER, MIT
+from tillwise.llm.license_templates import APACHE_HEADER, MIT, standard_templates
 
 
 def test_notices_are_found_wherever_and_however_they_are_written(spark):
@@ -27,6 +30,28 @@ def test_notices_are_found_wherever_and_however_they_are_written(spark):
     assert found[3].matches[1].passage == "All rights reserved."
 
 
+def test_notices_are_found_where_nothing_sets_them_apart(spark):
+    notices = [(name, textwrap.fill(" ".join(text.split()), 30)) for name, text in standard_templates()]
+    gpl = next(text for name, text in notices if name == "GPL-3.0" and "Foundation" in text)
+    texts = {
+        "İpek Inc, released under the MIT License, and so on.": ["MIT"],
+        "Copyright 2020 Acme Inc, released under the MIT License.": ["MIT"],
+        f"{prose(1, 300)} {gpl} released under the MIT License {prose(2, 300)}": ["GPL-3.0", "MIT"],
+    } | {f"{prose(1, 300)} {text} {prose(2, 300)}": [name] for name, text in notices}
+    assert not any("\n\n" in text for text in texts)
+    found = keyed(scan_licenses(documents(spark, list(enumerate(texts)))), "doc_id")
+    assert [[match.license for match in found[k].matches] for k in range(len(texts))] == list(texts.values())
+    assert {match.dice for row in found.values() for match in row.matches} == {1.0}
+    assert {found[k].matches[0].passage for k in (0, 1)} == {"released under the MIT License"}
+
+
+def best_dice(line: str, wording: str) -> float:
+    """Compares the whole line, and each of its windows of the wording's length."""
+    words, length = re.findall(r"[^\W_]+", line), len(re.findall(r"[^\W_]+", wording))
+    windows = (" ".join(words[start : start + length]) for start in range(len(words) - length + 1))
+    return max(dice(passage, wording) for passage in (line, *windows))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_bounds_lose_no_match(spark, threshold):
     templates = [(f"L{words}", prose(words, words, 999)) for words in (4, 10, 31, 90)]
@@ -36,7 +61,7 @@ def test_the_bounds_lose_no_match(spark, threshold):
     lines += [f"{wording} {prose(7, extra, 999)}" for _, wording in templates for extra in range(1, 60)]
     expected = []
     for doc_id, line in enumerate(lines):
-        distance, name = min((-dice(line, wording), name) for name, wording in templates)
+        distance, name = min((-best_dice(line, wording), name) for name, wording in templates)
         expected.append((doc_id, name, -distance) if -distance >= threshold else (doc_id, None, None))
     found = scan_licenses(documents(spark, list(enumerate(lines))), templates, threshold)
     assert_rows(found.drop("matches"), expected)

@@ -1,9 +1,10 @@
 """Finding licence notices by the Dice coefficient of word bigrams, with built-in functions only.
 
-A notice is rarely the whole document, so every paragraph, line and sentence is compared as well. Two
-exact bounds keep that cheap. A passage can only reach a template of about its own size, and only if
-it has one of a few cue bigrams of that template; a text without any cue is not even cut up. The scan
-is one pass over the corpus with no shuffle.
+A notice is rarely the whole document, so every paragraph, line and sentence is compared as well, and
+every window of as many words as a template has, whatever the line breaks. Two exact bounds keep that
+cheap. A passage can only reach a template of about its own size, and only if it has one of a few cue
+bigrams of that template; a text without any cue is not even cut up. The scan is one pass over the
+corpus with no shuffle.
 """
 
 import math
@@ -22,6 +23,9 @@ MAX_TEMPLATE_CHARACTERS = 8_000_000
 
 # What parts paragraphs (a line without letters or digits), lines and sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s++(?=\p{Lu})")
+# A word with what follows it. In lower case a dotted capital I ends in a mark, and so ends its word.
+_WRITTEN_WORD = r"(?:[\p{L}\p{N}&&[^İ]]*+İ|[\p{L}\p{N}]++)[^\p{L}\p{N}]*+"
+_TEMPLATE = "struct<license: string, bigrams: array<string>, length: int, cues: array<string>>"
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 _ROUNDING = 1e-9
 
@@ -32,15 +36,17 @@ def scan_licenses(
     """One row per input row: `doc_id`, its closest `license` and that one's `dice`, and all `matches`.
 
     `templates` are pairs of licence and wording. A passage matches the template that it is closest to,
-    if their coefficient reaches `threshold`. `matches` lists each licence once, with its best passage,
-    closest first; ties go by the licence's name. A null, empty or unlicensed text has no matches and
-    a null licence. Repeated rows are scanned alike.
+    if their coefficient reaches `threshold`. A window matches the template whose length it has, unless
+    another licence fits that place better. `matches` lists each licence once, with its best passage or
+    window, closest first; ties go by the licence's name. A null, empty or unlicensed text has no matches
+    and a null licence. Repeated rows are scanned alike.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1]")
     known = _prepare(docs.sparkSession, list(standard_templates() if templates is None else templates))
-    cues = list(map(F.lit, sorted({cue for one in known for cue in _cues(one["bigrams"], threshold)})))
-    catalogue = constant_array(known, "struct<license: string, bigrams: array<string>>")
+    known = [one | {"cues": _cues(one["bigrams"], threshold)} for one in known]
+    cues = list(map(F.lit, sorted({cue for one in known for cue in one["cues"]})))
+    catalogue = constant_array(known, _TEMPLATE)
 
     def has_cue(passage: Column) -> Column:
         return F.exists(word_bigrams(passage), lambda bigram: bigram.isin(cues))
@@ -50,9 +56,14 @@ def scan_licenses(
     closest = F.transform(
         F.filter(passages, has_cue), lambda passage: _closest(passage, catalogue, threshold)
     )
-    found = let(F.sort_array(F.array_compact(closest)), _best_of_each)
-    matches = F.when(has_cue(text), found).otherwise(F.array().cast(_MATCHES))
-    scanned = with_costly_columns(docs.select("doc_id", whole_text().alias("text")), {"matches": matches})
+    texts = docs.select("doc_id", whole_text().alias("whole"))
+    # The text is null where it has no cue, and so is everything that is made from it.
+    cued = with_costly_columns(texts, {"text": F.when(has_cue(F.col("whole")), F.col("whole"))}).drop("whole")
+    compared = with_costly_columns(
+        _with_windows(cued, known, threshold), {"closest": F.filter(closest, lambda one: one.isNotNull())}
+    )
+    found = let(_ranked(F.col("closest"), F.col("windows")), _best_of_each)
+    scanned = with_costly_columns(compared, {"matches": F.coalesce(found, F.array().cast(_MATCHES))})
     best = F.get("matches", 0)
     return scanned.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "matches")
 
@@ -68,13 +79,14 @@ def word_bigrams(text: Column) -> Column:
 
 
 def _prepare(spark: SparkSession, templates: list[tuple[str, str]]) -> list[dict]:
-    """Each template's distinct bigrams, by the very expression that documents go through."""
+    """Each template's distinct bigrams and its length, by the very expression that documents go through."""
     templates = [(name, wording) for name, wording in templates if name and wording]
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates hold over {MAX_TEMPLATE_CHARACTERS} characters; scan for them in parts")
     table = constant_table(spark, templates, "license string, wording string")
     bigrams = F.array_distinct(word_bigrams(F.col("wording"))).alias("bigrams")
-    return [row.asDict() for row in table.select("license", bigrams).collect() if row.bigrams]
+    length = F.size(word_bigrams(F.col("wording"))).alias("length")
+    return [row.asDict() for row in table.select("license", bigrams, length).collect() if row.bigrams]
 
 
 def _cues(bigrams: list[str], threshold: float) -> list[str]:
@@ -106,6 +118,126 @@ def _closest(passage: Column, catalogue: Column, threshold: float) -> Column:
     return let(F.array_distinct(word_bigrams(passage)), best)
 
 
+def _with_windows(texts: DataFrame, known: list[dict], threshold: float) -> DataFrame:
+    """Add the `windows` of `text` that match a template, where no other licence fits better."""
+    wanted = sorted({bigram for one in known for bigram in one["bigrams"]})
+    bigrams, hits = F.col("bigrams"), F.col("hits")
+
+    def cued(seen: Column) -> Column:
+        return F.filter(constant_array(known, _TEMPLATE), lambda one: F.arrays_overlap(one["cues"], seen))
+
+    # One expression for all steps would be nested so deeply that Spark takes long to plan it.
+    steps = {
+        "bigrams": word_bigrams(F.col("text")),
+        "hits": F.filter(positions(F.size(bigrams)), lambda at: bigrams[at].isin(wanted)),
+        "templates": let(F.array_distinct(F.transform(hits, lambda at: bigrams[at])), cued),
+        "scored": F.transform("templates", lambda one: _windows_of(one, bigrams, hits, threshold)),
+        "aligned": F.flatten(F.transform("scored", lambda own: _unbeaten(own, "start", "order"))),
+        "unbeaten": _unbeaten(F.col("aligned"), "license", "misfit"),
+        "windows": _quoted_windows(F.col("text"), F.col("unbeaten")),
+    }
+    found = texts
+    for name, column in steps.items():
+        found = with_costly_columns(found, {name: column})
+    return found.select(*texts.columns, "windows")
+
+
+def _windows_of(template: Column, bigrams: Column, hits: Column, threshold: float) -> Column:
+    """All windows that match one template. Only those with enough `hits`, or known bigrams, are scored."""
+    length, theirs = template["length"], template["bigrams"]
+    least_shared = F.size(theirs) - F.size(template["cues"]) + 1
+
+    def starts(own: Column) -> Column:
+        def with_first_hit(at: Column, k: Column) -> Column:
+            enough = F.get(own, k + least_shared - 1)
+            low = F.greatest(enough - length + 1, F.get(own, k - 1) + 1, F.lit(0))
+            high = F.least(at, F.size(bigrams) - length)
+            return F.when(enough.isNotNull() & (low <= high), F.sequence(low, high))
+
+        return F.flatten(F.filter(F.transform(own, with_first_hit), lambda some: some.isNotNull()))
+
+    def scored(start: Column) -> Column:
+        def described(ours: Column, shared: Column) -> Column:
+            total = F.size(ours) + F.size(theirs)
+            # Differing bigrams less shared ones: a long licence beats a shorter one that it contains.
+            misfit = total - 3 * shared
+            return F.struct(
+                start.alias("start"),
+                (start + length).alias("end"),
+                template["license"].alias("license"),
+                (2 * shared / total).alias("dice"),
+                (-2 * shared / total).alias("order"),
+                misfit.alias("misfit"),
+            )
+
+        def compared(ours: Column) -> Column:
+            return let(F.size(F.array_intersect(ours, theirs)), lambda shared: described(ours, shared))
+
+        return let(F.array_distinct(F.slice(bigrams, start + 1, length)), compared)
+
+    own_hits = F.filter(hits, lambda at: F.array_contains(theirs, bigrams[at]))
+    return F.filter(F.transform(let(own_hits, starts), scored), lambda one: one["dice"] >= threshold)
+
+
+def _unbeaten(windows: Column, differing: str, cost: str) -> Column:
+    """The windows that overlap none with another value in the field `differing` and a lower `cost`.
+
+    Each meets only its neighbours, which a binary search finds.
+    """
+    steps = constant_array((1 << bit for bit in reversed(range(31))), "int")
+
+    def rank(one: Column) -> Column:
+        return F.struct(*(one[field].alias(field) for field in (cost, "license", "start")))
+
+    def survivors(ordered: Column, longest: Column) -> Column:
+        def count_before(position: Column) -> Column:
+            def advance(n: Column, step: Column) -> Column:
+                return F.when(F.get(ordered, n + step - 1)["start"] < position, n + step).otherwise(n)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        def survives(one: Column) -> Column:
+            def beats(other: Column) -> Column:
+                is_rival = (other["end"] > one["start"]) & (other[differing] != one[differing])
+                return is_rival & (rank(other) < rank(one))
+
+            first, last = count_before(one["start"] - longest), count_before(one["end"])
+            return ~F.exists(let(first, lambda skipped: F.slice(ordered, skipped + 1, last - skipped)), beats)
+
+        return F.filter(ordered, survives)
+
+    widest = F.array_max(F.transform(windows, lambda one: one["end"] - one["start"]))
+    both = F.struct(F.sort_array(windows).alias("ordered"), widest.alias("longest"))
+    return let(both, lambda given: survivors(given["ordered"], given["longest"]))
+
+
+def _quoted_windows(text: Column, windows: Column) -> Column:
+    """The windows as matches, each with its words as they are written."""
+
+    def quoted(words: Column, one: Column) -> Column:
+        written = F.array_join(F.slice(words, one["start"] + 1, one["end"] - one["start"] + 1), "")
+        passage = F.regexp_extract(written, r"(?s)^.*[\p{L}\p{N}]", 0)
+        return F.struct(one["license"].alias("license"), one["dice"].alias("dice"), passage.alias("passage"))
+
+    all_words = F.regexp_extract_all(text, F.lit(_WRITTEN_WORD), 0)
+    return let(all_words, lambda words: F.transform(windows, lambda one: quoted(words, one)))
+
+
+def _ranked(whole: Column, windows: Column) -> Column:
+    """All matches, closest first. A window gives way to a passage around it that is at least as close."""
+
+    def is_new(window: Column) -> Column:
+        def explains(match: Column) -> Column:
+            return (match["dice"] >= window["dice"]) & F.contains(match["passage"], window["passage"])
+
+        return ~F.exists(whole["match"], explains)
+
+    def ordered(match: Column) -> Column:
+        return F.struct((-match["dice"]).alias("order"), match.alias("match"))
+
+    return F.sort_array(F.concat(whole, F.transform(F.filter(windows, is_new), ordered)))
+
+
 def _best_of_each(ranked: Column) -> Column:
     def first_with(name: Column) -> Column:
         return F.filter(ranked["match"], lambda match: match["license"] == name)[0]
