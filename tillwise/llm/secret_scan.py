@@ -38,11 +38,12 @@ CONTEXT_CHARACTERS = 60
 NEIGHBOURS = 3
 
 _SECRET_NAME = r"(?i:pass|password|passwd|passphrase|pwd|secret|token|key|credential|credentials|auth)"
-_ASSIGNMENT = r"""[:=][ \t]{0,3}+["']?+"""
-_ASSIGNED = rf"""(?=[:=])(?<={_SECRET_NAME}["']?[ \t]{{0,3}}){_ASSIGNMENT}[^\s"',;]{{8,}}+"""
+_ASSIGNMENT = r"""[ \t]*+[:=][ \t]*+["']?+"""
+# The match begins where the name ends, since a name that looks like a key is a candidate of its own.
+_ASSIGNED = rf"""(?<![ \t])(?=[ \t]*+[:=])(?<={_SECRET_NAME}["']?){_ASSIGNMENT}[^\s"',;]{{8,}}+"""
 _KEY_LIKE = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])"
-    r"""[\w+/-]++(?:={1,2}+(?![^\s"',;]|["']\w))?+"""
+    rf"""[\w+/-]++(?:(?!{_ASSIGNED})={{1,2}}+(?![^\s"',;]|["']\w))?+"""
 )
 CANDIDATE = f"{_ASSIGNED}|{_KEY_LIKE}"
 
@@ -92,7 +93,8 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
 
     A candidate is a value of eight or more characters that is assigned to a name like `password`, or
     sixteen or more key characters with both letters and digits. Null and empty texts have none, and a
-    null path is empty. Rows that agree in id, path and text are reported once.
+    null path is empty. Rows that agree in id, path and text are reported once. Any number of blanks may
+    surround the `=` or `:` after such a name; in `before` they shrink to one, so the name stays in view.
     """
     text, place = F.col("text"), F.coalesce(as_column(path).cast("string"), F.lit("")).alias("path")
     texts = docs.select("doc_id", row_key(), place, whole_text().alias("text")).where(text.rlike(CANDIDATE))
@@ -106,7 +108,7 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
         return F.struct(
             number.alias("number"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.right(F.concat(gap, lead), width).alias("before"),
+            F.right(F.concat(gap, F.regexp_replace(lead, r"[ \t]{2,}+", " ")), width).alias("before"),
             F.substr(match, F.length(lead) + 1).alias("value"),
             F.left(F.col("gaps")[number + 1], width).alias("after"),
         )
