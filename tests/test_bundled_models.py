@@ -18,7 +18,9 @@ from tillwise.session import concurrently
 
 FEATURES = list(STANDARD.features)
 QUERIES = (
+    plans.tune_churn_boosted,
     plans.compare_model_families,
+    plans.configured_boosted_trees,
     plans.train_revenue_boosted,
     plans.train_churn_boosted,
     plans.train_propensity_boosted,
@@ -135,3 +137,43 @@ def test_families_are_compared_on_validation_and_only_the_winner_on_test(results
         assert table.roc_auc[["boosted_leaves", "boosted_shallow"]].min() >= logistic - 0.03
         winner = [table.roc_auc.idxmax()]
         assert list(table.index[table.selected]) == list(table.test_roc_auc.dropna().index) == winner
+
+
+def test_the_search_ranks_twenty_settings_and_its_best_rivals_recency(results, datasets):
+    trials = results["tune_churn_boosted"].sort_values("rank")
+    train = datasets["churn"].query("split == 'train'")
+    settings = ["trees", "leaves", "max_depth", "learning_rate", "min_leaf_rows"]
+    assert list(trials) == ["rank", *settings, "fold_auc", "mean_auc"]
+    assert list(trials["rank"]) == list(range(1, 21)) and not trials.duplicated(settings).any()
+    assert np.allclose(np.stack(trials.fold_auc).reshape(20, 5).mean(axis=1), trials.mean_auc)
+    assert trials.mean_auc.is_monotonic_decreasing
+    assert trials.mean_auc.max() >= brute_force.roc_auc(train.label, train.recency_days) - 0.01
+
+
+def test_published_trees_can_be_audited_against_the_training_rows_and_scored_from(results, datasets):
+    rows = datasets["churn"]
+    is_train, is_test = ((rows.split == name).to_numpy() for name in ("train", "test"))
+    columns, labels = {name: rows[name].to_numpy(float) for name in FEATURES}, rows.label.to_numpy()
+    weights = is_train * (is_train.sum() / 2 / np.bincount(labels[is_train]))[labels]
+    for model, nodes in results["configured_boosted_trees"].groupby("model"):
+        log_odds, penalty = np.zeros(len(rows)), {"leafwise": 0, "shallow": 1}[model]
+        for _, tree in nodes.sort_values("node").groupby("tree"):
+            p, reaching = 1 / (1 + np.exp(-log_odds)), {1: np.ones(len(rows), bool)}
+            amounts = np.array([is_train, weights * (p - labels), weights * p * (1 - p)])
+            for node in tree.itertuples():
+                own = reaching[node.node]
+                if model == "leafwise":
+                    assert np.allclose(amounts @ own, [node.row_count, node.gradient, node.hessian], 0, 1e-6)
+                if node.feature is None:
+                    log_odds[own] += node.value
+                else:
+                    yes = columns[node.feature] <= node.threshold
+                    reaching |= {2 * node.node: own & yes, 2 * node.node + 1: own & ~yes}
+        assert np.allclose(nodes.value, -0.05 * nodes.gradient / (nodes.hessian + penalty))
+        assert set(nodes.tree) == set(range(1, 201))
+        if model == "leafwise":
+            assert set(nodes.groupby("tree").size()) == {29} and nodes.row_count.min() >= 10
+        else:
+            assert nodes.node.max() < 16 and nodes.hessian.min() >= 5
+        by_recency = brute_force.roc_auc(labels[is_test], columns["recency_days"][is_test])
+        assert brute_force.roc_auc(labels[is_test], log_odds[is_test]) >= by_recency - 0.03

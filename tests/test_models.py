@@ -5,16 +5,17 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, keyed
 from tillwise.configs import load_config
 from tillwise.errors import DataError
-from tillwise.models import explain, tuning
+from tillwise.models import explain, tuning, wide_linear
 from tillwise.models.contract import FeatureContract
-from tillwise.models.model import Model, class_weights, fit_model
+from tillwise.models.model import Model, TrainingSet, class_weights, fit_model
 from tillwise.models.preprocessing import Preprocessor
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import Split
 from tillwise.operators.splits import stratified_folds
+from tillwise.session import session_settings
 
 CLASSES = FeatureContract("y", ("a", "b", "flat"), ("c",), identifier_columns=("id",))
 AMOUNTS = replace(CLASSES, target="amount", target_type="continuous")
@@ -41,15 +42,17 @@ def scores(model: Model, df) -> np.ndarray:
 
 
 @pytest.mark.usefixtures("any_group_size")
-def test_preprocessing_learns_from_training_rows_only(table):
+def test_preprocessing_learns_from_training_rows_only(spark, table, folder):
     schema = "x double, flat double, empty double, c string"
     train = table(schema, [(1.0, 0.1, None, "y"), (2.0, 0.1, NAN, "x"), (NAN, None, None, None)])
     fitted = Preprocessor.fit(train, ["x", "flat", "empty"], ["c"])
     later = table(schema, [(None, 2.1, 5.0, None), (2.0, NAN, 5.0, "X")])
     expected = [(0.0, 2.0, None, "x", [1, 0]), (1.5**0.5, 0.0, None, "X", [0, 0])]
     assert_rows(fitted.transform(later), expected)
-    assert fitted.names(prefixed=True)[2:] == ["numeric__empty", "categorical__c_x", "categorical__c_y"]
-    assert Preprocessor.from_json(fitted.to_json()) == fitted
+    listed = fitted.listed(2)
+    assert listed.names(prefixed=True)[2:] == ["numeric__empty", "categorical__c_x", "categorical__c_y"]
+    assert Preprocessor.load(spark, folder, listed.save(folder)) == listed
+    assert_rows(Preprocessor.load(spark, folder, fitted.save(folder)).transform(later), expected)
 
 
 @pytest.mark.parametrize("kind", ["logistic", "ridge"])
@@ -61,7 +64,7 @@ def test_five_thousand_categories_are_encoded_fitted_and_explained(spark, kind):
     assert model.predict(rows).where("abs(score - y) > 0.1").isEmpty()
 
     few = rows.where("id < 3").selectExpr("id", "IF(id = 0, 'unseen', c) AS c")
-    encoded = model.preprocessor.transform(few).orderBy("id").collect()
+    encoded = few.withColumn("indicators", model.preprocessor.array()).orderBy("id").collect()
     assert [sum(row.indicators) for row in encoded] == [0, 1, 1]
     assert model.preprocessor.names()[encoded[2].indicators.index(1)] == "c_é2"
     for row in explain.shapley_values(model, model.predict(few), rows).collect():
@@ -85,6 +88,32 @@ def test_ridge_model_is_the_penalised_optimum(sample):
     assert scores(fit_model(df, AMOUNTS, ModelSettings("ridge")), df) == pytest.approx(expected, rel=1e-9)
 
 
+def test_stored_coefficients_reach_the_logistic_optimum_and_explain_it(spark, sample, folder, monkeypatch):
+    df, x, y, _ = sample
+    overshoots, exact_step = iter([30.0]), wide_linear._newton_step
+
+    def first_step_too_long(*sums) -> list[float]:
+        return (next(overshoots, 1.0) * np.array(exact_step(*sums))).tolist()
+
+    monkeypatch.setattr(wide_linear, "_newton_step", first_step_too_long)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        TrainingSet(df, CLASSES, listed=1).fit(ModelSettings("logistic", "balanced")).save(spark, folder)
+    model, beta = Model.load(spark, folder), brute_force.logistic(x, y, (200 / np.bincount(y))[y])
+    assert scores(model, df) == pytest.approx(1 / (1 + np.exp(-beta[0] - x @ beta[1:])), abs=1e-3)
+
+    for row in explain.shapley_values(model, model.predict(df)).collect():
+        assert row.base_value + sum(row.contributions) == pytest.approx(np.log(row.score / (1 - row.score)))
+    importance = keyed(model.feature_importance(spark), "feature")["categorical__c"].importance
+    assert importance == pytest.approx((x[:, 3:] @ beta[4:]).std(), abs=2e-3)
+
+
+def test_stored_coefficients_reach_the_ridge_optimum(sample):
+    df, x, _, amount = sample
+    model = TrainingSet(df, AMOUNTS, listed=None).fit(ModelSettings("ridge"))
+    expected = brute_force.with_intercept(x) @ brute_force.ridge(x, amount)
+    assert scores(model, df) == pytest.approx(expected, abs=1e-3 * amount.std())
+
+
 def test_baselines_predict_the_training_mean(sample):
     df, _, y, amount = sample
     assert scores(fit_model(df, CLASSES, ModelSettings("prior")), df) == pytest.approx(y.mean())
@@ -134,19 +163,21 @@ def test_settings_may_use_the_names_of_other_libraries(spark, folder):
     pytest.importorskip("yaml")
     Path(folder, "model.yaml").write_text(
         "model: {type: xgboost, n_estimators: 12, max_depth: 3, learning_rate: 0.2, subsample: 0.8,"
-        " reg_lambda: 1.0, balance_classes: true}"
+        " reg_lambda: 1.0, min_child_weight: 5, balance_classes: true}"
     )
     settings = ModelSettings.from_config(load_config(spark, f"{folder}/model.yaml")["model"])
-    assert settings == replace(SMALL_BOOST, class_weight="scale_positives")
+    assert settings == replace(
+        SMALL_BOOST, class_weight="scale_positives", leaf_penalty=1, min_leaf_hessian=5
+    )
     linear = ModelSettings.from_config({"type": "logistic_regression", "C": 0.1, "class_weight": None})
     assert linear == ModelSettings("logistic", penalty=10)
     assert tuning.search_space({"C": [0.1, 2], "n_estimators": [5]}) == {"penalty": [10, 0.5], "trees": [5]}
 
 
-def test_leaf_limits_become_depths():
+def test_the_tighter_of_leaf_limit_and_depth_bounds_the_leaves():
     limits = [(7, -1), (15, -1), (63, 4), (-1, 3)]
-    depths = [ModelSettings("boosted", leaves=leaves, max_depth=depth).depth for leaves, depth in limits]
-    assert depths == [3, 4, 4, 3]
+    most = [ModelSettings("boosted", leaves=leaves, max_depth=depth).most_leaves for leaves, depth in limits]
+    assert most == [7, 15, 16, 8]
 
 
 def test_linear_contributions_add_up_and_rank_the_signal_first(spark, sample, folder):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.configs import Config, in_workspace, load_config
-from tillwise.functions.columns import all_present
+from tillwise.functions.columns import all_present, as_column, quoted
 from tillwise.jobs.datasets import Dataset, read_dataset
 from tillwise.models import explain, tuning
 from tillwise.models.contract import FeatureContract
@@ -169,6 +169,73 @@ def train_regressor(spark: SparkSession, customers: Source, config: Config, work
     return version
 
 
+def publish_trees(
+    spark: SparkSession,
+    workspace: str,
+    configs: Sequence[str] = ("churn_boosted_leaves", "churn_boosted_shallow"),
+    names: Sequence[str] = ("leafwise", "shallow"),
+) -> Version:
+    """Fit boosted models in shared passes, save each under its name, and write all their nodes as a table.
+
+    The table is enough to score from. Its row counts, gradients and hessians let anyone audit each split
+    and leaf value against the training rows.
+    """
+    loaded = {name: load_config(spark, config) for name, config in zip(names, configs, strict=True)}
+    settings = {name: ModelSettings.from_config(config["model"]) for name, config in loaded.items()}
+    sets = {}
+    for path in {config["dataset"] for config in loaded.values()}:
+        dataset = read_dataset(spark, in_workspace(workspace, path))
+        sets[path] = TrainingSet(dataset.split("train"), dataset.contract)
+    requests = [(sets[config["dataset"]], settings[name]) for name, config in loaded.items()]
+    models = dict(zip(names, TrainingSet.fit_together(requests)))
+    with Output(spark, in_workspace(workspace, "runs/trees")).publish() as version:
+        tables = [m.tree_table(spark).select(F.lit(name).alias("model"), "*") for name, m in models.items()]
+        version.write("trees", stack(tables))
+        for name, model in models.items():
+            model.save(spark, f"{version.path}/models/{name}")
+        version.facts["models"] = {name: asdict(chosen) for name, chosen in settings.items()}
+    return version
+
+
+def train_event_classifier(spark: SparkSession, events: Source, config: Config, workspace: str) -> Version:
+    """Learn from earlier events, such as clicks, which have an outcome; measure that on the later ones.
+
+    Categories such as users may have any number of values. Each has an indicator, whose position and
+    coefficient are in the `vocabulary` table of the saved model. Repeated rows count as often as they occur.
+    """
+    config = load_config(spark, config)
+    settings = ModelSettings.from_config(config["model"])
+    time, outcome = config["time_column"], config["outcome_column"]
+    contract = FeatureContract.from_json(
+        {"numeric_features": [], **config["features"], "target": "actual", "identifier_columns": [time]}
+    )
+    if settings.type != "logistic" or not contract.categorical_features:
+        raise ValueError("An event classifier is a logistic model with at least one categorical feature")
+    schema = f"{contract.numeric_schema}, {quoted(time)} timestamp_ntz"
+    is_training = as_column(time) < F.lit(str(config["test_from"])).cast("timestamp_ntz")
+    rows = read_source(spark, events, schema, [*contract.features, time, outcome]).select(
+        *map(as_column, [*contract.features, time]),
+        F.when(is_training, "train").otherwise("test").alias("split"),
+        as_column(outcome).isNotNull().cast("int").alias("actual"),
+    )
+    training = TrainingSet(rows.where(is_training), contract, listed=None)
+    model = training.fit(settings)
+    vocabulary = model.preprocessor.vocabulary
+    with Output(spark, in_workspace(workspace, config["output"])).publish() as version:
+        model.save(spark, version.path)
+        pairs = zip(vocabulary.features, vocabulary.fills)
+        fills = literal_table(spark, pairs, "feature string, fill string")
+        scored = model.predict(vocabulary.encode(rows), "probability")
+        version.write_all(
+            {"fills": fills, "predictions": scored, "feature_importance": model.feature_importance(spark)}
+        )
+        test = version.read("predictions").where("split = 'test'").withColumn("rate", F.lit(training.mean))
+        both = metrics.labelled_scores(test, {BASELINE.type: "rate", settings.type: "probability"}, "actual")
+        version.write("metrics", metrics.ScoreLevels(both, ["model"]).classification_metrics(), "json")
+        version.facts.update(contract=asdict(contract), settings=asdict(settings), indicators=vocabulary.size)
+    return version
+
+
 def _train_and_report(
     version: Version, dataset: Dataset, settings: ModelSettings, config: Mapping
 ) -> None:

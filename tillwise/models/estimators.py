@@ -1,25 +1,31 @@
-"""Fitted estimators, and the MLlib calls that fit them on prepared inputs."""
+"""Fitted estimators, and the MLlib calls that fit the linear ones on prepared inputs."""
 
-from __future__ import annotations
-
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import input_matrix, row_arrays
 from tillwise.functions.columns import add_up
 from tillwise.functions.probability import sigmoid
 from tillwise.models.preprocessing import Preprocessor
 from tillwise.models.settings import ModelSettings
-from tillwise.models.trees import Split, Tree, splits, tree_column, tree_from_json
-from tillwise.sources.scratch import checkpoint_root, scratch_path
+from tillwise.models.trees import (
+    Node,
+    Tree,
+    splits,
+    tree_column,
+    tree_from_json,
+    tree_from_nodes,
+    tree_values,
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Constant:
     def importances(self, width: int) -> list[float]:
         return [0.0] * width
 
-    def save(self, folder: str) -> dict:
+    def save(self) -> dict:
         return {"kind": "constant", "value": self.value}
 
 
@@ -54,7 +60,7 @@ class Linear:
         """The signed coefficients."""
         return list(self.weights)
 
-    def save(self, folder: str) -> dict:
+    def save(self) -> dict:
         return {"kind": "linear", **vars(self)}
 
 
@@ -75,74 +81,58 @@ class GivenTrees:
         used = [split.feature for tree in self.trees for split in splits(tree)]
         return [used.count(position) / max(len(used), 1) for position in range(width)]
 
-    def save(self, folder: str) -> dict:
+    def save(self) -> dict:
         return {"kind": "trees", **vars(self)}
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """MLlib's gradient-boosted trees."""
+    """Boosted trees, each as its nodes. Their leaf values are added to `start`."""
 
-    spark: SparkSession
-    fitted: GBTClassificationModel | GBTRegressionModel
+    nodes: tuple[tuple[Node, ...], ...]
+    start: float
+    is_classifier: bool
 
-    @property
-    def is_classifier(self) -> bool:
-        return isinstance(self.fitted, GBTClassificationModel)
+    @cached_property
+    def trees(self) -> tuple[Tree, ...]:
+        """The start as a tree of one leaf, and then the fitted trees."""
+        return (self.start, *map(tree_from_nodes, self.nodes))
 
     def predict(self, df: DataFrame, inputs: Preprocessor, output: str) -> DataFrame:
-        scored = self.fitted.transform(inputs.with_vector(df, "_features"))
-        if self.is_classifier:
-            result = vector_to_array(F.col("_probability"))[1]
-        else:
-            result = F.col("_prediction")
-        return scored.withColumn(output, result).drop(
-            "_features", "_raw", "_probability", "_prediction"
-        )
+        return df.withColumn(output, self.staged(inputs, [len(self.nodes)])[0])
+
+    def staged(self, inputs: Preprocessor, counts: Sequence[int]) -> Column:
+        """An array with the prediction of the first so many trees, for each of the counts."""
+        trees, counts = self.trees[: max(counts) + 1], np.array(counts)
+
+        @F.arrow_udf("array<double>")
+        def totals(rows: pa.Array) -> pa.Array:
+            matrix, total, found = input_matrix(rows), 0.0, np.empty((len(counts), len(rows)))
+            for count, tree in enumerate(trees):
+                total = total + tree_values(tree, matrix)
+                found[counts == count] = total
+            return row_arrays(found)
+
+        return F.transform(totals(inputs.array()), sigmoid) if self.is_classifier else totals(inputs.array())
 
     def importances(self, width: int) -> list[float]:
         """Each input's share of the gain."""
-        return self.fitted.featureImportances.toArray().tolist()
+        gains = np.zeros(width)
+        for tree in self.nodes:
+            worth = {node.node: -node.gradient * node.value for node in tree}
+            for number, feature, *_ in tree:
+                if feature is not None:
+                    gains[feature] += worth[2 * number] + worth[2 * number + 1] - worth[number]
+        return (gains / (gains.sum() or 1.0)).tolist()
 
-    def save(self, folder: str) -> dict:
-        self.fitted.save(f"{folder}/boosted")
-        return {"kind": "boosted", "is_classifier": self.is_classifier}
-
-    @cached_property
-    def trees(self) -> tuple[Tree, ...]:
-        """The trees from MLlib's saved form, scaled so that a classifier's add up to log-odds."""
-        path = scratch_path(self.spark, "trees")
-        self.fitted.save(path)
-        nodes: dict[int, dict[int, Row]] = defaultdict(dict)
-        stored = self.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        for node in stored.selectExpr(
-            "treeID",
-            "id",
-            "prediction",
-            "leftChild",
-            "rightChild",
-            "split.featureIndex",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        ).collect():
-            nodes[node.treeID][node.id] = node
-
-        def build(tree: dict[int, Row], number: int, weight: float) -> Tree:
-            node = tree[number]
-            if node.leftChild < 0:
-                return weight * node.prediction
-            children = (build(tree, child, weight) for child in (node.leftChild, node.rightChild))
-            return Split(node.featureIndex, node.threshold, *children)
-
-        # MLlib's classifier works in half log-odds.
-        unit = 2.0 if self.is_classifier else 1.0
-        weights = self.fitted.treeWeights
-        return tuple(build(nodes[i], 0, unit * weight) for i, weight in enumerate(weights))
+    def save(self) -> dict:
+        return {"kind": "boosted", **{name: getattr(self, name) for name in self.__dataclass_fields__}}
 
 
 Estimator = Constant | Linear | GivenTrees | Boosted
 
 
-def load_estimator(spark: SparkSession, folder: str, saved: dict) -> Estimator:
+def load_estimator(saved: dict) -> Estimator:
     match saved["kind"]:
         case "constant":
             return Constant(saved["value"])
@@ -151,9 +141,9 @@ def load_estimator(spark: SparkSession, folder: str, saved: dict) -> Estimator:
         case "trees":
             return GivenTrees(tuple(map(tree_from_json, saved["trees"])), saved["is_classifier"])
         case "boosted":
-            kind = GBTClassificationModel if saved["is_classifier"] else GBTRegressionModel
-            return Boosted(spark, kind.load(f"{folder}/boosted"))
-    raise ValueError(f"{folder} holds an unknown kind of model: {saved['kind']}")
+            nodes = tuple(tuple(map(Node._make, tree)) for tree in saved["nodes"])
+            return Boosted(nodes, saved["start"], saved["is_classifier"])
+    raise ValueError(f"Unknown kind of model: {saved['kind']}")
 
 
 def fit_logistic(examples: DataFrame, settings: ModelSettings, total_weight: float) -> Linear:
@@ -181,31 +171,3 @@ def fit_ridge(examples: DataFrame, penalty: float, width: int, varying: Sequence
     fitted = regression.fit(slicer.transform(examples))
     weights = dict(zip(varying, fitted.coefficients.toArray().tolist()))
     return Linear(tuple(weights.get(i, 0.0) for i in range(width)), fitted.intercept, False)
-
-
-def fit_boosted(examples: DataFrame, settings: ModelSettings, is_classifier: bool) -> Boosted:
-    """Boosting checkpoints to the shared folder, so a lost executor costs a few trees at most.
-
-    MLlib gives the first tree a weight of 1, in place of a constant to start from.
-    """
-    spark = examples.sparkSession
-    checkpoint_root(spark)
-    if is_classifier:
-        booster = GBTClassifier().setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    else:
-        booster = GBTRegressor()
-    booster.setParams(
-        featuresCol="_features",
-        predictionCol="_prediction",
-        weightCol="weight",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        seed=settings.seed,
-        checkpointInterval=10,
-    )
-    return Boosted(spark, booster.fit(examples))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import input_matrix, row_arrays
 from tillwise.functions.columns import constant_array, quoted
 from tillwise.models.estimators import Boosted, GivenTrees, Linear
 from tillwise.models.model import Model
@@ -35,7 +36,8 @@ def shapley_values(model: Model, df: DataFrame, background: DataFrame | None = N
         base, contributions = _explain_trees(estimator.trees, inputs.array(), background)
     else:
         raise TypeError(f"Only linear and tree models can be explained, not {estimator}")
-    return df.withColumns({"base_value": F.lit(float(base)), "contributions": contributions})
+    added = {"base_value": F.lit(float(base)), "contributions": contributions}
+    return inputs.using(df, lambda ready: ready.withColumns(added))
 
 
 def contribution_table(explained: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
@@ -58,22 +60,10 @@ def shapley_importance(explained: DataFrame, model: Model, by: Sequence[str] = (
     )
 
 
-def input_matrix(rows: pa.Array) -> np.ndarray:
-    """A batch of input arrays as features x rows."""
-    values = rows.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(rows), -1).T)
-
-
-def row_arrays(matrix: np.ndarray) -> pa.Array:
-    """The reverse of `input_matrix`."""
-    width, rows = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.T.ravel())
-
-
 def _explain_linear(linear: Linear, inputs: Preprocessor, background: DataFrame) -> tuple[float, Column]:
     means = inputs.means(background)
     base = linear.intercept + float(np.dot(linear.weights, means))
-    count = len(inputs.numeric)
+    count = inputs.plain_width
     numeric = F.array(*((inputs.column(i) - means[i]) * linear.weights[i] for i in range(count)))
     if not inputs.categorical:
         return base, numeric

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import all_present, as_column, quoted
-from tillwise.models import estimators
+from tillwise.models import boosting, estimators
 from tillwise.models.contract import FeatureContract
-from tillwise.models.preprocessing import Numeric, Preprocessor
+from tillwise.models.preprocessing import LISTED_CATEGORIES, Numeric, Preprocessor
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import Tree
+from tillwise.models.wide_linear import fit_wide_linear
 from tillwise.session import concurrently
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import checkpoint_root
@@ -43,13 +46,11 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
         saved = Location(spark, f"{folder}/{MODEL_FILE}").read_json()
-        return cls(
-            Preprocessor.from_json(saved["preprocessor"]),
-            estimators.load_estimator(spark, folder, saved["estimator"]),
-        )
+        inputs = Preprocessor.load(spark, folder, saved["preprocessor"])
+        return cls(inputs, estimators.load_estimator(saved["estimator"]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saved = {"preprocessor": self.preprocessor.to_json(), "estimator": self.estimator.save(folder)}
+        saved = {"preprocessor": self.preprocessor.save(folder), "estimator": self.estimator.save()}
         Location(spark, f"{folder}/{MODEL_FILE}").write_json(saved)
 
     @property
@@ -60,23 +61,43 @@ class Model:
     def schema(self) -> str:
         """The types in which the features are read, should they arrive as text."""
         numeric = [f"{quoted(feature.name)} double" for feature in self.preprocessor.numeric]
-        text = [f"{quoted(feature.name)} string" for feature in self.preprocessor.categorical]
+        text = [f"{quoted(name)} string" for name in self.preprocessor.category_inputs]
         return ", ".join(numeric + text)
 
     def predict(self, df: DataFrame, output: str = "score") -> DataFrame:
-        """Add the probability of label 1, or a regression's value. No shuffle; works on a stream."""
+        """Add the probability of label 1, or a regression's value. Works on a stream.
+
+        Nothing is shuffled, unless the model has a stored vocabulary that is too large to broadcast.
+        """
         require_columns(df, self.features)
-        return self.estimator.predict(df, self.preprocessor, output)
+        inputs = self.preprocessor
+        return inputs.using(df, lambda ready: self.estimator.predict(ready, inputs, output))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Signed coefficients, or the trees' shares of gain, ranked by magnitude."""
+        """Signed coefficients, or the trees' shares of gain, ranked by magnitude.
+
+        A feature with stored coefficients has their standard deviation over the training rows.
+        """
         names = self.preprocessor.names(prefixed=True)
-        ranked = sorted(
-            zip(names, self.estimator.importances(len(names))), key=lambda p: (-abs(p[1]), p[0])
-        )
+        values = map(operator.mul, self.estimator.importances(len(names)), self.preprocessor.spreads())
+        ranked = sorted(zip(names, values), key=lambda p: (-abs(p[1]), p[0]))
         rows = [(name, value, rank) for rank, (name, value) in enumerate(ranked, 1)]
         return literal_table(spark, rows, "feature string, importance double, rank int")
 
+    def tree_table(self, spark: SparkSession) -> DataFrame:
+        """Every `trees.Node` of a boosted model, with its `tree` from 1 and its feature by name."""
+        if not isinstance(self.estimator, estimators.Boosted):
+            raise ValueError("Only boosted models have a tree table")
+        names = dict(enumerate(self.preprocessor.names()))
+        rows = (
+            (number, *node._replace(feature=names.get(node.feature)))
+            for number, tree in enumerate(self.estimator.nodes, 1)
+            for node in tree
+        )
+        splits = "tree int, node bigint, feature string, threshold double"
+        sums = "row_count bigint, gradient double, hessian double, value double"
+        return literal_table(spark, rows, f"{splits}, {sums}")
+
 
 def class_weights(scheme: str, rows: int, positives: int) -> tuple[float, float]:
     """The weights of a negative and of a positive row."""
@@ -91,9 +112,18 @@ def class_weights(scheme: str, rows: int, positives: int) -> tuple[float, float]
 
 
 class TrainingSet:
-    """Training rows that are preprocessed and checkpointed once, for any number of fits."""
-
-    def __init__(self, train: DataFrame, contract: FeatureContract, impute: bool = True):
+    """Training rows that are described and checkpointed once, for any number of fits.
+
+    A linear model lists up to `listed` categories. With more, or with None, they stay a stored table.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        contract: FeatureContract,
+        impute: bool = True,
+        listed: int | None = LISTED_CATEGORIES,
+    ):
         spark = train.sparkSession
         numeric, categorical = contract.numeric_features, contract.categorical_features
         require_columns(train, [*numeric, *categorical, contract.target])
@@ -103,7 +133,7 @@ class TrainingSet:
             F.count("*"), F.avg(label), F.stddev_pop(label), F.count_if(~label.isin(0, 1))
         )
         self.contract = contract
-        self.preprocessor, (self.rows, self.mean, self._deviation, not_binary) = concurrently(
+        self._learned, (self.rows, self.mean, self._deviation, not_binary) = concurrently(
             spark, [lambda: Preprocessor.fit(train, numeric, categorical, impute), labels.first]
         )
         if not self.rows:
@@ -111,41 +141,75 @@ class TrainingSet:
         if contract.is_binary and not_binary:
             raise DataError(f"{contract.target} is neither 0 nor 1 in {not_binary} rows")
 
+        is_wide = bool(categorical) and (listed is None or self._learned.vocabulary.size > listed)
+        self.preprocessor = self._learned if is_wide else self._learned.listed(listed)
+
         # Partitions and their order depend on the rows alone, which makes seeded fits repeatable.
         checkpoint_root(spark)
         position = F.xxhash64(*contract.identifier_columns).alias("_position")
-        ordered = (
+        self._examples = (
             train.select(*map(as_column, self.preprocessor.inputs), label.alias("_label"), position)
             .repartition(fitting_partitions(self.rows), "_position")
             .sortWithinPartitions("_position")
+            .checkpoint()
         )
-        examples = self.preprocessor.with_vector(ordered, "_features")
-        self._examples = examples.selectExpr("_features", "_label AS label").checkpoint()
 
     def fit(self, settings: ModelSettings) -> Model:
-        is_binary = self.contract.is_binary
+        inputs, is_binary = self.preprocessor, self.contract.is_binary
         if settings.type == "prior":
             return Model(Preprocessor(), estimators.Constant(self.mean))
+        if settings.type == "boosted":
+            return self.fit_together([(self, settings)])[0]
         if settings.type == ("ridge" if is_binary else "logistic"):
             raise ValueError(f"A {settings.type} model cannot fit a {self.contract.target_type} target")
 
-        negative = positive = 1.0
-        if is_binary:
-            positives = round(self.mean * self.rows)
-            negative, positive = class_weights(settings.class_weight, self.rows, positives)
-        examples = self._examples.withColumn(
-            "weight", F.when(F.col("label") == 1, positive).otherwise(negative)
+        negative, positive = self._class_weights(settings) or (1.0, 1.0)
+        weight = F.when(F.col("_label") == 1, positive).otherwise(negative)
+        rows = self._examples.withColumn("_weight", weight)
+        if inputs.vocabulary:
+            scale = 1.0 if is_binary else self._deviation or 1.0
+            return Model(*fit_wide_linear(rows, inputs, settings, scale))
+        examples = inputs.with_vector(rows, "_features").selectExpr(
+            "_features", "_label AS label", "_weight AS weight"
         )
         if settings.type == "logistic":
             total_weight = self.rows * (self.mean * positive + (1 - self.mean) * negative)
-            estimator = estimators.fit_logistic(examples, settings, total_weight)
-        elif settings.type == "ridge":
-            penalty = settings.penalty * self._deviation / self.rows
-            width, varying = len(self.preprocessor.names()), self.preprocessor.varying()
-            estimator = estimators.fit_ridge(examples, penalty, width, varying)
-        else:
-            estimator = estimators.fit_boosted(examples, settings, is_binary)
-        return Model(self.preprocessor, estimator)
+            return Model(inputs, estimators.fit_logistic(examples, settings, total_weight))
+        penalty = settings.penalty * self._deviation / self.rows
+        return Model(inputs, estimators.fit_ridge(examples, penalty, len(inputs.names()), inputs.varying()))
+
+    @staticmethod
+    def fit_together(requests: Sequence[tuple[TrainingSet, ModelSettings]], limit: int = 8) -> list[Model]:
+        """A model per request. Boosted ones share their Spark jobs; `limit` others run side by side."""
+        spark = requests[0][0]._examples.sparkSession
+        boosted = [(rows, settings) for rows, settings in requests if settings.type == "boosted"]
+        others = [request for request in requests if request not in boosted]
+        fits = [partial(rows.fit, settings) for rows, settings in others]
+        models = dict(zip(others, concurrently(spark, fits, limit)))
+        if boosted:
+            sources = {(rows, settings.bins) for rows, settings in boosted}
+            inputs = {(rows, bins): rows._learned.listed(bins).unscaled() for rows, bins in sources}
+            examples = {(rows, bins): rows._for_trees(inputs[rows, bins]) for rows, bins in sources}
+            fitted = boosting.boost([(examples[rows, s.bins], rows._objective(s), s) for rows, s in boosted])
+            for (rows, settings), estimator in zip(boosted, fitted):
+                models[rows, settings] = Model(inputs[rows, settings.bins], estimator)
+        return [models[request] for request in requests]
+
+    def _class_weights(self, settings: ModelSettings) -> tuple[float, float] | None:
+        if not self.contract.is_binary:
+            return None
+        return class_weights(settings.class_weight, self.rows, round(self.mean * self.rows))
+
+    def _objective(self, settings: ModelSettings) -> boosting.Objective:
+        if self.contract.is_binary:
+            return boosting.Objective(self._class_weights(settings))
+        return boosting.Objective(start=self.mean, scale=self._deviation or 1.0)
+
+    def _for_trees(self, inputs: Preprocessor) -> boosting.Examples:
+        if not inputs.names():
+            raise DataError("Boosted trees need at least one feature with a value")
+        rows = self._examples.select(inputs.array(), "_label", "_position").toDF("inputs", "label", "lot")
+        return boosting.Examples(rows, self.rows, len(inputs.names()))
 
 
 def fit_model(train: DataFrame, contract: FeatureContract, settings: ModelSettings) -> Model:

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from itertools import islice
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import add_up, as_column, constant_array, nan_to_null, quoted
+from tillwise.models.vocabulary import Vocabulary
 from tillwise.operators.ordering import Quantile, exact_quantiles
 from tillwise.operators.quality import long_form
 from tillwise.session import concurrently
 
+# Up to this many categories become constants of the plan, so that scoring needs no join.
+LISTED_CATEGORIES = 10_000
+
+_EFFECTS = "_effects"
+
 
 @dataclass(frozen=True)
 class Numeric:
@@ -40,7 +46,7 @@ class Numeric:
 
 @dataclass(frozen=True)
 class Categorical:
-    """Null becomes the most frequent value. Each training value has an indicator; others have none."""
+    """Null becomes the most frequent value. Each listed value has an indicator; others have none."""
 
     name: str
     fill: str | None
@@ -67,8 +73,15 @@ class Categorical:
 
 @dataclass(frozen=True)
 class Preprocessor:
+    """Categories are either listed in `categorical`, or stay in the stored table of a `vocabulary`.
+
+    A listed category is a model input of its own. A feature of the vocabulary is one input: the
+    coefficient that a fitted model has stored for its value.
+    """
+
     numeric: tuple[Numeric, ...] = ()
     categorical: tuple[Categorical, ...] = ()
+    vocabulary: Vocabulary | None = None
 
     @classmethod
     def fit(
@@ -78,41 +91,95 @@ class Preprocessor:
         categorical: Sequence[str] = (),
         impute: bool = True,
     ) -> Preprocessor:
-        """Learn exact medians, population deviations and vocabularies.
+        """Learn exact medians, population deviations and the vocabulary.
 
         MLlib's own stages would use an approximate median and the sample deviation. Without
         `impute` no medians are sought, which saves a shuffle when rows are always complete.
         """
-        steps = [lambda: _fit_numeric(train, numeric, impute), lambda: _fit_categorical(train, categorical)]
-        return cls(*concurrently(train.sparkSession, steps))
+        numbers, vocabulary = concurrently(
+            train.sparkSession,
+            [
+                lambda: _fit_numeric(train, numeric, impute),
+                lambda: Vocabulary.fit(train, categorical) if categorical else None,
+            ],
+        )
+        return cls(numbers, (), vocabulary)
 
     @classmethod
-    def from_json(cls, document: Mapping) -> Preprocessor:
+    def load(cls, spark: SparkSession, folder: str, saved: Mapping) -> Preprocessor:
         return cls(
-            tuple(Numeric(**entry) for entry in document["numeric"]),
+            tuple(Numeric(**entry) for entry in saved["numeric"]),
             tuple(
                 Categorical(entry["name"], entry["fill"], tuple(entry["values"]))
-                for entry in document["categorical"]
+                for entry in saved["categorical"]
             ),
+            Vocabulary.load(spark, folder, saved["vocabulary"]) if saved.get("vocabulary") else None,
         )
 
-    def to_json(self) -> dict:
-        return asdict(self)
+    def save(self, folder: str) -> dict:
+        """Write the vocabulary's table into the folder, and return the rest for the caller's JSON file."""
+        return {
+            "numeric": list(map(asdict, self.numeric)),
+            "categorical": list(map(asdict, self.categorical)),
+            "vocabulary": self.vocabulary and self.vocabulary.save(folder),
+        }
+
+    def listed(self, limit: int) -> Preprocessor:
+        """With each feature's `limit` most frequent categories in place of the vocabulary."""
+        if not (vocabulary := self.vocabulary):
+            return self
+        categorical = (
+            Categorical(name, fill, vocabulary.most_frequent(name, limit))
+            for name, fill in zip(vocabulary.features, vocabulary.fills)
+        )
+        return Preprocessor(self.numeric, tuple(categorical))
+
+    def unscaled(self) -> Preprocessor:
+        """With numbers filled but otherwise as they are, so that a tree's thresholds can be read."""
+        numeric = (f if f.mean is None else replace(f, mean=0.0, scale=1.0) for f in self.numeric)
+        return replace(self, numeric=tuple(numeric))
+
+    @property
+    def stored_features(self) -> tuple[str, ...]:
+        return self.vocabulary.features if self.vocabulary else ()
+
+    @property
+    def category_inputs(self) -> list[str]:
+        return [*(feature.name for feature in self.categorical), *self.stored_features]
 
     @property
     def inputs(self) -> list[str]:
         """The columns that a table must have, in model order."""
-        return [feature.name for feature in self.numeric + self.categorical]
+        return [feature.name for feature in self.numeric] + self.category_inputs
+
+    @property
+    def plain_width(self) -> int:
+        """The number of model inputs before the indicators."""
+        return len(self.numeric) + len(self.stored_features)
 
     def names(self, prefixed: bool = False) -> list[str]:
-        """Names of the model inputs: numeric features, then one per category."""
+        """Names of the model inputs: numeric features, then one per stored feature or listed category."""
         numeric, categorical = ("numeric__", "categorical__") if prefixed else ("", "")
+        listed = (f"{feature.name}_{value}" for feature in self.categorical for value in feature.values)
         return [numeric + feature.name for feature in self.numeric] + [
-            f"{categorical}{feature.name}_{value}"
-            for feature in self.categorical
-            for value in feature.values
+            categorical + name for name in (*self.stored_features, *listed)
         ]
 
+    def using(self, df: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step that refers to the model inputs. Stored coefficients are joined for its duration."""
+        if not self.vocabulary:
+            return step(df)
+        return step(self.vocabulary.look_up(df, "coefficient", _EFFECTS)).drop(_EFFECTS)
+
+    def spreads(self) -> list[float]:
+        """Per model input, what makes its weight comparable: 1, or a stored feature's standard deviation."""
+        if not self.vocabulary:
+            return [1.0] * len(self.names())
+        mean, square = (f"sum(rows * pow(coefficient, {power})) / sum(rows)" for power in (1, 2))
+        deviation = F.expr(f"sqrt(greatest({square} - pow({mean}, 2), 0))")
+        found = dict(self.vocabulary.table.groupBy("feature").agg(deviation).collect())
+        return [1.0] * len(self.numeric) + [found.get(name, 0.0) for name in self.stored_features]
+
     def varying(self) -> list[int]:
         """Positions of the model inputs that were not constant in training."""
         flags = [feature.varies for feature in self.numeric]
@@ -124,18 +191,20 @@ class Preprocessor:
         if position < len(self.numeric):
             feature = self.numeric[position]
             return feature.column() if feature.mean is not None else F.lit(0.0)
+        if position < self.plain_width:
+            return F.coalesce(F.col(_EFFECTS)[position - len(self.numeric)], F.lit(0.0))
         return self.array()[position]
 
     def array(self) -> Column:
         """All model inputs as doubles, in the order of `names`."""
-        numeric = F.array(*map(self.column, range(len(self.numeric))))
+        numeric = F.array(*map(self.column, range(self.plain_width)))
         indicators = (feature.indicators() for feature in self.categorical)
         return F.concat(numeric, *indicators).cast("array<double>")
 
     def means(self, df: DataFrame) -> list[float]:
         """Each model input's mean over the rows; 0 without any."""
-        averages = (F.avg(self.column(position)) for position in range(len(self.numeric)))
-        rows, *means = df.agg(F.count("*"), *averages).first()
+        averages = (F.avg(self.column(position)) for position in range(self.plain_width))
+        rows, *means = self.using(df, lambda ready: ready.agg(F.count("*"), *averages)).first()
         for feature in self.categorical:
             counts = dict(df.groupBy(feature.position().alias("position")).count().collect())
             means += [counts.get(position, 0) / (rows or 1) for position in range(len(feature.values))]
@@ -144,7 +213,7 @@ class Preprocessor:
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The inputs times their weights, with one lookup per categorical feature."""
         remaining = iter(weights)
-        terms = [self.column(position) * next(remaining) for position in range(len(self.numeric))]
+        terms = [self.column(position) * next(remaining) for position in range(self.plain_width)]
         for feature in self.categorical:
             own = constant_array([*islice(remaining, len(feature.values)), 0.0], "double")
             terms.append(own[feature.position()])
@@ -170,12 +239,17 @@ class Preprocessor:
         # Without the assembler's notes, trees split on an indicator as on any other number.
         return assembler.transform(encoded).drop(*numbers, *features, *indicators).withMetadata(name, {})
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the features by their prepared values, and add the categories' `indicators`."""
-        prepared = {feature.name: feature.column() for feature in self.numeric + self.categorical}
-        if self.categorical:
-            prepared["indicators"] = F.concat(*(f.indicators() for f in self.categorical))
-        return df.withColumns(prepared)
+    def transform(self, df: DataFrame, sparse: bool = False) -> DataFrame:
+        """Replace the features by their prepared values, and add the vocabulary's `indicators`.
+
+        With `sparse`, the `positions` of the indicators that are 1 are added instead.
+        """
+        prepared = df.withColumns({feature.name: feature.column() for feature in self.numeric})
+        if not (vocabulary := self.vocabulary):
+            return prepared
+        name = "positions" if sparse else "indicators"
+        encoded = vocabulary.encode(prepared, name).withColumns(vocabulary.filled())
+        return encoded if sparse else encoded.withColumn(name, vocabulary.indicators(F.col(name)))
 
 
 def _fit_numeric(train: DataFrame, names: Sequence[str], impute: bool) -> tuple[Numeric, ...]:
@@ -212,23 +286,3 @@ def _fit_numeric(train: DataFrame, names: Sequence[str], impute: bool) -> tuple[
         return Numeric(name, median, summary.mean - (1 - present) * gap, math.sqrt(variance) or 1.0)
 
     return tuple(map(fit, names, summaries))
-
-
-def _fit_categorical(train: DataFrame, names: Sequence[str]) -> tuple[Categorical, ...]:
-    """The vocabularies are collected because they are part of the model: it has a weight for each entry."""
-    if not names:
-        return ()
-    values = F.posexplode(F.array(*(as_column(name).cast("string") for name in names)))
-    counts = (
-        train.select(values.alias("position", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("position", "value")
-        .count()
-        .collect()
-    )
-
-    def fit(position: int, name: str) -> Categorical:
-        own = dict(sorted((row.value, row["count"]) for row in counts if row.position == position))
-        return Categorical(name, max(own, key=own.get, default=None), tuple(own))
-
-    return tuple(fit(position, name) for position, name in enumerate(names))

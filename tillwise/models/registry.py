@@ -54,8 +54,8 @@ class RegisteredModel:
     def _is_complete(self) -> Column:
         preprocessor = self.model.preprocessor
         is_complete = all_present(feature.name for feature in preprocessor.numeric)
-        for feature in preprocessor.categorical:
-            is_complete &= F.col(feature.name).isNotNull()
+        for name in preprocessor.category_inputs:
+            is_complete &= F.col(name).isNotNull()
         return is_complete
 
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any
 
-log = logging.getLogger(__name__)
-
 MODEL_TYPES = ("prior", "logistic", "ridge", "boosted")
 CLASS_WEIGHTS = ("none", "balanced", "scale_positives")
 
-# Names used by scikit-learn, XGBoost and LightGBM, and the nearest type or setting here.
+# Names used by scikit-learn, XGBoost and LightGBM, and the type or setting here.
 TYPE_ALIASES = {"logistic_regression": "logistic", "xgboost": "boosted", "lightgbm": "boosted"}
 SETTING_ALIASES = {
     "random_state": "seed",
@@ -22,14 +18,13 @@ SETTING_ALIASES = {
     "n_estimators": "trees",
     "num_leaves": "leaves",
     "min_child_samples": "min_leaf_rows",
-    "min_child_weight": "min_leaf_rows",
+    "min_child_weight": "min_leaf_hessian",
+    "reg_lambda": "leaf_penalty",
     "max_bin": "bins",
     "subsample": "row_fraction",
     "colsample_bytree": "feature_fraction",
 }
 
-_DEEPEST_TREE = 30
-
 
 def in_standard_terms(setting: str, value: Any) -> tuple[str, Any]:
     """A setting and its value as `ModelSettings` has them, whichever library's terms they came in."""
@@ -48,8 +43,12 @@ class ModelSettings:
 
     Linear models minimise their summed loss plus `penalty` times the sum of squared coefficients,
     halved for `logistic`. `balanced` classes weigh n / (2 * rows of the class); `scale_positives`
-    weighs positives by negatives / positives. For `boosted`, a `leaves` or `max_depth` of -1 sets no
-    limit, `feature_fraction` is drawn at each split, and splits lie between `bins` quantiles of an input.
+    weighs positives by negatives / positives.
+
+    A `boosted` tree always makes the allowed split of highest gain among all its leaves. A leaf's value is
+    -learning_rate * gradient / (hessian + leaf_penalty), summed over its rows. A `leaves` or `max_depth`
+    of -1 sets no limit. Rows and features are sampled once per tree. Splits lie between `bins` quantiles
+    of a number, or set apart one of the `bins` most frequent values of a category.
     """
 
     type: str
@@ -62,6 +61,8 @@ class ModelSettings:
     leaves: int = -1
     max_depth: int = -1
     min_leaf_rows: int = 1
+    min_leaf_hessian: float = 0.001
+    leaf_penalty: float = 0.0
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     bins: int = 32
@@ -78,18 +79,12 @@ class ModelSettings:
     def from_config(cls, section: Mapping) -> ModelSettings:
         """Read a `model` section, in this class's terms or in those of other libraries."""
         values = dict(in_standard_terms(*entry) for entry in section.items())
-        if values.pop("reg_lambda", None):
-            log.warning("MLlib's trees have no penalty on leaf values; reg_lambda is ignored")
         if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
             raise ValueError(f"Unknown model settings: {', '.join(unknown)}")
         return cls(**{name: value for name, value in values.items() if value is not None})
 
     @property
-    def depth(self) -> int:
-        """MLlib grows trees level by level, so a leaf limit becomes the depth that reaches it."""
-        limits = [_DEEPEST_TREE]
-        if self.leaves > 0:
-            limits.append(math.ceil(math.log2(self.leaves)))
-        if self.max_depth > 0:
-            limits.append(self.max_depth)
-        return min(limits)
+    def most_leaves(self) -> int:
+        """The leaves that a tree can have under both limits."""
+        by_depth = 2**self.max_depth if self.max_depth > 0 else -1
+        return min(limit for limit in (self.leaves, by_depth) if limit > 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,29 @@ class Split(NamedTuple):
 Tree = Split | float
 
 
+class Node(NamedTuple):
+    """A node of a fitted tree, with the sums over its training rows. A leaf has no `feature`.
+
+    The root is 1. Node k sends rows whose input is at most `threshold` to 2k, and others to 2k + 1.
+    """
+
+    node: int
+    feature: int | None
+    threshold: float | None
+    row_count: int
+    gradient: float
+    hessian: float
+    value: float
+
+
+def tree_from_nodes(nodes: Iterable[Node]) -> Tree:
+    built: dict[int, Tree] = {}
+    for number, feature, threshold, *_, value in sorted(nodes, reverse=True):
+        children = (built[child] for child in (2 * number, 2 * number + 1))
+        built[number] = value if feature is None else Split(feature, threshold, *children)
+    return built[1]
+
+
 def tree_from_json(node: list | float) -> Tree:
     if not isinstance(node, list):
         return float(node)

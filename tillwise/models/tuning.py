@@ -8,19 +8,15 @@ from functools import partial
 from statistics import fmean
 from typing import get_type_hints
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import all_present
-from tillwise.functions.probability import sigmoid
 from tillwise.models.contract import FeatureContract
-from tillwise.models.explain import input_matrix, row_arrays
+from tillwise.models.estimators import Boosted
 from tillwise.models.model import Model, TrainingSet
 from tillwise.models.settings import ModelSettings, in_standard_terms
-from tillwise.models.trees import tree_values
 from tillwise.operators.metrics import ScoreLevels
 from tillwise.operators.splits import grouped_folds, stratified_folds
 from tillwise.session import concurrently
@@ -143,7 +139,8 @@ def cross_validate(
     """Score every candidate on the same folds, best first. Preprocessing is refitted per fold.
 
     A boosted model's first trees are the model with fewer trees, so candidates that differ only in
-    that number share one fit. With a `group` column, each of its values stays within one fold.
+    that number share one fit, and all boosted fits share their passes over the rows. With a `group`
+    column, each of its values stays within one fold.
     """
     if scoring not in (*SCORES, *LOSSES):
         raise ValueError(f"Unknown scoring {scoring!r}; expected one of {(*SCORES, *LOSSES)}")
@@ -158,22 +155,23 @@ def cross_validate(
         spark, [partial(TrainingSet, dealt.where(f"fold <> {k}"), contract) for k in range(folds)]
     )
     families: dict[ModelSettings, list[ModelSettings]] = defaultdict(list)
-    for candidate in sorted(candidates, key=lambda settings: -settings.depth):
+    for candidate in candidates:
         families[replace(candidate, trees=1)].append(candidate)
 
-    def evaluate(family: list[ModelSettings], fold: int) -> dict:
-        counts = [settings.trees for settings in family]
-        model = training_sets[fold].fit(replace(family[0], trees=max(counts)))
+    def evaluate(family: list[ModelSettings], fold: int, model: Model) -> dict:
         held_out = dealt.where(f"fold = {fold}").withColumn("label", F.col(contract.target))
-        scored = _staged_scores(model, held_out, counts)
+        scored = _staged_scores(model, held_out, [settings.trees for settings in family])
         if scoring in LOSSES:
             measured = scored.groupBy("stage").agg(F.avg(F.expr(LOSSES[scoring])).alias(scoring))
         else:
             measured = ScoreLevels(scored, ["stage"]).classification_metrics()
         return {(family[row.stage], fold): row[scoring] for row in measured.collect()}
 
-    fits = [partial(evaluate, family, fold) for family in families.values() for fold in range(folds)]
-    scores = {k: v for result in concurrently(spark, fits, parallel_fits) for k, v in result.items()}
+    fits = [(family, fold) for family in families.values() for fold in range(folds)]
+    longest = [(training_sets[fold], max(family, key=lambda s: s.trees)) for family, fold in fits]
+    models = TrainingSet.fit_together(longest, parallel_fits)
+    steps = [partial(evaluate, *fit, model) for fit, model in zip(fits, models)]
+    scores = {k: v for result in concurrently(spark, steps, parallel_fits) for k, v in result.items()}
     trials = [Trial(c, tuple(scores.get((c, fold)) for fold in range(folds))) for c in candidates]
     if any(None in trial.fold_scores for trial in trials):
         raise DataError(f"The training rows are too few for {folds} folds with both classes")
@@ -182,16 +180,8 @@ def cross_validate(
 
 def _staged_scores(model: Model, df: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
     """`label` and `score` per row and `stage`, the position of a count in `tree_counts`."""
-    if len(tree_counts) == 1 or not hasattr(model.estimator, "trees"):
-        scores = F.posexplode(F.array_repeat("score", len(tree_counts))).alias("stage", "score")
-        return model.predict(df).select("label", scores)
-    trees, stages = model.estimator.trees, np.array(tree_counts) - 1
-
-    @F.arrow_udf("array<double>")
-    def log_odds(rows: pa.Array) -> pa.Array:
-        matrix = input_matrix(rows)
-        values = [np.broadcast_to(tree_values(tree, matrix), len(rows)) for tree in trees]
-        return row_arrays(np.cumsum(values, axis=0)[stages])
-
-    staged = F.posexplode(log_odds(model.preprocessor.array())).alias("stage", "score")
-    return df.select("label", staged).withColumn("score", sigmoid(F.col("score")))
+    if isinstance(model.estimator, Boosted):
+        scores = model.estimator.staged(model.preprocessor, tree_counts)
+    else:
+        df, scores = model.predict(df), F.array_repeat("score", len(tree_counts))
+    return df.select("label", F.posexplode(scores).alias("stage", "score"))

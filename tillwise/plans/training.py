@@ -53,6 +53,17 @@ def tune_churn_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.withColumnsRenamed({"fold_scores": "fold_auc", "mean_score": "mean_auc"})
 
 
+def configured_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the leaf-wise and of the shallow churn trees, with the sums that it was grown from."""
+    return training.publish_trees(spark, retail.prepared_workspace(spark, data_dir, "churn")).read("trees")
+
+
+def train_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad click with its indicators for channel, campaign and user, and its chance of converting."""
+    clicks, workspace = load_table(spark, data_dir, "ad_clicks"), scratch_path(spark, "workspace")
+    return training.train_event_classifier(spark, clicks, "click_conversion", workspace).read("predictions")
+
+
 def general_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty independent draws of the logistic purchase model's settings, ranked by held-out log-loss."""
     workspace = retail.prepared_workspace(spark, data_dir, "propensity")

@@ -4,8 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,19 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the states of an iteration. Each frees the one before, and the block the last."""
+    parent = Location(spark, _application_folder(spark))
+    with ExitStack() as latest:
+
+        def store(df: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return materialize(df, latest.enter_context(parent.temporary_folder("state")) + "/table")
+
+        yield store
+
+
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = checkpoint_root(spark)
