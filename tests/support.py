@@ -22,6 +22,15 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows Spark's scans deliver during an action."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def last_stage() -> int:
@@ -32,8 +41,9 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
 
     before = last_stage()
     action()
-    stages = range(before + 1, last_stage())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # In a long session Spark forgets skipped stages at once.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(before + 1, last_stage()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def keyed(df: DataFrame, *keys: str) -> dict:

@@ -14,6 +14,7 @@ from tillwise.operators import splits
 from tillwise.operators.quality import require_valid, violations
 from tillwise.operators.snapshots import KEYS, STANDARD
 from tillwise.session import concurrently
+from tillwise.sources.buckets import Buckets
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.tables import Source, read_result, read_source
 
@@ -41,20 +42,24 @@ def read_dataset(spark: SparkSession, folder: str) -> Dataset:
 
 
 def shared_split(
-    rows: DataFrame, cutoffs: splits.Cutoffs, store: str, force: bool = False
+    rows: DataFrame, cutoffs: splits.Cutoffs, store: str, force: bool = False, buckets: int | None = None
 ) -> tuple[Version, bool]:
     """The stored assignment of keys to splits, and whether it could be reused as it was.
 
-    It is rebuilt when the keys or the cut-offs have changed, or when forced.
+    It is rebuilt when the keys, the cut-offs or the number of buckets have changed, or when forced.
     """
     output = Output(rows.sparkSession, store)
     fingerprint, count = splits.key_fingerprint(rows)
     identity = {name: str(day) for name, day in asdict(cutoffs).items()}
-    identity.update(fingerprint=fingerprint, rows=count)
+    identity.update(fingerprint=fingerprint, rows=count, **({"buckets": buckets} if buckets else {}))
     if not force and (stored := output.latest()) and stored.facts == identity:
         return stored, True
     with output.publish() as version:
-        version.write("assignment", splits.assign_time_split(rows.select(*KEYS), cutoffs))
+        assignment = splits.assign_time_split(rows.select(*KEYS), cutoffs)
+        if buckets:
+            version.write_bucketed("assignment", assignment, Buckets(buckets, KEYS))
+        else:
+            version.write("assignment", assignment)
         version.facts.update(identity)
     return version, False
 
@@ -69,10 +74,13 @@ def prepare_dataset(
     validation_end: date,
     rebuild_split: bool = False,
     gap_days: int = 0,
+    buckets: int | None = None,
 ) -> Version:
     """Write one target's chronological train, validation and test sets and their feature contract.
 
     `gap_days` leaves out the end of the training set, whose labels overlap the later sets in time.
+    `buckets` stores the split bucketed by key. If the snapshots have as many buckets, checking them,
+    matching them with a reused split and joining it shuffles neither table.
     """
     if target not in STANDARD.labels:
         raise ValueError(f"Unknown target {target!r}; expected one of {STANDARD.labels}")
@@ -80,7 +88,7 @@ def prepare_dataset(
     contract = FeatureContract(target, STANDARD.features)
     table = read_result(spark, snapshots, "snapshots", STANDARD.schema)
     require_valid_snapshots(table)
-    stored, reused = shared_split(table, cutoffs, split_store, rebuild_split)
+    stored, reused = shared_split(table, cutoffs, split_store, rebuild_split, buckets)
     if reused:
         assigned = splits.apply_split(table, stored.read("assignment"))
     else:
@@ -115,9 +123,17 @@ def validate_features(
 
 
 def preprocess_features(
-    spark: SparkSession, table: Source, contract: Config, output: str, train_before: date
+    spark: SparkSession,
+    table: Source,
+    contract: Config,
+    output: str,
+    train_before: date,
+    sparse: bool = False,
 ) -> Version:
-    """Fill, standardise and encode all rows with statistics from the earlier ones, and save both."""
+    """Fill, standardise and encode all rows with statistics from the earlier ones, and save both.
+
+    `sparse` gives the positions of a row's categories instead of an indicator for every category.
+    """
     rules = FeatureContract.from_json(load_config(spark, contract))
     numeric, categorical = rules.numeric_features, rules.categorical_features
     columns = [*rules.identifier_columns, *numeric, *categorical]
@@ -125,8 +141,8 @@ def preprocess_features(
     train = rows.where(F.col("snapshot_date") < train_before)
     preprocessor = Preprocessor.fit(train, numeric, categorical)
     with Output(spark, output).publish() as version:
-        version.file(PREPROCESSOR_FILE).write_json(preprocessor.to_json())
-        version.write("features", preprocessor.transform(rows))
+        version.file(PREPROCESSOR_FILE).write_json(preprocessor.save(version.path))
+        version.write("features", preprocessor.transform(rows, sparse))
     return version
 
 

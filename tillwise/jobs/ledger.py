@@ -20,6 +20,7 @@ from tillwise.operators.ledger import (
 from tillwise.operators.quality import require_valid, validation_report
 from tillwise.operators.skew import MAX_LISTED_KEYS
 from tillwise.operators.snapshots import KEYS, STANDARD
+from tillwise.sources.buckets import Buckets
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
 from tillwise.sources.scratch import materialize, scratch_scope
@@ -61,9 +62,12 @@ def ingest_extracts(
 
 
 def build_snapshots(
-    spark: SparkSession, ledger: Source, output: str, start: date, end: date
+    spark: SparkSession, ledger: Source, output: str, start: date, end: date, buckets: int | None = None
 ) -> Version:
-    """Write monthly customer features and labels as CSV, ordered by date and customer."""
+    """Write monthly customer features and labels as CSV, ordered by date and customer.
+
+    With `buckets` they are Parquet, bucketed by key, which spares `prepare_dataset` its shuffles.
+    """
     lines = read_ledger(spark, ledger)
     summary = transaction_summary(lines).first()
     calendar = snapshots.snapshot_calendar(start, end, summary.last_date)
@@ -71,7 +75,10 @@ def build_snapshots(
     table = materialize(snapshots.build_snapshots(clean_transactions(lines), calendar.dates))
     require_valid_snapshots(table)
     with Output(spark, output).publish() as version:
-        version.write("snapshots", table.orderBy("snapshot_date", "customer_id"), "csv")
+        if buckets:
+            version.write_bucketed("snapshots", table, Buckets(buckets, KEYS))
+        else:
+            version.write("snapshots", table.orderBy("snapshot_date", "customer_id"), "csv")
         version.facts.update(summary.asDict(), skipped_dates=list(map(str, calendar.skipped)))
     return version
 

@@ -14,7 +14,6 @@ from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.ordering import with_rank
 from tillwise.operators.skew import attach
 from tillwise.operators.snapshots import KEYS
-from tillwise.sources.tables import stack
 
 SPLITS = ("train", "validation", "test")
 
@@ -56,19 +55,14 @@ def key_fingerprint(df: DataFrame, keys: Sequence[str] = KEYS) -> tuple[str, int
 
 
 def apply_split(df: DataFrame, assignment: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Give every row its stored `split`. Fails unless rows and assignment match one to one."""
-    sides = stack(
-        [
-            df.select(*keys, F.lit(True).alias("is_row")),
-            assignment.select(*keys, F.lit(False).alias("is_row")),
-        ]
-    )
-    unmatched = (
-        sides.groupBy(*keys)
-        .agg(F.expr("count_if(is_row) = 1 AND count_if(NOT is_row) = 1 AS matched"))
-        .where("NOT matched")
-        .count()
+    """Give every row its stored `split`. Fails unless rows and assignment match one to one.
+
+    Each side is only grouped and joined by its keys, so tables that are bucketed alike are not shuffled.
+    """
+    rows, entries = (
+        side.groupBy(*keys).agg(F.count("*").alias(name)) for name, side in (("a", df), ("b", assignment))
     )
+    unmatched = rows.join(entries, list(keys), "full").where("NOT (a <=> 1 AND b <=> 1)").count()
     if unmatched:
         raise DataError(f"{unmatched} keys do not match the split assignment one to one")
     return df.join(assignment.select(*keys, "split"), list(keys))
