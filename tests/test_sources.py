@@ -1,17 +1,19 @@
+import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import NAN, assert_rows
 from tillwise.errors import DataError
-from tillwise.session import concurrently
-from tillwise.sources import delimited
+from tillwise.session import concurrently, session_settings
 from tillwise.sources.delimited import read_csv_table, write_csv_table
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output
-from tillwise.sources.scratch import checkpoint_root, materialize, scratch_scope
+from tillwise.sources.scratch import checkpoint_root, materialize, scratch_scope, successive_tables
 from tillwise.sources.tables import read_result, read_source, stack
 
 # Made up for the test: text that breaks careless CSV handling.
@@ -50,26 +52,58 @@ def test_a_fraction_is_never_cut_off(spark, table, kind, value):
         read_source(spark, table(f"quantity {kind}", [(value,)]), "quantity bigint").collect()
 
 
-@pytest.mark.parametrize(("last", "is_split"), [('"say ""hi"", 9"""', True), ('"two\nlines"', False)])
-def test_a_large_csv_file_is_read_in_splits_unless_a_value_spans_lines(
-    spark, folder, caplog, monkeypatch, last, is_split
-):
-    monkeypatch.setattr(delimited, "OVERSIZED_BYTES", 1 << 20)
+@pytest.mark.parametrize("last", ['"say ""hi"", 9"""', '"two\nlines"'])
+def test_a_large_csv_file_is_read_in_splits_even_if_a_value_spans_lines(spark, folder, last):
     Path(folder, "big.csv").write_text("id,text\n" + f"1,{'x' * 100}\n" * 100_000 + f"2,{last}\n")
     rows = read_source(spark, f"{folder}/*.csv", "id int")
-    total, tasks = rows.selectExpr(
-        "id", "spark_partition_id() AS task"
-    ).selectExpr("sum(id)", "max(task)").first()
-    assert (total, tasks > 0, "big.csv" not in caplog.text) == (100_002, is_split, is_split)
+    by_task = rows.selectExpr("id", "spark_partition_id() AS task").groupBy("task").sum("id")
+    totals = [total for _, total in by_task.collect()]
+    assert sum(totals) == 100_002 and max(totals) < 50_000
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(700, 10_000), (9_000, 3)])
+def test_values_with_line_breaks_are_the_same_wherever_splits_fall(spark, folder, split_bytes, batch_rows):
+    draw, expected = random.Random(0), []
+    parts = [*AWKWARD_TEXT, "\n", "\n\n", "\r", '"\n"', ',"', "\n1,plain,row\n", " \n "]
+    for name in ("1.csv", "2.csv"):
+        rows = [[str(k), *("".join(draw.choices(parts, k=4)) for _ in "ab")] for k in range(200)]
+        rows.insert(100, ["long", "a line without quotes, of which there are many\n" * 60, "end"])
+        with Path(folder, name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows([["id", "first\nnote", "second"], *rows])
+        expected += rows
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes)}
+    settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(batch_rows)
+    with session_settings(spark, settings):
+        found = read_csv_table(spark, folder)
+    assert found.columns == ["id", "first\nnote", "second"]
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_mixed_line_endings_blank_lines_and_inch_marks_are_read_alike(spark, folder, line_breaks):
+    text = '\n \na,b,c\r\n1,x,12" plate\n\n2, y ,""\r\n   \n3,"q""",z\r4,#,"w"'
+    Path(folder, "in.csv").write_bytes(text.encode())
+    rows = read_csv_table(spark, folder, line_breaks=line_breaks)
+    assert rows.columns == ["a", "b", "c"]
+    assert_rows(rows, [("1", "x", '12" plate'), ("2", " y ", None), ("3", 'q"', "z"), ("4", "#", "w")])
 
 
-def test_csv_files_with_different_headers_are_not_misread(spark, folder):
+@pytest.mark.parametrize("value", ["1", '"two\nlines"'])
+def test_csv_files_with_different_headers_are_not_misread(spark, folder, value):
     Path(folder, "1.csv").write_text("a,b\n1,2\n")
-    Path(folder, "2.csv").write_text("b,a\n2,1\n")
+    Path(folder, "2.csv").write_text(f"b,a\n2,{value}\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
         read_source(spark, folder).collect()
 
 
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    with successive_tables(spark) as store:
+        first = store(spark.range(3))
+        files = [Path(urlparse(name).path) for name in first.inputFiles()]
+        assert_rows(store(first.selectExpr("id + 1")), [(1,), (2,), (3,)])
+        assert files and not any(file.exists() for file in files)
+
+
 def test_a_source_may_be_a_catalog_table_or_an_earlier_output(spark, table, folder):
     rows = table("a int", [(1,)])
     rows.createOrReplaceTempView("one_row")

@@ -1,26 +1,22 @@
 """Headed UTF-8 CSV as spreadsheets write it (RFC 4180).
 
 Quotes, backslashes, line breaks and outer white space survive a round trip; empty text becomes
-null. A file in which a value spans lines has to be read by one task. Any other is read in splits.
+null. Lines may end in LF, CRLF or CR, and blank lines are skipped. A large file is read by many tasks.
 """
 
-import logging
+import csv
+import io
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwise.errors import DataError
 from tillwise.functions.columns import nan_to_null
-from tillwise.sources.files import Location
-
-log = logging.getLogger(__name__)
-
-# Spark does not split less than this, so there is nothing to find out about it.
-SPLITTABLE_BYTES = 4 << 20
-# A file of more that cannot be split holds up its job.
-OVERSIZED_BYTES = 1 << 30
+from tillwise.sources.csv_records import read_records, values_span_lines
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
 def read_csv_table(
@@ -30,11 +26,28 @@ def read_csv_table(
 
     A file with other headers, or a value that does not fit its type, fails the read. `line_breaks`
     says whether a value may span lines. If it is not given, a parallel scan of the raw lines finds out.
+    Such values cost one more pass, which joins lines into records. They change no other row.
     """
     if line_breaks is None:
-        line_breaks = Location(spark, path).size() <= SPLITTABLE_BYTES or _values_span_lines(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+        line_breaks = values_span_lines(spark, path)
+    if not line_breaks:
+        return spark.read.options(**_DIALECT, **_STRICT).csv(path, schema=schema)
+
+    headers, records = read_records(spark, path)
+    for (header,) in headers.distinct().toLocalIterator():
+        names = _column_names(header)
+        schema = schema or StructType([StructField(name, StringType()) for name in names])
+        if [name.lower() for name in names] != [name.lower() for name in schema.names]:
+            raise DataError(f"A file at {path} has the header {names}, and not {schema.names}")
+    if not schema:
+        return records.select()
+    fields = F.from_csv("record", schema.toDDL(), {"escape": _DIALECT["escape"], "mode": _STRICT["mode"]})
+    return records.select(F.inline(F.array(fields)))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_csv_table` wrote. Each of its files came from one task, and goes to one."""
+    return spark.read.options(**_DIALECT, **_STRICT, multiLine=True).csv(path, schema=schema)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -50,11 +63,8 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def _values_span_lines(spark: SparkSession, path: str) -> bool:
-    """A line ends inside a value exactly if it opens a quote that it does not close."""
-    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return False
-    files = spark.read.load(path, "binaryFile")
-    for file in files.where(F.col("length") > OVERSIZED_BYTES).select("path", "length").take(10):
-        log.warning("One task reads all %d bytes of %s, because values span lines", file.length, file.path)
-    return True
+def _column_names(header: str) -> list[str]:
+    names = next(csv.reader(io.StringIO(header, newline="")))
+    if len({name.lower() for name in names if name}) < len(names):
+        raise DataError(f"The CSV header {names} has an empty or repeated name")
+    return names

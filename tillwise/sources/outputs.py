@@ -11,7 +11,7 @@ import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import quoted
 from tillwise.session import concurrently
-from tillwise.sources.delimited import read_csv_table, write_csv_table
+from tillwise.sources.buckets import Buckets
+from tillwise.sources.delimited import read_written_csv, write_csv_table
 from tillwise.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,12 @@ class Version:
         self.tables[name] = {"format": format, "schema": df.schema.jsonValue()}
         return self.read(name)
 
+    def write_bucketed(self, name: str, df: DataFrame, buckets: Buckets) -> DataFrame:
+        """Store a table as bucketed Parquet, and return it as stored."""
+        buckets.write(df, f"{self.path}/{name}")
+        self.tables[name] = {"format": "parquet", "schema": df.schema.jsonValue(), "buckets": asdict(buckets)}
+        return self.read(name)
+
     def write_all(self, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:
         """Store independent tables side by side."""
         concurrently(self.spark, [partial(self.write, name, df, format) for name, df in tables.items()])
@@ -77,8 +84,10 @@ class Version:
             raise FileNotFoundError(f"{self.path} holds {sorted(self.tables)}, not {name!r}")
         format = self.tables[name]["format"]
         schema = StructType.fromJson(self.tables[name]["schema"])
+        if buckets := self.tables[name].get("buckets"):
+            return Buckets(**buckets).read(self.spark, f"{self.path}/{name}", schema)
         if format == "csv":
-            return read_csv_table(self.spark, f"{self.path}/{name}", schema)
+            return read_written_csv(self.spark, f"{self.path}/{name}", schema)
         stored = self.spark.read.load(f"{self.path}/{name}", format, schema)
         return stored.selectExpr(*map(quoted, schema.names))
 
