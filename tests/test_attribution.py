@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.brute_force import estimates_percentile
 from tests.support import assert_rows, keyed
 from tillwise.jobs.attribution import EDGE_SCHEMA, attribute_journeys
-from tillwise.operators import attribution, journeys
+from tillwise.operators import attribution, journeys, tiled_chains
 from tillwise.plans.attribution import posterior_share_density
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import table_path
@@ -165,12 +165,30 @@ def test_share_densities_integrate_to_one_around_the_posterior_mean(spark, table
         assert (mass * (own.bin_low + own.bin_high) / 2).sum() == pytest.approx(sample.mean(), abs=0.003)
 
 
-def test_a_graph_solved_on_its_edges_in_blocks_equals_the_dense_solution(table, monkeypatch):
-    edges = journeys.transition_counts(table(SCHEMAS["journeys"], random_journeys()), ["segment"])
-    dense = attribution.removal_effects(edges, ["segment"]).collect()
+def test_graphs_solved_in_tiles_equal_the_dense_solution(table, monkeypatch):
+    odd = [(10**6, "never", None, ["a", "b", "a"], False), (10**6 + 1, "direct", None, [], True)]
+    edges = journeys.transition_counts(table(SCHEMAS["journeys"], random_journeys() + odd), ["segment"])
+    solvers = attribution.removal_effects, attribution.conversion_probability
+    dense = [solve(edges, ["segment"]).collect() for solve in solvers]
     monkeypatch.setattr(attribution, "_DENSE_STATES", 1)
-    monkeypatch.setattr(attribution, "_MATRIX_CELLS_IN_MEMORY", 50)
-    assert_rows(attribution.removal_effects(edges, ["segment"]), dense)
+    monkeypatch.setattr(tiled_chains, "TILE_STATES", 2)
+    for solve, expected in zip(solvers, dense):
+        assert_rows(solve(edges, ["segment"]), expected)
+
+
+def test_five_thousand_linked_channels_with_a_tight_loop_equal_the_dense_solution(table):
+    size, generator = 5_000, np.random.default_rng(0)
+    counts = np.zeros((size + 1, size + 3))
+    counts[0, 1 : size + 1] = 1
+    counts[np.repeat(np.arange(1, size + 1), 6), generator.integers(1, size + 1, 6 * size)] = 3
+    counts[1:, -2], counts[1:, -1] = generator.integers(0, 2, size), 2
+    counts[7, 4_000] = counts[4_000, 7] = 10**6
+    names = ["Start", *(f"keyword {number}" for number in range(size)), "Conv", "Null"]
+    edges = table(EDGE_SCHEMA, [(names[a], names[b], int(counts[a, b])) for a, b in zip(*counts.nonzero())])
+    found = keyed(attribution.removal_effects(edges), "channel")
+    converting, through = attribution._absorb(counts)
+    effects = [found[name].removal_effect for name in names[1:-2]]
+    assert effects == pytest.approx(through / converting, rel=1e-9)
 
 
 def test_there_is_no_limit_on_channels(table):

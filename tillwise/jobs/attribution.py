@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import attribution, behavior, privacy
+from tillwise.operators import attribution, behavior, item_graph, privacy
 from tillwise.operators.attribution import Posterior
+from tillwise.operators.item_attribution import item_removal_effects
 from tillwise.operators.journeys import journey_totals, transition_counts
 from tillwise.operators.sessions import session_events
 from tillwise.session import concurrently
@@ -18,6 +19,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Source, read_result, read_source, stack
 
 EDGE_SCHEMA = "src string, dst string, n bigint"
+EVENT_COLUMNS = ("event_id", "event_time", "visitor_id", "event_type", "item_id")
 
 
 def attribute_journeys(
@@ -66,8 +68,7 @@ def map_categories(spark: SparkSession, change_logs: Sequence[Source], output: s
 
 def count_behaviors(spark: SparkSession, events: Source, categories: Source, output: str) -> Version:
     """Reduce the clickstream to counts of moves between behaviours, free of any identifier."""
-    required = ["event_id", "event_time", "visitor_id", "event_type", "item_id"]
-    clicks = read_source(spark, events, SCHEMAS["web_events"], required)
+    clicks = read_source(spark, events, SCHEMAS["web_events"], EVENT_COLUMNS)
     lookup = read_result(spark, categories, "categories", "item_id bigint, category string")
     sessions = behavior.behavior_journeys(session_events(clicks, lookup))
     paths = materialize(sessions.select("path", "converted", "event_count"))
@@ -82,6 +83,22 @@ def count_behaviors(spark: SparkSession, events: Source, categories: Source, out
     return version
 
 
+def attribute_items(spark: SparkSession, events: Source, output: str, tolerance: float = 0.01) -> Version:
+    """Credit purchases to catalogue items by removal effect, beside last-touch credit.
+
+    The counts of moves between items are written too. They hold no visitor or session identifier.
+    """
+    clicks = session_events(read_source(spark, events, SCHEMAS["web_events"], EVENT_COLUMNS))
+    session = ["visitor_id", "session_start"]
+    steps = materialize(clicks.select(*session, "event_type", "item_id", "previous_item", "purchases"))
+    moves, sessions = materialize(item_graph.item_moves(steps)), steps.select(*session).distinct().count()
+    with Output(spark, output).publish() as version:
+        version.write("transition_counts", item_graph.item_transition_counts(moves, sessions))
+        version.write("attribution", item_removal_effects(moves, tolerance))
+        version.facts.update(sessions=sessions, tolerance=tolerance)
+    return version
+
+
 def attribute_privately(
     spark: SparkSession,
     counts: Source,

@@ -4,9 +4,9 @@ A channel's removal effect is 1 - q / p, where p is the chance of reaching Conv
 of doing so without entering the channel; its share is its effect over the sum of all effects.
 
 Spark reduces journeys to edge counts, whose number depends on the channels and not on the traffic.
-Each group's graph is then solved by its own tasks: one per block of posterior draws, or per block of
-channels if it is too large for a dense matrix. Blocks shrink as the graph grows. For graphs whose
-states grow with the data, see `item_graph`.
+A graph of up to 2,000 states is then solved by one task, and a larger one in `tiled_chains`, with equal
+results. Posterior draws are spread over tasks in blocks, which shrink as the graph grows. For graphs
+whose states grow with the data, see `item_attribution`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,15 +15,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.functions.columns import formulas
 from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.journeys import CONV, NULL, START, channel_traffic, journey_totals, transition_counts
 from tillwise.operators.ordering import with_rank
+from tillwise.operators.skew import attach
+from tillwise.operators.tiled_chains import absorb_in_tiles
 from tillwise.session import rows_per_task
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import stack
@@ -34,7 +35,7 @@ NEGLIGIBLE_EFFECT = 1e-12
 _DRAWS_PER_TASK = 1_000
 # About how many multiplications one task's draws may take, at the cube of the states for each.
 _WORK_PER_TASK = 1e10
-# A graph with more states is solved on its edges alone.
+# A graph with more states is solved in tiles.
 _DENSE_STATES = 2_000
 _MATRIX_CELLS_IN_MEMORY = 4_000_000
 
@@ -56,30 +57,32 @@ def removal_effects(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def solve(graph: pa.Table) -> dict:
         moves = _Moves.of(graph)
-        block = np.arange(graph["first"][0].as_py(), len(moves.channels), graph["step"][0].as_py())
-        converting, through = moves.absorb(block)
+        converting, through = _absorb(moves.matrix())
+        counted = np.minimum(through, converting)[through >= NEGLIGIBLE_EFFECT * converting]
         return {
-            "channel": [moves.channels[i] for i in block],
-            "touches": np.rint(moves.leaving[block + 1]),
-            "p_conversion": np.full(len(block), converting),
+            "channel": moves.channels,
+            "touches": np.rint(moves.leaving[1:]),
             "p_through": through,
+            "p_conversion": np.full(len(through), converting),
+            "all_through": np.full(len(through), counted.sum()),
         }
 
-    schema = "channel string, touches bigint, p_conversion double, p_through double"
-    effect = "try_divide(least(p_through, p_conversion), p_conversion)"
-    all_effects = F.sum("removal_effect").over(Window.partitionBy(*by))
-    blocks = f"least(ceil(states * edges / {_MATRIX_CELLS_IN_MEMORY}), states)"
-    tasks = f"IF(states <= {_DENSE_STATES}, 1, {blocks})"
-    return (
-        _per_graph(_in_blocks(edges, by, tasks, "sequence(0, step - 1)"), by, solve, schema, "first")
-        .withColumns(
-            formulas(
-                p_without="greatest(p_conversion - p_through, 0D)",
-                removal_effect=f"IF({effect} < {NEGLIGIBLE_EFFECT}D, 0D, {effect})",
-            )
-        )
-        .withColumn("share", F.try_divide("removal_effect", all_effects))
-        .drop("p_through")
+    schema = "channel string, touches bigint, p_through double, p_conversion double, all_through double"
+    small, large = _by_size(edges, by)
+    solved = _per_graph(small, by, solve, schema)
+    counted = f"IF(p_through < {NEGLIGIBLE_EFFECT}D * p_conversion, 0D, least(p_through, p_conversion))"
+    if large is not None:
+        channels = attach(large.where(F.col("channel") != START), _converting(large, by), by)
+        totals = channels.groupBy(*by).agg(F.expr(f"sum({counted}) AS all_through"))
+        solved = stack([solved, attach(channels, totals, by)])
+    return solved.select(
+        *by,
+        "channel",
+        "touches",
+        "p_conversion",
+        F.expr("greatest(p_conversion - p_through, 0D) AS p_without"),
+        F.expr(f"try_divide({counted}, p_conversion) AS removal_effect"),
+        F.expr(f"try_divide({counted}, all_through) AS share"),
     )
 
 
@@ -87,10 +90,12 @@ def conversion_probability(edges: DataFrame, by: Sequence[str] = ()) -> DataFram
     """The chance of reaching Conv from Start under the observed frequencies."""
 
     def solve(graph: pa.Table) -> dict:
-        converting, _ = _Moves.of(graph).absorb(np.arange(0))
+        converting, _ = _absorb(_Moves.of(graph).matrix())
         return {"p_conversion": [float(converting)]}
 
-    return _per_graph(edges, by, solve, "p_conversion double")
+    small, large = _by_size(edges, by)
+    solved = _per_graph(small, by, solve, "p_conversion double")
+    return solved if large is None else stack([solved, _converting(large, by)])
 
 
 def posterior_draws(
@@ -249,23 +254,40 @@ def _percentile(values: str, percent: int) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
 
 
-def _in_blocks(edges: DataFrame, by: Sequence[str], step: str, firsts: str) -> DataFrame:
-    """Each group's edges once per task, with the task's `first` piece of work and the `step` between them.
+def _graph_sizes(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    return edges.groupBy(*by).agg(F.count_distinct("src").alias("states"))
 
-    `step` is SQL over the group's numbers of `states` and `edges`, and `firsts` an array made from it.
-    """
-    group = Window.partitionBy(*by)
-    sizes = {"states": F.approx_count_distinct("src").over(group), "edges": F.count("*").over(group)}
-    blocks = edges.withColumns(sizes).selectExpr(*by, "src", "dst", "n", f"int({step}) AS step")
-    # Few bytes stand for much work here, so Spark must not merge these partitions by size.
-    tasks = edges.sparkSession.sparkContext.defaultParallelism
-    return blocks.withColumn("first", F.expr(f"explode({firsts})")).repartition(tasks, *by, "first")
+
+def _by_size(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the graphs that one task may solve, and the other graphs solved, if there are any."""
+    observed = Observation()
+    edges = materialize(edges.select(*by, "src", "dst", "n").observe(observed, F.count("*").alias("rows")))
+    large = _graph_sizes(edges, by).where(F.col("states") > _DENSE_STATES)
+    if observed.get["rows"] <= _DENSE_STATES or large.isEmpty():
+        return edges, None
+    named = materialize(large.select(*by, F.to_json(F.struct(*by, "states")).alias("graph")))
+    marked = attach(edges, named, by)
+    solved = absorb_in_tiles(marked.where("graph IS NOT NULL").drop(*by))
+    solved = attach(solved.withColumnRenamed("state", "channel"), named, ["graph"])
+    return marked.where("graph IS NULL").drop("graph"), materialize(solved.drop("graph"))
+
+
+def _converting(solved: DataFrame, by: Sequence[str]) -> DataFrame:
+    return solved.where(F.col("channel") == START).select(*by, F.col("p_through").alias("p_conversion"))
 
 
 def _in_draw_blocks(edges: DataFrame, by: Sequence[str], posterior: Posterior) -> DataFrame:
-    draws = f"least(ceil({_WORK_PER_TASK} / pow(states, 3)), {_DRAWS_PER_TASK})"
-    blocks = _in_blocks(edges, by, draws, f"sequence(0, {posterior.draws - 1}, step)")
-    return blocks.withColumn("seed", shuffle_key(posterior.seed, *by, "first"))
+    """Each group's edges once per task, with the task's `first` draw, the `step` to the next, and a seed."""
+    edges = materialize(edges.select(*by, "src", "dst", "n"))
+    step = F.expr(f"int(least(ceil({_WORK_PER_TASK} / pow(greatest(states, 1), 3)), {_DRAWS_PER_TASK}))")
+    blocks = attach(edges, _graph_sizes(edges, by).select(*by, step.alias("step")), by)
+    # Few bytes stand for much work here, so Spark must not merge these partitions by size.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    return (
+        blocks.withColumn("first", F.expr(f"explode(sequence(0, {posterior.draws - 1}, step))"))
+        .repartition(tasks, *by, "first")
+        .withColumn("seed", shuffle_key(posterior.seed, *by, "first"))
+    )
 
 
 def _per_graph(
@@ -311,29 +333,6 @@ class _Moves:
         np.add.at(counts, (self.sources, self.targets), self.counts)
         return counts
 
-    def absorb(self, block: np.ndarray) -> tuple[float, np.ndarray]:
-        """What `_absorb` gives, for the channels at the positions in `block`."""
-        states = len(self.channels) + 1
-        if states <= _DENSE_STATES:
-            converting, through = _absorb(self.matrix())
-            return converting, through[block]
-        # Staying in a channel changes no outcome, and without it far fewer moves have to be followed.
-        moving = (self.sources != self.targets) & (self.counts > 0)
-        sources, targets, counts = self.sources[moving], self.targets[moving], self.counts[moving]
-        chances = counts / np.bincount(sources, counts)[sources]
-
-        def expected_visits(state: int) -> np.ndarray:
-            total, arriving = 0.0, np.eye(1, states + 2, state)[0]
-            while (arriving > np.finfo(float).eps * total).any():
-                total = total + arriving
-                arriving = np.bincount(sources, chances * arriving[targets], states + 2)
-            return total
-
-        converts_from = expected_visits(states)
-        visits = ((state, expected_visits(state)) for state in block + 1)
-        reaches = np.array([column[0] / column[state] for state, column in visits])
-        return converts_from[0], reaches * converts_from[block + 1]
-
 
 def _absorb(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chance of converting, and per channel that of converting after having entered it.

@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.operators.journeys import CONV, NULL, START
 from tillwise.operators.ordering import with_rank
 from tillwise.operators.sessions import PURCHASE, VIEW
 from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize, scratch_path, scratch_scope
-from tillwise.sources.tables import stack
+from tillwise.sources.tables import literal_table, stack
 
 _MOVES_PER_PASS = 8
 # Items whose equations one task solves as a dense matrix.
@@ -38,7 +39,7 @@ def item_moves(events: DataFrame) -> DataFrame:
     remains of an item's visits.
     """
     is_view = f"event_type = '{VIEW}' AND item_id IS NOT NULL"
-    is_purchase = f"event_type = '{PURCHASE}' AND previous_item IS NOT NULL"
+    is_purchase = f"event_type = '{PURCHASE}'"
     return (
         events.where(f"purchases = 0 AND ({is_view} OR {is_purchase})")
         .selectExpr("previous_item AS src", f"IF({is_view}, item_id, NULL) AS dst")
@@ -47,6 +48,17 @@ def item_moves(events: DataFrame) -> DataFrame:
     )
 
 
+def item_transition_counts(moves: DataFrame, sessions: int) -> DataFrame:
+    """The `item_moves` of so many sessions as a whole journey graph, with Start, Conv and Null."""
+    named = moves.selectExpr(
+        f"coalesce(string(src), '{START}') AS src", f"coalesce(string(dst), '{CONV}') AS dst", "n"
+    )
+    flows = named.selectExpr("stack(2, dst, n, src, -n) AS (src, n)").where(F.col("src") != CONV)
+    started = literal_table(moves.sparkSession, [(START, sessions)], "src string, n bigint")
+    left = stack([flows, started]).groupBy("src").agg(F.lit(NULL).alias("dst"), F.sum("n").alias("n"))
+    return stack([named, left.where("n > 0")])
+
+
 def item_conversion_probability(
     moves: DataFrame, tolerance: float = 1e-3, max_passes: int | None = None
 ) -> DataFrame:
@@ -56,16 +68,22 @@ def item_conversion_probability(
     """
     path = scratch_path(moves.sparkSession)
     with scratch_scope(moves.sparkSession):
-        values = _settle(materialize(_edges(materialize(moves))), tolerance, max_passes)
+        values = settle(materialize(item_edges(materialize(moves))), tolerance, max_passes)
         # The shoppers still under way are taken to convert at the rate of those who finished.
         estimate = "least(converted / (1 - pending), 1D) AS p_conversion"
         return materialize(values.selectExpr("item_id", "visits", estimate), path)
 
 
-def _settle(edges: DataFrame, tolerance: float, max_passes: int | None) -> DataFrame:
+def settle(
+    edges: DataFrame, tolerance: float, max_passes: int | None = None, relative_to: str = "converted"
+) -> DataFrame:
+    """Per item of `item_edges`: the purchases expected from it on, and the chance that is still `pending`.
+
+    Moves are followed until `pending` is at most `tolerance` times the SQL expression `relative_to`.
+    """
     values = edges.where("src = dst").selectExpr("src AS item_id", "0D AS converted", "1D AS pending")
     # Items are set aside at half the tolerance, which leaves the other half to those that follow them.
-    is_final = f"pending <= {tolerance / 2}D * converted"
+    is_final = f"pending <= {tolerance / 2}D * {relative_to}"
     finished, folded, before = [], [], Row(unreached=None, pending=1.0)
     for _ in islice(count(), max_passes):
         for _ in range(_MOVES_PER_PASS):
@@ -73,7 +91,7 @@ def _settle(edges: DataFrame, tolerance: float, max_passes: int | None) -> DataF
         values = materialize(values)
         progress = values.selectExpr(
             "count_if(converted = 0 AND pending > 0) AS unreached",
-            f"count_if(converted > 0 AND pending > {tolerance}D * converted) AS unsettled",
+            f"count_if(converted > 0 AND pending > {tolerance}D * {relative_to}) AS unsettled",
             f"avg(int({is_final})) AS final_share",
             "max(pending) AS pending",
         ).first()
@@ -96,7 +114,7 @@ def _settle(edges: DataFrame, tolerance: float, max_passes: int | None) -> DataF
     raise RuntimeError(f"Item probabilities did not settle within {max_passes} passes")
 
 
-def _edges(moves: DataFrame) -> DataFrame:
+def item_edges(moves: DataFrame) -> DataFrame:
     """The moves between different items, plus a weightless edge from each item to itself.
 
     That edge carries the item's `visits`, the purchases that directly followed it, and its `exits`.
@@ -105,7 +123,8 @@ def _edges(moves: DataFrame) -> DataFrame:
     arrivals = moves.selectExpr("dst AS item", "n AS visits", "IF(src <=> dst, 0, n) AS exits")
     purchases = moves.where("dst IS NULL").selectExpr("src AS item", "n AS bought")
     items = (
-        stack([arrivals.where("item IS NOT NULL"), purchases])
+        stack([arrivals, purchases])
+        .where("item IS NOT NULL")
         .groupBy("item")
         .agg(*(F.sum(total).alias(total) for total in ("visits", "exits", "bought")))
         .selectExpr("item AS src", "item AS dst", "visits", "exits", "bought")
@@ -164,7 +183,7 @@ def _fold_sparse_items(
     while _BLOCK_ITEMS < slow < 0.97 * before:
         chosen = materialize(_independent_items(edges, values.where(is_slow), seed + len(rounds)))
         onward = materialize(edges.join(chosen, F.expr("src = item_id"), "left_semi"))
-        rest = [_bypassed(edges, onward), values.join(chosen, "item_id", "left_anti")]
+        rest = [bypassed(edges, onward), values.join(chosen, "item_id", "left_anti")]
         edges, values = concurrently(spark, [partial(materialize, table) for table in rest])
         rounds.append(onward)
         slow, before = values.where(is_slow).count(), slow
@@ -190,7 +209,7 @@ def _independent_items(edges: DataFrame, items: DataFrame, seed: int) -> DataFra
     return candidates.join(outdrawn, "item_id", "left_anti")
 
 
-def _bypassed(edges: DataFrame, onward: DataFrame) -> DataFrame:
+def bypassed(edges: DataFrame, onward: DataFrame) -> DataFrame:
     """The graph without the sources of `onward`: a move to one of them goes straight on, in proportion."""
     totals = onward.where("src = dst").selectExpr("src AS via", "exits AS total")
     shares = onward.join(totals, F.expr("src = via")).selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.jobs.attribution import attribute_privately, count_behaviors, map_categories
+from tillwise.jobs.attribution import attribute_items, attribute_privately, count_behaviors, map_categories
 from tillwise.operators import attribution, behavior, item_graph, journeys, privacy, sessions
 from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.tables import load_table, table_path
@@ -93,6 +93,12 @@ def item_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame
     return item_graph.item_conversion_probability(item_graph.item_moves(events))
 
 
+def item_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the share of purchases that would be lost without it, beside its last-touch credit."""
+    events = load_table(spark, data_dir, "web_events")
+    return attribute_items(spark, events, scratch_path(spark)).read("attribution")
+
+
 def _session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = behavior.item_category_map(load_table(spark, data_dir, "item_properties"))
     return sessions.session_events(load_table(spark, data_dir, "web_events"), categories)
