@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import datasets
 from tillwise.jobs import ledger as ledger_jobs
+from tillwise.jobs.affinity import find_product_affinities
 from tillwise.jobs.segments import segment_customers
 from tillwise.operators import ledger, snapshots, splits
 from tillwise.sources.scratch import materialize, scratch_path
@@ -48,6 +49,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("customers")
 
 
+def product_affinity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules among the products that share at least one invoice in a thousand, and three."""
+    return find_product_affinities(spark, raw_ledger(spark, data_dir), scratch_path(spark)).read("rules")
+
+
 def customer_lifetime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime facts, kept from the ledger as a stream."""
     source = table_path(data_dir, "invoice_lines")

@@ -109,3 +109,22 @@ LEFT JOIN members earlier
     ON earlier.split = earlier_split AND earlier.customer_id = later.customer_id
 GROUP BY ALL
 """
+
+PRODUCT_AFFINITY_RULES = f"""
+WITH RECURSIVE
+sold AS (SELECT DISTINCT invoice, stock_code FROM ({CLEAN_TRANSACTIONS}) WHERE NOT is_return),
+total AS (SELECT count(DISTINCT invoice) AS n FROM sold),
+held(invoice, items) AS (
+    SELECT invoice, [stock_code] FROM sold
+    UNION ALL
+    SELECT invoice, list_append(items, stock_code)
+    FROM held JOIN sold USING (invoice), total WHERE stock_code > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, stock_code) >= greatest(3, n / 1000)),
+sets AS (SELECT items, count(*) AS baskets FROM held GROUP BY items),
+rules AS (SELECT items, baskets, unnest(items) AS consequent FROM sets WHERE len(items) > 1)
+SELECT others.items AS antecedent, consequent, rules.baskets, rules.baskets / n AS support,
+       rules.baskets / others.baskets AS confidence, confidence / (alone.baskets / n) AS lift
+FROM rules
+JOIN sets others ON others.items = list_filter(rules.items, lambda item: item <> consequent)
+JOIN sets alone ON alone.items = [consequent], total
+"""
