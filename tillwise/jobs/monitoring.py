@@ -13,7 +13,7 @@ from tillwise.jobs.scoring import CUSTOMER_EXTRACT
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model
 from tillwise.models.registry import Registry
-from tillwise.operators import latency, metrics, monitoring
+from tillwise.operators import latency, metrics, monitoring, recalibration
 from tillwise.session import concurrently
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Output, Version
@@ -52,6 +52,47 @@ def evaluate_scores(
     return version
 
 
+def recalibrate_scores(
+    spark: SparkSession,
+    scores: Source,
+    output: str,
+    start: date,
+    models: Sequence[str] = ("live", "shadow"),
+    months: int = 3,
+    label: str = CUSTOMER_EXTRACT.target,
+    keys: Sequence[str] = ("customer_id",),
+) -> Version:
+    """Repair calibration without retraining: map each `<model>_score` to recently observed rates.
+
+    Each model and date from `start` on has its own map, fitted on the labelled rows of the `months`
+    calendar months before the date's month. `recalibration.calibrate` applies the saved `maps` to new
+    scores. `errors` has each month's calibration error before and after.
+    """
+    if months < 1:
+        raise ValueError("A map needs at least one month of outcomes")
+    columns, by = {model: f"{model}_score" for model in models}, ["model", PERIOD]
+    used = [*keys, PERIOD, label, *columns.values()]
+    rows = read_source(spark, scores, f"{PERIOD} date, {quoted(label)} int", used).select(*used).distinct()
+    rows = rows.withColumnRenamed(label, "label")
+    scored = materialize(metrics.model_scores(rows, columns, [*keys, PERIOD, "label"]))
+    current, is_labelled = scored.where(F.col(PERIOD) >= start), F.col("label").isin(0, 1)
+    recent = recalibration.recent_outcomes(scored.where(is_labelled), current, PERIOD, months)
+    with Output(spark, output).publish() as version:
+        maps = version.write("maps", recalibration.fit_calibration_maps(recent, by))
+        calibrated = materialize(recalibration.calibrate(current, maps, by))
+        stages = calibrated.where(is_labelled).selectExpr(
+            *by, "label", "stack(2, 'error_before', score, 'error_after', calibrated_score) AS (stage, score)"
+        )
+        errors = metrics.ScoreLevels(stages.dropna(), [*by, "stage"]).calibration_error().groupBy(*by)
+        version.write_all(
+            {
+                "scores": calibrated.select("model", *keys, PERIOD, "score", "fit_rows", "calibrated_score"),
+                "errors": errors.pivot("stage", ["error_before", "error_after"]).max("calibration_error"),
+            }
+        )
+    return version
+
+
 def monitor_model(
     spark: SparkSession,
     customers: Source,

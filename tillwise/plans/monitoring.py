@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.jobs.monitoring import PERIOD, decide_promotion, monitor_model
+from tillwise.jobs.monitoring import PERIOD, decide_promotion, monitor_model, recalibrate_scores
 from tillwise.jobs.scoring import CUSTOMER_EXTRACT
 from tillwise.operators import metrics, monitoring
 from tillwise.plans.customers import FEATURES, IN_SERVICE_FROM, KEYS, LABEL, customer_months
@@ -95,6 +95,12 @@ def retraining_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_model(spark, table, scratch_path(spark), IN_SERVICE_FROM).read()
 
 
+def recalibrate_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' scores in service, mapped each month to the churn rates of the three months before."""
+    table = load_table(spark, data_dir, "customer_months")
+    return recalibrate_scores(spark, table, scratch_path(spark), IN_SERVICE_FROM, list(MODELS)).read("scores")
+
+
 def _models(spark: SparkSession) -> DataFrame:
     return literal_table(spark, zip(MODELS), "model string")
 

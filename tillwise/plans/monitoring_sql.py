@@ -232,3 +232,34 @@ criteria AS (
     FROM ({_calibration_error("FROM compared", "model")}) WHERE model = 'shadow')
 SELECT *, bool_and(passed) OVER () AS promote FROM criteria
 """
+
+# An isotonic fit at a score is the highest, over all starts up to it, of the lowest mean that reaches it.
+RECALIBRATED_SCORES = """
+WITH months AS (SELECT DISTINCT * FROM customer_months),
+scored AS (
+    SELECT model, customer_id, snapshot_date, churn_label_180d AS label,
+           IF(model = 'live', live_score, shadow_score) AS score
+    FROM months, (VALUES ('live'), ('shadow')) models(model) WHERE NOT isnan(score)),
+served AS (FROM scored WHERE snapshot_date >= DATE '2026-01-01'),
+levels AS (
+    SELECT model, day, score, count(*) AS n, sum(label) AS positives
+    FROM scored, (SELECT DISTINCT snapshot_date AS day FROM served)
+    WHERE label IN (0, 1) AND date_diff('month', snapshot_date, day) BETWEEN 1 AND 3 GROUP BY ALL),
+running AS (
+    SELECT *, sum(n) OVER up AS n_so_far, sum(positives) OVER up AS positives_so_far
+    FROM levels WINDOW up AS (PARTITION BY model, day ORDER BY score)),
+stretches AS (
+    SELECT model, day, b.score,
+           min((b.positives_so_far - a.positives_so_far + a.positives) / (b.n_so_far - a.n_so_far + a.n))
+               OVER (PARTITION BY model, day, a.score ORDER BY b.score DESC) AS lowest
+    FROM running a JOIN running b USING (model, day) WHERE a.score <= b.score),
+knots AS (SELECT model, day, score, max(lowest) AS rate FROM stretches GROUP BY ALL),
+sizes AS (SELECT model, day, sum(n)::BIGINT AS n FROM levels GROUP BY ALL)
+SELECT s.model, customer_id, snapshot_date, s.score, coalesce(n, 0) AS fit_rows,
+       coalesce(lo.rate + (hi.rate - lo.rate) * (s.score - lo.score) / (hi.score - lo.score),
+                lo.rate, hi.rate) AS calibrated_score
+FROM served s
+LEFT JOIN sizes ON sizes.model = s.model AND sizes.day = snapshot_date
+ASOF LEFT JOIN knots lo ON lo.model = s.model AND lo.day = snapshot_date AND s.score >= lo.score
+ASOF LEFT JOIN knots hi ON hi.model = s.model AND hi.day = snapshot_date AND s.score < hi.score
+"""
