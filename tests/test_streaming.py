@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, rows_read, run_sql
 from tests.test_clickstream import EVENTS, expected_sessions, random_events
+from tillwise.operators.sessions import sessionize
 from tillwise.operators.skew import drop_copies
 from tillwise.plans import attribution_sql, marketing_sql, retail_sql, scoring_sql
 from tillwise.plans.scoring import scorecard_registry
@@ -129,3 +130,40 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark, folder):
 def test_a_stream_without_files_gives_an_empty_table(spark, folder):
     Path(folder, "arrivals").mkdir()
     assert_rows(totals.stream_latency_budget(spark, f"{folder}/arrivals", f"{folder}/out").read(), [])
+
+
+def test_with_a_lateness_late_and_re_sent_requests_are_answered_once(spark, data_root, folder):
+    data_dir = f"{data_root}/sf0.001"
+    stream = partial(stream_scores, spark, registry=scorecard_registry(spark), lateness="1 hour")
+    answers = feed(pq.read_table(table_path(data_dir, "score_requests")), stream, folder)
+    scored = answers.where("outcome = 'scored'")
+    columns = ["request_id", "customer_id", "churn_score", "model_version"]
+    assert_matches_sql(scored.select(*columns), data_dir, scoring_sql.SCORED_REQUESTS)
+    (requests,) = run_sql(data_dir, "SELECT count(DISTINCT request_id) FROM score_requests").fetchone()
+    assert answers.count() == requests
+    assert KeyedTable.open(spark, f"{folder}/out/late").read().count() > requests / 3
+
+
+def test_with_a_lateness_session_state_stays_flat_and_no_event_is_lost(spark, table, folder):
+    start, days, delivered = datetime(2026, 1, 1), 5, []
+
+    def event(day: int, visitor: int, minute: int) -> tuple:
+        time = start + timedelta(days=day, minutes=minute)
+        return (day * 100 + visitor) * 100 + minute, time, visitor, "view", 1, None
+
+    for day in range(days):
+        rows = [event(day, visitor, minute) for visitor in range(20) for minute in (0, 50)]
+        # An event that joins two sessions of the first day, twice, and one that was counted long ago.
+        rows += [event(0, day, 25), event(0, max(day - 1, 0), 25), event(0, 7, 0)]
+        pq.write_table(table(EVENTS, rows).toArrow(), file := Path(folder, f"{day}.parquet"))
+        os.utime(file, (time.time() - 100 + day,) * 2)
+        delivered += rows
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        stored = stream_sessions(
+            spark, f"{folder}/*.parquet", f"{folder}/out", files_per_batch=1, lateness="2 hours"
+        )
+    assert_rows(stored.read().drop(*SESSION_DAYS), sessionize(table(EVENTS, delivered)).collect())
+    state = partial(spark.read.format("statestore").load, f"{folder}/out/_checkpoint")
+    assert [state(batchId=batch).count() for batch in range(3, days)] == [80, 80]
+    late = KeyedTable.open(spark, f"{folder}/out/late").read()
+    assert_rows(late.select("visitor_id"), [(3,), (4,)])

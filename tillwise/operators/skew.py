@@ -52,14 +52,17 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     A batch `distinct` drops copies before it shuffles, but a stream's de-duplication sends them all to
     one task. So on a stream they are first thinned out where they are read.
     """
-    if not df.isStreaming:
-        return df.distinct()
+    return thin_out_copies(df, key).dropDuplicates([key]) if df.isStreaming else df.distinct()
+
+
+def thin_out_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])
+    return df.mapInArrow(thin_out, df.schema)
 
 
 def hot_key_test(df: DataFrame, key: str) -> Column | None:

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files arrive.
 
-Rows may be any amount late, so none of them sets a watermark: results depend neither on the order of
-arrival nor on the cut into batches. Each job keeps its checkpoint in `<output>/_checkpoint` and
+Rows may be any amount late, and none is dropped: results depend neither on the order of arrival nor on
+the cut into batches. The jobs that remember ids take a `lateness`, which bounds their state and changes
+no result. Each job keeps its checkpoint in `<output>/_checkpoint` and
 resumes from it without losing or recounting rows. Without `every`, a job takes what has arrived and
 returns; with an interval such as `1 minute`, it runs until it is stopped.
 """

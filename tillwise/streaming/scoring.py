@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.models.registry import Registry
 from tillwise.operators.skew import drop_copies
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
+from tillwise.streaming.lateness import run_with_bounded_state
 from tillwise.streaming.runner import run_stream
 
 
@@ -18,19 +20,37 @@ def stream_scores(
     version: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Answer each request exactly once, with a score or with the reason for its rejection.
 
     The model is loaded once, at the start. Answers are appended to `<output>/answers`, partitioned by
     `outcome`, so that scores and rejections are committed together. Returns all stored answers.
+
+    With a `lateness` such as `2 hours`, older request ids leave the state, later requests come in through
+    the side table `<output>/late`, and the answers are a keyed table. An output keeps to one of the forms.
     """
     registered = Registry(spark, registry).load(version)
     arriving = read_arrivals(spark, requests, SCHEMAS["score_requests"], files_per_batch)
-    # Repeats are dropped after scoring, so that short answers are shuffled instead of whole bodies.
-    answered = registered.answer(arriving.select("request_id", "body")).drop("body")
-    outcome = F.expr("IF(status = 'ok', 'scored', 'rejected')")
-    answers = drop_copies(answered, "request_id").withColumn("outcome", outcome)
     path = f"{output}/answers"
+
+    def answer(new: DataFrame) -> DataFrame:
+        outcome = F.expr("IF(status = 'ok', 'scored', 'rejected')")
+        return registered.answer(new.select("request_id", "body")).drop("body").withColumn("outcome", outcome)
+
+    if lateness:
+        table = KeyedTable(spark, path, ["request_id"], answer(arriving).schema, cluster_by=["request_id"])
+
+        def store(new: DataFrame, batch: int) -> None:
+            if batch > table.facts.get("batch", -1):
+                table.upsert(answer(new), batch=batch)
+
+        timed = arriving.select("request_id", "requested_at", "body")
+        run_with_bounded_state(timed, "request_id", "requested_at", lateness, store, output, every)
+        return table.read()
+
+    # Repeats are dropped after scoring, so that short answers are shuffled instead of whole bodies.
+    answers = drop_copies(answer(arriving), "request_id")
     writer = answers.writeStream.format("parquet").partitionBy("outcome").option("path", path)
     run_stream(spark, writer, output, every)
     return spark.read.schema(answers.schema).parquet(path)

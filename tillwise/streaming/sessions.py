@@ -13,6 +13,7 @@ from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
+from tillwise.streaming.lateness import run_with_bounded_state
 from tillwise.streaming.runner import run_stream
 
 # Stored with each session and as part of its key: Spark skips Parquet pages by dates but not by
@@ -29,17 +30,21 @@ def stream_sessions(
     timeout_minutes: int = 30,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    lateness: str | None = None,
 ) -> KeyedTable:
     """Keep a table of all sessions, open ones included, despite late and re-sent events.
 
     A late event may extend a session or join two, which a watermarked session window would miss. So
     each batch is merged with the stored sessions within its reach, and replaces them.
+
+    With a `lateness` such as `2 hours`, older event ids leave the state, and later events come in through
+    the side table `<output>/late`. An output is kept either with or without it.
     """
     timeout = timedelta(minutes=timeout_minutes)
     arriving = read_arrivals(spark, events, SCHEMAS["web_events"], files_per_batch)
-    fresh = drop_copies(sessions.identified_events(arriving), "event_id")
+    identified = sessions.identified_events(arriving)
     days = formulas(**SESSION_DAYS)
-    schema = sessions.activity_spans(fresh, timeout).withColumns(days).schema
+    schema = sessions.activity_spans(identified, timeout).withColumns(days).schema
     keys = [*sessions.SESSION_KEYS, *days]
     table = KeyedTable(spark, output, keys, schema, cluster_by=["last_day", "visitor_id"])
 
@@ -52,7 +57,10 @@ def stream_sessions(
                 merged = sessions.merge_spans(spans.unionByName(touched.drop(*days)), timeout)
                 table.upsert(merged.withColumns(days), replacing=touched, batch=batch)
 
-    run_stream(spark, fresh.writeStream.foreachBatch(merge), output, every)
+    if lateness:
+        run_with_bounded_state(identified, "event_id", "event_time", lateness, merge, output, every)
+    else:
+        run_stream(spark, drop_copies(identified, "event_id").writeStream.foreachBatch(merge), output, every)
     return table
 
 
