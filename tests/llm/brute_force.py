@@ -105,3 +105,43 @@ def dice(first: str, second: str) -> float:
 
     ours, theirs = bigrams(first), bigrams(second)
     return 2 * len(ours & theirs) / (len(ours) + len(theirs))
+
+
+def phrase_counts(rows: list[tuple[str | None, str | None]], max_words: int = 5) -> Counter:
+    """Occurrences by language and tuple of words. The empty tuple has the number of words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(rb"[.,;:!?\x0a-\x0d]", (text or "").encode().lower()):
+            words = tuple(re.findall(rb"[^ \t]+", piece))
+            for at in range(len(words)):
+                for size in range(min(max_words, len(words) - at) + 1):
+                    counts["und" if lang is None else lang, words[at : at + size]] += 1
+    return counts
+
+
+def collocations(rows: list[tuple[str | None, str | None]], min_count: int, top: int) -> list[tuple]:
+    counts, ranked = phrase_counts(rows), []
+    for lang in {lang for lang, _ in counts}:
+        own = {words: count for (other, words), count in counts.items() if other == lang}
+        candidates, scored = {w: a for w, a in own.items() if len(w) > 1 and a >= min_count}, []
+        for words, a in candidates.items():
+            holders = (w for w, count in candidates.items() if len(w) > len(words) and count >= a)
+            if not any(w[at : at + len(words)] == words for w in holders for at in range(len(w))):
+                parts = [(k, own[words[:k]], own[words[k:]]) for k in range(1, len(words))]
+                score, _, *sides = min((1000 * a * own[()] // (x * y), k, x, y) for k, x, y in parts)
+                scored.append((b" ".join(words), a, *sides, own[()], score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0]))
+        ranked += [(lang, rank, row[0].decode(), *row[1:]) for rank, row in enumerate(scored[:top], 1)]
+    return ranked
+
+
+def hard_negatives(rows: list[tuple[int, int, list[int]]], anchor_step: int) -> list[tuple]:
+    """Every anchor scored against every row."""
+    triples = []
+    for anchor, own_label, own in (row for row in rows if row[0] % anchor_step == 0):
+        scored = [(sum(x * y for x, y in zip(own, vector)), vec_id, label) for vec_id, label, vector in rows]
+        scored.sort(key=lambda row: (-row[0], row[1]))
+        for high, positive, _ in [row for row in scored if row[2] == own_label and row[1] != anchor][:5]:
+            fitting = [r for r in scored if r[2] != own_label and 30 * high <= 100 * r[0] <= 90 * high]
+            triples += [(anchor, positive, k, row[1], high, row[0]) for k, row in enumerate(fitting[:10], 1)]
+    return triples

@@ -1,6 +1,7 @@
 """The queries and the pipeline on the sample tables."""
 
 import hashlib
+import math
 import re
 import zlib
 
@@ -123,3 +124,29 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, data_
     assert kept["decontamination"] == [row for row, found in zip(kept["jaccard_join"], hits) if not found[2]]
     pieces = [piece[:5] for piece in corpus_pipeline.run(spark, data_dir).collect()]
     assert_rows(pieces, expected_pieces(kept["decontamination"], tokenizer_file))
+
+
+def test_phrase_collocations(spark, data_root):
+    rows = rows_of(f"{data_root}/sf0.01", columns=("lang", "text"))
+    expected = brute_force.collocations(rows, 100, 2_000)
+    assert len(expected) > 10
+    assert_rows(queries.phrase_collocations(spark, f"{data_root}/sf0.01"), expected)
+
+
+def test_hard_negative_triples(spark, data_root):
+    given = rows_of(f"{data_root}/sf0.1", "embeddings", ("vec_id", "label", "embedding"))
+    rows = [(k, (label + (k % 7 == 0)) % 10, [math.floor(256 * x) for x in v]) for k, label, v in given]
+    triples = queries.hard_negative_triples(spark, f"{data_root}/sf0.1")
+    assert dict(triples.dtypes)["rank"] == "int"
+    assert_rows(triples, brute_force.hard_negatives(rows, 100))
+
+
+def test_best_fit_pieces_fill_nearly_the_fewest_sequences_possible(spark, data_root):
+    tokenizer, expected = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER_FILE)), []
+    for doc_id, text in rows_of(f"{data_root}/sf0.01"):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        parts = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(doc_id, k, 2048 * k, len(part), zlib.crc32(part)) for k, part in parts]
+    pieces = queries.best_fit_pieces(spark, f"{data_root}/sf0.01").collect()
+    assert_rows([piece[:5] for piece in pieces], expected)
+    assert len({piece.sequence_id for piece in pieces}) < sum(piece.length for piece in pieces) / 2048 + 3

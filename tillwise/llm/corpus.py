@@ -1,10 +1,12 @@
 """What the text operators share: identities of rows, stored steps, and functions of whole texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -81,3 +83,27 @@ def per_text(function: Callable[[bytes], Any], result_type: str) -> Column:
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(whole_text().cast("binary"))
+
+
+def bounded_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text`. A longer text is never cut."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch):
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
+            taken = min(ends.searchsorted(room) + 1, len(batch))
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - ends[taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.concat_batches(held)
+
+
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts end to end, and their offsets."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -21,7 +21,7 @@ from tillwise.llm.tokenizing import BatchTokenizer, load_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _BYTES_AT_ONCE = 6 << 20
 # What a row is taken to weigh besides its text, so that tiny documents cannot overfill a group.
 _ROW_BYTES = 128
@@ -105,10 +105,10 @@ def _cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 seen[row] += 1
             ids, offsets = BatchTokenizer(*tokenizer.value).encode(part["text"])
             owners = pa.record_batch({"copy": copies, "doc_id": part["doc_id"]})
-            yield _pieces(owners, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            yield cut_into_pieces(owners, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, f"copy long, {_PIECES}")
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, f"copy long, {PIECES}")
 
 
 def _pack_groups(pieces: DataFrame, capacity: int, groups: int, seed: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, seed: int) -> Da
 
     group = F.pmod(shuffle_key(seed, "doc_id", "copy", "start", "ids"), F.lit(groups)).cast("int")
     dealt = pieces.withColumn("group", group).repartitionById(groups, F.col("group"))
-    return dealt.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    return dealt.mapInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
 
 def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -137,7 +137,10 @@ def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-def _pieces(owners: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:
+def cut_into_pieces(
+    owners: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
+) -> pa.RecordBatch:
+    """Each document's ids in pieces of `capacity` and a rest, beside its columns of `owners`."""
     counts = -(-doc_tokens // capacity)
     owner = np.repeat(np.arange(len(counts)), counts)
     start = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * capacity

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import url_filter
+from tillwise.llm.collocations import top_collocations
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.expressions import constant_table
+from tillwise.llm.hard_negatives import mine_hard_negatives, quantized
 from tillwise.llm.jaccard_join import jaccard_join
 from tillwise.llm.language_id import LanguageModel
 from tillwise.llm.license_scan import scan_licenses
 from tillwise.llm.line_dedup import dedup_lines
 from tillwise.llm.packing import pack_documents
+from tillwise.llm.pattern_packing import pack_by_patterns
 from tillwise.llm.quality_rules import judge_documents
 from tillwise.llm.suffix_dedup import dedup_substrings
 from tillwise.sources.tables import table_path
@@ -26,12 +29,21 @@ URL_LIST = (
 # A host that carries one of these words counts as bad without a review.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a tokenizer's file is. The folder defaults to `TOKENIZER_DIR`."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the curated list, or else by rules mined from labelled URLs."""
     pages = read_table(spark, data_dir, "pages")
@@ -71,11 +83,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces with `ids` and `ids_crc32`. The tokenizer's folder defaults to `TOKENIZER_DIR`."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = pack_documents(docs, os.path.join(folder, TOKENIZER_FILE))
+    pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
@@ -137,3 +146,24 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the multi-line chunks that stand earlier in the corpus."""
     return dedup_lines(read_table(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words that occur 100 times or more."""
+    return top_collocations(read_table(spark, data_dir))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and each of its five positives, the ten hardest negatives among all vectors.
+
+    Every seventh vector counts under the next of the ten labels, as a mislabelled one would.
+    """
+    rows = quantized(read_table(spark, data_dir, "embeddings"))
+    rows = rows.withColumn("label", F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, cut only if it is too long, lies in sequences of 2,048 tokens."""
+    pieces = pack_by_patterns(read_table(spark, data_dir), tokenizer_path(WORD_TOKENIZER_FILE))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -1,17 +1,44 @@
 """Token ids for batches of texts, with each distinct word encoded only once."""
 
+from __future__ import annotations
+
 import json
+import re
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+
+from tillwise.llm.corpus import text_buffers
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 _WORDS_PER_CALL = 256
+# A task forgets the words that it has encoded when they and their ids take more bytes than this.
+_REMEMBERED_BYTES = 48 << 20
+# The usual steps of a lower-casing tokenizer with word ends. It keeps contractions, runs of letters,
+# single digits and runs of other visible signs.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Such a tokenizer's patterns leave a word of these letters in one piece.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
     """The arguments of a `BatchTokenizer`, from a tokenizer's JSON file. They can be broadcast."""
+    from tokenizers import Tokenizer
+
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -19,6 +46,67 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
     return tokenizer, _token_bytes(settings) if _splits_into_words(settings) else None
 
 
+def batch_tokenizer(tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> BatchTokenizer | WordTokenizer:
+    """The quickest encoder that gives this tokenizer's own ids."""
+    return WordTokenizer(tokenizer) if _has_word_ends(tokenizer) else BatchTokenizer(tokenizer, token_bytes)
+
+
+class WordTokenizer:
+    """Like `BatchTokenizer`, for a tokenizer that drops white space and marks the end of each word.
+
+    Words are remembered from batch to batch. New ones of Latin letters alone go straight to the merges,
+    past the patterns that take most of the tokenizer's time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._tokenizer, self._merges = tokenizer, Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offset of each text in them and of the end."""
+        words, firsts = _words(texts)
+        is_latin = pc.match_substring_regex(words.dictionary, _LATIN_WORD)
+        folded = pc.if_else(is_latin, pc.utf8_lower(words.dictionary), words.dictionary).dictionary_encode()
+        ids = self._ids_of(folded.dictionary).take(folded.indices.take(words.indices))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        matches, entries = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(entries < 0)
+        is_latin = np.asarray(pc.match_substring_regex(words.take(new), _LATIN_WORD), bool)
+        for chosen, encode in ((new[is_latin], self._merged), (new[~is_latin], self._encoded)):
+            entries[chosen] = len(self._words) + np.arange(len(chosen))
+            self._words = pa.concat_arrays([self._words, words.take(chosen)])
+            self._word_ids = pa.concat_arrays([self._word_ids, encode(np.asarray(words.take(chosen)))])
+        return self._word_ids.take(entries)
+
+    def _merged(self, words: np.ndarray) -> pa.LargeListArray:
+        ids = []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(words[at : at + _WORDS_PER_CALL])
+            ids += self._merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+    def _encoded(self, words: np.ndarray) -> pa.LargeListArray:
+        ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return pa.array(ids, self._word_ids.type)
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+
+
 class BatchTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
@@ -33,7 +121,7 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text in them and of the end."""
-        data, offsets = _buffers(texts)
+        data, offsets = text_buffers(texts)
         if self._token_bytes is None:
             ids = list(self._encode_parts(data, offsets))
             return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
@@ -47,7 +135,7 @@ class BatchTokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words in each call, and tell their ids apart again by the bytes they stand for."""
-        data, offsets = _buffers(words)
+        data, offsets = text_buffers(words)
         ends_call = ~_token_borders(data)[offsets]
         ends_call[::_WORDS_PER_CALL] = True
         ids = np.concatenate([np.empty(0, np.uint32), *self._encode_parts(data, offsets[ends_call])])
@@ -61,6 +149,45 @@ class BatchTokenizer:
             yield np.array(encoded.ids, np.uint32)
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """A batch's words, and the position among them of each text's first and of the end.
+
+    Words end at spaces and line breaks, and before a comma or full stop that follows a small letter.
+    """
+    data, offsets = text_buffers(texts)
+    visible = (data != ord(" ")) & (data != ord("\n"))
+    before, after = data[:-1], data[1:]
+    is_small = (before >= ord("a")) & (before <= ord("z"))
+    # In UTF-8 the letters from à to ö are C3 A0 to C3 B6.
+    is_small[1:] |= (before[:-1] == 0xC3) & (before[1:] >= 0xA0) & (before[1:] <= 0xB6)
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = is_small & ((after == ord(",")) | (after == ord(".")))
+    borders[1:-1] |= visible[1:] != visible[:-1]
+    borders[offsets] = True
+    starts, ends = np.flatnonzero(borders[:-1] & visible), np.flatnonzero(borders[1:] & visible) + 1
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(data[visible])]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers)
+    return words.dictionary_encode(), starts.searchsorted(offsets)
+
+
+def _has_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether this is the kind of tokenizer for which a text's ids are those of its `_words`, each alone."""
+
+    def steps(part: object, key: str) -> list[dict] | None:
+        return None if part is None else json.loads(part.__getstate__()).get(key)
+
+    return (
+        steps(tokenizer.normalizer, "normalizers") == _WORD_NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORD_SPLITTERS
+        and bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+        and not tokenizer.model.dropout
+        and all(
+            re.fullmatch(r"<\|\w+\|>", token.content) and not token.single_word
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
 def _token_borders(data: np.ndarray) -> np.ndarray:
     """For each offset into UTF-8 bytes, the end included: whether a token is sure to start there.
 
@@ -102,11 +229,3 @@ def _token_bytes(settings: dict) -> np.ndarray:
     lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
     lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
-
-
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null texts end to end, and their offsets."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
