@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillwise.jobs import (
+    affinity,
     attribution,
     datasets,
     experiments,
@@ -40,6 +41,7 @@ JOBS = (
     ledger.refresh_snapshots,
     ledger.build_features,
     segments.segment_customers,
+    affinity.find_product_affinities,
     datasets.prepare_dataset,
     datasets.validate_features,
     datasets.preprocess_features,
@@ -50,6 +52,8 @@ JOBS = (
     training.list_runs,
     training.explain_predictions,
     training.train_regressor,
+    training.publish_trees,
+    training.train_event_classifier,
     scoring.register_model,
     scoring.register_run,
     scoring.batch_score,
@@ -57,6 +61,7 @@ JOBS = (
     scoring.update_current_scores,
     scoring.export_target_list,
     monitoring.evaluate_scores,
+    monitoring.recalibrate_scores,
     monitoring.monitor_model,
     monitoring.monitor_saved_model,
     monitoring.decide_promotion,
@@ -66,6 +71,7 @@ JOBS = (
     attribution.attribute_journeys,
     attribution.map_categories,
     attribution.count_behaviors,
+    attribution.attribute_items,
     attribution.attribute_privately,
     experiments.build_analysis_table,
     experiments.read_out_experiments,
