@@ -35,14 +35,19 @@ def test_ranked_phrases_equal_those_from_counting_everything(spark):
 def test_border_failures_are_expanded_until_no_phrase_is_missing(
     spark, monkeypatch, sampling, passes_over_the_corpus
 ):
-    read, one_pass = [], collocations._counting_pass
-    monkeypatch.setattr(collocations, "_counting_pass", lambda *a: read.append(id(a[0])) or one_pass(*a))
+    expands, one_pass = [], collocations._counting_pass
+
+    def noted_pass(texts, proposals, earlier, *limits):
+        expands.append(earlier is not None)
+        return one_pass(texts, proposals, earlier, *limits)
+
+    monkeypatch.setattr(collocations, "_counting_pass", noted_pass)
     monkeypatch.setattr(collocations, "_BYTES_AT_ONCE", 2_000)
     found = frequent_phrases(documents(spark, corpus(), SCHEMA), 6, sampling=sampling)
     counts = brute_force.phrase_counts(corpus()).items()
     expected = [(lang, b" ".join(w).decode(), len(w), n) for (lang, w), n in counts if n >= 6 or not w]
     assert_rows(found, expected)
-    assert read.count(read[-1]) in passes_over_the_corpus
+    assert expands[::-1].index(False) + 1 in passes_over_the_corpus
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):

@@ -4,6 +4,7 @@ A sample, mined at a lowered threshold, proposes phrases. One pass over the corp
 the proposals and their negative border: all single words, and every phrase whose two shorter ends are
 proposed. If nothing on the border is frequent, no frequent phrase was missed. Otherwise those failures
 become proposals, and another pass counts only the border that they add, until there is no failure.
+These passes read only the stretches of text that hold a failure.
 
 Proposals grow with the corpus, so tasks get them as a bit set of fixed size. A phrase that passes it by
 chance is one more proposal. That costs some counting and changes no result: phrases are counted by their
@@ -12,8 +13,11 @@ text, and either at all of their occurrences or at none.
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,9 @@ _BYTES_AT_ONCE = 8 << 20
 # The bit set is assembled in so many parts, side by side.
 _SIEVE_PARTS = 64
 
+_TEXTS = "lang binary, text binary"
+_COUNTS = "bucket long, lang binary, on_border boolean, count long, phrases binary"
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -108,16 +115,18 @@ def frequent_phrases(
 
     A-Z are lower-cased, and overlapping occurrences count. The empty phrase has the number of all words.
     A null language is `und`, a null text is empty, a text of any length is read whole, and repeated rows
-    count each time. Only `lang` and `text` are read. A table without words gives no rows.
+    count each time. Bytes that are not UTF-8 count as replacement characters. Only `lang` and `text` are
+    read. A table without words gives no rows.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
-    texts = docs.select(lang.cast("binary").alias("lang"), whole_text().cast("binary").alias("text"))
+    text = F.make_valid_utf8(whole_text())
+    texts = docs.select(lang.cast("binary").alias("lang"), text.cast("binary").alias("text"))
     expected = sampling.fraction * min_count
     lowered = max(2, round(expected - sampling.deviations * math.sqrt(expected)))
     sample = store(texts.sample(float(sampling.fraction), sampling.seed))
     proposals, _ = _mine_until_closed(sample, np.zeros(sampling.sieve_bytes, np.uint8), lowered, max_words)
     _, found = _mine_until_closed(texts, proposals, min_count, max_words)
-    return found.selectExpr("string(lang) AS lang", "string(phrase) AS phrase", "words", "count")
+    return found.selectExpr("string(lang) AS lang", "phrase", "words", "count")
 
 
 def _mine_until_closed(
@@ -131,71 +140,134 @@ def _mine_until_closed(
         if failures.isEmpty():
             return proposals, stack(passes)
         earlier, proposals = proposals, proposals | _sieve(failures, len(proposals))
+        if len(passes) == 1 and earlier.any():
+            # Every frequent phrase that is still missing holds one of these failures.
+            with _scan(texts, proposals, earlier, max_words, _pieces_with_news, _TEXTS) as pieces:
+                texts = store(pieces)
 
 
 def _counting_pass(
     texts: DataFrame, proposals: np.ndarray, earlier: np.ndarray | None, min_count: int, max_words: int
 ) -> DataFrame:
     """The frequent phrases among the proposals and their border, but for those counted under `earlier`."""
+    buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    report, lines = partial(_bundled_counts, buckets=buckets), F.explode(F.split("phrases", "\n"))
+    with _scan(texts, proposals, earlier, max_words, report, _COUNTS) as bundles:
+        return store(
+            bundles.repartition("bucket")
+            .select("bucket", "lang", "on_border", "count", lines.alias("phrase"))
+            .groupBy("bucket", "lang", "phrase", "on_border")
+            .agg(F.sum("count").alias("count"))
+            .where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+            .withColumn("words", F.expr("IF(phrase = '', 0, size(split(phrase, ' ')))"))
+        )
+
+
+class _Words(NamedTuple):
+    """The words of a batch, each with its language and whether it `continues` the piece of the one before."""
+
+    words: pa.DictionaryArray
+    langs: pa.DictionaryArray
+    continues: np.ndarray
+
+
+class _Level(NamedTuple):
+    """A batch's countable phrases of one length: the distinct ones, and where the new ones end."""
+
+    phrases: pa.Array
+    lang_ids: np.ndarray
+    hashes: np.ndarray
+    proposed: np.ndarray
+    new_counts: np.ndarray
+    new_ends: np.ndarray
+
+
+@contextmanager
+def _scan(
+    texts: DataFrame,
+    proposals: np.ndarray,
+    earlier: np.ndarray | None,
+    max_words: int,
+    report: Callable[[_Words, Iterator[_Level]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> Iterator[DataFrame]:
+    """The report on each batch of the texts. The broadcast bit sets are freed when the block ends."""
     shared = texts.sparkSession.sparkContext.broadcast((proposals, earlier))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, _BYTES_AT_ONCE):
-            yield from _count_phrases(batch, *shared.value, max_words)
-
-    blanks = F.length("phrase") - F.octet_length(F.replace(F.col("phrase").cast("string"), F.lit(" ")))
-    found = store(
-        texts.mapInArrow(count, "lang binary, phrase binary, on_border boolean, count long")
-        # Tasks have summed their own counts already.
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase", "on_border")
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= min_count) | (F.length("phrase") == 0))
-        .withColumn("words", F.when(F.length("phrase") > 0, blanks + 1).otherwise(0))
-    )
-    shared.destroy()
-    return found
-
-
-def _count_phrases(
-    batch: pa.RecordBatch, proposals: np.ndarray, earlier: np.ndarray | None, max_words: int
-) -> Iterator[pa.RecordBatch]:
-    """A batch's counts, length by length. A phrase is named by its first part's number and its last word."""
-    words, rows, continues = _split(batch["text"])
-    if not len(words):
-        return
-    langs, spelled, word_ids = batch["lang"].dictionary_encode(), words.dictionary, words.indices.to_numpy()
-    word_hashes, phrases = _checksums(spelled), pa.repeat(b"", len(langs.dictionary))
-    lang_ids, hashes = np.arange(len(phrases)), scramble(_checksums(langs.dictionary))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(_split, bounded_batches(batches, _BYTES_AT_ONCE)):
+            yield from report(batch, _levels(batch, *shared.value, max_words))
+
+    try:
+        yield texts.mapInArrow(scan, schema)
+    finally:
+        shared.destroy()
+
+
+def _levels(
+    batch: _Words, proposals: np.ndarray, earlier: np.ndarray | None, max_words: int
+) -> Iterator[_Level]:
+    """From the empty phrase on. A phrase is told apart by the number of its first part and its last word."""
+    spelled, word_ids = batch.words.dictionary, batch.words.indices.to_numpy()
+    word_hashes, phrases = _checksums(spelled), pa.repeat(b"", len(batch.langs.dictionary))
+    lang_ids, hashes = np.arange(len(phrases)), scramble(_checksums(batch.langs.dictionary))
     # Per occurrence: the position of its last word, its phrase's number, and whether it was counted before.
-    ends, numbers = np.arange(len(words), dtype=np.int32), langs.indices.to_numpy()[rows]
-    known = np.full(len(words), earlier is not None)
-    names = ["lang", "phrase", "on_border", "count"]
-    if earlier is None:
-        totals = np.bincount(numbers, minlength=len(phrases))
-        yield pa.record_batch([langs.dictionary, phrases, totals < 0, totals], names).filter(totals > 0)
+    ends, numbers = np.arange(len(word_ids), dtype=np.int32), batch.langs.indices.to_numpy()
+    known = np.full(len(ends), earlier is not None)
+    yield _Level(phrases, lang_ids, hashes, lang_ids >= 0, np.bincount(numbers[~known]), ends[:0])
     for length in range(1, max_words + 1):
+        if not len(ends):
+            return
         encoded = pa.array(numbers.astype(np.int64) * len(spelled) + word_ids[ends]).dictionary_encode()
         numbers, (firsts, lasts) = encoded.indices.to_numpy(), np.divmod(encoded.dictionary, len(spelled))
         lang_ids, hashes = lang_ids[firsts], scramble(hashes[firsts] + word_hashes[lasts])
         phrases = pc.binary_join_element_wise(phrases.take(firsts), spelled.take(lasts), b" " * (length > 1))
-        proposed, is_new = _passes(proposals, hashes), np.ones(len(phrases), bool)
-        is_new[numbers[known]] = False
-        columns = [langs.dictionary.take(lang_ids), phrases, ~proposed, np.bincount(numbers)]
-        yield pa.record_batch(columns, names).filter(is_new)
+        proposed = _passes(proposals, hashes)
+        yield _Level(phrases, lang_ids, hashes, proposed, np.bincount(numbers[~known]), ends[~known])
 
         is_open = proposed[numbers]
-        pairs = np.flatnonzero(is_open[:-1] & is_open[1:] & (np.diff(ends) == 1) & continues[ends[1:]])
-        if not len(pairs):
-            return
+        pairs = np.flatnonzero(is_open[:-1] & is_open[1:] & (np.diff(ends) == 1) & batch.continues[ends[1:]])
         if earlier is not None:
             known &= _passes(earlier, hashes)[numbers]
         ends, numbers, known = ends[pairs + 1], numbers[pairs], known[pairs] & known[pairs + 1]
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """All words of a batch, the row of each, and whether it continues the piece of the word before."""
-    data, offsets = text_buffers(texts)
+def _bundled_counts(batch: _Words, levels: Iterator[_Level], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The new phrases. Those that agree in all else are lines of one row, which halves the shuffle."""
+    for level in levels:
+        new = np.flatnonzero(level.new_counts)
+        bucket, counts = (level.hashes[new] >> np.uint64(32)).view(np.int64) % buckets, level.new_counts[new]
+        kinds = (bucket * len(batch.langs.dictionary) + level.lang_ids[new]) * 2 + level.proposed[new]
+        keys = kinds * (counts.max(initial=0) + 1) + counts
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        lines = pa.ListArray.from_arrays(np.append(starts, len(new)), level.phrases.take(new[order]))
+        heads = order[starts]
+        yield pa.record_batch(
+            {
+                "bucket": bucket[heads],
+                "lang": batch.langs.dictionary.take(level.lang_ids[new[heads]]),
+                "on_border": ~level.proposed[new[heads]],
+                "count": counts[heads],
+                "phrases": pc.binary_join(lines, b"\n"),
+            }
+        )
+
+
+def _pieces_with_news(batch: _Words, levels: Iterator[_Level]) -> Iterator[pa.RecordBatch]:
+    """Each piece that holds a new phrase, as a text of its own."""
+    piece_of, is_wanted = np.cumsum(~batch.continues), np.zeros(len(batch.words) + 1, bool)
+    for level in levels:
+        is_wanted[piece_of[level.new_ends]] = True
+    kept = np.flatnonzero(is_wanted[piece_of])
+    starts = np.flatnonzero(~batch.continues[kept])
+    words = pa.ListArray.from_arrays(np.append(starts, len(kept)), batch.words.take(kept).dictionary_decode())
+    langs = batch.langs.take(kept[starts]).dictionary_decode()
+    yield pa.record_batch({"lang": langs, "text": pc.binary_join(words, b" ")})
+
+
+def _split(batch: pa.RecordBatch) -> _Words:
+    data, offsets = text_buffers(batch["text"])
     data = np.insert(np.frombuffer(data.tobytes().translate(_NORMAL_FORM), np.uint8), offsets, _END)
     in_word = (data != _END) & (data != _BLANK)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
@@ -205,7 +277,8 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     per_row = np.diff(starts.searchsorted(offsets + np.arange(len(offsets))))
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[in_word])]
     words = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
-    return words, np.repeat(np.arange(len(texts), dtype=np.int32), per_row), continues
+    langs = batch["lang"].dictionary_encode().take(np.repeat(np.arange(len(batch), dtype=np.int32), per_row))
+    return _Words(words, langs, continues[:-1])
 
 
 def _sieve(phrases: DataFrame, size: int) -> np.ndarray:
@@ -226,7 +299,7 @@ def _sieve(phrases: DataFrame, size: int) -> np.ndarray:
         flags[rows["bit"].to_numpy() % part_bits] = True
         return pa.table({"part": rows["part"][:1], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
 
-    bits = phrases.select(bit_of("lang", "phrase").alias("bit")).distinct()
+    bits = phrases.select(bit_of("lang", F.col("phrase").cast("binary")).alias("bit")).distinct()
     parts = bits.withColumn("part", F.expr(f"bit div {part_bits}")).groupBy("part")
     sieve = np.zeros(size, np.uint8).reshape(-1, part_bits // 8)
     for part, content in parts.applyInArrow(assemble, "part long, bits binary").collect():
