@@ -1,8 +1,12 @@
 """Removing runs of lines that repeat across a corpus, such as menus, footers and quoted blocks.
 
-A window rolls over each text line by line, and whatever it shows is a chunk. Chunks overlap and depend
-on nothing around them, so a repeated block is covered by repeated chunks from its first line to its
-last, wherever it stands. They are counted by hash, and the suspects are compared byte by byte.
+A rolling hash over the hashes of the lines chooses boundaries. Each depends only on the two lines before
+it, so a block is cut into the same chunks wherever it stands and whatever is inserted above it. Chunks
+are counted by hash, and the suspects are compared byte by byte.
+
+A block rarely begins or ends on a boundary. So a repeated chunk is extended to both sides, over windows
+of a few lines that are compared in the same way. A block of few but long lines may hold no chunk at all,
+and there a window that is large enough stands in for one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +17,26 @@ from tillwise.llm.expressions import let, merged_spans, positions, span
 
 # Blank lines stay attached to the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
+# Boundaries lie this many lines apart on average.
+_LINES_PER_BOUNDARY = 3
+# Smaller blocks, such as the closing braces of two functions, repeat by chance.
+MIN_BYTES = 64
 
 
-def dedup_lines(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, window: int = 2, keep_first: bool = True, min_bytes: int = MIN_BYTES
+) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `n_removed_chunks` and `n_removed_bytes`.
 
-    Any `window` lines in a row, and two at the least, go if the very same bytes are lines elsewhere, in
-    any document. With `keep_first` they go only if they stand earlier, in the same document or one with
-    a lower id, so every line stays somewhere. Removed chunks that overlap or touch count as one. Null,
-    empty and one-line texts come back unchanged, and a text that loses every line becomes empty. Rows
-    that agree in id and text are one document.
+    A chunk, or any `window` lines in a row and two at the least, go if they have `min_bytes` and the very
+    same bytes are lines elsewhere, in any document. With them go the smaller repeated windows that overlap
+    them, up to the edges of the block. With `keep_first` only what stands earlier counts, in the same
+    document or one with a lower id, so every line stays somewhere. Removed chunks that overlap or touch
+    count as one. Null, empty and one-line texts come back unchanged, and a text that loses every line
+    becomes empty. Rows that agree in id and text are one document.
     """
     removed_bytes = F.octet_length("row.text") - F.octet_length("remaining")
-    return _rewritten(docs.select("doc_id", "text"), window, keep_first).select(
+    return _rewritten(docs.select("doc_id", "text"), window, keep_first, min_bytes).select(
         "row.doc_id",
         F.col("remaining").alias("text"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_chunks"),
@@ -33,28 +44,34 @@ def dedup_lines(docs: DataFrame, window: int = 2, keep_first: bool = True) -> Da
     )
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
-    """The rows with all their columns and the text that `dedup_lines` leaves, except those it empties."""
+def drop_repeated_lines(
+    docs: DataFrame,
+    window: int = 2,
+    keep_first: bool = True,
+    min_bytes: int = MIN_BYTES,
+    max_loss: float = 1.0,
+) -> DataFrame:
+    """The rows with all their columns and the text that `dedup_lines` leaves.
+
+    A row goes whole if it loses the share `max_loss` of its bytes, by default only if nothing is left.
+    """
+    is_enough = F.octet_length("remaining") > (1 - max_loss) * F.octet_length("row.text")
     return (
-        _rewritten(docs, window, keep_first)
-        .where("removed IS NULL OR remaining != ''")
+        _rewritten(docs, window, keep_first, min_bytes)
+        .where(F.col("removed").isNull() | is_enough)
         .select(F.col("row").withField("text", F.col("remaining")).alias("row"))
         .select("row.*")
     )
 
 
-def line_chunks(text: Column, window: int = 2) -> Column:
-    """The `window` lines from each line on, without what ends the last. Null where a text opens blank."""
+def line_chunks(text: Column, min_bytes: int = MIN_BYTES) -> Column:
+    """From each boundary to the first that is `min_bytes` further: `start` and `end` line and the `chunk`."""
+    return let(F.split(text, _LINE_BREAK), lambda lines: _spelled(lines, _chunk_spans(lines, min_bytes)))
 
-    def chunks(lines: Column) -> Column:
-        def starting_at(first: Column) -> Column:
-            last = F.rtrim(F.substring_index(lines[first + window - 1], "\n", 1), F.lit("\r"))
-            chunk = F.concat_ws("\n", *(lines[first + k] for k in range(window - 1)), last)
-            return F.when((first > 0) | lines[0].rlike(r"\S"), chunk)
 
-        return F.transform(positions(F.size(lines) - window + 1), starting_at)
-
-    return let(F.split(text, _LINE_BREAK), chunks)
+def line_windows(text: Column, window: int = 2) -> Column:
+    """The `window` lines from each line on, in the form of `line_chunks`."""
+    return let(F.split(text, _LINE_BREAK), lambda lines: _spelled(lines, _window_spans(lines, window)))
 
 
 def chunk_hash(chunk: Column) -> Column:
@@ -62,7 +79,53 @@ def chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _rewritten(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
+def _chunk_spans(lines: Column, min_bytes: int) -> Column:
+    def boundaries(hashes: Column) -> Column:
+        def is_chosen(at: Column) -> Column:
+            older, newer = F.get(hashes, at - 2), F.get(hashes, at - 1)
+            rolled = F.shiftleft(older, 1).bitwiseOR(F.shiftrightunsigned(older, 63)).bitwiseXOR(newer)
+            return (at == 0) | (at == F.size(hashes)) | (rolled % _LINES_PER_BOUNDARY == 0)
+
+        return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_chosen)
+
+    def chunks(cuts: Column) -> Column:
+        def reaching(sizes: Column, k: Column) -> Column:
+            def extend(so_far: Column, size: Column) -> Column:
+                further = F.array(so_far[0] + 1, so_far[1] + size)
+                return F.when(so_far[1] > min_bytes, so_far).otherwise(further)
+
+            # A line and its break take two bytes at the least.
+            ahead = F.slice(sizes, k + 1, min_bytes // 2 + 2)
+            return span(cuts[k], cuts[F.aggregate(ahead, F.array(k, F.lit(0)), extend)[0]])
+
+        def size_from(k: Column) -> Column:
+            return F.octet_length(F.array_join(F.slice(lines, cuts[k] + 1, cuts[k + 1] - cuts[k]), "\n")) + 1
+
+        numbers = positions(F.size(cuts) - 1)
+        between = F.transform(numbers, size_from)
+        return let(between, lambda sizes: F.transform(numbers, lambda k: reaching(sizes, k)))
+
+    found = let(let(F.transform(lines, lambda line: F.xxhash64(line)), boundaries), chunks)
+    return F.filter(found, lambda one: one["end"] - one["start"] > 1)
+
+
+def _window_spans(lines: Column, window: int) -> Column:
+    return F.transform(positions(F.size(lines) - window + 1), lambda first: span(first, first + window))
+
+
+def _spelled(lines: Column, spans: Column) -> Column:
+    """Each span with its lines as `chunk`, without what ends the last. Null where a text opens blank."""
+
+    def with_chunk(one: Column) -> Column:
+        first, last = one["start"].cast("int"), one["end"].cast("int") - 1
+        ending = F.rtrim(F.substring_index(lines[last], "\n", 1), F.lit("\r"))
+        chunk = F.concat_ws("\n", F.slice(lines, first + 1, last - first), ending)
+        return one.withField("chunk", F.when((first > 0) | lines[0].rlike(r"\S"), chunk))
+
+    return F.transform(spans, with_chunk)
+
+
+def _rewritten(docs: DataFrame, window: int, keep_first: bool, min_bytes: int) -> DataFrame:
     text, removed = F.col("row.text").cast("string"), F.col("removed")
 
     def rest(lines: Column) -> Column:
@@ -75,14 +138,14 @@ def _rewritten(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
         return let(kept, lambda left: F.when(left.rlike(r"\S"), left).otherwise(""))
 
     remaining = F.when(removed.isNull(), text).otherwise(let(F.split(text, _LINE_BREAK), rest))
-    removals = _removals(docs, max(window, 2), keep_first)
+    removals = _removals(docs, max(window, 2), keep_first, min_bytes)
     return keyed_rows(docs).join(corpus_sized(removals), "row_key", "left").withColumn("remaining", remaining)
 
 
 @stored_step
-def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
+def _removals(docs: DataFrame, window: int, keep_first: bool, min_bytes: int) -> DataFrame:
     """For each document that loses lines: the spans of their numbers."""
-    suspects, place = _suspects(docs, window), seniority("row_key", "number")
+    suspects, place = _suspects(docs, window, min_bytes), seniority("row_key", "start")
     repeated = store(
         suspects.groupBy("chunk")
         .agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
@@ -91,17 +154,34 @@ def _removals(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     removed = suspects.join(corpus_sized(repeated), "chunk")
     if keep_first:
         removed = removed.where(place != F.col("earliest"))
-    numbers = removed.groupBy("row_key").agg(F.collect_set("number").alias("numbers"))
-    spans = F.transform("numbers", lambda number: span(number, number + window))
-    return numbers.select("row_key", let(spans, merged_spans).alias("removed"))
+    # Spans of line breaks touch only where the spans of their lines overlap.
+    breaks = F.collect_set(span(F.col("start"), F.col("end") - 1)).alias("breaks")
+    seeds = F.collect_set(F.when(F.octet_length("chunk") >= min_bytes, F.col("start"))).alias("seeds")
+    found = removed.groupBy("row_key").agg(breaks, seeds).where("size(seeds) > 0")
+    blocks = _seeded(merged_spans(F.col("breaks")), F.col("seeds"))
+    return found.select("row_key", let(blocks, merged_spans).alias("removed"))
+
+
+def _seeded(runs: Column, seeds: Column) -> Column:
+    """The lines of those runs of line breaks that hold a seed: in order, one comes right before their end."""
+
+    def kept(marks: Column) -> Column:
+        ends = F.filter(marks, lambda mark, i: (F.size(mark) == 2) & (F.size(F.get(marks, i - 1)) == 1))
+        return F.transform(ends, lambda mark: span(mark[1], mark[0] + 1))
+
+    of_runs = F.transform(runs, lambda run: F.array(run["end"], run["start"]))
+    return let(F.sort_array(F.concat(of_runs, F.transform(seeds, lambda seed: F.array(seed)))), kept)
 
 
 @stored_step
-def _suspects(docs: DataFrame, window: int) -> DataFrame:
-    """The chunks whose hash repeats. Since chunks overlap, the others travel as hashes only."""
+def _suspects(docs: DataFrame, window: int, min_bytes: int) -> DataFrame:
+    """The chunks and windows whose hash repeats. Since they overlap, the others travel as hashes only."""
     texts = docs.select("doc_id", row_key(), whole_text().alias("text"))
-    chunks = line_chunks(F.col("text"), window)
-    hashed = F.transform(chunks, lambda chunk: F.when(chunk.isNotNull(), chunk_hash(chunk)))
+    chunks = let(
+        F.split("text", _LINE_BREAK),
+        lambda lines: _spelled(lines, F.concat(_chunk_spans(lines, min_bytes), _window_spans(lines, window))),
+    )
+    hashed = F.transform(chunks["chunk"], lambda chunk: F.when(chunk.isNotNull(), chunk_hash(chunk)))
     hashes = store(
         texts.select("row_key", "text")
         .select("row_key", F.posexplode_outer(hashed).alias("number", "hash"))
@@ -115,7 +195,7 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     )
 
     def picked(own: Column) -> Column:
-        return F.transform("numbers", lambda k: F.struct(k.alias("number"), own[k].alias("chunk")))
+        return F.transform("numbers", lambda k: own[k])
 
     found = texts.join(corpus_sized(wanted), "row_key")
     return found.select("doc_id", "row_key", F.inline_outer(let(chunks, picked)))
