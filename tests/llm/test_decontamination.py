@@ -63,3 +63,13 @@ def test_winnowing_keeps_few_k_grams_but_one_in_every_window():
     positions = [position for _, _, position, *_ in winnow(prose(3, 5_000).encode().split(), [10])]
     assert len(positions) < 0.45 * 5_000
     assert max(b - a for a, b in zip(positions, positions[1:])) <= 4
+
+
+def test_an_instruction_that_all_items_share_is_compared_once_per_occurrence(spark, table, monkeypatch):
+    instruction, joined, join = prose(1, 14, 99), [], type(spark.range(0)).join
+    items = [(k, f"{instruction} {prose(100 + k, 12)}") for k in range(300)]
+    rows = [(k, " ".join(f"{instruction} reply {k} {n}" for n in range(20))) for k in range(30)]
+    monkeypatch.setattr(type(spark.range(0)), "join", lambda *a: joined.append(join(*a).count()) or join(*a))
+    found = find_contamination(documents(spark, rows), table("item_id long, text string", items))
+    assert_rows(found.selectExpr("doc_id", "n_hit", "size(items)"), [(k, 20 * 14, 300) for k in range(30)])
+    assert max(joined) <= 30 * 20 * 14

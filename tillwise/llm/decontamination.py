@@ -2,7 +2,8 @@
 
 Every window of words is represented by its k-gram with the smallest hash. Equal windows choose the
 same k-gram, so joining these fingerprints misses no shared window. Each fingerprint carries the words
-around it, and a hit is extended over them, word by word, to see whether a whole window is shared.
+around it, and a hit is extended over them to the windows that hold it, which are compared word by word.
+Items are attached last, so an instruction that thousands of them share is still one row to compare.
 """
 
 import math
@@ -10,10 +11,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import corpus_sized, keyed_rows, per_text, row_key, store, stored_step
+from tillwise.llm.corpus import corpus_sized, digest, keyed_rows, per_text, row_key, store, stored_step
 from tillwise.llm.expressions import covered, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima, word_hashes
 
@@ -97,23 +98,35 @@ def winnow(words: list[bytes], windows: Sequence[int], sieve: np.ndarray | None
 
 
 def _extended_hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    theirs = wanted.select("hash", "window", "item", F.struct("gram", "before", "after").alias("theirs"))
-    start = F.col("position") - _agreeing("before", "theirs.before")
-    end = F.col("position") + F.size("gram") + _agreeing("after", "theirs.after")
-    return (
-        found.join(theirs, ["hash", "window"])
-        .withColumn("shared", span(start, end))
-        .where("gram = theirs.gram AND shared.end - shared.start >= window")
+    """Per document with a shared window: the `spans` of all of them, and the `items` that have one."""
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    theirs = _extensions(wanted).groupBy("hash", "words").agg(items)
+    theirs = store(theirs.withColumn("owners", digest(F.to_json("items"))))
+    ours = _extensions(found.join(store(wanted.select("hash").distinct()), "hash", "left_semi"))
+    shared = ours.join(theirs.drop("items"), ["hash", "words"])
+    hits = store(
+        shared.groupBy("row_key").agg(
+            F.collect_set(span(F.col("start"), F.col("start") + F.col("window"))).alias("spans"),
+            F.collect_set("owners").alias("owners"),
+        )
+    )
+    met = (
+        hits.select("row_key", F.explode("owners").alias("owners"))
+        .join(store(theirs.select("owners", "items").distinct()), "owners")
         .groupBy("row_key")
-        .agg(F.collect_set("shared").alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
-        .withColumn("spans", merged_spans(F.col("spans")))
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(items)))) AS items"))
     )
+    spans = hits.select("row_key", merged_spans(F.col("spans")).alias("spans"))
+    return spans.join(corpus_sized(met), "row_key")
 
 
-def _agreeing(ours: str, theirs: str) -> Column:
-    """How many leading words two lists have in common."""
-    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extensions(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint with every window around it: its `start` and its `words`."""
+    back = F.expr("explode(sequence(window - size(gram) - size(after), size(before)))")
+    words = "slice(concat(reverse(before), gram, after), size(before) - back + 1, window)"
+    return fingerprints.withColumn("back", back).withColumns(
+        {"start": F.expr("position - back"), "words": F.array_join(F.expr(words).cast("array<string>"), " ")}
+    )
 
 
 def _sieve(fingerprints: DataFrame) -> np.ndarray:
