@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_rows
 from tests.support import keyed
-from tillwise.errors import DataError
 from tillwise.llm import language_id
 from tillwise.llm.language_id import LanguageModel
 
@@ -70,7 +71,46 @@ def test_empty_tables_teach_nothing_and_give_no_rows(spark, model):
     assert model.predict(documents(spark, [])).collect() == []
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_CONTESTS", 5)
-    with pytest.raises(DataError, match="contests"):
-        LanguageModel.fit(documents(spark, labelled(range(12)), SCHEMA))
+def test_two_hundred_unlisted_languages_are_learned_within_the_model_size(spark, monkeypatch):
+    def text(lang: int, seed: int) -> str:
+        own, draw = random.Random(lang), random.Random(seed)
+        syllables = ["".join(own.choices("abcdefghiklmnoprstuvжшя"[lang % 8 :], k=2)) for _ in range(6)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(40))
+
+    monkeypatch.setattr(language_id, "MODEL_BYTES", 20 << 20)
+    rows = [(k, text(k % 200, k), f"lang {k % 200}") for k in range(1_000)]
+    model = LanguageModel.fit(documents(spark, rows[:800], SCHEMA))
+    assert sum(weights.nbytes for _, weights in (model.families, *model.languages.values())) <= 20 << 20
+    assert max(len(langs) for langs, _ in model.languages.values()) <= 12
+    predicted = keyed(model.predict(documents(spark, rows[800:], SCHEMA)), "doc_id")
+    assert sum(predicted[doc_id].lang == lang for doc_id, _, lang in rows[800:]) >= 196
+
+
+def test_features_are_the_roots_of_the_shares_of_hashed_ngrams():
+    padded, counts = " größe ab ab   ".encode(), Counter()
+    for at in range(len(padded) - 3):
+        counts.update(int.from_bytes(padded[at : at + n]) * 0x9E3779B1 % 2**32 >> 17 for n in (2, 3, 4))
+    found = dict(zip(*language_id.ngram_features(language_id.letter_words("Größe: AB, 12 ab".encode()))))
+    assert found == pytest.approx({index: (n / counts.total()) ** 0.5 for index, n in counts.items()})
+
+
+def test_a_contest_comes_close_to_the_optimum_of_its_loss():
+    generator = np.random.default_rng(0)
+    x = generator.normal(size=(200, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y, best = np.sign(x[:, 0] + generator.normal(0, 0.2, 200)), np.zeros(8)
+    for _ in range(3_000):
+        best -= 0.005 * (best - 2 * (y * np.maximum(1 - y * (x @ best), 0)) @ x)
+    fitted = language_id.fit_svm([(np.arange(8), row, sign) for row, sign in zip(x, y)], cost=1.0)[:8]
+    losses = [w @ w / 2 + (np.maximum(1 - y * (x @ w), 0) ** 2).sum() for w in (fitted, best)]
+    assert losses[0] == pytest.approx(losses[1], rel=0.002)
+
+
+@pytest.mark.parametrize(
+    ("margins", "winner"),
+    [((-1, 5, 0.1), "b"), ((3, -2, 1), "c"), ((1, -1, 1), "a"), ((0, 0, 0), "a")],
+    ids=["most wins", "narrowest defeat", "a circle of equal wins", "no evidence"],
+)
+def test_the_vote_and_its_ties(margins, winner):
+    tournament = ["a", "b", "c"], np.array([margins], float)
+    assert language_id._winner(tournament, np.array([0]), np.array([1.0]))[0] == winner

@@ -11,6 +11,7 @@ import math
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -18,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.errors import DataError
 from tillwise.llm.corpus import per_text, store
 from tillwise.llm.expressions import constant_table
 from tillwise.sources.scratch import scratch_scope
 
-# ISO 639-1 codes by language family. Any other label belongs to the family `other`.
+# ISO 639-1 codes by language family. Other labels are grouped by how alike their texts are.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -38,12 +38,13 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 FEATURE_BITS = 15
-# A contest has 128 KiB of weights, so the model that is collected and broadcast stays within 256 MiB.
-MAX_CONTESTS = 2_048
+# The model is collected and broadcast. Beyond some 300 languages, n-grams share weights to keep it so small.
+MODEL_BYTES = 256 << 20
 
 _TO_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _BYTES_AT_ONCE = 1 << 20
 _EXCERPT_WORDS = (2, 8)
+_PROFILE_BITS = 11
 _AMONG_FAMILIES = ""
 
 # The classes that take part, and a column of weights for each pair of them.
@@ -73,8 +74,9 @@ class LanguageModel:
         with scratch_scope(labelled.sparkSession):
             sample = store(_sample(labelled, per_language))
             members: dict[str, list[str]] = {}
-            for (lang,) in sorted(sample.select("lang").distinct().take(MAX_CONTESTS + 2)):
+            for (lang,) in sorted(sample.select("lang").distinct().collect()):
                 members.setdefault(family_of.get(lang, "other"), []).append(lang)
+            members |= _found_families(sample, members.pop("other", []))
             rounds = {family: {lang: [lang] for lang in langs} for family, langs in members.items()}
             tournaments = _fit_tournaments(sample, rounds | {_AMONG_FAMILIES: members}, cost)
         return cls(tournaments.pop(_AMONG_FAMILIES), tournaments)
@@ -92,7 +94,7 @@ class LanguageModel:
             words = letter_words(text)
             if not words or not languages:
                 return None, UNDETERMINED, 0.0
-            features = ngram_features(words)
+            features = ngram_features(words, len(families[1]).bit_length() - 1)
             family, surely_family = _winner(families, *features)
             lang, surely_lang = _winner(languages[family], *features)
             return family, lang, surely_family * surely_lang
@@ -107,7 +109,7 @@ def letter_words(text: bytes) -> list[bytes]:
     return decoded.lower().encode().translate(_TO_LETTERS).split() if any(map(str.isalpha, decoded)) else []
 
 
-def ngram_features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def ngram_features(words: Sequence[bytes], bits: int = FEATURE_BITS) -> tuple[np.ndarray, np.ndarray]:
     """A sparse unit vector: the roots of the shares of all hashed n-grams of two, three and four bytes."""
     data = np.frombuffer(b" " + b" ".join(words) + b"   ", np.uint8)
     counts = 0
@@ -116,8 +118,8 @@ def ngram_features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         twos = part[:-3] << 8 | part[1:-2]
         threes = twos << 8 | part[2:-1]
         grams = np.concatenate([twos, threes, threes << 8 | part[3:]])
-        hashed = grams * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
-        counts += np.bincount(hashed, minlength=1 << FEATURE_BITS)
+        hashed = grams * np.uint32(0x9E3779B1) >> (32 - bits)
+        counts += np.bincount(hashed, minlength=1 << bits)
     present = np.flatnonzero(counts > 0)
     shares = counts[present].astype(np.float32)
     return present, np.sqrt(shares / shares.sum())
@@ -156,12 +158,37 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return thinned.distinct().withColumn("place", place).where(F.col("place") <= per_language)
 
 
+def _found_families(sample: DataFrame, langs: list[str]) -> dict[str, list[str]]:
+    """Families for unlisted languages, by halving them along the main axis of their n-gram profiles."""
+    # This size about balances the contests among the families with those within them.
+    size = math.ceil(1.5 * (2 * len(langs)) ** (1 / 3))
+    if len(langs) <= size:
+        return {"other": langs} if langs else {}
+
+    def profile(rows: pa.Table) -> pa.Table:
+        total = np.zeros(1 << _PROFILE_BITS)
+        for text in rows.sort_by("place")["text"].cast(pa.large_binary()).to_pylist():
+            np.add.at(total, *ngram_features(letter_words(text), _PROFILE_BITS))
+        return pa.table({"lang": rows["lang"][:1], "profile": [(total / np.linalg.norm(total)).tobytes()]})
+
+    def halved(group: list[str]) -> list[list[str]]:
+        if len(group) <= size:
+            return [sorted(group)]
+        points = np.array([np.frombuffer(profiles[lang]) for lang in group])
+        axis = np.linalg.svd(points - points.mean(axis=0), full_matrices=False).U[:, 0]
+        ordered = [group[at] for at in np.argsort(axis, kind="stable")]
+        return halved(ordered[: len(group) // 2]) + halved(ordered[len(group) // 2 :])
+
+    profiles = dict(sample.groupBy("lang").applyInArrow(profile, "lang string, profile binary").collect())
+    return {f"other-{number}": group for number, group in enumerate(sorted(halved(langs)), 1)}
+
+
 def _fit_tournaments(
     sample: DataFrame, rounds: Mapping[str, Mapping[str, list[str]]], cost: float
 ) -> dict[str, Tournament]:
     """`rounds` gives the classes of each tournament, and the languages that each class stands for."""
-    if sum(math.comb(len(classes), 2) for classes in rounds.values()) > MAX_CONTESTS:
-        raise DataError(f"The languages need over {MAX_CONTESTS} contests; group them into more families")
+    contests = sum(math.comb(len(classes), 2) for classes in rounds.values())
+    bits = min(FEATURE_BITS, max((MODEL_BYTES // (4 * contests or 1)).bit_length() - 1, 1))
     sides = [
         (lang, name, contest, sign)
         for name, classes in rounds.items()
@@ -177,10 +204,11 @@ def _fit_tournaments(
             for several, sign in zip(rows["examples"].to_pylist(), rows["sign"].to_pylist())
             for indices, values in map(dict.values, several)
         ]
-        weights = pa.array([fit_svm(examples, cost).tobytes()])
+        weights = pa.array([fit_svm(examples, cost)[: 1 << bits].tobytes()])
         return rows.select(["name", "contest"]).slice(0, 1).append_column("weights", weights)
 
-    examples = per_text(_examples, "array<struct<indices: binary, values: binary>>").alias("examples")
+    vectors = "array<struct<indices: binary, values: binary>>"
+    examples = per_text(partial(_examples, bits=bits), vectors).alias("examples")
     entries = constant_table(sample.sparkSession, sides, "lang string, name string, contest int, sign int")
     fitted = (
         sample.select("lang", "place", examples)
@@ -189,7 +217,7 @@ def _fit_tournaments(
         .applyInArrow(fit, "name string, contest int, weights binary")
     )
     tournaments = {
-        name: (sorted(classes), np.zeros((1 << FEATURE_BITS, math.comb(len(classes), 2)), np.float32))
+        name: (sorted(classes), np.zeros((1 << bits, math.comb(len(classes), 2)), np.float32))
         for name, classes in rounds.items()
     }
     for name, contest, weights in fitted.collect():
@@ -197,12 +225,12 @@ def _fit_tournaments(
     return tournaments
 
 
-def _examples(text: bytes) -> list[tuple[bytes, bytes]]:
+def _examples(text: bytes, bits: int) -> list[tuple[bytes, bytes]]:
     """The whole text, and two short excerpts that teach a contest to judge on little evidence."""
     words = letter_words(text)
     starts = (zlib.crc32(text, length) % max(len(words) - length, 1) for length in _EXCERPT_WORDS)
     excerpts = (words[start : start + length] for start, length in zip(starts, _EXCERPT_WORDS))
-    vectors = map(ngram_features, (words, *excerpts))
+    vectors = (ngram_features(some, bits) for some in (words, *excerpts))
     return [(indices.astype(np.uint16).tobytes(), values.tobytes()) for indices, values in vectors]
 
 
