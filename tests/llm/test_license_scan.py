@@ -45,6 +45,27 @@ def test_notices_are_found_where_nothing_sets_them_apart(spark):
     assert {found[k].matches[0].passage for k in (0, 1)} == {"released under the MIT License"}
 
 
+def test_a_notice_gives_the_license_that_it_names_or_none(spark):
+    commons = "a Creative Commons Attribution{} 4.0 International License"
+    names = {
+        commons.format(""): "CC-BY-4.0",
+        commons.format("-ShareAlike"): "CC-BY-SA-4.0",
+        commons.format("-NoDerivatives"): "CC-BY-ND-4.0",
+        commons.format("-NonCommercial"): "CC-BY-NC-4.0",
+        commons.format("-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0",
+        commons.format("-NonCommercial-NoDerivatives"): "CC-BY-NC-ND-4.0",
+        "the Apache License 2.0": "Apache-2.0",
+        "the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "the Eclipse Public License, version 2.0": None,
+        "the Apache License, Version 1.1": None,
+        "the GNU Lesser General Public License, version 2": None,
+        "the BSD 4-Clause License": None,
+        "CC BY-SA 3.0": None,
+    }
+    rows = [(k, f"This work is licensed under {name}.") for k, name in enumerate(names)]
+    assert_rows(scan_licenses(documents(spark, rows)).select("doc_id", "license"), enumerate(names.values()))
+
+
 def best_dice(line: str, wording: str) -> float:
     """Compares the whole line, and each of its windows of the wording's length."""
     words, length = re.findall(r"[^\W_]+", line), len(re.findall(r"[^\W_]+", wording))

@@ -25,7 +25,11 @@ MAX_TEMPLATE_CHARACTERS = 8_000_000
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s++(?=\p{Lu})")
 # A word with what follows it. In lower case a dotted capital I ends in a mark, and so ends its word.
 _WRITTEN_WORD = r"(?:[\p{L}\p{N}&&[^İ]]*+İ|[\p{L}\p{N}]++)[^\p{L}\p{N}]*+"
-_TEMPLATE = "struct<license: string, bigrams: array<string>, length: int, cues: array<string>>"
+# Words that a notice may add to a licence's name, or leave out.
+_FILLERS = ("a", "the", "license", "international", "v", "version")
+_TEMPLATE = (
+    "struct<license: string, bigrams: array<string>, length: int, names: array<string>, cues: array<string>>"
+)
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 _ROUNDING = 1e-9
 
@@ -40,6 +44,9 @@ def scan_licenses(
     another licence fits that place better. `matches` lists each licence once, with its best passage or
     window, closest first; ties go by the licence's name. A null, empty or unlicensed text has no matches
     and a null licence. Repeated rows are scanned alike.
+
+    Notices of different licences share most of their words. So what a wording puts in braces, such as a
+    name and a version, must stand in the match as well.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1]")
@@ -74,8 +81,7 @@ def word_bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         return F.transform(positions(F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], words[i + 1]))
 
-    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return let(F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]++"), 0), pairs)
+    return let(_words(text), pairs)
 
 
 def _prepare(spark: SparkSession, templates: list[tuple[str, str]]) -> list[dict]:
@@ -86,7 +92,24 @@ def _prepare(spark: SparkSession, templates: list[tuple[str, str]]) -> list[dict
     table = constant_table(spark, templates, "license string, wording string")
     bigrams = F.array_distinct(word_bigrams(F.col("wording"))).alias("bigrams")
     length = F.size(word_bigrams(F.col("wording"))).alias("length")
-    return [row.asDict() for row in table.select("license", bigrams, length).collect() if row.bigrams]
+    names = F.transform(F.regexp_extract_all("wording", F.lit(r"\{([^{}]*+)\}"), 1), _telling_words)
+    prepared = table.select("license", bigrams, length, names.alias("names"))
+    return [row.asDict() for row in prepared.collect() if row.bigrams]
+
+
+def _words(text: Column) -> Column:
+    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]++"), 0)
+
+
+def _telling_words(text: Column) -> Column:
+    """The words other than fillers, each between two spaces."""
+    telling = F.filter(_words(text), lambda word: ~word.isin(*_FILLERS))
+    return F.concat_ws(" ", F.lit(""), telling, F.lit(""))
+
+
+def _names_its_license(text: Column, template: Column) -> Column:
+    return F.forall(template["names"], lambda name: _telling_words(text).contains(name))
 
 
 def _cues(bigrams: list[str], threshold: float) -> list[str]:
@@ -110,10 +133,14 @@ def _closest(passage: Column, catalogue: Column, threshold: float) -> Column:
             match = F.struct(
                 template["license"].alias("license"), dice.alias("dice"), passage.alias("passage")
             )
-            return let(match, lambda one: F.struct((-one["dice"]).alias("order"), one.alias("match")))
 
-        scored = F.transform(F.filter(catalogue, within_reach), compared)
-        return F.array_min(F.filter(scored, lambda one: one["match"]["dice"] >= threshold))
+            def if_matching(one: Column) -> Column:
+                matches = (one["dice"] >= threshold) & _names_its_license(passage, template)
+                return F.when(matches, F.struct((-one["dice"]).alias("order"), one.alias("match")))
+
+            return let(match, if_matching)
+
+        return F.array_min(F.transform(F.filter(catalogue, within_reach), compared))
 
     return let(F.array_distinct(word_bigrams(passage)), best)
 
@@ -175,8 +202,17 @@ def _windows_of(template: Column, bigrams: Column, hits: Column, threshold: floa
 
         return let(F.array_distinct(F.slice(bigrams, start + 1, length)), compared)
 
+    def matches(one: Column) -> Column:
+        seconds = F.transform(F.slice(bigrams, one["start"] + 2, length - 1), _second_word)
+        text = F.concat_ws(" ", bigrams[one["start"]], seconds)
+        return (one["dice"] >= threshold) & _names_its_license(text, template)
+
     own_hits = F.filter(hits, lambda at: F.array_contains(theirs, bigrams[at]))
-    return F.filter(F.transform(let(own_hits, starts), scored), lambda one: one["dice"] >= threshold)
+    return F.filter(F.transform(let(own_hits, starts), scored), matches)
+
+
+def _second_word(bigram: Column) -> Column:
+    return F.substring_index(bigram, " ", -1)
 
 
 def _unbeaten(windows: Column, differing: str, cost: str) -> Column:

@@ -28,8 +28,14 @@ _NAMES = {
     "CC-BY-ND-4.0": (
         "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
     ),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
 }
 
 _GNU_LICENSES = {
@@ -105,9 +111,13 @@ def standard_templates() -> Iterator[tuple[str, str]]:
         spdx: (f"the {name}, version {version}",) for spdx, (name, version) in _GNU_LICENSES.items()
     }
     for spdx, spellings in names.items():
-        yield spdx, f"SPDX-License-Identifier: {spdx}"
-        yield from ((spdx, notice.format(name)) for name in spellings for notice in _NOTICES)
+        yield spdx, f"SPDX-License-Identifier: {_essential(spdx)}"
+        yield from ((spdx, notice.format(_essential(name))) for name in spellings for notice in _NOTICES)
     for spdx, name_and_version in _GNU_LICENSES.items():
-        yield spdx, _GNU_HEADER.format(*name_and_version)
+        yield spdx, _GNU_HEADER.format(*map(_essential, name_and_version))
     for spdx, text in _TEXTS:
         yield from ((spdx, wording) for wording in sorted({text, text.partition("\n\n")[0]}))
+
+
+def _essential(words: str) -> str:
+    return "{" + words + "}"
