@@ -19,12 +19,14 @@ from tillwise.llm.corpus import keyed_rows, row_key, store, whole_text
 from tillwise.llm.expressions import merged_spans, span
 from tillwise.sources.scratch import scratch_scope
 
-# Words that names and placeholders are commonly made of.
+# Words that names, placeholders and remarks about a credential are commonly made of.
 DICTIONARY = """access account admin api app auth build cache change client config create data default demo
-dummy env example fake field file get handler hash here image index insert item key list load local manager
-master model module name none null number param pass password path placeholder private process project public
-read redacted release replace report request response sample secret server service session set settings string
-system table test the this todo token type update user value version word write xxx your""".split()
+disabled dummy enabled encrypted env example expired fake field file forgotten get handler hash here hidden
+image incorrect index insert invalid item key list load local manager master missing model module name none
+null number optional param pass password path placeholder private process project provided public read
+redacted release replace report request required response sample secret server service session set settings
+string system table test the this todo token type undefined unknown update user value version word write xxx
+your""".split()
 # Neighbouring words that announce a credential, and those that announce something harmless.
 SECRET_WORDS = """access api apikey auth authorization bearer credential credentials key login pass passphrase
 passwd password private pwd secret token""".split()
@@ -45,7 +47,8 @@ _KEY_LIKE = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?=AKIA|ASIA|[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])"
     rf"""[\w+/-]++(?:(?!{_ASSIGNED})={{1,2}}+(?![^\s"',;]|["']\w))?+"""
 )
-CANDIDATE = f"{_ASSIGNED}|{_KEY_LIKE}"
+_IN_URL = r""":(?=[^\s/@"']{4,}+@)(?<=://[^\s/:@]{0,128}:)[^@]++"""
+CANDIDATE = f"{_IN_URL}|{_ASSIGNED}|{_KEY_LIKE}"
 
 _FINDING = ("path", "before", "value", "after")
 
@@ -91,10 +94,11 @@ class SecretForest:
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     """One row per candidate: `doc_id`, `path`, its `start` and `end` in characters, `value` and context.
 
-    A candidate is a value of eight or more characters that is assigned to a name like `password`, or
-    sixteen or more key characters with both letters and digits. Null and empty texts have none, and a
-    null path is empty. Rows that agree in id, path and text are reported once. Any number of blanks may
-    surround the `=` or `:` after such a name; in `before` they shrink to one, so the name stays in view.
+    A candidate is a value of eight or more characters that is assigned to a name like `password`, a
+    password of four or more in a URL, or sixteen or more key characters with both letters and digits.
+    Null and empty texts have none, and a null path is empty. Rows that agree in id, path and text are
+    reported once. Any number of blanks may surround the `=` or `:` after such a name; in `before` they
+    shrink to one, so the name stays in view.
     """
     text, place = F.col("text"), F.coalesce(as_column(path).cast("string"), F.lit("")).alias("path")
     texts = docs.select("doc_id", row_key(), place, whole_text().alias("text")).where(text.rlike(CANDIDATE))
@@ -166,9 +170,11 @@ def feature_columns() -> dict[str, Column]:
         "doubled_characters": share(r"(.)(?=\1)"),
         "capitals": share("[A-Z]"),
         "punctuation": share(r"[^a-zA-Z\d]"),
+        "code_signs": share(r"[<>{}()\[\]*._]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){words}", "")) / length,
         "settings_path": among(_words("path"), SETTINGS_PATHS),
         "sample_path": among(_words("path"), SAMPLE_PATHS),
+        "in_url": (F.endswith("before", F.lit(":")) & F.startswith("after", F.lit("@"))).cast("int"),
         "secret_word_adjacent": among(F.slice(before, 1, 1), SECRET_WORDS),
         "harmless_name": among(F.slice(before, 1, 2), HARMLESS_WORDS),
         "secret_words_before": among(before, SECRET_WORDS),
