@@ -93,7 +93,7 @@ def test_language_predictions_on_held_out_documents(spark, data_dir):
 
 def test_repeated_bytes(spark, data_dir):
     found = brute_force.repeated_bytes(rows_of(data_dir), 400)
-    expected = [(doc_id, size, lost, len(spans), sha256(kept)) for doc_id, size, spans, lost, kept in found]
+    expected = [(k, size, lost, len(spans), sha256(kept), lost > 0) for k, size, spans, lost, kept in found]
     assert_rows(queries.repeated_bytes(spark, data_dir), expected)
 
 

@@ -140,6 +140,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
     )
 
 

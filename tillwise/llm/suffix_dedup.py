@@ -40,6 +40,7 @@ _RUNS = "segment binary, first long, stop long"
 _ANCHOR_SHARES = (0.44, 0.9, 1)
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
+_SHARDS_PER_CORE = 32
 # Anchors that first stand in the same so many bytes of a text share a shard.
 _HOME_BYTES = 4_096
 # The symbols of a shard: 0 ends it, 1 ends a stretch, and bytes count from 2.
@@ -53,7 +54,8 @@ class Sharding:
     A shard gets about `shard_bytes`, and at most `anchor_segments` segments from one anchor. While it
     is sorted, each queue or array of over `memory_bytes` lives in `spill_dir`, a folder mounted on
     the executors. By default that is the session's shared folder; if this is not mounted but on a
-    remote store, shards are sorted in memory.
+    remote store, shards are sorted in memory. Shards that can spill grow with the corpus once there are
+    32 to a core.
     """
 
     shard_bytes: int = 4 << 20
@@ -176,7 +178,10 @@ def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFra
     size = parcels.agg(F.sum("size")).first()[0] or 1
     busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_SHARD_BYTES)
     shards = max(math.ceil(size / sharding.shard_bytes), busy)
-    space = Workspace(sharding.spill_dir or _mounted_scratch(spark), sharding.memory_bytes)
+    folder = sharding.spill_dir or _mounted_scratch(spark)
+    space = Workspace(folder, sharding.memory_bytes)
+    if folder:
+        shards = min(shards, _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
     return store(
         parcels.repartitionById(shards, F.pmod("home", F.lit(shards)).cast("int"))
         .select("segments", "stretches")
