@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All but
-the last return documents.
+the last return documents, with any extra columns unchanged whatever their names. Every stage reads texts
+whole, however long, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +16,51 @@ from tillwise.llm.quality_rules import drop_poor_documents
 from tillwise.llm.queries import pack_with_checksums, read_table
 from tillwise.sources.scratch import scratch_path, scratch_scope
 
+# A document that loses this share of its bytes as repeated lines is the remnant of a copy.
+MAX_LINE_LOSS = 0.8
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule or come from a rejected source."""
+    """Drop documents that break a rule or come from a rejected source.
+
+    Null and empty texts are too short, and go. Ids play no part, and repeated rows are judged alike.
+    """
     return drop_poor_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out multi-line chunks that stand earlier in the corpus, and drop documents with nothing left."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out multi-line chunks that stand earlier in the corpus, and drop documents with little left.
+
+    Earlier means a lower id, and a null id comes last. Null and empty texts stay as they are, and repeated
+    rows are one document. A column `n_chars`, if there is one, gets the length of the new text.
+    """
+    left = drop_repeated_lines(docs, max_loss=MAX_LINE_LOSS)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id from each class of near copies."""
+    """Keep the document with the lowest id from each class of near copies.
+
+    A null id comes last. Of repeated rows one stays. Null and empty texts are like no other, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Null and empty texts hold none, and stay. Ids play no part, and repeated rows are judged alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece, with its token ids and its place in a sequence of 1,024 tokens.
+
+    Every row is packed, repeated ones and null ids too. A null or empty text is the end id alone.
+    """
     return pack_with_checksums(docs)
 
 
