@@ -189,6 +189,6 @@ def test_bundled_configurations_are_valid_and_unknown_types_fail(spark, folder):
     names = [file.name.removesuffix(".toml") for file in files("tillwise.configs").glob("*.toml")]
     configs = [load_config(spark, name) for name in names]
     assert all("routing" in config or ModelSettings.from_config(config["model"]) for config in configs)
-    assert len({config["output"] for config in configs}) == len(configs) == 11
+    assert len({config["output"] for config in configs}) == len(configs) == 12
     with pytest.raises(ValueError, match="Unknown model type"):
         training.train_classifier(spark, {"model": {"type": "forest"}}, folder)

@@ -195,6 +195,8 @@ def _moved(
     rows: DataFrame, coefficients: DataFrame, of_rows: Column, direction: Column, sizes: tuple[float, float]
 ) -> tuple[DataFrame, DataFrame]:
     """Rows and coefficients after a step of these sizes along their directions and their last steps."""
+    # Unlike plain literals, an array leaves the generated code the same in every iteration.
+    sizes = constant_array(sizes, "double")
 
     def move(df: DataFrame, name: str, along: Column) -> DataFrame:
         stepped = df.withColumn("step", along * sizes[0] + F.col("step") * sizes[1])

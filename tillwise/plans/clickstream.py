@@ -30,6 +30,12 @@ def web_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().drop(*SESSION_DAYS)
 
 
+def web_sessions_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sessions from a stream whose state holds only the last two hours of events."""
+    events = table_path(data_dir, "web_events")
+    return stream_sessions(spark, events, scratch_path(spark), lateness="2 hours").read().drop(*SESSION_DAYS)
+
+
 def behavior_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view and cart event with its shopping behaviour."""
     return behavior.behavior_states(_session_events(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import marketing as jobs
 from tillwise.jobs.marketing import PLAN_KEYS, SPEND_CHANNELS
+from tillwise.models.vocabulary import Vocabulary
 from tillwise.operators import campaigns, marketing_mix, media_plans, quality
 from tillwise.sources.outputs import Version
 from tillwise.sources.scratch import scratch_path
@@ -25,6 +26,12 @@ def channel_conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_channel_conversions(spark, clicks, scratch_path(spark)).read()
 
 
+def click_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel, campaign and user of the click log, with its indicator's position and its clicks."""
+    clicks = load_table(spark, data_dir, "ad_clicks")
+    return Vocabulary.fit(clicks, ["channel", "campaign_id", "user_id"]).table
+
+
 def campaign_ctr_cpc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every campaign report line with its click-through rate and cost per click."""
     lines = load_table(spark, data_dir, "campaign_days")

@@ -99,3 +99,12 @@ SELECT market_id, week_start, total_budget, sum(projected_revenue) AS total_proj
        breakeven_roas, blended_roas - breakeven_roas AS gap
 FROM ({_PLAN_CHANNELS}) GROUP BY market_id, week_start, total_budget, breakeven_roas
 """
+
+CLICK_VOCABULARY = """
+WITH entries AS (
+    SELECT 1 AS place, 'channel' AS feature, channel AS value, NULL AS number FROM ad_clicks
+    UNION ALL SELECT 2, 'campaign_id', campaign_id::VARCHAR, campaign_id FROM ad_clicks
+    UNION ALL SELECT 3, 'user_id', user_id, NULL FROM ad_clicks)
+SELECT feature, value, row_number() OVER (ORDER BY place, number, value) - 1 AS position, count(*) AS rows
+FROM entries WHERE value IS NOT NULL GROUP BY place, feature, number, value
+"""

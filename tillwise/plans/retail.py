@@ -101,6 +101,18 @@ def retail_propensity_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.read_dataset(spark, f"{workspace}/datasets/propensity").rows
 
 
+def retail_bucketed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The propensity sets from bucketed snapshots, which meet the churn sets' split without a shuffle."""
+    workspace, buckets = scratch_path(spark, "workspace"), spark.sparkContext.defaultParallelism
+    table, split = f"{workspace}/snapshots", f"{workspace}/splits"
+    lines = raw_ledger(spark, data_dir)
+    ledger_jobs.build_snapshots(spark, lines, table, FIRST_SNAPSHOT, LAST_SNAPSHOT, buckets)
+    for name, target in TARGETS.items():
+        output = f"{workspace}/datasets/{name}"
+        datasets.prepare_dataset(spark, table, output, split, target, **vars(CUTOFFS), buckets=buckets)
+    return datasets.read_dataset(spark, f"{workspace}/datasets/propensity").rows
+
+
 def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = _transactions(spark, data_dir)
     return snapshots.monthly_snapshots(transactions, FIRST_SNAPSHOT, LAST_SNAPSHOT)

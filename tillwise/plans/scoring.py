@@ -47,10 +47,12 @@ def request_status_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all valid requests, answered from the request log as a stream."""
-    requests = table_path(data_dir, "score_requests")
-    answers = stream_scores(spark, requests, scratch_path(spark), scorecard_registry(spark))
-    scored = answers.where("outcome = 'scored'")
-    return scored.select("request_id", "customer_id", "churn_score", "model_version")
+    return _streamed_scores(spark, data_dir, None)
+
+
+def score_request_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores from a stream whose state holds only the last two hours of requests."""
+    return _streamed_scores(spark, data_dir, "2 hours")
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,10 @@ def latency_budget_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's latency against the 50 ms budget, kept from the request log as a stream."""
     requests = table_path(data_dir, "score_requests")
     return stream_latency_budget(spark, requests, scratch_path(spark)).read()
+
+
+def _streamed_scores(spark: SparkSession, data_dir: str, lateness: str | None) -> DataFrame:
+    requests, registry = table_path(data_dir, "score_requests"), scorecard_registry(spark)
+    answers = stream_scores(spark, requests, scratch_path(spark), registry, lateness=lateness)
+    scored = answers.where("outcome = 'scored'")
+    return scored.select("request_id", "customer_id", "churn_score", "model_version")
