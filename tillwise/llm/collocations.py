@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import bounded_batches, corpus_sized, store, stored_step, text_buffers, whole_text
 from tillwise.llm.hashing import scramble
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.tables import stack
 
 UNDETERMINED = "und"
@@ -40,7 +41,7 @@ _BYTES_AT_ONCE = 8 << 20
 _SIEVE_PARTS = 64
 
 _TEXTS = "lang binary, text binary"
-_COUNTS = "bucket long, lang binary, on_border boolean, count long, phrases binary"
+_COUNTS = "bucket int, lang binary, on_border boolean, count long, phrases binary"
 
 
 @dataclass(frozen=True)
@@ -123,8 +124,10 @@ def frequent_phrases(
     texts = docs.select(lang.cast("binary").alias("lang"), text.cast("binary").alias("text"))
     expected = sampling.fraction * min_count
     lowered = max(2, round(expected - sampling.deviations * math.sqrt(expected)))
-    sample = store(texts.sample(float(sampling.fraction), sampling.seed))
-    proposals, _ = _mine_until_closed(sample, np.zeros(sampling.sieve_bytes, np.uint8), lowered, max_words)
+    with scratch_scope(docs.sparkSession):
+        sample = store(texts.sample(float(sampling.fraction), sampling.seed))
+        none = np.zeros(sampling.sieve_bytes, np.uint8)
+        proposals, _ = _mine_until_closed(sample, none, lowered, max_words)
     _, found = _mine_until_closed(texts, proposals, min_count, max_words)
     return found.selectExpr("string(lang) AS lang", "phrase", "words", "count")
 
@@ -150,11 +153,11 @@ def _counting_pass(
     texts: DataFrame, proposals: np.ndarray, earlier: np.ndarray | None, min_count: int, max_words: int
 ) -> DataFrame:
     """The frequent phrases among the proposals and their border, but for those counted under `earlier`."""
-    buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     report, lines = partial(_bundled_counts, buckets=buckets), F.explode(F.split("phrases", "\n"))
     with _scan(texts, proposals, earlier, max_words, report, _COUNTS) as bundles:
         return store(
-            bundles.repartition("bucket")
+            bundles.repartitionById(buckets, F.col("bucket"))
             .select("bucket", "lang", "on_border", "count", lines.alias("phrase"))
             .groupBy("bucket", "lang", "phrase", "on_border")
             .agg(F.sum("count").alias("count"))
@@ -245,7 +248,7 @@ def _bundled_counts(batch: _Words, levels: Iterator[_Level], buckets: int) -> It
         heads = order[starts]
         yield pa.record_batch(
             {
-                "bucket": bucket[heads],
+                "bucket": bucket[heads].astype(np.int32),
                 "lang": batch.langs.dictionary.take(level.lang_ids[new[heads]]),
                 "on_border": ~level.proposed[new[heads]],
                 "count": counts[heads],
