@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.support import assert_rows, keyed
-from tillwise.llm import queries
+from tillwise.llm import queries, url_filter
 from tillwise.llm.corpus import store
 
 
@@ -50,6 +51,17 @@ def test_url_verdicts(spark, data_dir):
     assert not judged
 
 
+def test_mined_url_rules_hold_on_urls_that_they_were_not_mined_from(spark, table, data_root):
+    pages, labels = (queries.read_table(spark, f"{data_root}/sf0.1", name) for name in ("pages", "labels"))
+    labelled = store(queries.labelled_urls(pages, labels).where("bad IS NOT NULL").distinct())
+    rules = url_filter.mine_rules(labelled.where("crc32(url) % 4 > 0"))
+    held_out = labelled.where("crc32(url) % 4 = 0").selectExpr("bad AS page_id", "url")
+    judged = url_filter.judge_urls(held_out, table("host string, path string, verdict string", []), rules)
+    outcomes = Counter(map(tuple, judged.select("page_id", "verdict").collect()))
+    assert outcomes[True, "block"] > 20 * outcomes[False, "block"]
+    assert outcomes[True, "block"] > outcomes[True, "allow"] / 3
+
+
 def test_document_licenses(spark, data_dir):
     licensed = {doc_id for doc_id, text in rows_of(data_dir) if re.search("Licens|rights reserved", text)}
     found = keyed(queries.document_licenses(spark, data_dir), "doc_id")

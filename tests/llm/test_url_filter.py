@@ -31,24 +31,45 @@ def mined(spark):
     return mine_rules(documents(spark, [*labelled_urls(), *ignored], "url string, bad boolean"))
 
 
-def test_mined_rules_are_the_shortest_confident_token_sets(mined):
+def rules_by_counting(rows: list[tuple], max_tokens: int = 3) -> list[tuple]:
+    """The shortest confident rules, from counting every set of tokens of every URL."""
     outcomes = {}
-    for url, bad in labelled_urls():
-        host, topic = re.match(r"https://(\w+)\.test/(\w+)", url).groups()
-        tokens = sorted([f"host:{host}", "host:test", f"path:{topic}"])
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
+    for url, bad in rows:
+        parts = zip(("host", "path"), re.match(r"https://([^/]+)(.*)", url).groups())
+        tokens = sorted({f"{place}:{word}" for place, part in parts for word in re.findall("[a-z]+", part)})
+        for subset in (subset for size in range(max_tokens) for subset in combinations(tokens, size + 1)):
             outcomes.setdefault(subset, []).append(bad)
     strong = {rule: seen for rule, seen in outcomes.items() if sum(seen) >= max(5, 0.9 * len(seen))}
-    all_bad = sum(bad for _, bad in labelled_urls())
-    expected = [
+    all_bad = sum(bad for _, bad in rows)
+    return [
         (list(rule), sum(seen) / all_bad, sum(seen) / len(seen))
         for rule, seen in strong.items()
-        if not any(set(other) < set(rule) for other in strong)
+        if not any(part in strong for size in range(len(rule)) for part in combinations(rule, size))
     ]
+
+
+def test_mined_rules_are_the_shortest_confident_token_sets(mined):
+    expected = rules_by_counting(labelled_urls())
     assert sorted(rule for rule, *_ in expected) == [["host:free", "path:spins"], ["host:scam"]]
     assert_rows(mined.select("rule_tokens", "support", "confidence"), expected)
 
 
+@pytest.mark.parametrize("max_tokens", [2, 3])
+def test_no_rule_is_lost_in_long_urls_or_among_tokens_that_always_stand_together(spark, max_tokens):
+    # Made-up URLs of 4 to 25 tokens. Bad are those with `aa`, `cc` and `ed`, or with `bb` and the twins.
+    draw, words, rows = random.Random(1), [*LONG_PATH.split("/")[:24], "twin-sister"], []
+    for k in range(400):
+        path = draw.sample(words, draw.randint(2, 22))
+        bad = {"aa", "cc", "ed"} <= set(path) or {"bb", "twin-sister"} <= set(path)
+        rows.append((f"https://site.test/{'/'.join(path)}/{k}", bad))
+    expected = rules_by_counting(rows, max_tokens)
+    planted = [["path:bb", "path:sister"], ["path:bb", "path:twin"], ["path:aa", "path:cc", "path:ed"]]
+    assert all(rule in [found for found, *_ in expected] for rule in planted[:max_tokens])
+    rules = mine_rules(documents(spark, rows, "url string, bad boolean"), max_tokens=max_tokens)
+    assert_rows(rules.select("rule_tokens", "support", "confidence"), expected)
+    assert rules.where("NOT array_contains(rule_tokens, key)").isEmpty()
+
+
 def test_unseen_urls_need_all_tokens_of_a_rule_and_the_list_comes_first(spark, table, mined, any_group_size):
     urls = [
         "http://FREE-stuff.io/a/spins", "http://free.io/cars", "http://a.io/spins", "http://scam.org/fr/1"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import url_filter
 from tillwise.llm.collocations import top_collocations
+from tillwise.llm.corpus import corpus_sized
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.expressions import constant_table
 from tillwise.llm.hard_negatives import mine_hard_negatives, quantized
@@ -62,8 +63,9 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     shown = F.regexp_extract(url_filter.url_path(url), r"/(\d++)", 1).try_cast("long").alias("doc_id")
     reviews = labels.groupBy("doc_id").agg(F.expr("max(toxic = 1 OR quality = 0) AS rejected"))
     bad = url_filter.has_host_word(url, UNWANTED_HOST_WORDS) | F.col("rejected")
-    numbered = pages.select(url, shown).where("doc_id IS NOT NULL").distinct().join(reviews, "doc_id")
-    return numbered.unionByName(pages.select(url), allowMissingColumns=True).select("url", bad.alias("bad"))
+    numbered = pages.select(url, shown).where("doc_id IS NOT NULL").distinct()
+    reviewed = numbered.join(corpus_sized(reviews), "doc_id")
+    return reviewed.unionByName(pages.select(url), allowMissingColumns=True).select("url", bad.alias("bad"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

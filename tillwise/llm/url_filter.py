@@ -2,22 +2,25 @@
 
 A mined rule is a set of URL tokens, such as `host:free` with `path:spins`, that mostly occurs in bad
 URLs. FP-growth proposes the sets; support and confidence prune them. Everything runs in the JVM.
+
+FP-growth cannot stop at a length, so n tokens that many URLs share would cost it 2 ** n sets. Two steps
+prevent that and lose no rule. Tokens that stand in the very same URLs are mined as one. And a URL enters
+as short transactions, so many that each of its sets of a rule's length lies in one of them.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import digest, store, stored_step
+from tillwise.llm.corpus import corpus_sized, digest, store, stored_step
 from tillwise.llm.expressions import let, positions
 
 _PARTS = r"://([^/?#]*+)([^?#]*+)(?:\?([^#]*+))?"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# FP-growth cannot stop at a length, so a basket of n tokens may cost it 2 ** n sets.
-_SHORT_BASKET = 10
+_TRANSACTION_TOKENS = 9
 
 
 def url_host(url: Column) -> Column:
@@ -73,10 +76,14 @@ def mine_rules(
     supported, confident = F.col("bad_urls") >= least, confidence >= min_confidence
 
     occurrences = urls.select("url", "bad", F.explode("tokens").alias("token"))
-    vocabulary = store(occurrences.groupBy("token").agg(*tallies).where(supported))
-    # A token that is a rule by itself stands in no longer one.
+    vocabulary = store(
+        occurrences.groupBy("token")
+        .agg(*tallies, F.bit_xor(F.xxhash64("url")).alias("company"))
+        .where(supported)
+        .withColumn("stand_in", F.min("token").over(Window.partitionBy("urls", "company")))
+    )
     baskets = store(
-        occurrences.join(vocabulary.where(~confident), "token", "left_semi")
+        occurrences.join(vocabulary.where("token = stand_in"), "token", "left_semi")
         .groupBy("url", "bad")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
@@ -87,15 +94,14 @@ def mine_rules(
         .groupBy("rule_tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
     )
-    single = vocabulary.selectExpr("array(token) AS rule_tokens", "token AS key", "urls", "bad_urls")
     strong = store(
         _counted(proposed, baskets.groupBy("tokens").agg(*tallies))
-        .unionByName(single)
         .where(supported & confident)
         .select("rule_tokens", "key", support.alias("support"), confidence.alias("confidence"))
     )
     longer = _matches(strong.selectExpr("rule_tokens AS tokens"), strong).where("tokens != rule_tokens")
-    return strong.join(longer.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti")
+    shortest = strong.join(longer.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti")
+    return _spelled_out(shortest, vocabulary, max_tokens)
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     suspects = store(_matches(tokenised, mined).groupBy("url").agg(best))
     decided = store(_list_decisions(addresses, listed))
     return (
-        addresses.join(store(decided.join(suspects, "url", "full")), "url", "left")
+        addresses.join(corpus_sized(store(decided.join(suspects, "url", "full"))), "url", "left")
         .select(
             "page_id",
             "host",
@@ -128,24 +134,37 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
 
 def _frequent_sets(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
-    """Sets of two to `max_tokens` tokens, among them all that `least` baskets hold.
+    """Sets of up to `max_tokens` tokens, among them all that `least` baskets hold."""
+    transactions = store(_transactions(baskets, max_tokens))
+    growth = FPGrowth(minSupport=(least - 0.5) / max(transactions.count(), least))
+    found = growth.fit(transactions).freqItemsets.where(F.size("items") <= max_tokens)
+    return found.select(F.sort_array("items").alias("rule_tokens"))
+
+
+def _transactions(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Cut each basket into blocks, and give the `items` of every choice of `max_tokens` blocks.
 
-    FP-growth mines the short baskets. The rare long ones go to PrefixSpan, which stops at a length.
-    A set that has under half of its support in those must have the rest in the short ones.
+    A set may lie in several transactions of one basket, so they can overstate its support, never hide it.
     """
-    is_short = F.size("tokens") <= _SHORT_BASKET
-    n_short, n_long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
-    in_long = math.ceil(least / 2)
-    in_short = least - min(in_long - 1, n_long)
-
-    growth = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / max(n_short, in_short))
-    found = growth.fit(baskets.where(is_short)).freqItemsets.select("items")
-    if n_long >= in_long:
-        sequences = baskets.where(~is_short).select(F.array("tokens").alias("sequence"))
-        bounded = PrefixSpan(minSupport=(in_long - 0.5) / n_long, maxPatternLength=max_tokens)
-        found = found.union(bounded.findFrequentSequentialPatterns(sequences).select(F.flatten("sequence")))
-    wanted = found.where(F.size("items").between(2, max_tokens))
-    return wanted.select(F.sort_array("items").alias("rule_tokens"))
+    width = max(1, _TRANSACTION_TOKENS // max_tokens)
+    blocks = F.greatest(F.ceil(F.size("tokens") / width), F.lit(max_tokens)).cast("int")
+    items = F.concat("items", F.slice("tokens", F.col("block") * width + 1, width))
+    chosen = baskets.select("tokens", F.slice("tokens", 1, 0).alias("items"), F.lit(-1).alias("block"))
+    for to_choose in range(max_tokens, 0, -1):
+        later = F.explode(F.sequence(F.col("block") + 1, blocks - to_choose))
+        chosen = chosen.select("tokens", "items", later.alias("block")).withColumn("items", items)
+    return chosen.select("items")
+
+
+def _spelled_out(rules: DataFrame, vocabulary: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule once for every way to replace its stand-ins by tokens that they stand for."""
+    rules = rules.withColumn("stand_ins", F.array_union(F.array("key"), "rule_tokens"))
+    tokens = [f"token_{position}" for position in range(max_tokens)]
+    for position, name in enumerate(tokens):
+        members = vocabulary.select("stand_in", F.col("token").alias(name))
+        rules = rules.withColumn("stand_in", F.get("stand_ins", position)).join(members, "stand_in", "left")
+    spelled = F.sort_array(F.array_compact(F.array(*tokens)))
+    return rules.select(spelled.alias("rule_tokens"), F.col(tokens[0]).alias("key"), "support", "confidence")
 
 
 def _counted(rules: DataFrame, baskets: DataFrame) -> DataFrame:
