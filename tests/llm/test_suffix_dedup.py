@@ -3,6 +3,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, odd_rows, prose
 from tests.support import assert_rows, keyed
+from tillwise.llm.induced_sort import MAX_SYMBOLS
 from tillwise.llm.suffix_dedup import Sharding, cut_segments, dedup_substrings
 
 PASSAGE = prose(1, 90)
@@ -54,3 +55,10 @@ def test_periodic_text_is_not_cut_into_a_segment_per_byte():
     segments = cut_segments(b"a" * 100_000, 400, 64)
     assert sum(length - 399 for _, length, *_ in segments) == 100_000 - 399
     assert len(segments) < 400
+
+
+def test_shards_grow_with_the_corpus_but_never_beyond_what_one_sort_takes():
+    sizes = [size / Sharding().shard_count(size, 100, can_spill=True) for size in (1 << 30, 1 << 38, 1 << 46)]
+    assert sizes[0] == Sharding().shard_bytes
+    assert Sharding().memory_bytes < sizes[1] < sizes[2] < MAX_SYMBOLS / 2
+    assert Sharding().shard_count(1 << 38, 100, can_spill=False) * Sharding().shard_bytes == 1 << 38

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.corpus import corpus_sized, per_text, row_key, store, stored_step, whole_text
 from tillwise.llm.expressions import covered, let, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima
-from tillwise.llm.induced_sort import suffix_array
+from tillwise.llm.induced_sort import MAX_SYMBOLS, suffix_array
 from tillwise.llm.spill import Workspace
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import scratch_path
@@ -41,6 +41,8 @@ _ANCHOR_SHARES = (0.44, 0.9, 1)
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
 _SHARDS_PER_CORE = 32
+# Shards are dealt by hash, so their mean size stays well below what one sort can take.
+_MOST_SHARD_BYTES = MAX_SYMBOLS // 4
 # Anchors that first stand in the same so many bytes of a text share a shard.
 _HOME_BYTES = 4_096
 # The symbols of a shard: 0 ends it, 1 ends a stretch, and bytes count from 2.
@@ -55,7 +57,7 @@ class Sharding:
     is sorted, each queue or array of over `memory_bytes` lives in `spill_dir`, a folder mounted on
     the executors. By default that is the session's shared folder; if this is not mounted but on a
     remote store, shards are sorted in memory. Shards that can spill grow with the corpus once there are
-    32 to a core.
+    32 to a core, up to 256 MiB.
     """
 
     shard_bytes: int = 4 << 20
@@ -63,6 +65,13 @@ class Sharding:
     memory_bytes: int = 32 << 20
     spill_dir: str | None = None
 
+    def shard_count(self, size: int, cores: int, can_spill: bool) -> int:
+        """Into how many shards `size` bytes are dealt."""
+        shards = max(math.ceil(size / self.shard_bytes), min(cores, size // _LEAST_SHARD_BYTES))
+        if can_spill:
+            shards = min(shards, _SHARDS_PER_CORE * cores)
+        return max(shards, math.ceil(size / _MOST_SHARD_BYTES))
+
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the removed `spans`, `n_removed`, and the `kept` bytes.
@@ -176,12 +185,9 @@ def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFra
     """For each run of repeated windows: its `segment`, and the bytes from `first` to `stop` there."""
     spark = parcels.sparkSession
     size = parcels.agg(F.sum("size")).first()[0] or 1
-    busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_SHARD_BYTES)
-    shards = max(math.ceil(size / sharding.shard_bytes), busy)
     folder = sharding.spill_dir or _mounted_scratch(spark)
     space = Workspace(folder, sharding.memory_bytes)
-    if folder:
-        shards = min(shards, _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
+    shards = sharding.shard_count(size, spark.sparkContext.defaultParallelism, can_spill=bool(folder))
     return store(
         parcels.repartitionById(shards, F.pmod("home", F.lit(shards)).cast("int"))
         .select("segments", "stretches")
