@@ -147,7 +147,7 @@ def test_phrase_collocations(spark, data_root):
 
 def test_hard_negative_triples(spark, data_root):
     given = rows_of(f"{data_root}/sf0.1", "embeddings", ("vec_id", "label", "embedding"))
-    rows = [(k, (label + (k % 7 == 0)) % 10, [math.floor(256 * x) for x in v]) for k, label, v in given]
+    rows = [(k, label, [math.floor(256 * x) for x in v]) for k, label, v in given]
     triples = queries.hard_negative_triples(spark, f"{data_root}/sf0.1")
     assert dict(triples.dtypes)["rank"] == "int"
     assert_rows(triples, brute_force.hard_negatives(rows, 100))

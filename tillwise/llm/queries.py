@@ -157,12 +157,13 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth vector and each of its five positives, the ten hardest negatives among all vectors.
+    """The `training_triples` of `embeddings`, under the labels that they have."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
 
-    Every seventh vector counts under the next of the ten labels, as a mislabelled one would.
-    """
-    rows = quantized(read_table(spark, data_dir, "embeddings"))
-    rows = rows.withColumn("label", F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)"))
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its five positives, the ten hardest negatives of all vectors."""
+    rows = quantized(embeddings)
     return mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
 
 
