@@ -144,6 +144,15 @@ def test_with_a_lateness_late_and_re_sent_requests_are_answered_once(spark, data
     assert KeyedTable.open(spark, f"{folder}/out/late").read().count() > requests / 3
 
 
+def test_with_a_lateness_hourly_latencies_count_each_request_once_and_forget_old_ids(spark, data_root, folder):
+    data_dir = f"{data_root}/sf0.01"
+    requests = pq.read_table(table_path(data_dir, "score_requests"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        stored = feed(requests, partial(totals.stream_latency_budget, spark, lateness="1 hour"), folder)
+    assert_matches_sql(stored.read(), data_dir, scoring_sql.HOURLY_LATENCY_BUDGET)
+    assert spark.read.format("statestore").load(f"{folder}/out/_checkpoint").count() < len(requests) / 50
+
+
 def test_with_a_lateness_session_state_stays_flat_and_no_event_is_lost(spark, table, folder):
     start, days, delivered = datetime(2026, 1, 1), 5, []
 

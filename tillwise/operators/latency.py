@@ -18,6 +18,8 @@ from tillwise.sources.tables import stack
 PERCENTILES = (50, 95, 99)
 BUDGET_MS = 50.0
 
+_BREACHED = "over_budget >= n - n * 99 div 100"
+
 
 def _timed(requests: DataFrame, *keep: Column | str) -> DataFrame:
     timed = requests.where(all_present(["latency_ms"]))
@@ -65,5 +67,19 @@ def hourly_latency_budget(requests: DataFrame, budget_ms: float = BUDGET_MS) ->
             F.avg("latency_ms").alias("mean_ms"),
             F.max("latency_ms").alias("max_ms"),
         )
-        .withColumn("breached", F.expr("over_budget >= n - n * 99 div 100"))
+        .withColumn("breached", F.expr(_BREACHED))
+    )
+
+
+def merge_hourly_budgets(parts: DataFrame) -> DataFrame:
+    """One row per hour from results of `hourly_latency_budget` that share no request."""
+    return (
+        parts.groupBy("hour_start")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("over_budget").alias("over_budget"),
+            F.expr("sum(n * mean_ms) / sum(n) AS mean_ms"),
+            F.max("max_ms").alias("max_ms"),
+        )
+        .withColumn("breached", F.expr(_BREACHED))
     )

@@ -71,6 +71,12 @@ def latency_budget_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_latency_budget(spark, requests, scratch_path(spark)).read()
 
 
+def latency_budget_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hours from a stream whose state holds only the last two hours of requests."""
+    requests = table_path(data_dir, "score_requests")
+    return stream_latency_budget(spark, requests, scratch_path(spark), lateness="2 hours").read()
+
+
 def _streamed_scores(spark: SparkSession, data_dir: str, lateness: str | None) -> DataFrame:
     requests, registry = table_path(data_dir, "score_requests"), scorecard_registry(spark)
     answers = stream_scores(spark, requests, scratch_path(spark), registry, lateness=lateness)

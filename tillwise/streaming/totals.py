@@ -1,15 +1,17 @@
 """Running totals per customer, per channel and day, and per hour."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs.ledger import read_ledger
 from tillwise.operators.campaigns import channel_conversion
-from tillwise.operators.latency import BUDGET_MS, hourly_latency_budget
+from tillwise.operators.latency import BUDGET_MS, hourly_latency_budget, merge_hourly_budgets
 from tillwise.operators.ledger import clean_transactions, lifetime_facts
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import FILES_PER_BATCH, Source, read_arrivals
+from tillwise.streaming.lateness import run_with_bounded_state
 from tillwise.streaming.runner import keep_current
 
 
@@ -46,7 +48,26 @@ def stream_latency_budget(
     budget_ms: float = BUDGET_MS,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    lateness: str | None = None,
 ) -> KeyedTable:
-    """Watch for hours whose 99th-percentile latency breaks the budget."""
+    """Watch for hours whose 99th-percentile latency breaks the budget.
+
+    With a `lateness` such as `2 hours`, older request ids leave the state, later requests come in through
+    the side table `<output>/late`, and each batch is added to the stored hours. An output is kept either
+    with or without it.
+    """
     log = read_arrivals(spark, requests, SCHEMAS["score_requests"], files_per_batch)
-    return keep_current(hourly_latency_budget(log, budget_ms), ["hour_start"], output, every)
+    hourly = hourly_latency_budget(log, budget_ms)
+    if not lateness:
+        return keep_current(hourly, ["hour_start"], output, every)
+    table = KeyedTable(spark, output, ["hour_start"], hourly.schema)
+
+    def add(new: DataFrame, batch: int) -> None:
+        if batch > table.facts.get("batch", -1):
+            hours = materialize(hourly_latency_budget(new, budget_ms))
+            stored = table.read().join(hours.select("hour_start"), "hour_start", "left_semi")
+            table.upsert(merge_hourly_budgets(stored.unionByName(hours)), batch=batch)
+
+    timed = log.select("request_id", "requested_at", "latency_ms")
+    run_with_bounded_state(timed, "request_id", "requested_at", lateness, add, output, every)
+    return table
