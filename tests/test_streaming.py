@@ -144,7 +144,7 @@ def test_with_a_lateness_late_and_re_sent_requests_are_answered_once(spark, data
     assert KeyedTable.open(spark, f"{folder}/out/late").read().count() > requests / 3
 
 
-def test_with_a_lateness_hourly_latencies_count_each_request_once_and_forget_old_ids(spark, data_root, folder):
+def test_with_a_lateness_hourly_latencies_count_requests_once_and_forget_old_ids(spark, data_root, folder):
     data_dir = f"{data_root}/sf0.01"
     requests = pq.read_table(table_path(data_dir, "score_requests"))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
