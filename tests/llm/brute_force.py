@@ -67,6 +67,18 @@ def contamination(rows: Rows, items: Rows, window: int = 10) -> list[tuple]:
     return results
 
 
+def repeated_words(rows: list[tuple], window: int) -> list[tuple]:
+    """Per row: its id, the runs of words in windows that occur twice, and the number of those words."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[tuple(words[k : k + window]) for k in range(len(words) - window + 1)] for words in texts]
+    counts, found = Counter(one for own in windows for one in own), []
+    for (doc_id, _), own in zip(rows, windows):
+        hit = {k + step for k, one in enumerate(own) if counts[one] > 1 for step in range(window)}
+        starts, ends = (k for k in hit if k - 1 not in hit), (k + 1 for k in hit if k + 1 not in hit)
+        found.append((doc_id, list(zip(sorted(starts), sorted(ends))), len(hit)))
+    return found
+
+
 def repeated_bytes(rows: Rows, window: int) -> list[tuple]:
     """Per row: its id, its size, the removed spans, their size and the remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]

@@ -104,8 +104,12 @@ def test_language_predictions_on_held_out_documents(spark, data_dir):
 
 
 def test_repeated_bytes(spark, data_dir):
-    found = brute_force.repeated_bytes(rows_of(data_dir), 400)
-    expected = [(k, size, lost, len(spans), sha256(kept), lost > 0) for k, size, spans, lost, kept in found]
+    rows = rows_of(data_dir)
+    found = zip(brute_force.repeated_bytes(rows, 400), brute_force.repeated_words(rows, 51), strict=True)
+    expected = [
+        (k, size, lost, len(spans), sha256(kept), words, lost + words > 0)
+        for (k, size, spans, lost, kept), (_, _, words) in found
+    ]
     assert_rows(queries.repeated_bytes(spark, data_dir), expected)
 
 

@@ -47,8 +47,28 @@ def test_the_length_is_exact_and_matches_do_not_cross_documents(spark):
     assert result[1].kept == b"<>"
 
 
+def test_repeated_words_match_brute_force_with_crowded_anchors_and_queues_on_disk(spark):
+    sharding = Sharding(shard_bytes=9_000, anchor_segments=2, memory_bytes=4_096)
+    result = dedup_substrings(documents(spark, corpus()), sharding=sharding, min_words=12)
+    expected = brute_force.repeated_words(corpus(), 12)
+    assert_rows(result.select("doc_id", "word_spans", "n_repeated_words"), expected)
+
+
+def test_a_passage_of_short_words_is_reported_however_it_is_wrapped_and_stays(spark):
+    passage, shorter = [f"a{k}" for k in range(51)], [f"b{k}" for k in range(50)]
+    rows = [
+        (1, " ".join(["one", *passage, "two"])),
+        (2, "\n ".join(["three", "four", *passage])),
+        (3, " ".join(["five", *shorter, "six"])),
+        (4, " ".join(["seven", *shorter, "eight"])),
+    ]
+    result = dedup_substrings(documents(spark, rows), min_words=51)
+    expected = [(1, 0, [(1, 52)]), (2, 0, [(2, 53)]), (3, 0, []), (4, 0, [])]
+    assert_rows(result.select("doc_id", "n_removed", "word_spans"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert dedup_substrings(documents(spark, [])).collect() == []
+    assert dedup_substrings(documents(spark, []), min_words=51).collect() == []
 
 
 def test_periodic_text_is_not_cut_into_a_segment_per_byte():

@@ -135,14 +135,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 400-byte strings that occur twice, and a digest of what it keeps."""
-    return dedup_substrings(read_table(spark, data_dir)).select(
+    """What each document loses to 400-byte strings that occur twice, and a digest of what it keeps.
+
+    Repeated passages of over 50 words are counted too, even those that are too short in bytes to go.
+    """
+    return dedup_substrings(read_table(spark, data_dir), min_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.col("n_removed") > 0).alias("has_repeats"),
+        "n_repeated_words",
+        F.expr("n_removed > 0 OR n_repeated_words > 0 AS has_repeats"),
     )
 
 

@@ -7,9 +7,13 @@ A suffix array only finds repeats within its shard, so equal strings must be bro
 2. Segments whose anchor occurs nowhere else hold no repeat. The others are sent to the shard of
    their anchor, identical ones once with a count. That shard follows from where the anchor first
    stands, so the overlapping segments of a copied passage travel together, as one stretch.
+   An anchor needs no shard if each of its segments has a copy.
 3. Each shard sorts its suffixes. Neighbours with a common prefix of `min_bytes` are the repeats.
 4. An anchor with very many different segments would overload its shard. Those segments are cut
    again by longer anchors, in the end by whole windows, for which no two can differ.
+
+A passage of many short words may stay below `min_bytes`. To report those, the same steps run on a second
+form of the texts, in which each word is one symbol.
 """
 
 import hashlib
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import corpus_sized, per_text, row_key, store, stored_step, whole_text
 from tillwise.llm.expressions import covered, let, merged_spans, span
-from tillwise.llm.hashing import window_hashes, window_minima
+from tillwise.llm.hashing import window_hashes, window_minima, word_hashes
 from tillwise.llm.induced_sort import MAX_SYMBOLS, suffix_array
 from tillwise.llm.spill import Workspace
 from tillwise.sources.files import Location
@@ -37,7 +41,8 @@ from tillwise.sources.scratch import scratch_path
 _SEGMENTS = "array<struct<start: long, length: long, anchor: long, recurs: boolean, segment: binary>>"
 _RUNS = "segment binary, first long, stop long"
 # Anchor lengths as shares of the window. Longer anchors make more segments, but fewer suspects.
-_ANCHOR_SHARES = (0.44, 0.9, 1)
+_BYTE_ANCHOR_SHARES, _WORD_ANCHOR_SHARES = (0.44, 0.9, 1), (0.4, 1)
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint32)
 _WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SHARD_BYTES = 1 << 18
 _SHARDS_PER_CORE = 32
@@ -45,8 +50,8 @@ _SHARDS_PER_CORE = 32
 _MOST_SHARD_BYTES = MAX_SYMBOLS // 4
 # Anchors that first stand in the same so many bytes of a text share a shard.
 _HOME_BYTES = 4_096
-# The symbols of a shard: 0 ends it, 1 ends a stretch, and bytes count from 2.
-_STRETCH_END, _FIRST_BYTE = 1, 2
+# The symbols of a shard: 0 ends it, 1 ends a stretch, and those of the texts count from 2.
+_STRETCH_END, _FIRST_SYMBOL = 1, 2
 
 
 @dataclass(frozen=True)
@@ -73,37 +78,46 @@ class Sharding:
         return max(shards, math.ceil(size / _MOST_SHARD_BYTES))
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding(), min_words: int | None = None
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the removed `spans`, `n_removed`, and the `kept` bytes.
 
     A UTF-8 byte is removed if it lies in `min_bytes` bytes that also start anywhere else, in this row
     or another, overlaps included. No occurrence is spared, so a repeated row goes whole if it is that
     long. Matches never cross documents. A null text is empty. `kept` is binary, as a span may end
-    inside a character.
+    inside a character. Other columns are ignored, and an empty table gives no rows.
+
+    With `min_words`, runs of so many words that also start anywhere else are reported, not removed:
+    `word_spans` has their word positions and `n_repeated_words` their words. Words lie between ASCII
+    white space of any kind and amount, and are told apart by a hash of 29 bits.
     """
     texts = docs.select("doc_id", row_key(), whole_text().cast("binary").alias("text"))
-    anchor_lengths = sorted({math.ceil(min_bytes * share) for share in _ANCHOR_SHARES})
     sources = texts.select(F.col("row_key").alias("source"), "text", F.lit(1).alias("copies"))
-    repeats = _repeated_spans(sources, min_bytes, anchor_lengths, sharding).toDF("row_key", "spans")
-    return (
-        texts.join(corpus_sized(repeats), "row_key", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select(
-            "doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            "spans",
-            covered(F.col("spans")).alias("n_removed"),
-            _outside(F.col("text"), F.col("spans")).alias("kept"),
-        )
+    anchor_lengths = _anchor_lengths(min_bytes, _BYTE_ANCHOR_SHARES)
+    found, reported = {"spans": _repeated_spans(sources, min_bytes, anchor_lengths, _BYTE, sharding)}, []
+    if min_words:
+        found["word_spans"] = _repeated_words(sources, min_words, sharding)
+        reported = ["word_spans", covered(F.col("word_spans")).alias("n_repeated_words")]
+    for name, repeats in found.items():
+        texts = texts.join(corpus_sized(repeats.toDF("row_key", name)), "row_key", "left")
+    return texts.withColumns({name: F.coalesce(name, F.array()) for name in found}).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        "spans",
+        covered(F.col("spans")).alias("n_removed"),
+        _outside(F.col("text"), F.col("spans")).alias("kept"),
+        *reported,
     )
 
 
-def cut_segments(text: bytes, window: int, anchor_length: int) -> list[tuple]:
+def cut_segments(text: bytes, window: int, anchor_length: int, symbol: np.dtype = _BYTE) -> list[tuple]:
     """A text's segments, which hold each window once. One `recurs` if its anchor stands twice nearby."""
     choices, segments = window - anchor_length + 1, []
-    for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        part = memoryview(text)[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-        hashes = window_hashes(np.frombuffer(part, np.uint8), anchor_length).view(np.int64)
+    symbols = memoryview(text).cast(symbol.char)
+    for offset in range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE):
+        part = symbols[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+        hashes = window_hashes(np.frombuffer(part, symbol), anchor_length).view(np.int64)
         minima = window_minima(hashes, choices)
         changes = [0, *(np.flatnonzero(minima[:-1] != minima[1:]) + 1).tolist(), len(minima)]
         anchors = minima[changes[:-1]]
@@ -118,12 +132,27 @@ def cut_segments(text: bytes, window: int, anchor_length: int) -> list[tuple]:
     return segments
 
 
+def _anchor_lengths(window: int, shares: Sequence[float]) -> list[int]:
+    return sorted({math.ceil(window * share) for share in shares})
+
+
+@stored_step
+def _repeated_words(sources: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    """Like `_repeated_spans`, in words. Their hashes are shortened to fit the keys of the sort."""
+    hashed = per_text(lambda text: (word_hashes(text.split()) >> 3).astype(_WORD).tobytes(), "binary")
+    words = store(sources.withColumn("text", hashed))
+    return _repeated_spans(words, window, _anchor_lengths(window, _WORD_ANCHOR_SHARES), _WORD, sharding)
+
+
 @stored_step
 def _repeated_spans(
-    sources: DataFrame, window: int, anchor_lengths: Sequence[int], sharding: Sharding
+    sources: DataFrame, window: int, anchor_lengths: Sequence[int], symbol: np.dtype, sharding: Sharding
 ) -> DataFrame:
-    """From `source`, `text` and its number of `copies`: each source with repeats, and their `spans`."""
-    suspects = _suspects(sources, window, anchor_lengths[0])
+    """From `source`, `text` and its number of `copies`: each source with repeats, and their `spans`.
+
+    A text is an array of the type `symbol`, and all lengths and positions count its items.
+    """
+    suspects = _suspects(sources, window, anchor_lengths[0], symbol)
     distinct = store(
         suspects.groupBy("anchor", "segment", "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("origin")
@@ -131,14 +160,19 @@ def _repeated_spans(
     )
     home = F.xxhash64(F.min("origin")["source"], F.floor(F.min("origin")["start"] / _HOME_BYTES))
     crowded = (F.count("*") > sharding.anchor_segments) & F.lit(len(anchor_lengths) > 1)
-    anchors = store(distinct.groupBy("anchor").agg(home.alias("home"), crowded.alias("crowded")))
-    parcels = _parcels(distinct.join(anchors, "anchor"), sources, window)
-    found = _sort_shards(parcels.where("NOT crowded"), window, sharding)
+    anchors = store(
+        distinct.groupBy("anchor")
+        .agg(home.alias("home"), crowded.alias("crowded"), F.min("copies").alias("fewest"))
+        .where("fewest = 1")
+    )
+    parcels = _parcels(distinct.join(anchors, "anchor"), sources, window, symbol.itemsize)
+    copied = distinct.where("copies > 1").selectExpr("segment", "0L", "length")
+    found = _sort_shards(parcels.where("NOT crowded"), window, symbol, sharding).union(copied)
     if not anchors.where("crowded").isEmpty():
         again = parcels.where("crowded").selectExpr(
             "segments[0].segment AS source", "stretches[0] AS text", "segments[0].copies AS copies"
         )
-        finer = _repeated_spans(again, window, anchor_lengths[1:], sharding)
+        finer = _repeated_spans(again, window, anchor_lengths[1:], symbol, sharding)
         found = found.union(finer.select("source", F.inline("spans")))
     shifted = span(F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
     spans = suspects.join(found, "segment").groupBy("source").agg(F.collect_set(shifted).alias("spans"))
@@ -146,9 +180,9 @@ def _repeated_spans(
 
 
 @stored_step
-def _suspects(sources: DataFrame, window: int, anchor_length: int) -> DataFrame:
+def _suspects(sources: DataFrame, window: int, anchor_length: int, symbol: np.dtype) -> DataFrame:
     """The segments, without their bytes, whose anchor occurs more than once."""
-    cut = per_text(partial(cut_segments, window=window, anchor_length=anchor_length), _SEGMENTS)
+    cut = per_text(lambda text: cut_segments(text, window, anchor_length, symbol), _SEGMENTS)
     segments = store(sources.select("source", "copies", F.inline(cut)))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = store(segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor"))
@@ -156,10 +190,10 @@ def _suspects(sources: DataFrame, window: int, anchor_length: int) -> DataFrame:
 
 
 @stored_step
-def _parcels(distinct: DataFrame, sources: DataFrame, window: int) -> DataFrame:
+def _parcels(distinct: DataFrame, sources: DataFrame, window: int, width: int) -> DataFrame:
     """The `segments` that go from one text to one home, in order, and the `stretches` of bytes they fill.
 
-    A crowded segment is a parcel of its own.
+    A crowded segment is a parcel of its own. A symbol takes `width` bytes.
     """
     end = F.col("origin.start") + F.col("length") - window + 1
     entry = F.struct("origin.start", end.alias("end"), "segment", "copies")
@@ -171,9 +205,10 @@ def _parcels(distinct: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     )
 
     def filled(order: Column, text: Column) -> Column:
-        runs = merged_spans(order["segments"])
-        stretches = F.transform(runs, lambda run: _bytes(text, run["start"], run["end"] + window - 1))
-        return order.withField("stretches", stretches)
+        def stretch(run: Column) -> Column:
+            return _bytes(text, width * run["start"], width * (run["end"] + window - 1))
+
+        return order.withField("stretches", F.transform(merged_spans(order["segments"]), stretch))
 
     size = F.aggregate("stretches", F.lit(0).cast("long"), lambda total, one: total + F.length(one))
     texts = sources.select("source", "text").dropDuplicates(["source"])
@@ -181,8 +216,8 @@ def _parcels(distinct: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     return texts.join(orders, "source").select(F.inline(parcels)).withColumn("size", size)
 
 
-def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """For each run of repeated windows: its `segment`, and the bytes from `first` to `stop` there."""
+def _sort_shards(parcels: DataFrame, window: int, symbol: np.dtype, sharding: Sharding) -> DataFrame:
+    """For each run of repeated windows: its `segment`, and the symbols from `first` to `stop` there."""
     spark = parcels.sparkSession
     size = parcels.agg(F.sum("size")).first()[0] or 1
     folder = sharding.spill_dir or _mounted_scratch(spark)
@@ -191,23 +226,23 @@ def _sort_shards(parcels: DataFrame, window: int, sharding: Sharding) -> DataFra
     return store(
         parcels.repartitionById(shards, F.pmod("home", F.lit(shards)).cast("int"))
         .select("segments", "stretches")
-        .mapInArrow(partial(_find_repeats, window=window, space=space), _RUNS)
+        .mapInArrow(partial(_find_repeats, window=window, symbol=symbol, space=space), _RUNS)
     )
 
 
 def _find_repeats(
-    batches: Iterator[pa.RecordBatch], window: int, space: Workspace
+    batches: Iterator[pa.RecordBatch], window: int, symbol: np.dtype, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    catalogue = []
+    catalogue, shard_symbol = [], np.promote_types(symbol, np.uint16)
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             catalogue.append(batch["segments"].take(np.arange(len(batch))))
             stretches = batch["stretches"].flatten().to_pylist()
-            content = np.frombuffer(b"".join(stretches), np.uint8) + np.uint16(_FIRST_BYTE)
+            content = np.frombuffer(b"".join(stretches), symbol).astype(shard_symbol) + _FIRST_SYMBOL
             yield np.insert(content, np.cumsum([*map(len, stretches)]), _STRETCH_END)
 
-    repeated = _repeated_windows(space.concatenate(chain(symbols(), [[0]]), np.uint16), window, space)
+    repeated = _repeated_windows(space.concatenate(chain(symbols(), [[0]]), shard_symbol), window, space)
     offset = -window
     for parcels in catalogue:
         runs = []
@@ -216,8 +251,7 @@ def _find_repeats(
                 if not before or before["end"] != segment["start"]:
                     offset += window
                 marks = repeated[offset : (offset := offset + segment["end"] - segment["start"])]
-                marks = b"\1" * len(marks) if segment["copies"] > 1 else marks.tobytes()
-                for run in re.finditer(b"\1+", marks):
+                for run in re.finditer(b"\1+", marks.tobytes()) if segment["copies"] == 1 else ():
                     runs.append((segment["segment"], run.start(), run.end() + window - 1))
         if runs:
             yield pa.record_batch(list(map(pa.array, zip(*runs))), ["segment", "first", "stop"])
