@@ -67,7 +67,7 @@ def contamination(rows: Rows, items: Rows, window: int = 10) -> list[tuple]:
     return results
 
 
-def repeated_words(rows: list[tuple], window: int) -> list[tuple]:
+def repeated_words(rows: Rows, window: int) -> list[tuple]:
     """Per row: its id, the runs of words in windows that occur twice, and the number of those words."""
     texts = [(text or "").encode().split() for _, text in rows]
     windows = [[tuple(words[k : k + window]) for k in range(len(words) - window + 1)] for words in texts]

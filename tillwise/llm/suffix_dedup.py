@@ -90,7 +90,7 @@ def dedup_substrings(
 
     With `min_words`, runs of so many words that also start anywhere else are reported, not removed:
     `word_spans` has their word positions and `n_repeated_words` their words. Words lie between ASCII
-    white space of any kind and amount, and are told apart by a hash of 29 bits.
+    white space of any kind and amount, and are told apart by a hash of 31 bits.
     """
     texts = docs.select("doc_id", row_key(), whole_text().cast("binary").alias("text"))
     sources = texts.select(F.col("row_key").alias("source"), "text", F.lit(1).alias("copies"))
@@ -138,8 +138,8 @@ def _anchor_lengths(window: int, shares: Sequence[float]) -> list[int]:
 
 @stored_step
 def _repeated_words(sources: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Like `_repeated_spans`, in words. Their hashes are shortened to fit the keys of the sort."""
-    hashed = per_text(lambda text: (word_hashes(text.split()) >> 3).astype(_WORD).tobytes(), "binary")
+    """Like `_repeated_spans`, in words. Their hashes lose a bit, to leave room for a shard's own symbols."""
+    hashed = per_text(lambda text: (word_hashes(text.split()) >> 1).astype(_WORD).tobytes(), "binary")
     words = store(sources.withColumn("text", hashed))
     return _repeated_spans(words, window, _anchor_lengths(window, _WORD_ANCHOR_SHARES), _WORD, sharding)
 
@@ -240,9 +240,10 @@ def _find_repeats(
             catalogue.append(batch["segments"].take(np.arange(len(batch))))
             stretches = batch["stretches"].flatten().to_pylist()
             content = np.frombuffer(b"".join(stretches), symbol).astype(shard_symbol) + _FIRST_SYMBOL
-            yield np.insert(content, np.cumsum([*map(len, stretches)]), _STRETCH_END)
+            yield np.insert(content, np.cumsum([*map(len, stretches)]) // symbol.itemsize, _STRETCH_END)
 
-    repeated = _repeated_windows(space.concatenate(chain(symbols(), [[0]]), shard_symbol), window, space)
+    shard = space.concatenate(chain(symbols(), [[0]]), shard_symbol)
+    repeated = _repeated_windows(shard if symbol == _BYTE else _ranked(shard, space), window, space)
     offset = -window
     for parcels in catalogue:
         runs = []
@@ -257,6 +258,13 @@ def _find_repeats(
             yield pa.record_batch(list(map(pa.array, zip(*runs))), ["segment", "first", "stop"])
 
 
+def _ranked(text: np.ndarray, space: Workspace) -> np.ndarray:
+    """Each symbol as its rank among those of the shard, since the sort keeps a table over the alphabet."""
+    blocks = [text[start:end] for start, end in space.blocks(0, len(text))]
+    alphabet = np.unique(np.concatenate([*map(np.unique, blocks)]))
+    return space.concatenate(map(alphabet.searchsorted, blocks), np.int32)
+
+
 def _repeated_windows(text: np.ndarray, window: int, space: Workspace) -> np.ndarray:
     """Whether the window at each position of a shard also starts at another."""
     order, lcp = suffix_array(text, window, space)
