@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -72,11 +73,19 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_periodic_text_is_not_cut_into_a_segment_per_byte():
-    segments = cut_segments(b"a" * 100_000, 400, 64)
-    assert sum(length - 399 for _, length, *_ in segments) == 100_000 - 399
+    segments = cut_segments(pa.array([b"a" * 100_000]), 400, 64)
+    assert sum(segments["length"] - 399) == 100_000 - 399
     assert len(segments) < 400
 
 
+def test_a_text_is_cut_alike_whatever_stands_beside_it():
+    texts = pa.array([(text or "").encode() for _, text in corpus()])
+    together, fields = cut_segments(texts, 400, 176), ["start", "length", "anchor", "segment"]
+    for row in range(len(texts)):
+        alone = cut_segments(texts[row : row + 1], 400, 176)
+        assert together[together["row"] == row][fields].tolist() == alone[fields].tolist()
+
+
 def test_shards_grow_with_the_corpus_but_never_beyond_what_one_sort_takes():
     sizes = [size / Sharding().shard_count(size, 100, can_spill=True) for size in (1 << 30, 1 << 38, 1 << 46)]
     assert sizes[0] == Sharding().shard_bytes

@@ -16,21 +16,30 @@ A passage of many short words may stay below `min_bytes`. To report those, the s
 form of the texts, in which each word is one symbol.
 """
 
-import hashlib
 import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tillwise.llm.corpus import corpus_sized, per_text, row_key, store, stored_step, whole_text
+from xxhash import xxh3_128_digest
+
+from tillwise.llm.corpus import (
+    bounded_batches,
+    corpus_sized,
+    row_key,
+    store,
+    stored_step,
+    text_buffers,
+    whole_text,
+)
 from tillwise.llm.expressions import covered, let, merged_spans, span
 from tillwise.llm.hashing import window_hashes, window_minima, word_hashes
 from tillwise.llm.induced_sort import MAX_SYMBOLS, suffix_array
@@ -38,12 +47,18 @@ from tillwise.llm.spill import Workspace
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import scratch_path
 
-_SEGMENTS = "array<struct<start: long, length: long, anchor: long, recurs: boolean, segment: binary>>"
+_SEGMENT = np.dtype(
+    [(name, np.int64) for name in ("row", "start", "length", "anchor")]
+    + [("recurs", bool), ("segment", "V16")]
+)
+_SEGMENTS = "source binary, copies long, start long, length long, anchor long, recurs boolean, segment binary"
 _RUNS = "segment binary, first long, stop long"
 # Anchor lengths as shares of the window. Longer anchors make more segments, but fewer suspects.
 _BYTE_ANCHOR_SHARES, _WORD_ANCHOR_SHARES = (0.44, 0.9, 1), (0.4, 1)
 _BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint32)
-_WINDOWS_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE = 2 << 20
+# A long text is cut in parts of so many windows, and short ones are cut together up to so many symbols.
+_WINDOWS_AT_ONCE, _SYMBOLS_AT_ONCE = 1 << 16, 1 << 15
 _LEAST_SHARD_BYTES = 1 << 18
 _SHARDS_PER_CORE = 32
 # Shards are dealt by hash, so their mean size stays well below what one sort can take.
@@ -93,7 +108,7 @@ def dedup_substrings(
     white space of any kind and amount, and are told apart by a hash of 31 bits.
     """
     texts = docs.select("doc_id", row_key(), whole_text().cast("binary").alias("text"))
-    sources = texts.select(F.col("row_key").alias("source"), "text", F.lit(1).alias("copies"))
+    sources = texts.select(F.col("row_key").alias("source"), "text", F.expr("1L AS copies"))
     anchor_lengths = _anchor_lengths(min_bytes, _BYTE_ANCHOR_SHARES)
     found, reported = {"spans": _repeated_spans(sources, min_bytes, anchor_lengths, _BYTE, sharding)}, []
     if min_words:
@@ -111,36 +126,73 @@ def dedup_substrings(
     )
 
 
-def cut_segments(text: bytes, window: int, anchor_length: int, symbol: np.dtype = _BYTE) -> list[tuple]:
-    """A text's segments, which hold each window once. One `recurs` if its anchor stands twice nearby."""
-    choices, segments = window - anchor_length + 1, []
-    symbols = memoryview(text).cast(symbol.char)
-    for offset in range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE):
-        part = symbols[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-        hashes = window_hashes(np.frombuffer(part, symbol), anchor_length).view(np.int64)
-        minima = window_minima(hashes, choices)
-        changes = [0, *(np.flatnonzero(minima[:-1] != minima[1:]) + 1).tolist(), len(minima)]
-        anchors = minima[changes[:-1]]
-        low = np.sort(hashes[hashes <= anchors.max()])
-        recurring = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
-        for first, stop, anchor, recurs in zip(changes, changes[1:], anchors.tolist(), recurring.tolist()):
-            # Only periodic text keeps one anchor for more than `choices` windows.
-            for start in range(first, stop, choices):
-                content = part[start : min(start + choices, stop) + window - 1]
-                name = hashlib.blake2b(content, digest_size=16).digest()
-                segments.append((offset + start, len(content), anchor, recurs, name))
+def cut_segments(texts: pa.Array, window: int, anchor_length: int, symbol: np.dtype = _BYTE) -> np.ndarray:
+    """The segments of each `row`, which hold each window once. One `recurs` if its anchor does nearby."""
+    data, offsets = text_buffers(texts)
+    found, held, size = [np.empty(0, _SEGMENT)], [], 0
+    for row, (first, stop) in enumerate(pairwise(offsets.tolist())):
+        text = data[first:stop].view(symbol)
+        for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
+            part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+            held.append((row, offset, part))
+            if (size := size + len(part)) >= _SYMBOLS_AT_ONCE:
+                found.append(_cut_together(held, window, anchor_length))
+                held, size = [], 0
+    if held:
+        found.append(_cut_together(held, window, anchor_length))
+    return np.concatenate(found)
+
+
+def _cut_together(held: Sequence[tuple[int, int, np.ndarray]], window: int, anchor_length: int) -> np.ndarray:
+    """Cut parts of texts, given with their row and offset, laid end to end. Windows across two go unused."""
+    rows, offsets, parts = zip(*held)
+    symbols, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+    choices = window - anchor_length + 1
+    hashes = window_hashes(symbols, anchor_length).view(np.int64)
+    minima = window_minima(hashes, choices)
+    changes = np.flatnonzero(minima[:-1] != minima[1:]) + 1
+    cuts = np.sort(np.concatenate([changes, bounds[:-1], bounds[1:] - window + 1]))
+    owners = bounds.searchsorted(cuts[:-1], "right") - 1
+    # Only periodic text keeps one anchor for more than `choices` windows, and needs several segments for it.
+    counts = -(-np.diff(cuts) // choices) * (cuts[:-1] + window <= bounds[owners + 1])
+    runs = np.repeat(np.arange(len(counts)), counts)
+    starts = cuts[runs] + choices * (np.arange(len(runs)) - (np.cumsum(counts) - counts)[runs])
+    ends, owners = np.minimum(starts + choices, cuts[runs + 1]) + window - 1, owners[runs]
+    anchors, content = minima[starts], memoryview(symbols)
+    low = np.sort(hashes[hashes <= anchors.max()])
+    names = b"".join([xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+
+    segments = np.empty(len(runs), _SEGMENT)
+    segments["row"], segments["start"] = np.array(rows)[owners], starts + (offsets - bounds[:-1])[owners]
+    segments["length"], segments["anchor"] = ends - starts, anchors
+    segments["recurs"] = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
+    segments["segment"] = np.frombuffer(names, _SEGMENT["segment"])
     return segments
 
 
+def _as_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `text` as the hashes of its words. They lose a bit, to leave room for a shard's own symbols."""
+    for batch in bounded_batches(batches, _BYTES_AT_ONCE):
+        split = pc.ascii_split_whitespace(batch["text"].cast(pa.binary()).view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        spellings, numbers = words.dictionary.view(pa.binary()), words.indices.to_numpy()
+        hashes = (word_hashes(spellings.to_numpy(zero_copy_only=False)) >> 1).astype(_WORD)
+        # White space at either end of a text splits off an empty word.
+        real = np.flatnonzero(pc.binary_length(spellings).to_numpy()[numbers])
+        offsets = (real.searchsorted(split.offsets.to_numpy()) * _WORD.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(hashes[numbers[real]])]
+        texts = pa.Array.from_buffers(pa.binary(), len(batch), buffers).cast(batch["text"].type)
+        yield batch.set_column(batch.column_names.index("text"), "text", texts)
+
+
 def _anchor_lengths(window: int, shares: Sequence[float]) -> list[int]:
     return sorted({math.ceil(window * share) for share in shares})
 
 
 @stored_step
 def _repeated_words(sources: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Like `_repeated_spans`, in words. Their hashes lose a bit, to leave room for a shard's own symbols."""
-    hashed = per_text(lambda text: (word_hashes(text.split()) >> 1).astype(_WORD).tobytes(), "binary")
-    words = store(sources.withColumn("text", hashed))
+    """Like `_repeated_spans`, in words."""
+    words = store(sources.mapInArrow(_as_words, sources.schema.toNullable()))
     return _repeated_spans(words, window, _anchor_lengths(window, _WORD_ANCHOR_SHARES), _WORD, sharding)
 
 
@@ -182,8 +234,18 @@ def _repeated_spans(
 @stored_step
 def _suspects(sources: DataFrame, window: int, anchor_length: int, symbol: np.dtype) -> DataFrame:
     """The segments, without their bytes, whose anchor occurs more than once."""
-    cut = per_text(lambda text: cut_segments(text, window, anchor_length, symbol), _SEGMENTS)
-    segments = store(sources.select("source", "copies", F.inline(cut)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, _BYTES_AT_ONCE):
+            found = cut_segments(batch["text"], window, anchor_length, symbol)
+            buffers = [None, pa.py_buffer(found["segment"].tobytes())]
+            yield pa.record_batch(
+                {name: batch[name].take(found["row"].copy()) for name in ("source", "copies")}
+                | {name: found[name].copy() for name in ("start", "length", "anchor", "recurs")}
+                | {"segment": pa.Array.from_buffers(pa.binary(16), len(found), buffers).cast(pa.binary())}
+            )
+
+    segments = store(sources.mapInArrow(cut, _SEGMENTS))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = store(segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor"))
     return segments.drop("recurs").join(corpus_sized(shared), "anchor", "left_semi")
