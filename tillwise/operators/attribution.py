@@ -5,12 +5,14 @@ of doing so without entering the channel; its share is its effect over the sum o
 
 Spark reduces journeys to edge counts, whose number depends on the channels and not on the traffic.
 A graph of up to 2,000 states is then solved by one task, and a larger one in `tiled_chains`, with equal
-results. Posterior draws are spread over tasks in blocks, which shrink as the graph grows. For graphs
-whose states grow with the data, see `item_attribution`.
+results. Posterior draws are spread over tasks in blocks, which shrink as the graph grows; those of a
+larger graph come from the same distribution, tile by tile. For graphs whose states grow with the data,
+see `item_attribution`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -24,7 +26,7 @@ from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.journeys import CONV, NULL, START, channel_traffic, journey_totals, transition_counts
 from tillwise.operators.ordering import with_rank
 from tillwise.operators.skew import attach
-from tillwise.operators.tiled_chains import absorb_in_tiles
+from tillwise.operators.tiled_chains import absorb_in_tiles, draw_in_tiles
 from tillwise.session import rows_per_task
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import stack
@@ -38,6 +40,8 @@ _WORK_PER_TASK = 1e10
 # A graph with more states is solved in tiles.
 _DENSE_STATES = 2_000
 _MATRIX_CELLS_IN_MEMORY = 4_000_000
+# The channels of such a graph are compared in so many groups, each group with each.
+_CHANNEL_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,14 @@ def posterior_draws(
         }
 
     schema = "draw int, channel string, p_conversion double, effect double, share double"
-    return _per_graph(_in_draw_blocks(edges, by, posterior), by, solve, schema, "first")
+    small, large = _by_size(edges, by, partial(draw_in_tiles, **asdict(posterior)))
+    drawn = _per_graph(_in_draw_blocks(small, by, posterior), by, solve, schema, "first")
+    if large is None:
+        return drawn
+    effects, keys = _drawn_effects(large, by), [*by, "draw"]
+    totals = effects.groupBy(*keys).agg(F.sum("effect").alias("total"))
+    shares = attach(effects, totals, keys).withColumn("share", F.try_divide("effect", "total"))
+    return stack([drawn, shares.select(drawn.columns)])
 
 
 def channel_dominance(
@@ -139,11 +150,12 @@ def channel_dominance(
         return {"channel_a": names.take(a), "channel_b": names.take(b), "wins": wins[a, b]}
 
     schema = "channel_a string, channel_b string, wins bigint"
-    return (
-        _per_graph(_in_draw_blocks(edges, by, posterior), by, solve, schema, "first")
-        .groupBy(*by, "channel_a", "channel_b")
-        .agg((F.sum("wins") / posterior.draws).alias("probability"))
-    )
+    small, large = _by_size(edges, by, partial(draw_in_tiles, **asdict(posterior)))
+    counted = _per_graph(_in_draw_blocks(small, by, posterior), by, solve, schema, "first")
+    if large is not None:
+        counted = stack([counted, _wins(_drawn_effects(large, by), by)])
+    probability = (F.sum("wins") / posterior.draws).alias("probability")
+    return counted.groupBy(*by, "channel_a", "channel_b").agg(probability)
 
 
 def share_intervals(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -258,7 +270,9 @@ def _graph_sizes(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.groupBy(*by).agg(F.count_distinct("src").alias("states"))
 
 
-def _by_size(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def _by_size(
+    edges: DataFrame, by: Sequence[str], in_tiles: Callable[[DataFrame], DataFrame] = absorb_in_tiles
+) -> tuple[DataFrame, DataFrame | None]:
     """The edges of the graphs that one task may solve, and the other graphs solved, if there are any."""
     observed = Observation()
     edges = materialize(edges.select(*by, "src", "dst", "n").observe(observed, F.count("*").alias("rows")))
@@ -267,7 +281,7 @@ def _by_size(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame
         return edges, None
     named = materialize(large.select(*by, F.to_json(F.struct(*by, "states")).alias("graph")))
     marked = attach(edges, named, by)
-    solved = absorb_in_tiles(marked.where("graph IS NOT NULL").drop(*by))
+    solved = in_tiles(marked.where("graph IS NOT NULL").drop(*by))
     solved = attach(solved.withColumnRenamed("state", "channel"), named, ["graph"])
     return marked.where("graph IS NULL").drop("graph"), materialize(solved.drop("graph"))
 
@@ -276,9 +290,35 @@ def _converting(solved: DataFrame, by: Sequence[str]) -> DataFrame:
     return solved.where(F.col("channel") == START).select(*by, F.col("p_through").alias("p_conversion"))
 
 
+def _drawn_effects(solved: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each channel's `effect` in the draws that were solved in tiles."""
+    keys = [*by, "draw"]
+    channels = attach(solved.where(F.col("channel") != START), _converting(solved, keys), keys)
+    effect = F.expr("try_divide(least(greatest(p_through, 0D), p_conversion), p_conversion)")
+    return channels.withColumn("effect", effect)
+
+
+def _wins(effects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """In how many draws `channel_a` has a larger effect than `channel_b`."""
+    in_order = F.expr("sort_array(collect_list(struct(draw, effect))).effect AS effects")
+    series = materialize(effects.groupBy(*by, "channel").agg(in_order)).selectExpr(
+        "*",
+        f"int(pmod(xxhash64(channel), {_CHANNEL_GROUPS})) AS own",
+        f"explode(sequence(0, {_CHANNEL_GROUPS - 1})) AS other",
+    )
+
+    def side(name: str, i: str, j: str) -> DataFrame:
+        meeting = F.struct(*by, F.col(i).alias("i"), F.col(j).alias("j"))
+        return series.select(meeting, "channel", "effects").toDF("meeting", f"channel_{name}", name)
+
+    wins = F.expr("bigint(size(array_remove(zip_with(a, b, (x, y) -> (x > y) IS TRUE), false))) AS wins")
+    pairs = side("a", "own", "other").join(side("b", "other", "own").hint("shuffle_hash"), "meeting")
+    keys = [F.col("meeting")[key].alias(key) for key in by]
+    return pairs.where("channel_a <> channel_b").select(*keys, "channel_a", "channel_b", wins)
+
+
 def _in_draw_blocks(edges: DataFrame, by: Sequence[str], posterior: Posterior) -> DataFrame:
     """Each group's edges once per task, with the task's `first` draw, the `step` to the next, and a seed."""
-    edges = materialize(edges.select(*by, "src", "dst", "n"))
     step = F.expr(f"int(least(ceil({_WORK_PER_TASK} / pow(greatest(states, 1), 3)), {_DRAWS_PER_TASK}))")
     blocks = attach(edges, _graph_sizes(edges, by).select(*by, step.alias("step")), by)
     # Few bytes stand for much work here, so Spark must not merge these partitions by size.

@@ -6,6 +6,8 @@ one table row each, and inverted by block Gauss-Jordan elimination: a pass per r
 each tile meets the two that update it. A task holds three tiles at a time, tiles without entries do not
 exist, and all graphs of a table share the passes. Loops that shoppers rarely leave cost nothing extra.
 
+A draw from a graph's posterior is one more graph in those passes. Its tiles are drawn where they lie.
+
 A densely linked graph fills its tiles, so the work grows with the cube of the states. For graphs whose
 states grow with the data, `item_attribution` gives up exactness for linear work.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import from_bytes
 from tillwise.functions.columns import formulas
+from tillwise.functions.randomness import shuffle_key
 from tillwise.operators.journeys import CONV, NULL, START
 from tillwise.operators.ordering import with_rank
 from tillwise.operators.skew import attach
@@ -32,6 +35,8 @@ _TILES = "graph string, tiles bigint, i bigint, j bigint, cells binary, entries
 _KEYS = ["graph", "tiles", "i", "j"]
 # The numbers of the two states that every graph has.
 _START, _CONV = 0, 1
+# Draws share their passes until there are this many tiles to a core, which bounds the storage.
+_TILES_PER_CORE = 64
 
 
 def absorb_in_tiles(edges: DataFrame) -> DataFrame:
@@ -41,6 +46,31 @@ def absorb_in_tiles(edges: DataFrame) -> DataFrame:
     """
     size = TILE_STATES
     states = _numbered_states(edges, size)
+    solved = _absorb(_flow_tiles(edges, states, size), states, size)
+    return states.join(solved, ["graph", "number"]).select("graph", "state", "touches", "p_through")
+
+
+def draw_in_tiles(edges: DataFrame, draws: int, prior: float, seed: int) -> DataFrame:
+    """Per `graph`, `draw` and `state`: `p_through` when each state's moves are Dirichlet(counts + prior).
+
+    Equal seeds give equal draws, however the edges are partitioned and whichever tasks are run again.
+    """
+    size = TILE_STATES
+    states = _numbered_states(edges, size)
+    counts = materialize(_count_tiles(edges, states, size))
+    room = _TILES_PER_CORE * edges.sparkSession.sparkContext.defaultParallelism
+    step, solved = max(1, room // max(counts.count(), 1)), []
+    for first in range(0, draws, step):
+        numbers = F.explode(F.sequence(F.lit(first), F.lit(min(first + step, draws) - 1)))
+        copies = counts.withColumn("draw", numbers).withColumn("graph", F.concat_ws(":", "draw", "graph"))
+        solved.append(_absorb(_drawn_flow_tiles(copies, size, prior, seed), states, size))
+    parts = formulas(draw="int(split(graph, ':', 2)[0])", graph="split(graph, ':', 2)[1]")
+    named = stack(solved).withColumns(parts).join(states, ["graph", "number"])
+    return named.select("graph", "draw", "state", "p_through")
+
+
+def _absorb(flow: DataFrame, states: DataFrame, size: int) -> DataFrame:
+    """Invert the flow matrices. Gives `p_through` for each `graph` and each state's `number` but Conv's."""
 
     def readings(tile: np.ndarray, i: int, j: int) -> dict[str, tuple[int, np.ndarray]]:
         parts = {"returns": (i, tile.diagonal())} if i == j else {}
@@ -55,8 +85,8 @@ def absorb_in_tiles(edges: DataFrame) -> DataFrame:
         )
 
     names = ["graph", "number", "kind", "value"]
-    with successive_tables(edges.sparkSession) as store:
-        tiles = store(_flow_tiles(edges, states, size))
+    with successive_tables(flow.sparkSession) as store:
+        tiles = store(flow)
         for pivot in range(states.agg(F.max("tiles")).first()[0] or 0):
             tiles = store(_eliminate(tiles, pivot, size))
         found = materialize(
@@ -67,11 +97,8 @@ def absorb_in_tiles(edges: DataFrame) -> DataFrame:
             .pivot("kind", ["from_start", "returns", "converts"])
             .sum("value")
         )
-    return (
-        states.where(F.col("state") != CONV)
-        .join(found, ["graph", "number"])
-        .selectExpr("graph", "state", "touches", "coalesce(from_start / returns * converts, 0D) AS p_through")
-    )
+    through = "coalesce(from_start / returns * converts, 0D) AS p_through"
+    return found.where(F.col("number") != _CONV).selectExpr("graph", "number", through)
 
 
 def _numbered_states(edges: DataFrame, size: int) -> DataFrame:
@@ -94,12 +121,58 @@ def _numbered_states(edges: DataFrame, size: int) -> DataFrame:
 def _flow_tiles(edges: DataFrame, states: DataFrame, size: int) -> DataFrame:
     """The flow matrix. Staying in a state changes no outcome, and a state without exits ends the journey."""
     moves = edges.where(f"src <> dst AND dst <> '{NULL}' AND n > 0")
+    between = _numbered_moves(moves, states).withColumn("n", -F.col("n"))
+    diagonal = states.withColumns(formulas(row="number", column="number", n="IF(exits > 0, exits, 1D)"))
+    return _as_tiles(stack([between, diagonal]), size)
+
+
+def _count_tiles(edges: DataFrame, states: DataFrame, size: int) -> DataFrame:
+    """Every tile of the counts, empty ones too, with the number of its graph's `states`.
+
+    Staying in a state changes no outcome, so the diagonal is free to hold the moves to Null.
+    """
+    moves = edges.where("src <> dst").withColumn("dst", F.expr(f"IF(dst = '{NULL}', src, dst)"))
+    indices = F.expr("explode(sequence(0, tiles - 1))")
+    graphs = states.groupBy("graph", "tiles").agg(F.count("*").alias("states"))
+    places = graphs.withColumn("i", indices).withColumn("j", indices)
+    tiles = places.join(_as_tiles(_numbered_moves(moves, states), size), _KEYS, "left")
+    return tiles.withColumns({name: F.coalesce(name, F.lit(b"")) for name in ("cells", "entries")})
+
+
+def _drawn_flow_tiles(counts: DataFrame, size: int, prior: float, seed: int) -> DataFrame:
+    """The flow matrix of gamma-distributed weights. Each tile sends the sums of its rows to the diagonal."""
+
+    def draw(rows: pa.Table) -> pa.Table:
+        i, j, states, own_seed = (rows[name][0].as_py() for name in ("i", "j", "states", "seed"))
+        sources, targets = i * size + np.arange(size), j * size + np.arange(size)
+        exists = np.outer((sources < states) & (sources != _CONV), targets < states)
+        generator = np.random.default_rng(own_seed % 2**64)
+        weights = generator.standard_gamma((_dense(rows, 0, size) + prior) * exists)
+        diagonal = rows.drop_columns("j").append_column("j", rows["i"])
+        exits = _sparse(diagonal, np.diag(weights.sum(axis=1)))
+        return pa.concat_tables([_sparse(rows, -weights * (sources[:, None] != targets)), exits])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        # A fixed order of adding keeps the last digits the same from run to run.
+        ordered = rows.sort_by("entries")
+        cells, entries = (b"".join(ordered[name].to_pylist()) for name in ("cells", "entries"))
+        return _sparse(rows, np.bincount(np.frombuffer(cells, np.int32), np.frombuffer(entries)))
+
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    seeded = counts.withColumn("seed", shuffle_key(seed, *_KEYS)).repartition(tasks, *_KEYS)
+    return seeded.groupBy(*_KEYS).applyInArrow(draw, _TILES).groupBy(*_KEYS).applyInArrow(add_up, _TILES)
+
+
+def _numbered_moves(moves: DataFrame, states: DataFrame) -> DataFrame:
     sources = states.selectExpr("graph", "state AS src", "number AS row", "tiles")
     targets = states.selectExpr("graph", "state AS dst", "number AS column")
-    between = attach(attach(moves, sources, ["graph", "src"]), targets, ["graph", "dst"])
-    diagonal = states.withColumns(formulas(row="number", column="number", n="-IF(exits > 0, exits, 1D)"))
+    return attach(attach(moves, sources, ["graph", "src"]), targets, ["graph", "dst"])
+
+
+def _as_tiles(entries: DataFrame, size: int) -> DataFrame:
+    """The matrices that have `n` at each `row` and `column`."""
     place = [f"row div {size} AS i", f"column div {size} AS j", f"row % {size} * {size} + column % {size}"]
-    cells = stack([between, diagonal]).selectExpr("graph", "tiles", *place, "-n").toDF(*_KEYS, "cell", "n")
+    cells = entries.selectExpr("graph", "tiles", *place, "double(n)").toDF(*_KEYS, "cell", "n")
 
     def assemble(rows: pa.Table) -> pa.Table:
         return _sparse(rows, np.bincount(rows["cell"].to_numpy(), rows["n"].to_numpy()))
