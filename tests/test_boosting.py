@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows
-from tillwise.models import boosting
+from tillwise.models import boosting, growth
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
 from tillwise.models.settings import ModelSettings
@@ -114,3 +114,49 @@ def test_trees_split_on_the_most_frequent_of_very_many_categories(spark, folder)
     model = Model.load(spark, folder)
     assert len(model.preprocessor.names()) == 8
     assert model.predict(rows).where("int(score > 0.5) <> y").isEmpty()
+
+
+def test_beyond_the_sample_a_further_tree_costs_one_job_per_pass_and_no_other(spark, sample, monkeypatch):
+    passes, one_pass = [], boosting._grow_from_all_rows
+    monkeypatch.setattr(boosting, "_grow_from_all_rows", lambda *given: passes.append(1) or one_pass(*given))
+    monkeypatch.setattr(boosting, "_TREES_BETWEEN_STORES", 2)
+    rows, scheduler = TrainingSet(sample[0], CLASSES), spark.sparkContext._jsc.sc().dagScheduler()
+
+    def other_jobs(trees: int) -> int:
+        before = scheduler.numTotalJobs() - len(passes)
+        rows.fit(replace(LEAFWISE, trees=trees))
+        return scheduler.numTotalJobs() - len(passes) - before
+
+    with session_settings(spark, {boosting.PROPOSAL_ROWS: "150"}):
+        assert other_jobs(5) == other_jobs(1)
+
+
+def test_rows_that_bin_alike_are_held_once_with_their_count(spark):
+    rows = spark.range(3_000).selectExpr("array(double(id)) AS inputs", "double(id % 2) label", "id AS lot")
+    source = boosting._Source(boosting.Examples(rows, 3_000, 1), 300, drawn=False)
+    blocks = boosting._blocks([source], [rows], [[np.arange(9.5, 2_990, 10)]]).collect()
+    held = [row for block in blocks for row in zip(block["bins"][0], block["labels"], block["counts"])]
+    assert sorted(held) == [(number, label, 5) for number in range(300) for label in (0, 1)]
+
+
+@pytest.mark.parametrize("leaves", [15, 300])
+def test_guessed_splits_save_turns_when_right_and_change_nothing_when_wrong(leaves):
+    generator, usable = np.random.default_rng(2), np.ones(3, bool)
+    bins, settings = generator.integers(0, 12, (3, 2_000), np.uint8), ModelSettings("boosted", leaves=leaves)
+
+    def turns(amounts: np.ndarray, guesses: dict) -> int:
+        sapling, taken, finished = growth.Sapling(settings, usable, guesses), 0, False
+        while not finished:
+            survey, taken = sapling.survey(), taken + 1
+            groups = growth.group_of(survey, bins)
+            at = groups > 0
+            measured = growth.histograms(bins[:, at], amounts[:, at], 12, groups[at], len(survey[1]) - 1)
+            tree, finished = sapling.extend(measured)
+        assert np.array_equal(tree, growth.grow(*growth.from_rows(bins, amounts, 12), settings, usable)[0])
+        guesses.update(sapling.splits)
+        return taken
+
+    remembered = {}
+    for gradients in generator.integers(-9, 10, 2_000) + generator.integers(-2, 3, (4, 2_000)):
+        amounts = np.array([np.ones(2_000), gradients, np.ones(2_000)])
+        assert turns(amounts, remembered) > turns(amounts, remembered) == 1

@@ -1,33 +1,38 @@
 """Gradient boosting of many models at once, in shared passes over their training rows.
 
-Rows are binned once and stored in blocks, beside each model's current output for them. A pass takes
-proposed trees for every model, sums the histograms of their leaves over all rows, keyed by model and
-tree, and grows each tree again from those sums. The splits that this confirms stay, and the tree gets
-at least one level further. A search over settings and folds costs the passes of its slowest fit.
-
-Proposals come from a bounded sample (optimistic construction; Gehrke et al., 1999). Where the sample
-guesses right, one pass settles several levels or several trees. Where it does not, growth goes on level
-by level. Every split and leaf value comes from the sums over all rows, so the sample never changes a tree.
+Rows are binned once, and those that are then equal become one with a count. The executors keep them in
+blocks, beside each model's current output for them. A pass is one stage without a shuffle: it sums, for
+every model, the histograms that its growing tree still lacks, and the tree gets at least one level further.
+A search over settings and folds costs the passes of its slowest fit.
+
+Two kinds of guesses save passes (optimistic construction; Gehrke et al., 1999). Whole trees are proposed
+from a bounded sample for as long as all rows confirm them. After that, a node is expected to split as the
+same rows did in an earlier tree. Every split and leaf value comes from the sums over all rows, so no guess
+ever changes a tree.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import from_bytes, input_matrix
+from tillwise.functions.arrays import input_matrix
 from tillwise.models import growth
 from tillwise.models.estimators import Boosted
+from tillwise.models.growth import Outline, group_of, histograms
 from tillwise.models.settings import ModelSettings
 from tillwise.models.trees import Node
 from tillwise.session import concurrently
-from tillwise.sources.scratch import successive_tables
+from tillwise.sources.scratch import cached
 from tillwise.sources.tables import stack
 
 PROPOSAL_ROWS = "spark.tillwise.proposalRows"
@@ -38,15 +43,20 @@ _THRESHOLD_ROWS = 200_000
 _PROPOSAL_VALUES = 1 << 23
 # Histogram cells per model and pass, which bounds the trees that are proposed at once.
 _CELLS_PER_PASS = 1 << 19
-# Tasks apply newer trees to the stored outputs themselves, until there are this many.
+# Tasks apply newer trees to the cached outputs themselves, until there are this many.
 _TREES_BETWEEN_STORES = 8
+# Nodes below this depth hardly ever come up in another tree, so their splits are not kept as guesses.
+_GUESSED_DEPTH = 4
+# Input values in a block, and in the blocks of one task once there are more than the cores can take.
+_BLOCK_VALUES = 1 << 19
+_TASK_VALUES = 1 << 26
 # Partial histograms that one task adds up.
 _FAN_IN = 256
 # Derivatives are multiples of this, so that their sums do not depend on the order of adding.
 _QUANTUM = 2.0**-32
 
-_BLOCKS = "source int, bins binary, labels binary, lots binary, outputs array<binary>"
-_PARTIALS = "fit bigint, tree bigint, part bigint, histograms binary"
+_BINNED = "bins binary, label double, lot bigint"
+_BLOCKS = "source bigint, bins binary, labels binary, counts binary, lots binary"
 
 
 @dataclass(frozen=True)
@@ -69,123 +79,115 @@ class Objective:
     start: float = 0.0
     scale: float = 1.0
 
-    def derivatives(self, labels: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    def derivatives(self, labels: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient and the hessian of each row's loss."""
         if self.class_weights is None:
             gradients, hessians = outputs - labels, np.ones(len(labels))
         else:
             chances = (1 + np.tanh(outputs / 2)) / 2
-            weights = np.where(labels == 0, *self.class_weights)
+            weights = np.take(self.class_weights, labels != 0)
             gradients, hessians = weights * (chances - labels), weights * chances * (1 - chances)
         step = math.ldexp(_QUANTUM, math.frexp(self.scale)[1])
-        whole_quanta = np.rint(gradients / step), np.maximum(np.rint(hessians / _QUANTUM), 1)
-        return np.array(whole_quanta) * [[step], [_QUANTUM]]
+        return np.rint(gradients / step) * step, np.maximum(np.rint(hessians / _QUANTUM), 1) * _QUANTUM
 
 
 def boost(requests: Sequence[tuple[Examples, Objective, ModelSettings]]) -> list[Boosted]:
-    """Fit one model per request. Requests with the same examples and number of bins share their blocks.
+    """Fit one model per request. Requests that bin and sample the same examples alike share their blocks.
 
     `spark.tillwise.proposalRows` bounds the sample behind the proposals; 0 grows every level by a pass.
     """
     spark = requests[0][0].rows.sparkSession
-    sources = list(dict.fromkeys((examples, settings.bins) for examples, _, settings in requests))
-    thresholds = concurrently(spark, [partial(_thresholds, *source) for source in sources])
-    fits: list[_Fit] = []
-    for examples, objective, settings in requests:
-        source = sources.index((examples, settings.bins))
-        slot = sum(fit.source == source for fit in fits)
-        fits.append(_Fit(len(fits), source, slot, examples.width, objective, settings))
-
-    def sampled(examples: Examples) -> DataFrame:
-        size = min(int(spark.conf.get(PROPOSAL_ROWS, "100000")), _PROPOSAL_VALUES // examples.width)
-        return _sample(examples, size)
-
-    def binned(tables: Iterable[DataFrame]) -> DataFrame:
-        return stack(_blocks(rows, k, thresholds[k], fits) for k, rows in enumerate(tables))
-
-    progress = [_Progress(fit) for fit in fits]
-    with successive_tables(spark) as store_blocks, successive_tables(spark) as store_sample:
-
-        def store(blocks: DataFrame, sample: DataFrame) -> list[DataFrame]:
-            return concurrently(spark, [partial(store_blocks, blocks), partial(store_sample, sample)])
-
-        blocks, sample = store(binned(e.rows for e, _ in sources), binned(sampled(e) for e, _ in sources))
+    limit = int(spark.conf.get(PROPOSAL_ROWS, "100000"))
+    wanted = [_Source(examples, s.bins, s.row_fraction < 1) for examples, _, s in requests]
+    sources = list(dict.fromkeys(wanted))
+    thresholds = concurrently(spark, [partial(_thresholds, one.examples, one.bins) for one in sources])
+    progress = [
+        _Progress(_Fit(number, sources.index(source), examples.width, objective, settings), limit > 0)
+        for number, (source, (examples, objective, settings)) in enumerate(zip(wanted, requests))
+    ]
+    everything = [one.examples.rows for one in sources]
+    samples = [_sample(one.examples, min(limit, _PROPOSAL_VALUES // one.examples.width)) for one in sources]
+
+    with cached(_blocks(sources, everything, thresholds)) as blocks:
+        with cached(_blocks(sources, samples, thresholds)) as sample:
+            while active := [one for one in progress if one.wanted]:
+                with _with_outputs(sample, active) as few, _with_outputs(blocks, active) as current:
+                    _confirm(current, active, _propose(few, [(one.fit, one.wanted) for one in active]))
         while active := [one for one in progress if one.remaining]:
-            if max(len(one.fit.recent) for one in active) >= _TREES_BETWEEN_STORES:
-                current = [one.fit for one in active]
-                blocks, sample = store(_advanced(blocks, current), _advanced(sample, current))
-                for one in active:
-                    one.fit = replace(one.fit, stored=len(one.trees), recent=())
-            drafts = _propose(sample, [(one.fit, one.wanted) for one in active if one.wanted])
-            proposals = [(one.fit, drafts.get(one.fit.number) or [one.growing]) for one in active]
-            grown = _grow_from_all_rows(blocks, proposals)
-            for one, (fit, proposed) in zip(active, proposals):
-                one.accept(proposed, grown[fit.number])
+            with _with_outputs(blocks, active) as current:
+                while active and max(len(one.fit.recent) for one in active) < _TREES_BETWEEN_STORES:
+                    _grow_from_all_rows(current, active)
+                    active = [one for one in active if one.remaining]
     return [one.model(thresholds[one.fit.source]) for one in progress]
 
 
-class _Rows(NamedTuple):
-    bins: np.ndarray
-    labels: np.ndarray
-    lots: np.ndarray
-    outputs: np.ndarray
+class _Source(NamedTuple):
+    """Rows that are `drawn` for each tree keep their lots, so equal ones cannot be merged."""
 
-    def add(self, tree: np.ndarray) -> None:
-        self.outputs[:] += tree["value"][growth.leaf_of(tree, self.bins)]
+    examples: Examples
+    bins: int
+    drawn: bool
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """What tasks know of a model. Its blocks hold, at `slot`, the output of its first `stored` trees."""
+    """What tasks know of a model. Its blocks hold the output of its first `stored` trees."""
 
     number: int
     source: int
-    slot: int
     width: int
     objective: Objective
     settings: ModelSettings
     stored: int = 0
-    recent: tuple[np.ndarray, ...] = ()
-
-    def read(self, block: dict) -> _Rows:
-        """A block's rows, with the output of all finished trees."""
-        rows = _Rows(
-            np.frombuffer(block["bins"], np.min_scalar_type(self.settings.bins - 1)).reshape(-1, self.width),
-            np.frombuffer(block["labels"]),
-            np.frombuffer(block["lots"], np.uint64),
-            np.frombuffer(block["outputs"][self.slot]).copy(),
-        )
-        for tree in self.recent:
-            rows.add(tree)
-        return rows
-
-    def evidence(self, rows: _Rows, ahead: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """For the tree so far `ahead` of the next: its rows' bins and derivatives, and the number of bins."""
-        drawn = slice(None)
-        if self.settings.row_fraction < 1:
-            odd = self._generator(ahead, 0).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-            drawn = rows.lots * odd < np.uint64(self.settings.row_fraction * 2.0**64)
-        derivatives = self.objective.derivatives(rows.labels[drawn], rows.outputs[drawn])
-        return rows.bins[drawn], derivatives, self.settings.bins
-
-    def grow(self, root: np.ndarray, divide: growth.Divide, ahead: int) -> tuple[np.ndarray, bool]:
+    recent: tuple[Outline, ...] = ()
+
+    def outputs(self, block: dict) -> np.ndarray:
+        """The output of all finished trees for a block's rows."""
+        return _added(block["outputs"][self.number], self.recent, block["bins"])
+
+    def drawn(self, block: dict, ahead: int) -> np.ndarray:
+        """Which of the rows take part in the tree so far `ahead` of the next."""
+        if self.settings.row_fraction >= 1:
+            return np.ones(len(block["labels"]), bool)
+        odd = self._generator(ahead, 0).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
+        return block["lots"] * odd < np.uint64(self.settings.row_fraction * 2.0**64)
+
+    def usable(self, ahead: int) -> np.ndarray:
+        """Which of the inputs that tree may split on."""
         count = max(1, round(self.settings.feature_fraction * self.width))
-        usable = self._generator(ahead, 1).permutation(self.width) < count
-        return growth.grow(root, divide, self.settings, usable)
+        return self._generator(ahead, 1).permutation(self.width) < count
+
+    def evidence(self, block: dict, outputs: np.ndarray, at: np.ndarray) -> tuple:
+        """The bins of the rows `at`, their counts, gradients and hessians, and the number of bins."""
+        counts = block["counts"].take(at).astype(float)
+        gradients, hessians = self.objective.derivatives(block["labels"].take(at), outputs.take(at))
+        amounts = np.array([counts, counts * gradients, counts * hessians])
+        return block["bins"].take(at, axis=1), amounts, self.settings.bins
+
+    def measure(self, block: dict, outlines: Sequence[Outline]) -> Iterator[np.ndarray]:
+        """The histograms of each outline's groups, if those before it are the next trees."""
+        outputs = self.outputs(block)
+        for ahead, (route, values) in enumerate(outlines):
+            groups = group_of((route, values), block["bins"])
+            at = np.flatnonzero((groups > 0) & self.drawn(block, ahead))
+            yield histograms(*self.evidence(block, outputs, at), groups.take(at), len(values) - 1)
+            if ahead + 1 < len(outlines):
+                outputs += values.take(groups)
 
     def _generator(self, ahead: int, purpose: int) -> np.random.Generator:
         tree = self.stored + len(self.recent) + ahead
         return np.random.default_rng([self.settings.seed % 2**64, tree, purpose])
 
 
-@dataclass
 class _Progress:
     """A model's finished trees, the one that is `growing`, and how many to propose at once."""
 
-    fit: _Fit
-    trees: list[np.ndarray] = field(default_factory=list)
-    growing: np.ndarray = field(default_factory=lambda: growth.SEEDLING)
-    stride: int = 1
+    def __init__(self, fit: _Fit, is_guessing: bool):
+        self.fit, self.stride = fit, int(is_guessing)
+        self.trees: list[np.ndarray] = []
+        self.outlines: list[Outline] = []
+        self._is_guessing, self._guesses = is_guessing, {}
+        self.growing = self._sapling()
 
     @property
     def remaining(self) -> int:
@@ -195,19 +197,22 @@ class _Progress:
     def wanted(self) -> int:
         settings = self.fit.settings
         room = max(1, _CELLS_PER_PASS // (settings.most_leaves * self.fit.width * settings.bins))
-        return min(self.stride, self.remaining, room) if self.growing is growth.SEEDLING else 0
-
-    def accept(self, proposed: Sequence[np.ndarray], grown: Sequence[tuple[np.ndarray, bool]]) -> None:
-        """Take the trees up to the first that differs from its proposal: later sums relied on that one."""
-        stride = min(8 * self.stride, self.fit.settings.trees) if self.wanted else 1
-        for proposal, (tree, finished) in zip(proposed, grown):
-            self.growing = growth.SEEDLING if finished else tree
-            if finished:
-                self.trees.append(tree)
-            if not (finished and np.array_equal(tree, proposal)):
-                stride = 1
-                break
-        self.fit, self.stride = replace(self.fit, recent=tuple(self.trees[self.fit.stored :])), stride
+        return min(self.stride, self.remaining, room)
+
+    def accept(self, trees: Sequence[np.ndarray]) -> None:
+        self.trees += trees
+        self.outlines += map(growth.outline, trees)
+        self.fit = replace(self.fit, recent=tuple(self.outlines[self.fit.stored :]))
+        self.growing = self._sapling()
+
+    def extend(self, measured: np.ndarray) -> None:
+        """Take the histograms that the growing tree asked for."""
+        tree, finished = self.growing.extend(measured)
+        if self._is_guessing:
+            splits = self.growing.splits
+            self._guesses.update((place, splits[place]) for place in splits if len(place) <= _GUESSED_DEPTH)
+        if finished:
+            self.accept([tree])
 
     def model(self, thresholds: Sequence[np.ndarray]) -> Boosted:
         def published(number: int, position: int, last_bin: int, _: int, rows: float, *sums: float) -> Node:
@@ -218,6 +223,9 @@ class _Progress:
         nodes = tuple(tuple(published(*node) for node in tree.tolist()) for tree in self.trees)
         return Boosted(nodes, self.fit.objective.start, self.fit.objective.class_weights is not None)
 
+    def _sapling(self) -> growth.Sapling:
+        return growth.Sapling(self.fit.settings, self.fit.usable(0), self._guesses)
+
 
 def _sample(examples: Examples, size: int) -> DataFrame:
     """About `size` of the rows, the same ones however they are partitioned."""
@@ -241,107 +249,170 @@ def _thresholds(examples: Examples, bins: int) -> list[np.ndarray]:
     return [np.array(found.get(position, []), float) for position in range(examples.width)]
 
 
-def _blocks(rows: DataFrame, source: int, cuts: Sequence[np.ndarray], fits: Sequence[_Fit]) -> DataFrame:
-    own = [fit for fit in fits if fit.source == source]
+def _binned(rows: DataFrame, source: _Source, cuts: Sequence[np.ndarray]) -> DataFrame:
+    """The `bins` and `label` of the rows, with their `lot` or else the `count` of equal ones."""
+    kind = np.min_scalar_type(source.bins - 1)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            bins = list(map(np.searchsorted, cuts, input_matrix(batch["inputs"])))
-            block = {
-                "source": pa.array([source], pa.int32()),
-                "bins": [np.array(bins, np.min_scalar_type(own[0].settings.bins - 1)).T.tobytes()],
-                "labels": [batch["label"].to_numpy().tobytes()],
-                "lots": [batch["lot"].to_numpy().tobytes()],
-                "outputs": [[np.full(len(batch), float(fit.objective.start)).tobytes() for fit in own]],
-            }
-            yield pa.record_batch(block)
+            bins = np.array(list(map(np.searchsorted, cuts, input_matrix(batch["inputs"]))), kind).T
+            buffers = [None, pa.py_buffer(bins.tobytes())]
+            keys = pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(batch), buffers).cast(pa.binary())
+            yield pa.record_batch({"bins": keys, "label": batch["label"], "lot": batch["lot"]})
 
-    return rows.mapInArrow(pack, _BLOCKS)
+    binned = rows.mapInArrow(cut, _BINNED)
+    if source.drawn:
+        return binned.withColumn("count", F.expr("1L"))
+    return binned.groupBy("bins", "label").count().withColumn("lot", F.expr("bigint(NULL)"))
 
 
-def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+def _blocks(sources: Sequence[_Source], tables: Sequence[DataFrame], cuts: Sequence[Sequence]) -> RDD:
+    """The binned rows of a table per source, as arrays. All tasks fit one wave, unless that overloads them.
 
+    This is an RDD because a fit takes hundreds of passes, and planning a query would cost more than each.
+    """
+    shapes = [(one.examples.width, np.min_scalar_type(one.bins - 1)) for one in sources]
 
-def _advanced(blocks: DataFrame, fits: Sequence[_Fit]) -> DataFrame:
-    """The blocks with the recent trees added to their outputs."""
+    def block(source: int, batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(batches)
+        bins = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["bins"].cast(pa.binary())), b"")
+        numbers = ([rows[name].drop_null().to_numpy().tobytes()] for name in ("label", "count", "lot"))
+        return pa.record_batch([[source], bins, *numbers], ["source", "bins", "labels", "counts", "lots"])
 
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for block in _each_block([batch]):
-                for fit in fits:
-                    if fit.source == block["source"]:
-                        block["outputs"][fit.slot] = fit.read(block).outputs.tobytes()
-                yield pa.RecordBatch.from_pylist([block], batch.schema)
-
-    return blocks.mapInArrow(advance, _BLOCKS)
-
-
-def _propose(sample: DataFrame, orders: Sequence[tuple[_Fit, int]]) -> dict[int, list[np.ndarray]]:
-    """By fit, as many trees as ordered: those that would come next if the sample were all rows."""
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = list(_each_block(batches))
-        for order in {block["order"] for block in blocks}:
-            fit, count = orders[order]
-            parts = (fit.read(block) for block in blocks if block["order"] == order)
-            rows, trees = _Rows(*map(np.concatenate, zip(*parts))), []
-            for ahead in range(count):
-                tree, _ = fit.grow(*growth.from_rows(*fit.evidence(rows, ahead)), ahead)
-                rows.add(tree)
-                trees.append(tree.tobytes())
-            yield pa.record_batch({"fit": [fit.number], "trees": [trees]})
-
-    if not orders:
-        return {}
-    sources = F.posexplode(F.lit([fit.source for fit, _ in orders])).alias("order", "wanted")
-    dealt = sample.select("*", sources).where("source = wanted").repartitionById(len(orders), F.col("order"))
-    found = dealt.mapInArrow(propose, "fit bigint, trees array<binary>").toArrow().to_pylist()
-    return {row["fit"]: [np.frombuffer(tree, growth.NODE) for tree in row["trees"]] for row in found}
-
-
-def _grow_from_all_rows(
-    blocks: DataFrame, proposals: Sequence[tuple[_Fit, Sequence[np.ndarray]]]
-) -> dict[int, list[tuple[np.ndarray, bool]]]:
-    """One pass. By fit: what each proposal becomes if those before it stand, and whether that is finished."""
-    by_number = {fit.number: (fit, trees) for fit, trees in proposals}
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], list] = {}
-        for block in _each_block(batches):
-            for fit, trees in by_number.values():
+            for source in batch["source"].unique().to_pylist():
+                waiting.setdefault(source, []).append(batch.filter(pc.equal(batch["source"], source)))
+                if sum(map(len, waiting[source])) * shapes[source][0] >= _BLOCK_VALUES:
+                    yield block(source, waiting.pop(source))
+        yield from map(block, waiting, waiting.values())
+
+    def arrays(row: Row) -> dict:
+        width, kind = shapes[row.source]
+        labels, counts = np.frombuffer(row.labels), np.frombuffer(row.counts, np.int64)
+        return {
+            "source": row.source,
+            "bins": np.ascontiguousarray(np.frombuffer(row.bins, kind).reshape(-1, width).T),
+            "labels": labels.astype(np.uint8) if np.isin(labels, (0, 1)).all() else labels,
+            "counts": counts.astype(np.min_scalar_type(counts.max())),
+            "lots": np.frombuffer(row.lots, np.uint64),
+        }
+
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    partitions = sum(one.examples.rows.rdd.getNumPartitions() for one in sources)
+    values = sum(one.examples.size * one.examples.width for one in sources)
+    tasks = max(min(cores, partitions), math.ceil(values / _TASK_VALUES))
+    binned = map(_binned, tables, sources, cuts)
+    rows = stack(table.withColumn("source", F.lit(number)) for number, table in enumerate(binned))
+    # Each source goes to a few neighbouring tasks, so that its histograms come in few parts.
+    task = F.expr(f"int((source * {tasks} + pmod(xxhash64(bins, label, lot), {tasks})) div {len(sources)})")
+    return rows.repartitionById(tasks, task).mapInArrow(pack, _BLOCKS).rdd.map(arrays)
+
+
+def _added(outputs: np.ndarray, trees: Iterable[Outline], bins: np.ndarray) -> np.ndarray:
+    total = outputs.copy()
+    for route, values in trees:
+        total += values.take(group_of((route, values), bins))
+    return total
+
+
+@contextmanager
+def _with_outputs(blocks: RDD, models: Sequence[_Progress]) -> Iterator[RDD]:
+    """The blocks with the `outputs` of all finished trees, which from now on count as stored.
+
+    They are worked out from the plain blocks, so nothing is written and a lost executor costs one step.
+    """
+    for one in models:
+        one.fit = replace(one.fit, stored=len(one.trees), recent=())
+    shared = blocks.context.broadcast(
+        [(one.fit.number, one.fit.source, float(one.fit.objective.start), one.outlines) for one in models]
+    )
+
+    def score(block: dict) -> dict:
+        outputs = {
+            number: _added(np.full(len(block["labels"]), start), trees, block["bins"])
+            for number, source, start, trees in shared.value
+            if source == block["source"]
+        }
+        return block | {"outputs": outputs}
+
+    try:
+        with cached(blocks.map(score)) as scored:
+            yield scored
+    finally:
+        shared.destroy()
+
+
+def _propose(sample: RDD, orders: Sequence[tuple[_Fit, int]]) -> list[list[np.ndarray]]:
+    """For each order, so many trees: those that would come next if the sample were all rows."""
+
+    def deal(block: dict) -> Iterator[tuple[int, dict]]:
+        for order, (fit, _) in enumerate(orders):
+            if fit.source == block["source"]:
+                yield order, block | {"outputs": fit.outputs(block)}
+
+    def propose(order: int, blocks: Iterable[dict]) -> tuple[int, list[np.ndarray]]:
+        (fit, count), trees = orders[order], []
+        names = "bins", "labels", "counts", "lots", "outputs"
+        rows = {name: np.concatenate([block[name] for block in blocks], axis=-1) for name in names}
+        outputs = rows["outputs"]
+        for ahead in range(count):
+            evidence = fit.evidence(rows, outputs, np.flatnonzero(fit.drawn(rows, ahead)))
+            tree, _ = growth.grow(*growth.from_rows(*evidence), fit.settings, fit.usable(ahead))
+            outputs = _added(outputs, [growth.outline(tree)], rows["bins"])
+            trees.append(tree)
+        return order, trees
+
+    found = sample.flatMap(deal).groupByKey(len(orders)).map(lambda dealt: propose(*dealt)).collectAsMap()
+    return [found.get(order, []) for order in range(len(orders))]
+
+
+def _confirm(blocks: RDD, models: Sequence[_Progress], proposals: Sequence[Sequence[np.ndarray]]) -> None:
+    """One pass that grows the proposed trees again. They count up to the first that comes out otherwise."""
+    by_number = {one.fit.number: (one.fit, trees) for one, trees in zip(models, proposals)}
+
+    def differs(measured: tuple[tuple[int, int], np.ndarray]) -> bool:
+        (number, ahead), total = measured
+        fit, trees = by_number[number]
+        root, divide = growth.from_leaves(trees[ahead], total)
+        tree, finished = growth.grow(root, divide, fit.settings, fit.usable(ahead))
+        return not (finished and np.array_equal(tree, trees[ahead]))
+
+    requests = [(fit, list(map(growth.outline, trees))) for fit, trees in by_number.values()]
+    tasks = min(blocks.context.defaultParallelism, sum(map(len, proposals))) or 1
+    wrong = _partial_sums(blocks, requests).reduceByKey(np.add, tasks).filter(differs).keys().collect()
+    for one, trees in zip(models, proposals):
+        right = min((ahead for number, ahead in wrong if number == one.fit.number), default=len(trees))
+        one.stride = 8 * right if right == len(trees) else 0
+        one.accept(trees[:right])
+
+
+def _grow_from_all_rows(blocks: RDD, models: Sequence[_Progress]) -> None:
+    """One pass that takes each model's growing tree at least a level further."""
+    requests = [(one.fit, [one.growing.survey()]) for one in models]
+    sums = _partial_sums(blocks, requests).reduceByKeyLocally(np.add)
+    for one in models:
+        one.extend(sums[one.fit.number, 0])
+
+
+def _partial_sums(blocks: RDD, requests: Sequence[tuple[_Fit, Sequence[Outline]]]) -> RDD:
+    """Histograms of the outlines' groups, keyed by fit and outline, in at most `_FAN_IN` parts each."""
+
+    def measure(part: int, own: Iterator[dict]) -> Iterable[tuple[tuple, np.ndarray]]:
+        sums = {}
+        for block in own:
+            for fit, outlines in requests:
                 if fit.source == block["source"]:
-                    rows = fit.read(block)
-                    totals = sums.setdefault((fit.number, block["part"]), [0] * len(trees))
-                    for ahead, tree in enumerate(trees):
-                        totals[ahead] += growth.histograms(*fit.evidence(rows, ahead), tree)
-                        rows.add(tree)
-        for (number, part), totals in sums.items():
-            keys = {"fit": [number] * len(totals), "tree": range(len(totals)), "part": [part] * len(totals)}
-            yield pa.record_batch(keys | {"histograms": [total.tobytes() for total in totals]})
-
-    def add_up(partials: pa.Table) -> pa.Table:
-        total = sum(map(from_bytes, partials["histograms"]))
-        return partials[:1].drop_columns("histograms").append_column("histograms", [[total.tobytes()]])
-
-    def regrow(partials: pa.Table) -> pa.Table:
-        (fit, trees), ahead = by_number[partials["fit"][0].as_py()], partials["tree"][0].as_py()
-        total = sum(map(from_bytes, partials["histograms"])).reshape(-1, 3, fit.width, fit.settings.bins)
-        tree, finished = fit.grow(*growth.from_leaves(trees[ahead], total), ahead)
-        result = {"fit": fit.number, "tree": ahead, "nodes": tree.tobytes(), "finished": finished}
-        return pa.Table.from_pylist([result])
-
-    parts, tasks = len(blocks.inputFiles()), blocks.sparkSession.sparkContext.defaultParallelism
-    partials = blocks.withColumn("part", F.spark_partition_id()).mapInArrow(measure, _PARTIALS)
+                    for ahead, found in enumerate(fit.measure(block, outlines)):
+                        sums[fit.number, ahead, part] = sums.get((fit.number, ahead, part), 0) + found
+        return sums.items()
+
+    def among(parts: int, entry: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+        (*key, part), total = entry
+        return (*key, part % parts), total
+
+    parts, partials = blocks.getNumPartitions(), blocks.mapPartitionsWithIndex(measure)
     while (parts := math.ceil(parts / _FAN_IN)) > 1:
-        fewer = partials.withColumn("part", F.col("part") % parts)
-        partials = fewer.groupBy("fit", "tree", "part").applyInArrow(add_up, _PARTIALS)
-    grown = (
-        partials.repartition(min(tasks, sum(len(trees) for _, trees in proposals)), "fit", "tree")
-        .groupBy("fit", "tree")
-        .applyInArrow(regrow, "fit bigint, tree bigint, nodes binary, finished boolean")
-    )
-    found = {number: [] for number in by_number}
-    for row in grown.toArrow().sort_by("tree").to_pylist():
-        found[row["fit"]].append((np.frombuffer(row["nodes"], growth.NODE), row["finished"]))
-    return found
+        partials = partials.map(partial(among, parts)).reduceByKey(np.add)
+    return partials.map(lambda entry: (entry[0][:2], entry[1]))

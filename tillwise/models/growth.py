@@ -5,7 +5,7 @@ Histograms of disjoint rows add up, which is what lets Spark aggregate them.
 """
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
@@ -19,7 +19,6 @@ NODE = np.dtype(
 )
 LEAF = -1
 _ANY_BIN = np.iinfo(np.int64).max
-SEEDLING = np.array([(1, LEAF, _ANY_BIN, 0, 0, 0, 0, 0)], NODE)
 
 # Node numbers of deeper trees would not fit 64 bits.
 _DEEPEST = 62
@@ -27,6 +26,15 @@ _DEEPEST = 62
 _LEAST_GAIN = 1e-10
 
 Divide = Callable[[int, int, int], np.ndarray | None]
+# Tests that sort rows into groups: (input, bin, yes, no), or a group's number. Group 0 is never measured.
+Route = tuple | int
+# A route, and what each of its groups adds to a row's output. Plain values, so that they can be broadcast.
+Outline = tuple[Route, np.ndarray]
+# The tests on the way to a node, each as input, bin and side. They select the same rows in every tree.
+Place = frozenset[tuple[int, int, int]]
+# For the places that are split: the input, the bin, and the side that gets more rows.
+Splits = Mapping[Place, tuple[int, int, int]]
+_ROOT: Place = frozenset()
 
 
 def grow(
@@ -68,6 +76,61 @@ def grow(
     return np.array(list(map(tuple, nodes)), NODE), finished
 
 
+class Sapling:
+    """A tree that grows by turns: `survey` says which rows to measure, and `extend` takes their histograms.
+
+    No node is measured twice, and of two children only one, since the other is the rest of their parent.
+    Below the nodes that are due, the survey follows `guesses`. Each right guess saves a turn.
+    """
+
+    def __init__(self, settings: ModelSettings, usable: np.ndarray, guesses: Splits):
+        self.splits: Splits = {}
+        self._settings, self._usable, self._guesses = settings, usable, guesses
+        self._known: dict[Place, np.ndarray] = {}
+        self._groups: list[Place] = []
+        self._families: list[tuple[Place, Place, Place]] = []
+
+    def survey(self) -> Outline:
+        def route(place: Place, is_rest: bool) -> Route:
+            is_known = place in self._known
+            split = (self.splits if is_known else self._guesses).get(place)
+            if split is None:
+                if is_known or is_rest:
+                    return 0
+                self._groups.append(place)
+                return len(self._groups)
+            position, last_bin, larger = split
+            sides = _sides(place, position, last_bin)
+            self._families.append((place, *sides))
+            below = [route(side, (is_known or is_rest) and k == larger) for k, side in enumerate(sides)]
+            return (position, last_bin, *below) if any(below) else 0
+
+        self._groups, self._families = [], []
+        return route(_ROOT, False), np.zeros(len(self._groups) + 1)
+
+    def extend(self, measured: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The tree as far as it is known with the histograms of the survey's groups, as from `grow`."""
+        known, places, splits = self._known, {1: _ROOT}, {}
+        known.update(zip(self._groups, measured))
+        for parent, yes, no in reversed(self._families):
+            if parent not in known and yes in known and no in known:
+                known[parent] = known[yes] + known[no]
+        for parent, yes, no in self._families:
+            for child, other in ((yes, no), (no, yes)):
+                if child not in known:
+                    known[child] = known[parent] - known[other]
+
+        def divide(number: int, position: int, last_bin: int) -> np.ndarray | None:
+            place = places[number]
+            rows = known[place][0, position]
+            splits[place] = position, last_bin, int(2 * rows[: last_bin + 1].sum() < rows.sum())
+            yes, no = places[2 * number], places[2 * number + 1] = _sides(place, position, last_bin)
+            return np.array([known[yes], known[no]]) if yes in known and no in known else None
+
+        self.splits = splits
+        return grow(known[_ROOT], divide, self._settings, self._usable)
+
+
 def from_leaves(tree: np.ndarray, histograms: np.ndarray) -> tuple[np.ndarray, Divide]:
     """What `grow` needs, as far as the histograms of a tree's leaves tell it."""
     is_leaf = tree["input"] == LEAF
@@ -81,47 +144,64 @@ def from_leaves(tree: np.ndarray, histograms: np.ndarray) -> tuple[np.ndarray, D
     return known[0], lambda *split: children.get(split)
 
 
-def from_rows(bins: np.ndarray, derivatives: np.ndarray, bin_count: int) -> tuple[np.ndarray, Divide]:
+def from_rows(bins: np.ndarray, amounts: np.ndarray, bin_count: int) -> tuple[np.ndarray, Divide]:
     """What `grow` needs, from rows at hand. Only the smaller child is counted; the other is the rest."""
 
     def measure(rows: np.ndarray) -> np.ndarray:
-        return histograms(bins[rows], derivatives[:, rows], bin_count)[0]
+        return histograms(bins.take(rows, axis=1), amounts.take(rows, axis=1), bin_count)[0]
 
     def divide(number: int, position: int, last_bin: int) -> np.ndarray:
         rows, whole = members.pop(number)
-        goes_yes = bins[rows, position] <= last_bin
-        yes, no = rows[goes_yes], rows[~goes_yes]
+        goes_yes = bins[position].take(rows) <= last_bin
+        yes, no = rows.compress(goes_yes), rows.compress(~goes_yes)
         first = measure(yes) if len(yes) <= len(no) else whole - measure(no)
         both = np.array([first, whole - first])
         members.update({2 * number: (yes, both[0]), 2 * number + 1: (no, both[1])})
         return both
 
-    everyone = np.arange(len(bins))
-    members = {1: (everyone, measure(everyone))}
+    members = {1: (np.arange(bins.shape[1]), histograms(bins, amounts, bin_count)[0])}
     return members[1][1], divide
 
 
 def histograms(
-    bins: np.ndarray, derivatives: np.ndarray, bin_count: int, tree: np.ndarray = SEEDLING
+    bins: np.ndarray, amounts: np.ndarray, bin_count: int, groups: np.ndarray | int = 1, count: int = 1
 ) -> np.ndarray:
-    """The histogram of each leaf. `bins` is rows x inputs, and `derivatives` is 2 x rows."""
-    width, leaves = bins.shape[1], (len(tree) + 1) // 2
-    cells = bins + np.arange(0, width * bin_count, bin_count)
-    if leaves > 1:
-        first_cells = (np.cumsum(tree["input"] == LEAF) - 1) * width * bin_count
-        cells += first_cells[leaf_of(tree, bins), None]
-    amounts = (None, *derivatives.repeat(width, axis=1))
-    sums = [np.bincount(cells.ravel(), amount, leaves * width * bin_count) for amount in amounts]
-    return np.array(sums, float).reshape(3, leaves, width, bin_count).swapaxes(0, 1)
-
-
-def leaf_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Where in the tree each row's leaf stands."""
-    yes, inputs, last_bins = (np.ascontiguousarray(tree[name]) for name in ("yes", "input", "bin"))
-    at, starts = np.zeros(len(bins), np.int64), np.arange(len(bins)) * bins.shape[1]
-    for _ in range(int(tree["node"].max()).bit_length() - 1):
-        at = yes[at] + (bins.take(starts + inputs[at]) > last_bins[at])
-    return at
+    """The histogram of each group from 1 to `count`. `bins` is inputs x rows, and `amounts` is 3 x rows."""
+    first_cells = (np.asarray(groups, np.intp) - 1) * bin_count
+    sums = np.empty((3, len(bins), count * bin_count))
+    for position, column in enumerate(bins):
+        cells = first_cells + column
+        for total, amount in zip(sums, amounts):
+            total[position] = np.bincount(cells, amount, count * bin_count)
+    return np.moveaxis(sums.reshape(3, len(bins), count, bin_count), 2, 0)
+
+
+def outline(tree: np.ndarray) -> Outline:
+    """A tree with its leaves as the groups, in their order."""
+    is_leaf = tree["input"] == LEAF
+    routes = np.cumsum(is_leaf).tolist()
+    for at in np.flatnonzero(~is_leaf)[::-1]:
+        _, position, last_bin, yes = tree[at].item()[:4]
+        routes[at] = position, last_bin, routes[yes], routes[yes + 1]
+    return routes[0], np.append(0.0, tree["value"][is_leaf])
+
+
+def group_of(tests: Outline, bins: np.ndarray) -> np.ndarray:
+    """Each row's group. Testing whole columns of bytes is many times faster than walking each row's path."""
+    route, values = tests
+    return np.broadcast_to(_follow(route, bins, np.min_scalar_type(len(values)).type), bins.shape[1])
+
+
+def _follow(route: Route, bins: np.ndarray, kind: type) -> np.ndarray:
+    if isinstance(route, int):
+        return kind(route)
+    position, last_bin, *below = route
+    yes, no = (_follow(side, bins, kind) for side in below)
+    return yes ^ ((bins[position] > last_bin).view(np.uint8) * (yes ^ no))
+
+
+def _sides(place: Place, position: int, last_bin: int) -> tuple[Place, Place]:
+    return place | {(position, last_bin, 0)}, place | {(position, last_bin, 1)}
 
 
 def _best_splits(histograms: np.ndarray, settings: ModelSettings, usable: np.ndarray) -> list[tuple]:

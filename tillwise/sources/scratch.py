@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder, or in the executors' caches."""
 
 import re
 import tempfile
@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.files import Location
@@ -75,6 +76,15 @@ def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
         yield store
 
 
+@contextmanager
+def cached(rdd: RDD) -> Iterator[RDD]:
+    """Keep `rdd` on the executors from its first use until the block ends."""
+    try:
+        yield rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rdd.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = checkpoint_root(spark)
