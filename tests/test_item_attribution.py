@@ -8,6 +8,7 @@ from tests.support import assert_rows, keyed
 from tillwise.jobs.attribution import attribute_items
 from tillwise.operators import item_attribution
 from tillwise.operators.item_attribution import item_removal_effects
+from tillwise.session import ROWS_PER_TASK, session_settings
 from tillwise.sources.schemas import SCHEMAS
 
 MOVES = "src long, dst long, n long"
@@ -43,6 +44,22 @@ def test_effects_match_cutting_each_item_out_of_a_shop_with_best_sellers(spark,
     assert_effects_of_cutting_each_item(spark, table, folder, journeys)
 
 
+def test_only_the_busiest_item_of_an_ordinary_shop_needs_a_long_walk(spark, table, folder, monkeypatch):
+    walking, follow = set(), item_attribution._follow
+
+    def noting_origins(walks, strides):
+        walking.update(row.origin for row in walks.select("origin").collect())
+        return follow(walks, strides)
+
+    monkeypatch.setattr(item_attribution, "_follow", noting_origins)
+    draw = random.Random(1)
+    paths = (draw.choices(range(150), [15] + [1] * 149, k=draw.randint(1, 4)) for _ in range(1_500))
+    journeys = [(path, draw.random() < 0.2) for path in paths]
+    with session_settings(spark, {ROWS_PER_TASK: "200"}):
+        assert_effects_of_cutting_each_item(spark, table, folder, journeys)
+    assert walking == {0}
+
+
 def test_loops_and_corridors_of_bots_are_solved_too(spark, table, folder, monkeypatch):
     monkeypatch.setattr(item_attribution, "_SHORT_CORRIDOR", 100)
     journeys = [

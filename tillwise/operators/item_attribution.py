@@ -2,28 +2,37 @@
 
 Removing an item loses the shoppers who reach it and go on to buy. Those who reach it are its visits over
 the visits that one of them is expected to make, so each item needs only that one more number. It is
-found for all items at once, by pushing a walker from each along the edges with joins.
+found for all items at once, by pushing walkers from each along the edges with joins.
 
-A walker's chance of standing at an item is pushed on only while it could still matter. The flow into
-the walker's origin bounds how much of it can ever return: little from a busy item to a quiet one
-(compare Andersen, Chung and Lang, 2006). So the error has a proven bound, and the work grows with the
-moves in the graph and not with the square of its items.
+One walker leaves each item forwards and one backwards. Where they meet, they have found a way back. A way
+that they miss starts where the first has stopped and ends where the second has, which bounds it by how
+thinly both have spread (compare Lofgren, Banerjee and Goel, 2016). A few moves settle nearly every item.
+
+For the rest, such as the pages of a bot's loop, a single walker goes on for as long as it takes. Its
+chance of standing at an item is pushed on only while it could still matter. The flow into the walker's
+origin bounds how much of it can ever return: little from a busy item to a quiet one (compare Andersen,
+Chung and Lang, 2006). Either way the error has a proven bound, and the work grows with the moves in the
+graph and not with the square of its items.
 """
 
 import math
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import formulas
 from tillwise.operators import item_graph
 from tillwise.operators.skew import attach
-from tillwise.session import concurrently
+from tillwise.session import concurrently, rows_per_task
 from tillwise.sources.scratch import materialize, scratch_path, scratch_scope, successive_tables
 from tillwise.sources.tables import stack
 
+# Move by move, a pair of walkers goes on from items where it is so many tolerances of the traffic.
+_MEETING_SHARES = (2.5, 2.0, 1.0, 0.5, 0.2, 0.1)
+# Unless journeys get longer than this, their first few moves bound their lengths well enough.
+_SHORT_JOURNEY = 32
 # Walkers that are still under way after so many moves are in a bot's loop, and then double their stride.
 _SINGLE_MOVES = 12
 # Corridors of up to about this many items are walked through.
@@ -41,11 +50,13 @@ def item_removal_effects(moves: DataFrame, tolerance: float = 0.01) -> DataFrame
     with scratch_scope(spark):
         moves = materialize(moves)
         edges = materialize(item_graph.item_edges(moves))
-        converting, (inflows, longest), (purchases,) = concurrently(
+        backwards = edges.withColumns(formulas(src="dst", dst="src"))
+        converting, (ahead, _), (behind, longest), (purchases,) = concurrently(
             spark,
             [
                 partial(item_graph.item_conversion_probability, moves, tolerance / 10),
-                partial(_inflows, edges),
+                partial(_lengths, edges),
+                partial(_lengths, backwards),
                 moves.where("dst IS NULL").agg(F.sum("n")).first,
             ],
         )
@@ -54,7 +65,7 @@ def item_removal_effects(moves: DataFrame, tolerance: float = 0.01) -> DataFrame
         hopeless = converting.where("p_conversion = 0")
         useful = edges.join(hopeless, F.expr("dst = item_id"), "left_anti")
         graph, twins = _shortened_corridors(useful, items.select("item_id"), longest)
-        reached = _first_visits(_one_move(graph, inflows), 0.75 * tolerance)
+        reached = _reached(graph, ahead, behind, 0.75 * tolerance)
         shares = reached.join(items, "item_id").selectExpr("item_id AS twin", "first_visits / exits AS first")
         lost = F.expr("IF(p_conversion = 0, 0D, exits * first * p_conversion)")
         effects = materialize(
@@ -71,18 +82,16 @@ def item_removal_effects(moves: DataFrame, tolerance: float = 0.01) -> DataFrame
         return materialize(effects.withColumn("share", F.try_divide("removal_effect", F.lit(total))), path)
 
 
-def _inflows(edges: DataFrame) -> tuple[DataFrame, float]:
-    """Per item, a bound on its `inflow`: the visits to it that follow from all visits to any item.
-
-    That is its exits times the expected length of a journey followed backwards from it. The bound on
-    the longest of those lengths is returned too.
-    """
-    backwards = edges.withColumns(formulas(src="dst", dst="src", bought="exits"))
-    lengths = item_graph.settle(backwards, 1e-3, relative_to="1")
-    longest = lengths.agg(F.expr("max(converted / (1 - pending))")).first()[0] or 1.0
-    bound = f"exits * (converted + pending * {longest!r}D) AS inflow"
-    own = edges.where("src = dst").selectExpr("src AS item_id", "exits")
-    return materialize(own.join(lengths, "item_id").selectExpr("item_id", bound)), longest
+def _lengths(edges: DataFrame) -> tuple[DataFrame, float]:
+    """Per item, a bound on the expected `length` of a journey from it on; and one on the longest of them."""
+    for tolerance in (0.5, 1e-3):
+        lengths = item_graph.settle(edges.withColumn("bought", F.col("exits")), tolerance, relative_to="1")
+        longest = lengths.agg(F.expr("max(converted / (1 - pending))")).first()[0] or 1.0
+        if longest <= _SHORT_JOURNEY:
+            break
+    # Rounding up leaves few distinct numbers, which compress well.
+    bound = f"ceil(8 * (converted + pending * {longest!r}D)) / 8 AS length"
+    return lengths.selectExpr("item_id", bound), longest
 
 
 def _shortened_corridors(edges: DataFrame, items: DataFrame, longest: float) -> tuple[DataFrame, DataFrame]:
@@ -111,6 +120,94 @@ def _shortened_corridors(edges: DataFrame, items: DataFrame, longest: float) ->
     return edges, twins
 
 
+def _reached(edges: DataFrame, ahead: DataFrame, behind: DataFrame, tolerance: float) -> DataFrame:
+    """Per item, its `first_visits`: how many journeys reach it, too high by at most the relative `tolerance`.
+
+    `ahead` and `behind` are the `_lengths` of journeys followed forwards and backwards.
+    """
+    spark = edges.sparkSession
+    own = edges.where("src = dst").selectExpr("src AS item_id", "exits")
+    lengths = ahead.toDF("item_id", "ahead").join(behind.toDF("item_id", "behind"), "item_id")
+    items = materialize(own.join(lengths, "item_id"))
+    ways, found = _ways(edges, items), []
+    # An item's two walkers meet in one task, so the very busiest items are left to single walkers.
+    pairs = items.where(F.col("exits") <= rows_per_task(spark)).selectExpr(
+        "item_id AS origin", "exits AS total", "item_id AS item", "1D AS ahead", "1D AS behind"
+    )
+    for share in _MEETING_SHARES:
+        met = materialize(_meet(pairs, ways, share * tolerance, tolerance))
+        found.append(met.where("NOT busy").selectExpr("origin AS item_id", "first_visits"))
+        pairs = met.where("busy")
+        if pairs.isEmpty():
+            break
+    rest = materialize(items.join(stack(found), "item_id", "left_anti").selectExpr("item_id AS origin"))
+    if not rest.isEmpty():
+        inflows = items.selectExpr("item_id", "exits * behind AS inflow")
+        found.append(_first_visits(_one_move(edges, inflows), rest, tolerance))
+    return stack(found)
+
+
+def _ways(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item `via` and `direction`, lists of the items next to it, itself included, and of their figures.
+
+    The lists are shuffled as they are, which takes a fraction of a row per move. A best seller's are cut up.
+    """
+    sources = items.selectExpr("item_id AS via", "exits AS leaving")
+    both = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (direction, via, item_id)", "n")
+    entry = "struct(item_id AS item, n, exits, IF(direction, ahead, behind) - 1 AS further)"
+    piece = F.expr(f"pmod(xxhash64(item_id), ceil(leaving / {rows_per_task(edges.sparkSession)}))")
+    lists = (
+        attach(attach(both, items, ["item_id"], "inner"), sources, ["via"], "inner")
+        .groupBy("direction", "via", "leaving", piece)
+        .agg(F.collect_list(F.expr(entry)).alias("next"))
+    )
+    columns = (f"next.{name}" for name in ("item", "n", "exits", "further"))
+    return materialize(lists.select("direction", "via", "leaving", *columns))
+
+
+def _meet(pairs: DataFrame, ways: DataFrame, share: float, tolerance: float) -> DataFrame:
+    """One more move of each `origin`'s two walkers, and whether they are still `busy` after it.
+
+    `pairs` holds only the items from which they go on, with the visits that the walker `ahead` and the one
+    `behind` have paid there. Where these lead is worked out afresh, and neither shuffled nor stored.
+
+    By the Cauchy-Schwarz inequality, the visits to the origin that are still missing are at most the
+    geometric mean of the two walkers' doubts. An origin that is settled keeps only its own row.
+    """
+    sides = {"ahead": "forward", "behind": "NOT forward"}
+    sums, doubts, going_on = {}, {}, {}
+    for side, is_own in sides.items():
+        sums[side] = f"sum(IF({is_own}, seen * n / leaving, 0)) + int(item = origin)"
+        sums[f"seen_{side}"] = f"sum(IF({is_own} AND item = place, seen, 0))"
+        sums[f"further_{side}"] = f"max(IF({is_own}, further, 0))"
+        doubts[f"doubt_{side}"] = f"sum(total / exits * pow({side} - seen_{side}, 2) * further_{side})"
+        going_on[f"next_{side}"] = f"IF(seen_{side} > 0 OR total * {side} > {share!r}D * exits, {side}, 0)"
+    returns = "sum(IF(item = origin, seen_ahead, 0) + total / exits * (ahead - seen_ahead) * behind)"
+    totals = doubts | {"visits": returns}
+    walkers = "stack(2, true, ahead, false, behind) AS (forward, seen)"
+    return (
+        pairs.selectExpr("origin", "total", "item AS place", walkers)
+        .where("seen > 0")
+        .join(ways, F.expr("place <=> via AND forward = direction"))
+        .drop("via", "direction")
+        .repartition("origin")
+        .selectExpr(
+            *("origin", "total", "place", "forward", "seen", "leaving"),
+            "inline(arrays_zip(item, n, exits, further)) AS (item, n, exits, further)",
+        )
+        .groupBy("origin", "total", "item", "exits")
+        .agg(*(column.alias(name) for name, column in formulas(**sums).items()))
+        .withColumns(formulas(**going_on))
+        .groupBy("origin", "total", *going_on, F.expr("IF(next_ahead + next_behind > 0, item, NULL) AS kept"))
+        .agg(*(column.alias(name) for name, column in formulas(**totals).items()))
+        .withColumns({name: F.sum(name).over(Window.partitionBy("origin")) for name in totals})
+        .withColumn("busy", F.expr(f"sqrt(doubt_ahead * doubt_behind) > {tolerance!r}D * visits"))
+        .where("kept = origin OR (busy AND kept IS NOT NULL)")
+        .withColumnsRenamed({"kept": "item", "next_ahead": "ahead", "next_behind": "behind"})
+        .selectExpr("origin", "total", "item", *sides, "busy", "total / visits AS first_visits")
+    )
+
+
 def _one_move(edges: DataFrame, inflows: DataFrame) -> DataFrame:
     """Every walker after its first move. It has `seen` its `origin` once, and is `pending` at others."""
     own = edges.where("src = dst").selectExpr("src AS item_id", "exits").join(inflows, "item_id")
@@ -120,11 +217,11 @@ def _one_move(edges: DataFrame, inflows: DataFrame) -> DataFrame:
     return materialize(moves.selectExpr("src AS origin", "inflow", "dst AS item", "exits", *amounts))
 
 
-def _first_visits(one_move: DataFrame, tolerance: float) -> DataFrame:
-    """Per item, how many journeys reach it. The figure is too high by at most the relative `tolerance`."""
+def _first_visits(one_move: DataFrame, origins: DataFrame, tolerance: float) -> DataFrame:
+    """`_reached` for the `origins`, by a single walker from each."""
     # No more than the largest of these among a walker's rows is missing from its visits to its origin.
     doubt = F.expr("pending * inflow / exits")
-    walks = one_move
+    walks = one_move.join(origins, "origin", "left_semi")
     with successive_tables(one_move.sparkSession) as store:
         for move in count(1):
             busy = walks.where(doubt > tolerance).selectExpr("origin", "true AS busy").distinct()
