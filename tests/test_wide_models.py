@@ -3,11 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.support import assert_rows, keyed
 from tillwise.jobs.training import train_event_classifier
-from tillwise.models.model import Model
+from tillwise.models import wide_linear
+from tillwise.models.contract import FeatureContract
+from tillwise.models.model import Model, TrainingSet
+from tillwise.models.settings import ModelSettings
 from tillwise.models.vocabulary import Vocabulary
 from tillwise.operators.skew import BROADCAST_BYTES
 from tillwise.session import session_settings
@@ -61,3 +65,27 @@ def test_clicks_get_their_positions_and_the_probability_of_the_optimum(spark, da
     assert (measured["prior"].roc_auc, measured["logistic"].roc_auc) == pytest.approx((0.5, by_hand))
     again = Model.load(spark, run.path).predict(run.read("predictions"))
     assert again.where("score <> probability").isEmpty()
+
+
+def test_several_shards_reach_the_optimum_and_write_no_table_between_steps(table, monkeypatch):
+    generator = np.random.default_rng(3)
+    shops, users = generator.integers(0, 5, 300), generator.zipf(1.3, 300) % 60
+    amounts = generator.random(300)
+    y = (generator.random(300) < (1 + shops + users % 3 + 2 * amounts) / 10).astype(int)
+    schema = "id int, amount double, shop int, user int, y int"
+    df = table(schema, zip(range(300), *(column.tolist() for column in (amounts, shops, users, y))))
+    contract = FeatureContract("y", ("amount",), ("shop", "nothing", "user"), identifier_columns=("id",))
+    df = df.selectExpr("*", "string(NULL) AS nothing")
+    rows = TrainingSet(df, contract, listed=None)
+
+    events, write, step = [], DataFrameWriter.parquet, wide_linear._newton_step
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: events.append("w") or write(*given))
+    monkeypatch.setattr(wide_linear, "_newton_step", lambda *given: events.append("s") or step(*given))
+    monkeypatch.setattr(wide_linear, "_SHARD_ROWS", (100, 100))
+    model = rows.fit(ModelSettings("logistic"))
+    assert set("".join(events).strip("w")) == {"s"}
+
+    x = np.column_stack([(amounts - amounts.mean()) / amounts.std(), *map(pd.get_dummies, (shops, users))])
+    beta = brute_force.logistic(x, y, np.ones(300))
+    found = [row.score for row in model.predict(df).orderBy("id").collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-beta[0] - x @ beta[1:])), abs=1e-3)

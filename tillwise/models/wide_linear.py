@@ -1,43 +1,47 @@
 """Logistic and ridge models with a coefficient per category, when the categories are too many to list.
 
 The coefficients never leave Spark. Each iteration sums gradients and curvatures per coefficient, and
-joins the resulting direction back to the rows. The step is Newton's within the plane of that direction
+hands the resulting direction back to the rows. The step is Newton's within the plane of that direction
 and the step before, which makes this a preconditioned conjugate-gradient method. Only the sums that
 define the step are collected.
 
+Rows and coefficients are dealt into shards once, and stay there. A row lies with its coefficient of the
+feature that has the most values. An iteration shuffles only a few numbers for each coefficient that a
+shard uses and does not hold.
+
 Every training row has exactly one indicator per feature, and the intercept is free of the penalty. So
 each feature's coefficients add up to 0 at the optimum. Keeping them so halves the iterations.
 """
 
 import logging
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, Row
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import add_up, constant_array, formulas
+from tillwise.functions.arrays import input_matrix
 from tillwise.models.estimators import Linear
 from tillwise.models.preprocessing import Preprocessor
 from tillwise.models.settings import ModelSettings
-from tillwise.sources.scratch import materialize, successive_tables
-from tillwise.sources.tables import stack
+from tillwise.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
 # Fitting ends when no coefficient moves, or wants to move, by more than this times the target's scale.
 TOLERANCE = 3e-4
 
-_LOG_LOSS = {
-    "loss": "weight * (log1p(exp(-abs(output))) + greatest(output, 0D) - label * output)",
-    "gradient": "weight * (1 / (1 + exp(-output)) - label)",
-    "curvature": "weight / (2 + 2 * cosh(output))",
-}
-_SQUARED_ERROR = {
-    "loss": "weight * pow(output - label, 2) / 2",
-    "gradient": "weight * (output - label)",
-    "curvature": "weight",
-}
+# A shard has at least the first number of rows, and up to the second if the cores are too few for more.
+_SHARD_ROWS = 50_000, 1_000_000
+# The shards are checkpointed after so many changes, which keeps their lineage short.
+_CHANGES_PER_CHECKPOINT = 20
 # The intercept and the numeric features have the positions -1, -2, ..., and are each a block of their own.
 _INTERCEPT = -1
 
@@ -50,136 +54,242 @@ def fit_wide_linear(
     The coefficients join the vocabulary's table. To the returned estimator, each categorical feature is
     then a single input of weight 1: the coefficient of the row's value.
     """
-    spark, vocabulary = examples.sparkSession, inputs.vocabulary
-    is_classifier, numeric = settings.type == "logistic", len(inputs.numeric)
-    derivatives = formulas(**(_LOG_LOSS if is_classifier else _SQUARED_ERROR))
-    with successive_tables(spark) as store_rows, successive_tables(spark) as store_coefficients:
-        rows, coefficients = store_rows(_distinct_rows(examples, inputs)), None
-        lowest, retreat = np.inf, -0.5
+    spark, vocabulary, size = examples.sparkSession, inputs.vocabulary, examples.count()
+    is_classifier, dense = settings.type == "logistic", len(inputs.numeric) + 1
+    most, fewest = (math.ceil(size / rows) for rows in _SHARD_ROWS)
+    count = max(min(spark.sparkContext.defaultParallelism, most), fewest)
+    with ExitStack() as caches:
+        shards = _Shards(spark.sparkContext.parallelize([(k, {}) for k in range(count)], 1), count, caches)
+        rows = _dealt_rows(examples, inputs, size, count)
+        shards.update(rows, partial(_start, count, dense, vocabulary.sizes))
+        lowest, retreat, move = np.inf, -0.5, partial(_moved, {}, (0.0, 0.0))
         for _ in range(max(settings.max_iterations, 1)):
-            coefficients = store_coefficients(
-                _with_directions(rows.withColumns(derivatives), coefficients, settings.penalty)
-            )
-            blocks = _block_sums(coefficients)
+            derived = partial(_with_derivatives, is_classifier, move)
+            shards.exchange(derived, _partial_sums, partial(_with_directions, settings.penalty))
+            blocks = _block_sums(shards.collect("sums"), dense)
             objective = sum(block.objective for block in blocks.values())
             if objective > lowest * (1 + 1e-12):
                 # The step went too far: go back half of the way that is left.
-                rows, coefficients = _moved(rows, coefficients, F.lit(0.0), F.lit(0.0), (0.0, retreat))
-                retreat = 0.5
+                move, retreat = partial(_moved, {}, (0.0, retreat)), 0.5
                 continue
-            lowest, retreat = objective, -0.5
+            lowest, retreat, move = objective, -0.5, partial(_moved, {}, (0.0, 0.0))
             if max(block.movement for block in blocks.values()) <= TOLERANCE * scale:
                 break
-            direction, dense = _centred_direction(blocks, numeric)
-            observed = Observation()
-            along = _along(rows, coefficients.select("position", direction.alias("change")), dense, blocks)
-            rows = store_rows(along.observe(observed, *_plane_curvature(derivatives["curvature"])))
-            sizes = _newton_step(blocks, observed.get, settings.penalty)
-            rows, coefficients = _moved(rows, coefficients, F.col("direction"), direction, sizes)
+            shards.exchange(dict, _asked_directions, _along)
+            sizes = _newton_step(blocks, sum(shards.collect("plane")), settings.penalty)
+            move = partial(_moved, _centring(blocks), sizes)
         else:
             log.warning("The model has not converged within %d iterations", settings.max_iterations)
 
-        fitted = coefficients.selectExpr("position", "value AS coefficient")
+        values = shards.latest.mapValues(lambda shard: move(shard)["value"].tolist())
+        fitted = (
+            spark.createDataFrame(values, "shard bigint, held array<double>", verifySchema=False)
+            .selectExpr("shard", "posexplode(held)")
+            .selectExpr(f"bigint(pos) * {count} + shard - {dense} AS position", "col AS coefficient")
+        )
         table = materialize(vocabulary.table.join(fitted, "position"))
         intercept, *weights = (value for _, value in sorted(fitted.where("position < 0").collect())[::-1])
     linear = Linear((*weights, *(1.0 for _ in vocabulary.features)), intercept, is_classifier)
     return replace(inputs, vocabulary=replace(vocabulary, table=table)), linear
 
 
-def _distinct_rows(examples: DataFrame, inputs: Preprocessor) -> DataFrame:
-    """Equal rows as one, with the model's `output` for them and the last `step` that it took."""
+class _Shards:
+    """Numbered dictionaries of arrays that stay in the executors' caches, and send each other messages."""
+
+    def __init__(self, first: RDD, count: int, caches: ExitStack):
+        self.latest, self._count, self._changes = first, count, 0
+        self._older, self._newest = (caches.enter_context(ExitStack()) for _ in range(2))
+
+    def update(self, messages: RDD, receive: Callable[[int, dict, dict], dict]) -> None:
+        """Deliver (to, (from, content)). Each shard becomes `receive(number, shard, contents by sender)`."""
+
+        def deliver(entries: Iterator[tuple]) -> Iterator[tuple[int, dict]]:
+            shards, inboxes = {}, defaultdict(dict)
+            for number, entry in entries:
+                if isinstance(entry, dict):
+                    shards[number] = entry
+                else:
+                    inboxes[number].update([entry])
+            return ((number, receive(number, shard, inboxes[number])) for number, shard in shards.items())
+
+        # Both sides are partitioned alike, so only the messages are shuffled.
+        both = self.latest.partitionBy(self._count).union(messages.partitionBy(self._count))
+        changed = both.partitionBy(self._count).mapPartitions(deliver, preservesPartitioning=True)
+        self._older.push(self._newest.pop_all())
+        self.latest, self._changes = self._newest.enter_context(cached(changed)), self._changes + 1
+        if self._changes % _CHANGES_PER_CHECKPOINT == 0:
+            self.latest.checkpoint()
+
+    def exchange(self, prepare: Callable, send: Callable[[dict], dict], receive: Callable) -> None:
+        """Each shard is prepared, sends contents by addressee, and becomes `receive(shard, its inbox)`."""
+
+        def post(entry: tuple[int, dict]) -> list[tuple]:
+            number, shard = entry
+            return [(to, (number, content)) for to, content in send(prepare(shard)).items() if to != number]
+
+        def take(number: int, shard: dict, inbox: dict) -> dict:
+            shard = prepare(shard)
+            own = {to: content for to, content in send(shard).items() if to == number}
+            return receive(shard, dict(sorted((inbox | own).items())))
+
+        self.update(self.latest.flatMap(post), take)
+
+    def collect(self, name: str) -> list[np.ndarray]:
+        """One small array of every shard. This computes the shards, and frees their earlier states."""
+        found = self.latest.map(lambda entry: entry[1][name]).collect()
+        self._older.close()
+        return found
+
+
+def _dealt_rows(examples: DataFrame, inputs: Preprocessor, size: int, count: int) -> RDD:
+    """Equal rows as one, in a message for each of `count` shards."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        matrices = (input_matrix(rows[name].combine_chunks()) for name in ("numbers", "positions"))
+        arrays = [*matrices, rows["label"].to_numpy(), rows["weight"].to_numpy()]
+        return pa.table({"shard": rows["shard"][:1], "arrays": [[array.tobytes() for array in arrays]]})
+
+    vocabulary, dense = inputs.vocabulary, len(inputs.numeric) + 1
+    widest = int(np.argmax(vocabulary.sizes))
+    # Values that would crowd their shard are spread over all. Nulls are not among the `rows` of the fill.
+    crowded = vocabulary.table.where(F.col("feature") == vocabulary.features[widest]).where(
+        (F.col("rows") > size / count / 20) | (F.col("value") == vocabulary.fills[widest])
+    )
+    position = F.col("positions")[widest]
+    is_spread = position.isNull() | position.isin([row.position for row in crowded.collect()])
+    key = F.when(is_spread, F.xxhash64("numbers", "positions")).otherwise(position + dense)
     numbers = F.array(F.lit(1.0), *map(inputs.column, range(len(inputs.numeric))))
-    return (
-        inputs.vocabulary.look_up(examples, "position", "_positions")
+    packed = (
+        vocabulary.look_up(examples, "position", "_positions")
         .groupBy(numbers.alias("numbers"), F.expr("_positions AS positions"), F.expr("_label AS label"))
         .agg(F.sum("_weight").alias("weight"))
-        .withColumns(formulas(output="0D", step="0D"))
+        .withColumns({"shard": F.pmod(key, F.lit(count)), "positions": F.array_compact("positions")})
+        .groupBy("shard")
+        .applyInArrow(pack, "shard bigint, arrays array<binary>")
     )
+    return packed.rdd.map(lambda row: (row.shard, (row.shard, row.arrays)))
 
 
-def _with_directions(rows: DataFrame, coefficients: DataFrame | None, penalty: float) -> DataFrame:
-    """Per coefficient: its `value`, last `step`, `gradient`, and the `direction` of its own Newton step."""
-    entries = """inline(concat(
-        transform(numbers, (x, i) -> struct(-1 - i AS block, bigint(-1 - i) AS position, x AS x)),
-        transform(positions, (position, i) -> struct(i AS block, position AS position, 1D AS x))))"""
-    terms = rows.selectExpr(entries, "loss", "gradient", "curvature").selectExpr(
-        "block",
-        "position",
-        f"IF(position = {_INTERCEPT}, loss, 0) AS loss",
-        "gradient * x AS gradient",
-        "curvature * x * x AS curvature",
-        "0D AS value",
-        "0D AS step",
-    )
-    before = [] if coefficients is None else [coefficients.select("block", "position", "value", "step")]
-    sums = (F.sum(name).alias(name) for name in ("loss", "gradient", "curvature", "value", "step"))
-    return (
-        stack([terms.where("position IS NOT NULL"), *before])
-        .groupBy("block", "position")
-        .agg(*sums)
-        .withColumn("penalty", F.when(F.col("position") == _INTERCEPT, 0.0).otherwise(float(penalty)))
-        .selectExpr(
-            "block",
-            "position",
-            "value",
-            "step",
-            "loss + penalty * value * value / 2 AS objective",
-            "gradient + penalty * value AS gradient",
-            "coalesce(-try_divide(gradient + penalty * value, curvature + penalty), 0D) AS direction",
-        )
-    )
+def _start(count: int, dense: int, sizes: tuple[int, ...], number: int, _: dict, inbox: dict) -> dict:
+    """A shard with its rows, and with every `count`-th coefficient from its own number on, all at 0."""
+    numbers, positions, labels, weights = inbox.get(number, [b""] * 4)
+    labels = np.frombuffer(labels)
+    # Coefficients are numbered from 0 here: first the dense ones, last to first, then the categories.
+    indicators = np.frombuffer(positions, np.int64) + dense
+    used, uses = np.unique(np.append(np.arange(dense), indicators), return_inverse=True)
+    by_holder = np.argsort(used % count, kind="stable").astype(np.int32)
+    holders, firsts = np.unique(used[by_holder] % count, return_index=True)
+    held = np.arange(number, dense + sum(sizes), count) - dense
+    blocks = np.where(held < 0, held, np.cumsum(sizes).searchsorted(held, "right"))
+    return {
+        "numbers": np.frombuffer(numbers).reshape(dense, len(labels))[::-1],
+        "uses": uses[dense:].astype(np.int32).reshape(np.count_nonzero(sizes), len(labels)),
+        "labels": labels,
+        "weights": np.frombuffer(weights),
+        "slots": (used // count).astype(np.int32),
+        "holders": dict(zip(holders.tolist(), np.split(by_holder, firsts[1:]))),
+        "bounds": blocks.searchsorted(np.arange(-dense, len(sizes) + 1)),
+        **{name: np.zeros(len(labels)) for name in ("output", "output_step", "output_direction")},
+        **{name: np.zeros(len(held)) for name in ("value", "step", "direction")},
+    }
 
 
-def _block_sums(coefficients: DataFrame) -> dict[int, Row]:
+def _moved(shifts: dict[int, float], sizes: tuple[float, float], shard: dict) -> dict:
+    """A shard after a step of these sizes along its direction, shifted by block, and its last step."""
+    lengths, dense = np.diff(shard["bounds"]), len(shard["numbers"])
+    shift = np.repeat([shifts.get(k - dense, 0.0) for k in range(len(lengths))], lengths)
+    step = sizes[0] * (shard["direction"] + shift) + sizes[1] * shard["step"]
+    output_step = sizes[0] * shard["output_direction"] + sizes[1] * shard["output_step"]
+    moved = {"value": shard["value"] + step, "output": shard["output"] + output_step}
+    return shard | moved | {"step": step, "output_step": output_step}
+
+
+def _with_derivatives(is_classifier: bool, move: Callable[[dict], dict], shard: dict) -> dict:
+    """The moved shard with its `loss`, and each row's `slope` and `curvature`."""
+    shard = move(shard)
+    outputs, labels, weights = shard["output"], shard["labels"], shard["weights"]
+    if is_classifier:
+        softplus = np.log1p(np.exp(-np.abs(outputs))) + np.maximum(outputs, 0)
+        losses, slopes = softplus - labels * outputs, np.exp(outputs - softplus) - labels
+        curvatures = np.exp(outputs - 2 * softplus)
+    else:
+        losses, slopes, curvatures = (outputs - labels) ** 2 / 2, outputs - labels, 1.0
+    derivatives = {"slope": weights * slopes, "curvature": weights * curvatures}
+    return shard | derivatives | {"loss": (weights * losses).sum()}
+
+
+def _partial_sums(shard: dict) -> dict[int, tuple]:
+    """By holder, the slots of the coefficients that the shard's rows use, and the derivatives from them."""
+    sums = np.zeros((2, len(shard["slots"])))
+    for total, amounts, power in zip(sums, (shard["slope"], shard["curvature"]), (1, 2)):
+        total[: len(shard["numbers"])] = shard["numbers"] ** power @ amounts
+        for uses in shard["uses"]:
+            total += np.bincount(uses, amounts, len(total))
+    return {holder: (shard["slots"][at], sums[:, at]) for holder, at in shard["holders"].items()}
+
+
+def _with_directions(penalty: float, shard: dict, inbox: dict) -> dict:
+    """Add the `direction` of each coefficient's own Newton step, and the `sums` of `_block_sums`."""
+    value, step, bounds, dense = shard["value"], shard["step"], shard["bounds"], len(shard["numbers"])
+    penalties = np.full(len(value), float(penalty))
+    penalties[bounds[dense + _INTERCEPT] : bounds[dense]] = 0
+    gradient, curvature = totals = np.array([penalties * value, penalties])
+    for slots, sums in inbox.values():
+        totals[:, slots] += sums
+    direction = np.divide(-gradient, curvature, out=np.zeros(len(value)), where=curvature != 0)
+
+    def summary(v: np.ndarray, p: np.ndarray, g: np.ndarray, d: np.ndarray, s: np.ndarray) -> list[float]:
+        movement = np.abs([d, s]).max(initial=0)
+        return [movement, p @ v**2 / 2, len(v), d.sum(), g.sum(), g @ d, g @ s, d @ d, d @ s, s @ s]
+
+    by_block = (np.split(array, bounds[1:-1]) for array in (value, penalties, gradient, direction, step))
+    sums = np.array(list(map(summary, *by_block)))
+    sums[dense + _INTERCEPT, 1] += shard["loss"]
+    asked = {sender: slots for sender, (slots, _) in inbox.items()}
+    return shard | {"direction": direction, "sums": sums, "asked": asked, "slope": None}
+
+
+def _block_sums(partials: list[np.ndarray], dense: int) -> dict[int, Row]:
     """A few sums for each feature, and for the intercept."""
-    sums = coefficients.groupBy("block").agg(
-        F.expr("sum(objective) AS objective"),
-        F.expr("max(greatest(abs(direction), abs(step))) AS movement"),
-        F.expr("avg(direction) AS mean"),
-        F.expr("sum(gradient) AS gradient"),
-        F.expr("array(sum(gradient * direction), sum(gradient * step)) AS slopes"),
-        F.expr("array(count(*) * var_pop(direction), sum(direction * step), sum(step * step)) AS products"),
-    )
-    return {row.block: row for row in sums.collect()}
+    blocks, movements = {}, np.max(partials, axis=0)[:, 0]
+    for k, (_, objective, count, total, gradient, *sums) in enumerate(np.sum(partials, axis=0).tolist()):
+        if count:
+            blocks[k - dense] = Row(
+                objective=objective,
+                movement=movements[k],
+                mean=total / count,
+                gradient=gradient,
+                slopes=sums[:2],
+                products=[max(sums[2] - total**2 / count, 0.0), *sums[3:]],
+            )
+    return blocks
 
 
-def _centred_direction(blocks: dict[int, Row], numeric: int) -> tuple[Column, list[float]]:
-    """The direction with each categorical feature's mean handed to the intercept, and its dense part."""
+def _centring(blocks: dict[int, Row]) -> dict[int, float]:
+    """Shifts that hand each categorical feature's mean direction to the intercept. They change no output."""
     means = {number: block.mean for number, block in blocks.items() if number >= 0}
-    shifts = {number: -mean for number, mean in means.items()} | {_INTERCEPT: sum(means.values())}
-    first = _INTERCEPT - numeric
-    by_block = constant_array((shifts.get(k, 0.0) for k in range(first, max(blocks) + 1)), "double")
-    dense = [blocks[k].mean + shifts.get(k, 0.0) for k in range(_INTERCEPT, first - 1, -1)]
-    return F.col("direction") + by_block[F.col("block") - first], dense
-
+    return {number: -mean for number, mean in means.items()} | {_INTERCEPT: sum(means.values())}
 
-def _along(rows: DataFrame, changes: DataFrame, dense: list[float], blocks: dict[int, Row]) -> DataFrame:
-    """The rows with the `direction` of their outputs.
 
-    Spark broadcasts the stored coefficients only while they are small. Beyond that each join is of two
-    plain shuffles, in which adaptive execution splits a category that many rows share.
-    """
-    weights = constant_array(dense, "double")
-    total = add_up([F.col("numbers")[i] * weights[i] for i in range(len(dense))])
-    rows = rows.withColumn("direction", total)
-    for feature in (number for number in sorted(blocks) if number >= 0):
-        rows = (
-            rows.join(changes, F.col("positions")[feature].eqNullSafe(F.col("position")), "left")
-            .withColumn("direction", F.expr("direction + change"))
-            .drop("position", "change")
-        )
-    return rows
+def _asked_directions(shard: dict) -> dict[int, np.ndarray]:
+    return {sender: shard["direction"][slots] for sender, slots in shard["asked"].items()}
 
 
-def _plane_curvature(curvature: Column) -> list[Column]:
-    pairs = [("direction", "direction"), ("direction", "step"), ("step", "step")]
-    return [F.sum(curvature * F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs]
+def _along(shard: dict, inbox: dict) -> dict:
+    """Add the direction of the rows' outputs, and the curvature in the `plane` of it and their last step."""
+    changes, dense = np.empty(len(shard["slots"])), len(shard["numbers"])
+    for holder, at in shard["holders"].items():
+        changes[at] = inbox[holder]
+    direction = changes[:dense] @ shard["numbers"] + changes[shard["uses"]].sum(axis=0)
+    step = shard["output_step"]
+    plane = np.array([direction * direction, direction * step, step * step]) @ shard["curvature"]
+    return shard | {"output_direction": direction, "plane": plane, "curvature": None}
 
 
-def _newton_step(blocks: dict[int, Row], curvature: dict[str, float], penalty: float) -> tuple[float, float]:
+def _newton_step(blocks: dict[int, Row], curvature: np.ndarray, penalty: float) -> tuple[float, float]:
     """How much of the direction, and how much of the last step, the next step is made of."""
     slopes = np.sum([block.slopes for block in blocks.values()], axis=0)
-    products = np.array([curvature[name] for name in ("direction_direction", "direction_step", "step_step")])
+    products = curvature.copy()
     for number, block in blocks.items():
         if number >= 0:
             slopes[0] += block.mean * (blocks[_INTERCEPT].gradient - block.gradient)
@@ -189,17 +299,3 @@ def _newton_step(blocks: dict[int, Row], curvature: dict[str, float], penalty: f
     lengths = np.sqrt(np.where(products[[0, 2]] > 0, products[[0, 2]], 1.0))
     hessian = products[[[0, 1], [1, 2]]] / np.outer(lengths, lengths)
     return tuple((np.linalg.lstsq(hessian, -slopes / lengths, rcond=1e-10)[0] / lengths).tolist())
-
-
-def _moved(
-    rows: DataFrame, coefficients: DataFrame, of_rows: Column, direction: Column, sizes: tuple[float, float]
-) -> tuple[DataFrame, DataFrame]:
-    """Rows and coefficients after a step of these sizes along their directions and their last steps."""
-    # Unlike plain literals, an array leaves the generated code the same in every iteration.
-    sizes = constant_array(sizes, "double")
-
-    def move(df: DataFrame, name: str, along: Column) -> DataFrame:
-        stepped = df.withColumn("step", along * sizes[0] + F.col("step") * sizes[1])
-        return stepped.withColumn(name, F.col(name) + F.col("step"))
-
-    return move(rows, "output", of_rows), move(coefficients, "value", direction)
