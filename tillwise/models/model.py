@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import all_present, as_column, quoted
-from tillwise.models import boosting, estimators
+from tillwise.models import boosting, estimators, newton
 from tillwise.models.contract import FeatureContract
 from tillwise.models.preprocessing import LISTED_CATEGORIES, Numeric, Preprocessor
 from tillwise.models.settings import ModelSettings
@@ -180,12 +181,24 @@ class TrainingSet:
 
     @staticmethod
     def fit_together(requests: Sequence[tuple[TrainingSet, ModelSettings]], limit: int = 8) -> list[Model]:
-        """A model per request. Boosted ones share their Spark jobs; `limit` others run side by side."""
+        """A model per request, with `limit` fits side by side.
+
+        Boosted models share their Spark jobs, and so do logistic ones with few inputs from the same rows.
+        """
         spark = requests[0][0]._examples.sparkSession
-        boosted = [(rows, settings) for rows, settings in requests if settings.type == "boosted"]
-        others = [request for request in requests if request not in boosted]
+        boosted, narrow, others = [], defaultdict(list), []
+        for rows, settings in requests:
+            if settings.type == "boosted":
+                boosted.append((rows, settings))
+            elif rows._is_narrow_logistic(settings):
+                narrow[rows].append(settings)
+            else:
+                others.append((rows, settings))
         fits = [partial(rows.fit, settings) for rows, settings in others]
         models = dict(zip(others, concurrently(spark, fits, limit)))
+        fits = [partial(rows._fit_narrow_logistic, variants) for rows, variants in narrow.items()]
+        for (rows, variants), fitted in zip(narrow.items(), concurrently(spark, fits, limit)):
+            models |= {(rows, settings): model for settings, model in zip(variants, fitted)}
         if boosted:
             sources = {(rows, settings.bins) for rows, settings in boosted}
             inputs = {(rows, bins): rows._learned.listed(bins).unscaled() for rows, bins in sources}
@@ -195,6 +208,17 @@ class TrainingSet:
                 models[rows, settings] = Model(inputs[rows, settings.bins], estimator)
         return [models[request] for request in requests]
 
+    def _is_narrow_logistic(self, settings: ModelSettings) -> bool:
+        width = 0 if self.preprocessor.vocabulary else len(self.preprocessor.names())
+        return self.contract.is_binary and width > 0 and newton.suits(settings, width)
+
+    def _fit_narrow_logistic(self, variants: Sequence[ModelSettings]) -> list[Model]:
+        inputs, penalties = self.preprocessor, [settings.penalty for settings in variants]
+        rows = self._examples.select(inputs.array(), "_label").toDF("inputs", "label")
+        weights = list(map(self._class_weights, variants))
+        fitted = newton.fit_logistic_models(rows, len(inputs.names()), penalties, weights)
+        return [Model(inputs, linear) for linear in fitted]
+
     def _class_weights(self, settings: ModelSettings) -> tuple[float, float] | None:
         if not self.contract.is_binary:
             return None
