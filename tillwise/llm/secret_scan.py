@@ -80,7 +80,9 @@ class SecretForest:
             sample = store(with_features(chosen).select("features", "label"))
             if sample.select("label").distinct().count() < 2:
                 return cls(None)
-            return cls(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(sample.coalesce(1)))
+            forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(sample.coalesce(1))
+            # A copy has no training summary, which would take the whole session along into every task.
+            return cls(forest.copy())
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add `probability`, and `is_secret` where that reaches the threshold."""
