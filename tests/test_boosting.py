@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows
-from tillwise.models import boosting, growth
+from tillwise.models import boosting, growth, lockstep
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
 from tillwise.models.settings import ModelSettings
@@ -160,3 +160,44 @@ def test_guessed_splits_save_turns_when_right_and_change_nothing_when_wrong(leav
     for gradients in generator.integers(-9, 10, 2_000) + generator.integers(-2, 3, (4, 2_000)):
         amounts = np.array([np.ones(2_000), gradients, np.ones(2_000)])
         assert turns(amounts, remembered) > turns(amounts, remembered) == 1
+
+
+@pytest.fixture
+def beyond_the_sample(spark, monkeypatch):
+    """Fits as on a large table: the rows lie in several tasks, and the proposals see few of them."""
+    monkeypatch.setattr("tillwise.models.model.fitting_partitions", lambda rows: 3)
+    with session_settings(spark, {boosting.PROPOSAL_ROWS: "150"}):
+        yield
+
+
+def test_beyond_the_sample_further_trees_cost_no_job(spark, sample, beyond_the_sample):
+    rows, scheduler = TrainingSet(sample[0], CLASSES), spark.sparkContext._jsc.sc().dagScheduler()
+
+    def jobs(trees: int) -> int:
+        before = scheduler.numTotalJobs()
+        assert len(rows.fit(replace(LEAFWISE, trees=trees)).estimator.nodes) == trees
+        return scheduler.numTotalJobs() - before
+
+    assert jobs(12) == jobs(2)
+
+
+@pytest.mark.parametrize(
+    "owner, name, value, takes_passes",
+    [
+        (lockstep, "slots", lambda spark: 2, False),
+        (lockstep, "slots", lambda spark: 0, True),
+        (lockstep, "run", lambda *given: {}, True),
+        (boosting, "_HELD_BYTES", 100, True),
+    ],
+    ids=["few cores", "no barrier stages", "folder out of reach", "too many rows"],
+)
+def test_trees_do_not_depend_on_what_the_cluster_allows(
+    spark, sample, beyond_the_sample, monkeypatch, owner, name, value, takes_passes
+):
+    df, x, targets = sample
+    passes, one_pass = [], boosting._grow_from_all_rows
+    monkeypatch.setattr(boosting, "_grow_from_all_rows", lambda *given: passes.append(1) or one_pass(*given))
+    monkeypatch.setattr(owner, name, value)
+    expected = trees_by_trying_every_split(x, targets["y"], LEAFWISE, True)
+    assert_rows(TrainingSet(df, CLASSES).fit(LEAFWISE).tree_table(spark), expected, rel=1e-6)
+    assert bool(passes) == takes_passes

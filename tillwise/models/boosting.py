@@ -9,6 +9,9 @@ Two kinds of guesses save passes (optimistic construction; Gehrke et al., 1999).
 from a bounded sample for as long as all rows confirm them. After that, a node is expected to split as the
 same rows did in an earlier tree. Every split and leaf value comes from the sums over all rows, so no guess
 ever changes a tree.
+
+A tree has many levels, and starting a job takes longer than measuring one. So where the cluster allows it,
+all passes after the proposals are turns of one barrier stage, in which each task keeps its share of the rows.
 """
 
 import math
@@ -22,11 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import input_matrix
-from tillwise.models import growth
+from tillwise.models import growth, lockstep
 from tillwise.models.estimators import Boosted
 from tillwise.models.growth import Outline, group_of, histograms
 from tillwise.models.settings import ModelSettings
@@ -50,6 +53,8 @@ _GUESSED_DEPTH = 4
 # Input values in a block, and in the blocks of one task once there are more than the cores can take.
 _BLOCK_VALUES = 1 << 19
 _TASK_VALUES = 1 << 26
+# What a task may keep in memory from turn to turn. More rows than that are read block by block in each pass.
+_HELD_BYTES = 1 << 29
 # Partial histograms that one task adds up.
 _FAN_IN = 256
 # Derivatives are multiples of this, so that their sums do not depend on the order of adding.
@@ -113,12 +118,14 @@ def boost(requests: Sequence[tuple[Examples, Objective, ModelSettings]]) -> list
             while active := [one for one in progress if one.wanted]:
                 with _with_outputs(sample, active) as few, _with_outputs(blocks, active) as current:
                     _confirm(current, active, _propose(few, [(one.fit, one.wanted) for one in active]))
+        if limit > 0 and (active := [one for one in progress if one.remaining]):
+            _grow_in_step(spark, blocks, active)
         while active := [one for one in progress if one.remaining]:
             with _with_outputs(blocks, active) as current:
                 while active and max(len(one.fit.recent) for one in active) < _TREES_BETWEEN_STORES:
                     _grow_from_all_rows(current, active)
                     active = [one for one in active if one.remaining]
-    return [one.model(thresholds[one.fit.source]) for one in progress]
+    return [_model(one, thresholds[one.fit.source]) for one in progress]
 
 
 class _Source(NamedTuple):
@@ -214,19 +221,20 @@ class _Progress:
         if finished:
             self.accept([tree])
 
-    def model(self, thresholds: Sequence[np.ndarray]) -> Boosted:
-        def published(number: int, position: int, last_bin: int, _: int, rows: float, *sums: float) -> Node:
-            if position == growth.LEAF:
-                return Node(number, None, None, round(rows), *sums)
-            return Node(number, position, float(thresholds[position][last_bin]), round(rows), *sums)
-
-        nodes = tuple(tuple(published(*node) for node in tree.tolist()) for tree in self.trees)
-        return Boosted(nodes, self.fit.objective.start, self.fit.objective.class_weights is not None)
-
     def _sapling(self) -> growth.Sapling:
         return growth.Sapling(self.fit.settings, self.fit.usable(0), self._guesses)
 
 
+def _model(grown: _Progress, thresholds: Sequence[np.ndarray]) -> Boosted:
+    def published(number: int, position: int, last_bin: int, _: int, rows: float, *sums: float) -> Node:
+        if position == growth.LEAF:
+            return Node(number, None, None, round(rows), *sums)
+        return Node(number, position, float(thresholds[position][last_bin]), round(rows), *sums)
+
+    nodes = tuple(tuple(published(*node) for node in tree.tolist()) for tree in grown.trees)
+    return Boosted(nodes, grown.fit.objective.start, grown.fit.objective.class_weights is not None)
+
+
 def _sample(examples: Examples, size: int) -> DataFrame:
     """About `size` of the rows, the same ones however they are partitioned."""
     return examples.rows.where(F.pmod("lot", F.lit(examples.size)) < size)
@@ -388,6 +396,69 @@ def _confirm(blocks: RDD, models: Sequence[_Progress], proposals: Sequence[Seque
         one.accept(trees[:right])
 
 
+def _grow_in_step(spark: SparkSession, blocks: RDD, models: Sequence[_Progress]) -> None:
+    """Grow all remaining trees in one stage, if the tasks that can run at once can hold the blocks."""
+
+    def held_bytes(block: dict) -> int:
+        """The block, and for each of its models the drawn rows' bins, their three amounts and the output."""
+        fits = sum(one.fit.source == block["source"] for one in models)
+        return (fits + 1) * (block["bins"].nbytes + 32 * len(block["labels"]))
+
+    def grow(own: Iterator[dict], add_up: lockstep.AddUp) -> list[tuple[int, list[np.ndarray]]]:
+        held: dict[_Progress, list[tuple[dict, np.ndarray]]] = {}
+        for block in own:
+            for one in models:
+                if one.fit.source == block["source"]:
+                    start = np.full(len(block["labels"]), float(one.fit.objective.start))
+                    held.setdefault(one, []).append((block, _added(start, one.outlines, block["bins"])))
+        while _add_trees(held, add_up):
+            pass
+        return [(one.fit.number, one.trees) for one in held]
+
+    tasks = min(blocks.getNumPartitions(), lockstep.slots(spark))
+    if not 0 < tasks <= _FAN_IN or sum(sizes := blocks.map(held_bytes).collect()) > tasks * _HELD_BYTES:
+        return
+    if tasks < blocks.getNumPartitions():
+        numbered = blocks.zipWithIndex().map(lambda entry: entry[::-1])
+        blocks = numbered.partitionBy(tasks, lambda number: number * tasks // len(sizes)).values()
+    found = lockstep.run(spark, blocks, grow)
+    for one in models:
+        one.accept(found.get(one.fit.number, [])[len(one.trees) :])
+
+
+def _add_trees(held: dict[_Progress, list[tuple[dict, np.ndarray]]], add_up: lockstep.AddUp) -> int:
+    """A task's part in the next tree of each model, from its blocks and outputs. Gives the turns taken.
+
+    All tasks that hold rows of a model get the same sums, and so grow the same tree.
+    """
+
+    def evidence(fit: _Fit, block: dict, outputs: np.ndarray) -> tuple:
+        return fit.evidence(block, outputs, np.flatnonzero(fit.drawn(block, 0)))
+
+    def measure(one: _Progress) -> np.ndarray:
+        survey, total = one.growing.survey(), 0
+        for bins, amounts, bin_count in growing[one]:
+            groups = group_of(survey, bins)
+            if not groups.all():
+                at = np.flatnonzero(groups > 0)
+                bins, amounts, groups = bins.take(at, axis=1), amounts.take(at, axis=1), groups.take(at)
+            total += histograms(bins, amounts, bin_count, groups, len(survey[1]) - 1)
+        return total
+
+    growing = {one: [evidence(one.fit, *rows) for rows in held[one]] for one in held if one.remaining}
+    turns = 0
+    while sums := add_up({one.fit.number: measure(one) for one in growing}):
+        turns += 1
+        for one in list(growing):
+            tree, finished = one.growing.extend(sums[one.fit.number])
+            if finished:
+                del growing[one]
+                one.accept([tree])
+                for block, outputs in held[one]:
+                    outputs[:] = _added(outputs, one.outlines[-1:], block["bins"])
+    return turns
+
+
 def _grow_from_all_rows(blocks: RDD, models: Sequence[_Progress]) -> None:
     """One pass that takes each model's growing tree at least a level further."""
     requests = [(one.fit, [one.growing.survey()]) for one in models]
