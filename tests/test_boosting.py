@@ -201,3 +201,26 @@ def test_trees_do_not_depend_on_what_the_cluster_allows(
     expected = trees_by_trying_every_split(x, targets["y"], LEAFWISE, True)
     assert_rows(TrainingSet(df, CLASSES).fit(LEAFWISE).tree_table(spark), expected, rel=1e-6)
     assert bool(passes) == takes_passes
+
+
+@pytest.mark.parametrize("width, bin_count, count", [(5, 16, 1), (4, 32, 3), (2, 300, 1)])
+def test_many_rows_are_read_once_per_two_inputs_for_the_same_histograms(monkeypatch, width, bin_count, count):
+    generator, size = np.random.default_rng(3), 3 * count * bin_count**2
+    bins = generator.integers(0, bin_count, (width, size), np.min_scalar_type(bin_count))
+    amounts, groups = generator.integers(-9, 10, (3, size)) / 4, generator.integers(1, count + 1, size)
+    expected = np.zeros((count, 3, width, bin_count))
+    for kind, position in np.ndindex(3, width):
+        np.add.at(expected, (groups - 1, kind, position, bins[position]), amounts[kind])
+
+    reads, read = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: reads.append(1) or read(*given))
+    assert np.array_equal(growth.histograms(bins, amounts, bin_count, groups, count), expected)
+    assert len(reads) == 3 * ((width + 1) // 2)
+
+
+def test_sampled_and_whole_fits_in_one_stage_equal_those_of_a_job_per_pass(spark, sample, beyond_the_sample):
+    sets = [TrainingSet(sample[0], contract) for contract in (CLASSES, AMOUNTS)]
+    requests = [(rows, settings) for rows in sets for settings in (LEAFWISE, SAMPLED)]
+    found = [model.estimator for model in TrainingSet.fit_together(requests)]
+    with session_settings(spark, {boosting.PROPOSAL_ROWS: "0"}):
+        assert found == [model.estimator for model in TrainingSet.fit_together(requests)]

@@ -166,14 +166,26 @@ def from_rows(bins: np.ndarray, amounts: np.ndarray, bin_count: int) -> tuple[np
 def histograms(
     bins: np.ndarray, amounts: np.ndarray, bin_count: int, groups: np.ndarray | int = 1, count: int = 1
 ) -> np.ndarray:
-    """The histogram of each group from 1 to `count`. `bins` is inputs x rows, and `amounts` is 3 x rows."""
-    first_cells = (np.asarray(groups, np.intp) - 1) * bin_count
-    sums = np.empty((3, len(bins), count * bin_count))
-    for position, column in enumerate(bins):
-        cells = first_cells + column
-        for total, amount in zip(sums, amounts):
-            total[position] = np.bincount(cells, amount, count * bin_count)
-    return np.moveaxis(sums.reshape(3, len(bins), count, bin_count), 2, 0)
+    """The histogram of each group from 1 to `count`. `bins` is inputs x rows, and `amounts` is 3 x rows.
+
+    Many rows are summed by two inputs at once, whose histograms are the margins of that table.
+    """
+    pair_cells = count * bin_count**2
+    first_cells = (np.asarray(groups, np.min_scalar_type(pair_cells)) - 1) * bin_count
+
+    def table(cells: np.ndarray, size: int) -> np.ndarray:
+        cells = cells.astype(np.intp)
+        return np.array([np.bincount(cells, amount, size) for amount in amounts])
+
+    sums = np.empty((len(bins), 3, count, bin_count))
+    paired = len(bins) // 2 * 2 if bins.shape[1] > 2 * pair_cells else 0
+    for position in range(0, paired, 2):
+        cells = (first_cells + bins[position]) * bin_count + bins[position + 1]
+        both = table(cells, pair_cells).reshape(3, count, bin_count, bin_count)
+        sums[position], sums[position + 1] = np.einsum("agij->agi", both), np.einsum("agij->agj", both)
+    for position in range(paired, len(bins)):
+        sums[position] = table(first_cells + bins[position], count * bin_count).reshape(3, count, bin_count)
+    return sums.swapaxes(0, 2)
 
 
 def outline(tree: np.ndarray) -> Outline:
