@@ -224,3 +224,16 @@ def test_sampled_and_whole_fits_in_one_stage_equal_those_of_a_job_per_pass(spark
     found = [model.estimator for model in TrainingSet.fit_together(requests)]
     with session_settings(spark, {boosting.PROPOSAL_ROWS: "0"}):
         assert found == [model.estimator for model in TrainingSet.fit_together(requests)]
+
+
+def test_a_tree_that_grows_by_turns_searches_no_histogram_twice(monkeypatch):
+    generator, searched, search = np.random.default_rng(4), [], growth._best_splits
+    bins = generator.integers(0, 12, (3, 2_000), np.uint8)
+    amounts = np.array([np.ones(2_000), generator.integers(-9, 10, 2_000), np.ones(2_000)])
+    monkeypatch.setattr(growth, "_best_splits", lambda *given: searched.append(given[0]) or search(*given))
+    sapling, finished = growth.Sapling(ModelSettings("boosted", leaves=31), np.ones(3, bool), {}), False
+    while not finished:
+        survey = sapling.survey()
+        groups = growth.group_of(survey, bins) + 1
+        tree, finished = sapling.extend(growth.histograms(bins, amounts, 12, groups, len(survey[1]))[1:])
+    assert len(tree) == 61 and len({one.tobytes() for one in searched}) == len(searched)

@@ -38,14 +38,16 @@ _ROOT: Place = frozenset()
 
 
 def grow(
-    root: np.ndarray, divide: Divide, settings: ModelSettings, usable: np.ndarray
+    root: np.ndarray, divide: Divide, settings: ModelSettings, usable: np.ndarray, best: dict | None = None
 ) -> tuple[np.ndarray, bool]:
     """A tree on the `usable` inputs, and whether it is finished.
 
     `divide(node, input, bin)` gives the histograms of both children, or None if they have not been
     measured. The tree is then unfinished if a child could be split: measure its leaves and grow it again.
+    `best` keeps the nodes' best splits from one such call to the next.
     """
     nodes, offers, finished = [], [], True
+    best = {} if best is None else best
     deepest = min(settings.max_depth, _DEEPEST) if settings.max_depth > 0 else _DEEPEST
     most_nodes = 2 * settings.leaves - 1 if settings.leaves > 0 else np.inf
 
@@ -56,14 +58,15 @@ def grow(
         is_large = max(rows for rows, *_ in totals) >= 2 * settings.min_leaf_rows
         return is_large and first.bit_length() <= deepest and len(nodes) < most_nodes
 
-    def offer(histograms: np.ndarray) -> None:
-        best = _best_splits(histograms, settings, usable)
-        for at, (gain, *split) in enumerate(best, len(nodes) - len(histograms)):
+    def offer(first: int, histograms: np.ndarray) -> None:
+        if first not in best:
+            best[first] = _best_splits(histograms, settings, usable)
+        for at, (gain, *split) in enumerate(best[first], len(nodes) - len(histograms)):
             if gain > 0:
                 heapq.heappush(offers, (-gain, nodes[at][0], at, *split))
 
     if add(1, [root[:, 0].sum(axis=1).tolist()]):
-        offer(root[None])
+        offer(1, root[None])
     while offers and len(nodes) < most_nodes:
         _, number, at, position, last_bin, yes, no = heapq.heappop(offers)
         nodes[at][1:4] = position, last_bin, len(nodes)
@@ -72,7 +75,7 @@ def grow(
             if children is None:
                 finished = False
             else:
-                offer(children)
+                offer(2 * number, children)
     return np.array(list(map(tuple, nodes)), NODE), finished
 
 
@@ -87,6 +90,7 @@ class Sapling:
         self.splits: Splits = {}
         self._settings, self._usable, self._guesses = settings, usable, guesses
         self._known: dict[Place, np.ndarray] = {}
+        self._best: dict[int, list[tuple]] = {}
         self._groups: list[Place] = []
         self._families: list[tuple[Place, Place, Place]] = []
 
@@ -110,7 +114,7 @@ class Sapling:
 
     def extend(self, measured: np.ndarray) -> tuple[np.ndarray, bool]:
         """The tree as far as it is known with the histograms of the survey's groups, as from `grow`."""
-        known, places, splits = self._known, {1: _ROOT}, {}
+        known, places, earlier, splits = self._known, {1: _ROOT}, self.splits, {}
         known.update(zip(self._groups, measured))
         for parent, yes, no in reversed(self._families):
             if parent not in known and yes in known and no in known:
@@ -122,13 +126,16 @@ class Sapling:
 
         def divide(number: int, position: int, last_bin: int) -> np.ndarray | None:
             place = places[number]
-            rows = known[place][0, position]
-            splits[place] = position, last_bin, int(2 * rows[: last_bin + 1].sum() < rows.sum())
+            if place in earlier:
+                splits[place] = earlier[place]
+            else:
+                rows = known[place][0, position]
+                splits[place] = position, last_bin, int(2 * rows[: last_bin + 1].sum() < rows.sum())
             yes, no = places[2 * number], places[2 * number + 1] = _sides(place, position, last_bin)
             return np.array([known[yes], known[no]]) if yes in known and no in known else None
 
         self.splits = splits
-        return grow(known[_ROOT], divide, self._settings, self._usable)
+        return grow(known[_ROOT], divide, self._settings, self._usable, self._best)
 
 
 def from_leaves(tree: np.ndarray, histograms: np.ndarray) -> tuple[np.ndarray, Divide]:
