@@ -70,7 +70,15 @@ def tree_column(tree: Tree, input_at: Callable[[int], Column]) -> Column:
 
 def tree_values(tree: Tree, inputs: np.ndarray) -> np.ndarray | float:
     """The leaf value of every row of a batch; `inputs` is features x rows."""
+    values: list[float] = []
+    leaves = _leaf_numbers(tree, inputs, values, np.min_scalar_type(sum(1 for _ in splits(tree))).type)
+    return np.take(values, leaves)
+
+
+def _leaf_numbers(tree: Tree, inputs: np.ndarray, values: list[float], kind: type) -> np.ndarray:
+    """Each row's position in `values`, to which the leaves are added. Bytes are cheap to choose from."""
     if not isinstance(tree, Split):
-        return tree
-    goes_yes = inputs[tree.feature] <= tree.threshold
-    return np.where(goes_yes, tree_values(tree.yes, inputs), tree_values(tree.no, inputs))
+        values.append(tree)
+        return kind(len(values) - 1)
+    yes, no = _leaf_numbers(tree.yes, inputs, values, kind), _leaf_numbers(tree.no, inputs, values, kind)
+    return no ^ ((inputs[tree.feature] <= tree.threshold).view(np.uint8) * (yes ^ no))
