@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tillwise.models import boosting, growth, lockstep
 from tillwise.models.contract import FeatureContract
 from tillwise.models.model import Model, TrainingSet
 from tillwise.models.settings import ModelSettings
-from tillwise.session import session_settings
+from tillwise.session import concurrently, session_settings
 
 CLASSES = FeatureContract("y", ("a", "b", "c"), identifier_columns=("id",))
 AMOUNTS = replace(CLASSES, target="amount", target_type="continuous")
@@ -237,3 +238,15 @@ def test_a_tree_that_grows_by_turns_searches_no_histogram_twice(monkeypatch):
         groups = growth.group_of(survey, bins) + 1
         tree, finished = sapling.extend(growth.histograms(bins, amounts, 12, groups, len(survey[1]))[1:])
     assert len(tree) == 61 and len({one.tobytes() for one in searched}) == len(searched)
+
+
+def test_fits_side_by_side_that_each_need_all_cores_take_no_job_per_pass(
+    spark, sample, beyond_the_sample, monkeypatch
+):
+    df, x, targets = sample
+    monkeypatch.setattr("tillwise.models.model.fitting_partitions", lambda rows: lockstep.slots(spark))
+    monkeypatch.delattr(boosting, "_grow_from_all_rows")
+    rows, variants = TrainingSet(df, CLASSES), [replace(LEAFWISE, leaves=leaves) for leaves in (3, 4, 5, 6)]
+    for settings, model in zip(variants, concurrently(spark, [partial(rows.fit, one) for one in variants])):
+        expected = trees_by_trying_every_split(x, targets["y"], settings, True)
+        assert_rows(model.tree_table(spark), expected, rel=1e-6)
