@@ -3,7 +3,10 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from tillwise.models import explain
+from tillwise.models.model import Model
 from tillwise.models.trees import Split, Tree, tree_values
+from tillwise.session import session_settings
 
 
 def random_tree(generator: np.random.Generator, depth: int) -> Tree:
@@ -36,3 +39,25 @@ def test_scoring_makes_no_array_of_values_for_inner_nodes():
         assert tracemalloc.get_traced_memory()[1] < 3 * values.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_small_batches_are_explained_together_and_every_row_keeps_its_own(spark, table, monkeypatch):
+    generator, solved = np.random.default_rng(2), spark.sparkContext.accumulator(0)
+    trees, inputs = [random_tree(generator, depth) for depth in (2, 6)], generator.normal(0, 2, (300, 4))
+    rows = table("a double, b double, c double, d double", inputs.tolist())
+    solve = explain._tree_contributions
+    monkeypatch.setattr(explain, "_tree_contributions", lambda *given: solved.add(1) or solve(*given))
+    monkeypatch.setattr(explain, "_BATCH_VALUES", 4 * 120)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = explain.shapley_values(Model.of_trees("abcd", trees), rows.repartition(1)).collect()
+    assert len(found) == 300 and solved.value == len(trees) * 3
+    for row in found:
+        assert row.base_value + sum(row.contributions) == pytest.approx(sum(walk(one, row) for one in trees))
+
+
+@pytest.mark.parametrize("tests", [1, 32, 33, 70])
+def test_rows_share_a_pattern_exactly_if_they_answer_all_tests_alike(tests):
+    answers = np.random.default_rng(tests).random((tests, 5_000)) < 0.02
+    examples, pattern_of_row = explain._patterns(answers)
+    assert np.array_equal(answers[:, examples[pattern_of_row]], answers)
+    assert len(examples) == np.unique(answers, axis=1).shape[1]

@@ -19,6 +19,11 @@ from tillwise.sources.tables import require_columns
 # is taken, and the share of the background rows at the test that take this branch.
 Step = tuple[int, int, bool, float]
 
+# Input values that are explained together. Most of a tree's cost is the same for few rows as for many.
+_BATCH_VALUES = 1 << 20
+# Answers that fit into one integer beside the number of a pattern.
+_TESTS_PER_KEY = 32
+
 
 def shapley_values(model: Model, df: DataFrame, background: DataFrame | None = None) -> DataFrame:
     """Add `base_value` and `contributions`, one per model input, which add up to the row's output.
@@ -80,17 +85,29 @@ def _explain_trees(
     base = sum(value * np.prod([s[3] for s in path]) for tree in leaves for value, path in tree)
 
     @F.arrow_udf("array<double>")
-    def contributions(rows: pa.Array) -> pa.Array:
-        matrix = input_matrix(rows)
-        total = np.zeros_like(matrix)
-        for tree, tree_leaves in zip(trees, leaves):
-            if isinstance(tree, Split):
-                total += _tree_contributions(tree, tree_leaves, matrix)
-        return row_arrays(total)
+    def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for matrix in _large_batches(batches):
+            total = np.zeros_like(matrix)
+            for tree, tree_leaves in zip(trees, leaves):
+                if isinstance(tree, Split):
+                    total += _tree_contributions(tree, tree_leaves, matrix)
+            yield row_arrays(total)
 
     return base, contributions(inputs)
 
 
+def _large_batches(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    """The same rows in the same order, as features x rows of about `_BATCH_VALUES` each."""
+    waiting = []
+    for batch in batches:
+        waiting.append(input_matrix(batch))
+        if sum(matrix.size for matrix in waiting) >= _BATCH_VALUES:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def _yes_shares(trees: Sequence[Tree], inputs: Column, background: DataFrame) -> list[list[float]]:
     """For every split, the share of the rows reaching it that answer yes; a half if none reach it."""
 
@@ -144,9 +161,7 @@ def _tree_contributions(
     alike are computed once.
     """
     answers = np.array([matrix[split.feature] <= split.threshold for split in splits(tree)])
-    packed = np.ascontiguousarray(np.packbits(answers, axis=0).T)
-    keys = packed.view(f"S{packed.shape[1]}")[:, 0]
-    _, examples, pattern_of_row = np.unique(keys, return_index=True, return_inverse=True)
+    examples, pattern_of_row = _patterns(answers)
     answers = answers[:, examples]
 
     nodes, weights = np.polynomial.legendre.leggauss(max(len(path) for _, path in leaves) // 2 + 1)
@@ -162,4 +177,19 @@ def _tree_contributions(
         factors = unknown + nodes * gain
         others = factors.prod(axis=1, keepdims=True) / np.where(factors > 0, factors, 1.0)
         result[features] += value * gain * (weights * others).sum(axis=0)
-    return result[:, pattern_of_row]
+    return result.take(pattern_of_row, axis=1)
+
+
+def _patterns(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each distinct way to answer the tests, and which of them each row is like."""
+    numbers = np.zeros(answers.shape[1], np.int64)
+    for first in range(0, len(answers), _TESTS_PER_KEY):
+        bits = np.zeros(len(numbers), np.uint32)
+        for answer in answers[first : first + _TESTS_PER_KEY]:
+            bits += bits
+            bits += answer
+        encoded = pa.array(numbers << _TESTS_PER_KEY | bits).dictionary_encode()
+        numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(numbers.max() + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples, numbers
