@@ -250,3 +250,17 @@ def test_fits_side_by_side_that_each_need_all_cores_take_no_job_per_pass(
     for settings, model in zip(variants, concurrently(spark, [partial(rows.fit, one) for one in variants])):
         expected = trees_by_trying_every_split(x, targets["y"], settings, True)
         assert_rows(model.tree_table(spark), expected, rel=1e-6)
+
+
+def test_sampled_rows_that_bin_alike_are_held_once_and_still_drawn_one_by_one(spark):
+    columns = "array(double(id % 5)) AS inputs", "double(id % 2) AS label", "xxhash64(id) AS lot"
+    rows = spark.range(3_000, numPartitions=1).selectExpr(*columns)
+    source = boosting._Source(boosting.Examples(rows, 3_000, 1), 32, drawn=True)
+    (block,) = boosting._blocks([source], [rows], [[np.arange(0.5, 4)]]).collect()
+    fit, given = boosting._Fit(0, 0, 1, boosting.Objective(), SAMPLED), rows.collect()
+    single = {"lots": np.array([row.lot for row in given]).view(np.uint64), "counts": np.ones(3_000, int)}
+    expected = np.zeros((5, 2), int)
+    for row, drawn in zip(given, fit.drawn(single, 0)):
+        expected[int(row.inputs[0]), int(row.label)] += drawn
+    assert block["counts"].tolist() == [300] * 10
+    assert np.array_equal(fit.drawn(block, 0), expected[block["bins"][0], block["labels"]])

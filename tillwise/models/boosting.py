@@ -129,7 +129,7 @@ def boost(requests: Sequence[tuple[Examples, Objective, ModelSettings]]) -> list
 
 
 class _Source(NamedTuple):
-    """Rows that are `drawn` for each tree keep their lots, so equal ones cannot be merged."""
+    """Rows that are `drawn` for each tree keep their lots, so equal ones are merged only within a block."""
 
     examples: Examples
     bins: int
@@ -153,20 +153,23 @@ class _Fit:
         return _added(block["outputs"][self.number], self.recent, block["bins"])
 
     def drawn(self, block: dict, ahead: int) -> np.ndarray:
-        """Which of the rows take part in the tree so far `ahead` of the next."""
+        """How much of each row's count takes part in the tree so far `ahead` of the next."""
+        counts = block["counts"]
         if self.settings.row_fraction >= 1:
-            return np.ones(len(block["labels"]), bool)
+            return counts
         odd = self._generator(ahead, 0).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-        return block["lots"] * odd < np.uint64(self.settings.row_fraction * 2.0**64)
+        is_drawn = block["lots"] * odd < np.uint64(self.settings.row_fraction * 2.0**64)
+        return np.diff(np.cumsum(is_drawn).take(np.cumsum(counts, dtype=np.intp) - 1), prepend=0)
 
     def usable(self, ahead: int) -> np.ndarray:
         """Which of the inputs that tree may split on."""
         count = max(1, round(self.settings.feature_fraction * self.width))
         return self._generator(ahead, 1).permutation(self.width) < count
 
-    def evidence(self, block: dict, outputs: np.ndarray, at: np.ndarray) -> tuple:
-        """The bins of the rows `at`, their counts, gradients and hessians, and the number of bins."""
-        counts = block["counts"].take(at).astype(float)
+    def evidence(self, block: dict, outputs: np.ndarray, drawn: np.ndarray) -> tuple:
+        """The bins of the `drawn` rows, their counts, gradients and hessians, and the number of bins."""
+        at = np.flatnonzero(drawn > 0)
+        counts = drawn.take(at).astype(float)
         gradients, hessians = self.objective.derivatives(block["labels"].take(at), outputs.take(at))
         amounts = np.array([counts, counts * gradients, counts * hessians])
         return block["bins"].take(at, axis=1), amounts, self.settings.bins
@@ -176,8 +179,9 @@ class _Fit:
         outputs = self.outputs(block)
         for ahead, (route, values) in enumerate(outlines):
             groups = group_of((route, values), block["bins"])
-            at = np.flatnonzero((groups > 0) & self.drawn(block, ahead))
-            yield histograms(*self.evidence(block, outputs, at), groups.take(at), len(values) - 1)
+            drawn = self.drawn(block, ahead) * (groups > 0)
+            evidence = self.evidence(block, outputs, drawn)
+            yield histograms(*evidence, groups.compress(drawn > 0), len(values) - 1)
             if ahead + 1 < len(outlines):
                 outputs += values.take(groups)
 
@@ -298,10 +302,13 @@ def _blocks(sources: Sequence[_Source], tables: Sequence[DataFrame], cuts: Seque
 
     def arrays(row: Row) -> dict:
         width, kind = shapes[row.source]
-        labels, counts = np.frombuffer(row.labels), np.frombuffer(row.counts, np.int64)
+        bins, labels = np.frombuffer(row.bins, kind).reshape(-1, width), np.frombuffer(row.labels)
+        differs = (bins[1:] != bins[:-1]).any(axis=1) | (labels[1:] != labels[:-1])
+        firsts = np.flatnonzero(np.append(True, differs))
+        labels, counts = labels[firsts], np.add.reduceat(np.frombuffer(row.counts, np.int64), firsts)
         return {
             "source": row.source,
-            "bins": np.ascontiguousarray(np.frombuffer(row.bins, kind).reshape(-1, width).T),
+            "bins": np.ascontiguousarray(bins[firsts].T),
             "labels": labels.astype(np.uint8) if np.isin(labels, (0, 1)).all() else labels,
             "counts": counts.astype(np.min_scalar_type(counts.max())),
             "lots": np.frombuffer(row.lots, np.uint64),
@@ -315,7 +322,10 @@ def _blocks(sources: Sequence[_Source], tables: Sequence[DataFrame], cuts: Seque
     rows = stack(table.withColumn("source", F.lit(number)) for number, table in enumerate(binned))
     # Each source goes to a few neighbouring tasks, so that its histograms come in few parts.
     task = F.expr(f"int((source * {tasks} + pmod(xxhash64(bins, label, lot), {tasks})) div {len(sources)})")
-    return rows.repartitionById(tasks, task).mapInArrow(pack, _BLOCKS).rdd.map(arrays)
+    dealt = rows.repartitionById(tasks, task)
+    if any(one.drawn for one in sources):
+        dealt = dealt.sortWithinPartitions("bins", "label")
+    return dealt.mapInArrow(pack, _BLOCKS).rdd.map(arrays)
 
 
 def _added(outputs: np.ndarray, trees: Iterable[Outline], bins: np.ndarray) -> np.ndarray:
@@ -366,7 +376,7 @@ def _propose(sample: RDD, orders: Sequence[tuple[_Fit, int]]) -> list[list[np.nd
         rows = {name: np.concatenate([block[name] for block in blocks], axis=-1) for name in names}
         outputs = rows["outputs"]
         for ahead in range(count):
-            evidence = fit.evidence(rows, outputs, np.flatnonzero(fit.drawn(rows, ahead)))
+            evidence = fit.evidence(rows, outputs, fit.drawn(rows, ahead))
             tree, _ = growth.grow(*growth.from_rows(*evidence), fit.settings, fit.usable(ahead))
             outputs = _added(outputs, [growth.outline(tree)], rows["bins"])
             trees.append(tree)
@@ -402,7 +412,7 @@ def _grow_in_step(spark: SparkSession, blocks: RDD, models: Sequence[_Progress])
     def held_bytes(block: dict) -> int:
         """The block, and for each of its models the drawn rows' bins, their three amounts and the output."""
         fits = sum(one.fit.source == block["source"] for one in models)
-        return (fits + 1) * (block["bins"].nbytes + 32 * len(block["labels"]))
+        return block["lots"].nbytes + (fits + 1) * (block["bins"].nbytes + 32 * len(block["labels"]))
 
     def grow(own: Iterator[dict], add_up: lockstep.AddUp) -> list[tuple[int, list[np.ndarray]]]:
         held: dict[_Progress, list[tuple[dict, np.ndarray]]] = {}
@@ -433,7 +443,7 @@ def _add_trees(held: dict[_Progress, list[tuple[dict, np.ndarray]]], add_up: loc
     """
 
     def evidence(fit: _Fit, block: dict, outputs: np.ndarray) -> tuple:
-        return fit.evidence(block, outputs, np.flatnonzero(fit.drawn(block, 0)))
+        return fit.evidence(block, outputs, fit.drawn(block, 0))
 
     def measure(one: _Progress) -> np.ndarray:
         survey, total = one.growing.survey(), 0
