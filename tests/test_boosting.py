@@ -264,3 +264,23 @@ def test_sampled_rows_that_bin_alike_are_held_once_and_still_drawn_one_by_one(sp
         expected[int(row.inputs[0]), int(row.label)] += drawn
     assert block["counts"].tolist() == [300] * 10
     assert np.array_equal(fit.drawn(block, 0), expected[block["bins"][0], block["labels"]])
+
+
+def test_no_tree_is_proposed_from_a_part_of_the_rows(spark, sample, beyond_the_sample, monkeypatch):
+    df, x, targets = sample
+    monkeypatch.delattr(boosting, "_propose")
+    expected = trees_by_trying_every_split(x, targets["y"], LEAFWISE, True)
+    assert_rows(TrainingSet(df, CLASSES).fit(LEAFWISE).tree_table(spark), expected, rel=1e-6)
+
+
+def test_fits_that_cannot_be_held_together_take_a_stage_each(spark, sample, beyond_the_sample, monkeypatch):
+    (df, x, targets), stages, run = sample, [], lockstep.run
+    monkeypatch.setattr(lockstep, "slots", lambda spark: 2)
+    monkeypatch.setattr(lockstep, "run", lambda *given: stages.append(1) or run(*given))
+    monkeypatch.setattr(boosting, "_HELD_BYTES", 25_000)
+    monkeypatch.delattr(boosting, "_grow_from_all_rows")
+    models = TrainingSet.fit_together([(TrainingSet(df, one), LEAFWISE) for one in (CLASSES, AMOUNTS)])
+    for contract, model in zip((CLASSES, AMOUNTS), models):
+        expected = trees_by_trying_every_split(x, targets[contract.target], LEAFWISE, contract.is_binary)
+        assert_rows(model.tree_table(spark), expected, rel=1e-6)
+    assert len(stages) == 2

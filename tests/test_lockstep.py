@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from tillwise.models import lockstep
@@ -21,3 +22,18 @@ def test_all_tasks_get_every_total_even_after_a_failure_and_leave_no_files(spark
     expected = [{"all": tasks * turn, **dict.fromkeys(range(tasks), 1)} for turn in range(20)]
     assert marker.exists() and found == dict.fromkeys(range(tasks), expected)
     assert not [name for name in Location(spark, checkpoint_root(spark)).children() if "sums" in name]
+
+
+def test_tasks_wait_only_for_those_that_their_keys_link_them_to(folder):
+    keys, turns = ["a", "c", "ab", "", "b", "c"], [3, 9, 3, 1, 3, 9]
+
+    def work(task: int) -> list[dict]:
+        add_up = lockstep._Turns(Path(folder), task, len(keys)).add_up
+        totals = [add_up(dict.fromkeys(keys[task], 1))]
+        assert set(totals[0]) != set("abc")
+        return totals + [add_up(dict.fromkeys(keys[task], 1)) for _ in range(turns[task] - 1)]
+
+    with ThreadPoolExecutor(len(keys)) as pool:
+        found = list(pool.map(work, range(len(keys))))
+    linked, apart = [{"a": 2, "b": 2}] * 3, [{"c": 2}] * 9
+    assert found == [linked, apart, linked, [{}], linked, apart]

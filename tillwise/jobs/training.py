@@ -4,7 +4,7 @@ Models and thresholds are chosen on the training and validation sets. The test s
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 
@@ -37,12 +37,40 @@ def load_model(spark: SparkSession, run: str) -> Model:
 
 def train_classifier(spark: SparkSession, config: Config, workspace: str) -> Version:
     """Train a classifier, choose its threshold, and save it with its metrics and diagnostics."""
-    config = load_config(spark, config)
-    settings = ModelSettings.from_config(config["model"])
-    dataset = read_dataset(spark, in_workspace(workspace, config["dataset"]))
-    with Output(spark, in_workspace(workspace, config["output"])).publish() as version:
-        _train_and_report(version, dataset, settings, config)
-    return version
+    return train_classifiers(spark, [config], workspace)[0]
+
+
+def train_classifiers(spark: SparkSession, configs: Sequence[Config], workspace: str) -> list[Version]:
+    """`train_classifier` for each configuration. A dataset is prepared once, however many of them use it.
+
+    All boosted models grow in the same passes. Each on its own would hold every core while the rest wait.
+    """
+    loaded = [load_config(spark, config) for config in configs]
+    settings = [ModelSettings.from_config(config["model"]) for config in loaded]
+    paths = [in_workspace(workspace, config["dataset"]) for config in loaded]
+    steps = {path: partial(_prepare, read_dataset(spark, path)) for path in dict.fromkeys(paths)}
+    prepared = dict(zip(steps, concurrently(spark, steps.values())))
+    requests = [(prepared[path].training, chosen) for path, chosen in zip(paths, settings)]
+    versions = {}
+
+    def publish(run: int, model: Model) -> None:
+        with Output(spark, in_workspace(workspace, loaded[run]["output"])).publish() as version:
+            _report(version, prepared[paths[run]], model, settings[run], loaded[run])
+        versions[run] = version
+
+    def train_alone(run: int) -> None:
+        training, chosen = requests[run]
+        publish(run, training.fit(chosen))
+
+    def train_together(runs: Sequence[int]) -> None:
+        models = TrainingSet.fit_together([requests[run] for run in runs])
+        concurrently(spark, [partial(publish, run, model) for run, model in zip(runs, models)])
+
+    boosted = [run for run, chosen in enumerate(settings) if chosen.type == "boosted"]
+    together = boosted if len(boosted) > 1 else []
+    fits = [partial(train_alone, run) for run in range(len(loaded)) if run not in together]
+    concurrently(spark, [partial(train_together, together), *fits] if together else fits)
+    return [versions[run] for run in range(len(loaded))]
 
 
 def tune_classifier(spark: SparkSession, config: Config, workspace: str) -> Version:
@@ -57,7 +85,8 @@ def tune_classifier(spark: SparkSession, config: Config, workspace: str) -> Vers
     with Output(spark, in_workspace(workspace, config["output"])).publish() as version:
         version.write("trials", tuning.trial_table(spark, trials, list(space)))
         version.file("best_settings.json").write_json(asdict(trials[0].settings))
-        _train_and_report(version, dataset, trials[0].settings, config)
+        prepared = _prepare(dataset)
+        _report(version, prepared, prepared.training.fit(trials[0].settings), trials[0].settings, config)
     return version
 
 
@@ -94,8 +123,7 @@ def compare_families(
     """
     pairs = list(product(targets, families))
     names = [configs.format(target=target, family=family) for target, family in pairs]
-    steps = [partial(train_classifier, spark, name, workspace) for name in names]
-    runs = dict(zip(pairs, concurrently(spark, steps)))
+    runs = dict(zip(pairs, train_classifiers(spark, names, workspace)))
     tables = {pair: run.read("metrics") for pair, run in runs.items()}
     tables |= {(t, BASELINE.type): runs[t, families[0]].read("baseline_metrics") for t in targets}
     results = stack(
@@ -236,23 +264,36 @@ def train_event_classifier(spark: SparkSession, events: Source, config: Config,
     return version
 
 
-def _train_and_report(
-    version: Version, dataset: Dataset, settings: ModelSettings, config: Mapping
-) -> None:
-    spark, contract = version.spark, dataset.contract
-    train, test = dataset.split("train"), dataset.split("test")
+@dataclass(frozen=True)
+class _Prepared:
+    """What all classifiers of one dataset have in common."""
+
+    dataset: Dataset
+    training: TrainingSet
+    gaps: list[str]
+    baseline: metrics.ScoreLevels
+
+
+def _prepare(dataset: Dataset) -> _Prepared:
+    spark, contract, train = dataset.rows.sparkSession, dataset.contract, dataset.split("train")
     gaps, training = concurrently(
         spark, [partial(contract.warn_of_gaps, dataset.rows), partial(TrainingSet, train, contract)]
     )
+    rows = dataset.split("validation").withColumn("label", F.col(contract.target))
+    baseline = metrics.ScoreLevels(training.fit(BASELINE).predict(rows), ["split"])
+    return _Prepared(dataset, training, gaps, baseline)
+
+
+def _report(
+    version: Version, prepared: _Prepared, model: Model, settings: ModelSettings, config: Mapping
+) -> None:
+    spark, dataset, contract = version.spark, prepared.dataset, prepared.dataset.contract
+    train, test = dataset.split("train"), dataset.split("test")
     version.facts.update(target=contract.target, contract=asdict(contract))
-    version.facts.update(settings=asdict(settings), warnings=gaps)
+    version.facts.update(settings=asdict(settings), warnings=prepared.gaps)
 
     def write_baseline() -> None:
-        rows = dataset.split("validation").withColumn("label", F.col(contract.target))
-        levels = metrics.ScoreLevels(training.fit(BASELINE).predict(rows), ["split"])
-        version.write("baseline_metrics", levels.classification_metrics(), "json")
-
-    model, _ = concurrently(spark, [partial(training.fit, settings), write_baseline])
+        version.write("baseline_metrics", prepared.baseline.classification_metrics(), "json")
 
     def write_model() -> None:
         model.save(spark, version.path)
@@ -266,7 +307,7 @@ def _train_and_report(
         scored = model.predict(dataset.split("validation", "test"))
         _write_diagnostics(version, _write_predictions(version, scored, dataset, config), contract)
 
-    steps = [write_evaluation, write_model]
+    steps = [write_evaluation, write_model, write_baseline]
     concurrently(spark, steps if settings.type == BASELINE.type else [*steps, write_explanation])
 
 

@@ -5,17 +5,18 @@ blocks, beside each model's current output for them. A pass is one stage without
 every model, the histograms that its growing tree still lacks, and the tree gets at least one level further.
 A search over settings and folds costs the passes of its slowest fit.
 
-Two kinds of guesses save passes (optimistic construction; Gehrke et al., 1999). Whole trees are proposed
-from a bounded sample for as long as all rows confirm them. After that, a node is expected to split as the
-same rows did in an earlier tree. Every split and leaf value comes from the sums over all rows, so no guess
-ever changes a tree.
+Two kinds of guesses save passes (optimistic construction; Gehrke et al., 1999). Up to a bounded number of
+rows, whole trees are proposed for as long as a pass confirms them. Otherwise a node is expected to split as
+the same rows did in an earlier tree. Every split and leaf value comes from the sums over all rows, so no
+guess ever changes a tree.
 
 A tree has many levels, and starting a job takes longer than measuring one. So where the cluster allows it,
 all passes after the proposals are turns of one barrier stage, in which each task keeps its share of the rows.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -42,7 +43,7 @@ PROPOSAL_ROWS = "spark.tillwise.proposalRows"
 
 # Candidate thresholds are quantiles of about this many rows.
 _THRESHOLD_ROWS = 200_000
-# The sample behind the proposals holds at most this many input values, however wide the rows.
+# Trees are proposed from at most this many input values, however wide the rows.
 _PROPOSAL_VALUES = 1 << 23
 # Histogram cells per model and pass, which bounds the trees that are proposed at once.
 _CELLS_PER_PASS = 1 << 19
@@ -99,25 +100,26 @@ class Objective:
 def boost(requests: Sequence[tuple[Examples, Objective, ModelSettings]]) -> list[Boosted]:
     """Fit one model per request. Requests that bin and sample the same examples alike share their blocks.
 
-    `spark.tillwise.proposalRows` bounds the sample behind the proposals; 0 grows every level by a pass.
+    Trees are proposed for up to `spark.tillwise.proposalRows` examples; 0 grows every level by a pass.
     """
     spark = requests[0][0].rows.sparkSession
     limit = int(spark.conf.get(PROPOSAL_ROWS, "100000"))
     wanted = [_Source(examples, s.bins, s.row_fraction < 1) for examples, _, s in requests]
     sources = list(dict.fromkeys(wanted))
-    thresholds = concurrently(spark, [partial(_thresholds, one.examples, one.bins) for one in sources])
+    searches = {(one.examples, one.bins): partial(_thresholds, one.examples, one.bins) for one in sources}
+    cuts = dict(zip(searches, concurrently(spark, searches.values())))
+    thresholds = [cuts[one.examples, one.bins] for one in sources]
     progress = [
         _Progress(_Fit(number, sources.index(source), examples.width, objective, settings), limit > 0)
         for number, (source, (examples, objective, settings)) in enumerate(zip(wanted, requests))
     ]
-    everything = [one.examples.rows for one in sources]
-    samples = [_sample(one.examples, min(limit, _PROPOSAL_VALUES // one.examples.width)) for one in sources]
-
-    with cached(_blocks(sources, everything, thresholds)) as blocks:
-        with cached(_blocks(sources, samples, thresholds)) as sample:
-            while active := [one for one in progress if one.wanted]:
-                with _with_outputs(sample, active) as few, _with_outputs(blocks, active) as current:
-                    _confirm(current, active, _propose(few, [(one.fit, one.wanted) for one in active]))
+    # A proposal counts only if its sums are those of all rows, so one from a part of them would be in vain.
+    is_small = [one.examples.size <= min(limit, _PROPOSAL_VALUES // one.examples.width) for one in sources]
+
+    with cached(_blocks(sources, [one.examples.rows for one in sources], thresholds)) as blocks:
+        while active := [one for one in progress if one.wanted and is_small[one.fit.source]]:
+            with _with_outputs(blocks, active) as current:
+                _confirm(current, active, _propose(current, [(one.fit, one.wanted) for one in active]))
         if limit > 0 and (active := [one for one in progress if one.remaining]):
             _grow_in_step(spark, blocks, active)
         while active := [one for one in progress if one.remaining]:
@@ -168,11 +170,13 @@ class _Fit:
 
     def evidence(self, block: dict, outputs: np.ndarray, drawn: np.ndarray) -> tuple:
         """The bins of the `drawn` rows, their counts, gradients and hessians, and the number of bins."""
-        at = np.flatnonzero(drawn > 0)
-        counts = drawn.take(at).astype(float)
-        gradients, hessians = self.objective.derivatives(block["labels"].take(at), outputs.take(at))
-        amounts = np.array([counts, counts * gradients, counts * hessians])
-        return block["bins"].take(at, axis=1), amounts, self.settings.bins
+        bins, labels = block["bins"], block["labels"]
+        if not drawn.all():
+            at = np.flatnonzero(drawn > 0)
+            bins, labels, outputs, drawn = (one.take(at, axis=-1) for one in (bins, labels, outputs, drawn))
+        counts = drawn.astype(float)
+        gradients, hessians = self.objective.derivatives(labels, outputs)
+        return bins, np.array([counts, counts * gradients, counts * hessians]), self.settings.bins
 
     def measure(self, block: dict, outlines: Sequence[Outline]) -> Iterator[np.ndarray]:
         """The histograms of each outline's groups, if those before it are the next trees."""
@@ -407,7 +411,10 @@ def _confirm(blocks: RDD, models: Sequence[_Progress], proposals: Sequence[Seque
 
 
 def _grow_in_step(spark: SparkSession, blocks: RDD, models: Sequence[_Progress]) -> None:
-    """Grow all remaining trees in one stage, if the tasks that can run at once can hold the blocks."""
+    """Grow all remaining trees in one stage, or in several if the tasks cannot hold all sources at once.
+
+    Models whose source is too large even on its own are left as they are.
+    """
 
     def held_bytes(block: dict) -> int:
         """The block, and for each of its models the drawn rows' bins, their three amounts and the output."""
@@ -426,16 +433,40 @@ def _grow_in_step(spark: SparkSession, blocks: RDD, models: Sequence[_Progress])
         return [(one.fit.number, one.trees) for one in held]
 
     tasks = min(blocks.getNumPartitions(), lockstep.slots(spark))
-    if not 0 < tasks <= _FAN_IN or sum(sizes := blocks.map(held_bytes).collect()) > tasks * _HELD_BYTES:
+    if not 0 < tasks <= _FAN_IN:
         return
-    if tasks < blocks.getNumPartitions():
-        numbered = blocks.zipWithIndex().map(lambda entry: entry[::-1])
-        blocks = numbered.partitionBy(tasks, lambda number: number * tasks // len(sizes)).values()
-    found = lockstep.run(spark, blocks, grow)
+    sizes, counts, found = Counter(), Counter(), {}
+    for source, size in blocks.map(lambda block: (block["source"], held_bytes(block))).collect():
+        sizes[source] += size
+        counts[source] += 1
+    for sources in _held_together(sizes, tasks * _HELD_BYTES):
+        is_dealt = len(sources) == len(sizes) and tasks == blocks.getNumPartitions()
+        rows = blocks if is_dealt else _dealt(blocks, {source: counts[source] for source in sources}, tasks)
+        found |= lockstep.run(spark, rows, grow)
     for one in models:
         one.accept(found.get(one.fit.number, [])[len(one.trees) :])
 
 
+def _held_together(sizes: Mapping[int, int], room: int) -> list[list[int]]:
+    """The sources in groups of at most `room` bytes. A larger source is in none."""
+    groups, free = [], 0
+    for source, size in sorted(sizes.items()):
+        if size <= free:
+            groups[-1].append(source)
+            free -= size
+        elif size <= room:
+            groups.append([source])
+            free = room - size
+    return groups
+
+
+def _dealt(blocks: RDD, counts: Mapping[int, int], tasks: int) -> RDD:
+    """The blocks of the sources in `counts`, which says how many each has, in equal runs for the tasks."""
+    total = sum(counts.values())
+    numbered = blocks.filter(lambda block: block["source"] in counts).zipWithIndex()
+    return numbered.map(lambda entry: entry[::-1]).partitionBy(tasks, lambda at: at * tasks // total).values()
+
+
 def _add_trees(held: dict[_Progress, list[tuple[dict, np.ndarray]]], add_up: lockstep.AddUp) -> int:
     """A task's part in the next tree of each model, from its blocks and outputs. Gives the turns taken.
 

@@ -1,6 +1,7 @@
 """Exact Shapley contributions for every row, in log-odds for a classifier."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,9 @@ def _explain_trees(
             total = np.zeros_like(matrix)
             for tree, tree_leaves in zip(trees, leaves):
                 if isinstance(tree, Split):
-                    total += _tree_contributions(tree, tree_leaves, matrix)
+                    by_pattern, pattern_of_row = _tree_contributions(tree, tree_leaves, matrix)
+                    for feature in {split.feature for split in splits(tree)}:
+                        total[feature] += by_pattern[feature].take(pattern_of_row)
             yield row_arrays(total)
 
     return base, contributions(inputs)
@@ -111,18 +114,26 @@ def _large_batches(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
 def _yes_shares(trees: Sequence[Tree], inputs: Column, background: DataFrame) -> list[list[float]]:
     """For every split, the share of the rows reaching it that answer yes; a half if none reach it."""
 
-    def count(tree: Tree, matrix: np.ndarray, reaching: np.ndarray) -> Iterator[tuple[int, int]]:
+    def bit_set(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags).tobytes())
+
+    def saying_yes(matrix: np.ndarray, feature: int, threshold: float) -> int:
+        return bit_set(matrix[feature] <= threshold)
+
+    def count(tree: Tree, ask: Callable[[int, float], int], reaching: int) -> Iterator[tuple[int, int]]:
         if isinstance(tree, Split):
-            yes = reaching & (matrix[tree.feature] <= tree.threshold)
-            yield np.count_nonzero(yes), np.count_nonzero(reaching)
-            yield from count(tree.yes, matrix, yes)
-            yield from count(tree.no, matrix, reaching & ~yes)
+            yes = reaching & ask(tree.feature, tree.threshold)
+            yield yes.bit_count(), reaching.bit_count()
+            yield from count(tree.yes, ask, yes)
+            yield from count(tree.no, ask, reaching ^ yes)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((sum(sizes), 2), np.int64)
         for batch in batches:
-            matrix, everyone = input_matrix(batch[0]), np.ones(len(batch), bool)
-            counts = [pair for tree in trees for pair in count(tree, matrix, everyone)]
+            # Boosted trees ask the same few questions over and over.
+            ask = cache(partial(saying_yes, input_matrix(batch[0])))
+            everyone = bit_set(np.ones(len(batch), bool))
+            counts = [pair for tree in trees for pair in count(tree, ask, everyone)]
             totals += np.array(counts, np.int64).reshape(totals.shape)
         yield pa.record_batch([np.arange(len(totals)), *totals.T], ["split", "yes", "reaching"])
 
@@ -152,8 +163,8 @@ def _leaves(
 
 def _tree_contributions(
     tree: Split, leaves: Sequence[tuple[float, Sequence[Step]]], matrix: np.ndarray
-) -> np.ndarray:
-    """One tree's contributions, as features x rows.
+) -> tuple[np.ndarray, np.ndarray]:
+    """One tree's contributions, as features x patterns, and each row's pattern.
 
     A leaf's weight is a product with one factor per feature: the background's share of the way if
     the feature is unknown, and 0 or 1 if it is known. The Shapley value of such a game is the integral
@@ -177,7 +188,7 @@ def _tree_contributions(
         factors = unknown + nodes * gain
         others = factors.prod(axis=1, keepdims=True) / np.where(factors > 0, factors, 1.0)
         result[features] += value * gain * (weights * others).sum(axis=0)
-    return result.take(pattern_of_row, axis=1)
+    return result, pattern_of_row
 
 
 def _patterns(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,16 @@
 
 A job per turn costs about a tenth of a second and `allGather` a whole one, which is too much for fits that
 take thousands of turns. So the sums, and only they, pass through the shared checkpoint folder.
+
+Tasks that the keys of their first turn link, directly or through others, are a team. Teams do not wait for
+each other, and one that is done frees its cores.
 """
 
 import os
 import pickle
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 from pyspark import RDD, BarrierTaskContext
@@ -17,7 +20,7 @@ from pyspark.sql import SparkSession
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import checkpoint_root
 
-# Takes a task's sums by key, waits for those of all others, and gives every task the same totals.
+# Takes a task's sums by key, waits for those of its team, and gives the whole team the same totals.
 AddUp = Callable[[dict], dict]
 
 _SHORTEST_PAUSE, _LONGEST_PAUSE = 1e-4, 0.1
@@ -37,7 +40,8 @@ def slots(spark: SparkSession) -> int:
 def run(spark: SparkSession, rows: RDD, work: Callable[[Iterator, AddUp], Iterable[tuple]]) -> dict:
     """What `work` finds per key on all partitions at once, or nothing if a task cannot reach the folder.
 
-    All tasks must take the same number of turns, and agree on the value of a key that several return.
+    A task must give all its keys in the first turn. The tasks of a team must take the same number of turns,
+    and agree on the value of a key that several return.
     """
     with Location(spark, checkpoint_root(spark)).temporary_folder("tillwise-sums") as shared:
         folder = Location(spark, shared).absolute().removeprefix("file:")
@@ -57,25 +61,37 @@ def run(spark: SparkSession, rows: RDD, work: Callable[[Iterator, AddUp], Iterab
 class _Turns:
     def __init__(self, folder: Path, task: int, tasks: int):
         folder.mkdir(exist_ok=True)
-        self._folder, self._task, self._tasks, self._turn = folder, task, tasks, 0
+        self._folder, self._task, self._team, self._turn = folder, task, range(tasks), 0
 
     def add_up(self, sums: dict) -> dict:
-        names = [f"{self._turn}-{task}" for task in range(self._tasks)]
+        names = {task: f"{self._turn}-{task}" for task in self._team}
         draft = self._folder / f"draft-{self._task}"
         draft.write_bytes(pickle.dumps(sums, pickle.HIGHEST_PROTOCOL))
         draft.rename(self._folder / names[self._task])
 
         # A listing is always fresh, whereas network file systems remember that a name was missing.
         started = time.monotonic()
-        while not set(names).issubset(os.listdir(self._folder)):
+        while not set(names.values()).issubset(os.listdir(self._folder)):
             time.sleep(min(_SHORTEST_PAUSE + (time.monotonic() - started) / 10, _LONGEST_PAUSE))
-        # Whoever has written this turn's sums is done with those of the turn before.
-        if self._turn:
+        given = {task: pickle.loads((self._folder / name).read_bytes()) for task, name in names.items()}
+        if self._turn == 0:
+            self._team = _team_of(self._task, given)
+        elif self._turn > 1:
+            # The team is done with the sums of the turn before. Other teams may still need the first ones.
             (self._folder / f"{self._turn - 1}-{self._task}").unlink()
         self._turn += 1
 
         totals = {}
-        for name in names:
-            for key, part in pickle.loads((self._folder / name).read_bytes()).items():
+        for task in self._team:
+            for key, part in given[task].items():
                 totals[key] = totals[key] + part if key in totals else part
         return totals
+
+
+def _team_of(task: int, sums: Mapping[int, dict]) -> list[int]:
+    team, joining = set(), {task}
+    while joining:
+        team |= joining
+        keys = {key for member in joining for key in sums[member]}
+        joining = {other for other in sums.keys() - team if not keys.isdisjoint(sums[other])}
+    return sorted(team)
