@@ -17,6 +17,7 @@ from pathlib import Path
 from pyspark import RDD, BarrierTaskContext
 from pyspark.sql import SparkSession
 
+from tillwise.session import task_slots
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import checkpoint_root
 
@@ -28,13 +29,10 @@ _SHORTEST_PAUSE, _LONGEST_PAUSE = 1e-4, 0.1
 
 def slots(spark: SparkSession) -> int:
     """How many tasks can work in step: none if executors come and go, or if the folder is a remote store."""
-    context = spark.sparkContext
-    is_elastic = context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    if is_elastic or not Location(spark, checkpoint_root(spark)).absolute().startswith("file:"):
+    if not Location(spark, checkpoint_root(spark)).absolute().startswith("file:"):
         return 0
-    # `defaultParallelism` may be set higher than this, and a larger barrier stage never starts.
-    cluster = context._jsc.sc()
-    return cluster.maxNumConcurrentTasks(cluster.resourceProfileManager().defaultResourceProfile())
+    # A larger barrier stage never starts.
+    return task_slots(spark)
 
 
 def run(spark: SparkSession, rows: RDD, work: Callable[[Iterator, AddUp], Iterable[tuple]]) -> dict:
